@@ -1,7 +1,7 @@
 """The `.sql` files beside the queries: what each returns, stated a second time for DuckDB.
 
 They assume the tables as views under their names. A file that starts with `-- uses: a, b` builds on the
-files `a.sql` and `b.sql`, which it reads like tables.
+files `a.sql` and `b.sql`, which it reads like tables. `$white_space` stands for the characters to trim.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ import re
 from functools import cache
 from pathlib import Path
 
+from lotatlas.functions.text import WHITE_SPACE
+
 
 @cache
 def _files() -> dict[str, Path]:
@@ -31,4 +33,5 @@ def has_statement(name: str) -> bool:
 def statement(name: str) -> str:
     """One self-contained statement for the query of that name."""
     parts = ",\n".join(f"{part} AS (\n{_files()[part].read_text('utf-8')})" for part in _needed(name))
-    return f"WITH {parts}\nSELECT * FROM {name}"
+    white_space = " || ".join(f"chr({ord(character)})" for character in WHITE_SPACE)
+    return f"WITH {parts}\nSELECT * FROM {name}".replace("$white_space", white_space)

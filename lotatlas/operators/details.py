@@ -84,8 +84,8 @@ def apply_budget(attempts: DataFrame, remaining: int | None) -> DataFrame:
     if remaining is None:
         return attempts
     turn = F.struct(*_WORKLIST_ORDER)
-    admitted = attempts.where(is_located()).select(*_WORKLIST_ORDER).orderBy(*_WORKLIST_ORDER).limit(max(remaining, 0))
-    is_paid = turn <= admitted.agg(F.max(turn)).scalar()
+    hits = attempts.where(is_located()).select(*_WORKLIST_ORDER).orderBy(*_WORKLIST_ORDER)
+    is_paid = turn <= hits.limit(remaining).agg(F.max(turn)).scalar() if remaining > 0 else F.lit(False)
     return attempts.withColumns({name: F.when(is_paid, F.col(name)) for name in ("latitude", "longitude")})
 
 

@@ -7,18 +7,16 @@ with both tables; a restart that finds the mark does nothing.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lotatlas.algorithms.keyed import upsert
-from lotatlas.functions.dates import wall_clock
 from lotatlas.operators import details
 from lotatlas.operators.geocoding import MONTHLY_BUDGET, latest_answers, raised_ledger, usage
-from lotatlas.plans.results import log
-from lotatlas.sources.responses import RECENCY, detail_documents, geocode_answers
-from lotatlas.sources.store import Store, read_table, read_tables
+from lotatlas.plans.results import log, tally_table
+from lotatlas.sources.responses import detail_documents, geocode_answers
+from lotatlas.sources.store import Store, read_table
 from lotatlas.sources.tables import DETAIL_RESPONSES, GEOCODE_LEDGER, GEOCODE_RESPONSES, LOT_DETAILS, LOTS
 from lotatlas.workspace import stage
 
@@ -53,7 +51,6 @@ class DetailRun:
 
 
 END_OF_QUARTER = DetailRun(datetime(2026, 6, 30, 23))
-FIRST_WEEKLY_RUN = datetime(2026, 4, 6)
 
 
 def attempt_worklist(worklist: DataFrame, data_dir: str, geocode: bool = True) -> DataFrame:
@@ -68,21 +65,19 @@ def attempt_worklist(worklist: DataFrame, data_dir: str, geocode: bool = True) -
     return details.enrich_coordinates(documents, latest_answers(geocode_answers(answers)))
 
 
-def _worklist(store: Store, run: DetailRun) -> DataFrame:
-    store.start_empty(LOTS, LOT_DETAILS, GEOCODE_LEDGER)
-    worklist = details.full_worklist(store.read(LOTS))
-    return worklist if run.refresh_all else details.only_pending(worklist, store.read(LOT_DETAILS))
-
+def charge_budget(store: Store, attempts: DataFrame, run: DetailRun, used: int) -> tuple[DataFrame, dict]:
+    """Pay for as many hits of `attempts` as the budget allows after `used`, and write the raised ledger.
 
-def _charge(store: Store, attempts: DataFrame, run: DetailRun) -> tuple[DataFrame, dict]:
-    """Apply the budget to `attempts` and write the raised ledger. Returns the rows to save and the tallies."""
-    ledger = store.read(GEOCODE_LEDGER)
-    used = usage(ledger, run.month)
-    outcomes = details.apply_budget(stage(attempts, "attempts"), run.remaining(used))
+    Returns the rows of `lot_details` to save and the run's tallies.
+    """
+    outcomes = stage(attempts, "attempts")
     tallies = details.run_summary(outcomes).first().asDict()
+    remaining = run.remaining(used)
+    if remaining is not None and tallies["geocoded"] > remaining:
+        outcomes, tallies["geocoded"] = details.apply_budget(outcomes, remaining), remaining
     if tallies["geocoded"]:
-        charge = store.spark.sql("SELECT :month AS usage_month, :hits AS used", {"month": run.month, "hits": tallies["geocoded"]})
-        store.replace(GEOCODE_LEDGER, raised_ledger(ledger, charge))
+        charge = tally_table(store.spark, [{"usage_month": run.month, "used": tallies["geocoded"]}], GEOCODE_LEDGER.schema)
+        store.replace(GEOCODE_LEDGER, raised_ledger(store.read(GEOCODE_LEDGER), charge))
     tallies["used_after"] = used + tallies["geocoded"]
     log.info("Detail run at %s: %s", run.run_at, tallies)
     return details.saved_details(outcomes, run.run_at), tallies
@@ -90,8 +85,13 @@ def _charge(store: Store, attempts: DataFrame, run: DetailRun) -> tuple[DataFram
 
 def run_details(store: Store, data_dir: str, run: DetailRun) -> dict:
     """Write the merged details and the raised ledger into `store`, uncommitted. Returns the run's tallies."""
-    saved, tallies = _charge(store, attempt_worklist(_worklist(store, run), data_dir, run.geocode), run)
-    store.replace(LOT_DETAILS, upsert(store.read(LOT_DETAILS), saved, LOT_DETAILS.key))
+    store.start_empty(LOTS, LOT_DETAILS, GEOCODE_LEDGER)
+    stored, worklist = store.read(LOT_DETAILS), details.full_worklist(store.read(LOTS))
+    if not run.refresh_all:
+        worklist = details.only_pending(worklist, stored)
+    used = usage(store.read(GEOCODE_LEDGER), run.month)
+    saved, tallies = charge_budget(store, attempt_worklist(worklist, data_dir, run.geocode), run, used)
+    store.replace(LOT_DETAILS, upsert(stored, saved, LOT_DETAILS.key))
     return tallies
 
 
@@ -113,37 +113,3 @@ def refresh_all_details(
 ) -> DataFrame:
     """Store the newest document of every lot again, replacing its coordinates too, and return `lot_details`."""
     return ingest_details(spark, data_dir, store_dir, replace(run, refresh_all=True))
-
-
-def replay_weekly_detail_runs(
-    spark: SparkSession,
-    data_dir: str,
-    store_dir: str | None = None,
-    first_run: datetime = FIRST_WEEKLY_RUN,
-    weeks: int = 13,
-    budget: int = MONTHLY_BUDGET,
-) -> DataFrame:
-    """Backfill by replaying weekly detail runs in order, and return the tallies of each.
-
-    A run sees only the responses fetched before it, and the store and budget that the runs before it left.
-    The archives are decoded once for all runs. Each run commits only the rows that it saves, and a restart
-    continues with the first run that has not.
-    """
-    store = Store.for_job(spark, data_dir, store_dir)
-    runs = [DetailRun(first_run + timedelta(weeks=week), budget) for week in range(weeks)]
-    unfinished = [run for run in runs if store.mark(f"replay/{run.name}") is None]
-    if unfinished:
-        responses, answers = read_tables(spark, data_dir, DETAIL_RESPONSES, GEOCODE_RESPONSES)
-        documents = stage(details.flatten_details(detail_documents(responses)), "documents")
-        answers = stage(geocode_answers(answers).select("address", *RECENCY, "latitude", "longitude"), "answers")
-        for run in unfinished:
-            is_visible = F.col("fetched_at") < wall_clock(run.run_at)
-            found = details.lookup_details(_worklist(store, run), documents.where(is_visible))
-            saved, tallies = _charge(store, details.enrich_coordinates(found, latest_answers(answers.where(is_visible))), run)
-            store.upsert(LOT_DETAILS, saved)
-            store.commit(f"replay/{run.name}", {**tallies, "details_after": store.read(LOT_DETAILS).count()})
-
-    figures = ("worklist", "saved", "failed", "geocoded", "used_after", "details_after")
-    rows = [(run.run_at, *(store.mark(f"replay/{run.name}")[name] for name in figures)) for run in runs]
-    schema = ", ".join(["run_at timestamp_ntz", *(f"{name} bigint" for name in figures)])
-    return spark.createDataFrame(rows, schema).withColumnRenamed("worklist", "pending")

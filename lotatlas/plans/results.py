@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotatlas.workspace import fresh_folder, save
 
@@ -20,6 +23,11 @@ def publish(rows: DataFrame, output_dir: str | None, name: str, partition_by: st
     return written
 
 
+def tally_table(spark: SparkSession, tallies: Sequence[dict], schema: str) -> DataFrame:
+    """The figures that jobs noted with their commits, as rows."""
+    return spark.tvf.inline(F.from_json(F.lit(json.dumps(tallies)), f"array<struct<{schema}>>"))
+
+
 def report(title: str, figures: DataFrame) -> None:
     """Log the rows of a summary."""
     for row in figures.limit(_LOGGED_ROWS).collect():

@@ -10,7 +10,7 @@ from lotatlas.functions.text import or_empty
 from lotatlas.operators.quality import row_counts
 from lotatlas.plans.catalog.ingest import merge_runs
 from lotatlas.plans.details.ingest import END_OF_QUARTER, DetailRun, run_details
-from lotatlas.plans.results import log
+from lotatlas.plans.results import log, tally_table
 from lotatlas.sources.snapshot import open_snapshot, write_snapshot
 from lotatlas.sources.store import Store
 from lotatlas.sources.tables import GEOCODE_LEDGER, LOT_DETAILS, LOTS
@@ -66,12 +66,12 @@ def ingest_full(
     sizes = row_counts(lots=lots, lot_details=details, located=details.where(is_located()))
     statuses = lots.groupBy(or_empty("status").alias("label")).count()
     tallies = store.mark(job)["details"]
-    figures = [("details", name, tallies[name]) for name in ("saved", "failed", "geocoded")]
-    figures.append(("ledger", run.month, tallies["used_after"]))
+    figures = [{"metric": "details", "label": name, "n": tallies[name]} for name in ("saved", "failed", "geocoded")]
+    figures.append({"metric": "ledger", "label": run.month, "n": tallies["used_after"]})
     return (
         sizes.selectExpr("'rows' AS metric", "label", "n")
         .union(statuses.selectExpr("'status'", "label", "count"))
-        .union(spark.createDataFrame(figures, "metric string, label string, n bigint"))
+        .union(tally_table(spark, figures, "metric string, label string, n bigint"))
     )
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 import uuid
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +37,7 @@ class Store:
         else:
             seed = self._files.absolute(str(seed or self.folder))
             seed = None if seed == self._files.absolute(self.folder) else seed
-            self._state = {"version": 0, "seed": seed, "tables": {}, "marks": {}}
+            self._state = {"version": 0, "writes": 0, "seed": seed, "tables": {}, "marks": {}}
         self._seed = Store(spark, self._state["seed"]) if self._state["seed"] else None
 
     @classmethod
@@ -108,7 +107,8 @@ class Store:
         self._files.publish_text(path, json.dumps(self._state, indent=1))
 
     def _write(self, table: Table, rows: DataFrame) -> str:
-        part = f"{table.name}/{uuid.uuid4().hex}"
+        self._state["writes"] += 1
+        part = f"{table.name}/{self._state['writes']}-{uuid.uuid4().hex}"
         table.conform(rows.select(*table.columns)).write.parquet(f"{self.folder}/{part}")
         return part
 
@@ -121,8 +121,8 @@ class Store:
         """Per key, the rows of the last upsert that holds it."""
         if len(parts) == 1:
             return self._scan(table, parts)
-        numbered = (self._scan(table, [part]).withColumn("_part", F.lit(n)) for n, part in enumerate(parts))
-        rows = reduce(DataFrame.union, numbered)
+        write_number = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "-", 1)
+        rows = self._scan(table, parts).withColumn("_part", write_number.cast("bigint"))
         newest = rows.groupBy(*table.key).agg(F.max("_part").alias("_part"))
         return rows.join(newest, [*table.key, "_part"], "left_semi").select(*table.columns)
 
