@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lotatlas.algorithms.graphs import connected_components
 from lotatlas.algorithms.grid import AXES, CUBE_COLUMNS, cube_of, squared_distance, with_cubes_near
-from lotatlas.algorithms.keyed import look_up
+from lotatlas.algorithms.keyed import look_up, shuffled
 from lotatlas.functions.geo import chord_m, in_space
 from lotatlas.workspace import stage
 
@@ -53,7 +53,7 @@ def _adjacent_cells(spots: DataFrame, reach: float) -> DataFrame:
     homes = cells.select(F.col("box").alias("b"), _packed(cube_of(point, 2 * span)).alias("block"))
     visits = with_cubes_near(cells, point, span, 2 * span)
     visits = visits.select(F.col("box").alias("a"), _packed([F.col(name) for name in CUBE_COLUMNS]).alias("block"))
-    return visits.join(homes, "block").where(_may_touch(reach))
+    return visits.join(shuffled(homes), "block").where(_may_touch(reach))
 
 
 def _sparse_contacts(spots: DataFrame, cell_pairs: DataFrame, reach: float) -> DataFrame:

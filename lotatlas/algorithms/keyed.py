@@ -27,6 +27,11 @@ def latest(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) ->
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One of the rows that share a `key`, for wide rows that are known to be exact copies then."""
+    return latest(rows, [key], [key])
+
+
 def upsert(current: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """`current` with the rows of every key in `incoming` replaced by those of `incoming`."""
     kept = current.join(incoming.select(*key).distinct(), list(key), "left_anti")
@@ -44,6 +49,14 @@ def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "le
     return joined.drop("_key")
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Keep both sides of the next join with `rows` from being broadcast.
+
+    Spark estimates an exploded table at its size before the explosion, which is no safe ground for a broadcast.
+    """
+    return rows.hint("merge")
+
+
 def key_conflicts(rows: DataFrame, key: str, identity: str) -> DataFrame:
     """The (`key`, `identity`) pairs of the keys that several different identities hold."""
     bounds = rows.groupBy(key).agg(F.min(identity).alias("least"), F.max(identity).alias("greatest"))

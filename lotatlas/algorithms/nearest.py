@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotatlas.algorithms.grid import CUBE_COLUMNS, cube_of, squared_distance, with_cubes_near
-from lotatlas.algorithms.keyed import first_per_key, look_up
-from lotatlas.algorithms.ordered import slice_of
+from lotatlas.algorithms.keyed import first_per_key, look_up, shuffled
+from lotatlas.algorithms.ordered import Slices
 from lotatlas.functions.geo import distance_m, in_space
 from lotatlas.workspace import stage
 
@@ -32,8 +32,8 @@ def _z_order() -> Column:
 
 def _spots_with_reach(sites: DataFrame, group: str, k: int, radius_m: float) -> DataFrame:
     """Per spot, a `reach` that holds its k nearest points, and the `side` of the grid that suits it."""
-    along = Window.partitionBy(group, "slice").orderBy("curve", "latitude", "longitude", "position")
-    sliced = sites.withColumn("slice", slice_of(sites, [group], ["curve", "latitude", "longitude"]))
+    along = Window.partitionBy(group, "_slice").orderBy("curve", "latitude", "longitude", "position")
+    sliced = Slices(sites, [group], ["curve", "latitude", "longitude"]).number(sites)
     around = F.array(*(F.lag("point", step).over(along) for step in range(-k, k + 1) if step))
     spots = sliced.withColumn("around", around).where("position = 1")
     distances = F.array(*(squared_distance(F.col("point"), F.col("around")[n]) for n in range(2 * k)))
@@ -73,7 +73,7 @@ def nearest_neighbours(points: DataFrame, identity: str, group: str, k: int, rad
     )
     within_reach = squared_distance(F.col("point"), F.col("other_point")) <= F.pow("reach", 2)
     measured = (
-        filed.join(probes, ["cube", group])
+        filed.join(shuffled(probes), ["cube", group])
         .where(within_reach)
         .select(*spot, distance_m(*spot[1:], "other_latitude", "other_longitude").alias("distance_m"), "other")
     )

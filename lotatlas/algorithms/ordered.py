@@ -12,12 +12,11 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from lotatlas.functions.columns import ColumnOrName, as_column
-from lotatlas.workspace import stage
 
 # Session setting: groups with fewer rows than this are not worth cutting.
 SLICE_ROWS_SETTING = "spark.lotatlas.minSliceRows"
@@ -39,6 +38,7 @@ class Measure:
     over: Callable[[str, WindowSpec], Column]
     summarise: Callable[[Column, Column], Column]
     combine: Callable[[Column, Column], Column] = F.coalesce
+    is_sum: bool = False
 
 
 def _before(aggregate: Callable[[str], Column]) -> Callable[[str, WindowSpec], Column]:
@@ -51,7 +51,7 @@ def sum_before(value: ColumnOrName, start: int = 0) -> Measure:
     def add(near: Column, far: Column) -> Column:
         return F.coalesce(near, F.lit(0)) + F.coalesce(far, F.lit(0)) + start
 
-    return Measure(as_column(value), _before(F.sum), lambda values, _: F.sum(values), add)
+    return Measure(as_column(value), _before(F.sum), lambda values, _: F.sum(values), add, is_sum=True)
 
 
 def position() -> Measure:
@@ -95,61 +95,57 @@ def group_total(value: ColumnOrName) -> Measure:
         lambda values, window: F.sum(values).over(window.rowsBetween(*whole)),
         lambda values, _: F.sum(values),
         lambda near, far: F.coalesce(far, near),
+        is_sum=True,
     )
 
 
-def _group_hash(by: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *by)
-
-
-def _place(by: Sequence[str], order: Sequence[str]) -> Column:
-    """A row's place in one order over all groups."""
-    return F.struct(_group_hash(by).alias("_group"), *order)
-
-
-def _cut_points(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> dict[int, list[str]]:
-    """Per hash of a large group, the places at which to cut it, as JSON. There are at most 2 * MAX_SLICES."""
-    settings = rows.sparkSession.conf
-    total = rows.count()
-    wanted = 4 * int(settings.get("spark.sql.shuffle.partitions"))
-    slices = min(wanted, MAX_SLICES, total // int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))))
-    if slices < 2:
-        return {}
-    step = min(_SAMPLES_PER_SLICE, total // slices)
-    places = rows.sample(slices * step / total, seed=0).select(_place(by, order).alias("place"))
-    bounded = places.orderBy("place").limit(2 * slices * step)
-    sample = bounded.select("place._group", F.to_json("place", _JSON_OPTIONS)).collect()
-    cuts = {group: [row[1] for row in members][step::step] for group, members in groupby(sample, lambda row: row[0])}
-    return {group: points for group, points in cuts.items() if points}
-
-
-def _is_cut(by: Sequence[str], cuts: Mapping[int, list[str]]) -> Column:
-    return _group_hash(by).isin(list(cuts)) if by else F.lit(True)
-
-
-def _slice_number(rows: DataFrame, by: Sequence[str], order: Sequence[str], cuts: Mapping[int, list[str]]) -> Column:
-    """For a row of a cut group, how many cuts lie at or before it, by binary search. For other rows 0."""
-    place = _place(by, order)
-    points = [point for group_points in cuts.values() for point in group_points]
-    point_type = ArrayType(rows.select(place).schema[0].dataType)
-    table = F.from_json(F.lit(f"[{','.join(points)}]"), point_type, _JSON_OPTIONS)
-    strides = F.lit([1 << bit for bit in range(len(points).bit_length(), -1, -1)])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(table, passed + stride - 1) <= place, passed + stride).otherwise(passed)
-
-    return F.when(_is_cut(by, cuts), F.aggregate(strides, F.lit(0), advance)).otherwise(0)
-
-
-def slice_of(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Column:
-    """A number that rises along `order` and cuts large groups into even slices. Reads `rows` twice."""
-    return _slice_number(rows, by, order, _cut_points(rows, by, order))
+class Slices:
+    """Where to cut the large groups `by` along `order`, as judged by counting and sampling `rows`.
 
+    The sample and the cuts are bounded by MAX_SLICES, however many rows there are.
+    """
 
-def _carried(cut_rows: DataFrame, by: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> None:
+        group = F.xxhash64(F.lit(0), *by)
+        self._place = F.struct(group.alias("_group"), *order)
+        sample, step = self._sample(rows)
+        places = {key: [row[1] for row in members] for key, members in groupby(sample, lambda row: row[0])}
+        self.cuts = [place for members in places.values() for place in members[step::step]]
+        self.is_cut = group.isin([key for key, members in places.items() if len(members) > step]) if by else F.lit(True)
+        # No cut can part the copies of one row.
+        self.has_hot_copies = any(one == other for one, other in zip(sample, sample[step:]))
+
+    def _sample(self, rows: DataFrame) -> tuple[list[Row], int]:
+        """Sorted (group hash, place as JSON) of some rows, and how many of them stand for one slice."""
+        settings = rows.sparkSession.conf
+        total = rows.count()
+        wanted = 4 * int(settings.get("spark.sql.shuffle.partitions"))
+        slices = min(wanted, MAX_SLICES, total // int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))))
+        if slices < 2:
+            return [], 1
+        step = min(_SAMPLES_PER_SLICE, total // slices)
+        places = rows.sample(slices * step / total, seed=0).select(self._place.alias("place"))
+        bounded = places.orderBy("place").limit(2 * slices * step)
+        return bounded.select("place._group", F.to_json("place", _JSON_OPTIONS)).collect(), step
+
+    def number(self, rows: DataFrame) -> DataFrame:
+        """`rows` with `_slice`: in a cut group how many slices start at or before the row, and otherwise 0."""
+        rows = rows.withColumns({"_place": self._place, "_slice": F.lit(0)})
+        # The first slice starts at a place of nulls, which precedes every row.
+        starts = F.lit(f"[{','.join(['{}', *self.cuts])}]")
+        starts = F.from_json(starts, ArrayType(rows.schema["_place"].dataType), _JSON_OPTIONS)
+        # A binary search, with one projection per step so that it is compiled with the rest of the stage.
+        for bit in reversed(range((len(self.cuts) + 1).bit_length())):
+            further = F.col("_slice") + (1 << bit)
+            is_reached = F.get(starts, further - 1) <= F.col("_place")
+            rows = rows.withColumn("_slice", F.when(is_reached, further).otherwise(F.col("_slice")))
+        return rows.withColumn("_slice", F.when(self.is_cut, F.col("_slice")).otherwise(0)).drop("_place")
+
+
+def _carried(rows: DataFrame, by: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
     """Per slice, what the other slices of its group contribute to each measure."""
     place = F.struct(*order)
-    summaries = cut_rows.groupBy(*by, "_slice").agg(
+    summaries = rows.groupBy(*by, "_slice").agg(
         *(measure.summarise(F.col(f"_{name}"), place).alias(f"_{name}") for name, measure in measures.items())
     )
     across = Window.partitionBy(*by).orderBy("_slice")
@@ -164,28 +160,37 @@ def scan(
     by: Sequence[str],
     order: Sequence[str],
     measures: Mapping[str, Measure],
+    distinct: bool = False,
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """`rows` with a column for each of `measures`, taken within the groups `by` in ascending `order`.
 
-    `order` must tell the rows of a group apart. Without `by`, the whole table is one group. `rows` are
-    staged first, because they are read more than once, unless the cuts can be taken from `sample_from`:
-    a cheap table with the same `by` and `order` columns that holds at least those rows.
+    Without `by`, the whole table is one group. `order` must tell the rows of a group apart; with `distinct`, rows
+    that it does not are taken for copies and kept once, at no extra shuffle. `rows` are read more than once and
+    should be cheap or staged, unless the cuts can come from a cheaper superset of them, `sample_from`.
     """
-    if sample_from is None:
-        rows = sample_from = stage(rows, "ordered")
-    cuts = _cut_points(sample_from, by, order)
+    slices = Slices(rows if sample_from is None else sample_from, by, order)
+    if distinct and slices.has_hot_copies:
+        rows, distinct = rows.distinct(), False
+    sliced = slices.number(rows)
     values = {f"_{name}": measure.value for name, measure in measures.items()}
-    sliced = rows.withColumns({"_slice": _slice_number(rows, by, order, cuts), **values})
 
     within = Window.partitionBy(*by, "_slice").orderBy(*order)
-    result = sliced.withColumns({f"_near_{name}": each.over(f"_{name}", within) for name, each in measures.items()})
-    if cuts:
+    result = sliced
+    if distinct:
+        is_copy = F.lag(F.struct(*order)).over(within).eqNullSafe(F.struct(*order))
+        result = result.withColumn("_is_copy", is_copy).where("NOT _is_copy")
+    near = {f"_near_{name}": measure.over(f"_{name}", within) for name, measure in measures.items()}
+    result = result.withColumns(values).withColumns(near)
+    if slices.cuts:
+        cut_rows = sliced.where(slices.is_cut)
+        if distinct and any(measure.is_sum for measure in measures.values()):
+            cut_rows = cut_rows.distinct()
         # One row per slice of a cut group, so the size is bounded by MAX_SLICES.
-        carried = F.broadcast(_carried(sliced.where(_is_cut(by, cuts)), by, order, measures))
+        carried = F.broadcast(_carried(cut_rows.withColumns(values), by, order, measures))
         result = result.join(carried, F.struct(*by, "_slice") == F.col("_of_slice"), "left")
     combined = (
-        measure.combine(F.col(f"_near_{name}"), F.col(f"_far_{name}") if cuts else F.lit(None)).alias(name)
+        measure.combine(F.col(f"_near_{name}"), F.col(f"_far_{name}") if slices.cuts else F.lit(None)).alias(name)
         for name, measure in measures.items()
     )
     return result.select(*rows.columns, *combined)

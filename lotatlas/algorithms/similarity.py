@@ -14,10 +14,10 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotatlas.algorithms.keyed import first_per_key, look_up
+from lotatlas.algorithms.keyed import first_per_key, look_up, shuffled
 from lotatlas.workspace import stage
 
 # Texts with a similarity of 0.8 share one of these bands with probability 1 - (1 - 0.8**6)**16 > 0.99.
@@ -28,34 +28,41 @@ _BUCKET_SIZE = 64
 # One bit of each hash also goes into a sketch, which estimates a similarity to within about 0.04.
 _SKETCH_COLUMNS = tuple(f"sketch_{word}" for word in range(_BANDS * _DEPTHS[-1] // 64))
 _SKETCH_SLACK = 0.08
+_TEXTS_AT_ONCE = 1000
 
 
-def _min_hashes(texts: list[str]) -> np.ndarray:
-    """For texts of at least three characters, an array [text, hash] of their trigrams' least hashes."""
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    starts = np.delete(np.arange(len(points)), np.concatenate([lengths.cumsum() - 1, lengths.cumsum() - 2]))
-    trigrams, occurrences = np.unique(points[starts] << 42 | points[starts + 1] << 21 | points[starts + 2], return_inverse=True)
-    offsets = (lengths - 2).cumsum() - (lengths - 2)
-    least = np.empty((_BANDS * _DEPTHS[-1], len(texts)), np.uint32)
-    for row, (first, second) in enumerate(np.random.default_rng(0).integers(2**64, size=(len(least), 2), dtype=np.uint64) | 1):
-        mixed = trigrams * first
-        hashes = ((mixed ^ mixed >> 32) * second >> 32).astype(np.uint32)
-        least[row] = np.minimum.reduceat(hashes[occurrences], offsets)
-    return np.ascontiguousarray(least.T)
+def _trigrams(texts: list[str]) -> pa.ListArray:
+    """Per text of at least three characters, its trigrams, each packed without loss into one number."""
+    ends = np.cumsum([len(text) for text in texts])
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.int64)
+    starts = np.delete(np.arange(len(points)), np.concatenate([ends - 1, ends - 2]))
+    offsets = np.append(0, ends) - 2 * np.arange(len(texts) + 1)
+    packed = points[starts] << 42 | points[starts + 1] << 21 | points[starts + 2]
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), packed)
+
+
+def _min_hashes(trigrams: pa.ListArray) -> np.ndarray:
+    """An array [text, hash function] of the least hash among each text's trigrams."""
+    distinct, occurrences = np.unique(trigrams.values.to_numpy(), return_inverse=True)
+    first, second = np.random.default_rng(0).integers(2**64, size=(2, _BANDS * _DEPTHS[-1]), dtype=np.uint64) | 1
+    mixed = distinct.astype(np.uint64)[:, None] * first
+    hashes = ((mixed ^ mixed >> 32) * second >> 32).astype(np.uint32)
+    return np.array([hashes[own].min(axis=0) for own in np.split(occurrences, trigrams.offsets.to_numpy()[1:-1])])
 
 
 def _add_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Append `steps`, one number per band and depth for the hashes that the depth adds, and the sketch."""
-    for batch in filter(len, batches):
-        least = _min_hashes(batch.column("text").to_pylist())
-        banded = least.reshape(len(batch), _BANDS, -1)
-        steps = np.bitwise_xor.reduceat(banded, (0, *_DEPTHS[:-1]), axis=2).view(np.int32)
+    """Append `trigrams`, the sketch, and `steps`: per band and depth, one number for the hashes that it adds."""
+    for batch in (whole.slice(start, _TEXTS_AT_ONCE) for whole in batches for start in range(0, len(whole), _TEXTS_AT_ONCE)):
+        trigrams = _trigrams(batch.column("text").to_pylist())
+        least = _min_hashes(trigrams)
+        steps = np.bitwise_xor.reduceat(least.reshape(len(batch), _BANDS, -1), (0, *_DEPTHS[:-1]), axis=2)
         offsets = np.arange(len(batch) + 1, dtype=np.int32) * steps[0].size
-        batch = batch.append_column("steps", pa.ListArray.from_arrays(offsets, steps.ravel()))
-        for name, word in zip(_SKETCH_COLUMNS, np.packbits(least & 1, axis=1).view(np.int64).T):
-            batch = batch.append_column(name, pa.array(word))
-        yield batch
+        added = {
+            "trigrams": trigrams,
+            "steps": pa.ListArray.from_arrays(offsets, steps.ravel().view(np.int32)),
+            **dict(zip(_SKETCH_COLUMNS, np.packbits(least & 1, axis=1).view(np.int64).T)),
+        }
+        yield pa.record_batch({**dict(zip(batch.schema.names, batch.columns)), **added})
 
 
 def _small_buckets(signed: DataFrame) -> DataFrame:
@@ -68,7 +75,7 @@ def _small_buckets(signed: DataFrame) -> DataFrame:
         entries = crowded.withColumn("bucket", F.xxhash64("bucket", f"step_{depth}")).drop(f"step_{depth}", "size")
         sizes = entries.groupBy("bucket").agg(F.count_if("known").alias("size"), F.bool_and("known").alias("idle"))
         wanted = sizes.where("size > 0 AND NOT idle").drop("idle")
-        sized = stage(look_up(entries, wanted, ["bucket"], "inner"), "buckets")
+        sized = stage(look_up(entries, shuffled(wanted), ["bucket"], "inner"), "buckets")
         settled.append(sized.where(F.col("size") <= _BUCKET_SIZE))
         crowded = sized.where(F.col("size") > _BUCKET_SIZE)
         if crowded.isEmpty():
@@ -80,16 +87,6 @@ def _small_buckets(signed: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, (part.select("bucket", "text_id", "known", *_SKETCH_COLUMNS) for part in settled))
 
 
-def _trigrams(text: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
-
-
-def trigram_similarity(one: str, other: str) -> Column:
-    """The Jaccard index of two arrays of distinct trigrams."""
-    shared = F.size(F.array_intersect(one, other))
-    return shared / (F.size(one) + F.size(other) - shared)
-
-
 def closest_texts(sought: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
     """(`text`, `known_text`, `similarity`) for the `sought` texts with a `known` one at least that similar.
 
@@ -98,8 +95,9 @@ def closest_texts(sought: DataFrame, known: DataFrame, threshold: float) -> Data
     """
     sides = sought.select("text", F.lit(False).alias("known")).union(known.select("text", F.lit(True)))
     texts = sides.where(F.length("text") >= 3).distinct().withColumn("text_id", F.xxhash64("text"))
-    added = ", ".join(["steps array<int>", *(f"{name} bigint" for name in _SKETCH_COLUMNS)])
-    signed = stage(texts.mapInArrow(_add_signatures, f"text string, known boolean, text_id bigint, {added}"), "signed")
+    added = ", ".join(["trigrams array<bigint>", "steps array<int>", *(f"{name} bigint" for name in _SKETCH_COLUMNS)])
+    signed = texts.mapInArrow(_add_signatures, f"text string, known boolean, text_id bigint, {added}")
+    signed = stage(signed.withColumn("trigrams", F.array_distinct("trigrams")), "signed")
 
     entries = _small_buckets(signed)
     pairs = entries.where("NOT known").alias("a").join(entries.where("known").alias("b"), "bucket")
@@ -107,10 +105,11 @@ def closest_texts(sought: DataFrame, known: DataFrame, threshold: float) -> Data
     estimate = 1 - 2 * differing / (64 * len(_SKETCH_COLUMNS))
     likely = pairs.where(estimate >= threshold - _SKETCH_SLACK).selectExpr("a.text_id", "b.text_id AS known_id")
 
-    own_texts = signed.where("NOT known").select("text_id", "text")
-    known_texts = signed.where("known").selectExpr("text_id AS known_id", "text AS known_text")
-    candidates = likely.distinct().join(known_texts, "known_id").join(own_texts, "text_id")
-    candidates = candidates.withColumns({"own": _trigrams("text"), "other": _trigrams("known_text")})
-    measured = candidates.select("text", "known_text", trigram_similarity("own", "other").alias("similarity"))
+    own_texts = signed.where("NOT known").select("text_id", "text", "trigrams")
+    known_texts = signed.where("known").selectExpr("text_id AS known_id", "text AS known_text", "trigrams AS others")
+    candidates = likely.distinct().join(shuffled(known_texts), "known_id").join(shuffled(own_texts), "text_id")
+    measured = candidates.withColumn("shared", F.size(F.array_intersect("trigrams", "others"))).selectExpr(
+        "text", "known_text", "shared / (size(trigrams) + size(others) - shared) AS similarity"
+    )
     best = first_per_key(measured, ["text"], [F.desc("similarity"), "known_text"], 1)
     return best.where(F.col("similarity") >= threshold).drop("position")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotatlas.functions.columns import ColumnOrName
+from lotatlas.functions.columns import ColumnOrName, as_column
 from lotatlas.functions.json_text import compact_json, json_value
 from lotatlas.functions.text import or_empty
 
@@ -13,10 +13,9 @@ _AREA = r"\A([0-9]+(?:[.,][0-9]+)?)(?: m2)?\z"
 _TYPE_KEYS = ("jenisBarang", "jenisObjek")
 
 
-def encode_assets(content: Column) -> Column:
+def encode_assets(listed: ColumnOrName, has_content: ColumnOrName) -> Column:
     """The stored text of a document's assets: '[]' without content, 'null' for content without a list."""
-    listed = F.coalesce(compact_json(content["barangs"]), F.lit("null"))
-    return F.when(content.isNull(), "[]").otherwise(listed)
+    return F.when(as_column(has_content), F.coalesce(compact_json(listed), F.lit("null"))).otherwise("[]")
 
 
 def assets(*keys: str, assets_json: ColumnOrName = "assets_json") -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def applied(function: Callable[[Column], Column], costly: Column) -> Column:
+    """`function` of `costly`, which is computed once however often the function mentions its argument."""
+    return F.transform(F.array(costly), function)[0]
+
+
 def evaluated_once(costly: Column) -> Column:
     """`costly`, computed once per row however often later filters mention it.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotatlas.functions.columns import ColumnOrName
+from lotatlas.functions.columns import ColumnOrName, applied
 
 _OPTIONS = {
     "allowSingleQuotes": "false",
@@ -23,12 +23,11 @@ def _values(text: ColumnOrName, data_type: str, allow_mismatch: bool) -> Column:
     framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
     frame = F.from_json(framed, f"values array<{data_type}>, closed boolean, mismatch string", _OPTIONS)
 
-    def is_intact(parsed: Column) -> Column:
-        single = parsed["closed"] & (F.size(parsed["values"]) == 1)
-        return single if allow_mismatch else single & parsed["mismatch"].isNull()
+    def unwrap(parsed: Column) -> Column:
+        is_single = parsed["closed"] & (F.size(parsed["values"]) == 1)
+        return F.when(is_single if allow_mismatch else is_single & parsed["mismatch"].isNull(), parsed["values"])
 
-    # Filtering an array of one names the frame, so that the text is parsed only once.
-    return F.get(F.filter(F.array(frame), is_intact), 0)["values"]
+    return applied(unwrap, frame)
 
 
 def json_value(text: ColumnOrName, data_type: str, allow_mismatch: bool = False) -> Column:
@@ -44,11 +43,14 @@ def is_json(text: ColumnOrName) -> Column:
     return _values(text, "string", allow_mismatch=False).isNotNull()
 
 
-def compact_json(value: ColumnOrName) -> Column:
-    """`value` as JSON without white space, with nulls written out and lower-case hex digits in escapes."""
-    text = F.to_json(value, {"ignoreNullFields": "false"})
+def _with_lower_case_escapes(text: Column) -> Column:
     # Escaped backslashes step aside as NUL, which JSON never holds raw, so every other one starts an escape.
-    text = F.replace(text, F.lit("\\\\"), F.lit("\0"))
+    lowered = F.replace(text, F.lit("\\\\"), F.lit("\0"))
     for code in (0x0B, 0x0E, 0x0F, *range(0x1A, 0x20)):
-        text = F.replace(text, F.lit(f"\\u{code:04X}"), F.lit(f"\\u{code:04x}"))
-    return F.replace(text, F.lit("\0"), F.lit("\\\\"))
+        lowered = F.replace(lowered, F.lit(f"\\u{code:04X}"), F.lit(f"\\u{code:04x}"))
+    return F.when(text.contains("\\u00"), F.replace(lowered, F.lit("\0"), F.lit("\\\\"))).otherwise(text)
+
+
+def compact_json(value: ColumnOrName) -> Column:
+    """`value` as JSON without white space, with nulls written out and lower-case hex digits in escapes."""
+    return applied(_with_lower_case_escapes, F.to_json(value, {"ignoreNullFields": "false"}))

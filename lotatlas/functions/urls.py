@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotatlas.functions.columns import ColumnOrName
+from lotatlas.functions.columns import ColumnOrName, applied, as_column
 
 # Every part keeps its delimiter, so an empty query ('?') differs from an absent one ('').
-_PARTS = r"(?s)\A([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?"
+_ORIGIN = r"\A([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?"
+_PARTS = _ORIGIN + r"([^?#]*)(\?[^#]*)?(#(?s).*)?"
 _SCHEME, _AUTHORITY, _PATH, _QUERY, _FRAGMENT = range(1, 6)
 _WEB_HOST = r"(?i)\Ahttps?://(?:[^/?#]*@)?([^/?#:]*)"
 
@@ -27,8 +28,8 @@ def _without_dot_segments(path: Column) -> Column:
     return F.when(path.rlike(r"(?:\A|/)\.\.?(?:/|\z)"), walked).otherwise(path)
 
 
-def resolve_url(base: ColumnOrName, href: ColumnOrName) -> Column:
-    """The absolute URL that `href` stands for on the page at `base` (section 5.2.2)."""
+def _resolved(base: ColumnOrName, href: ColumnOrName) -> Column:
+    """Section 5.2.2."""
     own = {part: F.regexp_extract(href, _PARTS, part) for part in range(_SCHEME, _FRAGMENT + 1)}
     page = {part: F.regexp_extract(base, _PARTS, part) for part in range(_SCHEME, _QUERY + 1)}
     has_scheme, has_authority = own[_SCHEME] != "", own[_AUTHORITY] != ""
@@ -41,12 +42,20 @@ def resolve_url(base: ColumnOrName, href: ColumnOrName) -> Column:
     directory = F.when(bare_host, "/").otherwise(F.regexp_extract(page[_PATH], r"(?s)\A.*/", 0))
     is_absolute = has_scheme | has_authority | own[_PATH].startswith("/")
     merged = F.when(is_absolute, own[_PATH]).otherwise(F.concat(directory, own[_PATH]))
-    other_document = F.concat(F.transform(F.array(merged), _without_dot_segments)[0], own[_QUERY])
+    other_document = F.concat(applied(_without_dot_segments, merged), own[_QUERY])
     same_document = F.concat(page[_PATH], F.when(own[_QUERY] != "", own[_QUERY]).otherwise(page[_QUERY]))
     document = F.when(is_absolute | (own[_PATH] != ""), other_document).otherwise(same_document)
     return F.concat(origin, document, own[_FRAGMENT])
 
 
+def resolve_url(base: ColumnOrName, href: ColumnOrName) -> Column:
+    """The absolute URL that `href` stands for on the page at `base`."""
+    href = as_column(href)
+    # Most links are plain paths from the root, which need none of the general case's many matches.
+    is_plain = href.startswith("/") & ~href.startswith("//") & ~href.contains("/.")
+    return F.when(is_plain, F.concat(F.regexp_extract(base, _ORIGIN, 0), href)).otherwise(_resolved(base, href))
+
+
 def without_fragment(url: ColumnOrName) -> Column:
     """`url` up to its '#'."""
     return F.substring_index(url, "#", 1)

@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotatlas.algorithms.keyed import first_per_key, look_up
+from lotatlas.algorithms.keyed import first_per_key, look_up, shuffled
 from lotatlas.functions.dates import leading_date
 from lotatlas.functions.money import listed_price
 from lotatlas.functions.text import canonical, or_null, simplified
@@ -73,7 +73,7 @@ def _candidates(listings: DataFrame, lots: DataFrame) -> DataFrame:
     """
     blocks = _blocks(lots.withColumn("lot", F.xxhash64("lot_id")), "lot")
     blocks = blocks.groupBy("block").agg(F.min("lot").alias("lot"), (F.count("*") - 1).alias("rivals"))
-    found = look_up(_blocks(listings, "listing_id"), blocks, ["block"], "inner")
+    found = look_up(_blocks(listings, "listing_id"), shuffled(blocks), ["block"], "inner")
     return found.groupBy("listing_id", "lot").agg(F.min("rivals").alias("rivals"))
 
 

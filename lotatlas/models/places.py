@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotatlas.algorithms.keyed import look_up
+from lotatlas.algorithms.keyed import look_up, shuffled
 from lotatlas.algorithms.kmeans import fit_centres, with_nearest_centre
 from lotatlas.functions.addresses import address_parts, normal_address
 from lotatlas.functions.assets import first_address
@@ -57,7 +57,7 @@ def estimate_positions(lots: DataFrame, details: DataFrame) -> DataFrame:
     mentions = rows.select(*kept, F.posexplode("places").alias("level", "place")).dropna(subset="place")
     coarse = {axis: F.round(axis, _DEGREE_DIGITS) for axis in ("latitude", "longitude")}
     gazetteer = median_centres(mentions.where("role = 'training'").withColumns(coarse), "place")
-    known = look_up(mentions.select("detail_id", "level", "place"), gazetteer, ["place"], "inner")
+    known = look_up(mentions.select("detail_id", "level", "place"), shuffled(gazetteer), ["place"], "inner")
     centre = F.struct(F.col("centre_lat").alias("est_lat"), F.col("centre_lng").alias("est_lng"))
     best = known.groupBy("detail_id").agg(
         F.min_by(centre, "level").alias("estimate"),

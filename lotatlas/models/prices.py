@@ -13,12 +13,15 @@ from lotatlas.operators.lots import newest_details
 from lotatlas.operators.market import SOLD, UNSOLD
 from lotatlas.workspace import stage
 
+# In square metres. A smaller area is usually a larger one with a thousands separator, such as '1.200'.
+_PLAUSIBLE_AREAS = (10, 10**7)
+_AREA_IN_TITLE = r"(?iU)([0-9]+)\s*m[2²]"
 _MAX_TYPES = 12
 _MAX_BID_METHODS = 4
 # A price this far from the first fit, on the log scale, is taken for mistyped and left out of the second.
 _MISTYPED = 3.0
 # How many lots a place needs before its own evidence weighs as much as its surroundings'.
-_PRICE_EVIDENCE = 3
+_PRICE_EVIDENCE = 1
 _SALE_EVIDENCE = 20
 _ROC_STEPS = 1000
 
@@ -32,6 +35,8 @@ def describe_lots(lots: DataFrame, details: DataFrame) -> DataFrame:
         F.array_size("assets").alias("asset_count"),
         "view_count",
     )
+    in_title = F.regexp_extract("title", _AREA_IN_TITLE, 1).try_cast("double")
+    area = F.coalesce(*(F.when(size.between(*_PLAUSIBLE_AREAS), size) for size in (F.col("area"), in_title)))
     rows = lots.join(described, "lot_id", "left").select(
         "lot_id",
         is_held_out().alias("held_out"),
@@ -42,7 +47,7 @@ def describe_lots(lots: DataFrame, details: DataFrame) -> DataFrame:
         canonical("status").alias("status"),
         canonical("bid_method").alias("bid_method"),
         "asset_type",
-        clipped(F.log("area"), 0, 20).alias("log_area"),
+        F.log(area).alias("log_area"),
         "asset_count",
         "view_count",
     )

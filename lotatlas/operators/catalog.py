@@ -34,10 +34,11 @@ def scanned_pages(responses: DataFrame, runs: DataFrame) -> DataFrame:
     stop_reason = (
         F.when(F.col("error").isNotNull(), F.col("error"))
         .when(F.col("page") >= F.coalesce("total_pages", F.lit(1)), "last_page")
-        .when(F.size("records") == 0, "empty")
+        .when(F.size("ids") == 0, "empty")
         .when(F.col("max_pages").between(1, F.col("page")), "max_pages")
     )
-    return pages.select(_scan(), "page", "response_id", "total_items", "records", stop_reason.alias("stop_reason"))
+    columns = "page", "response_id", "total_items", "ids", "records", stop_reason.alias("stop_reason")
+    return pages.select(_scan(), *columns)
 
 
 def scan_stops(pages: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def audit_scans(pages: DataFrame) -> DataFrame:
         F.max(F.when(F.col("page") == 1, F.col("total_items"))).alias("announced"),
         F.count_if(F.col("page") > F.col("stop_page")).alias("surplus_pages"),
     )
-    ids = pages.where("reads").select("scan", F.explode("records.id").alias("id"))
+    ids = pages.where("reads").select("scan", F.explode("ids").alias("id"))
     delivered = ids.groupBy("scan").agg(F.count("*").alias("records"), F.count_distinct("id").alias("distinct_ids"))
     audit = scans.join(delivered, "scan", "left").fillna(0, ["records", "distinct_ids"])
     return audit.select("scan.*", "stop_page", "stop_reason", "records", "distinct_ids", "announced", "surplus_pages")
@@ -119,6 +120,6 @@ def winning_lots(read_pages: DataFrame) -> DataFrame:
 def run_reports(scans: DataFrame, read_pages: DataFrame) -> DataFrame:
     """Per run, the `records` that it saved, repeats included, or the `fault` that voided it."""
     faults = scans.select("scan.run_id", F.lit(0).alias("records"), "fault")
-    counts = read_pages.select("run_id", (F.size("records") * F.col("times")).alias("records"))
+    counts = read_pages.select("run_id", (F.size("ids") * F.col("times")).alias("records"))
     rows = faults.unionByName(counts, allowMissingColumns=True)
     return rows.groupBy("run_id").agg(F.sum("records").alias("records"), F.min("fault").alias("fault"))

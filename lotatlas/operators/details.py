@@ -18,8 +18,9 @@ from lotatlas.functions.dates import newest_first, wall_clock
 from lotatlas.functions.geo import is_located
 from lotatlas.functions.text import is_blank, or_empty
 from lotatlas.sources.payloads import ORGANIZER_COLUMNS, SELLER_COLUMNS
-from lotatlas.sources.responses import RECENCY
+from lotatlas.sources.responses import DOCUMENT_PATHS, RECENCY
 from lotatlas.sources.tables import LOT_DETAILS
+from lotatlas.workspace import stage
 
 _WORKLIST_ORDER = ("age", "requested_lot_id")
 
@@ -38,7 +39,8 @@ def only_pending(worklist: DataFrame, details: DataFrame) -> DataFrame:
 
 def numbered_worklist(worklist: DataFrame, lots: DataFrame) -> DataFrame:
     """A worklist drawn from `lots` as the fetcher takes it: lot_id, ingested_at and `position` from 1."""
-    numbered = ordered.scan(worklist, [], _WORKLIST_ORDER, {"position": ordered.position()}, full_worklist(lots))
+    measures = {"position": ordered.position()}
+    numbered = ordered.scan(worklist, [], _WORKLIST_ORDER, measures, sample_from=full_worklist(lots))
     return numbered.selectExpr("requested_lot_id AS lot_id", "listed_at AS ingested_at", "position")
 
 
@@ -48,25 +50,20 @@ def lookup_details(worklist: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def flatten_details(documents: DataFrame) -> DataFrame:
-    """Decoded documents with their stored columns, and the `address` that they would send to the geocoder.
+    """`detail_documents` with their columns in stored form, and the `address` to send to the geocoder.
 
-    That is the first asset's, even if it is empty, and otherwise the document's own location. All added
-    columns are null for a row with an `error`.
+    That is the first asset's, even if it is empty, and otherwise the document's own location. What the document
+    repeats from the catalog is dropped. For a row with an `error`, all these columns stay null.
     """
-    document = F.col("document")
-    content = document["content"]
     stored = {
-        "id": document["id"],
-        "lot_id": document["lotId"],
-        "lot_code": or_empty(document["kodeLot"]),
-        "view_count": F.coalesce(document["views"], F.lit(0)),
-        **{name: or_empty(content["seller"][key]) for key, name in SELLER_COLUMNS.items()},
-        **{name: or_empty(content["organizer"][key]) for key, name in ORGANIZER_COLUMNS.items()},
-        "assets_json": encode_assets(content),
-        "address": F.coalesce(F.get(content["barangs"], 0)["alamat"], document["namaLokasi"]),
+        **{name: or_empty(name) for name in ("lot_code", *SELLER_COLUMNS.values(), *ORGANIZER_COLUMNS.values())},
+        "view_count": F.coalesce("view_count", F.lit(0)),
+        "assets_json": encode_assets("assets", "has_content"),
+        "address": F.coalesce(F.get("assets", 0)["alamat"], "location_name"),
     }
     is_good = F.col("error").isNull()
-    return documents.withColumns({name: F.when(is_good, value) for name, value in stored.items()}).drop("document")
+    flattened = documents.withColumns({name: F.when(is_good, value) for name, value in stored.items()})
+    return flattened.drop(*(name for name in DOCUMENT_PATHS if name not in LOT_DETAILS.columns))
 
 
 def enrich_coordinates(documents: DataFrame, geocodes: DataFrame) -> DataFrame:
@@ -122,7 +119,7 @@ def explain_outcomes(attempts: DataFrame, used: int, budget: int) -> DataFrame:
     """For each enriched worklist row, its position, the budget used before its turn and what becomes of it."""
     narrow = attempts.select(*_WORKLIST_ORDER, "response_id", "error", "address", is_located().alias("hit"))
     measures = {"position": ordered.position(), "earlier_hits": ordered.sum_before(F.col("hit").cast("int"))}
-    scanned = ordered.scan(narrow, [], _WORKLIST_ORDER, measures)
+    scanned = ordered.scan(stage(narrow, "attempts"), [], _WORKLIST_ORDER, measures)
     used_before = F.least("earlier_hits", F.lit(max(budget - used, 0))) + used
     outcome = (
         F.when(F.col("response_id").isNull(), "missing")

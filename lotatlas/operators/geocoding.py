@@ -86,16 +86,16 @@ def request_queue(details: DataFrame, lots: DataFrame, answers: DataFrame, batch
     calls = answers.select("address", "response_id", is_located().alias("hit")).distinct()
     history = calls.groupBy("address").agg(F.count("*").alias("attempts"), F.count_if("hit").alias("hits"))
     unanswered = demand.join(history, "address", "left").fillna(0, ["attempts", "hits"]).where("hits = 0")
-    unanswered = unanswered.withColumn("fewer_lots", -F.col("lots"))
+    unanswered = stage(unanswered.withColumn("fewer_lots", -F.col("lots")), "unanswered")
     queue = ordered.scan(unanswered, [], ["fewer_lots", "attempts", "address"], {"position": ordered.position()})
     return queue.selectExpr("address", "lots", "attempts", "position", f"(position - 1) DIV {batch_size:d} + 1 AS batch")
 
 
 def position_jumps(answers: DataFrame, min_distance_m: float) -> DataFrame:
     """The hits that lie more than `min_distance_m` from the hit before them for the same address."""
-    hits = answers.where(is_mappable()).select("address", *RECENCY, "latitude", "longitude").distinct()
+    hits = stage(answers.where(is_mappable()).select("address", *RECENCY, "latitude", "longitude"), "hits")
     earlier = ordered.previous(F.struct("response_id", "latitude", "longitude"))
-    steps = ordered.scan(hits, ["address"], RECENCY, {"earlier": earlier})
+    steps = ordered.scan(hits, ["address"], RECENCY, {"earlier": earlier}, distinct=True)
     return steps.select(
         "response_id",
         "address",

@@ -25,7 +25,8 @@ def _state_changes(feed: DataFrame, state: Column, **measures: ordered.Measure)
     """The records at which an id's `state` first appears or differs from the `earlier` one."""
     rows = feed.select("id", *SIGHTING_ORDER, state.alias("state"))
     measures = {"earlier": ordered.previous("state"), **measures}
-    return ordered.scan(rows.distinct(), ["id"], SIGHTING_ORDER, measures, rows).where("NOT state <=> earlier")
+    scanned = ordered.scan(rows, ["id"], SIGHTING_ORDER, measures, distinct=True)
+    return stage(scanned.where("NOT state <=> earlier"), "changes")
 
 
 def validity_periods(feed: DataFrame) -> DataFrame:
@@ -107,24 +108,13 @@ def compare_with_catalog(documents: DataFrame, feed: DataFrame) -> DataFrame:
     This as-of join pairs nothing: both sides are put into one time order per lot, in which each document
     takes the record before it.
     """
-    fetched = documents.select(
-        F.col("document.lotId").alias("lot_id"),
-        F.col("fetched_at").alias("at"),
-        "response_id",
-        amount("document.nilaiLimit").alias("price"),
-        or_empty("document.status").alias("status"),
-    )
-    sighted = feed.select(
-        "lot_id",
-        F.col("seen_at").alias("at"),
-        "record_id",
-        amount("reserve_text").alias("price"),
-        or_empty("status").alias("status"),
-    )
-    events = stage(fetched, "documents").unionByName(sighted, allowMissingColumns=True)
+    claims = "lot_id", amount("reserve_text").alias("price"), or_empty("status").alias("status")
+    fetched = stage(documents.select(*claims, F.col("fetched_at").alias("at"), "response_id"), "documents")
+    sighted = feed.select(*claims, F.col("seen_at").alias("at"), "record_id")
+    events = fetched.unionByName(sighted, allowMissingColumns=True)
     record = ordered.previous(F.when(F.col("record_id").isNotNull(), F.struct("record_id", "price", "status")))
     # A record's null response_id puts it before a document of the same instant.
-    paired = ordered.scan(events.distinct(), ["lot_id"], ["at", "response_id", "record_id"], {"record": record}, events)
+    paired = ordered.scan(events, ["lot_id"], ["at", "response_id", "record_id"], {"record": record}, distinct=True)
     same_price, same_status = F.col("price") == F.col("record.price"), F.col("status") == F.col("record.status")
     verdict = (
         F.when(F.col("record").isNull(), "unseen")
@@ -145,11 +135,9 @@ def compare_with_catalog(documents: DataFrame, feed: DataFrame) -> DataFrame:
 
 def fastest_growing(documents: DataFrame, limit: int) -> DataFrame:
     """Per office, the `limit` lots of `good_documents` that gained views fastest, over a day or more."""
-    readings = documents.selectExpr(
-        "document.lotId AS lot_id", *RECENCY, "document.views", "coalesce(document.unitKerjaId, '') AS office_id"
-    )
-    reading = F.struct(*RECENCY, "views", "office_id")
-    ends = readings.dropna(subset="views").groupBy("lot_id").agg(F.min(reading).alias("a"), F.max(reading).alias("b"))
+    readings = documents.where(F.col("view_count").isNotNull())
+    reading = F.struct(*RECENCY, F.col("view_count").alias("views"), or_empty("office_id").alias("office_id"))
+    ends = readings.groupBy("lot_id").agg(F.min(reading).alias("a"), F.max(reading).alias("b"))
     days = seconds_between("a.fetched_at", "b.fetched_at").cast("double") / 86400
     growth = ends.select("b.office_id", "lot_id", F.expr("b.views - a.views AS gained"), days.alias("days"))
     rates = growth.where("gained > 0 AND days >= 1").withColumn("views_per_day", F.expr("gained / days"))
@@ -166,15 +154,11 @@ def trailing_prices(feed: DataFrame, window_hours: int) -> DataFrame:
     """
     priced = feed.select("office_id", *SIGHTING_ORDER, amount("reserve_text").alias("reserve_price"))
     priced = priced.where(~is_blank("office_id") & (F.col("reserve_price") > 0))
-
-    def as_events(records: DataFrame) -> DataFrame:
-        expiring = records.withColumn("expiry", F.col("seen_at") + hours(window_hours))
-        events = expiring.selectExpr("*", "stack(3, seen_at, 0, seen_at, 1, expiry, -1) AS (at, sign)")
-        return events.select("office_id", "at", F.abs("sign").alias("phase"), "record_id", "sign", "reserve_price")
-
+    expiring = priced.withColumn("expiry", F.col("seen_at") + hours(window_hours))
+    stacked = "stack(3, seen_at, 0, 0, seen_at, 1, 1, expiry, 1, -1) AS (at, phase, sign)"
+    events = expiring.selectExpr("office_id", "record_id", "reserve_price", stacked)
     change = (F.col("reserve_price") * F.col("sign")).cast("decimal(38,0)")
     measures = {"peers": ordered.sum_before("sign"), "total": ordered.sum_before(change)}
-    order = ["at", "phase", "record_id"]
-    scanned = ordered.scan(as_events(priced.distinct()), ["office_id"], order, measures, as_events(priced))
+    scanned = ordered.scan(events, ["office_id"], ["at", "phase", "record_id"], measures, distinct=True)
     means = scanned.where("sign = 0").withColumn("peer_mean", F.try_divide(F.col("total").cast("double"), "peers"))
     return means.selectExpr("record_id", "office_id", "reserve_price", "peers", "peer_mean", "reserve_price / peer_mean AS ratio")

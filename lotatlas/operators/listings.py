@@ -14,6 +14,7 @@ from lotatlas.functions.text import canonical, or_null, trimmed
 from lotatlas.operators.lots import newest_details
 from lotatlas.sources.pages import DEFAULT_LAYOUT, SiteLayout
 from lotatlas.sources.tables import LISTINGS
+from lotatlas.workspace import stage
 
 _MERGED_COLUMNS = LISTINGS.columns[1:]
 _TABLE_FIELDS = [name for name in LISTINGS.columns if name not in ("id", "url", "title", "price")]
@@ -135,7 +136,8 @@ def price_changes(texts: DataFrame, stored: DataFrame, layout: SiteLayout = DEFA
     crawled = texts.select(listing_id(layout).alias("id"), "fetched_at", "page_id", page_price().alias("price"))
     prices = crawled.unionByName(stored.select("id", "price"), allowMissingColumns=True)
     prices = prices.withColumn("new_price", listed_price("price")).dropna(subset=["id", "new_price"]).drop("price")
-    steps = ordered.scan(prices.distinct(), ["id"], ["fetched_at", "page_id"], {"old_price": ordered.previous("new_price")})
+    measures = {"old_price": ordered.previous("new_price")}
+    steps = ordered.scan(stage(prices, "prices"), ["id"], ["fetched_at", "page_id"], measures, distinct=True)
     return steps.where("new_price <> old_price").select("page_id", "id", "fetched_at", "old_price", "new_price")
 
 

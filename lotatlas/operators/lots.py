@@ -75,7 +75,7 @@ def stale_records(lots: DataFrame, feed: DataFrame) -> DataFrame:
     columns = ("id", "record_id", "lot_version")
     rows = feed.select(*columns).unionByName(lots.select("id", "lot_version"), allowMissingColumns=True)
     measures = {"highest_before": ordered.max_before("lot_version"), "next_record": ordered.following("record_id")}
-    scanned = ordered.scan(rows.distinct(), ["id"], ["record_id"], measures, sample_from=rows)
+    scanned = ordered.scan(rows, ["id"], ["record_id"], measures, distinct=True)
     return scanned.where("lot_version < highest_before").select(
         "record_id", "id", "lot_version", "highest_before", F.col("next_record").isNull().alias("survives")
     )

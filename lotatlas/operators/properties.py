@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotatlas.algorithms import ordered
 from lotatlas.algorithms.graphs import connected_components
 from lotatlas.algorithms.keyed import first_per_key, latest, look_up
 from lotatlas.algorithms.similarity import closest_texts
 from lotatlas.functions.addresses import address_parts, normal_address
 from lotatlas.functions.assets import area_m2, asset_type, assets, deed_key, first_address
 from lotatlas.functions.columns import evaluated_once
+from lotatlas.functions.dates import leading_date
 from lotatlas.functions.geo import is_located
 from lotatlas.functions.text import is_blank, or_null, simplified, squeezed
 from lotatlas.workspace import spread, stage
@@ -97,6 +99,36 @@ def property_groups(lots: DataFrame, details: DataFrame) -> DataFrame:
     return grouped.selectExpr("lot_id", "coalesce(group_id, lot_id) AS group_id", "coalesce(group_size, 1) AS group_size")
 
 
+def repeat_offers(lots: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each dated, priced lot of the `property_groups` beside the offer of that property just before it."""
+    relisted = lots.join(groups.where("group_size > 1"), "lot_id")
+    offers = relisted.select("group_id", "lot_id", leading_date("starts_at").alias("day"), "reserve_price", "status")
+    offers = stage(offers.where("day IS NOT NULL AND reserve_price > 0"), "offers")
+    earlier = ordered.previous(F.struct("lot_id", "day", "reserve_price", "status"))
+    scanned = ordered.scan(offers, ["group_id"], ["day", "lot_id"], {"offer": ordered.position(), "earlier": earlier})
+    return scanned.where("offer > 1").selectExpr(
+        "group_id",
+        "lot_id",
+        "offer",
+        "earlier.lot_id AS earlier_lot_id",
+        "earlier.status AS earlier_status",
+        "CAST(datediff(day, earlier.day) AS bigint) AS days_between",
+        "reserve_price",
+        "1 - reserve_price / earlier.reserve_price AS discount",
+    )
+
+
+def place_counts(addresses: DataFrame) -> DataFrame:
+    """The lots of `split_addresses` per city, per district within it and per village within that."""
+    levels = (
+        "stack(3, 'city', NULL, NULL, true, 'district', district, NULL, district IS NOT NULL, "
+        "'village', district, village, village IS NOT NULL) AS (level, district, village, is_named)"
+    )
+    rows = addresses.where(F.col("city").isNotNull()).selectExpr("lot_id", "city_kind", "city", levels)
+    places = rows.where("is_named").groupBy("level", "city_kind", "city", "district", "village")
+    return places.agg(F.count_distinct("lot_id").alias("lots"))
+
+
 def _phone_key() -> Column:
     digits = F.regexp_replace(F.regexp_replace("seller_phone", "[^0-9]+", ""), f"^{_COUNTRY_CODE}", "0")
     return F.when(F.length(digits) >= _MIN_PHONE_DIGITS, digits)

@@ -13,11 +13,10 @@ from lotatlas.sources.responses import RECENCY, province_lists
 LONGEST_NAME_BYTES = 30
 
 
-def newest_provinces(responses: DataFrame) -> DataFrame:
-    """The entries of the newest good province response, in list order."""
-    good = province_lists(responses).where(F.col("error").isNull())
-    newest = good.orderBy(*map(F.desc, RECENCY)).limit(1)
-    return newest.select(F.posexplode("provinces").alias("index", "entry")).selectExpr(
+def province_entries(lists: DataFrame, *kept: str) -> DataFrame:
+    """One row per entry of `province_lists`, in list order, after the `kept` columns of its response."""
+    return lists.select(*kept, F.posexplode("provinces").alias("index", "entry")).selectExpr(
+        *kept,
         "index + 1 AS position",
         "entry.id AS province_id",
         "entry.nama AS name",
@@ -26,6 +25,12 @@ def newest_provinces(responses: DataFrame) -> DataFrame:
     )
 
 
+def newest_provinces(responses: DataFrame) -> DataFrame:
+    """The entries of the newest good province response."""
+    good = province_lists(responses).where(F.col("error").isNull())
+    return province_entries(good.orderBy(*map(F.desc, RECENCY)).limit(1))
+
+
 def resolve_provinces(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """What each province input of each run stands for, judged by that run's latest province response.
 

@@ -17,6 +17,7 @@ from lotatlas.functions.money import amount_form, market_value
 from lotatlas.functions.text import is_blank, or_empty
 from lotatlas.operators.lots import newest_details
 from lotatlas.sources.responses import has_failed
+from lotatlas.workspace import stage
 
 
 def row_counts(**tables: DataFrame) -> DataFrame:
@@ -32,24 +33,27 @@ def status_breakdown(lots: DataFrame) -> DataFrame:
     """The number of lots `n` per exact status as `label`, with the largest at `position` 1."""
     counts = lots.groupBy(F.col("status").alias("label")).agg(F.count("*").alias("n"))
     counts = counts.withColumns({"fewer": -F.col("n"), "unlabelled": F.col("label").isNull()})
-    ranked = ordered.scan(counts, [], ["fewer", "unlabelled", "label"], {"position": ordered.position()})
+    ranked = ordered.scan(stage(counts, "statuses"), [], ["fewer", "unlabelled", "label"], {"position": ordered.position()})
     return ranked.select(F.col("position").cast("int"), "label", "n")
 
 
 def audit_amounts(feed: DataFrame) -> DataFrame:
     """Per office, money field and way of writing, how many texts and lots there are, with the first example."""
-    texts = feed.selectExpr(
-        "record_id", "id", "office_id", "stack(2, 'reserve', reserve_text, 'deposit', deposit_text) AS (field, text)"
+    forms = {f"{field}_form": amount_form(f"{field}_text") for field in ("reserve", "deposit")}
+    per_lot = (
+        feed.withColumns({"office_id": or_empty("office_id"), **forms})
+        .groupBy("office_id", "id", *forms)
+        .agg(F.count_distinct("record_id").alias("records"), F.min("record_id").alias("record_id"))
+        .selectExpr("*", "stack(2, 'reserve', reserve_form, 'deposit', deposit_form) AS (field, form)")
     )
     keys = ("office_id", "field", "form")
-    forms = texts.withColumns({"office_id": or_empty("office_id"), "form": amount_form("text")})
-    # The example is fetched afterwards: aggregates over numbers alone are hashed rather than sorted.
-    per_lot = forms.groupBy(*keys, "id").agg(F.count_distinct("record_id").alias("n"), F.min("record_id").alias("first"))
     audit = per_lot.groupBy(*keys).agg(
-        F.sum("n").alias("records"), F.count("*").alias("lots"), F.min("first").alias("record_id")
+        F.sum("records").alias("records"), F.count_distinct("id").alias("lots"), F.min("record_id").alias("record_id")
     )
-    examples = texts.select("record_id", "field", F.col("text").alias("example")).join(audit, ["record_id", "field"])
-    return examples.select(*keys, "records", "lots", "example").distinct()
+    # The example is fetched afterwards, because only aggregates over numbers are hashed rather than sorted.
+    firsts = feed.select("record_id", "reserve_text", "deposit_text").join(audit, "record_id")
+    example = F.when(F.col("field") == "reserve", F.col("reserve_text")).otherwise(F.col("deposit_text"))
+    return firsts.select(*keys, "records", "lots", example.alias("example")).distinct()
 
 
 def _findings(rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:

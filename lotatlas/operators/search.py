@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,15 +14,16 @@ from pyspark.sql import functions as F
 from lotatlas.algorithms import ordered
 from lotatlas.algorithms.keyed import first_per_key, look_up
 from lotatlas.functions.assets import first_address
-from lotatlas.functions.geo import is_located
+from lotatlas.functions.geo import EARTH_RADIUS_M, distance_m, is_located, is_mappable
 from lotatlas.functions.money import rupiah_label
-from lotatlas.functions.text import contains_any, or_empty, or_null
+from lotatlas.functions.text import contains_any, or_null
 from lotatlas.workspace import stage
 
 POINT_COLUMNS = ("lot_id", "title", "reserve_price", "status", "address", "lat", "lng")
 # The keywords that the map offers: land, house and shop-house.
 KEYWORDS = ("tanah", "rumah", "ruko")
 _CHEAPEST_FIRST = ("reserve_price", "lot_id", "detail_id")
+_SPELLED_OUT_KEYWORDS = 16
 
 
 @dataclass(frozen=True)
@@ -79,6 +83,17 @@ def search_points(lots: DataFrame, details: DataFrame, search: Search) -> DataFr
     return map_points(lots, filter_seller_location(details, search.province, search.city))
 
 
+def points_around(lots: DataFrame, details: DataFrame, lat: float, lng: float, radius_m: float) -> DataFrame:
+    """The `map_points` within `radius_m` of a place, with their `distance_m`.
+
+    The band of latitudes that the circle spans reaches the Parquet scan; the exact test runs on what is left.
+    """
+    band = math.degrees(radius_m / EARTH_RADIUS_M) + 1e-9
+    nearby = details.where(is_mappable() & F.col("latitude").between(lat - band, lat + band))
+    inside = nearby.where(distance_m(F.lit(lat), F.lit(lng), "latitude", "longitude") <= radius_m)
+    return map_points(lots, inside).withColumn("distance_m", distance_m(F.lit(lat), F.lit(lng), "lat", "lng"))
+
+
 def cheapest_points(points: DataFrame, limit: int) -> DataFrame:
     """The `limit` cheapest of `points`, for a client that cannot draw them all."""
     return points.orderBy(*_CHEAPEST_FIRST).limit(limit)
@@ -100,37 +115,37 @@ def label_points(points: DataFrame, link_prefix: str, separator: str = ".") -> D
 def seller_facets(details: DataFrame) -> DataFrame:
     """The distinct seller provinces and cities of all details, numbered in order within each `facet`."""
     places = details.selectExpr("stack(2, 'province', seller_province, 'city', seller_city) AS (facet, value)")
-    return ordered.scan(places.where("value <> ''").distinct(), ["facet"], ["value"], {"position": ordered.position()})
+    values = stage(places.where("value <> ''").distinct(), "facets")
+    return ordered.scan(values, ["facet"], ["value"], {"position": ordered.position()})
 
 
-def search_areas() -> Column:
-    """The `area` keys of the saved searches that a detail's seller can satisfy, as one row each.
+def _in_areas(offers: DataFrame) -> DataFrame:
+    """Each offer under every `province` and `city` that a search could name to find it, '' standing for any.
 
-    An area is a province and a city, either of which may be '' for any. Listing a detail's areas, at most
-    four, turns the matching of searches into an equi-join.
+    There are at most four, and they turn the matching of searches into an equi-join.
     """
-    areas = (
-        F.struct(province.alias("province"), city.alias("city"))
-        for province in (or_empty("seller_province"), F.lit(""))
-        for city in (or_empty("seller_city"), F.lit(""))
-    )
-    return F.explode(F.array_distinct(F.array(*areas)))
+    for name in ("province", "city"):
+        own = F.col(f"seller_{name}")
+        offers = offers.withColumn(name, F.explode(F.when(own != "", F.array(own, F.lit(""))).otherwise(F.lit([""]))))
+    return offers
+
+
+def _has_keyword(longest_list: int) -> Column:
+    """Whether `lowered` contains one of `keywords`. Short lists are spelled out, which lets the join compile."""
+    if longest_list > _SPELLED_OUT_KEYWORDS:
+        return F.exists("keywords", lambda keyword: F.contains("lowered", keyword))
+    return reduce(or_, (F.contains("lowered", F.get("keywords", n)) for n in range(longest_list)), F.lit(False))
 
 
 def match_searches(offers: DataFrame, requests: DataFrame) -> DataFrame:
-    """`offers` (with `area`, `title` and `reserve_price`), once with the `search_id` of each request they meet."""
+    """`offers`, once with the `search_id` of each request that their title, price and seller's place meet."""
     keywords = F.transform(F.array_compact("keywords"), lambda keyword: F.lower(keyword))
-    forms = requests.select(
-        "search_id",
-        F.struct(or_empty("province").alias("province"), or_empty("city").alias("city")).alias("area"),
-        F.when(F.size(keywords) > 0, keywords).alias("keywords"),
-        "min_price",
-        "max_price",
-    )
+    forms = requests.fillna("", ["province", "city"]).withColumn("keywords", F.when(F.size(keywords) > 0, keywords))
+    longest_list = requests.agg(F.max(F.array_size("keywords"))).first()[0] or 0
     price = F.col("reserve_price")
     in_range = price.between(F.coalesce("min_price", price), F.coalesce("max_price", price))
-    is_named = F.col("keywords").isNull() | F.exists("keywords", lambda keyword: F.contains("lowered", keyword))
-    pairs = offers.withColumn("lowered", F.lower("title")).join(forms, "area")
+    is_named = F.col("keywords").isNull() | _has_keyword(longest_list)
+    pairs = _in_areas(offers.withColumn("lowered", F.lower("title"))).join(forms, ["province", "city"])
     return pairs.where(in_range & is_named).select("search_id", *offers.columns)
 
 
@@ -142,7 +157,7 @@ def _searchable_points(lots: DataFrame, details: DataFrame) -> DataFrame:
 def top_matches(requests: DataFrame, lots: DataFrame, details: DataFrame, limit: int) -> DataFrame:
     """The `limit` cheapest points of every saved search, with the number of `matches` before that cap."""
     points = stage(_searchable_points(lots, details), "points")
-    matches = match_searches(points.withColumn("area", search_areas()), requests).select("search_id", *_CHEAPEST_FIRST)
+    matches = match_searches(points, requests).select("search_id", *_CHEAPEST_FIRST)
     counts = matches.groupBy("search_id").agg(F.count("*").alias("matches"))
     cheapest = first_per_key(matches, ["search_id"], _CHEAPEST_FIRST, limit).join(counts, "search_id")
     return cheapest.select("search_id", "position", "lot_id", "detail_id", "reserve_price", "matches")
@@ -156,7 +171,7 @@ def facet_counts(requests: DataFrame, lots: DataFrame, details: DataFrame) -> Da
     """
     shared = filter_geolocated(details).groupBy("lot_id").count().where("count > 1")
     points = look_up(_searchable_points(lots, details), shared.selectExpr("lot_id", "lot_id AS shared_lot"), ["lot_id"])
-    matches = match_searches(points.withColumn("area", search_areas()), requests)
+    matches = match_searches(points, requests)
     cells = matches.groupBy("search_id", "seller_province", "seller_city", "status", "shared_lot").count()
     facets = "stack(4, 'total', '', 'province', seller_province, 'city', seller_city, 'status', status) AS (facet, value)"
     rows = cells.selectExpr("search_id", facets, "shared_lot", "count").fillna("", ["value"])

@@ -1,7 +1,3 @@
--- uses: feed_records
+-- uses: normalize_lots
 -- Per id, the record of the feed that arrived last, as a row of lots.
-SELECT id, lot_id, title, reserve_price, deposit,
-    coalesce(COLUMNS('^(deposit_deadline|location_name|office_id|office_name|starts_at|ends_at|status|bid_method)$'), ''),
-    coalesce(lot_version, 0) AS lot_version, seen_at AS ingested_at
-FROM feed_records
-QUALIFY record_id = max(record_id) OVER (PARTITION BY id)
+SELECT * EXCLUDE (record_id) FROM normalize_lots QUALIFY record_id = max(record_id) OVER (PARTITION BY id)

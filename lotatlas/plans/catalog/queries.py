@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotatlas.algorithms.keyed import latest, upsert
+from lotatlas.algorithms.keyed import upsert, without_copies
 from lotatlas.operators import catalog, provinces
 from lotatlas.operators.lots import last_arrivals, lot_id_conflicts, stale_records
 from lotatlas.operators.quality import audit_amounts
+from lotatlas.plans.catalog.ingest import read_runs
 from lotatlas.sources.responses import catalog_pages, page_records
 from lotatlas.sources.store import read_table, read_tables
 from lotatlas.sources.tables import CATALOG_FEED, CATALOG_RESPONSES, CATALOG_RUNS, LOTS, PROVINCE_RESPONSES
@@ -26,7 +27,7 @@ def resolve_province_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_catalog_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every good catalog page as it was sent, with the response and position it came from."""
-    responses = latest(read_table(spark, data_dir, CATALOG_RESPONSES), ["response_id"], ["fetched_at"])
+    responses = without_copies(read_table(spark, data_dir, CATALOG_RESPONSES), "response_id")
     records = page_records(catalog_pages(responses), "response_id", "run_id", "page")
     return records.select("response_id", "position", *records.drop("response_id", "position").columns)
 
@@ -34,7 +35,12 @@ def decode_catalog_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_scan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and why each paged scan stops, and whether it delivered as many different lots as it announced."""
     pages = catalog.scanned_pages(*read_tables(spark, data_dir, CATALOG_RESPONSES, CATALOG_RUNS))
-    return catalog.audit_scans(stage(pages, "pages"))
+    return catalog.audit_scans(stage(pages.drop("records"), "pages"))
+
+
+def catalog_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records each catalog run would save, or the first fault that voids it. Nothing is merged."""
+    return catalog.run_reports(*read_runs(read_table(spark, data_dir, CATALOG_RUNS), data_dir))
 
 
 def lot_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,11 @@ class DetailRun:
         """The name under which a store remembers this run."""
         return f"details/{'all' if self.refresh_all else 'pending'}/{self.run_at.isoformat()}"
 
+    def worklist(self, lots: DataFrame, stored: DataFrame) -> DataFrame:
+        """The lots that this run works on, given the `stored` details."""
+        everything = details.full_worklist(lots)
+        return everything if self.refresh_all else details.only_pending(everything, stored)
+
     def remaining(self, used: int) -> int | None:
         """The hits that may still be charged after `used`."""
         return None if self.budget is None else max(self.budget - used, 0)
@@ -86,9 +91,8 @@ def charge_budget(store: Store, attempts: DataFrame, run: DetailRun, used: int)
 def run_details(store: Store, data_dir: str, run: DetailRun) -> dict:
     """Write the merged details and the raised ledger into `store`, uncommitted. Returns the run's tallies."""
     store.start_empty(LOTS, LOT_DETAILS, GEOCODE_LEDGER)
-    stored, worklist = store.read(LOT_DETAILS), details.full_worklist(store.read(LOTS))
-    if not run.refresh_all:
-        worklist = details.only_pending(worklist, stored)
+    stored = store.read(LOT_DETAILS)
+    worklist = run.worklist(store.read(LOTS), stored)
     used = usage(store.read(GEOCODE_LEDGER), run.month)
     saved, tallies = charge_budget(store, attempt_worklist(worklist, data_dir, run.geocode), run, used)
     store.replace(LOT_DETAILS, upsert(stored, saved, LOT_DETAILS.key))

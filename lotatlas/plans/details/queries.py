@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotatlas.algorithms.keyed import latest
+from lotatlas.algorithms.keyed import without_copies
 from lotatlas.functions.text import is_blank
 from lotatlas.operators import details
 from lotatlas.operators.geocoding import MONTHLY_BUDGET, usage
@@ -32,7 +32,7 @@ def refresh_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_detail_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every detail response with its error or its main columns, and the address it would have geocoded."""
     documents = details.flatten_details(detail_documents(read_table(spark, data_dir, DETAIL_RESPONSES)))
-    return latest(documents, ["response_id"], ["fetched_at"]).select(
+    return without_copies(documents, "response_id").select(
         *("response_id", "requested_lot_id", "error", "id", "lot_id", "lot_code"),
         *("seller_org", "seller_province", "organizer_office", "view_count", "assets_json", "address"),
         F.when(F.col("error").isNull(), ~is_blank("address")).alias("eligible"),

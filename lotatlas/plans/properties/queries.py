@@ -22,11 +22,22 @@ def split_property_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return properties.split_addresses(read_table(spark, data_dir, LOT_DETAILS))
 
 
+def property_place_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cities, districts and villages in which property is offered, with their lots, for nested drop-downs."""
+    return properties.place_counts(split_property_addresses(spark, data_dir))
+
+
 def relisted_property_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of lots that offer the same property again or in overlapping bundles."""
     return properties.property_groups(*read_tables(spark, data_dir, LOTS, LOT_DETAILS))
 
 
+def relisting_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much cheaper, and how much later, a property is each time that it comes up for auction again."""
+    lots, details = read_tables(spark, data_dir, LOTS, LOT_DETAILS)
+    return properties.repeat_offers(lots, properties.property_groups(lots, details))
+
+
 def seller_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The selling desk behind every detail, resolved through shared phones and names."""
     return properties.selling_desks(read_table(spark, data_dir, LOT_DETAILS))

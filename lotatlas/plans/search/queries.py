@@ -12,6 +12,8 @@ from lotatlas.sources.store import read_table, read_tables
 from lotatlas.sources.tables import LOT_DETAILS, LOTS, SEARCH_REQUESTS
 
 LINK_PREFIX = "https://auctions.example/lot/detail/"
+# The latitude and longitude on which the map opens.
+MAP_CENTRE = (-6.2088, 106.8456)
 # Land and shop-houses of middling price, from sellers in the largest province.
 FEATURED_SEARCH = Search(("tanah", "ruko"), 500_000_000, 3_000_000_000, "VALENDRA RAYA")
 
@@ -22,6 +24,13 @@ def search_lots(spark: SparkSession, data_dir: str, form: Search = FEATURED_SEAR
     return (points if limit is None else search.cheapest_points(points, limit)).select(*search.POINT_COLUMNS)
 
 
+def search_lots_nearby(
+    spark: SparkSession, data_dir: str, centre: tuple[float, float] = MAP_CENTRE, radius_m: float = 25_000.0
+) -> DataFrame:
+    """The located lots around a place, by default the one on which the map opens, with their distance from it."""
+    return search.points_around(*open_snapshot(spark, data_dir), *centre, radius_m)
+
+
 def load_map_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Open a snapshot and write what the map starts with, `points` and `filters`. Returns the points."""
     snapshot = open_snapshot(spark, data_dir)

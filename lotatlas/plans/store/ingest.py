@@ -48,6 +48,7 @@ def ingest_full(
     store_dir: str | None = None,
     output_dir: str | None = None,
     run: DetailRun = END_OF_QUARTER,
+    catalog_runs: DataFrame | None = None,
 ) -> DataFrame:
     """Run catalog, details and export in one go, and return the statistics of the exported snapshot.
 
@@ -58,7 +59,8 @@ def ingest_full(
     job = f"full/{run.name}"
     if store.mark(job) is None:
         store.start_empty(*STORE_TABLES)
-        store.commit(job, {"catalog": merge_runs(store, data_dir), "details": run_details(store, data_dir, run)})
+        merged = merge_runs(store, data_dir, catalog_runs)
+        store.commit(job, {"catalog": merged, "details": run_details(store, data_dir, run)})
     folder = output_dir or f"{store.folder}/snapshot"
     write_snapshot(store.read(LOTS), store.read(LOT_DETAILS), folder)
 

@@ -11,6 +11,7 @@ from lotatlas.operators import quality
 from lotatlas.plans.results import publish, report
 from lotatlas.sources import payloads, tables
 from lotatlas.sources.responses import bad_responses
+from lotatlas.sources.snapshot import open_snapshot
 from lotatlas.sources.store import Store, read_tables
 from lotatlas.sources.tables import LOT_DETAILS, LOTS
 
@@ -30,7 +31,7 @@ _FETCHERS = {
 
 def store_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the store, and the number of lots per status with the largest first."""
-    lots, details = read_tables(spark, data_dir, LOTS, LOT_DETAILS)
+    lots, details = open_snapshot(spark, data_dir)
     sizes = quality.row_counts(lots=lots, lot_details=details).selectExpr("'rows' AS metric", "*")
     return sizes.union(quality.status_breakdown(lots).selectExpr("'status'", "*"))
 

@@ -1,54 +1,62 @@
 """Finding elements in one page of forgiving HTML. This is the per-row helper of `pages`.
 
-Spark's XPath functions accept only well-formed XML. Building no tree and matching selectors as the tags
-go by takes a fraction of the time of `html.parser`, which matters when every page of a crawl is read.
+Spark's XPath functions accept only well-formed XML, and `html.parser` would dominate the cost of a crawl.
+Here one regular expression splits a page into texts and tags. Which of those pieces the selectors match
+depends only on the tags, so it is worked out once per page template and remembered.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import lru_cache
 from html import unescape
 from html.entities import html5
 
-_INSIDE_TAG = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
-_TOKEN = re.compile(
-    r"((?:[^<]++|<(?![A-Za-z/!?]))++)"
-    rf"|<(?i:(script|style))(?=[\s/>]){_INSIDE_TAG}>?.*?(?:</(?i:\2)(?=[\s/>])[^>]*+>?|\Z)"
-    rf"|<(/?)([A-Za-z][^\s/>]*+)({_INSIDE_TAG})>?"
-    r"|<!--(?:-?>|.*?(?:-->|\Z))|<[^>]*+>?",
-    re.DOTALL | re.ASCII,
+_REST_OF_TAG = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>?"""
+_RAW_TEXT = "|".join(rf"{name}(?=[\s/>]).*?(?:</{name}(?=[\s/>])[^>]*+>?|\Z)" for name in ("script", "style"))
+_MARKUP = re.compile(
+    rf"(<(?:(?i:{_RAW_TEXT})|/?[A-Za-z]{_REST_OF_TAG}|!--(?:-?>|.*?(?:-->|\Z))|[/!?][^>]*+>?))", re.DOTALL | re.ASCII
 )
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_TAG_NAME = re.compile(r"<(/?[A-Za-z][^\s/>]*)", re.ASCII)
+_ATTRIBUTE = re.compile(r"""([^\s/=>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&(#\w+;?|[A-Za-z0-9]++(?:;|(?!=)))")
 _STEP = re.compile(r"([A-Za-z][\w-]*)?((?:[.#][\w-]+|\[[\w-]+\])*)")
 
 # From the HTML standard: elements without content, and the open elements that a start tag ends,
 # looking outwards no further than the given boundaries.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_EMPTY = frozenset("area base br col embed hr img input link meta param script source style track wbr".split())
 _BLOCKS = "address article aside blockquote div dl footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre"
 _ENDS = {
     **dict.fromkeys(f"{_BLOCKS} section table ul".split(), ({"p"}, {"table", "button"})),
     **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table", "tr"})),
-    **dict.fromkeys(("tbody", "thead", "tfoot"), ({"tbody", "thead", "tfoot", "tr"}, {"table"})),
-    "tr": ({"tr"}, {"table"}),
+    **dict.fromkeys(("tbody", "thead", "tfoot", "tr"), ({"tr"}, {"table"})),
     "li": ({"li"}, {"table", "ul", "ol"}),
 }
 
 
 class Element:
-    """A matched element: its attributes, all and only its own text nodes, and the matches inside it."""
+    """A matched element, as indexes into the pieces of its page, and the other matches that lie inside it."""
 
-    def __init__(self, selector: int, attributes: dict[str, str]) -> None:
-        self.selector = selector
-        self.attributes = attributes
-        self.texts: list[str] = []
-        self.own_texts: list[str] = []
+    def __init__(self, tag: int) -> None:
+        self.tag = tag
+        self.texts: list[int] = []
+        self.own_texts: list[int] = []
         self.inside: list[Element] = []
 
 
-def _requirements(selector: str) -> list[frozenset[str]]:
-    """Per step of a selector, the traits that an element needs, such as {'a', '[href]'}."""
+def attributes(tag: str) -> dict[str, str]:
+    """The attributes of a start tag with entities decoded. In a value, '&copy=1' is not one."""
+
+    def decode(entity: re.Match) -> str:
+        return unescape(entity[0]) if entity[1][0] == "#" else html5.get(entity[1], entity[0])
+
+    pairs = reversed(_ATTRIBUTE.findall(tag)[1:])
+    return {name.lower(): _ATTRIBUTE_ENTITY.sub(decode, "".join(spellings)) for name, *spellings in pairs}
+
+
+def selector_steps(selector: str) -> list[frozenset[str]]:
+    """Per step of a CSS selector, the traits that an element needs, such as {'a', '[href]'}."""
     steps = [_STEP.fullmatch(step) for step in selector.split()]
     if not steps or not all(steps):
         raise ValueError(f"Selectors may use only tag, .class, #id, [attribute] and descendants: {selector!r}")
@@ -56,77 +64,57 @@ def _requirements(selector: str) -> list[frozenset[str]]:
     return [frozenset(filter(None, step)) for step in traits]
 
 
-def _decode_entity(match: re.Match) -> str:
-    return unescape(match[0]) if match[1][0] == "#" else html5.get(match[1], match[0])
-
-
-def _describe(tag: str, inside_tag: str) -> tuple[dict[str, str], set[str]]:
-    """The attributes of a start tag and its traits. In a value, '&copy=1' is not an entity."""
-    attributes: dict[str, str] = {}
-    for name, *spellings in _ATTRIBUTE.findall(inside_tag):
-        attributes.setdefault(name.lower(), _ATTRIBUTE_ENTITY.sub(_decode_entity, "".join(spellings)))
-    classes = (f".{name}" for name in attributes.get("class", "").split())
-    return attributes, {tag, f"#{attributes.get('id', '')}", *classes, *(f"[{name}]" for name in attributes)}
-
-
-class Finder:
-    """Finds the elements that match each of some CSS selectors, in one pass over a page."""
-
-    _REMEMBERED_TAGS = 50_000
-
-    def __init__(self, selectors: Sequence[str]) -> None:
-        self._selectors = [_requirements(selector) for selector in selectors]
-        self._known_tags: dict[tuple, tuple] = {}
-
-    def _enter(self, progress: tuple[int, ...], tag: str, inside_tag: str) -> tuple:
-        """How many steps of each selector are met below this element, and which selectors it completes."""
-        attributes, traits = _describe(tag, inside_tag)
-        below, completed = list(progress), []
-        for index, steps in enumerate(self._selectors):
-            if steps[progress[index]] <= traits:
-                if progress[index] == len(steps) - 1:
-                    completed.append(index)
-                else:
-                    below[index] += 1
-        if len(self._known_tags) >= self._REMEMBERED_TAGS:
-            self._known_tags.clear()
-        entered = self._known_tags[progress, tag, inside_tag] = tuple(below), completed, attributes
-        return entered
-
-    def find(self, html: str) -> list[list[Element]]:
-        """The matches of each selector, in document order."""
-        found: list[list[Element]] = [[] for _ in self._selectors]
-        tags: list[str] = [""]
-        # Per open element: the selectors' progress, the matches it lies in or is, and those that it is.
-        frames: list[tuple] = [((0,) * len(found), (), ())]
-        for text, _, slash, tag, inside_tag in _TOKEN.findall(html):
-            if tag:
-                tag = tag.lower()
-                ends = ((tag,), ("table",)) if slash else _ENDS.get(tag)
-                if ends:
-                    for depth in range(len(tags) - 1, 0, -1):
-                        if tags[depth] in ends[0]:
-                            del tags[depth:], frames[depth:]
-                            break
-                        if tags[depth] in ends[1]:
-                            break
-                if slash:
-                    continue
-                progress, around, _ = frames[-1]
-                entered = self._known_tags.get((progress, tag, inside_tag))
-                progress, completed, attributes = entered or self._enter(progress, tag, inside_tag)
-                matches = [Element(selector, attributes) for selector in completed]
-                for match in matches:
-                    found[match.selector].append(match)
-                    for outer in around:
-                        outer.inside.append(match)
-                if tag not in _VOID:
-                    tags.append(tag)
-                    frames.append((progress, (*around, *matches) if matches else around, matches))
-            elif text and frames[-1][1]:
-                text = unescape(text)
-                for match in frames[-1][1]:
-                    match.texts.append(text)
-                for match in frames[-1][2]:
-                    match.own_texts.append(text)
-        return found
+def _outline(tag: str, wanted: frozenset[str]) -> str:
+    """A tag reduced to its name and its `wanted` traits, such as 'li .next' or '/li'. '' for a comment."""
+    name = _TAG_NAME.match(tag)
+    if not name:
+        return ""
+    values = {} if name[1].lower() in ("script", "style") else attributes(tag)
+    classes = (f".{word}" for word in values.get("class", "").split())
+    traits = {f"#{values.get('id')}", *classes, *(f"[{key}]" for key in values)}
+    return " ".join([name[1].lower(), *sorted(traits & wanted)])
+
+
+def _match(outlines: Sequence[str], selectors: Sequence[list[frozenset[str]]]) -> list[list[Element]]:
+    """The matches of each selector in document order, on a page whose tags have these outlines."""
+    found: list[list[Element]] = [[] for _ in selectors]
+    # Per open element: its name, the steps of each selector met so far, the matches it is in, and those it is.
+    stack: list[tuple] = [("", [0] * len(selectors), [], [])]
+    for number, outline in enumerate(outlines):
+        name, traits = outline.partition(" ")[0], set(outline.split())
+        ended, boundaries = ({name[1:]}, {"table"}) if name.startswith("/") else _ENDS.get(name, ((), ()))
+        for depth in range(len(stack) - 1, 0, -1) if ended else ():
+            if stack[depth][0] in ended:
+                del stack[depth:]
+            if depth == len(stack) or stack[depth][0] in boundaries:
+                break
+        if name and not name.startswith("/"):
+            met, around, matches = list(stack[-1][1]), stack[-1][2], []
+            for index, steps in enumerate(selectors):
+                if steps[met[index]] <= traits and met[index] < len(steps) - 1:
+                    met[index] += 1
+                elif steps[met[index]] <= traits:
+                    matches.append(Element(2 * number + 1))
+                    found[index].append(matches[-1])
+            for outer in around:
+                outer.inside += matches
+            if name not in _EMPTY:
+                stack.append((name, met, around + matches, matches))
+        for element in stack[-1][2]:
+            element.texts.append(2 * number + 2)
+        for element in stack[-1][3]:
+            element.own_texts.append(2 * number + 2)
+    return found
+
+
+def finder(selectors: Sequence[list[frozenset[str]]]) -> Callable[[str], tuple]:
+    """A function from a page to its pieces, texts and tags in turn, followed by the matches of each selector."""
+    wanted = frozenset().union(*(step for steps in selectors for step in steps))
+    outline = lru_cache(maxsize=2048)(lambda tag: _outline(tag, wanted))
+    matches = lru_cache(maxsize=256)(lambda outlines: _match(outlines, selectors))
+
+    def find(html: str) -> tuple:
+        pieces = _MARKUP.split(html)
+        return pieces, *matches(tuple(map(outline, pieces[1::2])))
+
+    return find

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from lotatlas.sources.markup import Element, Finder
+from lotatlas.sources.markup import Element, attributes, finder, selector_steps
 from lotatlas.workspace import spread
 
 # The labels in the table of a detail page, and the listing columns that they fill.
@@ -55,11 +56,12 @@ def _is_loaded(*kinds: str) -> Column:
 
 def _extract(pages: DataFrame, selectors: list[str], pick: Callable[..., tuple], picked: pa.Schema) -> DataFrame:
     """`pages` with `html` replaced by the values that `pick` takes from the matches of `selectors`."""
-    finder = Finder(selectors)
+    steps = [selector_steps(selector) for selector in selectors]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find = finder(steps)
         for batch in batches:
-            values = [pick(*finder.find(html)) for html in batch.column("html").to_pylist()]
+            values = [pick(*find(html)) for html in batch.column("html").to_pylist()]
             rest = batch.drop_columns("html")
             added = pa.array(values, pa.struct(picked)).flatten()
             yield pa.RecordBatch.from_arrays([*rest.columns, *added], [*rest.schema.names, *picked.names])
@@ -68,18 +70,25 @@ def _extract(pages: DataFrame, selectors: list[str], pick: Callable[..., tuple],
     return spread(pages).mapInArrow(extract, schema)
 
 
-def _pick_links(products: list[Element], following: list[Element]) -> tuple:
-    hrefs = [[link.attributes["href"] for link in links if "href" in link.attributes] for links in (products, following)]
-    return hrefs[0], hrefs[1][:1]
+def _pick_links(pieces: list[str], products: list[Element], following: list[Element]) -> tuple:
+    def hrefs(links: list[Element]) -> list[str]:
+        return [values["href"] for link in links if "href" in (values := attributes(pieces[link.tag]))]
 
+    return hrefs(products), hrefs(following)[:1]
+
+
+def _pick_fields(
+    pieces: list[str], titles: list[Element], prices: list[Element], rows: list[Element], cells: list[Element]
+) -> tuple:
+    def decoded(texts: list[int]) -> list[str]:
+        return [unescape(pieces[index]) for index in texts if pieces[index]]
 
-def _pick_fields(titles: list[Element], prices: list[Element], rows: list[Element], cells: list[Element]) -> tuple:
     nested = {inner for title in titles for inner in title.inside}
-    is_cell = set(cells).__contains__
+    contents = {cell: "".join(decoded(cell.texts)) for cell in cells}
     return (
-        [text for title in titles if title not in nested for text in title.texts],
-        [text for price in prices for text in price.own_texts],
-        [["".join(cell.texts) for cell in filter(is_cell, row.inside)] for row in rows],
+        decoded([text for title in titles if title not in nested for text in title.texts]),
+        decoded(sorted(text for price in prices for text in price.own_texts)),
+        [[contents[inner] for inner in row.inside if inner in contents] for row in rows],
     )
 
 

@@ -8,7 +8,7 @@ declaration, and a body is parsed only once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -135,8 +135,25 @@ def _converted(value: str, shape: Shape, required: bool) -> str:
     return f"CAST({value} AS STRING)" if shape == TEXT else value
 
 
-def decode(rows: DataFrame, body: Column, shape: dict) -> DataFrame:
-    """`rows` with `valid`, whether `body` fits `shape`, and `payload`, which has meaning only if it does."""
+def _selected(value: str, shape: Shape, path: list[str]) -> str:
+    """SQL for the converted value at `path`. A path through a list gives a list."""
+    if not path:
+        return _converted(value, shape, required=False)
+    if isinstance(shape, list):
+        return f"transform({value}, item -> {_selected('item', shape[0], path)})"
+    inner = {key: inner for key, _, inner in _fields(shape)}[path[0].removesuffix("?")]
+    if path[0].endswith("?"):
+        return f"{value}.`{path[0][:-1]}` IS NOT NULL"
+    return _selected(f"{value}.`{path[0]}`", inner, path[1:])
+
+
+def decode(rows: DataFrame, body: Column, shape: dict, paths: Mapping[str, str]) -> DataFrame:
+    """`rows` with `valid`, whether `body` fits `shape`, and a column for each of `paths`, null unless it does.
+
+    A path reads like 'data.content.barangs'; with a trailing '?' it tells whether there is a value. Only the
+    columns that a query goes on to use are ever converted.
+    """
     parsed = rows.withColumn("parsed", evaluated_once(json_value(body, _parsed_type(shape))))
-    checked = parsed.withColumn("valid", evaluated_once(F.expr(_fits("parsed", shape, True))))
-    return checked.withColumn("payload", F.expr(_converted("parsed", shape, True))).drop("parsed")
+    checked = parsed.withColumn("valid", evaluated_once(F.expr(_fits("parsed", shape, required=True))))
+    values = {name: _selected("parsed", shape, path.split(".")) for name, path in paths.items()}
+    return checked.selectExpr("* EXCEPT (parsed)", *(f"IF(valid, {sql}, NULL) `{name}`" for name, sql in values.items()))

@@ -7,10 +7,12 @@ and each job decides what that spoils.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotatlas.algorithms.keyed import latest
+from lotatlas.algorithms.keyed import without_copies
 from lotatlas.functions.json_text import is_json
 from lotatlas.sources import payloads
 from lotatlas.sources.tables import CATALOG_FEED
@@ -19,6 +21,15 @@ from lotatlas.workspace import spread
 # Of several responses to one request, the one that is greatest in these columns counts.
 RECENCY = ("fetched_at", "response_id")
 RECORD_COLUMNS = dict(zip((key.removesuffix("!") for key in payloads.RECORD), CATALOG_FEED.columns[2:]))
+DOCUMENT_PATHS = {
+    **{name: f"data.{key}" for key, name in RECORD_COLUMNS.items()},
+    "lot_code": "data.kodeLot",
+    "view_count": "data.views",
+    **{name: f"data.content.seller.{key}" for key, name in payloads.SELLER_COLUMNS.items()},
+    **{name: f"data.content.organizer.{key}" for key, name in payloads.ORGANIZER_COLUMNS.items()},
+    "has_content": "data.content?",
+    "assets": "data.content.barangs",
+}
 
 
 def has_failed() -> Column:
@@ -26,27 +37,23 @@ def has_failed() -> Column:
     return F.coalesce(F.col("http_status") >= 400, F.lit(True))
 
 
-def _decode_answered(responses: DataFrame, shape: dict) -> DataFrame:
-    decoded = payloads.decode(spread(responses), F.when(~has_failed(), F.col("body")), shape)
-    error = F.when(has_failed(), "failed").when(~F.col("valid"), "invalid")
-    return decoded.withColumn("error", error).drop("body")
+def _decode_answered(responses: DataFrame, shape: dict, paths: Mapping[str, str]) -> DataFrame:
+    decoded = payloads.decode(spread(responses), F.when(~has_failed(), F.col("body")), shape, paths)
+    return decoded.withColumn("error", F.when(has_failed(), "failed").when(~F.col("valid"), "invalid")).drop("valid")
 
 
 def province_lists(responses: DataFrame) -> DataFrame:
-    """Province responses with `error` and, if there is none, their entries as the array `provinces`."""
-    decoded = _decode_answered(responses, payloads.PROVINCE_LIST)
-    return decoded.withColumn("provinces", F.when(F.col("valid"), F.col("payload.data"))).drop("payload", "valid")
+    """Province responses with their `error` or else their entries, as the array `provinces`."""
+    return _decode_answered(responses, payloads.PROVINCE_LIST, {"provinces": "data"}).drop("body")
 
 
 def catalog_pages(responses: DataFrame) -> DataFrame:
-    """Catalog responses with `error` and, if there is none, `total_pages`, `total_items` and `records`.
+    """Catalog responses with their `error` or else `total_pages`, `total_items`, `records` and the records' `ids`.
 
     One bad record makes its whole page invalid.
     """
-    parts = {"total_pages": "payload.totalPage", "total_items": "payload.totalItem", "records": "payload.data"}
-    decoded = _decode_answered(responses, payloads.CATALOG_PAGE)
-    kept = {name: F.when(F.col("valid"), F.col(path)) for name, path in parts.items()}
-    return decoded.withColumns(kept).drop("payload", "valid")
+    paths = {"total_pages": "totalPage", "total_items": "totalItem", "records": "data", "ids": "data.id"}
+    return _decode_answered(responses, payloads.CATALOG_PAGE, paths).drop("body")
 
 
 def page_records(pages: DataFrame, *kept: str) -> DataFrame:
@@ -57,9 +64,8 @@ def page_records(pages: DataFrame, *kept: str) -> DataFrame:
 
 
 def detail_documents(responses: DataFrame) -> DataFrame:
-    """Detail responses with `error` and the nested `document`, which has meaning only without an error."""
-    decoded = _decode_answered(responses, payloads.DETAIL)
-    return decoded.withColumn("document", F.col("payload.data")).drop("payload", "valid")
+    """Detail responses with their `error` or else the `DOCUMENT_PATHS` of their document, as it was sent."""
+    return _decode_answered(responses, payloads.DETAIL, DOCUMENT_PATHS).drop("body")
 
 
 def good_documents(responses: DataFrame) -> DataFrame:
@@ -72,19 +78,18 @@ def geocode_answers(responses: DataFrame) -> DataFrame:
 
     The geocoder reports its state in the body, so the HTTP status plays no part.
     """
-    decoded = payloads.decode(spread(responses), F.col("body"), payloads.GEOCODE_ANSWER)
-    location = F.get("payload.results", 0)["geometry"]["location"]
-    is_hit = F.col("valid") & (F.col("payload.status") == "OK")
-    located = decoded.withColumn("location", F.when(is_hit, location))
+    paths = {"status": "status", "locations": "results.geometry.location"}
+    decoded = payloads.decode(spread(responses), F.col("body"), payloads.GEOCODE_ANSWER, paths)
+    located = decoded.withColumn("location", F.when(F.col("status") == "OK", F.get("locations", 0)))
     outcome = F.when(F.col("location").isNotNull(), "hit").when(F.col("valid"), "miss").otherwise("invalid")
     answer = {"outcome": outcome, "latitude": F.col("location.lat"), "longitude": F.col("location.lng")}
-    return located.withColumns(answer).drop("body", "payload", "valid", "location")
+    return located.withColumns(answer).drop("body", "valid", "location", *paths)
 
 
 def bad_responses(responses: DataFrame, shape: dict) -> DataFrame:
     """The distinct failed or invalid `responses`, each with a `reason`, a `problem` and its untouched body."""
-    decoded = payloads.decode(spread(responses), F.when(~has_failed(), F.col("body")), shape)
-    bad = decoded.where(~F.col("valid")).select("response_id", "fetched_at", "http_status", "body")
+    decoded = _decode_answered(responses, shape, paths={})
+    bad = decoded.where(F.col("error").isNotNull()).select("response_id", "fetched_at", "http_status", "body")
     reason = (
         F.when(F.col("http_status").isNull(), "no_answer")
         .when(has_failed(), "http_error")
@@ -98,5 +103,5 @@ def bad_responses(responses: DataFrame, shape: dict) -> DataFrame:
         .when(F.length("body") > 0, F.format_string("%d characters that are not one JSON value", F.length("body")))
         .otherwise("the body is empty")
     )
-    distinct = latest(bad, ["response_id"], ["fetched_at"])
+    distinct = without_copies(bad, "response_id")
     return distinct.withColumn("reason", reason).withColumn("problem", problem)

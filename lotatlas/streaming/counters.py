@@ -55,7 +55,7 @@ def stream_geocode_ledger(
         charges = job.first_deliveries(hits, CHARGED_HITS).selectExpr("usage_month", "1 AS used")
         store.replace(GEOCODE_LEDGER, raised_ledger(store.read(GEOCODE_LEDGER), charges))
 
-    job.run(job.read(GEOCODE_RESPONSES), apply, GEOCODE_LEDGER)
+    job.run(job.read_bodies(GEOCODE_RESPONSES), apply, GEOCODE_LEDGER)
     store.start_empty(CHARGED_HITS)
     added = store.read(CHARGED_HITS).groupBy("usage_month").agg(F.count("*").alias("added"))
     months = store.read(GEOCODE_LEDGER).join(added, "usage_month", "left").fillna(0, "added")

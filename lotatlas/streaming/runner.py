@@ -8,8 +8,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotatlas.sources.store import Store
+from lotatlas.sources.store import Store, read_table
 from lotatlas.sources.tables import Table
+from lotatlas.workspace import spread
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -56,6 +57,10 @@ class StreamJob:
         # As a glob, the path may name a folder of files or a single file.
         return reader.parquet(f"{self._data_dir}/{{{table.name}}}.parquet")
 
+    def read_bodies(self, table: Table) -> DataFrame:
+        """Like `read`, for a table whose rows are costly to parse."""
+        return spread(self.read(table), files_of=read_table(self.store.spark, self._data_dir, table))
+
     def first_deliveries(self, batch: DataFrame, log: Table) -> DataFrame:
         """The rows of `batch` whose key no earlier batch had, each once. They are appended to `log`.
 

@@ -1,4 +1,2 @@
--- uses: feed_winners
-SELECT * FROM lots ANTI JOIN feed_winners USING (id)
-UNION ALL
-SELECT * FROM feed_winners
+-- uses: upsert_lots
+SELECT * FROM upsert_lots

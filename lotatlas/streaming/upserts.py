@@ -61,7 +61,7 @@ def stream_detail_upserts(
     """
     job = StreamJob("details", spark, data_dir, store_dir, files_per_batch)
     geocodes = stage(latest_answers(geocode_answers(read_table(spark, data_dir, GEOCODE_RESPONSES))), "geocodes")
-    documents = flatten_details(detail_documents(job.read(DETAIL_RESPONSES)))
+    documents = flatten_details(detail_documents(job.read_bodies(DETAIL_RESPONSES)))
     # A bad response has no document id, and stays a group of its own.
     identity = documents.groupBy("id", F.when(F.col("id").isNull(), F.col("response_id")))
     winners = identity.agg(F.max_by(F.struct(*documents.columns), F.struct(*RECENCY)).alias("row")).select("row.*")
@@ -99,5 +99,5 @@ def stream_listing_upserts(
         store.upsert(LISTINGS, listings.merge_listings(store.read(LISTINGS), winners, "right"))
         store.upsert(REJECTED_PAGES, listings.rejected_pages(pages))
 
-    job.run(job.read(CRAWL_PAGES), apply, LISTINGS, LISTING_SOURCES, REJECTED_PAGES)
+    job.run(job.read_bodies(CRAWL_PAGES), apply, LISTINGS, LISTING_SOURCES, REJECTED_PAGES)
     return store.read(LISTINGS)

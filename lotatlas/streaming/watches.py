@@ -14,7 +14,7 @@ from lotatlas.algorithms.keyed import first_per_key, look_up
 from lotatlas.functions.dates import hours, seconds_between
 from lotatlas.functions.money import amount
 from lotatlas.operators.history import SIGHTING_ORDER
-from lotatlas.operators.search import filter_geolocated, match_searches, search_areas
+from lotatlas.operators.search import filter_geolocated, match_searches
 from lotatlas.sources.responses import has_failed
 from lotatlas.sources.store import read_tables
 from lotatlas.sources.tables import CATALOG_FEED, DETAIL_RESPONSES, LOT_DETAILS, SEARCH_REQUESTS, Table
@@ -63,7 +63,7 @@ def stream_price_cuts(
     def apply(batch: DataFrame) -> None:
         rows = batch.union(_of_lots_in(job.store.read(PRICE_LOWS), batch).select(*batch.columns))
         measures = {"old_price": ordered.min_before("new_price")}
-        scanned = ordered.scan(rows.distinct(), ["lot_id"], SIGHTING_ORDER, measures, sample_from=rows)
+        scanned = ordered.scan(rows, ["lot_id"], SIGHTING_ORDER, measures, distinct=True)
         lows = scanned.where("old_price IS NULL OR new_price < old_price")
         job.store.upsert(PRICE_LOWS, lows.withColumn("cut_share", F.expr("(old_price - new_price) / old_price")))
 
@@ -83,7 +83,7 @@ def stream_search_alerts(
     def apply(batch: DataFrame) -> None:
         # Most sightings repeat the title and price of an earlier one, and could only meet the same searches.
         offers = first_per_key(batch, ["lot_id", "title", "reserve_price"], ["record_id"], 1)
-        matches = match_searches(offers.join(places, "lot_id").withColumn("area", search_areas()), requests)
+        matches = match_searches(offers.join(places, "lot_id"), requests)
         firsts = first_per_key(matches.select(*SEARCH_ALERTS.columns), SEARCH_ALERTS.key, ["record_id"], 1)
         told = job.store.read(SEARCH_ALERTS).select(*SEARCH_ALERTS.key, F.col("record_id").alias("told"))
         compared = firsts.join(told, list(SEARCH_ALERTS.key), "left")
@@ -142,7 +142,7 @@ def first_answers(records: DataFrame, fetches: DataFrame, patience_hours: int) -
     events = records.unionByName(fetches, allowMissingColumns=True)
     fetch = ordered.following(F.when(F.col("response_id").isNotNull(), F.struct("at", "response_id")))
     # A record's null response_id puts it before a fetch of the same instant.
-    paired = ordered.scan(events.distinct(), ["lot_id"], ["at", "response_id", "record_id"], {"fetch": fetch}, events)
+    paired = ordered.scan(events, ["lot_id"], ["at", "response_id", "record_id"], {"fetch": fetch}, distinct=True)
     is_timely = F.col("fetch.at") <= F.col("at") + hours(patience_hours)
     answer = {"response_id": F.col("fetch.response_id"), "lag_seconds": F.floor(seconds_between("at", "fetch.at"))}
     timely = {name: F.when(is_timely, value) for name, value in answer.items()}

@@ -43,11 +43,13 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return save(rows, fresh_folder(rows.sparkSession, label))
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, files_of: DataFrame | None = None) -> DataFrame:
     """Give every core a share of costly per-row work if `rows` come from only a few files.
 
-    Tables of many files are left alone, so raw bodies are never shuffled at scale.
+    Tables of many files are left alone, so raw bodies are never shuffled at scale. A stream cannot list its
+    files; `files_of` is the same table read as a batch.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    few_files = not rows.isStreaming and 0 < len(rows.inputFiles()) < cores
+    listed = rows if files_of is None else files_of
+    few_files = not listed.isStreaming and 0 < len(listed.inputFiles()) < cores
     return rows.repartition(cores) if few_files else rows

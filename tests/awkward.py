@@ -5,7 +5,6 @@ their types, points lie on the poles and the date line, and rows come twice. All
 corrupted bodies are made up for the tests.
 """
 
-import json
 import math
 import random
 from datetime import date

@@ -1,7 +1,9 @@
 """Writing small tables, and comparing results with rows or with a query's SQL."""
 
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -10,6 +12,7 @@ import pytest
 
 from lotatlas.duckdb_sql import statement
 from lotatlas.sources import tables
+from lotatlas.sources.store import Store
 
 TABLES = {table.name: table for table in vars(tables).values() if isinstance(table, tables.Table)}
 _ARROW_TYPES = {
@@ -91,7 +94,8 @@ def evaluate(spark, function, values, kind="string"):
 def executed_plan(frame):
     """The final physical plan, after adaptive execution has had its say."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    plan = frame._jdf.queryExecution().executedPlan()
+    return (plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).toString()
 
 
 @contextmanager
@@ -107,3 +111,23 @@ def settings(spark, options):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopping(before_commit=None, after_commit=None):
+    """Stop the job inside just before or just after its commit with that number, counted from 1."""
+    commit, numbers = Store.commit, count(1)
+
+    def interrupted(store, *arguments):
+        number = next(numbers)
+        if number != before_commit:
+            commit(store, *arguments)
+        if number in (before_commit, after_commit):
+            raise Stopped
+
+    with patch.object(Store, "commit", interrupted):
+        yield

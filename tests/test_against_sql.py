@@ -1,10 +1,12 @@
 """Every query that is also stated in SQL gives the rows, columns and types that DuckDB does."""
 
+import re
+
 import pytest
 
 from lotatlas.duckdb_sql import has_statement
 from lotatlas.registry import all_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, executed_plan
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if has_statement(name)]
@@ -12,7 +14,9 @@ STATED = [name for name in QUERIES if has_statement(name)]
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, name)
+    result = QUERIES[name](spark, sample_dir)
+    assert_matches_sql(result, sample_dir, name)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", executed_plan(result))
 
 
 @pytest.mark.usefixtures("as_if_large")
