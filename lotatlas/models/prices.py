@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotatlas.algorithms.keyed import look_up
-from lotatlas.functions.assets import asset_type, assets, total_area_m2
+from lotatlas.functions.assets import area_m2, asset_type, assets
 from lotatlas.functions.text import canonical, or_empty
 from lotatlas.models.regression import clipped, exact_sum, fit_linear, indicators, is_held_out, shrunk_mean
 from lotatlas.operators.lots import newest_details
 from lotatlas.operators.market import SOLD, UNSOLD
 from lotatlas.workspace import stage
 
-# In square metres. A smaller area is usually a larger one with a thousands separator, such as '1.200'.
-_PLAUSIBLE_AREAS = (10, 10**7)
-_AREA_IN_TITLE = r"(?iU)([0-9]+)\s*m[2²]"
 _MAX_TYPES = 12
 _MAX_BID_METHODS = 4
-# A price this far from the first fit, on the log scale, is taken for mistyped and left out of the second.
-_MISTYPED = 3.0
+_MAX_AREA_M2 = 1e8
+# How far, on the log scale, one price may pull its place's level. Mistyped prices are off by a factor of 1000.
+_MAX_RESIDUAL = 2.0
 # How many lots a place needs before its own evidence weighs as much as its surroundings'.
 _PRICE_EVIDENCE = 1
 _SALE_EVIDENCE = 20
@@ -28,16 +28,12 @@ _ROC_STEPS = 1000
 
 def describe_lots(lots: DataFrame, details: DataFrame) -> DataFrame:
     """One staged row per lot with the inputs of both models, taken from the lot and its newest detail."""
-    described = newest_details(
-        details.withColumn("assets", assets("luas", "jenisObjek")),
-        asset_type(F.get("assets", 0)).alias("asset_type"),
-        total_area_m2("assets").alias("area"),
-        F.array_size("assets").alias("asset_count"),
-        "view_count",
-    )
-    in_title = F.regexp_extract("title", _AREA_IN_TITLE, 1).try_cast("double")
-    area = F.coalesce(*(F.when(size.between(*_PLAUSIBLE_AREAS), size) for size in (F.col("area"), in_title)))
-    rows = lots.join(described, "lot_id", "left").select(
+
+    def part(asset: Column) -> Column:
+        return F.struct(asset_type(asset).alias("kind"), clipped(area_m2(asset), high=_MAX_AREA_M2).alias("area"))
+
+    parts = F.transform(assets("luas", "jenisObjek"), part).alias("parts")
+    rows = lots.join(newest_details(details, parts, "view_count"), "lot_id", "left").select(
         "lot_id",
         is_held_out().alias("held_out"),
         "reserve_price",
@@ -46,35 +42,59 @@ def describe_lots(lots: DataFrame, details: DataFrame) -> DataFrame:
         or_empty(canonical("location_name")).alias("city"),
         canonical("status").alias("status"),
         canonical("bid_method").alias("bid_method"),
-        "asset_type",
-        F.log(area).alias("log_area"),
-        "asset_count",
         "view_count",
+        "parts",
+        F.get("parts", 0)["kind"].alias("asset_type"),
+        F.log(F.get("parts", 0)["area"]).alias("log_area"),
     )
     return stage(rows, "features")
 
 
+def _log_worth(training: DataFrame) -> Column:
+    """The log of what a lot's assets would cost one by one, at the rates of the lots that hold just one.
+
+    An asset counts with its area times its type's usual rate or, lacking an area, with its type's usual price.
+    """
+    log_price = F.log("reserve_price")
+    usual = training.where("size(parts) = 1 AND asset_type IS NOT NULL").groupBy("asset_type")
+    usual = usual.agg(
+        F.count("*").alias("lots"),
+        F.exp(exact_sum(log_price - F.col("log_area")) / F.greatest(F.count("log_area"), F.lit(1))).alias("rate"),
+        F.exp(exact_sum(log_price) / F.count("*")).alias("price"),
+    )
+    commonest = usual.orderBy(F.desc("lots"), "asset_type").limit(_MAX_TYPES).collect()
+
+    def add(total: Column, part: Column) -> Column:
+        values = (
+            F.when(part["kind"] == kind.asset_type, F.coalesce(part["area"] * kind.rate, F.lit(kind.price)))
+            for kind in commonest
+        )
+        return total + F.coalesce(*values, F.lit(0.0))
+
+    return F.log(F.aggregate("parts", F.lit(0.0), add))
+
+
 def estimate_prices(described: DataFrame) -> DataFrame:
     """An `estimate` of the reserve price for each of `describe_lots` that has a detail.
 
-    The log price is linear in the log area, separately per property type. What remains is averaged per office
-    and, within it, per city, so a city with few lots borrows from its office and an unseen one adds nothing.
+    The log price is linear in the log worth of the assets. What remains is averaged per office and, within it,
+    per city, so a city with few lots borrows from its office and an unseen one adds nothing.
     """
+    is_training = ~F.col("held_out") & (F.col("reserve_price") > 0)
     rows = described.where(F.col("view_count").isNotNull())
-    training = rows.where("NOT held_out AND reserve_price > 0")
-    log_price, log_area = F.log("reserve_price"), F.col("log_area")
-    sizes = (F.lit(1), log_area, log_area.isNull().cast("int"))
-    features = [F.log("asset_count"), *(kind * size for kind in indicators(training, "asset_type", _MAX_TYPES) for size in sizes)]
-    first_fit = fit_linear(training, features, log_price)
-    plausible = training.where(F.abs(log_price - first_fit) < _MISTYPED)
-    base = F.coalesce(fit_linear(plausible, features, log_price), first_fit)
-
-    cities = plausible.groupBy("office_id", "city").agg(exact_sum(log_price - base).alias("total"), F.count("*").alias("n"))
-    offices = cities.groupBy("office_id").agg(shrunk_mean(exact_sum(F.col("total")), F.sum("n"), 0.0, _PRICE_EVIDENCE).alias("level"))
+    rows = rows.withColumn("worth", _log_worth(rows.where(is_training)))
+    log_price, features = F.log("reserve_price"), [F.col("worth"), F.col("worth").isNull(), F.log(F.size("parts"))]
+    base = fit_linear(rows.where(is_training), features, log_price)
+
+    residual = clipped(log_price - base, -_MAX_RESIDUAL, _MAX_RESIDUAL)
+    cities = rows.where(is_training).groupBy("office_id", "city")
+    cities = cities.agg(exact_sum(residual).alias("total"), F.count("*").alias("n"))
+    office_level = shrunk_mean(exact_sum(F.col("total")), F.sum("n"), 0.0, _PRICE_EVIDENCE)
+    offices = cities.groupBy("office_id").agg(office_level.alias("level"))
     placed = look_up(look_up(rows, offices, ["office_id"]), cities, ["office_id", "city"])
     level = shrunk_mean(F.col("total"), F.col("n"), F.coalesce("level", F.lit(0.0)), _PRICE_EVIDENCE)
-    estimated = placed.withColumn("log_estimate", base + level)
-    return estimated.select("lot_id", "held_out", "reserve_price", F.exp(clipped(F.col("log_estimate"), 0, 44)).alias("estimate"))
+    estimate = F.exp(clipped(F.col("log_estimate"), 0, math.log(2**63))).alias("estimate")
+    return placed.withColumn("log_estimate", base + level).select("lot_id", "held_out", "reserve_price", estimate)
 
 
 def price_errors(estimates: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def filter_categories(responses: DataFrame, runs: DataFrame) -> DataFrame:
     """The responses that were requested for exactly their run's set of categories, with its `max_pages`."""
     as_set = F.sort_array(F.array_distinct("categories"))
     wanted = runs.select("run_id", "max_pages", as_set.alias("wanted"))
-    return responses.join(wanted, "run_id").where(as_set == F.col("wanted")).drop("wanted")
+    return look_up(responses, wanted, ["run_id"], "inner").where(as_set == F.col("wanted")).drop("wanted")
 
 
 def scanned_pages(responses: DataFrame, runs: DataFrame) -> DataFrame:
@@ -107,7 +107,8 @@ def accepted_scans(scans: DataFrame, runs: DataFrame) -> DataFrame:
 
 def union_provinces(pages: DataFrame, scans: DataFrame) -> DataFrame:
     """The `scanned_pages` that `scans` read, from page 1 through the stop page, with their scan's columns."""
-    return pages.drop("stop_reason").join(scans, "scan").where(F.col("page").between(1, F.col("stop_page")))
+    of_scans = look_up(pages.drop("stop_reason"), scans, ["scan"], "inner")
+    return of_scans.where(F.col("page").between(1, F.col("stop_page")))
 
 
 def winning_lots(read_pages: DataFrame) -> DataFrame:
