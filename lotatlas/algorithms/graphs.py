@@ -57,7 +57,9 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
     """Per node, the `roots` that the chunks gave it, at most one each, and the least of them as `parent`."""
     ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")})
-    stars = ranked.hint("rebalance", "dst").mapInArrow(_local_roots, edges.toDF("node", "root").schema)
+    # Sorted, so that a task that is run again after a lost executor forms the same chunks and finds the same roots.
+    dealt = ranked.hint("rebalance", "dst").sortWithinPartitions("dst", "src")
+    stars = dealt.mapInArrow(_local_roots, edges.toDF("node", "root").schema)
     roots = stars.groupBy("node").agg(F.collect_set("root").alias("roots"))
     by_rank = F.transform("roots", lambda root: F.struct(F.xxhash64(F.lit(seed), root), root.alias("root")))
     return roots.withColumn("parent", F.array_min(by_rank)["root"])
@@ -145,7 +147,8 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     roads = edges
     while True:
         known = look_up(roads, labels.withColumnRenamed("node", "src"), ["src"])
-        found = known.repartitionByRange("src", "dst").mapInArrow(_local_distances, labels.schema)
+        dealt = known.repartitionByRange("src", "dst").sortWithinPartitions("src", "dst")
+        found = dealt.mapInArrow(_local_distances, labels.schema)
         labels = stage(nearest_label(labels.unionByName(found)), "depths")
         if _is_settled(labels, edges):
             return labels

@@ -52,7 +52,8 @@ def _min_hashes(trigrams: pa.ListArray) -> np.ndarray:
 
 def _add_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Append `trigrams`, the sketch, and `steps`: per band and depth, one number for the hashes that it adds."""
-    for batch in (whole.slice(start, _TEXTS_AT_ONCE) for whole in batches for start in range(0, len(whole), _TEXTS_AT_ONCE)):
+    pieces = (whole.slice(n, _TEXTS_AT_ONCE) for whole in batches for n in range(0, len(whole), _TEXTS_AT_ONCE))
+    for batch in pieces:
         trigrams = _trigrams(batch.column("text").to_pylist())
         least = _min_hashes(trigrams)
         steps = np.bitwise_xor.reduceat(least.reshape(len(batch), _BANDS, -1), (0, *_DEPTHS[:-1]), axis=2)

@@ -85,8 +85,8 @@ def detail(spark: SparkSession, options: Options) -> None:
 
 def replay(spark: SparkSession, options: Options) -> None:
     """Backfill by replaying weekly detail runs from the archives."""
-    tallies = replay_weekly_detail_runs(spark, options.data, options.store, options.first_run, options.weeks, options.budget)
-    _show(tallies, options)
+    schedule = {"first_run": options.first_run, "weeks": options.weeks, "budget": options.budget}
+    _show(replay_weekly_detail_runs(spark, options.data, options.store, **schedule), options)
 
 
 def export(spark: SparkSession, options: Options) -> None:
@@ -163,7 +163,7 @@ _ARGUMENTS = {
     "--run-at": {"type": _utc_time, "default": "now", "help": "the run's time in UTC; repeat it to resume that run"},
     "--run-id": {"type": int, "help": "merge only this run, with the options below (default: all of catalog_runs)"},
     "--categories": {"type": _names, "help": f"comma-separated (default: {','.join(DEFAULT_CATEGORIES)})"},
-    "--provinces": {"type": _names, "default": (), "help": "comma-separated names, parts of names or ids (default: all)"},
+    "--provinces": {"type": _names, "default": (), "help": "comma-separated ids or parts of names (default: all)"},
     "--max-pages": {"type": int, "default": 0, "help": "pages to read per province (default: all)"},
     "--all": {"action": "store_true", "help": "store the documents of all lots again, not only the missing ones"},
     "--budget": {"type": int, "default": MONTHLY_BUDGET, "help": "geocoder hits per month (default: %(default)s)"},
@@ -224,7 +224,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     parser = build_parser()
     options = parser.parse_args(arguments)
-    if "run_id" in options and options.run_id is None and (options.categories or options.provinces or options.max_pages):
+    has_scope = any(getattr(options, name, None) for name in ("categories", "provinces", "max_pages"))
+    if has_scope and options.run_id is None:
         parser.error("--categories, --provinces and --max-pages describe one run and need its --run-id")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lotatlas").setLevel(logging.INFO)

@@ -44,7 +44,8 @@ def classify_titles(lots: DataFrame, details: DataFrame) -> DataFrame:
         predicted = bayes.fit(training.where("index >= 0")).transform(vectors)
     else:
         predicted = rows.withColumn("prediction", F.lit(0))
-    return predicted.select("lot_id", "held_out", "label", F.get(categories, F.col("prediction").cast("int")).alias("category"))
+    category = F.get(categories, F.col("prediction").cast("int"))
+    return predicted.select("lot_id", "held_out", "label", category.alias("category"))
 
 
 def accuracy_per_label(classified: DataFrame) -> DataFrame:

@@ -108,7 +108,8 @@ def link_listings(listings: DataFrame, lots: DataFrame, details: DataFrame) -> D
     scored = pairs.select("listing_id", F.col("lot_id").alias("linked_lot_id"), "rivals", chance.alias("chance"))
     best = first_per_key(scored, ["listing_id"], [F.desc("chance"), "rivals", "linked_lot_id"], 1)
     links = best.withColumn("score", F.expr("chance / (rivals + 1)")).where(F.col("score") > _MIN_SCORE)
-    return known.join(links, "listing_id", "left").select("listing_id", "held_out", "true_lot_id", "linked_lot_id", "score")
+    everything = known.join(links, "listing_id", "left")
+    return everything.select("listing_id", "held_out", "true_lot_id", "linked_lot_id", "score")
 
 
 def link_quality(links: DataFrame) -> DataFrame:

@@ -50,7 +50,8 @@ def estimate_positions(lots: DataFrame, details: DataFrame) -> DataFrame:
     role = F.when(~is_mappable(), "unlocated").when(is_held_out(), "held_out").otherwise("training")
     own = details.withColumn("normal", normal_address(first_address())).withColumns(address_parts("normal"))
     own = own.withColumns({"detail_id": F.col("id"), "role": role, "organizer": or_empty("organizer_office")})
-    of_lot = lots.select("lot_id", or_null(simplified("location_name")).alias("location"), or_null("office_id").alias("office_id"))
+    location = or_null(simplified("location_name"))
+    of_lot = lots.select("lot_id", location.alias("location"), or_null("office_id").alias("office_id"))
     kept = ("detail_id", "role", "latitude", "longitude")
     rows = stage(own.join(of_lot, "lot_id", "left").select(*kept, _places().alias("places")), "places")
 
@@ -68,11 +69,13 @@ def estimate_positions(lots: DataFrame, details: DataFrame) -> DataFrame:
 
 def position_errors(estimates: DataFrame) -> DataFrame:
     """The median distance of the estimate and of the baseline from the stored coordinates of held-out rows."""
-    errors = (
-        F.approx_percentile(distance_m("latitude", "longitude", f"{name}.est_lat", f"{name}.est_lng"), 0.5).alias(f"{name}_error_m")
-        for name in ("estimate", "baseline")
-    )
-    return estimates.where("role = 'held_out'").agg(F.count("*").alias("held_out_rows"), *errors)
+
+    def median_error(name: str) -> Column:
+        error = distance_m("latitude", "longitude", f"{name}.est_lat", f"{name}.est_lng")
+        return F.approx_percentile(error, 0.5).alias(f"{name}_error_m")
+
+    held_out = estimates.where("role = 'held_out'")
+    return held_out.agg(F.count("*").alias("held_out_rows"), median_error("estimate"), median_error("baseline"))
 
 
 def assign_zones(points: DataFrame, zones: int) -> DataFrame:

@@ -141,7 +141,11 @@ def sale_quality(predictions: DataFrame) -> DataFrame:
     steps = (
         predictions.where("held_out AND label IS NOT NULL")
         .groupBy("held_out", F.floor(F.col("probability") * _ROC_STEPS).alias("step"))
-        .agg(F.sum("label").alias("sold"), F.sum(1 - F.col("label")).alias("unsold"), F.sum("probability").alias("expected"))
+        .agg(
+            F.sum("label").alias("sold"),
+            F.sum(1 - F.col("label")).alias("unsold"),
+            F.sum("probability").alias("expected"),
+        )
     )
     unsold_so_far = F.sum("unsold").over(Window.partitionBy("held_out").orderBy("step"))
     return steps.withColumn("outranked", unsold_so_far - F.col("unsold") / 2).selectExpr(

@@ -47,7 +47,7 @@ def scan_stops(pages: DataFrame) -> DataFrame:
     Each page also calls for page 1 and for its successor. A page that is only called for is missing, which
     finds the first gap by aggregation instead of sorting a scan in one task.
     """
-    called_for = pages.select("scan", "page", "stop_reason", F.expr("explode(array(1, page, try_add(page, 1))) AS slot"))
+    called_for = pages.selectExpr("scan", "page", "stop_reason", "explode(array(1, page, try_add(page, 1))) AS slot")
     is_landed = F.col("slot") == F.col("page")
     reason = F.when(F.bool_or(is_landed), F.max(F.when(is_landed, F.col("stop_reason")))).otherwise("missing")
     slots = called_for.where("slot >= 1").groupBy("scan", "slot").agg(reason.alias("reason"))

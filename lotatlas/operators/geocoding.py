@@ -31,7 +31,8 @@ def lookup_table(answers: DataFrame) -> DataFrame:
     columns = ("outcome", "latitude", "longitude", "fetched_at")
     distinct = answers.select("address", "response_id", *columns).distinct()
     newest = F.max_by(F.struct(*columns), F.struct(*RECENCY)).alias("newest")
-    return distinct.groupBy("address").agg(newest, F.count("*").alias("responses")).select("address", "newest.*", "responses")
+    per_address = distinct.groupBy("address").agg(newest, F.count("*").alias("responses"))
+    return per_address.select("address", "newest.*", "responses")
 
 
 def usage(ledger: DataFrame, month: str) -> int:
@@ -88,7 +89,8 @@ def request_queue(details: DataFrame, lots: DataFrame, answers: DataFrame, batch
     unanswered = demand.join(history, "address", "left").fillna(0, ["attempts", "hits"]).where("hits = 0")
     unanswered = stage(unanswered.withColumn("fewer_lots", -F.col("lots")), "unanswered")
     queue = ordered.scan(unanswered, [], ["fewer_lots", "attempts", "address"], {"position": ordered.position()})
-    return queue.selectExpr("address", "lots", "attempts", "position", f"(position - 1) DIV {batch_size:d} + 1 AS batch")
+    batch = F.ceil(F.col("position") / batch_size)
+    return queue.select("address", "lots", "attempts", "position", batch.alias("batch"))
 
 
 def position_jumps(answers: DataFrame, min_distance_m: float) -> DataFrame:

@@ -161,4 +161,5 @@ def trailing_prices(feed: DataFrame, window_hours: int) -> DataFrame:
     measures = {"peers": ordered.sum_before("sign"), "total": ordered.sum_before(change)}
     scanned = ordered.scan(events, ["office_id"], ["at", "phase", "record_id"], measures, distinct=True)
     means = scanned.where("sign = 0").withColumn("peer_mean", F.try_divide(F.col("total").cast("double"), "peers"))
-    return means.selectExpr("record_id", "office_id", "reserve_price", "peers", "peer_mean", "reserve_price / peer_mean AS ratio")
+    ratio = F.col("reserve_price") / F.col("peer_mean")
+    return means.select("record_id", "office_id", "reserve_price", "peers", "peer_mean", ratio.alias("ratio"))

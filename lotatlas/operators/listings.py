@@ -128,7 +128,8 @@ def merge_listings(stored: DataFrame, winners: DataFrame, how: str = "full") ->
     With `how` 'right', only the listings that `winners` touch are returned.
     """
     joined = stored.alias("old").join(winners.alias("new"), "id", how)
-    return joined.select("id", *(F.coalesce(f"new.{name}.value", f"old.{name}").alias(name) for name in _MERGED_COLUMNS))
+    values = (F.coalesce(f"new.{name}.value", f"old.{name}").alias(name) for name in _MERGED_COLUMNS)
+    return joined.select("id", *values)
 
 
 def price_changes(texts: DataFrame, stored: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:

@@ -59,7 +59,8 @@ def lot_changes(stored: DataFrame, merged: DataFrame, feed: DataFrame) -> DataFr
 def lot_id_conflicts(stored: DataFrame, merged: DataFrame) -> DataFrame:
     """The lot ids that several rows of `merged` hold, with those rows' ids and the holder in `stored`."""
     listed = F.array_join(F.sort_array(F.collect_list("id")), ",")
-    conflicts = key_conflicts(merged, "lot_id", "id").groupBy("lot_id").agg(F.count("*").alias("n"), listed.alias("ids"))
+    rivals = key_conflicts(merged, "lot_id", "id")
+    conflicts = rivals.groupBy("lot_id").agg(F.count("*").alias("n"), listed.alias("ids"))
     holders = stored.groupBy("lot_id").agg(F.min("id").alias("stored_id"))
     return conflicts.join(holders, "lot_id", "left")
 

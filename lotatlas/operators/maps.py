@@ -45,21 +45,31 @@ def cluster_pyramid(points: DataFrame, min_zoom: int, max_zoom: int, cell_px: in
     Points are aggregated once, at the closest zoom. A cell's index halves with each zoom further out, so
     all other levels are sums of those cells.
     """
+
+    def combined(clusters: DataFrame, *cell: Column) -> DataFrame:
+        return clusters.groupBy(*cell).agg(
+            *(F.sum(name).alias(name) for name in ("n", "latitude", "longitude")),
+            F.min("min_price").alias("min_price"),
+            F.max("max_price").alias("max_price"),
+            F.min("lot_id").alias("lot_id"),
+        )
+
     price = F.when(F.col("reserve_price") > 0, F.col("reserve_price"))
-    parts = {
-        "n": (F.lit(1), F.sum),
-        "lat": (F.col("latitude"), F.sum),
-        "lng": (F.col("longitude"), F.sum),
-        "min_price": (price, F.min),
-        "max_price": (price, F.max),
-        "lot_id": (F.col("lot_id"), F.min),
-    }
-    finest = points.groupBy(*_cell(max_zoom, cell_px)).agg(*(add(value).alias(name) for name, (value, add) in parts.items()))
-    levels = finest.withColumn("zoom", F.explode(F.sequence(F.lit(min_zoom), F.lit(max_zoom))))
+    singles = points.withColumns({"n": F.lit(1), "min_price": price, "max_price": price})
+    levels = combined(singles, *_cell(max_zoom, cell_px))
+    levels = levels.withColumn("zoom", F.explode(F.sequence(F.lit(min_zoom), F.lit(max_zoom))))
     coarser = (F.expr(f"shiftright({axis}, {max_zoom:d} - zoom)").alias(axis) for axis in ("cell_x", "cell_y"))
-    cells = levels.groupBy("zoom", *coarser).agg(*(add(name).alias(name) for name, (_, add) in parts.items()))
-    n = F.col("n")
-    return cells.withColumns({"lat": F.col("lat") / n, "lng": F.col("lng") / n, "lot_id": F.when(n == 1, F.col("lot_id"))})
+    return combined(levels, F.col("zoom"), *coarser).selectExpr(
+        "zoom",
+        "cell_x",
+        "cell_y",
+        "n",
+        "latitude / n AS lat",
+        "longitude / n AS lng",
+        "min_price",
+        "max_price",
+        "IF(n = 1, lot_id, NULL) AS lot_id",
+    )
 
 
 def marker_groups(points: DataFrame, min_zoom: int, max_zoom: int) -> DataFrame:
@@ -68,10 +78,16 @@ def marker_groups(points: DataFrame, min_zoom: int, max_zoom: int) -> DataFrame:
     `detail_id` is the point that gathered the group, and for a group of one the marker to draw.
     """
     markers = points.select(
-        F.col("detail_id").alias("marker"), geo.mercator_x("longitude").alias("x"), geo.mercator_y("latitude").alias("y")
+        F.col("detail_id").alias("marker"),
+        geo.mercator_x("longitude").alias("x"),
+        geo.mercator_y("latitude").alias("y"),
     )
     return greedy_clusters(markers, min_zoom, max_zoom, MARKER_REACH).select(
-        "zoom", F.col("marker").alias("detail_id"), "n", geo.latitude_at("y").alias("lat"), geo.longitude_at("x").alias("lng")
+        "zoom",
+        F.col("marker").alias("detail_id"),
+        "n",
+        geo.latitude_at("y").alias("lat"),
+        geo.longitude_at("x").alias("lng"),
     )
 
 
@@ -80,13 +96,18 @@ def thinned_points(points: DataFrame, per_cell: int, cells_per_degree: int, seed
 
     Points are drawn by a hash of their id, so the sample is uniform and the same on every run.
     """
-    cell = {"cell_x": F.floor(F.col("longitude") * cells_per_degree), "cell_y": F.floor(F.col("latitude") * cells_per_degree)}
-    placed = points.select("detail_id", "lot_id", "latitude", "longitude").withColumns(cell)
-    drawn = first_per_key(placed, list(cell), [F.xxhash64(F.lit(seed), "detail_id"), "detail_id"], per_cell)
-    sizes = placed.groupBy(*cell).count()
-    return drawn.join(sizes, list(cell)).selectExpr(
-        "detail_id", "lot_id", *cell, "latitude AS lat", "longitude AS lng", f"count / least(count, {per_cell:d}) AS weight"
+    placed = points.select(
+        "detail_id",
+        "lot_id",
+        F.floor(F.col("longitude") * cells_per_degree).alias("cell_x"),
+        F.floor(F.col("latitude") * cells_per_degree).alias("cell_y"),
+        F.col("latitude").alias("lat"),
+        F.col("longitude").alias("lng"),
     )
+    cell = ["cell_x", "cell_y"]
+    drawn = first_per_key(placed, cell, [F.xxhash64(F.lit(seed), "detail_id"), "detail_id"], per_cell)
+    weight = F.col("count") / F.least("count", F.lit(per_cell))
+    return drawn.join(placed.groupBy(*cell).count(), cell).select(*placed.columns, weight.alias("weight"))
 
 
 def hotspots(points: DataFrame, radius_m: float, min_points: int) -> DataFrame:

@@ -19,6 +19,7 @@ from lotatlas.operators.lots import newest_details
 from lotatlas.workspace import stage
 
 SOLD, UNSOLD = "TERJUAL", "TIDAK LAKU"
+_QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 _NORMAL_QUARTILE = 0.6745
 
@@ -76,9 +77,9 @@ def square_metre_rates(lots: DataFrame, details: DataFrame) -> DataFrame:
     listed = details.withColumn("assets", assets("luas", "jenisObjek"))
     kind = or_empty(asset_type(F.get("assets", 0))).alias("asset_type")
     sized = newest_details(listed, kind, total_area_m2("assets").alias("area")).where(F.col("area").isNotNull())
-    rates = _priced(lots).join(sized, "lot_id")
-    rates = rates.select(or_empty(canonical("location_name")).alias("city"), "asset_type", F.expr("reserve_price / area AS rate"))
-    quartiles = exact_quantiles(stage(rates, "rates"), ["city", "asset_type"], "rate", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    city, rate = or_empty(canonical("location_name")), F.col("reserve_price") / F.col("area")
+    rates = _priced(lots).join(sized, "lot_id").select(city.alias("city"), "asset_type", rate.alias("rate"))
+    quartiles = exact_quantiles(stage(rates, "rates"), ["city", "asset_type"], "rate", _QUARTILES)
     return quartiles.withColumnRenamed("n", "lots")
 
 
@@ -110,7 +111,11 @@ def comparables(lots: DataFrame, details: DataFrame, limit: int, radius_m: float
     places = places.where(is_mappable() & F.col("asset_type").isNotNull())
     points = places.join(_priced(lots).select("lot_id", "reserve_price"), "lot_id")
     return nearest_neighbours(points, "lot_id", "asset_type", limit, radius_m).selectExpr(
-        "lot_id", "position", "other.lot_id AS other_lot_id", "distance_m", "reserve_price / other.reserve_price AS price_ratio"
+        "lot_id",
+        "position",
+        "other.lot_id AS other_lot_id",
+        "distance_m",
+        "reserve_price / other.reserve_price AS price_ratio",
     )
 
 

@@ -73,8 +73,8 @@ def split_addresses(details: DataFrame) -> DataFrame:
 def similar_addresses(details: DataFrame, threshold: float) -> DataFrame:
     """For addresses that are nowhere on the map, a nearly identical one that is, with its coordinates."""
     place = F.when(is_located(), F.struct("latitude", "longitude")).alias("place")
-    rows = details.select(first_address().alias("address"), place, "ingested_at", "id")
-    addresses = latest(rows.withColumn("known", F.col("place").isNotNull()), ["address"], ["known", "ingested_at", "id"])
+    rows = details.select(first_address().alias("address"), is_located().alias("known"), place, "ingested_at", "id")
+    addresses = latest(rows, ["address"], ["known", "ingested_at", "id"])
     addresses = stage(addresses.withColumn("text", simplified("address")), "addresses")
     sought = addresses.where("NOT known").select("text", "address")
     known = addresses.where("known")
@@ -96,7 +96,7 @@ def property_groups(lots: DataFrame, details: DataFrame) -> DataFrame:
     members = connected_components(edges.where("src <> dst")).withColumnRenamed("node", "lot_id")
     groups = members.groupBy("component").agg(F.min("lot_id").alias("group_id"), F.count("*").alias("group_size"))
     grouped = lot_ids.join(look_up(members, groups, ["component"], "inner"), "lot_id", "left")
-    return grouped.selectExpr("lot_id", "coalesce(group_id, lot_id) AS group_id", "coalesce(group_size, 1) AS group_size")
+    return grouped.selectExpr("lot_id", "coalesce(group_id, lot_id) AS group_id", "group_size").fillna(1, "group_size")
 
 
 def repeat_offers(lots: DataFrame, groups: DataFrame) -> DataFrame:

@@ -32,8 +32,8 @@ def row_counts(**tables: DataFrame) -> DataFrame:
 def status_breakdown(lots: DataFrame) -> DataFrame:
     """The number of lots `n` per exact status as `label`, with the largest at `position` 1."""
     counts = lots.groupBy(F.col("status").alias("label")).agg(F.count("*").alias("n"))
-    counts = counts.withColumns({"fewer": -F.col("n"), "unlabelled": F.col("label").isNull()})
-    ranked = ordered.scan(stage(counts, "statuses"), [], ["fewer", "unlabelled", "label"], {"position": ordered.position()})
+    counts = stage(counts.withColumns({"fewer": -F.col("n"), "unlabelled": F.col("label").isNull()}), "statuses")
+    ranked = ordered.scan(counts, [], ["fewer", "unlabelled", "label"], {"position": ordered.position()})
     return ranked.select(F.col("position").cast("int"), "label", "n")
 
 

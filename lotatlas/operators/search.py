@@ -173,8 +173,8 @@ def facet_counts(requests: DataFrame, lots: DataFrame, details: DataFrame) -> Da
     points = look_up(_searchable_points(lots, details), shared.selectExpr("lot_id", "lot_id AS shared_lot"), ["lot_id"])
     matches = match_searches(points, requests)
     cells = matches.groupBy("search_id", "seller_province", "seller_city", "status", "shared_lot").count()
-    facets = "stack(4, 'total', '', 'province', seller_province, 'city', seller_city, 'status', status) AS (facet, value)"
-    rows = cells.selectExpr("search_id", facets, "shared_lot", "count").fillna("", ["value"])
+    facets = "stack(4, 'total', '', 'province', seller_province, 'city', seller_city, 'status', status)"
+    rows = cells.selectExpr("search_id", f"{facets} AS (facet, value)", "shared_lot", "count").fillna("", ["value"])
     every_total = requests.selectExpr("search_id", "'total' AS facet", "'' AS value", "0 AS count")
     keys = ("search_id", "facet", "value")
     rows = rows.unionByName(every_total, allowMissingColumns=True)

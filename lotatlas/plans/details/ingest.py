@@ -81,8 +81,9 @@ def charge_budget(store: Store, attempts: DataFrame, run: DetailRun, used: int)
     if remaining is not None and tallies["geocoded"] > remaining:
         outcomes, tallies["geocoded"] = details.apply_budget(outcomes, remaining), remaining
     if tallies["geocoded"]:
-        charge = tally_table(store.spark, [{"usage_month": run.month, "used": tallies["geocoded"]}], GEOCODE_LEDGER.schema)
-        store.replace(GEOCODE_LEDGER, raised_ledger(store.read(GEOCODE_LEDGER), charge))
+        charge = {"usage_month": run.month, "used": tallies["geocoded"]}
+        charges = tally_table(store.spark, [charge], GEOCODE_LEDGER.schema)
+        store.replace(GEOCODE_LEDGER, raised_ledger(store.read(GEOCODE_LEDGER), charges))
     tallies["used_after"] = used + tallies["geocoded"]
     log.info("Detail run at %s: %s", run.run_at, tallies)
     return details.saved_details(outcomes, run.run_at), tallies

@@ -82,8 +82,8 @@ def _replay(store: Store, data_dir: str, runs: list[DetailRun]) -> None:
         used[run.month] = tallies["used_after"]
         if tallies["saved"]:
             in_play = stage(upsert(in_play, store.upsert(LOT_DETAILS, saved).select("id", "lot_id"), ["id"]), "keys")
-        extra = {"run_at": run.run_at.isoformat(), "pending": tallies["worklist"], "details_after": untouched + in_play.count()}
-        store.commit(f"replay/{run.name}", tallies | extra)
+        tallies |= {"pending": tallies["worklist"], "details_after": untouched + in_play.count()}
+        store.commit(f"replay/{run.name}", {"run_at": run.run_at.isoformat(), **tallies})
 
 
 def replay_weekly_detail_runs(

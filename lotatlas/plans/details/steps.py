@@ -11,6 +11,7 @@ from lotatlas.functions.text import is_blank
 from lotatlas.operators import details
 from lotatlas.operators.geocoding import raised_ledger, usage
 from lotatlas.plans.details.ingest import END_OF_QUARTER, DetailRun, attempt_worklist
+from lotatlas.sources.payloads import ORGANIZER_COLUMNS, SELLER_COLUMNS
 from lotatlas.sources.responses import detail_documents
 from lotatlas.sources.store import read_table, read_tables
 from lotatlas.sources.tables import DETAIL_RESPONSES, GEOCODE_LEDGER, LOT_DETAILS, LOTS
@@ -28,7 +29,8 @@ def _worklist(spark: SparkSession, data_dir: str, run: DetailRun) -> DataFrame:
 
 def flatten_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code, views, seller and organizer of every good document, as they would be stored."""
-    return _documents(spark, data_dir).select("response_id", *LOT_DETAILS.columns[: LOT_DETAILS.columns.index("assets_json")])
+    parties = [*SELLER_COLUMNS.values(), *ORGANIZER_COLUMNS.values()]
+    return _documents(spark, data_dir).select("response_id", "id", "lot_id", "lot_code", "view_count", *parties)
 
 
 def encode_assets(spark: SparkSession, data_dir: str) -> DataFrame:

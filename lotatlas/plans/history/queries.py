@@ -25,7 +25,9 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.transition_counts(read_table(spark, data_dir, CATALOG_FEED))
 
 
-def weekly_catalog_stock(spark: SparkSession, data_dir: str, first_day: date = FIRST_MONDAY, weeks: int = 13) -> DataFrame:
+def weekly_catalog_stock(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_MONDAY, weeks: int = 13
+) -> DataFrame:
     """The catalog as it stood at the start of each week: lots and their value per office and status."""
     return history.weekly_stock(*read_tables(spark, data_dir, LOTS, CATALOG_FEED), first_day, weeks)
 

@@ -26,7 +26,8 @@ def key_by_url(spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_
 def extract_fields(spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
     """What the selectors find on every loaded detail page: its title, and how many price texts and table rows."""
     counts = (F.size(name).alias(name) for name in ("price_texts", "table_rows"))
-    return _texts(spark, data_dir, layout).select("page_id", "url", listings.page_title().alias("title"), *counts).distinct()
+    pages = _texts(spark, data_dir, layout)
+    return pages.select("page_id", "url", listings.page_title().alias("title"), *counts).distinct()
 
 
 def pivot_attributes(spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -39,7 +40,8 @@ def clean_currency(spark: SparkSession, data_dir: str, layout: SiteLayout = DEFA
     """Every price text of the detail pages beside what is left of it without its currency."""
     pages = _texts(spark, data_dir, layout).select("page_id", "price_texts").distinct()
     texts = pages.select("page_id", F.posexplode("price_texts").alias("index", "text"))
-    return texts.selectExpr("page_id", "index + 1 AS position", "text").withColumn("money_text", without_currency("text"))
+    numbered = texts.selectExpr("page_id", "index + 1 AS position", "text")
+    return numbered.withColumn("money_text", without_currency("text"))
 
 
 def clean_dates(spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:

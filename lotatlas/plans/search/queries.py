@@ -18,7 +18,9 @@ MAP_CENTRE = (-6.2088, 106.8456)
 FEATURED_SEARCH = Search(("tanah", "ruko"), 500_000_000, 3_000_000_000, "VALENDRA RAYA")
 
 
-def search_lots(spark: SparkSession, data_dir: str, form: Search = FEATURED_SEARCH, limit: int | None = None) -> DataFrame:
+def search_lots(
+    spark: SparkSession, data_dir: str, form: Search = FEATURED_SEARCH, limit: int | None = None
+) -> DataFrame:
     """The located lots that meet a search `form`: all of them, or the `limit` cheapest."""
     points = search.search_points(*open_snapshot(spark, data_dir), form)
     return (points if limit is None else search.cheapest_points(points, limit)).select(*search.POINT_COLUMNS)
@@ -47,7 +49,9 @@ def seller_location_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.seller_facets(read_table(spark, data_dir, LOT_DETAILS))
 
 
-def marker_labels(spark: SparkSession, data_dir: str, link_prefix: str = LINK_PREFIX, separator: str = ".") -> DataFrame:
+def marker_labels(
+    spark: SparkSession, data_dir: str, link_prefix: str = LINK_PREFIX, separator: str = "."
+) -> DataFrame:
     """The status, address, link and formatted price in the pop-up of every marker."""
     return search.label_points(search.map_points(*open_snapshot(spark, data_dir)), link_prefix, separator)
 

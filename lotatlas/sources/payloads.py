@@ -93,6 +93,7 @@ GEOCODE_ANSWER = {"status!": TEXT, "results!": [{"geometry!": {"location!": {"la
 
 # Spark reads numbers strictly but turns any token into a string. A variant remembers what the token was.
 _PARSED_AS = {TEXT: "variant", U32: "bigint", NUMBER: "double", ANY: "string"}
+_UNPARSED = "something else stands in place of an object, a list or a number"
 
 
 def _fields(shape: dict) -> Iterator[tuple[str, bool, Shape]]:
@@ -106,22 +107,27 @@ def _parsed_type(shape: Shape) -> str:
     return f"array<{_parsed_type(shape[0])}>" if isinstance(shape, list) else _PARSED_AS[shape]
 
 
-def _fits(value: str, shape: Shape, required: bool) -> str:
-    """SQL for what the parser leaves unchecked: presence, the type of texts and the range of counters."""
+def _fault(value: str, shape: Shape, required: bool, path: str) -> str:
+    """SQL that describes the first fault of a parsed value, or is null.
+
+    It looks for what the parser lets pass: missing values, tokens in place of texts, and counters out of range.
+    """
     if shape == ANY:
-        return "true"
+        return "NULL"
     if shape == TEXT:
         allowed = "'STRING'" if required else "'STRING', 'VOID'"
-        check = f"schema_of_variant({value}) IN ({allowed})"
+        fault = f"IF(schema_of_variant({value}) IN ({allowed}), NULL, '{path} is not a string')"
     elif shape == U32:
-        check = f"{value} >= 0 AND {value} <= 4294967295"
+        fault = f"IF({value} >= 0 AND {value} < {2**32}, NULL, '{path} is out of range')"
     elif shape == NUMBER:
-        check = "true"
+        fault = "NULL"
     elif isinstance(shape, list):
-        check = f"forall({value}, item -> {_fits('item', shape[0], True)})"
+        fault = f"array_min(transform({value}, item -> {_fault('item', shape[0], True, f'{path}[]')}))"
     else:
-        check = " AND ".join(_fits(f"{value}.`{key}`", inner, needed) for key, needed, inner in _fields(shape))
-    return f"({value} IS NOT NULL AND {check})" if required else f"({value} IS NULL OR {check})"
+        faults = (_fault(f"{value}.`{key}`", inner, needed, f"{path}.{key}") for key, needed, inner in _fields(shape))
+        fault = f"coalesce({', '.join(faults)})"
+    absence = f"'{path} is missing'" if required else "NULL"
+    return f"IF({value} IS NULL, {absence}, {fault})"
 
 
 def _converted(value: str, shape: Shape, required: bool) -> str:
@@ -148,12 +154,13 @@ def _selected(value: str, shape: Shape, path: list[str]) -> str:
 
 
 def decode(rows: DataFrame, body: Column, shape: dict, paths: Mapping[str, str]) -> DataFrame:
-    """`rows` with `valid`, whether `body` fits `shape`, and a column for each of `paths`, null unless it does.
+    """`rows` with `fault`, which says how `body` does not fit `shape`, or else a column for each of `paths`.
 
     A path reads like 'data.content.barangs'; with a trailing '?' it tells whether there is a value. Only the
     columns that a query goes on to use are ever converted.
     """
     parsed = rows.withColumn("parsed", evaluated_once(json_value(body, _parsed_type(shape))))
-    checked = parsed.withColumn("valid", evaluated_once(F.expr(_fits("parsed", shape, required=True))))
+    fault = F.when(F.col("parsed").isNull(), _UNPARSED).otherwise(F.expr(_fault("parsed", shape, False, "$")))
     values = {name: _selected("parsed", shape, path.split(".")) for name, path in paths.items()}
-    return checked.selectExpr("* EXCEPT (parsed)", *(f"IF(valid, {sql}, NULL) `{name}`" for name, sql in values.items()))
+    columns = (f"IF(fault IS NULL, {value}, NULL) AS `{name}`" for name, value in values.items())
+    return parsed.withColumn("fault", evaluated_once(fault)).selectExpr("* EXCEPT (parsed)", *columns)

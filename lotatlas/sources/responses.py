@@ -39,12 +39,12 @@ def has_failed() -> Column:
 
 def _decode_answered(responses: DataFrame, shape: dict, paths: Mapping[str, str]) -> DataFrame:
     decoded = payloads.decode(spread(responses), F.when(~has_failed(), F.col("body")), shape, paths)
-    return decoded.withColumn("error", F.when(has_failed(), "failed").when(~F.col("valid"), "invalid")).drop("valid")
+    return decoded.withColumn("error", F.when(has_failed(), "failed").when(F.col("fault").isNotNull(), "invalid"))
 
 
 def province_lists(responses: DataFrame) -> DataFrame:
     """Province responses with their `error` or else their entries, as the array `provinces`."""
-    return _decode_answered(responses, payloads.PROVINCE_LIST, {"provinces": "data"}).drop("body")
+    return _decode_answered(responses, payloads.PROVINCE_LIST, {"provinces": "data"}).drop("body", "fault")
 
 
 def catalog_pages(responses: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def catalog_pages(responses: DataFrame) -> DataFrame:
     One bad record makes its whole page invalid.
     """
     paths = {"total_pages": "totalPage", "total_items": "totalItem", "records": "data", "ids": "data.id"}
-    return _decode_answered(responses, payloads.CATALOG_PAGE, paths).drop("body")
+    return _decode_answered(responses, payloads.CATALOG_PAGE, paths).drop("body", "fault")
 
 
 def page_records(pages: DataFrame, *kept: str) -> DataFrame:
@@ -65,7 +65,7 @@ def page_records(pages: DataFrame, *kept: str) -> DataFrame:
 
 def detail_documents(responses: DataFrame) -> DataFrame:
     """Detail responses with their `error` or else the `DOCUMENT_PATHS` of their document, as it was sent."""
-    return _decode_answered(responses, payloads.DETAIL, DOCUMENT_PATHS).drop("body")
+    return _decode_answered(responses, payloads.DETAIL, DOCUMENT_PATHS).drop("body", "fault")
 
 
 def good_documents(responses: DataFrame) -> DataFrame:
@@ -81,15 +81,15 @@ def geocode_answers(responses: DataFrame) -> DataFrame:
     paths = {"status": "status", "locations": "results.geometry.location"}
     decoded = payloads.decode(spread(responses), F.col("body"), payloads.GEOCODE_ANSWER, paths)
     located = decoded.withColumn("location", F.when(F.col("status") == "OK", F.get("locations", 0)))
-    outcome = F.when(F.col("location").isNotNull(), "hit").when(F.col("valid"), "miss").otherwise("invalid")
+    outcome = F.when(F.col("location").isNotNull(), "hit").when(F.col("fault").isNull(), "miss").otherwise("invalid")
     answer = {"outcome": outcome, "latitude": F.col("location.lat"), "longitude": F.col("location.lng")}
-    return located.withColumns(answer).drop("body", "valid", "location", *paths)
+    return located.withColumns(answer).drop("body", "fault", "location", *paths)
 
 
 def bad_responses(responses: DataFrame, shape: dict) -> DataFrame:
     """The distinct failed or invalid `responses`, each with a `reason`, a `problem` and its untouched body."""
     decoded = _decode_answered(responses, shape, paths={})
-    bad = decoded.where(F.col("error").isNotNull()).select("response_id", "fetched_at", "http_status", "body")
+    bad = decoded.where(F.col("error").isNotNull()).select("response_id", "fetched_at", "http_status", "body", "fault")
     reason = (
         F.when(F.col("http_status").isNull(), "no_answer")
         .when(has_failed(), "http_error")
@@ -99,9 +99,9 @@ def bad_responses(responses: DataFrame, shape: dict) -> DataFrame:
     problem = (
         F.when(F.col("reason") == "no_answer", "the request got no answer")
         .when(F.col("reason") == "http_error", F.format_string("the service answered HTTP %d", "http_status"))
-        .when(F.col("reason") == "schema", "a required key is missing or a value has the wrong type")
+        .when(F.col("reason") == "schema", F.col("fault"))
         .when(F.length("body") > 0, F.format_string("%d characters that are not one JSON value", F.length("body")))
         .otherwise("the body is empty")
     )
     distinct = without_copies(bad, "response_id")
-    return distinct.withColumn("reason", reason).withColumn("problem", problem)
+    return distinct.withColumn("reason", reason).withColumn("problem", problem).drop("fault")

@@ -20,8 +20,9 @@ from lotatlas.sources.files import Files
 from lotatlas.sources.tables import Table
 from lotatlas.workspace import fresh_folder
 
-# After this many upserts a table is written whole again, which bounds the merging left to its readers.
+# After this many upserts or appends a table is written whole again, which bounds the work left to its readers.
 MAX_UPSERTS = 16
+MAX_APPENDS = 256
 
 
 class Store:
@@ -76,24 +77,24 @@ class Store:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write `rows` as the whole of `table`, and return them as written."""
-        part = self._write(table, rows)
-        self._state["tables"][table.name] = {"base": [part], "upserts": []}
-        return self._scan(table, [part])
+        self.clear(table)
+        return self._add(table, rows, "base")
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows` to a table that is only ever appended to, and return them as written."""
-        part = self._write(table, rows)
-        self._state["tables"].setdefault(table.name, {"base": [], "upserts": []})["base"].append(part)
-        return self._scan(table, [part])
+        entry = self._state["tables"].setdefault(table.name, {"base": [], "upserts": []})
+        if len(entry["base"]) >= MAX_APPENDS:
+            self.replace(table, self.read(table))
+        return self._add(table, rows, "base")
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Let `rows` take the place of all rows with their keys, writing only them. Returns them as written."""
         entry = self._state["tables"].setdefault(table.name, {"base": None, "upserts": []})
+        if entry["base"] == []:
+            return self.replace(table, rows)
         if len(entry["upserts"]) >= MAX_UPSERTS:
             self.replace(table, self.read(table))
-        part = self._write(table, rows)
-        self._state["tables"][table.name]["upserts"].append(part)
-        return self._scan(table, [part])
+        return self._add(table, rows, "upserts")
 
     def mark(self, job: str) -> Any:
         """What `job` noted with its last commit, or None if it never committed."""
@@ -106,11 +107,12 @@ class Store:
         path = f"{self.folder}/_commits/{self._state['version']:012d}.json"
         self._files.publish_text(path, json.dumps(self._state, indent=1))
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
+    def _add(self, table: Table, rows: DataFrame, layer: str) -> DataFrame:
         self._state["writes"] += 1
         part = f"{table.name}/{self._state['writes']}-{uuid.uuid4().hex}"
         table.conform(rows.select(*table.columns)).write.parquet(f"{self.folder}/{part}")
-        return part
+        self._state["tables"][table.name][layer].append(part)
+        return self._scan(table, [part])
 
     def _scan(self, table: Table, parts: list[str]) -> DataFrame:
         if not parts:

@@ -26,10 +26,14 @@ from lotatlas.streaming.runner import StreamJob
 CHARGED_HITS = Table("charged_hits", ("response_id",), "response_id bigint, usage_month string")
 LOT_STATES = Table("lot_states", ("id",), "id string, office_id string, status string, reserve_price bigint")
 STATUS_COUNTS = Table(
-    "status_counts", ("office_id", "status"), "office_id string, status string, lots bigint, total_reserve decimal(38,0)"
+    "status_counts",
+    ("office_id", "status"),
+    "office_id string, status string, lots bigint, total_reserve decimal(38,0)",
 )
 COUNTED_FETCHES = Table(
-    "counted_fetches", ("source", "fetch_id"), "source string, fetch_id bigint, fetched_at timestamp_ntz, http_status int"
+    "counted_fetches",
+    ("source", "fetch_id"),
+    "source string, fetch_id bigint, fetched_at timestamp_ntz, http_status int",
 )
 FETCH_HEALTH = Table(
     "fetch_health",
@@ -40,26 +44,23 @@ _TOO_MANY_REQUESTS = 429
 
 
 def stream_geocode_ledger(
-    spark: SparkSession,
-    data_dir: str,
-    store_dir: str | None = None,
-    files_per_batch: int | None = None,
-    budget: int = MONTHLY_BUDGET,
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, budget: int = MONTHLY_BUDGET, **pacing
 ) -> DataFrame:
     """Charge each landing geocoder hit to its month once, and return per month what was added, used and is left."""
-    job = StreamJob("ledger", spark, data_dir, store_dir, files_per_batch)
+    job = StreamJob("ledger", spark, data_dir, store_dir, **pacing)
     store = job.store
 
     def apply(batch: DataFrame) -> None:
         hits = geocode_answers(batch).where(is_located()).withColumn("usage_month", month_of("fetched_at"))
-        charges = job.first_deliveries(hits, CHARGED_HITS).selectExpr("usage_month", "1 AS used")
+        charges = job.first_deliveries(hits, CHARGED_HITS, numbered=batch).selectExpr("usage_month", "1 AS used")
         store.replace(GEOCODE_LEDGER, raised_ledger(store.read(GEOCODE_LEDGER), charges))
 
     job.run(job.read_bodies(GEOCODE_RESPONSES), apply, GEOCODE_LEDGER)
     store.start_empty(CHARGED_HITS)
     added = store.read(CHARGED_HITS).groupBy("usage_month").agg(F.count("*").alias("added"))
     months = store.read(GEOCODE_LEDGER).join(added, "usage_month", "left").fillna(0, "added")
-    return months.select("usage_month", "added", "used", F.greatest(budget - F.col("used"), F.lit(0)).alias("remaining"))
+    remaining = F.greatest(budget - F.col("used"), F.lit(0))
+    return months.select("usage_month", "added", "used", remaining.alias("remaining"))
 
 
 def _contributions(states: DataFrame, sign: int) -> DataFrame:
@@ -77,20 +78,18 @@ def _group_totals(contributions: DataFrame) -> DataFrame:
     return contributions.groupBy(*STATUS_COUNTS.key).agg(*totals).where("lots > 0")
 
 
-def stream_status_counts(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_status_counts(spark: SparkSession, data_dir: str, store_dir: str | None = None, **pacing) -> DataFrame:
     """Keep the number and value of lots per office and status current, starting from the stored lots.
 
     A batch takes each lot that it touches out of its old group and adds it to its new one.
     """
-    job = StreamJob("status_counts", spark, data_dir, store_dir, files_per_batch)
+    job = StreamJob("status_counts", spark, data_dir, store_dir, **pacing)
     store = job.store
     if job.is_new:
         store.start_empty(LOTS)
         store.replace(STATUS_COUNTS, _group_totals(_contributions(store.replace(LOT_STATES, store.read(LOTS)), 1)))
     state = F.struct("office_id", "status", amount("reserve_text").alias("reserve_price"))
-    states = job.read(CATALOG_FEED).groupBy("id").agg(F.max_by(state, "record_id").alias("state")).select("id", "state.*")
+    states = job.read(CATALOG_FEED).groupBy("id").agg(F.max_by(state, "record_id").alias("state"))
 
     def apply(batch: DataFrame) -> None:
         before = store.read(LOT_STATES)
@@ -98,15 +97,13 @@ def stream_status_counts(
         moves = _contributions(new, 1).union(_contributions(before.join(new, "id", "left_semi"), -1))
         store.replace(STATUS_COUNTS, _group_totals(store.read(STATUS_COUNTS).union(moves)))
 
-    job.run(states, apply)
+    job.run(states.select("id", "state.*"), apply)
     return store.read(STATUS_COUNTS)
 
 
-def stream_fetch_health(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_fetch_health(spark: SparkSession, data_dir: str, store_dir: str | None = None, **pacing) -> DataFrame:
     """Keep the failure and throttling counts of the three services current, per hour starting every quarter."""
-    job = StreamJob("fetch_health", spark, data_dir, store_dir, files_per_batch)
+    job = StreamJob("fetch_health", spark, data_dir, store_dir, **pacing)
     fetches = fetch_log(
         catalog=job.read(CATALOG_RESPONSES), detail=job.read(DETAIL_RESPONSES), geocode=job.read(GEOCODE_RESPONSES)
     )
@@ -117,11 +114,15 @@ def stream_fetch_health(
     }
 
     def apply(batch: DataFrame) -> None:
-        windows = job.first_deliveries(batch, COUNTED_FETCHES).groupBy("source", F.window("fetched_at", "1 hour", "15 minutes"))
-        added = windows.agg(*(tally.alias(name) for name, tally in tallies.items()))
-        added = added.selectExpr("source", "window.start AS window_start", *tallies)
+        added = (
+            job.first_deliveries(batch, COUNTED_FETCHES)
+            .groupBy("source", F.window("fetched_at", "1 hour", "15 minutes"))
+            .agg(*(tally.alias(name) for name, tally in tallies.items()))
+            .selectExpr("source", "window.start AS window_start", *tallies)
+        )
         earlier = job.store.read(FETCH_HEALTH).join(added, list(FETCH_HEALTH.key), "left_semi").drop("failure_rate")
-        totals = added.unionByName(earlier).groupBy(*FETCH_HEALTH.key).agg(*(F.sum(name).alias(name) for name in tallies))
+        windows = added.unionByName(earlier).groupBy(*FETCH_HEALTH.key)
+        totals = windows.agg(*(F.sum(name).alias(name) for name in tallies))
         job.store.upsert(FETCH_HEALTH, totals.withColumn("failure_rate", F.expr("failed / responses")))
 
     job.run(fetches, apply, FETCH_HEALTH)

@@ -35,16 +35,24 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 class StreamJob:
     """One named stream from the landed tables in `data_dir` into a store.
 
-    `files_per_batch` limits how many files of each table a batch takes; by default it takes all new ones.
+    Two options set its pacing. `files_per_batch` limits how many files of each table a batch takes. With `every`,
+    such as '1 minute', the job keeps looking for new files; otherwise it ends with those that are there.
     """
 
     def __init__(
-        self, name: str, spark: SparkSession, data_dir: str, store_dir: str | None, files_per_batch: int | None
+        self,
+        name: str,
+        spark: SparkSession,
+        data_dir: str,
+        store_dir: str | None,
+        files_per_batch: int | None = None,
+        every: str | None = None,
     ) -> None:
         self.store = Store.for_job(spark, data_dir, store_dir)
         self._name = f"streams/{name}"
         self._data_dir = data_dir
-        self._options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        self._limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        self._trigger = {"processingTime": every} if every else {"availableNow": True}
 
     @property
     def is_new(self) -> bool:
@@ -53,7 +61,7 @@ class StreamJob:
 
     def read(self, table: Table) -> DataFrame:
         """A landed table as a stream in its declared schema. A file is picked up however old its timestamp."""
-        reader = self.store.spark.readStream.schema(table.schema).options(maxFileAge="36500d", **self._options)
+        reader = self.store.spark.readStream.schema(table.schema).options(maxFileAge="36500d", **self._limits)
         # As a glob, the path may name a folder of files or a single file.
         return reader.parquet(f"{self._data_dir}/{{{table.name}}}.parquet")
 
@@ -61,18 +69,18 @@ class StreamJob:
         """Like `read`, for a table whose rows are costly to parse."""
         return spread(self.read(table), files_of=read_table(self.store.spark, self._data_dir, table))
 
-    def first_deliveries(self, batch: DataFrame, log: Table) -> DataFrame:
-        """The rows of `batch` whose key no earlier batch had, each once. They are appended to `log`.
+    def first_deliveries(self, batch: DataFrame, seen: Table, numbered: DataFrame | None = None) -> DataFrame:
+        """The rows of `batch` whose key no earlier batch had, each once. They are appended to the table `seen`.
 
-        The last key column is an arrival number, so only the files of `log` that overlap the batch's range of
-        numbers are read, however long the stream has run.
+        The last key column is an arrival number, so only the files of `seen` that overlap the batch's range of
+        numbers are read, however long the stream has run. A costly batch can name a cheap source of that range.
         """
-        rows = batch.select(*log.columns).distinct()
-        if self.store.has(log):
-            low, high = batch.agg(F.min(log.key[-1]), F.max(log.key[-1])).first()
-            seen = self.store.read(log).where(F.col(log.key[-1]).between(low, high))
-            rows = rows.join(seen, list(log.key), "left_anti")
-        return self.store.append(log, rows)
+        rows = batch.select(*seen.columns).distinct()
+        if self.store.has(seen):
+            number = F.col(seen.key[-1])
+            low, high = (batch if numbered is None else numbered).agg(F.min(number), F.max(number)).first()
+            rows = rows.join(self.store.read(seen).where(number.between(low, high)), list(seen.key), "left_anti")
+        return self.store.append(seen, rows)
 
     def run(self, rows: DataFrame, apply: Callable[[DataFrame], object], *outputs: Table) -> None:
         """Let `apply` write each batch of `rows` to the store. `outputs` start empty if they are absent.
@@ -92,7 +100,7 @@ class StreamJob:
                 apply(batch)
                 self.store.commit(self._name, number)
 
-        writer = rows.writeStream.outputMode("update").foreachBatch(on_batch).trigger(availableNow=True)
+        writer = rows.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**self._trigger)
         with _state_on_disk(self.store.spark):
             query = writer.start(checkpointLocation=f"{self.store.folder}/_{self._name}")
         try:

@@ -39,11 +39,9 @@ LISTING_SOURCES = Table(
 )
 
 
-def stream_lot_upserts(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_lot_upserts(spark: SparkSession, data_dir: str, store_dir: str | None = None, **pacing) -> DataFrame:
     """Keep `lots` current from the catalog feed. Per id the greatest record_id wins, whichever batch has it."""
-    job = StreamJob("lots", spark, data_dir, store_dir, files_per_batch)
+    job = StreamJob("lots", spark, data_dir, store_dir, **pacing)
     record = F.struct(*(name for name in CATALOG_FEED.columns if name != "id"))
     winners = job.read(CATALOG_FEED).groupBy("id").agg(F.max_by(record, "record_id").alias("record"))
     changed = normalize_lots(winners.select("id", "record.*"), ingested_at="seen_at")
@@ -51,15 +49,13 @@ def stream_lot_upserts(
     return job.store.read(LOTS)
 
 
-def stream_detail_upserts(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_detail_upserts(spark: SparkSession, data_dir: str, store_dir: str | None = None, **pacing) -> DataFrame:
     """Keep `lot_details` current from landing documents, located by the geocoder answers already at hand.
 
     Per document id the latest good response wins. There is no worklist and no budget. Failed and invalid
     responses are listed in `bad_documents`.
     """
-    job = StreamJob("details", spark, data_dir, store_dir, files_per_batch)
+    job = StreamJob("details", spark, data_dir, store_dir, **pacing)
     geocodes = stage(latest_answers(geocode_answers(read_table(spark, data_dir, GEOCODE_RESPONSES))), "geocodes")
     documents = flatten_details(detail_documents(job.read_bodies(DETAIL_RESPONSES)))
     # A bad response has no document id, and stays a group of its own.
@@ -78,17 +74,13 @@ def stream_detail_upserts(
 
 
 def stream_listing_upserts(
-    spark: SparkSession,
-    data_dir: str,
-    store_dir: str | None = None,
-    files_per_batch: int | None = None,
-    layout: SiteLayout = DEFAULT_LAYOUT,
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, layout: SiteLayout = DEFAULT_LAYOUT, **pacing
 ) -> DataFrame:
     """Keep `listings` current while the crawl delivers pages, and list the unreadable ones in `rejected_pages`.
 
     The page behind every value is remembered, so a late page fills the gaps of a newer one and overwrites nothing.
     """
-    job = StreamJob("listings", spark, data_dir, store_dir, files_per_batch)
+    job = StreamJob("listings", spark, data_dir, store_dir, **pacing)
     store = job.store
 
     def apply(batch: DataFrame) -> None:

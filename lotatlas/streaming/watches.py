@@ -6,15 +6,17 @@ that it touches, recomputes those and replaces them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotatlas.algorithms import ordered
-from lotatlas.algorithms.keyed import first_per_key, look_up
-from lotatlas.functions.dates import hours, seconds_between
+from lotatlas.algorithms.keyed import look_up
+from lotatlas.functions.dates import wall_clock
 from lotatlas.functions.money import amount
+from lotatlas.operators import sightings
 from lotatlas.operators.history import SIGHTING_ORDER
-from lotatlas.operators.search import filter_geolocated, match_searches
+from lotatlas.operators.search import filter_geolocated
 from lotatlas.sources.responses import has_failed
 from lotatlas.sources.store import read_tables
 from lotatlas.sources.tables import CATALOG_FEED, DETAIL_RESPONSES, LOT_DETAILS, SEARCH_REQUESTS, Table
@@ -41,7 +43,9 @@ LOT_SPELLS = Table(
 )
 DETAIL_FETCHES = Table("detail_fetches", ("response_id",), "response_id bigint, lot_id string, at timestamp_ntz")
 DETAIL_LAGS = Table(
-    "detail_lags", ("record_id",), "record_id bigint, lot_id string, at timestamp_ntz, response_id bigint, lag_seconds bigint"
+    "detail_lags",
+    ("record_id",),
+    "record_id bigint, lot_id string, at timestamp_ntz, response_id bigint, lag_seconds bigint",
 )
 
 
@@ -49,124 +53,78 @@ def _of_lots_in(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return look_up(stored, batch.select("lot_id").distinct(), ["lot_id"], "left_semi")
 
 
-def stream_price_cuts(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_price_cuts(spark: SparkSession, data_dir: str, store_dir: str | None = None, **pacing) -> DataFrame:
     """Keep an alert for every sighting of a lot at a new lowest price.
 
     A record that is no new low cannot become one through later arrivals, so only the lows are remembered. A
     late record may correct or withdraw some of them.
     """
-    job = StreamJob("price_cuts", spark, data_dir, store_dir, files_per_batch)
+    job = StreamJob("price_cuts", spark, data_dir, store_dir, **pacing)
     prices = job.read(CATALOG_FEED).select("lot_id", *SIGHTING_ORDER, amount("reserve_text").alias("new_price"))
 
     def apply(batch: DataFrame) -> None:
-        rows = batch.union(_of_lots_in(job.store.read(PRICE_LOWS), batch).select(*batch.columns))
-        measures = {"old_price": ordered.min_before("new_price")}
-        scanned = ordered.scan(rows, ["lot_id"], SIGHTING_ORDER, measures, distinct=True)
-        lows = scanned.where("old_price IS NULL OR new_price < old_price")
-        job.store.upsert(PRICE_LOWS, lows.withColumn("cut_share", F.expr("(old_price - new_price) / old_price")))
+        earlier = _of_lots_in(job.store.read(PRICE_LOWS), batch).select(*batch.columns)
+        job.store.upsert(PRICE_LOWS, sightings.new_lows(batch.union(earlier)))
 
     job.run(prices.where("new_price > 0"), apply, PRICE_LOWS)
     return job.store.read(PRICE_LOWS).where(F.col("old_price").isNotNull())
 
 
-def stream_search_alerts(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_search_alerts(spark: SparkSession, data_dir: str, store_dir: str | None = None, **pacing) -> DataFrame:
     """Keep one alert per saved search and located lot, from the first record of the lot that met the search."""
-    job = StreamJob("search_alerts", spark, data_dir, store_dir, files_per_batch)
+    job = StreamJob("search_alerts", spark, data_dir, store_dir, **pacing)
     requests, details = read_tables(spark, data_dir, SEARCH_REQUESTS, LOT_DETAILS)
     places = stage(filter_geolocated(details).select("lot_id", "seller_province", "seller_city").distinct(), "places")
-    records = job.read(CATALOG_FEED).select("lot_id", "title", amount("reserve_text").alias("reserve_price"), *SIGHTING_ORDER)
+    price = amount("reserve_text").alias("reserve_price")
 
     def apply(batch: DataFrame) -> None:
-        # Most sightings repeat the title and price of an earlier one, and could only meet the same searches.
-        offers = first_per_key(batch, ["lot_id", "title", "reserve_price"], ["record_id"], 1)
-        matches = match_searches(offers.join(places, "lot_id"), requests)
-        firsts = first_per_key(matches.select(*SEARCH_ALERTS.columns), SEARCH_ALERTS.key, ["record_id"], 1)
         told = job.store.read(SEARCH_ALERTS).select(*SEARCH_ALERTS.key, F.col("record_id").alias("told"))
-        compared = firsts.join(told, list(SEARCH_ALERTS.key), "left")
+        compared = sightings.first_matches(batch, places, requests).join(told, list(SEARCH_ALERTS.key), "left")
         job.store.upsert(SEARCH_ALERTS, compared.where("told IS NULL OR record_id < told"))
 
-    job.run(records, apply, SEARCH_ALERTS)
+    job.run(job.read(CATALOG_FEED).select("lot_id", "title", price, *SIGHTING_ORDER), apply, SEARCH_ALERTS)
     return job.store.read(SEARCH_ALERTS)
 
 
-def _joined_spells(spells: DataFrame, *by: str) -> DataFrame:
-    last = F.struct("last_seen", "last_record", "last_status")
-    parts = F.min("first_seen").alias("first_seen"), F.sum("sightings").alias("sightings"), F.max(last).alias("last")
-    return spells.groupBy("lot_id", *by).agg(*parts).select("lot_id", "first_seen", "sightings", "last.*")
-
-
-def extend_spells(spells: DataFrame, sightings: DataFrame, gap_hours: int) -> DataFrame:
-    """`spells` with new `sightings` worked in. Those at most `gap_hours` apart belong to one spell.
-
-    Sightings within one fixed stretch of that length always do, and are combined first. A lot's window then
-    holds a few rows per stretch, however often the lot is seen.
-    """
-    single = sightings.selectExpr(
-        "lot_id", "seen_at AS first_seen", "seen_at AS last_seen", "1 AS sightings", "status AS last_status", "record_id AS last_record"
-    )
-    pieces = _joined_spells(single.withColumn("stretch", F.window("first_seen", f"{gap_hours} hours")["start"]), "stretch")
-    in_time = Window.partitionBy("lot_id").orderBy("first_seen", "last_record")
-    reached = F.max("last_seen").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    marked = pieces.unionByName(spells).withColumn("is_new", F.col("first_seen") > reached + hours(gap_hours))
-    return _joined_spells(marked.withColumn("spell", F.count_if("is_new").over(in_time)), "spell")
-
-
 def stream_lot_presence(
-    spark: SparkSession,
-    data_dir: str,
-    store_dir: str | None = None,
-    files_per_batch: int | None = None,
-    gap_hours: int = 168,
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, gap_hours: int = 168, **pacing
 ) -> DataFrame:
     """Keep the spells during which each lot is on show. A longer gap than `gap_hours` means it was withdrawn."""
-    job = StreamJob("lot_presence", spark, data_dir, store_dir, files_per_batch)
+    job = StreamJob("lot_presence", spark, data_dir, store_dir, **pacing)
 
     def apply(batch: DataFrame) -> None:
-        sightings = job.first_deliveries(batch, SIGHTINGS)
-        job.store.upsert(LOT_SPELLS, extend_spells(_of_lots_in(job.store.read(LOT_SPELLS), sightings), sightings, gap_hours))
+        records = job.first_deliveries(batch, SIGHTINGS)
+        spells = _of_lots_in(job.store.read(LOT_SPELLS), records)
+        job.store.upsert(LOT_SPELLS, sightings.extend_spells(spells, records, gap_hours))
 
     job.run(job.read(CATALOG_FEED).select(*SIGHTINGS.columns), apply, LOT_SPELLS)
     return job.store.read(LOT_SPELLS).drop("last_record")
 
 
-def first_answers(records: DataFrame, fetches: DataFrame, patience_hours: int) -> DataFrame:
-    """Each of `records` with the first of its lot's `fetches` at or within `patience_hours` after it.
-
-    A join on the time range would pair every sighting of a busy lot with every fetch. In one time order per lot,
-    each record only has to look at the next fetch.
-    """
-    events = records.unionByName(fetches, allowMissingColumns=True)
-    fetch = ordered.following(F.when(F.col("response_id").isNotNull(), F.struct("at", "response_id")))
-    # A record's null response_id puts it before a fetch of the same instant.
-    paired = ordered.scan(events, ["lot_id"], ["at", "response_id", "record_id"], {"fetch": fetch}, distinct=True)
-    is_timely = F.col("fetch.at") <= F.col("at") + hours(patience_hours)
-    answer = {"response_id": F.col("fetch.response_id"), "lag_seconds": F.floor(seconds_between("at", "fetch.at"))}
-    timely = {name: F.when(is_timely, value) for name, value in answer.items()}
-    return paired.where(F.col("record_id").isNotNull()).withColumns(timely)
-
-
 def stream_detail_lag(
-    spark: SparkSession,
-    data_dir: str,
-    store_dir: str | None = None,
-    files_per_batch: int | None = None,
-    patience_hours: int = 48,
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, patience_hours: int = 48, **pacing
 ) -> DataFrame:
-    """Keep for every catalog sighting how soon after it the lot's detail was fetched, from both streams."""
-    job = StreamJob("detail_lag", spark, data_dir, store_dir, files_per_batch)
-    store = job.store
+    """Keep for every catalog sighting how soon after it the lot's detail was fetched, from both streams.
+
+    Spark's own stream-stream join needs a watermark to report the sightings that stay unanswered. Here each
+    side of a batch is joined to the stored rows of the other that lie near it in time.
+    """
+    job = StreamJob("detail_lag", spark, data_dir, store_dir, **pacing)
+    store, patience = job.store, timedelta(hours=patience_hours)
     sighted = job.read(CATALOG_FEED).selectExpr("record_id", "lot_id", "seen_at AS at")
-    fetched = job.read(DETAIL_RESPONSES).where(~has_failed()).selectExpr("response_id", "requested_lot_id AS lot_id", "fetched_at AS at")
+    answered = job.read(DETAIL_RESPONSES).where(~has_failed())
+    fetched = answered.selectExpr("response_id", "requested_lot_id AS lot_id", "fetched_at AS at")
 
     def apply(batch: DataFrame) -> None:
+        earliest, latest = batch.agg(F.min("at"), F.max("at")).first()
+        if earliest is None:
+            return
+        is_near = F.col("at").between(wall_clock(earliest - patience), wall_clock(latest + patience))
         new_fetches = store.append(DETAIL_FETCHES, batch.dropna(subset="response_id"))
-        reopened = _of_lots_in(store.read(DETAIL_LAGS), new_fetches).select(*sighted.columns)
+        reopened = _of_lots_in(store.read(DETAIL_LAGS).where(is_near), new_fetches).select(*sighted.columns)
         records = batch.dropna(subset="record_id").select(*sighted.columns).union(reopened)
-        store.upsert(DETAIL_LAGS, first_answers(records, _of_lots_in(store.read(DETAIL_FETCHES), batch), patience_hours))
+        fetches = _of_lots_in(store.read(DETAIL_FETCHES).where(is_near), batch)
+        store.upsert(DETAIL_LAGS, sightings.first_answers(records, fetches, patience_hours))
 
     job.run(sighted.unionByName(fetched, allowMissingColumns=True), apply, DETAIL_LAGS)
     return store.read(DETAIL_LAGS).drop("at")

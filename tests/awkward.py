@@ -18,8 +18,27 @@ STATUSES = ["TAYANG", "tayang\xa0", "BERLANGSUNG", "TERJUAL", " Terjual", "TIDAK
 OFFICES = ["o1", "o1", "o1", "o2", "O2", "", " ", None]
 PRICES = [-(2**63), -7000, 0, 1, 900, 1000, 1000, 2500, 500_000_000, 3_000_000_000, 2**63 - 1, 2**63 - 1]
 MONEY_TEXTS = [*map(str, PRICES), "+5", "007", "-0", " 12 ", "12\n", "12.5", "1e3", "", "\xa0", "١٢", str(2**63)]
-DAYS = ["2026-04-14T10:00:00+07:00", "2026-04-20 09:00", "2025-12-30", "2027-01-02", "2026-12-31", "2026-02-30", "-", None]
-ADDRESSES = ["Jl. Satu No. 1", "JL SATU, NO 1", "Jl. Dua No. 2", 'Jl. "Tiga" \\ 3\n', "Kota Émpat", "-", "?", "", "\xa0"]
+DAYS = [
+    "2026-04-14T10:00:00+07:00",
+    "2026-04-20 09:00",
+    "2025-12-30",
+    "2027-01-02",
+    "2026-12-31",
+    "2026-02-30",
+    "-",
+    None,
+]
+ADDRESSES = [
+    "Jl. Satu No. 1",
+    "JL SATU, NO 1",
+    "Jl. Dua No. 2",
+    'Jl. "Tiga" \\ 3\n',
+    "Kota Émpat",
+    "-",
+    "?",
+    "",
+    "\xa0",
+]
 PLACES = ["VALENDRA RAYA", "VALENDRA RAYA", "valendra raya", "Ond'ira", " ", "", None, "🏠", "Ａ"]
 PROVINCES = ["ONDIRA", "KEPULAUAN ONDIRA", "VALENDRA_RAYA"]
 CENTRES = [(-6.2, 106.8), (-6.2, 106.8), (0.0, 0.0), (89.99, 40.0), (12.0, 179.995)]
@@ -36,7 +55,9 @@ class _Dice(random.Random):
 
     def place(self):
         if self.random() < 0.3:
-            return self.choice([(None, None)] * 4 + [(1.0, None), (None, 1.0), (math.nan, 1.0), (106.8, -6.2), (90.0, -180.0)])
+            return self.choice(
+                [(None, None)] * 4 + [(1.0, None), (None, 1.0), (math.nan, 1.0), (106.8, -6.2), (90.0, -180.0)]
+            )
         lat, lng = self.choice(CENTRES)
         scatter = self.choice([0, 0.002, 0.02])
         return min(lat + self.gauss(0, scatter), 90.0), (lng + self.gauss(0, scatter) + 180) % 360 - 180
@@ -48,7 +69,9 @@ class _Dice(random.Random):
                 self.choice(["Tanah", "Tanah", "Rumah", "", None]) or None,
                 luas=self.choice(["120", "96,5 m2", "0.5", "40", "0", "12 ha", "12\n", None]),
                 buktiKepemilikan=self.choice(["SHM", "s.h.m", None]),
-                buktiKepemilikanNo=self.choice([f"No. {self.randrange(40)}/x", f"no{self.randrange(40)}X", "000", None]),
+                buktiKepemilikanNo=self.choice(
+                    [f"No. {self.randrange(40)}/x", f"no{self.randrange(40)}X", "000", None]
+                ),
                 unknown=[1],
             )
             for _ in range(self.choice([0, 1, 1, 1, 2, 3]))
@@ -70,8 +93,17 @@ class _Dice(random.Random):
         if self.random() >= share:
             return response
         body = response["body"]
-        bodies = [*BROKEN_BODIES, body[:-1], body + body, f"[{body}]", body.replace('"OK"', "1"), body.replace('"id"', '"x"')]
-        return response | self.choice([{"http_status": self.choice([None, 400, 429, 503])}, {"body": self.choice(bodies)}])
+        bodies = [
+            *BROKEN_BODIES,
+            body[:-1],
+            body + body,
+            f"[{body}]",
+            body.replace('"OK"', "1"),
+            body.replace('"id"', '"x"'),
+        ]
+        return response | self.choice(
+            [{"http_status": self.choice([None, 400, 429, 503])}, {"body": self.choice(bodies)}]
+        )
 
     def landed(self, table):
         """`table` with some rows twice, in any order."""
@@ -111,8 +143,12 @@ def _details(dice):
             longitude=longitude,
             lot_code=dice.choice(["1AB", "1ab ", "CD", f"K{number}", "", None]),
             seller_name=dice.choice([f"Ana {dice.randrange(25)}, S.H.", f"ANA{dice.randrange(25)}", ", SE", None]),
-            seller_org=dice.choice(["PT. Bank Satu", "pt bank satu", "Bänk Dua", f"Koperasi {number % 7}", "-", " ", None]),
-            seller_phone=dice.choice([f"+62 100-5550{dice.randrange(40)}", f"01005550{dice.randrange(40)}", "6212345", None]),
+            seller_org=dice.choice(
+                ["PT. Bank Satu", "pt bank satu", "Bänk Dua", f"Koperasi {number % 7}", "-", " ", None]
+            ),
+            seller_phone=dice.choice(
+                [f"+62 100-5550{dice.randrange(40)}", f"01005550{dice.randrange(40)}", "6212345", None]
+            ),
             seller_province=dice.choice(PLACES),
             seller_city=dice.choice(PLACES),
             ingested_at=rows.at(dice.choice([0, 0, 5, -2000])),
@@ -160,7 +196,9 @@ def _geocode_responses(dice):
         places = [dice.choice([*CENTRES, (95, 10), (-6.2005, 106.8)]) for _ in range(dice.choice([0, 1, 1, 1, 1, 2]))]
         address = dice.choice([ADDRESSES[0], ADDRESSES[0], *ADDRESSES[3:6], *ADDRESSES[7:]])
         status = dice.choice(["OK"] * 8 + ["ok", "ZERO_RESULTS"])
-        table.append(dice.spoil(rows.geocode_response(number, address, *places, hours=dice.hours(), status=status), 0.2))
+        table.append(
+            dice.spoil(rows.geocode_response(number, address, *places, hours=dice.hours(), status=status), 0.2)
+        )
     return dice.landed(table)
 
 
@@ -176,7 +214,9 @@ def _catalog(dice):
         for province in (None, "p-KEPULAUAN ONDIRA", "p-VALENDRA_RAYA", UUID):
             for page in dice.choice([[1], [1, 2, 3], [0, 1, 1, 2, 3, 4], [1, 2, 3], [1, 3], [2]]):
                 records = [dice.record(dice.lot_name()) for _ in range(dice.choice([0, 1, 2, 2, 3, 3]))]
-                row = rows.catalog_page(len(pages), run, page, records, dice.choice([None, 0, 2, 3, 3]), province_id=province)
+                row = rows.catalog_page(
+                    len(pages), run, page, records, dice.choice([None, 0, 2, 3, 3]), province_id=province
+                )
                 other = {"categories": dice.choice([["Tanah"], ["Ruko", "Tanah", "Rumah", "Ruko"]])}
                 pages.append(dice.spoil(row | other if dice.random() < 0.1 else row, 0.06))
     return {"catalog_runs": runs, "province_responses": dice.landed(lists), "catalog_responses": dice.landed(pages)}
@@ -184,12 +224,26 @@ def _catalog(dice):
 
 def _crawl_pages(dice):
     lists = [f"https://auctions.example/lot/list?page={number}" for number in range(25)]
-    hrefs = ["detail/3/rumah", " ../lot/./detail/4/rumah#foto", "//M.Auctions.Example:80/x", "//notauctions.example/", "mailto:a"]
+    hrefs = [
+        "detail/3/rumah",
+        " ../lot/./detail/4/rumah#foto",
+        "//M.Auctions.Example:80/x",
+        "//notauctions.example/",
+        "mailto:a",
+    ]
     table_rows = [
         *[("Jaminan", text) for text in ("Rp 1.000,00", "Rp", "")],
-        *[("Batas Akhir Jaminan", text) for text in ("5&nbsp;Mei  2026", "05 MAY 2026", "1 Maret 2026", "31 Februari 2026")],
+        *[
+            ("Batas Akhir Jaminan", text)
+            for text in ("5&nbsp;Mei  2026", "05 MAY 2026", "1 Maret 2026", "31 Februari 2026")
+        ],
         *[("Batas Akhir Penawaran", text) for text in ("6 September 2026 jam 0:5 WITA", "5 Mei 2026 jam 24:00 WIB")],
-        *[("<b>Kode Lot</b> ", "1ab"), ("Penyelenggara", "A &amp; B"), ("Pelaksanaan", " "), ("Cara Penawaran", "Terbuka")] * 3,
+        *[
+            ("<b>Kode Lot</b> ", "1ab"),
+            ("Penyelenggara", "A &amp; B"),
+            ("Pelaksanaan", " "),
+            ("Cara Penawaran", "Terbuka"),
+        ] * 3,
         ("jaminan", "1"),
         ("Jaminan", "1", "2"),
         (),

@@ -95,7 +95,9 @@ def frontier(folder):
     for link in links(folder):
         target = link["target"].split("#")[0]
         parts = urlsplit(target)
-        if parts.scheme in ("http", "https") and f".{parts.hostname}".endswith(".auctions.example") and target not in fetched:
+        if parts.scheme in ("http", "https") and f".{parts.hostname}".endswith(
+            ".auctions.example"
+        ) and target not in fetched:
             leading_to[target].append(link)
     return [
         {
@@ -145,8 +147,16 @@ def moment(text, with_time):
 
 def read_detail_page(page, root):
     """A page's raw price texts, table rows, attributes, listing and first fault."""
-    cells = [["".join(cell.texts()).strip() for cell in row.select("td")] for row in root.select(".product-essential table.table tr")]
-    prices = [text for node in root.select(".product-essential .product-price") for text in node.children if isinstance(text, str)]
+    cells = [
+        ["".join(cell.texts()).strip() for cell in row.select("td")]
+        for row in root.select(".product-essential table.table tr")
+    ]
+    prices = [
+        text
+        for node in root.select(".product-essential .product-price")
+        for text in node.children
+        if isinstance(text, str)
+    ]
     titles = [text for node in root.select(".product-essential .product-name") for text in node.texts()]
     number = re.search(r"/lot/detail/(\d+)/", page["url"])
     listing = dict.fromkeys(LISTINGS.columns) | {"id": number and number[1], "url": page["url"]}
@@ -163,14 +173,30 @@ def read_detail_page(page, root):
             "parsed_date": moment(value, with_time=False) if field == "collateral_deadline" else None,
             "parsed_time": moment(value, with_time=True) if field == "auction_deadline" else None,
         }
-        attributes.append({"page_id": page["page_id"], "position": position, "label": row[0], "value": value, "field": field} | cleaned)
+        attributes.append(
+            {
+                "page_id": page["page_id"],
+                "position": position,
+                "label": row[0],
+                "value": value,
+                "field": field,
+            } | cleaned
+        )
         if field is None:
             faults.append((2, position, "unknown_label"))
         elif field.endswith("deadline") and not any(cleaned.values()):
             faults.append((3, position, "bad_date"))
         else:
-            listing[field] = listing[field] or next((part for part in cleaned.values() if part is not None), value) or None
-    return page | {"prices": prices, "cells": cells, "attributes": attributes, "listing": listing, "fault": min(faults, default=None)}
+            listing[field] = listing[field] or next(
+                (part for part in cleaned.values() if part is not None), value
+            ) or None
+    return page | {
+        "prices": prices,
+        "cells": cells,
+        "attributes": attributes,
+        "listing": listing,
+        "fault": min(faults, default=None),
+    }
 
 
 def detail_pages(folder):
@@ -238,7 +264,9 @@ def weekly_runs(folder):
         counts = {"pending": len(worklist), "saved": len(good), "failed": len(worklist) - len(good)}
         charges = {"geocoded": ledger[month] - used_before, "used_after": ledger[month]}
         tallies.append({"run_at": run_at, "details_after": len(details)} | counts | charges)
-    return tallies, list(details.values()), [{"usage_month": month, "used": used} for month, used in ledger.items() if used]
+    return tallies, list(details.values()), [
+        {"usage_month": month, "used": used} for month, used in ledger.items() if used
+    ]
 
 
 def first_asset(row):

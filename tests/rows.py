@@ -76,7 +76,9 @@ def crawl_page(page_id, kind, url, html, hours=0.0, **values):
 
 
 def list_html(products=(), following=None):
-    links = "".join(f'<div class="product"><h2 class="product-name"><a href="{href}">lot</a></h2></div>' for href in products)
+    links = "".join(
+        f'<div class="product"><h2 class="product-name"><a href="{href}">lot</a></h2></div>' for href in products
+    )
     pager = "" if following is None else f'<ul class="pagination"><li class="next"><a href="{following}">next</a></ul>'
     return f'<div id="container-lot">{links}</div>{pager}'
 

@@ -23,7 +23,9 @@ def data(tmp_path):
         geocode_responses=[rows.geocode_response(1, "Jl. Satu", (1, 2))],
         catalog_feed=[rows.sighting(1, "a"), rows.sighting(2, "a", id="another")],
         crawl_pages=[
-            rows.crawl_page(1, "start", "https://auctions.example/lot", rows.list_html(["/here", "//other.example/there"])),
+            rows.crawl_page(
+                1, "start", "https://auctions.example/lot", rows.list_html(["/here", "//other.example/there"])
+            ),
             rows.crawl_page(2, "detail", rows.listing_url(1), rows.detail_html("Ruko")),
         ],
     )
@@ -41,7 +43,11 @@ def run(capsys):
 @pytest.mark.parametrize(
     "commands",
     [
-        ["catalog {both} {scope}", "detail {both} --run-at 2026-05-01T08:00+07:00", "export --store {store} --output {map}"],
+        [
+            "catalog {both} {scope}",
+            "detail {both} --run-at 2026-05-01T08:00+07:00",
+            "export --store {store} --output {map}",
+        ],
         ["full {both} {scope} --all --output {map}"],
     ],
 )

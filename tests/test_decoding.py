@@ -50,7 +50,12 @@ def test_a_fault_at_any_depth_spoils_only_its_document(spark, tmp_path):
 
 
 def test_assets_and_address(spark, tmp_path):
-    contents = [None, {}, {"barangs": []}, *({"barangs": [rows.asset(first), rows.asset("second")]} for first in (None, "\t"))]
+    contents = [
+        None,
+        {},
+        {"barangs": []},
+        *({"barangs": [rows.asset(first), rows.asset("second")]} for first in (None, "\t")),
+    ]
     results = decoded(spark, tmp_path, [rows.document("a", content=content, namaLokasi="Kota") for content in contents])
     assert [row["assets_json"] for row in results[:3]] == ["[]", "null", "[]"]
     assert [len(asset) for asset in json.loads(results[3]["assets_json"])] == [13, 13]
@@ -58,7 +63,9 @@ def test_assets_and_address(spark, tmp_path):
 
 
 def test_one_bad_record_spoils_its_page(spark, tmp_path):
-    escaped = json.dumps(rows.envelope([rows.record("c", namaLot="m² 🏠")]), indent=2).replace('"lotId"', '"lot\\u0049d"')
+    escaped = json.dumps(
+        rows.envelope([rows.record("c", namaLot="m² 🏠")]), indent=2
+    ).replace('"lotId"', '"lot\\u0049d"')
     pages = [
         rows.catalog_page(1, 1, 1, [rows.record("a"), rows.record("b", nilaiLimit=12)]),
         rows.catalog_page(2, 1, 2, [], body=escaped),
@@ -86,6 +93,17 @@ def test_geocoder_outcomes(spark, tmp_path):
     }
 
 
+def test_the_quarantine_names_the_faulty_key(spark, tmp_path):
+    changes = [{"nilaiLimit": 12}, {"views": -1}, {"content": {"barangs": [{"id": "a"}, {}]}}]
+    responses = [rows.detail_response(number, rows.document("a") | change) for number, change in enumerate(changes)]
+    quarantine = quarantine_bad_responses(spark, write_tables(tmp_path, detail_responses=responses))
+    assert [row.problem for row in quarantine.orderBy("response_id").collect()] == [
+        "$.data.nilaiLimit is not a string",
+        "$.data.views is out of range",
+        "$.data.content.barangs[].id is missing",
+    ]
+
+
 @pytest.mark.parametrize("fixture", ["sample_dir", "awkward_dir"])
 def test_the_quarantine_has_reasons_and_untouched_bodies(spark, request, fixture, tmp_path):
     folder, output = request.getfixturevalue(fixture), str(tmp_path / "quarantine")

@@ -25,7 +25,12 @@ def test_distinct_lots(spark, folder):
     exact = defaultdict(set)
     for row in stored_rows(folder, "catalog_feed"):
         office, week = row["office_id"] or "", row["seen_at"].date() - timedelta(days=row["seen_at"].weekday())
-        for group in (("office_week", office, week), ("office", office, None), ("week", None, week), ("all", None, None)):
+        for group in (
+            ("office_week", office, week),
+            ("office", office, None),
+            ("week", None, week),
+            ("all", None, None),
+        ):
             exact[group].add(row["lot_id"])
     found = {tuple(row[:3]): row.lots for row in approx_distinct_lots(spark, folder).collect()}
     assert found == pytest.approx({group: len(lots) for group, lots in exact.items()}, rel=0.03, abs=1)
@@ -38,7 +43,9 @@ def test_price_quantiles(spark, folder):
             if row["reserve_price"] > 0 and (keyword == "any" or keyword in row["title"].lower()):
                 groups[keyword, row["office_id"] or ""].append(row["reserve_price"])
     found = approx_price_quantiles(spark, folder).collect()
-    assert sorted(row[:3] for row in found) == sorted((*group, percent) for group in groups for percent in (5, 25, 50, 75, 95))
+    assert sorted(row[:3] for row in found) == sorted(
+        (*group, percent) for group in groups for percent in (5, 25, 50, 75, 95)
+    )
     for row in found:
         prices, slack = groups[row.keyword, row.office_id], 0.01 * row.lots + 1
         assert row.lots == len(prices) and row.price in prices
@@ -84,8 +91,16 @@ def test_matches_survive_the_splitting_of_crowded_buckets(spark, monkeypatch):
     monkeypatch.setattr(similarity, "_BUCKET_SIZE", 8)
     dice = random.Random(0)
     streets = ["".join(dice.choices("abdeikmnorstu", k=8)) for _ in range(200)]
-    known = [f"jl {street} no {number} rt 0{number % 7} kel sukamaju kec cibiru kota bandara" for street in streets for number in range(15)]
-    sought = [text[:cut] + text[cut + 1 :] for text in dice.sample(known, 150) if text[cut := dice.randrange(len(text))].isalpha()]
+    known = [
+        f"jl {street} no {number} rt 0{number % 7} kel sukamaju kec cibiru kota bandara"
+        for street in streets
+        for number in range(15)
+    ]
+    sought = [
+        text[:cut] + text[cut + 1 :]
+        for text in dice.sample(known, 150)
+        if text[cut := dice.randrange(len(text))].isalpha()
+    ]
     frames = (spark.createDataFrame(pa.table({"text": texts})) for texts in (sought, known))
     found = {row.text: (row.known_text, row.similarity) for row in similarity.closest_texts(*frames, 0.7).collect()}
     assert_close_to_best(found, set(sought), known)

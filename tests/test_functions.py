@@ -22,7 +22,9 @@ def test_amounts_are_strict(spark):
 
 
 def test_site_prices(spark):
-    check(spark, money.without_currency, {"Rp 1.250.000": "1250000", "Rp.\xa01.000,50 ": "1000,50", "R.p": "Rp", "Rp": ""})
+    check(
+        spark, money.without_currency, {"Rp 1.250.000": "1250000", "Rp.\xa01.000,50 ": "1000,50", "R.p": "Rp", "Rp": ""}
+    )
     check(spark, money.listed_price, {"1000,50": 1000, "9" * 18: int("9" * 18), "1" * 19: None, "1,": None, "-1": None})
 
 
@@ -55,13 +57,29 @@ def test_areas(spark):
 
 
 def test_only_the_first_asset_gives_the_address(spark):
-    none = dict.fromkeys(["[]", "null", '[{"alamat":null},{"alamat":"b"}]', '{"alamat":"a"}', '[{"alamat":"a"}', "[null]"])
+    none = dict.fromkeys(
+        ["[]", "null", '[{"alamat":null},{"alamat":"b"}]', '{"alamat":"a"}', '[{"alamat":"a"}', "[null]"]
+    )
     check(spark, assets.first_address, {'[{"alamat":""}]': "", ' [{"alamat":"a\\"b"}] ': 'a"b', **none})
 
 
 def test_a_json_text_is_exactly_one_value(spark):
     good = dict.fromkeys(["{}", " [1, {}]\n", "null", '"x"', "-1.5e3", '{"a":1,"a":2}'], True)
-    spoiled = ["", "{} {}", "{},{}", "{}x", "{}]", "{}}", "{'a':1}", '{"a":NaN}', '{"a":1,}', '["\t"]', '["\\q"]', "01", None]
+    spoiled = [
+        "",
+        "{} {}",
+        "{},{}",
+        "{}x",
+        "{}]",
+        "{}}",
+        "{'a':1}",
+        '{"a":NaN}',
+        '{"a":1,}',
+        '["\t"]',
+        '["\\q"]',
+        "01",
+        None,
+    ]
     check(spark, is_json, good | dict.fromkeys(spoiled, False))
 
 
@@ -94,7 +112,9 @@ def test_look_alike_hosts_are_off_site(spark):
 
 
 def test_distances_and_projection(spark):
-    along_equator = evaluate(spark, lambda lng: geo.distance_m(F.lit(0), F.lit(0), F.lit(0), lng), [0.0, 1.0, 180.0], "double")
+    along_equator = evaluate(
+        spark, lambda lng: geo.distance_m(F.lit(0), F.lit(0), F.lit(0), lng), [0.0, 1.0, 180.0], "double"
+    )
     assert along_equator == [0.0, pytest.approx(111_194.93), pytest.approx(20_015_086.8)]
     there_and_back = evaluate(spark, lambda lat: geo.latitude_at(geo.mercator_y(lat)), [-6.2, 60.0, 90.0], "double")
     assert there_and_back == pytest.approx([-6.2, 60.0, geo.MERCATOR_LIMIT])
@@ -105,7 +125,16 @@ def test_address_parts(spark):
     cases = {
         "Jl. Mawar Raya No. 9A, RT 01/RW 08, Kel. Suka Maju, Kec. Cibiru, Kota Bandara": whole,
         "JALAN MAWAR RAYANO.9a RT.1 RW.8\nDESA SUKA MAJU KECAMATAN CIBIRU KOTA BANDARA ": whole,
-        "Kel. Kelapa, Kec. Kotabaru, Kab. Ma'ruf": (None, None, None, None, "KELAPA", "KOTABARU", "KABUPATEN", "MA'RUF"),
+        "Kel. Kelapa, Kec. Kotabaru, Kab. Ma'ruf": (
+            None,
+            None,
+            None,
+            None,
+            "KELAPA",
+            "KOTABARU",
+            "KABUPATEN",
+            "MA'RUF",
+        ),
         "-": (None,) * 8,
     }
     parts = evaluate(spark, lambda address: F.struct(*address_parts(normal_address(address)).values()), list(cases))

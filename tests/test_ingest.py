@@ -45,7 +45,9 @@ def tight_budget(tmp_path):
     return write_tables(
         tmp_path / "data",
         lots=[rows.lot(name) for name in "abcdefg"],
-        detail_responses=[rows.detail_response(ord(name), rows.document(name, text)) for name, text in addresses.items()],
+        detail_responses=[
+            rows.detail_response(ord(name), rows.document(name, text)) for name, text in addresses.items()
+        ],
         geocode_responses=[rows.geocode_response(1, "hit", (1, 2)), rows.geocode_response(2, " ", (3, 4))],
         geocode_ledger=[{"usage_month": "2026-06", "used": 998}],
     )
@@ -78,7 +80,9 @@ def test_a_fault_voids_its_run_and_the_last_read_record_wins(spark, tmp_path):
 
 def test_a_reused_lot_id_blocks_the_whole_merge(spark, tmp_path):
     page = rows.catalog_page(1, 1, 1, [rows.record("b"), rows.record("a", id="another")])
-    data = write_tables(tmp_path / "data", lots=[rows.lot("a")], catalog_runs=[rows.catalog_run(1)], catalog_responses=[page])
+    data = write_tables(
+        tmp_path / "data", lots=[rows.lot("a")], catalog_runs=[rows.catalog_run(1)], catalog_responses=[page]
+    )
     assert rows_of(ingest_catalog(spark, data, tmp_path / "store")) == stored_rows(data, "lots")
     assert Store(spark, tmp_path / "store").read(RUN_REPORTS).first().fault == KEY_CONFLICT
 
@@ -173,7 +177,9 @@ def test_an_old_store_gains_columns_and_tables(spark, tmp_path):
     land(tmp_path, "lot_details", [rows.detail("new", "a", latitude=1.0, longitude=2.0)])
     pq.write_table(pa.Table.from_pylist([rows.detail("old", "b")]), tmp_path / "lot_details.parquet" / "old.parquet")
     for _ in range(2):
-        assert {row.id: row.latitude for row in upgrade_store(spark, str(tmp_path)).collect()} == {"new": 1.0, "old": None}
+        assert {
+            row.id: row.latitude for row in upgrade_store(spark, str(tmp_path)).collect()
+        } == {"new": 1.0, "old": None}
     assert len(list(tmp_path.glob("_commits/*.json"))) == 1
     for table in (LOTS, GEOCODE_LEDGER):
         (written,) = tmp_path.glob(f"{table.name}/*/*.parquet")

@@ -52,7 +52,10 @@ def test_single_steps_show_what_the_job_reads(spark, awkward_dir):
 
 @pytest.mark.parametrize(
     ("step", "field", "column"),
-    [(steps.clean_dates, "collateral_deadline", "parsed_date"), (steps.clean_datetimes, "auction_deadline", "parsed_time")],
+    [
+        (steps.clean_dates, "collateral_deadline", "parsed_date"),
+        (steps.clean_datetimes, "auction_deadline", "parsed_time"),
+    ],
 )
 def test_deadline_steps(spark, awkward_dir, step, field, column):
     deadlines = [row for row in plain.attributes(awkward_dir) if row["field"] == field]
@@ -79,10 +82,14 @@ def test_another_site_needs_only_another_layout(spark, tmp_path):
     )
     item = "<div id=item><h1>Ruko</h1><b class=cost>Rp 5.000</b><table><tr><td>Code<td>X1</table></div>"
     pages = [
-        rows.crawl_page(1, "start", "https://other.example/", "<main><a href='?item=7'>a</a><a href='?item=8'>b</a></main>"),
+        rows.crawl_page(
+            1, "start", "https://other.example/", "<main><a href='?item=7'>a</a><a href='?item=8'>b</a></main>"
+        ),
         rows.crawl_page(2, "detail", "https://other.example/?item=7", item),
     ]
     data = write_tables(tmp_path, crawl_pages=pages)
     (listing,) = rows_of(queries.ingest_listings(spark, data, layout=layout))
     assert [listing[name] for name in ("id", "title", "price", "auction_code")] == ["7", "Ruko", "5000", "X1"]
-    assert [row["target"] for row in rows_of(queries.crawl_frontier(spark, data, layout=layout))] == ["https://other.example/?item=8"]
+    assert [
+        row["target"] for row in rows_of(queries.crawl_frontier(spark, data, layout=layout))
+    ] == ["https://other.example/?item=8"]

@@ -21,7 +21,10 @@ from tests import rows
 from tests.support import assert_matches_sql, assert_same_rows, by_key, rows_of, settings, sql_result, write_tables
 
 DEGREES_PER_METRE = 1 / 111_194.93
-SPLIT_DIFFERENTLY = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+SPLIT_DIFFERENTLY = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def write_points(folder, places):
@@ -36,7 +39,9 @@ def write_points(folder, places):
 @pytest.mark.usefixtures("as_if_large")
 def test_nearest_lots_at_every_density(spark, tmp_path):
     dice = random.Random(0)
-    scattered = [(-6 + dice.gauss(0, 10**-digits), 107 + dice.gauss(0, 10**-digits)) for digits in range(1, 8) for _ in range(60)]
+    scattered = [
+        (-6 + dice.gauss(0, 10**-digits), 107 + dice.gauss(0, 10**-digits)) for digits in range(1, 8) for _ in range(60)
+    ]
     folder = write_points(tmp_path, scattered + [(-6.001, 107.001)] * 200)
     assert_matches_sql(nearest_comparables(spark, folder), folder, "nearest_comparables")
 
@@ -114,11 +119,17 @@ def test_zones_are_compact_settled_and_repeatable(spark, large_dir):
     points = [row for row in points if -11 <= row["latitude"] <= 6 and 95 <= row["longitude"] <= 141]
     assert found.keys() == {row["detail_id"] for row in points}
     places = np.array([(row["latitude"], row["longitude"]) for row in points])
-    assigned = np.array([[found[row["detail_id"]][name] for name in ("zone", "centre_lat", "centre_lng")] for row in points])
+    assigned = np.array(
+        [[found[row["detail_id"]][name] for name in ("zone", "centre_lat", "centre_lng")] for row in points]
+    )
     zones, errors = assigned[:, 0], ((places - assigned[:, 1:]) ** 2).sum(axis=1)
     assert set(zones) <= set(range(1, 41))
-    assert errors == pytest.approx(((places[:, None] - np.unique(assigned[:, 1:], axis=0)) ** 2).sum(axis=2).min(axis=1))
-    assert errors.sum() <= 1.05 * sum(places[zones == zone].var(axis=0).sum() * (zones == zone).sum() for zone in set(zones))
+    assert errors == pytest.approx(
+        ((places[:, None] - np.unique(assigned[:, 1:], axis=0)) ** 2).sum(axis=2).min(axis=1)
+    )
+    assert errors.sum() <= 1.05 * sum(
+        places[zones == zone].var(axis=0).sum() * (zones == zone).sum() for zone in set(zones)
+    )
     assert errors.mean() <= 0.01 * places.var(axis=0).sum()
     with settings(spark, SPLIT_DIFFERENTLY):
         assert by_key(market_zones(spark, large_dir), "detail_id") == found

@@ -38,11 +38,15 @@ def test_categories_beat_the_commonest_label(spark, large_dir):
     labelled = [row for row in rows_of(classify_lot_category(spark, large_dir)) if row["label"] is not None]
     ((commonest, _),) = Counter(row["label"] for row in labelled if not row["held_out"]).most_common(1)
     judged = [row for row in labelled if row["held_out"]]
-    assert sum(row["category"] != row["label"] for row in judged) <= sum(row["label"] != commonest for row in judged) / 6
+    assert sum(
+        row["category"] != row["label"] for row in judged
+    ) <= sum(row["label"] != commonest for row in judged) / 6
 
 
 def test_estimated_positions_beat_the_office_median(spark, large_dir):
-    found, details = by_key(estimate_missing_coordinates(spark, large_dir), "detail_id"), stored_rows(large_dir, "lot_details")
+    found, details = by_key(
+        estimate_missing_coordinates(spark, large_dir), "detail_id"
+    ), stored_rows(large_dir, "lot_details")
     by_office = defaultdict(list)
     for row in details:
         if found[row["id"]]["role"] == "training":
@@ -51,7 +55,10 @@ def test_estimated_positions_beat_the_office_median(spark, large_dir):
     errors = [
         [
             math.dist((row["latitude"], row["longitude"]), guess)
-            for guess in ((found[row["id"]]["est_lat"], found[row["id"]]["est_lng"]), centres[row["organizer_office"] or ""])
+            for guess in (
+                (found[row["id"]]["est_lat"], found[row["id"]]["est_lng"]),
+                centres[row["organizer_office"] or ""],
+            )
         ]
         for row in details
         if found[row["id"]]["role"] == "held_out"
@@ -78,21 +85,31 @@ def held_out_changed(table, **values):
     [
         (estimate_reserve_price, "lot_id", "estimate", "lots", {"reserve_price": 5, "deposit": 1}),
         (predict_auction_sale, "lot_id", "probability", "lots", {"status": "TERJUAL"}),
-        (classify_lot_category, "lot_id", "category", "lot_details", {"assets_json": '[{"jenisObjek":{"nama":"Kapal"}}]'}),
+        (
+            classify_lot_category,
+            "lot_id",
+            "category",
+            "lot_details",
+            {"assets_json": '[{"jenisObjek":{"nama":"Kapal"}}]'},
+        ),
         (estimate_missing_coordinates, "detail_id", "est_lat", "lot_details", {"latitude": 50.0, "longitude": 8.0}),
     ],
 )
 def test_neither_held_out_answers_nor_row_order_matter(spark, sample_dir, tmp_path, query, key, answer, table, values):
     tables = {name: stored_rows(sample_dir, name)[::-1] for name in ("lots", "lot_details")}
     changed = write_tables(tmp_path, **tables | {table: held_out_changed(tables[table], **values)})
-    first, second = ({row[key]: row[answer] for row in rows_of(query(spark, folder))} for folder in (sample_dir, changed))
+    first, second = (
+        {row[key]: row[answer] for row in rows_of(query(spark, folder))} for folder in (sample_dir, changed)
+    )
     assert first == second
 
 
 def test_held_out_codes_are_no_evidence(spark, sample_dir, tmp_path):
     tables = {name: stored_rows(sample_dir, name) for name in ("lots", "lot_details", "listings")}
     first = by_key(link_listings_to_lots(spark, sample_dir), "listing_id")
-    tables["listings"] = [row | {"auction_code": "0"} if first[row["id"]]["held_out"] else row for row in tables["listings"]]
+    tables["listings"] = [
+        row | {"auction_code": "0"} if first[row["id"]]["held_out"] else row for row in tables["listings"]
+    ]
     second = by_key(link_listings_to_lots(spark, write_tables(tmp_path, **tables)), "listing_id")
     assert any(row["held_out"] and row["linked_lot_id"] for row in first.values())
     assert all(second[name]["linked_lot_id"] == row["linked_lot_id"] for name, row in first.items())
@@ -103,7 +120,11 @@ def test_held_out_codes_are_no_evidence(spark, sample_dir, tmp_path):
     [
         (predict_auction_sale, "lots", lambda row: 0 <= row["probability"] <= 1),
         (classify_lot_category, "lots", lambda row: row["category"] in ("Tanah", "Rumah")),
-        (estimate_missing_coordinates, "lot_details", lambda row: abs(row["est_lat"]) <= 90 and abs(row["est_lng"]) <= 180),
+        (
+            estimate_missing_coordinates,
+            "lot_details",
+            lambda row: abs(row["est_lat"]) <= 90 and abs(row["est_lng"]) <= 180,
+        ),
         (link_listings_to_lots, "listings", lambda row: row["score"] is None or 0 <= row["score"] <= 1),
     ],
 )

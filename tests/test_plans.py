@@ -23,12 +23,17 @@ def test_the_search_filters_and_prunes_at_the_scan(spark, sample_dir):
     assert "seller_phone" not in plan and "office_name" not in plan
 
 
-@pytest.mark.parametrize(("query", "parser"), [(decode_detail_documents, "from_json("), (trending_lots, "from_json("), (listing_rejects, "MapInArrow")])
+@pytest.mark.parametrize(
+    ("query", "parser"),
+    [(decode_detail_documents, "from_json("), (trending_lots, "from_json("), (listing_rejects, "MapInArrow")],
+)
 def test_a_body_is_parsed_once(spark, sample_dir, query, parser):
     assert executed_plan(query(spark, sample_dir)).count(parser) == 1
 
 
-@pytest.mark.parametrize("name", ["search_top_lots", "sample_map_points", "vanished_lots", "market_rollup", "trending_lots"])
+@pytest.mark.parametrize(
+    "name", ["search_top_lots", "sample_map_points", "vanished_lots", "market_rollup", "trending_lots"]
+)
 def test_first_rows_per_key_are_picked_before_the_shuffle(spark, sample_dir, name):
     assert re.search(r"WindowGroupLimit .*Partial", executed_plan(all_queries()[name](spark, sample_dir)))
 

@@ -71,7 +71,9 @@ def test_neighbours_complete_an_address(spark, tmp_path):
         "elsewhere": "Kel. Maju, Kab. Lain",
         "blank": " ",
     }
-    folder = write_tables(tmp_path, lot_details=[rows.detail(name, name, [rows.asset(text)]) for name, text in addresses.items()])
+    folder = write_tables(
+        tmp_path, lot_details=[rows.detail(name, name, [rows.asset(text)]) for name, text in addresses.items()]
+    )
     found = by_key(split_property_addresses(spark, folder), "detail_id")
     assert {name: (row["district"], row["city"], row["completed"]) for name, row in found.items()} == {
         "whole": ("BIRU", "ASRI", False),
@@ -79,7 +81,10 @@ def test_neighbours_complete_an_address(spark, tmp_path):
         "short": ("BIRU", "ASRI", True),
         "elsewhere": (None, "LAIN", False),
     }
-    assert {(row.level, row.city, row.district, row.village): row.lots for row in property_place_facets(spark, folder).collect()} == {
+    assert {
+        (row.level, row.city, row.district, row.village): row.lots
+        for row in property_place_facets(spark, folder).collect()
+    } == {
         ("city", "ASRI", None, None): 3,
         ("district", "ASRI", "BIRU", None): 3,
         ("village", "ASRI", "BIRU", "MAJU"): 3,

@@ -50,7 +50,11 @@ def test_batches_stops_and_late_files_change_nothing(spark, tmp_path, name):
 
 def test_a_late_low_withdraws_an_alert(spark, tmp_path):
     data, store = str(tmp_path / "data"), str(tmp_path / "store")
-    land(data, "catalog_feed", [rows.sighting(1, "a", 1, reserve_text="100"), rows.sighting(2, "a", 2, reserve_text="80")])
+    land(
+        data,
+        "catalog_feed",
+        [rows.sighting(1, "a", 1, reserve_text="100"), rows.sighting(2, "a", 2, reserve_text="80")],
+    )
     assert [(row.record_id, row.cut_share) for row in stream_price_cuts(spark, data, store).collect()] == [(2, 0.2)]
     land(data, "catalog_feed", [rows.sighting(3, "a", 0, reserve_text="70")])
     assert stream_price_cuts(spark, data, store).isEmpty()
