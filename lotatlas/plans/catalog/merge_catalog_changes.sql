@@ -1,5 +1,6 @@
 -- uses: feed_winners
-SELECT id, CASE WHEN old_price IS NULL THEN 'insert' WHEN changed_columns = '' THEN 'unchanged' ELSE 'update' END AS change,
+SELECT id, CASE WHEN old_price IS NULL THEN 'insert' WHEN changed_columns = ''
+    THEN 'unchanged' ELSE 'update' END AS change,
     changed_columns, old_price, new_price, records
 FROM (
     SELECT id, stored.reserve_price AS old_price, winner.reserve_price AS new_price, concat_ws(',',
@@ -18,7 +19,8 @@ FROM (
         CASE WHEN winner.lot_version <> stored.lot_version THEN 'lot_version' END
     ) AS changed_columns
     FROM feed_winners AS winner LEFT JOIN (
-        SELECT reserve_price, deposit, lot_version, coalesce(COLUMNS(* EXCLUDE (reserve_price, deposit, lot_version, ingested_at)), '')
+        SELECT reserve_price, deposit, lot_version,
+            coalesce(COLUMNS(* EXCLUDE (reserve_price, deposit, lot_version, ingested_at)), '')
         FROM lots
     ) AS stored USING (id)
 ) JOIN (SELECT id, count(*) AS records FROM feed_records GROUP BY id) USING (id)

@@ -8,5 +8,6 @@ FROM unnest(['pending', 'all']) AS run(mode), LATERAL (
 ), LATERAL (
     SELECT count(*) FILTER (earlier.id IS NULL) AS inserted,
         count(*) FILTER (earlier.latitude + earlier.longitude IS NOT NULL AND later.latitude IS NULL) AS erased
-    FROM details_after_runs AS later LEFT JOIN lot_details AS earlier ON earlier.id = later.id WHERE later.mode = run.mode
+    FROM details_after_runs AS later LEFT JOIN lot_details AS earlier ON earlier.id = later.id
+        WHERE later.mode = run.mode
 )

@@ -1,5 +1,6 @@
 -- uses: feed_records
-SELECT CAST(monday AS DATE) AS as_of, coalesce(office_id, '') AS office_id, coalesce(status, '') AS status, count(*) AS lots,
+SELECT CAST(monday AS DATE) AS as_of, coalesce(office_id, '') AS office_id, coalesce(status, '') AS status,
+    count(*) AS lots,
     CAST(sum(greatest(reserve_price, 0)) AS DECIMAL(38, 0)) AS total_reserve
 FROM (
     SELECT *

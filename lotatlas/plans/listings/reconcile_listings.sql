@@ -9,7 +9,8 @@ SELECT listing_id, lot_id, code, listing_price, reserve_price,
     END AS verdict
 FROM (
     SELECT id AS listing_id, nullif(upper(trim(auction_code, $white_space)), '') AS code,
-        CASE WHEN regexp_full_match(price, '[0-9]{1,18}(,[0-9]+)?') THEN CAST(split_part(price, ',', 1) AS BIGINT) END AS listing_price
+        CASE WHEN regexp_full_match(price, '[0-9]{1,18}(,[0-9]+)?')
+            THEN CAST(split_part(price, ',', 1) AS BIGINT) END AS listing_price
     FROM listings
 ) FULL JOIN (
     SELECT lot_id, reserve_price, nullif(upper(trim(lot_code, $white_space)), '') AS code

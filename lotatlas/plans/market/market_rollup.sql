@@ -1,7 +1,9 @@
 -- uses: described_details
 SELECT ['city', 'province', 'all'][grouping(province) + grouping(city) + 1] AS level, province, city, count(*) AS lots,
-    count(DISTINCT nullif(seller, '')) AS sellers, CAST(sum(greatest(reserve_price, 0)) AS DECIMAL(38, 0)) AS total_reserve,
-    count(*) FILTER (state = 'TERJUAL') AS sold, sold / nullif(count(*) FILTER (state IN ('TERJUAL', 'TIDAK LAKU')), 0) AS sale_rate
+    count(DISTINCT nullif(seller, '')) AS sellers,
+    CAST(sum(greatest(reserve_price, 0)) AS DECIMAL(38, 0)) AS total_reserve,
+    count(*) FILTER (state = 'TERJUAL') AS sold,
+    sold / nullif(count(*) FILTER (state IN ('TERJUAL', 'TIDAK LAKU')), 0) AS sale_rate
 FROM (
     SELECT coalesce(upper(trim(seller_province, $white_space)), '') AS province,
         coalesce(upper(trim(seller_city, $white_space)), '') AS city,

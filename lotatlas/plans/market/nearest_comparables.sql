@@ -9,7 +9,8 @@ WITH placed AS (
             + cos(radians(a.latitude)) * cos(radians(b.latitude)) * sin(radians(a.longitude - b.longitude) / 2) ^ 2
         ))) AS distance_m,
         a.reserve_price / b.reserve_price AS price_ratio
-    FROM placed AS a JOIN placed AS b ON a.first_type = b.first_type AND a.lot_id <> b.lot_id AND abs(a.latitude - b.latitude) < 0.05
+    FROM placed AS a JOIN placed AS b ON a.first_type = b.first_type AND a.lot_id <> b.lot_id
+        AND abs(a.latitude - b.latitude) < 0.05
 )
 SELECT lot_id, CAST(row_number() OVER (PARTITION BY lot_id ORDER BY distance_m, other_lot_id) AS INTEGER) AS position,
     other_lot_id, distance_m, price_ratio

@@ -5,12 +5,14 @@ WITH RECURSIVE cleaned AS (
     FROM lot_details
 ), ties AS (
     SELECT id, min(id) OVER (PARTITION BY phone) AS other FROM cleaned WHERE length(phone) >= 8
-    UNION SELECT id, min(id) OVER (PARTITION BY person, organisation) FROM cleaned WHERE person <> '' AND organisation <> ''
+    UNION SELECT id, min(id) OVER (PARTITION BY person, organisation) FROM cleaned WHERE person <> ''
+        AND organisation <> ''
 ), reached(id, origin) AS (
     SELECT other, other FROM ties
     UNION
     SELECT other, origin FROM reached JOIN (FROM ties UNION SELECT other, id FROM ties) USING (id)
 )
-SELECT id AS detail_id, coalesce(min(origin), id) AS desk_id, count(DISTINCT lot_id) OVER (PARTITION BY desk_id) AS desk_lots
+SELECT id AS detail_id, coalesce(min(origin), id) AS desk_id,
+    count(DISTINCT lot_id) OVER (PARTITION BY desk_id) AS desk_lots
 FROM lot_details LEFT JOIN reached USING (id)
 GROUP BY id, lot_id

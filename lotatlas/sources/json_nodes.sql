@@ -1,5 +1,6 @@
 -- Every value of every well-formed body, with its path. List indexes are written [] in `place`.
-SELECT source, response_id, node.fullkey AS path, regexp_replace(replace(node.fullkey, '"', ''), '\[\d+\]', '[]', 'g') AS place,
+SELECT source, response_id, node.fullkey AS path,
+    regexp_replace(replace(node.fullkey, '"', ''), '\[\d+\]', '[]', 'g') AS place,
     node.type, node.atom
 FROM (
     SELECT DISTINCT 'province' AS source, response_id, body FROM province_responses

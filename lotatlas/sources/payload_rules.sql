@@ -26,7 +26,8 @@ FROM (VALUES
     (['detail'], ['$.data.content.barangs[]'], 'VARCHAR', 'id! nama buktiKepemilikan buktiKepemilikanNo alamat luas'),
     (['detail'], ['$.data.content.barangs[]'], 'VARCHAR', 'stnk nomorRangka nopol tahun warna'),
     (['detail'], ['$.data.content.barangs[]'], 'OBJECT', 'jenisBarang jenisObjek'),
-    (['detail'], ['$.data.content.barangs[].jenisBarang', '$.data.content.barangs[].jenisObjek'], 'VARCHAR', 'id! nama!'),
+    (['detail'], ['$.data.content.barangs[].jenisBarang', '$.data.content.barangs[].jenisObjek'], 'VARCHAR',
+        'id! nama!'),
     (['geocode'], ['$'], 'VARCHAR', 'status!'),
     (['geocode'], ['$'], 'ARRAY', 'results!'),
     (['geocode'], ['$.results'], 'OBJECT', '[]!'),

@@ -1,6 +1,7 @@
 -- uses: decoded_documents, geocode_lookup
 WITH winners AS (
-    SELECT id, lot_id, lot_code, view_count, COLUMNS('^(seller|organizer)_'), assets_json, latitude, longitude, document.fetched_at
+    SELECT id, lot_id, lot_code, view_count, COLUMNS('^(seller|organizer)_'), assets_json, latitude, longitude,
+        document.fetched_at
     FROM decoded_documents AS document
     LEFT JOIN geocode_lookup AS known ON known.address = document.address AND trim(known.address, $white_space) <> ''
     WHERE error IS NULL

@@ -5,22 +5,22 @@ from pathlib import Path
 
 import pytest
 
-from lotatlas.algorithms.ordered import SLICE_ROWS_SETTING
 from lotatlas.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import AS_IF_LARGE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a time zone with daylight saving, which no result may depend on."""
     options = {
+        "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/Santiago",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[4]", options)
+    session = build_session("local[8]", options)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
@@ -49,11 +49,5 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths of large ones: cut groups, shuffled joins and several partitions."""
-    options = {
-        SLICE_ROWS_SETTING: "3",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, options):
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -10,11 +10,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from lotatlas.algorithms.ordered import SLICE_ROWS_SETTING
 from lotatlas.duckdb_sql import statement
 from lotatlas.sources import tables
 from lotatlas.sources.store import Store
 
 TABLES = {table.name: table for table in vars(tables).values() if isinstance(table, tables.Table)}
+# Makes small tables take the paths of large ones: cut groups, shuffled joins and several partitions.
+AS_IF_LARGE = {
+    SLICE_ROWS_SETTING: "3",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

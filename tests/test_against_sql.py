@@ -1,34 +1,69 @@
 """Every query that is also stated in SQL gives the rows, columns and types that DuckDB does."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from lotatlas.duckdb_sql import has_statement
 from lotatlas.registry import all_queries
-from tests.support import assert_matches_sql, executed_plan
+from tests.support import AS_IF_LARGE, assert_matches_sql, executed_plan, settings
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if has_statement(name)]
 
 
+def side_by_side(request, check):
+    """Run `check` for the name of every selected test that uses the calling fixture, and keep the outcomes.
+
+    On small tables a query mostly waits for Spark's scheduler, so several at once take a fraction of the time.
+    """
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_samples(request, spark, sample_dir):
+    def check(name):
+        result = QUERIES[name](spark, sample_dir)
+        assert_matches_sql(result, sample_dir, name)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", executed_plan(result))
+
+    return side_by_side(request, check)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_dir):
+    def check(name):
+        assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, name)
+
+    with settings(spark, AS_IF_LARGE):
+        return side_by_side(request, check)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dir):
+    def check(name):
+        result = QUERIES[name](spark, empty_dir)
+        if name in STATED:
+            assert_matches_sql(result, empty_dir, name)
+        else:
+            assert len(result.collect()) == (13 if name == "replay_weekly_detail_runs" else 0)
+
+    return side_by_side(request, check)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_dir, name):
-    result = QUERIES[name](spark, sample_dir)
-    assert_matches_sql(result, sample_dir, name)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", executed_plan(result))
+def test_on_sample_tables(on_samples, name):
+    on_samples[name].result()
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, name)
+def test_on_awkward_tables(on_awkward, name):
+    on_awkward[name].result()
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in STATED:
-        assert_matches_sql(result, empty_dir, name)
-    else:
-        assert len(result.collect()) == (13 if name == "replay_weekly_detail_runs" else 0)
+def test_on_empty_tables(on_empty, name):
+    on_empty[name].result()
