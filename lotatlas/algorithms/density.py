@@ -47,7 +47,7 @@ def _may_touch(reach: float) -> Column:
 
 
 def _adjacent_cells(spots: DataFrame, reach: float) -> DataFrame:
-    """The pairs of cells (`a`, `b`) that may hold neighbours, both ways round. A cell has at most 125."""
+    """The pairs of cells (`a`, `b`) that may hold neighbours, in both orders. A cell has at most 125."""
     cells = _boxes(spots, "cell")
     point, span = F.col("box.point"), 3 * reach / math.sqrt(3)
     homes = cells.select(F.col("box").alias("b"), _packed(cube_of(point, 2 * span)).alias("block"))

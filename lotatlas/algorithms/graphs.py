@@ -65,7 +65,7 @@ def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
     return roots.withColumn("parent", F.array_min(by_rank)["root"])
 
 
-def _contract(parents: DataFrame) -> DataFrame:
+def _remaining_edges(parents: DataFrame) -> DataFrame:
     """The edges that remain once every node is merged into its parent."""
     links = parents.select(F.explode("roots").alias("node"), F.col("parent").alias("src")).distinct()
     edges = look_up(links, parents.select("node", F.col("parent").alias("dst")), ["node"], "inner")
@@ -81,7 +81,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     passes = [stage(_choose_parents(edges.select("src", "dst"), seed=0), "components")]
     while not passes[-1].where(F.size("roots") > 1).isEmpty():
-        passes.append(stage(_choose_parents(_contract(passes[-1]), seed=len(passes)), "components"))
+        passes.append(stage(_choose_parents(_remaining_edges(passes[-1]), seed=len(passes)), "components"))
 
     labels = passes.pop().select("node", F.col("parent").alias("component"))
     for parents in reversed(passes):

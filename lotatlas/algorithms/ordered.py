@@ -131,14 +131,14 @@ class Slices:
     def number(self, rows: DataFrame) -> DataFrame:
         """`rows` with `_slice`: in a cut group how many slices start at or before the row, and otherwise 0."""
         rows = rows.withColumns({"_place": self._place, "_slice": F.lit(0)})
+        level_type = ArrayType(rows.schema["_place"].dataType)
         # The first slice starts at a place of nulls, which precedes every row.
-        starts = F.lit(f"[{','.join(['{}', *self.cuts])}]")
-        starts = F.from_json(starts, ArrayType(rows.schema["_place"].dataType), _JSON_OPTIONS)
-        # A binary search, with one projection per step so that it is compiled with the rest of the stage.
-        for bit in reversed(range((len(self.cuts) + 1).bit_length())):
-            further = F.col("_slice") + (1 << bit)
-            is_reached = F.get(starts, further - 1) <= F.col("_place")
-            rows = rows.withColumn("_slice", F.when(is_reached, further).otherwise(F.col("_slice")))
+        starts = ["{}", *self.cuts]
+        # A binary search that finds one bit per projection, so that it is compiled with the rest of the stage.
+        for bit in reversed(range(len(starts).bit_length())):
+            level = F.lit(f"[{','.join(starts[2**bit - 1 :: 2 ** (bit + 1)])}]")
+            start = F.get(F.from_json(level, level_type, _JSON_OPTIONS), F.col("_slice"))
+            rows = rows.withColumn("_slice", F.col("_slice") * 2 + F.when(start <= F.col("_place"), 1).otherwise(0))
         return rows.withColumn("_slice", F.when(self.is_cut, F.col("_slice")).otherwise(0)).drop("_place")
 
 

@@ -14,7 +14,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotatlas.algorithms.keyed import first_per_key, look_up, shuffled
@@ -67,7 +67,11 @@ def _add_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _small_buckets(signed: DataFrame) -> DataFrame:
-    """The texts in their final buckets, of which only those with texts of both sides are kept."""
+    """The texts in buckets of about _BUCKET_SIZE known ones at most. Buckets that lack either side are left out.
+
+    A crowded bucket is split in two ways: by further hashes, which keeps a text with the few that are especially
+    like it, and into even shards, which serves a text that is equally like them all.
+    """
     bands = signed.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(_BANDS - 1))))
     steps = (F.get("steps", F.col("band") * len(_DEPTHS) + n).alias(f"step_{n}") for n in range(len(_DEPTHS)))
     crowded = bands.select("text_id", "known", *_SKETCH_COLUMNS, F.col("band").alias("bucket"), *steps)
@@ -77,14 +81,11 @@ def _small_buckets(signed: DataFrame) -> DataFrame:
         sizes = entries.groupBy("bucket").agg(F.count_if("known").alias("size"), F.bool_and("known").alias("idle"))
         wanted = sizes.where("size > 0 AND NOT idle").drop("idle")
         sized = stage(look_up(entries, shuffled(wanted), ["bucket"], "inner"), "buckets")
-        settled.append(sized.where(F.col("size") <= _BUCKET_SIZE))
+        shard = F.pmod(F.xxhash64("bucket", "text_id"), F.ceil(F.col("size") / _BUCKET_SIZE))
+        settled.append(sized.withColumn("bucket", F.xxhash64("bucket", shard)))
         crowded = sized.where(F.col("size") > _BUCKET_SIZE)
         if crowded.isEmpty():
             break
-    else:
-        # Texts that agree on every hash of a band are as good as interchangeable, so any shard serves.
-        shard = F.pmod(F.xxhash64("bucket", "text_id"), F.ceil(F.col("size") / _BUCKET_SIZE))
-        settled.append(crowded.withColumn("bucket", F.xxhash64("bucket", shard)))
     return reduce(DataFrame.union, (part.select("bucket", "text_id", "known", *_SKETCH_COLUMNS) for part in settled))
 
 
@@ -104,7 +105,11 @@ def closest_texts(sought: DataFrame, known: DataFrame, threshold: float) -> Data
     pairs = entries.where("NOT known").alias("a").join(entries.where("known").alias("b"), "bucket")
     differing = reduce(add, (F.expr(f"bit_count(a.{name} ^ b.{name})") for name in _SKETCH_COLUMNS))
     estimate = 1 - 2 * differing / (64 * len(_SKETCH_COLUMNS))
-    likely = pairs.where(estimate >= threshold - _SKETCH_SLACK).selectExpr("a.text_id", "b.text_id AS known_id")
+    likely = pairs.select("a.text_id", F.col("b.text_id").alias("known_id"), estimate.alias("estimate"))
+    likely = likely.where(F.col("estimate") >= threshold - _SKETCH_SLACK)
+    # A text has a bounded number of buckets of bounded size, so this window is small.
+    likely = likely.withColumn("lead", F.max("estimate").over(Window.partitionBy("text_id")) - F.col("estimate"))
+    likely = likely.where(F.col("lead") <= _SKETCH_SLACK).select("text_id", "known_id")
 
     own_texts = signed.where("NOT known").select("text_id", "text", "trigrams")
     known_texts = signed.where("known").selectExpr("text_id AS known_id", "text AS known_text", "trigrams AS others")

@@ -23,6 +23,8 @@ from lotatlas.sources.tables import LOT_DETAILS
 from lotatlas.workspace import stage
 
 _WORKLIST_ORDER = ("age", "requested_lot_id")
+# A top-k passes k rows from every task through one. Larger budgets number the hits instead.
+_LARGEST_TOP_K = 10_000
 
 
 def full_worklist(lots: DataFrame) -> DataFrame:
@@ -75,14 +77,18 @@ def enrich_coordinates(documents: DataFrame, geocodes: DataFrame) -> DataFrame:
 def apply_budget(attempts: DataFrame, remaining: int | None) -> DataFrame:
     """Enriched worklist rows, of which only the first `remaining` hits keep their coordinates.
 
-    Misses are free, and a repeated address is charged each time. The admitted hits are a distributed top-k,
-    so the worklist itself is neither sorted nor shuffled. None stands for no limit.
+    Misses are free, and a repeated address is charged each time. Only the last paid hit is looked for, so the
+    worklist itself is neither sorted nor shuffled. None stands for no limit.
     """
     if remaining is None:
         return attempts
+    hits = attempts.where(is_located()).select(*_WORKLIST_ORDER)
+    if remaining <= _LARGEST_TOP_K:
+        paid = hits.orderBy(*_WORKLIST_ORDER).limit(remaining)
+    else:
+        paid = ordered.scan(hits, [], _WORKLIST_ORDER, {"hit": ordered.position()}).where(F.col("hit") <= remaining)
     turn = F.struct(*_WORKLIST_ORDER)
-    hits = attempts.where(is_located()).select(*_WORKLIST_ORDER).orderBy(*_WORKLIST_ORDER)
-    is_paid = turn <= hits.limit(remaining).agg(F.max(turn)).scalar() if remaining > 0 else F.lit(False)
+    is_paid = turn <= paid.agg(F.max(turn)).scalar()
     return attempts.withColumns({name: F.when(is_paid, F.col(name)) for name in ("latitude", "longitude")})
 
 

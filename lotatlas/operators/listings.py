@@ -122,12 +122,9 @@ def winning_values(offers: DataFrame) -> DataFrame:
     return offers.groupBy("id").agg(*(F.max(name).alias(name) for name in _MERGED_COLUMNS))
 
 
-def merge_listings(stored: DataFrame, winners: DataFrame, how: str = "full") -> DataFrame:
-    """`stored` listings overlaid with `winning_values`. A column that no page offered keeps its stored value.
-
-    With `how` 'right', only the listings that `winners` touch are returned.
-    """
-    joined = stored.alias("old").join(winners.alias("new"), "id", how)
+def merge_listings(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """The listings that `winning_values` touch. A column that no page offered keeps its `stored` value."""
+    joined = winners.alias("new").join(stored.alias("old"), "id", "left")
     values = (F.coalesce(f"new.{name}.value", f"old.{name}").alias(name) for name in _MERGED_COLUMNS)
     return joined.select("id", *values)
 

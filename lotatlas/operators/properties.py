@@ -15,7 +15,7 @@ from lotatlas.functions.columns import evaluated_once
 from lotatlas.functions.dates import leading_date
 from lotatlas.functions.geo import is_located
 from lotatlas.functions.text import is_blank, or_null, simplified, squeezed
-from lotatlas.workspace import spread, stage
+from lotatlas.workspace import stage
 
 # The stored keys of an asset that are passed on as they are, and their column names.
 _ASSET_COLUMNS = {
@@ -56,7 +56,7 @@ def split_addresses(details: DataFrame) -> DataFrame:
     A city or district that the text lacks, or whose introducing word is misspelt, is taken from the other
     addresses of the same village, and `completed` says so.
     """
-    rows = _asset_rows(spread(details.select("id", "lot_id", "assets_json")), "alamat")
+    rows = _asset_rows(details, "alamat")
     rows = rows.withColumn("address", F.col("asset.alamat")).where(~is_blank("address"))
     rows = rows.withColumn("normal", normal_address("address")).withColumns(address_parts("normal"))
     parsed = stage(rows.drop("asset", "normal"), "addresses")

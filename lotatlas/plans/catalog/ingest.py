@@ -59,10 +59,10 @@ def merge_runs(store: Store, data_dir: str, runs: DataFrame | None = None) -> di
     reports = catalog.run_reports(scans, read_pages)
 
     store.start_empty(LOTS)
-    merged = upsert(store.read(LOTS), stage(catalog.winning_lots(read_pages), "winners"), LOTS.key)
-    is_consistent = has_unique_keys(merged)
+    winners = catalog.winning_lots(read_pages)
+    is_consistent = has_unique_keys(upsert(store.read(LOTS), winners, LOTS.key))
     if is_consistent:
-        store.replace(LOTS, merged)
+        store.merge(LOTS, winners)
     else:
         log.error("No catalog run was merged: %s.", KEY_CONFLICT)
         reports = reports.withColumns({"records": F.lit(0), "fault": F.coalesce("fault", F.lit(KEY_CONFLICT))})
@@ -91,8 +91,7 @@ def merge_catalog_changes(spark: SparkSession, data_dir: str, store_dir: str | N
     store = Store.for_job(spark, data_dir, store_dir)
     store.start_empty(LOTS)
     stored, feed = store.read(LOTS), read_table(spark, data_dir, CATALOG_FEED)
-    winners = stage(normalize_lots(last_arrivals(feed), ingested_at="seen_at"), "winners")
-    store.replace(LOTS, upsert(stored, winners, LOTS.key))
+    winners = store.merge(LOTS, normalize_lots(last_arrivals(feed), ingested_at="seen_at"))
     changes = store.replace(LOT_CHANGES, lot_changes(stored, winners, feed))
     store.commit("feed")
     return changes

@@ -11,12 +11,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotatlas.algorithms.keyed import upsert
 from lotatlas.operators import details
 from lotatlas.operators.geocoding import MONTHLY_BUDGET, latest_answers, raised_ledger, usage
 from lotatlas.plans.results import log, tally_table
 from lotatlas.sources.responses import detail_documents, geocode_answers
-from lotatlas.sources.store import Store, read_table
+from lotatlas.sources.store import Store, read_bodies, read_table
 from lotatlas.sources.tables import DETAIL_RESPONSES, GEOCODE_LEDGER, GEOCODE_RESPONSES, LOT_DETAILS, LOTS
 from lotatlas.workspace import stage
 
@@ -65,7 +64,7 @@ def attempt_worklist(worklist: DataFrame, data_dir: str, geocode: bool = True) -
     """
     spark = worklist.sparkSession
     responses = details.lookup_details(worklist, read_table(spark, data_dir, DETAIL_RESPONSES))
-    answers = read_table(spark, data_dir, GEOCODE_RESPONSES) if geocode else GEOCODE_RESPONSES.empty(spark)
+    answers = read_bodies(spark, data_dir, GEOCODE_RESPONSES) if geocode else GEOCODE_RESPONSES.empty(spark)
     documents = details.flatten_details(detail_documents(responses))
     return details.enrich_coordinates(documents, latest_answers(geocode_answers(answers)))
 
@@ -92,11 +91,10 @@ def charge_budget(store: Store, attempts: DataFrame, run: DetailRun, used: int)
 def run_details(store: Store, data_dir: str, run: DetailRun) -> dict:
     """Write the merged details and the raised ledger into `store`, uncommitted. Returns the run's tallies."""
     store.start_empty(LOTS, LOT_DETAILS, GEOCODE_LEDGER)
-    stored = store.read(LOT_DETAILS)
-    worklist = run.worklist(store.read(LOTS), stored)
+    worklist = run.worklist(store.read(LOTS), store.read(LOT_DETAILS))
     used = usage(store.read(GEOCODE_LEDGER), run.month)
     saved, tallies = charge_budget(store, attempt_worklist(worklist, data_dir, run.geocode), run, used)
-    store.replace(LOT_DETAILS, upsert(stored, saved, LOT_DETAILS.key))
+    store.merge(LOT_DETAILS, saved)
     return tallies
 
 
@@ -110,6 +108,8 @@ def ingest_details(
     store = Store.for_job(spark, data_dir, store_dir)
     if store.mark(run.name) is None:
         store.commit(run.name, run_details(store, data_dir, run))
+    else:
+        log.info("The detail run at %s is already complete: %s", run.run_at, store.mark(run.name))
     return store.read(LOT_DETAILS)
 
 

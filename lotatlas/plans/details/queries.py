@@ -11,7 +11,7 @@ from lotatlas.operators import details
 from lotatlas.operators.geocoding import MONTHLY_BUDGET, usage
 from lotatlas.plans.details.ingest import END_OF_QUARTER, DetailRun, attempt_worklist
 from lotatlas.sources.responses import detail_documents
-from lotatlas.sources.store import read_table, read_tables
+from lotatlas.sources.store import read_bodies, read_tables
 from lotatlas.sources.tables import DETAIL_RESPONSES, GEOCODE_LEDGER, LOT_DETAILS, LOTS
 from lotatlas.workspace import stage
 
@@ -31,7 +31,7 @@ def refresh_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_detail_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every detail response with its error or its main columns, and the address it would have geocoded."""
-    documents = details.flatten_details(detail_documents(read_table(spark, data_dir, DETAIL_RESPONSES)))
+    documents = details.flatten_details(detail_documents(read_bodies(spark, data_dir, DETAIL_RESPONSES)))
     return without_copies(documents, "response_id").select(
         *("response_id", "requested_lot_id", "error", "id", "lot_id", "lot_code"),
         *("seller_org", "seller_province", "organizer_office", "view_count", "assets_json", "address"),

@@ -13,13 +13,13 @@ from lotatlas.operators.geocoding import raised_ledger, usage
 from lotatlas.plans.details.ingest import END_OF_QUARTER, DetailRun, attempt_worklist
 from lotatlas.sources.payloads import ORGANIZER_COLUMNS, SELLER_COLUMNS
 from lotatlas.sources.responses import detail_documents
-from lotatlas.sources.store import read_table, read_tables
+from lotatlas.sources.store import read_bodies, read_table, read_tables
 from lotatlas.sources.tables import DETAIL_RESPONSES, GEOCODE_LEDGER, LOT_DETAILS, LOTS
 from lotatlas.workspace import stage
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    documents = details.flatten_details(detail_documents(read_table(spark, data_dir, DETAIL_RESPONSES)))
+    documents = details.flatten_details(detail_documents(read_bodies(spark, data_dir, DETAIL_RESPONSES)))
     return without_copies(documents.where(F.col("error").isNull()), "response_id")
 
 

@@ -10,13 +10,13 @@ from lotatlas.operators.properties import similar_addresses
 from lotatlas.operators.sketches import frequent_values
 from lotatlas.plans.results import publish, report
 from lotatlas.sources.responses import geocode_answers
-from lotatlas.sources.store import Store, read_table, read_tables
+from lotatlas.sources.store import Store, read_bodies, read_table, read_tables
 from lotatlas.sources.tables import GEOCODE_RESPONSES, LOT_DETAILS, LOTS
 from lotatlas.workspace import stage
 
 
 def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return geocode_answers(read_table(spark, data_dir, GEOCODE_RESPONSES))
+    return geocode_answers(read_bodies(spark, data_dir, GEOCODE_RESPONSES))
 
 
 def geocode_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,7 +30,7 @@ def backfill_coordinates(spark: SparkSession, data_dir: str, store_dir: str | No
     details = store.read(LOT_DETAILS)
     reusable = geocoding.reusable_coordinates(details, store.read(LOTS), _answers(spark, data_dir))
     filled = geocoding.backfilled(details, stage(reusable, "reusable"))
-    store.replace(LOT_DETAILS, filled)
+    store.merge(LOT_DETAILS, filled.where("found IS NOT NULL"))
     store.commit("backfill")
     return filled.select("id", "lot_id", "latitude", "longitude", "source")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotatlas.operators import history, sketches
 from lotatlas.plans.results import publish
 from lotatlas.sources.responses import good_documents
-from lotatlas.sources.store import read_table, read_tables
+from lotatlas.sources.store import read_bodies, read_table, read_tables
 from lotatlas.sources.tables import CATALOG_FEED, DETAIL_RESPONSES, LOTS
 
 FIRST_MONDAY = date(2026, 4, 6)
@@ -39,13 +39,13 @@ def vanished_lots(spark: SparkSession, data_dir: str, min_days: int = 21) -> Dat
 
 def catalog_detail_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each detail document agreed with the catalog on price and status when it was fetched."""
-    responses, feed = read_tables(spark, data_dir, DETAIL_RESPONSES, CATALOG_FEED)
-    return history.compare_with_catalog(good_documents(responses), feed)
+    documents = good_documents(read_bodies(spark, data_dir, DETAIL_RESPONSES))
+    return history.compare_with_catalog(documents, read_table(spark, data_dir, CATALOG_FEED))
 
 
 def trending_lots(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """The `limit` lots of each office whose page views grow fastest between fetches."""
-    return history.fastest_growing(good_documents(read_table(spark, data_dir, DETAIL_RESPONSES)), limit)
+    return history.fastest_growing(good_documents(read_bodies(spark, data_dir, DETAIL_RESPONSES)), limit)
 
 
 def office_trailing_prices(spark: SparkSession, data_dir: str, window_hours: int = 168) -> DataFrame:

@@ -8,11 +8,15 @@ from lotatlas.models.links import link_listings, link_quality
 from lotatlas.operators import crawl, listings
 from lotatlas.plans.results import publish, report
 from lotatlas.sources.pages import DEFAULT_LAYOUT, SiteLayout, detail_page_texts, list_page_hrefs
-from lotatlas.sources.store import Store, read_table, read_tables
+from lotatlas.sources.store import Store, read_bodies, read_table, read_tables
 from lotatlas.sources.tables import CRAWL_PAGES, LISTINGS, LOT_DETAILS, LOTS, REJECTED_PAGES
 from lotatlas.workspace import stage
 
 
+def _page_texts(spark: SparkSession, data_dir: str, layout: SiteLayout) -> DataFrame:
+    return detail_page_texts(read_bodies(spark, data_dir, CRAWL_PAGES), layout)
+
+
 def ingest_listings(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, layout: SiteLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
@@ -23,35 +27,34 @@ def ingest_listings(
     """
     store = Store.for_job(spark, data_dir, store_dir)
     store.start_empty(LISTINGS)
-    texts = detail_page_texts(read_table(spark, data_dir, CRAWL_PAGES), layout)
+    texts = _page_texts(spark, data_dir, layout)
     pages = stage(listings.page_listings(texts, layout), "pages")
     winners = listings.winning_values(listings.offered_values(pages))
     store.replace(REJECTED_PAGES, listings.rejected_pages(pages))
-    merged = store.replace(LISTINGS, listings.merge_listings(store.read(LISTINGS), winners))
+    store.merge(LISTINGS, listings.merge_listings(store.read(LISTINGS), winners))
     store.commit("listings")
-    return merged
+    return store.read(LISTINGS)
 
 
 def listing_rejects(spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
     """The detail pages that cannot become listings, and why. A surge means that the site has changed."""
-    texts = detail_page_texts(read_table(spark, data_dir, CRAWL_PAGES), layout)
+    texts = _page_texts(spark, data_dir, layout)
     return listings.rejected_pages(listings.page_listings(texts, layout))
 
 
 def extract_listing_attributes(spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
     """The label and value tables of all detail pages as rows, with money, dates and times cleaned."""
-    return listings.attribute_rows(detail_page_texts(read_table(spark, data_dir, CRAWL_PAGES), layout), layout)
+    return listings.attribute_rows(_page_texts(spark, data_dir, layout), layout)
 
 
 def listing_price_changes(spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
     """The recrawled pages on which a listing's price had changed."""
-    pages, stored = read_tables(spark, data_dir, CRAWL_PAGES, LISTINGS)
-    return listings.price_changes(detail_page_texts(pages, layout), stored, layout)
+    return listings.price_changes(_page_texts(spark, data_dir, layout), read_table(spark, data_dir, LISTINGS), layout)
 
 
 def extract_index_links(spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
     """The product links and the next-page link of every list page, as absolute URLs."""
-    return crawl.page_links(list_page_hrefs(read_table(spark, data_dir, CRAWL_PAGES), layout))
+    return crawl.page_links(list_page_hrefs(read_bodies(spark, data_dir, CRAWL_PAGES), layout))
 
 
 def crawl_frontier(
@@ -59,14 +62,14 @@ def crawl_frontier(
 ) -> DataFrame:
     """Write and return the fetcher's next work: the on-site links that no crawl has fetched."""
     pages = read_table(spark, data_dir, CRAWL_PAGES)
-    frontier = crawl.link_frontier(crawl.page_links(list_page_hrefs(pages, layout)), pages, layout.domain)
+    frontier = crawl.link_frontier(extract_index_links(spark, data_dir, layout), pages, layout.domain)
     return publish(frontier, output_dir, "crawl_frontier")
 
 
 def crawl_reach(spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
     """How many links from a start page each fetched url lies. A url that no path reaches has no depth."""
     pages = read_table(spark, data_dir, CRAWL_PAGES)
-    return crawl.page_depths(crawl.page_links(list_page_hrefs(pages, layout)), pages)
+    return crawl.page_depths(extract_index_links(spark, data_dir, layout), pages)
 
 
 def reconcile_listings(spark: SparkSession, data_dir: str) -> DataFrame:

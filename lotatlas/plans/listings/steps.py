@@ -9,12 +9,12 @@ from lotatlas.functions.money import without_currency
 from lotatlas.operators import listings
 from lotatlas.plans.listings.queries import extract_listing_attributes
 from lotatlas.sources.pages import DEFAULT_LAYOUT, SiteLayout, detail_page_texts
-from lotatlas.sources.store import read_table
+from lotatlas.sources.store import read_bodies, read_table
 from lotatlas.sources.tables import CRAWL_PAGES
 
 
 def _texts(spark: SparkSession, data_dir: str, layout: SiteLayout) -> DataFrame:
-    return detail_page_texts(read_table(spark, data_dir, CRAWL_PAGES), layout)
+    return detail_page_texts(read_bodies(spark, data_dir, CRAWL_PAGES), layout)
 
 
 def key_by_url(spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:

@@ -12,7 +12,7 @@ from lotatlas.plans.results import publish, report
 from lotatlas.sources import payloads, tables
 from lotatlas.sources.responses import bad_responses
 from lotatlas.sources.snapshot import open_snapshot
-from lotatlas.sources.store import Store, read_tables
+from lotatlas.sources.store import Store, read_bodies, read_tables
 from lotatlas.sources.tables import LOT_DETAILS, LOTS
 
 _ARCHIVES = {
@@ -48,9 +48,8 @@ def office_map_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set aside the unusable responses of all four archives with their bodies, and return them with the reason."""
-    source = Store(spark, data_dir)
     bad = (
-        bad_responses(source.read(table), shape).withColumn("source", F.lit(name))
+        bad_responses(read_bodies(spark, data_dir, table), shape).withColumn("source", F.lit(name))
         for name, (table, shape) in _ARCHIVES.items()
     )
     quarantine = publish(reduce(DataFrame.union, bad), output_dir, "quarantine")

@@ -17,7 +17,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from lotatlas.sources.markup import Element, attributes, finder, selector_steps
-from lotatlas.workspace import spread
 
 # The labels in the table of a detail page, and the listing columns that they fill.
 LABELS = {
@@ -67,7 +66,7 @@ def _extract(pages: DataFrame, selectors: list[str], pick: Callable[..., tuple],
             yield pa.RecordBatch.from_arrays([*rest.columns, *added], [*rest.schema.names, *picked.names])
 
     schema = StructType([*pages.drop("html").schema, *from_arrow_schema(picked)])
-    return spread(pages).mapInArrow(extract, schema)
+    return pages.mapInArrow(extract, schema)
 
 
 def _pick_links(pieces: list[str], products: list[Element], following: list[Element]) -> tuple:

@@ -16,7 +16,6 @@ from lotatlas.algorithms.keyed import without_copies
 from lotatlas.functions.json_text import is_json
 from lotatlas.sources import payloads
 from lotatlas.sources.tables import CATALOG_FEED
-from lotatlas.workspace import spread
 
 # Of several responses to one request, the one that is greatest in these columns counts.
 RECENCY = ("fetched_at", "response_id")
@@ -38,7 +37,7 @@ def has_failed() -> Column:
 
 
 def _decode_answered(responses: DataFrame, shape: dict, paths: Mapping[str, str]) -> DataFrame:
-    decoded = payloads.decode(spread(responses), F.when(~has_failed(), F.col("body")), shape, paths)
+    decoded = payloads.decode(responses, F.when(~has_failed(), F.col("body")), shape, paths)
     return decoded.withColumn("error", F.when(has_failed(), "failed").when(F.col("fault").isNotNull(), "invalid"))
 
 
@@ -79,7 +78,7 @@ def geocode_answers(responses: DataFrame) -> DataFrame:
     The geocoder reports its state in the body, so the HTTP status plays no part.
     """
     paths = {"status": "status", "locations": "results.geometry.location"}
-    decoded = payloads.decode(spread(responses), F.col("body"), payloads.GEOCODE_ANSWER, paths)
+    decoded = payloads.decode(responses, F.col("body"), payloads.GEOCODE_ANSWER, paths)
     located = decoded.withColumn("location", F.when(F.col("status") == "OK", F.get("locations", 0)))
     outcome = F.when(F.col("location").isNotNull(), "hit").when(F.col("fault").isNull(), "miss").otherwise("invalid")
     answer = {"outcome": outcome, "latitude": F.col("location.lat"), "longitude": F.col("location.lng")}

@@ -21,15 +21,16 @@ def write_snapshot(lots: DataFrame, details: DataFrame, folder: str) -> list[str
     """Publish both tables in `folder` and return the names of those written; empty details are skipped.
 
     The files go to new subfolders and become visible together, so a reader sees either the earlier export
-    or this one, and never a mix.
+    or this one, and never a mix. Each file is sorted by the columns that searches filter on, which takes no shuffle
+    and lets Parquet's statistics skip most of it.
     """
     target = Store(lots.sparkSession, folder)
-    target.replace(LOTS, lots)
+    target.replace(LOTS, lots.sortWithinPartitions("reserve_price"))
     written = [LOTS.name]
     if details.isEmpty():
         target.clear(LOT_DETAILS)
     else:
-        target.replace(LOT_DETAILS, details)
+        target.replace(LOT_DETAILS, details.sortWithinPartitions("seller_province", "seller_city"))
         written.append(LOT_DETAILS.name)
     target.commit("export", written)
     return written

@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from lotatlas.algorithms.keyed import upsert
 from lotatlas.sources.files import Files
 from lotatlas.sources.tables import Table
-from lotatlas.workspace import fresh_folder
+from lotatlas.workspace import fresh_folder, spread
 
-# After this many upserts or appends a table is written whole again, which bounds the work left to its readers.
+# A table's folders are combined when it has this many upserts or appends, which bounds the work of its readers.
 MAX_UPSERTS = 16
 MAX_APPENDS = 256
+# A table is written whole again only once its upserts amount to this share of its rows.
+REWRITE_SHARE = 0.1
 
 
 class Store:
@@ -54,16 +56,9 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """`table` in its declared schema. Columns that older files lack are null."""
-        entry = self._state["tables"].get(table.name, {"base": None, "upserts": []})
-        if entry["base"] is not None:
-            rows = self._scan(table, entry["base"])
-        elif self._seed:
-            rows = self._seed.read(table)
-        else:
-            rows = self.spark.read.schema(table.schema).parquet(table.path_in(self.folder))
-        if entry["upserts"]:
-            return upsert(rows, self._newest_upserts(table, entry["upserts"]), table.key)
-        return rows
+        if self._state["tables"].get(table.name, {}).get("upserts"):
+            return upsert(self._base(table), self._changes(table), table.key)
+        return self._base(table)
 
     def start_empty(self, *tables: Table) -> None:
         """Let those of `tables` that do not exist yet read as empty."""
@@ -93,9 +88,15 @@ class Store:
         if entry["base"] == []:
             return self.replace(table, rows)
         if len(entry["upserts"]) >= MAX_UPSERTS:
-            self.replace(table, self.read(table))
+            self._compact(table)
         return self._add(table, rows, "upserts")
 
+    def merge(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Like `upsert`, for jobs that run seldom: it also leaves `table` as cheap to read as is worthwhile."""
+        written = self.upsert(table, rows)
+        self._compact(table)
+        return written
+
     def mark(self, job: str) -> Any:
         """What `job` noted with its last commit, or None if it never committed."""
         return self._state["marks"].get(job)
@@ -119,9 +120,27 @@ class Store:
             return table.empty(self.spark)
         return self.spark.read.schema(table.schema).parquet(*(f"{self.folder}/{part}" for part in parts))
 
-    def _newest_upserts(self, table: Table, parts: list[str]) -> DataFrame:
+    def _compact(self, table: Table) -> None:
+        parts = self._state["tables"][table.name]["upserts"]
+        changes = self._changes(table)
+        if parts and changes.count() >= REWRITE_SHARE * self._base(table).count():
+            self.replace(table, self.read(table))
+        elif len(parts) > 1:
+            parts.clear()
+            self._add(table, changes, "upserts")
+
+    def _base(self, table: Table) -> DataFrame:
+        parts = self._state["tables"].get(table.name, {}).get("base")
+        if parts is not None:
+            return self._scan(table, parts)
+        if self._seed:
+            return self._seed.read(table)
+        return self.spark.read.schema(table.schema).parquet(table.path_in(self.folder))
+
+    def _changes(self, table: Table) -> DataFrame:
         """Per key, the rows of the last upsert that holds it."""
-        if len(parts) == 1:
+        parts = self._state["tables"][table.name]["upserts"]
+        if len(parts) <= 1:
             return self._scan(table, parts)
         write_number = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "-", 1)
         rows = self._scan(table, parts).withColumn("_part", write_number.cast("bigint"))
@@ -138,3 +157,8 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Open one table in a plain data folder, a store or a snapshot."""
     return Store(spark, data_dir).read(table)
+
+
+def read_bodies(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Open a landed table whose rows are about to be parsed, so that even a single file keeps every core busy."""
+    return spread(read_table(spark, data_dir, table))

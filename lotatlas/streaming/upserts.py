@@ -12,7 +12,7 @@ from lotatlas.operators.lots import normalize_lots
 from lotatlas.plans.results import log
 from lotatlas.sources.pages import DEFAULT_LAYOUT, SiteLayout, detail_page_texts
 from lotatlas.sources.responses import RECENCY, detail_documents, geocode_answers
-from lotatlas.sources.store import read_table
+from lotatlas.sources.store import read_bodies
 from lotatlas.sources.tables import (
     CATALOG_FEED,
     CRAWL_PAGES,
@@ -56,7 +56,7 @@ def stream_detail_upserts(spark: SparkSession, data_dir: str, store_dir: str | N
     responses are listed in `bad_documents`.
     """
     job = StreamJob("details", spark, data_dir, store_dir, **pacing)
-    geocodes = stage(latest_answers(geocode_answers(read_table(spark, data_dir, GEOCODE_RESPONSES))), "geocodes")
+    geocodes = stage(latest_answers(geocode_answers(read_bodies(spark, data_dir, GEOCODE_RESPONSES))), "geocodes")
     documents = flatten_details(detail_documents(job.read_bodies(DETAIL_RESPONSES)))
     # A bad response has no document id, and stays a group of its own.
     identity = documents.groupBy("id", F.when(F.col("id").isNull(), F.col("response_id")))
@@ -88,7 +88,7 @@ def stream_listing_upserts(
         offers = listings.offered_values(pages)
         earlier = store.read(LISTING_SOURCES).join(offers.select("id").distinct(), "id", "left_semi")
         winners = store.upsert(LISTING_SOURCES, listings.winning_values(offers.unionByName(earlier)))
-        store.upsert(LISTINGS, listings.merge_listings(store.read(LISTINGS), winners, "right"))
+        store.upsert(LISTINGS, listings.merge_listings(store.read(LISTINGS), winners))
         store.upsert(REJECTED_PAGES, listings.rejected_pages(pages))
 
     job.run(job.read_bodies(CRAWL_PAGES), apply, LISTINGS, LISTING_SOURCES, REJECTED_PAGES)

@@ -87,20 +87,23 @@ def test_similar_addresses(spark, large_dir):
     assert_close_to_best(found, {address for address, _ in places} - known.keys(), known)
 
 
-def test_matches_survive_the_splitting_of_crowded_buckets(spark, monkeypatch):
-    monkeypatch.setattr(similarity, "_BUCKET_SIZE", 8)
+@pytest.mark.parametrize(("street_count", "houses"), [(200, 15), (1, 3000)])
+def test_matches_survive_the_splitting_of_crowded_buckets(spark, monkeypatch, street_count, houses):
+    """All addresses lie in one village. Each sought one is a known one with two letters missing."""
+    monkeypatch.setattr(similarity, "_BUCKET_SIZE", 16)
     dice = random.Random(0)
-    streets = ["".join(dice.choices("abdeikmnorstu", k=8)) for _ in range(200)]
+
+    def misspelt(text):
+        lost = dice.sample([index for index, letter in enumerate(text) if letter.isalpha()], 2)
+        return " ".join("".join(letter for index, letter in enumerate(text) if index not in lost).split())
+
+    streets = ["".join(dice.choices("abdeikmnorstu", k=8)) for _ in range(street_count)]
     known = [
         f"jl {street} no {number} rt 0{number % 7} kel sukamaju kec cibiru kota bandara"
         for street in streets
-        for number in range(15)
-    ]
-    sought = [
-        text[:cut] + text[cut + 1 :]
-        for text in dice.sample(known, 150)
-        if text[cut := dice.randrange(len(text))].isalpha()
+        for number in range(houses)
     ]
+    sought = [misspelt(text) for text in dice.sample(known, 200)]
     frames = (spark.createDataFrame(pa.table({"text": texts})) for texts in (sought, known))
     found = {row.text: (row.known_text, row.similarity) for row in similarity.closest_texts(*frames, 0.7).collect()}
     assert_close_to_best(found, set(sought), known)

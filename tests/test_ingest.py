@@ -12,6 +12,7 @@ from lotatlas.plans.catalog.queries import catalog_run_reports
 from lotatlas.plans.details.ingest import END_OF_QUARTER, ingest_details, refresh_all_details
 from lotatlas.plans.details.queries import detail_worklist_outcomes
 from lotatlas.plans.details.replay import replay_weekly_detail_runs
+from lotatlas.plans.geocoding.queries import backfill_coordinates
 from lotatlas.plans.store.ingest import export_snapshot, ingest_full, upgrade_store
 from lotatlas.sources.snapshot import open_snapshot
 from lotatlas.sources.store import Store
@@ -105,6 +106,18 @@ def test_only_hits_use_up_the_budget(spark, tight_budget):
     assert [row.used_before for row in outcomes] == [998, 999, 999, 999, 1000, 1000, 1000]
 
 
+def test_a_budget_too_large_for_a_top_k_pays_for_the_same_hits(spark, tight_budget, monkeypatch):
+    monkeypatch.setattr("lotatlas.operators.details._LARGEST_TOP_K", 1)
+    assert located_lots(ingest_details(spark, tight_budget)) == ["a", "d"]
+
+
+def test_a_backfill_changes_only_coordinates(spark, awkward_dir, tmp_path):
+    filled = by_key(backfill_coordinates(spark, awkward_dir, tmp_path).drop("source"), "id")
+    expected = [row | filled[row["id"]] for row in stored_rows(awkward_dir, "lot_details")]
+    assert_same_rows(rows_of(Store(spark, tmp_path).read(LOT_DETAILS)), expected)
+    assert_same_rows(rows_of(Store(spark, tmp_path).read(GEOCODE_LEDGER)), stored_rows(awkward_dir, "geocode_ledger"))
+
+
 def test_a_stopped_run_leaves_nothing_and_a_repeated_one_charges_nothing(spark, tight_budget, tmp_path):
     store, run = tmp_path / "store", replace(END_OF_QUARTER, budget=2000)
     with stopping(before_commit=1), pytest.raises(Stopped):

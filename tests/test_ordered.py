@@ -57,6 +57,15 @@ def test_hot_groups_are_cut_and_small_ones_are_not(spark):
     assert {size["_slice"] for size in sizes if size["key"] not in (None, "hot")} == {0}
 
 
+def test_thousands_of_slices_follow_the_order(spark):
+    rows = spark.range(200_000)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        slices = ordered.Slices(rows, [], ["id"])
+    numbers = slices.number(rows).toArrow()["_slice"].to_numpy()
+    assert len(slices.cuts) > 7000
+    assert set(np.diff(numbers)) == {0, 1} and numbers[-1] == len(slices.cuts) + 1
+
+
 def test_hot_copies_are_noticed(spark):
     rows = spark.range(30_000).selectExpr("greatest(id, 10000) AS id")
     assert ordered.Slices(rows, [], ["id"]).has_hot_copies

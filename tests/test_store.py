@@ -43,9 +43,10 @@ def test_a_second_writer_is_refused(spark, tmp_path):
     assert Store(spark, tmp_path).mark("job") == "first"
 
 
-@pytest.mark.parametrize("max_upserts", [2, 16])
-def test_an_upsert_replaces_all_rows_of_its_keys(spark, tmp_path, monkeypatch, max_upserts):
+@pytest.mark.parametrize(("max_upserts", "rewrite_share"), [(3, 0.1), (3, 10), (16, 0.1)])
+def test_an_upsert_replaces_all_rows_of_its_keys(spark, tmp_path, monkeypatch, max_upserts, rewrite_share):
     monkeypatch.setattr(store_module, "MAX_UPSERTS", max_upserts)
+    monkeypatch.setattr(store_module, "REWRITE_SHARE", rewrite_share)
     store = Store(spark, tmp_path)
     store.replace(NOTES, notes(spark, ("kept", 0), ("a", 0), ("b", 0)))
     store.upsert(NOTES, notes(spark, ("b", 1), ("b", 2)))
@@ -54,6 +55,26 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, tmp_path, monkeypatch, m
     assert contents(store) == [("a", 9), ("b", 1), ("b", 2), ("kept", 0)]
 
 
+def test_a_small_merge_leaves_the_large_table_in_place(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    everything = spark.range(100).selectExpr("string(id) AS topic", "id AS number")
+    first_files = set(store.replace(NOTES, everything).inputFiles())
+    store.merge(NOTES, notes(spark, ("0", -1)))
+    assert contents(store)[0] == ("0", -1)
+    assert first_files < set(store.read(NOTES).inputFiles())
+    store.merge(NOTES, everything.where("number >= 50"))
+    assert (contents(store)[0], len(contents(store))) == (("0", -1), 100)
+    assert first_files.isdisjoint(store.read(NOTES).inputFiles())
+
+
+def test_appends_are_combined_without_loss(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_APPENDS", 2)
+    store = Store(spark, tmp_path)
+    for number in range(4):
+        store.append(NOTES, notes(spark, ("a", number)))
+    assert contents(store) == [("a", number) for number in range(4)]
+
+
 def test_a_store_reads_through_to_its_seed_and_never_writes_there(spark, tmp_path):
     seed = write_tables(tmp_path / "seed", lots=[rows.lot("a")])
     files = sorted((tmp_path / "seed").rglob("*"))
