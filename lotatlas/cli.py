@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotatlas.operators.catalog import DEFAULT_CATEGORIES
 from lotatlas.operators.geocoding import MONTHLY_BUDGET
 from lotatlas.operators.search import Search
-from lotatlas.plans.catalog.ingest import ingest_catalog, single_run
+from lotatlas.plans.catalog.ingest import RUN_REPORTS, ingest_catalog, single_run
 from lotatlas.plans.catalog.queries import list_provinces, lot_key_conflicts
 from lotatlas.plans.details.ingest import DetailRun, ingest_details
 from lotatlas.plans.details.replay import replay_weekly_detail_runs
@@ -66,8 +66,10 @@ def provinces(spark: SparkSession, options: Options) -> None:
 def catalog(spark: SparkSession, options: Options) -> int:
     """Merge the landed pages of catalog runs into the lots."""
     ingest_catalog(spark, options.data, options.store, _chosen_runs(spark, options))
+    store = Store(spark, options.store)
+    _show(store.read(RUN_REPORTS).orderBy("run_id", ascending=False), options)
     _show_stats(spark, options)
-    return 0 if Store(spark, options.store).mark("catalog")["merged"] else KEY_CONFLICT_STATUS
+    return 0 if store.mark("catalog")["merged"] else KEY_CONFLICT_STATUS
 
 
 def check_keys(spark: SparkSession, options: Options) -> int:

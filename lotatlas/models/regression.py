@@ -26,18 +26,22 @@ def indicators(rows: DataFrame, column: str, limit: int) -> list[Column]:
     return [F.col(column).eqNullSafe(row[0]).cast("double") for row in commonest.collect()]
 
 
-def fit_linear(rows: DataFrame, features: Sequence[Column], label: Column, binary: bool = False) -> Column:
+def fit_linear(
+    rows: DataFrame, features: Sequence[Column], label: Column, binary: bool = False, copies: str | None = None
+) -> Column:
     """Fit a ridge regression of `label` on `features`, logistic if `binary`, and return it as an expression.
 
-    Null features count as 0. With a label that never varies the prediction is a constant.
+    A row counts as often as its column `copies` says, and null features count as 0. With a label that never
+    varies the prediction is a constant.
     """
     features = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
     names = [f"x{index}" for index in range(len(features))]
-    table = rows.select(label.cast("double"), *features).toDF("label", *names)
-    count, low, high = table.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    table = rows.select(label.cast("double"), copies or F.lit(1), *features).toDF("label", "copies", *names)
+    count, low, high = table.selectExpr("coalesce(sum(copies), 0)", "min(label)", "max(label)").first()
     if low == high:
         return F.lit((count * (low or 0) + 1) / (count + 2) if binary else low).cast("double")
-    solver = GeneralizedLinearRegression(family="binomial" if binary else "gaussian", regParam=_RIDGE, tol=0.01)
+    family = "binomial" if binary else "gaussian"
+    solver = GeneralizedLinearRegression(family=family, weightCol="copies", regParam=_RIDGE, maxIter=10, tol=0.01)
     model = solver.fit(VectorAssembler(inputCols=names, outputCol="features").transform(table))
     weights = [round(float(weight), _WEIGHT_DIGITS) for weight in (model.intercept, *model.coefficients)]
     score = sum((feature * weight for feature, weight in zip(features, weights[1:])), F.lit(weights[0]))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotatlas.algorithms.keyed import latest, look_up
+from lotatlas.functions.text import or_null
 from lotatlas.operators.lots import normalize_lots
 from lotatlas.sources.responses import RECENCY, catalog_pages, page_records
 
@@ -83,7 +84,8 @@ def planned_scans(runs: DataFrame, resolved: DataFrame, pages: DataFrame) -> Dat
     A run without inputs scans all provinces at once. A province named several `times` is read that often,
     so only its last `input_position` can decide which record wins.
     """
-    unresolved = F.format_string("province %d (%s): %s", "position", "input", "outcome")
+    outcome = F.concat_ws(" among ", "outcome", or_null("candidates"))
+    unresolved = F.format_string("province %d (%s): %s", "position", "input", outcome)
     named = resolved.groupBy(_scan()).agg(
         F.max("position").alias("input_position"),
         F.count("*").alias("times"),

@@ -121,17 +121,17 @@ def store_effects(saved: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
-def explain_outcomes(attempts: DataFrame, used: int, budget: int) -> DataFrame:
+def explain_outcomes(attempts: DataFrame, used: int, remaining: int | None) -> DataFrame:
     """For each enriched worklist row, its position, the budget used before its turn and what becomes of it."""
     narrow = attempts.select(*_WORKLIST_ORDER, "response_id", "error", "address", is_located().alias("hit"))
     measures = {"position": ordered.position(), "earlier_hits": ordered.sum_before(F.col("hit").cast("int"))}
     scanned = ordered.scan(stage(narrow, "attempts"), [], _WORKLIST_ORDER, measures)
-    used_before = F.least("earlier_hits", F.lit(max(budget - used, 0))) + used
+    used_before = F.least("earlier_hits", F.lit(remaining)) + used
     outcome = (
         F.when(F.col("response_id").isNull(), "missing")
         .when(F.col("error").isNotNull(), F.col("error"))
         .when(is_blank("address"), "no_address")
-        .when(used_before >= budget, "over_budget")
+        .when(F.col("earlier_hits") >= F.lit(remaining), "over_budget")
         .when(F.col("hit"), "geocoded")
         .otherwise("miss")
     )

@@ -35,7 +35,7 @@ def resolve_provinces(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """What each province input of each run stands for, judged by that run's latest province response.
 
     An input resolves if exactly one name contains it, ignoring case. An exact match has no priority, so
-    'Ondira' is ambiguous beside 'Kepulauan Ondira'.
+    'Ondira' is ambiguous beside 'Kepulauan Ondira'; `candidates` then lists both.
     """
     lists = province_lists(latest(responses.where(F.col("run_id").isNotNull()), ["run_id"], RECENCY))
     listed = runs.select("run_id", F.col("provinces").alias("inputs")).join(lists, "run_id", "left")
@@ -60,4 +60,5 @@ def resolve_provinces(runs: DataFrame, responses: DataFrame) -> DataFrame:
         outcome.alias("outcome"),
         F.when(is_id, typed).when(matches == 1, F.get("found", 0)["id"]).alias("province_id"),
         matches.cast("bigint").alias("matches"),
+        F.array_join("found.nama", ", ").alias("candidates"),
     )

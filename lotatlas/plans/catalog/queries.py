@@ -10,19 +10,20 @@ from lotatlas.operators.lots import last_arrivals, lot_id_conflicts, stale_recor
 from lotatlas.operators.quality import audit_amounts
 from lotatlas.plans.catalog.ingest import read_runs
 from lotatlas.sources.responses import catalog_pages, page_records
-from lotatlas.sources.store import read_table, read_tables
+from lotatlas.sources.store import read_bodies, read_table, read_tables
 from lotatlas.sources.tables import CATALOG_FEED, CATALOG_RESPONSES, CATALOG_RUNS, LOTS, PROVINCE_RESPONSES
 from lotatlas.workspace import stage
 
 
 def list_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provinces that a catalog run can be limited to, from the newest usable response."""
-    return provinces.newest_provinces(read_table(spark, data_dir, PROVINCE_RESPONSES))
+    return provinces.newest_provinces(read_bodies(spark, data_dir, PROVINCE_RESPONSES))
 
 
 def resolve_province_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The province id for each name typed into a run, or why there is none: unknown, ambiguous or no list."""
-    return provinces.resolve_provinces(*read_tables(spark, data_dir, CATALOG_RUNS, PROVINCE_RESPONSES))
+    runs, responses = read_tables(spark, data_dir, CATALOG_RUNS, PROVINCE_RESPONSES)
+    return provinces.resolve_provinces(runs, responses).drop("candidates")
 
 
 def decode_catalog_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotatlas.algorithms.keyed import look_up
 from lotatlas.operators import details
 from lotatlas.operators.geocoding import MONTHLY_BUDGET, latest_answers, raised_ledger, usage
 from lotatlas.plans.results import log, tally_table
@@ -44,11 +45,6 @@ class DetailRun:
         """The name under which a store remembers this run."""
         return f"details/{'all' if self.refresh_all else 'pending'}/{self.run_at.isoformat()}"
 
-    def worklist(self, lots: DataFrame, stored: DataFrame) -> DataFrame:
-        """The lots that this run works on, given the `stored` details."""
-        everything = details.full_worklist(lots)
-        return everything if self.refresh_all else details.only_pending(everything, stored)
-
     def remaining(self, used: int) -> int | None:
         """The hits that may still be charged after `used`."""
         return None if self.budget is None else max(self.budget - used, 0)
@@ -57,15 +53,24 @@ class DetailRun:
 END_OF_QUARTER = DetailRun(datetime(2026, 6, 30, 23))
 
 
-def attempt_worklist(worklist: DataFrame, data_dir: str, geocode: bool = True) -> DataFrame:
-    """`worklist` with each lot's latest document and the coordinates that it would get without a budget.
+def worklist_documents(store: Store, data_dir: str, run: DetailRun) -> DataFrame:
+    """The worklist of `run` with the latest response for each lot. Only those responses are decoded."""
+    worklist, responses = details.full_worklist(store.read(LOTS)), read_table(store.spark, data_dir, DETAIL_RESPONSES)
+    if not run.refresh_all:
+        # Pending lots are usually few. Once that is known from their staged size, no other body is shuffled.
+        worklist = stage(details.only_pending(worklist, store.read(LOT_DETAILS)), "worklist")
+        responses = look_up(responses, worklist, ["requested_lot_id"], "left_semi")
+    return detail_documents(details.lookup_details(worklist, responses))
 
-    Only the responses that the worklist asks for are decoded.
-    """
-    spark = worklist.sparkSession
-    responses = details.lookup_details(worklist, read_table(spark, data_dir, DETAIL_RESPONSES))
-    answers = read_bodies(spark, data_dir, GEOCODE_RESPONSES) if geocode else GEOCODE_RESPONSES.empty(spark)
-    documents = details.flatten_details(detail_documents(responses))
+
+def attempt_worklist(store: Store, data_dir: str, run: DetailRun) -> DataFrame:
+    """The `worklist_documents` in stored form, with the coordinates that they would get without a budget."""
+    if run.geocode and Store(store.spark, data_dir).has(GEOCODE_RESPONSES):
+        answers = read_bodies(store.spark, data_dir, GEOCODE_RESPONSES)
+    else:
+        log.warning("Without geocoder answers, no document gets coordinates.")
+        answers = GEOCODE_RESPONSES.empty(store.spark)
+    documents = details.flatten_details(worklist_documents(store, data_dir, run))
     return details.enrich_coordinates(documents, latest_answers(geocode_answers(answers)))
 
 
@@ -91,9 +96,8 @@ def charge_budget(store: Store, attempts: DataFrame, run: DetailRun, used: int)
 def run_details(store: Store, data_dir: str, run: DetailRun) -> dict:
     """Write the merged details and the raised ledger into `store`, uncommitted. Returns the run's tallies."""
     store.start_empty(LOTS, LOT_DETAILS, GEOCODE_LEDGER)
-    worklist = run.worklist(store.read(LOTS), store.read(LOT_DETAILS))
     used = usage(store.read(GEOCODE_LEDGER), run.month)
-    saved, tallies = charge_budget(store, attempt_worklist(worklist, data_dir, run.geocode), run, used)
+    saved, tallies = charge_budget(store, attempt_worklist(store, data_dir, run), run, used)
     store.merge(LOT_DETAILS, saved)
     return tallies
 

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotatlas.algorithms.keyed import without_copies
 from lotatlas.functions.text import is_blank
 from lotatlas.operators import details
-from lotatlas.operators.geocoding import MONTHLY_BUDGET, usage
+from lotatlas.operators.geocoding import usage
 from lotatlas.plans.details.ingest import END_OF_QUARTER, DetailRun, attempt_worklist
 from lotatlas.sources.responses import detail_documents
-from lotatlas.sources.store import read_bodies, read_tables
+from lotatlas.sources.store import Store, read_bodies, read_tables
 from lotatlas.sources.tables import DETAIL_RESPONSES, GEOCODE_LEDGER, LOT_DETAILS, LOTS
 from lotatlas.workspace import stage
 
@@ -39,20 +41,18 @@ def decode_detail_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def detail_worklist_outcomes(
-    spark: SparkSession, data_dir: str, month: str = END_OF_QUARTER.month, budget: int = MONTHLY_BUDGET
-) -> DataFrame:
-    """What a detail run in `month` would do with each pending lot, and where the budget would run out."""
-    lots, stored, ledger = read_tables(spark, data_dir, LOTS, LOT_DETAILS, GEOCODE_LEDGER)
-    attempts = attempt_worklist(details.only_pending(details.full_worklist(lots), stored), data_dir)
-    return details.explain_outcomes(attempts, usage(ledger, month), budget)
+def detail_worklist_outcomes(spark: SparkSession, data_dir: str, run: DetailRun = END_OF_QUARTER) -> DataFrame:
+    """What a detail run would do with each lot on its worklist, and where the budget would run out."""
+    store = Store(spark, data_dir)
+    used = usage(store.read(GEOCODE_LEDGER), run.month)
+    return details.explain_outcomes(attempt_worklist(store, data_dir, run), used, run.remaining(used))
 
 
 def detail_run_summary(spark: SparkSession, data_dir: str, run: DetailRun = END_OF_QUARTER) -> DataFrame:
     """The tallies of an incremental and of a full detail run, with the stored coordinates each would erase."""
-    lots, stored, ledger = read_tables(spark, data_dir, LOTS, LOT_DETAILS, GEOCODE_LEDGER)
-    used = usage(ledger, run.month)
-    attempts = attempt_worklist(details.full_worklist(lots), data_dir, run.geocode)
+    store = Store(spark, data_dir)
+    stored, used = store.read(LOT_DETAILS), usage(store.read(GEOCODE_LEDGER), run.month)
+    attempts = attempt_worklist(store, data_dir, replace(run, refresh_all=True))
     attempts = stage(attempts.select("requested_lot_id", "age", "id", "latitude", "longitude"), "attempts")
 
     def preview(mode: str, worklist: DataFrame) -> DataFrame:

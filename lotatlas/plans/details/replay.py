@@ -21,7 +21,7 @@ from lotatlas.operators.geocoding import MONTHLY_BUDGET, usage
 from lotatlas.plans.details.ingest import DetailRun, charge_budget
 from lotatlas.plans.results import tally_table
 from lotatlas.sources.responses import RECENCY, detail_documents, geocode_answers
-from lotatlas.sources.store import Store, read_tables
+from lotatlas.sources.store import Store, read_bodies
 from lotatlas.sources.tables import DETAIL_RESPONSES, GEOCODE_LEDGER, GEOCODE_RESPONSES, LOT_DETAILS, LOTS
 from lotatlas.workspace import stage
 
@@ -51,7 +51,7 @@ def _may_be_pending(lots: DataFrame, stored: DataFrame, documents: DataFrame) ->
 
 def _prospects(store: Store, data_dir: str, runs: list[DetailRun]) -> DataFrame:
     """What each lot that may be pending would get in each span of runs: a document, and `places` by run."""
-    responses, answers = read_tables(store.spark, data_dir, DETAIL_RESPONSES, GEOCODE_RESPONSES)
+    responses, answers = (read_bodies(store.spark, data_dir, table) for table in (DETAIL_RESPONSES, GEOCODE_RESPONSES))
     documents = stage(flatten_details(detail_documents(responses)), "documents")
     worklist = _may_be_pending(store.read(LOTS), store.read(LOT_DETAILS), documents)
     # The bare worklist row stands for the weeks before a lot's first response.

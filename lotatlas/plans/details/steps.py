@@ -10,11 +10,11 @@ from lotatlas.functions.geo import is_located
 from lotatlas.functions.text import is_blank
 from lotatlas.operators import details
 from lotatlas.operators.geocoding import raised_ledger, usage
-from lotatlas.plans.details.ingest import END_OF_QUARTER, DetailRun, attempt_worklist
+from lotatlas.plans.details.ingest import END_OF_QUARTER, DetailRun, attempt_worklist, worklist_documents
 from lotatlas.sources.payloads import ORGANIZER_COLUMNS, SELLER_COLUMNS
 from lotatlas.sources.responses import detail_documents
-from lotatlas.sources.store import read_bodies, read_table, read_tables
-from lotatlas.sources.tables import DETAIL_RESPONSES, GEOCODE_LEDGER, LOT_DETAILS, LOTS
+from lotatlas.sources.store import Store, read_bodies, read_table
+from lotatlas.sources.tables import DETAIL_RESPONSES, GEOCODE_LEDGER
 from lotatlas.workspace import stage
 
 
@@ -23,10 +23,6 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_copies(documents.where(F.col("error").isNull()), "response_id")
 
 
-def _worklist(spark: SparkSession, data_dir: str, run: DetailRun) -> DataFrame:
-    return run.worklist(*read_tables(spark, data_dir, LOTS, LOT_DETAILS))
-
-
 def flatten_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code, views, seller and organizer of every good document, as they would be stored."""
     parties = [*SELLER_COLUMNS.values(), *ORGANIZER_COLUMNS.values()]
@@ -45,20 +41,20 @@ def geocode_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_details(spark: SparkSession, data_dir: str, run: DetailRun = END_OF_QUARTER) -> DataFrame:
     """For each lot on the worklist, the id of its latest document or the error that stands in its place."""
-    responses = details.lookup_details(_worklist(spark, data_dir, run), read_table(spark, data_dir, DETAIL_RESPONSES))
+    documents = worklist_documents(Store(spark, data_dir), data_dir, run)
     error = F.when(F.col("response_id").isNull(), "missing").otherwise(F.col("error"))
-    return detail_documents(responses).select("requested_lot_id", "response_id", "id", error.alias("error"))
+    return documents.select("requested_lot_id", "response_id", "id", error.alias("error"))
 
 
 def enrich_coordinates(spark: SparkSession, data_dir: str, run: DetailRun = END_OF_QUARTER) -> DataFrame:
     """For each lot on the worklist, the coordinates that its document would get if there were no budget."""
-    attempts = attempt_worklist(_worklist(spark, data_dir, run), data_dir, run.geocode)
+    attempts = attempt_worklist(Store(spark, data_dir), data_dir, run)
     return attempts.select("requested_lot_id", "id", "address", "latitude", "longitude")
 
 
 def apply_budget(spark: SparkSession, data_dir: str, run: DetailRun = END_OF_QUARTER) -> DataFrame:
     """For each lot on the worklist, the coordinates that its document gets within the month's budget."""
-    attempts = attempt_worklist(_worklist(spark, data_dir, run), data_dir, run.geocode)
+    attempts = attempt_worklist(Store(spark, data_dir), data_dir, run)
     attempts = stage(attempts.select("age", "requested_lot_id", "id", "latitude", "longitude"), "attempts")
     used = usage(read_table(spark, data_dir, GEOCODE_LEDGER), run.month)
     return details.apply_budget(attempts, run.remaining(used)).drop("age")

@@ -10,8 +10,8 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 from functools import lru_cache
-from html import unescape
-from html.entities import html5
+from html import entities, unescape
+from typing import NamedTuple
 
 _REST_OF_TAG = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>?"""
 _RAW_TEXT = "|".join(rf"{name}(?=[\s/>]).*?(?:</{name}(?=[\s/>])[^>]*+>?|\Z)" for name in ("script", "style"))
@@ -49,7 +49,7 @@ def attributes(tag: str) -> dict[str, str]:
     """The attributes of a start tag with entities decoded. In a value, '&copy=1' is not one."""
 
     def decode(entity: re.Match) -> str:
-        return unescape(entity[0]) if entity[1][0] == "#" else html5.get(entity[1], entity[0])
+        return unescape(entity[0]) if entity[1][0] == "#" else entities.html5.get(entity[1], entity[0])
 
     pairs = reversed(_ATTRIBUTE.findall(tag)[1:])
     return {name.lower(): _ATTRIBUTE_ENTITY.sub(decode, "".join(spellings)) for name, *spellings in pairs}
@@ -75,35 +75,49 @@ def _outline(tag: str, wanted: frozenset[str]) -> str:
     return " ".join([name[1].lower(), *sorted(traits & wanted)])
 
 
+class _Open(NamedTuple):
+    """An element that has not ended yet."""
+
+    name: str
+    open_names: frozenset[str]
+    steps_met: list[int]
+    matches: list[Element]
+    enclosing_matches: list[Element]
+
+
+def _end_elements(stack: list[_Open], name: str) -> None:
+    """End the element, if any, that a tag of this name closes or implies the end of, and all inside it."""
+    ended, boundaries = ({name[1:]}, {"table"}) if name.startswith("/") else _ENDS.get(name, (set(), set()))
+    depth = len(stack) - 1
+    while ended & stack[depth].open_names and stack[depth].name not in ended | boundaries:
+        depth -= 1
+    if stack[depth].name in ended:
+        del stack[depth:]
+
+
 def _match(outlines: Sequence[str], selectors: Sequence[list[frozenset[str]]]) -> list[list[Element]]:
     """The matches of each selector in document order, on a page whose tags have these outlines."""
     found: list[list[Element]] = [[] for _ in selectors]
-    # Per open element: its name, the steps of each selector met so far, the matches it is in, and those it is.
-    stack: list[tuple] = [("", [0] * len(selectors), [], [])]
+    stack = [_Open("", frozenset(), [0] * len(selectors), [], [])]
     for number, outline in enumerate(outlines):
-        name, traits = outline.partition(" ")[0], set(outline.split())
-        ended, boundaries = ({name[1:]}, {"table"}) if name.startswith("/") else _ENDS.get(name, ((), ()))
-        for depth in range(len(stack) - 1, 0, -1) if ended else ():
-            if stack[depth][0] in ended:
-                del stack[depth:]
-            if depth == len(stack) or stack[depth][0] in boundaries:
-                break
+        name, traits, piece = outline.partition(" ")[0], set(outline.split()), 2 * number + 1
+        _end_elements(stack, name)
         if name and not name.startswith("/"):
-            met, around, matches = list(stack[-1][1]), stack[-1][2], []
+            parent, met, matches = stack[-1], list(stack[-1].steps_met), []
             for index, steps in enumerate(selectors):
                 if steps[met[index]] <= traits and met[index] < len(steps) - 1:
                     met[index] += 1
                 elif steps[met[index]] <= traits:
-                    matches.append(Element(2 * number + 1))
+                    matches.append(Element(piece))
                     found[index].append(matches[-1])
-            for outer in around:
+            for outer in parent.enclosing_matches:
                 outer.inside += matches
             if name not in _EMPTY:
-                stack.append((name, met, around + matches, matches))
-        for element in stack[-1][2]:
-            element.texts.append(2 * number + 2)
-        for element in stack[-1][3]:
-            element.own_texts.append(2 * number + 2)
+                stack.append(_Open(name, parent.open_names | {name}, met, matches, parent.enclosing_matches + matches))
+        for element in stack[-1].enclosing_matches:
+            element.texts.append(piece + 1)
+        for element in stack[-1].matches:
+            element.own_texts.append(piece + 1)
     return found
 
 

@@ -74,7 +74,7 @@ def test_a_fault_voids_its_run_and_the_last_read_record_wins(spark, tmp_path):
     assert sorted(map(tuple, Store(spark, tmp_path / "store").read(RUN_REPORTS).collect())) == [
         (1, 3, None),
         (2, 0, "page 2 (all provinces): missing"),
-        (3, 0, "province 1 (riau): ambiguous"),
+        (3, 0, "province 1 (riau): ambiguous among RIAU, KEPULAUAN RIAU"),
     ]
     assert by_key(ingest_catalog(spark, data, tmp_path / "store"), "lot_id") == lots
 
@@ -143,6 +143,12 @@ def test_without_a_geocoder_or_without_a_budget(spark, tight_budget, options, lo
     assert (details.count(), located_lots(details)) == (6, located)
 
 
+def test_a_data_folder_may_lack_the_geocoder_archive(spark, tmp_path):
+    land(tmp_path, "lots", [rows.lot("a")])
+    land(tmp_path, "detail_responses", [rows.detail_response(1, rows.document("a", "Jl. Satu"))])
+    assert [(row.id, row.latitude) for row in ingest_details(spark, str(tmp_path)).collect()] == [("d-a", None)]
+
+
 def test_weekly_runs_equal_the_plain_loop(spark, sample_dir):
     assert_same_rows(rows_of(replay_weekly_detail_runs(spark, sample_dir)), plain.weekly_runs(sample_dir)[0])
 

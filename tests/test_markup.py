@@ -63,7 +63,7 @@ def test_no_text_is_lost_or_fatal(fragments):
     assert "".join(finder([selector_steps(".a")])(html)[0]) == html
 
 
-@pytest.mark.parametrize("fragment", ["<a ", '<a b="', "<!--", "<script>", "<", "<a b='c"])
+@pytest.mark.parametrize("fragment", ["<a ", '<a b="', "<!--", "<script>", "<", "<a b='c", "<div>", "<b></i>"])
 def test_unfinished_markup_takes_linear_time(fragment):
     started = time.perf_counter()
     texts(".a", fragment * 50_000)
