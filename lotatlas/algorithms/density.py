@@ -34,9 +34,13 @@ def _packed(indexes: list[Column]) -> Column:
 
 def _boxes(spots: DataFrame, *keys: str) -> DataFrame:
     """Per `keys`, a struct `box` of the keys, the counts, the bounds and the `point` of one spot."""
-    bounds = (pick(f"point.{axis}").alias(f"{pick.__name__}_{axis}") for pick in (F.min, F.max) for axis in AXES)
-    counts = F.count("*").alias("spots"), F.sum("weight").alias("weight")
-    boxes = spots.groupBy(*keys).agg(*counts, *bounds, F.min("point").alias("point"))
+    boxes = spots.groupBy(*keys).agg(
+        F.count("*").alias("spots"),
+        F.sum("weight").alias("weight"),
+        *(F.min(f"point.{axis}").alias(f"min_{axis}") for axis in AXES),
+        *(F.max(f"point.{axis}").alias(f"max_{axis}") for axis in AXES),
+        F.min("point").alias("point"),
+    )
     return boxes.select(F.struct("*").alias("box"))
 
 
@@ -46,10 +50,17 @@ def _may_touch(reach: float) -> Column:
     return reduce(add, gaps) <= reach**2
 
 
-def _adjacent_cells(spots: DataFrame, reach: float) -> DataFrame:
+def _judged(box_pairs: DataFrame, reach: float) -> DataFrame:
+    """Pairs of boxes with their sizes, and whether their sample points prove them `touching`."""
+    touching = squared_distance(F.col("a.point"), F.col("b.point")) <= reach**2
+    return box_pairs.withColumns({"touching": touching, "src_spots": F.col("a.spots"), "dst_spots": F.col("b.spots")})
+
+
+def _adjacent_cells(spots: DataFrame, reach: float, side: float) -> DataFrame:
     """The pairs of cells (`a`, `b`) that may hold neighbours, in both orders. A cell has at most 125."""
     cells = _boxes(spots, "cell")
-    point, span = F.col("box.point"), 3 * reach / math.sqrt(3)
+    # Such cells are at most two apart, so their sample points meet in blocks of six cells a side.
+    point, span = F.col("box.point"), 3 * side
     homes = cells.select(F.col("box").alias("b"), _packed(cube_of(point, 2 * span)).alias("block"))
     visits = with_cubes_near(cells, point, span, 2 * span)
     visits = visits.select(F.col("box").alias("a"), _packed([F.col(name) for name in CUBE_COLUMNS]).alias("block"))
@@ -97,12 +108,6 @@ def _dense_links(spots: DataFrame, cell_pairs: DataFrame, reach: float, side: fl
         pairs = stage(_judged(refined, reach).drop("a", "b"), "box-pairs")
 
 
-def _judged(box_pairs: DataFrame, reach: float) -> DataFrame:
-    """Pairs of boxes with their sizes, and whether their sample points prove them `touching`."""
-    touching = squared_distance(F.col("a.point"), F.col("b.point")) <= reach**2
-    return box_pairs.withColumns({"touching": touching, "src_spots": F.col("a.spots"), "dst_spots": F.col("b.spots")})
-
-
 def _named_cells(core_spots: DataFrame, links: DataFrame) -> DataFrame:
     """Per cell with a core spot, its `cluster`: the smallest core spot among the cells linked to it."""
     cells = core_spots.groupBy("cell").agg(F.min("spot").alias("first_spot"))
@@ -129,10 +134,11 @@ def density_clusters(points: DataFrame, identity: str, radius_m: float, min_poin
 
     ends = {"src": F.col("a.cell"), "dst": F.col("b.cell")}
     density = {"src_dense": F.col("a.weight") >= min_points, "dst_dense": F.col("b.weight") >= min_points}
-    cell_pairs = _judged(_adjacent_cells(spots, reach), reach).withColumns({**ends, **density})
+    cell_pairs = _judged(_adjacent_cells(spots, reach, side), reach).withColumns({**ends, **density})
     cell_pairs = stage(cell_pairs.drop("a", "b", "block"), "cell-pairs")
     contacts = stage(_sparse_contacts(spots, cell_pairs, reach), "contacts")
 
+    # Every spot that is not lonely is core, and the core spots of one cell share a cluster.
     lonely = contacts.groupBy("spot").agg(F.sum("weight").alias("neighbours")).where(F.col("neighbours") < min_points)
     to_core = contacts.join(lonely.select(F.col("spot").alias("other_spot")), "other_spot", "left_anti")
     sparse_links = to_core.join(lonely, "spot", "left_anti").selectExpr("cell AS src", "other_cell AS dst")

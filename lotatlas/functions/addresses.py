@@ -15,8 +15,9 @@ _VILLAGE = r"(?:kelurahan|kel|desa|ds)"
 _DISTRICT = r"(?:kecamatan|kec)"
 _CITY = r"(?:kota|kabupaten|kab)"
 _NUMBER = r"no(?:mor)?\.? ?([0-9]+[a-z]?)\b"
-# A name runs up to a comma or, where commas were left out, up to the next introducing word.
-_NAME = rf"[. ] ?([^,]+?) ?(?=,|\z|no(?:mor)?\.? ?[0-9]|\brt\.? ?[0-9]|\b(?:{_VILLAGE}|{_DISTRICT}|{_CITY})[. ])"
+_NEXT_PART = rf"no(?:mor)?\.? ?[0-9]|\brt\.? ?[0-9]|\b(?:{_VILLAGE}|{_DISTRICT}|{_CITY})[. ]"
+# A name runs up to a comma or, where commas were left out, up to the next part. A longer run is prose.
+_NAME = rf"[. ] ?([^,]{{1,60}}?) ?(?=,|\z|{_NEXT_PART})"
 
 
 def normal_address(address: ColumnOrName) -> Column:

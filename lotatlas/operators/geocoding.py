@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotatlas.algorithms import ordered
 from lotatlas.algorithms.keyed import latest, look_up
 from lotatlas.functions.assets import first_address
+from lotatlas.functions.dates import month_of
 from lotatlas.functions.geo import distance_m, is_located, is_mappable
 from lotatlas.functions.text import is_blank, simplified
 from lotatlas.sources.responses import RECENCY
@@ -45,6 +46,17 @@ def raised_ledger(ledger: DataFrame, charges: DataFrame) -> DataFrame:
     return ledger.unionByName(charges).groupBy("usage_month").agg(F.sum("used").alias("used"))
 
 
+def repeated_hits(answers: DataFrame) -> DataFrame:
+    """Per month, its hits, and how many of them were `repeats` for an address that had a hit before."""
+    hits = answers.where(is_located()).select("address", "response_id", month_of("fetched_at").alias("usage_month"))
+    monthly = hits.distinct().groupBy("address", "usage_month").agg(F.count("*").alias("hits"))
+    # An address has one row per month here.
+    is_first = F.col("usage_month") == F.min("usage_month").over(Window.partitionBy("address"))
+    months = monthly.withColumn("repeats", F.col("hits") - is_first.cast("int")).groupBy("usage_month")
+    totals = months.agg(F.sum("hits").alias("hits"), F.sum("repeats").alias("repeats"))
+    return totals.withColumn("repeat_share", F.col("repeats") / F.col("hits"))
+
+
 def _unlocated(details: DataFrame, lots: DataFrame, how: str) -> DataFrame:
     """id, lot_id and the address shown on the map, for the details that lack a coordinate but not an address."""
     own = details.where(~is_located()).select("id", "lot_id", first_address().alias("address"))

@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from lotatlas.algorithms import ordered
 from lotatlas.algorithms.graphs import connected_components
-from lotatlas.algorithms.keyed import first_per_key, latest, look_up
-from lotatlas.algorithms.similarity import closest_texts
-from lotatlas.functions.addresses import address_parts, normal_address
-from lotatlas.functions.assets import area_m2, asset_type, assets, deed_key, first_address
+from lotatlas.algorithms.keyed import look_up
+from lotatlas.functions.assets import area_m2, asset_type, assets, deed_key
 from lotatlas.functions.columns import evaluated_once
 from lotatlas.functions.dates import leading_date
-from lotatlas.functions.geo import is_located
-from lotatlas.functions.text import is_blank, or_null, simplified, squeezed
+from lotatlas.functions.text import or_null, squeezed
+from lotatlas.operators.lots import newest_details
 from lotatlas.workspace import stage
 
 # The stored keys of an asset that are passed on as they are, and their column names.
@@ -26,11 +24,13 @@ _ASSET_COLUMNS = {
     "alamat": "address",
     "nopol": "plate",
 }
+_DEED_KEYS = ("buktiKepemilikan", "buktiKepemilikanNo")
 _COUNTRY_CODE = "62"
 _MIN_PHONE_DIGITS = 8
 
 
-def _asset_rows(details: DataFrame, *keys: str) -> DataFrame:
+def asset_rows(details: DataFrame, *keys: str) -> DataFrame:
+    """detail_id, position from 1, lot_id and the struct `asset` with just `keys`, for each asset of each detail."""
     exploded = details.select("id", "lot_id", F.posexplode(assets(*keys)).alias("index", "asset"))
     return exploded.selectExpr("id AS detail_id", "index + 1 AS position", "lot_id", "asset")
 
@@ -39,55 +39,14 @@ def asset_table(details: DataFrame) -> DataFrame:
     """One typed row per asset of each detail."""
     asset = F.col("asset")
     texts = {name: asset[key] for key, name in _ASSET_COLUMNS.items()}
-    rows = _asset_rows(details, *_ASSET_COLUMNS, "jenisObjek", "luas")
+    rows = asset_rows(details, *_ASSET_COLUMNS, "jenisObjek", "luas")
     return rows.withColumns({**texts, "asset_type": asset_type(asset), "area_m2": area_m2(asset)}).drop("asset")
 
 
-def _usual(places: DataFrame, given: list[str], wanted: list[str]) -> DataFrame:
-    """Per combination of the `given` parts, the `wanted` parts that most of `places` with them name."""
-    votes = places.dropna(subset=[*given, *wanted]).groupBy(*given, *wanted).agg(F.sum("count").alias("votes"))
-    winners = first_per_key(votes, given, [F.desc("votes"), *wanted], 1)
-    return winners.select(*given, *(F.col(name).alias(f"usual_{name}") for name in wanted))
-
-
-def split_addresses(details: DataFrame) -> DataFrame:
-    """One row per asset with an address, split into its parts.
-
-    A city or district that the text lacks, or whose introducing word is misspelt, is taken from the other
-    addresses of the same village, and `completed` says so.
-    """
-    rows = _asset_rows(details, "alamat")
-    rows = rows.withColumn("address", F.col("asset.alamat")).where(~is_blank("address"))
-    rows = rows.withColumn("normal", normal_address("address")).withColumns(address_parts("normal"))
-    parsed = stage(rows.drop("asset", "normal"), "addresses")
-
-    inferred = ("district", "city_kind", "city")
-    places = parsed.groupBy("village", *inferred).count()
-    rows = look_up(parsed, _usual(places, ["village", "district"], ["city_kind", "city"]), ["village", "district"])
-    rows = look_up(rows, _usual(places, ["village", "city"], ["district"]), ["village", "city"])
-    completed = F.expr("city IS NULL AND usual_city IS NOT NULL OR district IS NULL AND usual_district IS NOT NULL")
-    filled = {name: F.coalesce(name, f"usual_{name}") for name in inferred}
-    return rows.withColumns({**filled, "completed": completed}).select(*parsed.columns, "completed")
-
-
-def similar_addresses(details: DataFrame, threshold: float) -> DataFrame:
-    """For addresses that are nowhere on the map, a nearly identical one that is, with its coordinates."""
-    place = F.when(is_located(), F.struct("latitude", "longitude")).alias("place")
-    rows = details.select(first_address().alias("address"), is_located().alias("known"), place, "ingested_at", "id")
-    addresses = latest(rows, ["address"], ["known", "ingested_at", "id"])
-    addresses = stage(addresses.withColumn("text", simplified("address")), "addresses")
-    sought = addresses.where("NOT known").select("text", "address")
-    known = addresses.where("known")
-    spellings = latest(known, ["text"], ["ingested_at", "id"])
-    spellings = spellings.selectExpr("text AS known_text", "address AS known_address", "place")
-    matches = look_up(closest_texts(sought, known, threshold), spellings, ["known_text"], "inner")
-    return look_up(sought, matches, ["text"], "inner").select("address", "known_address", "similarity", "place.*")
-
-
 def property_groups(lots: DataFrame, details: DataFrame) -> DataFrame:
     """Each lot with the group of lots that shared deeds tie it to, through chains of any length."""
     lot_ids = lots.select("lot_id")
-    listed = _asset_rows(details, "buktiKepemilikan", "buktiKepemilikanNo")
+    listed = asset_rows(details, *_DEED_KEYS)
     deeds = listed.select("lot_id", evaluated_once(deed_key(F.col("asset"))).alias("deed")).dropna()
     deeds = stage(deeds.join(lot_ids, "lot_id", "left_semi"), "deeds")
     # Tying the holders of a deed to the first of them connects as much as all their pairs would.
@@ -99,15 +58,20 @@ def property_groups(lots: DataFrame, details: DataFrame) -> DataFrame:
     return grouped.selectExpr("lot_id", "coalesce(group_id, lot_id) AS group_id", "group_size").fillna(1, "group_size")
 
 
-def repeat_offers(lots: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each dated, priced lot of the `property_groups` beside the offer of that property just before it."""
-    relisted = lots.join(groups.where("group_size > 1"), "lot_id")
-    offers = relisted.select("group_id", "lot_id", leading_date("starts_at").alias("day"), "reserve_price", "status")
-    offers = stage(offers.where("day IS NOT NULL AND reserve_price > 0"), "offers")
+def repeat_offers(lots: DataFrame, details: DataFrame) -> DataFrame:
+    """Each dated, priced lot beside the one before it that offered exactly the same `deeds`.
+
+    Lots that merely overlap are not compared, because their prices are for different things.
+    """
+    keys = F.transform(assets(*_DEED_KEYS), deed_key)
+    deeds = F.array_join(F.sort_array(F.array_distinct(keys)), ",").alias("deeds")
+    offers = lots.join(newest_details(details, deeds), "lot_id")
+    offers = offers.select("deeds", "lot_id", leading_date("starts_at").alias("day"), "reserve_price", "status")
+    offers = stage(offers.where("deeds <> '' AND day IS NOT NULL AND reserve_price > 0"), "offers")
     earlier = ordered.previous(F.struct("lot_id", "day", "reserve_price", "status"))
-    scanned = ordered.scan(offers, ["group_id"], ["day", "lot_id"], {"offer": ordered.position(), "earlier": earlier})
+    scanned = ordered.scan(offers, ["deeds"], ["day", "lot_id"], {"offer": ordered.position(), "earlier": earlier})
     return scanned.where("offer > 1").selectExpr(
-        "group_id",
+        "deeds",
         "lot_id",
         "offer",
         "earlier.lot_id AS earlier_lot_id",
@@ -118,17 +82,6 @@ def repeat_offers(lots: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def place_counts(addresses: DataFrame) -> DataFrame:
-    """The lots of `split_addresses` per city, per district within it and per village within that."""
-    levels = (
-        "stack(3, 'city', NULL, NULL, true, 'district', district, NULL, district IS NOT NULL, "
-        "'village', district, village, village IS NOT NULL) AS (level, district, village, is_named)"
-    )
-    rows = addresses.where(F.col("city").isNotNull()).selectExpr("lot_id", "city_kind", "city", levels)
-    places = rows.where("is_named").groupBy("level", "city_kind", "city", "district", "village")
-    return places.agg(F.count_distinct("lot_id").alias("lots"))
-
-
 def _phone_key() -> Column:
     digits = F.regexp_replace(F.regexp_replace("seller_phone", "[^0-9]+", ""), f"^{_COUNTRY_CODE}", "0")
     return F.when(F.length(digits) >= _MIN_PHONE_DIGITS, digits)

@@ -14,7 +14,7 @@ from lotatlas.operators.geocoding import usage
 from lotatlas.plans.details.ingest import END_OF_QUARTER, DetailRun, attempt_worklist
 from lotatlas.sources.responses import detail_documents
 from lotatlas.sources.store import Store, read_bodies, read_tables
-from lotatlas.sources.tables import DETAIL_RESPONSES, GEOCODE_LEDGER, LOT_DETAILS, LOTS
+from lotatlas.sources.tables import CATALOG_FEED, DETAIL_RESPONSES, GEOCODE_LEDGER, LOT_DETAILS, LOTS
 from lotatlas.workspace import stage
 
 
@@ -31,6 +31,11 @@ def refresh_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return details.numbered_worklist(details.full_worklist(lots), lots).join(ages, "lot_id", "left")
 
 
+def outdated_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetcher's list of the lots that may have changed since their detail was stored, short of a refresh."""
+    return details.outdated_lots(*read_tables(spark, data_dir, CATALOG_FEED, LOT_DETAILS))
+
+
 def decode_detail_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every detail response with its error or its main columns, and the address it would have geocoded."""
     documents = details.flatten_details(detail_documents(read_bodies(spark, data_dir, DETAIL_RESPONSES)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotatlas.models.places import estimate_positions, position_errors
 from lotatlas.operators import geocoding
-from lotatlas.operators.properties import similar_addresses
+from lotatlas.operators.addresses import similar_addresses
 from lotatlas.operators.sketches import frequent_values
 from lotatlas.plans.results import publish, report
 from lotatlas.sources.responses import geocode_answers
@@ -41,6 +41,11 @@ def geocode_request_queue(spark: SparkSession, data_dir: str, budget: int = geoc
     return geocoding.request_queue(details, lots, _answers(spark, data_dir), budget)
 
 
+def geocode_repeat_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's geocoding went to addresses that had already been answered."""
+    return geocoding.repeated_hits(_answers(spark, data_dir))
+
+
 def geocode_drift(spark: SparkSession, data_dir: str, min_distance_m: float = 100.0) -> DataFrame:
     """The answers that moved an address by more than `min_distance_m`."""
     return geocoding.position_jumps(_answers(spark, data_dir), min_distance_m)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotatlas.models.categories import accuracy_per_label, classify_titles
-from lotatlas.operators import properties
+from lotatlas.operators import addresses, properties
 from lotatlas.plans.results import publish, report
 from lotatlas.sources.store import read_table, read_tables
 from lotatlas.sources.tables import LOT_DETAILS, LOTS
@@ -19,12 +19,12 @@ def flatten_lot_assets(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def split_property_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every asset's address split into street, village, district and city, to search by the property's place."""
-    return properties.split_addresses(read_table(spark, data_dir, LOT_DETAILS))
+    return addresses.split_addresses(read_table(spark, data_dir, LOT_DETAILS))
 
 
 def property_place_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities, districts and villages in which property is offered, with their lots, for nested drop-downs."""
-    return properties.place_counts(split_property_addresses(spark, data_dir))
+    return addresses.place_counts(split_property_addresses(spark, data_dir))
 
 
 def relisted_property_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +34,7 @@ def relisted_property_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relisting_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much cheaper, and how much later, a property is each time that it comes up for auction again."""
-    lots, details = read_tables(spark, data_dir, LOTS, LOT_DETAILS)
-    return properties.repeat_offers(lots, properties.property_groups(lots, details))
+    return properties.repeat_offers(*read_tables(spark, data_dir, LOTS, LOT_DETAILS))
 
 
 def seller_identities(spark: SparkSession, data_dir: str) -> DataFrame:

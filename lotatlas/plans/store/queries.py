@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from lotatlas.operators import quality
 from lotatlas.plans.results import publish, report
 from lotatlas.sources import payloads, tables
-from lotatlas.sources.responses import bad_responses
+from lotatlas.sources.responses import bad_responses, ignored_keys
 from lotatlas.sources.snapshot import open_snapshot
 from lotatlas.sources.store import Store, read_bodies, read_tables
 from lotatlas.sources.tables import LOT_DETAILS, LOTS
@@ -29,6 +30,15 @@ _FETCHERS = {
 }
 
 
+def _across_archives(spark: SparkSession, data_dir: str, inspect: Callable[[DataFrame, dict], DataFrame]) -> DataFrame:
+    """What `inspect` finds in each response archive, given its payload, with the archive's name as `source`."""
+    findings = (
+        inspect(read_bodies(spark, data_dir, table), shape).select(F.lit(name).alias("source"), "*")
+        for name, (table, shape) in _ARCHIVES.items()
+    )
+    return reduce(DataFrame.union, findings)
+
+
 def store_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the store, and the number of lots per status with the largest first."""
     lots, details = open_snapshot(spark, data_dir)
@@ -48,15 +58,16 @@ def office_map_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set aside the unusable responses of all four archives with their bodies, and return them with the reason."""
-    bad = (
-        bad_responses(read_bodies(spark, data_dir, table), shape).withColumn("source", F.lit(name))
-        for name, (table, shape) in _ARCHIVES.items()
-    )
-    quarantine = publish(reduce(DataFrame.union, bad), output_dir, "quarantine")
+    quarantine = publish(_across_archives(spark, data_dir, bad_responses), output_dir, "quarantine")
     report("Quarantined", quarantine.groupBy("source", "reason").count().orderBy("source", "reason"))
     return quarantine.select("source", "response_id", "fetched_at", "reason", "problem")
 
 
+def unknown_payload_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that the services send and decoding silently drops. A new one means that an API has changed."""
+    return _across_archives(spark, data_dir, ignored_keys)
+
+
 def fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of hours in which a source mostly failed, whose data must be fetched again."""
     source = Store(spark, data_dir)

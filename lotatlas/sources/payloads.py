@@ -153,6 +153,29 @@ def _selected(value: str, shape: Shape, path: list[str]) -> str:
     return _selected(f"{value}.`{path[0]}`", inner, path[1:])
 
 
+def _undeclared(variant: str, shape: Shape, path: str) -> str:
+    """SQL for the paths of the keys within a variant that `shape` does not declare."""
+    if isinstance(shape, list):
+        items = f"try_variant_get({variant}, '$', 'array<variant>')"
+        found = f"flatten(transform({items}, item -> {_undeclared('item', shape[0], f'{path}[]')}))"
+    else:
+        declared = ", ".join(f"'{key}'" for key, _, _ in _fields(shape))
+        own = f"transform(array_except(map_keys(object), array({declared})), key -> concat('{path}.', key))"
+        nested = (
+            _undeclared(f"object['{key}']", inner, f"{path}.{key}")
+            for key, _, inner in _fields(shape)
+            if not isinstance(inner, str) and inner != [ANY]
+        )
+        members = f"try_variant_get({variant}, '$', 'map<string,variant>')"
+        found = f"transform(array({members}), object -> concat({', '.join([own, *nested])}))[0]"
+    return f"coalesce({found}, array())"
+
+
+def undeclared_keys(body: str, shape: dict) -> Column:
+    """The distinct paths, such as '$.data[].photos', of the keys in a valid `body` that decoding ignores."""
+    return F.array_distinct(F.expr(_undeclared(f"try_parse_json(`{body}`)", shape, "$")))
+
+
 def decode(rows: DataFrame, body: Column, shape: dict, paths: Mapping[str, str]) -> DataFrame:
     """`rows` with `fault`, which says how `body` does not fit `shape`, or else a column for each of `paths`.
 

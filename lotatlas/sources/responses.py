@@ -104,3 +104,12 @@ def bad_responses(responses: DataFrame, shape: dict) -> DataFrame:
     )
     distinct = without_copies(bad, "response_id")
     return distinct.withColumn("reason", reason).withColumn("problem", problem).drop("fault")
+
+
+def ignored_keys(responses: DataFrame, shape: dict) -> DataFrame:
+    """Per `path` of a key that good `responses` have and `shape` lacks, how many have it and over what time."""
+    good = _decode_answered(responses, shape, paths={}).where(F.col("error").isNull())
+    found = good.select(*RECENCY, F.explode(payloads.undeclared_keys("body", shape)).alias("path")).distinct()
+    return found.groupBy("path").agg(
+        F.count("*").alias("responses"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")
+    )

@@ -63,11 +63,12 @@ def test_the_dashboard_writes_points_and_filter_lists(spark, small_map, tmp_path
     assert_matches_sql(spark.read.parquet(str(tmp_path / "filters")), small_map, "seller_location_facets")
 
 
-def test_neighbours_complete_an_address(spark, tmp_path):
+def test_neighbours_repair_an_address(spark, tmp_path):
     addresses = {
         "whole": "Jl. Satu No. 1, Kel. Maju, Kec. Biru, Kota Asri",
         "misspelt": "Jl. Dua No. 2, Desa Maju, Kec. Biru, ota Asri",
         "short": "Kel. Maju, Kota Asri",
+        "letter lost": "Kel. Maju, Kec. Bru, Kota Asri",
         "elsewhere": "Kel. Maju, Kab. Lain",
         "blank": " ",
     }
@@ -75,19 +76,20 @@ def test_neighbours_complete_an_address(spark, tmp_path):
         tmp_path, lot_details=[rows.detail(name, name, [rows.asset(text)]) for name, text in addresses.items()]
     )
     found = by_key(split_property_addresses(spark, folder), "detail_id")
-    assert {name: (row["district"], row["city"], row["completed"]) for name, row in found.items()} == {
+    assert {name: (row["district"], row["city"], row["repaired"]) for name, row in found.items()} == {
         "whole": ("BIRU", "ASRI", False),
         "misspelt": ("BIRU", "ASRI", True),
         "short": ("BIRU", "ASRI", True),
+        "letter lost": ("BIRU", "ASRI", True),
         "elsewhere": (None, "LAIN", False),
     }
     assert {
         (row.level, row.city, row.district, row.village): row.lots
         for row in property_place_facets(spark, folder).collect()
     } == {
-        ("city", "ASRI", None, None): 3,
-        ("district", "ASRI", "BIRU", None): 3,
-        ("village", "ASRI", "BIRU", "MAJU"): 3,
+        ("city", "ASRI", None, None): 4,
+        ("district", "ASRI", "BIRU", None): 4,
+        ("village", "ASRI", "BIRU", "MAJU"): 4,
         ("city", "LAIN", None, None): 1,
         ("village", "LAIN", None, "MAJU"): 1,
     }
