@@ -107,8 +107,9 @@ def link_listings(listings: DataFrame, lots: DataFrame, details: DataFrame) -> D
     # There are at most 2 * 3**6 different examples, so the solver's passes cost nothing once they are counted.
     examples = pairs.where("is_match IS NOT NULL AND rivals = 0").groupBy("is_match", *_COMPARED_FIELDS).count()
     chance = fit_linear(stage(examples, "examples"), _evidence(), F.col("is_match"), binary=True, copies="count")
-    scored = pairs.select("listing_id", F.col("lot_id").alias("linked_lot_id"), "rivals", chance.alias("chance"))
-    best = first_per_key(scored, ["listing_id"], [F.desc("chance"), "rivals", "linked_lot_id"], 1)
+    agreements = F.size(F.filter(F.array(*_COMPARED_FIELDS), lambda agrees: agrees))
+    scored = pairs.withColumns({"linked_lot_id": F.col("lot_id"), "chance": chance, "agreements": agreements})
+    best = first_per_key(scored, ["listing_id"], [F.desc("chance"), F.desc("agreements"), "rivals", "lot_id"], 1)
     links = best.withColumn("score", F.expr("chance / (rivals + 1)")).where(F.col("score") > _MIN_SCORE)
     everything = known.join(links, "listing_id", "left")
     return everything.select("listing_id", "held_out", "true_lot_id", "linked_lot_id", "score")

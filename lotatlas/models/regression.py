@@ -31,20 +31,23 @@ def fit_linear(
 ) -> Column:
     """Fit a ridge regression of `label` on `features`, logistic if `binary`, and return it as an expression.
 
-    A row counts as often as its column `copies` says, and null features count as 0. With a label that never
-    varies the prediction is a constant.
+    A row counts as often as its column `copies` says, and null features count as 0. Features that never vary are
+    left out. If none does, or the label does not, the prediction is a constant.
     """
-    features = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
-    names = [f"x{index}" for index in range(len(features))]
-    table = rows.select(label.cast("double"), copies or F.lit(1), *features).toDF("label", "copies", *names)
-    count, low, high = table.selectExpr("coalesce(sum(copies), 0)", "min(label)", "max(label)").first()
-    if low == high:
-        return F.lit((count * (low or 0) + 1) / (count + 2) if binary else low).cast("double")
+    inputs = {f"x{index}": F.coalesce(feature.cast("double"), F.lit(0.0)) for index, feature in enumerate(features)}
+    table = rows.select(copies or F.lit(1), label.cast("double"), *inputs.values()).toDF("copies", "label", *inputs)
+    varies = (f"min({name}) < max({name}) AS {name}" for name in ("label", *inputs))
+    facts = table.selectExpr("coalesce(sum(copies), 0) AS rows", "sum(copies * label) AS total", *varies).first()
+    names = [name for name in inputs if facts[name]]
+    if not (names and facts.label):
+        if binary:
+            return F.lit(((facts.total or 0) + 1) / (facts.rows + 2))
+        return F.lit(facts.total / facts.rows if facts.rows else None).cast("double")
     family = "binomial" if binary else "gaussian"
     solver = GeneralizedLinearRegression(family=family, weightCol="copies", regParam=_RIDGE, maxIter=10, tol=0.01)
     model = solver.fit(VectorAssembler(inputCols=names, outputCol="features").transform(table))
-    weights = [round(float(weight), _WEIGHT_DIGITS) for weight in (model.intercept, *model.coefficients)]
-    score = sum((feature * weight for feature, weight in zip(features, weights[1:])), F.lit(weights[0]))
+    intercept, *weights = (round(float(weight), _WEIGHT_DIGITS) for weight in (model.intercept, *model.coefficients))
+    score = sum((inputs[name] * weight for name, weight in zip(names, weights)), F.lit(intercept))
     return 1 / (1 + F.exp(-score)) if binary else score
 
 
