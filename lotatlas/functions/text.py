@@ -35,7 +35,7 @@ def or_null(text: ColumnOrName) -> Column:
 
 def is_blank(text: ColumnOrName) -> Column:
     """Whether `text` is null or holds only white space."""
-    return trimmed(or_empty(text)) == ""
+    return ~or_empty(text).rlike(r"(?U)\S")
 
 
 def canonical(text: ColumnOrName) -> Column:
