@@ -37,8 +37,8 @@ def _spots_with_reach(sites: DataFrame, group: str, k: int, radius_m: float) ->
     around = F.array(*(F.lag("point", step).over(along) for step in range(-k, k + 1) if step))
     spots = sliced.withColumn("around", around).where("position = 1")
     distances = F.array(*(squared_distance(F.col("point"), F.col("around")[n]) for n in range(2 * k)))
-    # Missing neighbours are null and sort last when descending, hence the detour through negatives.
-    kth = -F.sort_array(F.transform(distances, lambda distance: -distance), asc=False)[k - 1]
+    # Missing neighbours are null, and sort last.
+    kth = F.array_sort(distances)[k - 1]
     widest = radius_m + _MARGIN_M
     reached = spots.withColumn("reach", F.least(F.sqrt(kth) + _MARGIN_M, F.lit(widest)))
     level = F.floor(F.log(float(_REFINEMENT), widest / F.col("reach")))
@@ -62,6 +62,7 @@ def nearest_neighbours(points: DataFrame, identity: str, group: str, k: int, rad
 
     probes = with_cubes_near(spots, F.col("point"), F.col("reach"), F.col("side"))
     probes = probes.select(*spot, "point", "reach", F.xxhash64("side", *CUBE_COLUMNS).alias("cube"))
+    # There is one side per grid in use: a dozen between a millimetre and ten kilometres.
     sides = [row.side for row in spots.select("side").distinct().collect()]
     filed = sites.withColumn("side", F.explode(F.lit(sides).cast("array<double>"))).select(
         group,

@@ -50,6 +50,7 @@ class DetailRun:
         return None if self.budget is None else max(self.budget - used, 0)
 
 
+# The run that closes the second quarter of 2026. Scheduled jobs pass a run with their own time.
 END_OF_QUARTER = DetailRun(datetime(2026, 6, 30, 23))
 
 

@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotatlas.algorithms.keyed import latest, look_up, upsert
+from lotatlas.algorithms.keyed import latest, look_up
 from lotatlas.functions.dates import seconds_between, wall_clock
 from lotatlas.functions.geo import is_located
 from lotatlas.functions.text import is_blank
@@ -44,8 +44,8 @@ def _timeline(responses: DataFrame, key: str, runs: list[DetailRun]) -> DataFram
 
 def _may_be_pending(lots: DataFrame, stored: DataFrame, documents: DataFrame) -> DataFrame:
     """The worklist of the lots that have no detail, or only such as a document could move to another lot."""
-    claims = documents.selectExpr("id AS claimed_id", "lot_id AS claimant").distinct()
-    lasting = stored.join(claims, F.expr("id = claimed_id AND lot_id <> claimant"), "left_anti")
+    claims = documents.groupBy("id").agg(F.min("lot_id").alias("least"), F.max("lot_id").alias("greatest"))
+    lasting = stored.join(claims, "id", "left").where("least IS NULL OR least = lot_id AND greatest = lot_id")
     return only_pending(full_worklist(lots), lasting)
 
 
@@ -55,7 +55,7 @@ def _prospects(store: Store, data_dir: str, runs: list[DetailRun]) -> DataFrame:
     documents = stage(flatten_details(detail_documents(responses)), "documents")
     worklist = _may_be_pending(store.read(LOTS), store.read(LOT_DETAILS), documents)
     # The bare worklist row stands for the weeks before a lot's first response.
-    offers = documents.join(worklist, "requested_lot_id").unionByName(worklist, allowMissingColumns=True)
+    offers = look_up(documents, worklist, ["requested_lot_id"], "inner").unionByName(worklist, allowMissingColumns=True)
 
     hits = _timeline(geocode_answers(answers), "address", runs).where(is_located() & ~is_blank("address"))
     place = F.struct("since", "until", "latitude", "longitude")
@@ -63,27 +63,34 @@ def _prospects(store: Store, data_dir: str, runs: list[DetailRun]) -> DataFrame:
     return stage(look_up(_timeline(offers, "requested_lot_id", runs), places, ["address"]), "prospects")
 
 
+def _attempts(prospects: DataFrame, in_play: DataFrame, number: int) -> DataFrame:
+    """The enriched worklist of the run with this `number`, given the keys of the details that are `in_play`."""
+    current = prospects.where(f"{number:d} BETWEEN since AND until")
+    place = F.get(F.expr(f"filter(places, place -> {number:d} BETWEEN place.since AND place.until)"), 0)
+    located = only_pending(current, in_play).withColumns({axis: place[axis] for axis in ("latitude", "longitude")})
+    return located.drop("places")
+
+
 def _replay(store: Store, data_dir: str, runs: list[DetailRun]) -> None:
     prospects = _prospects(store, data_dir, runs)
     stored = store.read(LOT_DETAILS).select("id", "lot_id")
     of_their_lots = stored.join(prospects.selectExpr("requested_lot_id AS lot_id"), "lot_id", "left_semi")
     replaceable = stored.join(prospects.select("id").distinct(), "id", "left_semi")
     in_play = stage(replaceable.unionByName(of_their_lots).distinct(), "keys")
-    untouched = stored.count() - in_play.count()
-    used: dict[str, int] = {}
+    size = stored.count()
+    untouched = size - in_play.count()
+    used = {month: usage(store.read(GEOCODE_LEDGER), month) for month in {run.month for run in runs}}
 
     for number, run in enumerate(runs):
-        place = F.get(F.expr(f"filter(places, place -> {number} BETWEEN place.since AND place.until)"), 0)
-        attempts = only_pending(prospects.where(F.lit(number).between(F.col("since"), F.col("until"))), in_play)
-        attempts = attempts.withColumns({axis: place[axis] for axis in ("latitude", "longitude")}).drop("places")
-        if run.month not in used:
-            used[run.month] = usage(store.read(GEOCODE_LEDGER), run.month)
-        saved, tallies = charge_budget(store, attempts, run, used[run.month])
+        saved, tallies = charge_budget(store, _attempts(prospects, in_play, number), run, used[run.month])
         used[run.month] = tallies["used_after"]
         if tallies["saved"]:
-            in_play = stage(upsert(in_play, store.upsert(LOT_DETAILS, saved).select("id", "lot_id"), ["id"]), "keys")
-        tallies |= {"pending": tallies["worklist"], "details_after": untouched + in_play.count()}
-        store.commit(f"replay/{run.name}", {"run_at": run.run_at.isoformat(), **tallies})
+            new_keys = store.upsert(LOT_DETAILS, saved).select("id", "lot_id", F.lit(True).alias("is_new"))
+            keys = latest(in_play.unionByName(new_keys, allowMissingColumns=True), ["id"], ["is_new"])
+            in_play = stage(keys.drop("is_new"), "keys")
+            size = untouched + in_play.count()
+        tallies |= {"run_at": run.run_at.isoformat(), "pending": tallies["worklist"], "details_after": size}
+        store.commit(f"replay/{run.name}", tallies)
 
 
 def replay_weekly_detail_runs(

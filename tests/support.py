@@ -38,7 +38,9 @@ def land(folder, name, rows):
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in TABLES[name].types.items()})
     path = Path(folder) / f"{name}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), path / f"part-{len(list(path.iterdir()))}.parquet")
+    # A running stream must never see a half-written file, and ignores names that start with an underscore.
+    pq.write_table(pa.Table.from_pylist(rows, schema), path / "_landing")
+    (path / "_landing").rename(path / f"part-{len(list(path.iterdir()))}.parquet")
 
 
 def write_tables(folder, **rows):

@@ -1,12 +1,15 @@
 """However rows are cut into batches, and wherever a stream is stopped, it ends with the batch result."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from lotatlas.registry import all_queries
 from lotatlas.sources.store import Store
 from lotatlas.sources.tables import REJECTED_PAGES
-from lotatlas.streaming.upserts import BAD_DOCUMENTS
+from lotatlas.streaming.upserts import BAD_DOCUMENTS, stream_lot_upserts
 from lotatlas.streaming.watches import stream_lot_presence, stream_price_cuts
 from tests import plain, rows
 from tests.awkward import awkward_tables
@@ -48,6 +51,24 @@ def test_batches_stops_and_late_files_change_nothing(spark, tmp_path, name):
         assert Store(spark, store).read(BAD_DOCUMENTS).count() == len(errors)
 
 
+def test_a_continuous_stream_picks_up_new_files(spark, tmp_path):
+    data, store = str(tmp_path / "data"), str(tmp_path / "store")
+    land(data, "catalog_feed", [rows.sighting(1, "a")])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_lot_upserts, spark, data, store, every="100 milliseconds")
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            land(data, "catalog_feed", [rows.sighting(2, "b")])
+            while query.isActive and Store(spark, store).mark("streams/lots") < 1:
+                time.sleep(0.1)
+        finally:
+            query.stop()
+    assert sorted(row.lot_id for row in running.result().collect()) == ["a", "b"]
+
+
 def test_a_late_low_withdraws_an_alert(spark, tmp_path):
     data, store = str(tmp_path / "data"), str(tmp_path / "store")
     land(
