@@ -75,7 +75,8 @@ def _sparse_contacts(spots: DataFrame, cell_pairs: DataFrame, reach: float) -> D
     wanted = cell_pairs.where(~F.col("src_dense")).selectExpr("src AS cell", "dst AS other_cell", "dst_dense")
     seekers = spots.join(wanted, "cell").select("spot", "cell", "point", "other_cell", "dst_dense")
     others = spots.selectExpr("cell AS other_cell", "spot AS other_spot", "point AS other_point", "weight")
-    near = others.join(seekers, "other_cell").where(squared_distance(F.col("point"), F.col("other_point")) <= reach**2)
+    pairs = look_up(others, seekers, ["other_cell"], "inner")
+    near = pairs.where(squared_distance(F.col("point"), F.col("other_point")) <= reach**2)
     other_spot = F.when(~F.col("dst_dense"), F.col("other_spot")).alias("other_spot")
     return near.groupBy("spot", "cell", "other_cell", other_spot).agg(F.sum("weight").alias("weight"))
 

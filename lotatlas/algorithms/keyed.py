@@ -39,7 +39,7 @@ def upsert(current: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataF
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows`, in which a key may be hot, to a `table` that has been reduced by that key.
+    """Join `rows`, in which a key may be hot, to a `table` that has only one or a few rows per key.
 
     Adaptive execution splits a skewed partition only if both sides come straight out of a shuffle and
     nothing above relies on the join's partitioning. Joining on the key's hash as well ensures both.

@@ -60,7 +60,7 @@ def repeated_hits(answers: DataFrame) -> DataFrame:
 def _unlocated(details: DataFrame, lots: DataFrame, how: str) -> DataFrame:
     """id, lot_id and the address shown on the map, for the details that lack a coordinate but not an address."""
     own = details.where(~is_located()).select("id", "lot_id", first_address().alias("address"))
-    joined = own.join(lots.select("lot_id", "location_name"), "lot_id", how)
+    joined = look_up(own, lots.select("lot_id", "location_name"), ["lot_id"], how)
     addressed = joined.select("id", "lot_id", F.coalesce("address", "location_name").alias("address"))
     return addressed.where(~is_blank("address"))
 

@@ -23,6 +23,7 @@ POINT_COLUMNS = ("lot_id", "title", "reserve_price", "status", "address", "lat",
 # The keywords that the map offers: land, house and shop-house.
 KEYWORDS = ("tanah", "rumah", "ruko")
 _CHEAPEST_FIRST = ("reserve_price", "lot_id", "detail_id")
+_AREA = ["province", "city"]
 _SPELLED_OUT_KEYWORDS = 16
 
 
@@ -124,12 +125,18 @@ def _in_areas(offers: DataFrame) -> DataFrame:
 
     There are at most four, and they turn the matching of searches into an equi-join.
     """
-    for name in ("province", "city"):
+    for name in _AREA:
         own = F.col(f"seller_{name}")
         offers = offers.withColumn(name, F.explode(F.when(own != "", F.array(own, F.lit(""))).otherwise(F.lit([""]))))
     return offers
 
 
+def searched_areas(details: DataFrame, requests: DataFrame) -> DataFrame:
+    """The distinct (lot_id, `province`, `city`) under which `requests` can find a lot: one per request at most."""
+    asked = requests.fillna("", _AREA).select(*_AREA).distinct()
+    return _in_areas(filter_geolocated(details)).join(asked, _AREA, "left_semi").select("lot_id", *_AREA).distinct()
+
+
 def _has_keyword(longest_list: int) -> Column:
     """Whether `lowered` contains one of `keywords`. Short lists are spelled out, which lets the join compile."""
     if longest_list > _SPELLED_OUT_KEYWORDS:
@@ -138,14 +145,14 @@ def _has_keyword(longest_list: int) -> Column:
 
 
 def match_searches(offers: DataFrame, requests: DataFrame) -> DataFrame:
-    """`offers`, once with the `search_id` of each request that their title, price and seller's place meet."""
+    """`offers`, once with the `search_id` of each request that their title, price, province and city meet."""
     keywords = F.transform(F.array_compact("keywords"), lambda keyword: F.lower(keyword))
-    forms = requests.fillna("", ["province", "city"]).withColumn("keywords", F.when(F.size(keywords) > 0, keywords))
+    forms = requests.fillna("", _AREA).withColumn("keywords", F.when(F.size(keywords) > 0, keywords))
     longest_list = requests.agg(F.max(F.array_size("keywords"))).first()[0] or 0
     price = F.col("reserve_price")
     in_range = price.between(F.coalesce("min_price", price), F.coalesce("max_price", price))
     is_named = F.col("keywords").isNull() | _has_keyword(longest_list)
-    pairs = _in_areas(offers.withColumn("lowered", F.lower("title"))).join(forms, ["province", "city"])
+    pairs = offers.withColumn("lowered", F.lower("title")).join(forms, _AREA)
     return pairs.where(in_range & is_named).select("search_id", *offers.columns)
 
 
@@ -157,7 +164,7 @@ def _searchable_points(lots: DataFrame, details: DataFrame) -> DataFrame:
 def top_matches(requests: DataFrame, lots: DataFrame, details: DataFrame, limit: int) -> DataFrame:
     """The `limit` cheapest points of every saved search, with the number of `matches` before that cap."""
     points = stage(_searchable_points(lots, details), "points")
-    matches = match_searches(points, requests).select("search_id", *_CHEAPEST_FIRST)
+    matches = match_searches(_in_areas(points), requests).select("search_id", *_CHEAPEST_FIRST)
     counts = matches.groupBy("search_id").agg(F.count("*").alias("matches"))
     cheapest = first_per_key(matches, ["search_id"], _CHEAPEST_FIRST, limit).join(counts, "search_id")
     return cheapest.select("search_id", "position", "lot_id", "detail_id", "reserve_price", "matches")
@@ -171,7 +178,7 @@ def facet_counts(requests: DataFrame, lots: DataFrame, details: DataFrame) -> Da
     """
     shared = filter_geolocated(details).groupBy("lot_id").count().where("count > 1")
     points = look_up(_searchable_points(lots, details), shared.selectExpr("lot_id", "lot_id AS shared_lot"), ["lot_id"])
-    matches = match_searches(points, requests)
+    matches = match_searches(_in_areas(points), requests)
     cells = matches.groupBy("search_id", "seller_province", "seller_city", "status", "shared_lot").count()
     facets = "stack(4, 'total', '', 'province', seller_province, 'city', seller_city, 'status', status)"
     rows = cells.selectExpr("search_id", f"{facets} AS (facet, value)", "shared_lot", "count").fillna("", ["value"])

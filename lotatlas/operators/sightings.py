@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotatlas.algorithms import ordered
-from lotatlas.algorithms.keyed import first_per_key
+from lotatlas.algorithms.keyed import first_per_key, look_up
 from lotatlas.functions.dates import hours, seconds_between
 from lotatlas.operators.history import SIGHTING_ORDER
 from lotatlas.operators.search import match_searches
@@ -20,11 +20,11 @@ def new_lows(prices: DataFrame) -> DataFrame:
     return lows.withColumn("cut_share", F.expr("(old_price - new_price) / old_price"))
 
 
-def first_matches(records: DataFrame, places: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per saved search and lot, the first of `records` to meet the search, given the lots' seller `places`."""
+def first_matches(records: DataFrame, areas: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per saved search and lot, the first of `records` to meet the search, given the lots' `searched_areas`."""
     # Most sightings repeat the title and price of an earlier one, and could only meet the same searches.
     offers = first_per_key(records, ["lot_id", "title", "reserve_price"], ["record_id"], 1)
-    matches = match_searches(offers.join(places, "lot_id"), requests)
+    matches = match_searches(look_up(offers, areas, ["lot_id"], "inner"), requests)
     alerts = matches.select("search_id", "lot_id", "record_id", "seen_at", "reserve_price")
     return first_per_key(alerts, ["search_id", "lot_id"], ["record_id"], 1).drop("position")
 

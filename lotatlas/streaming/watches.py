@@ -16,7 +16,7 @@ from lotatlas.functions.dates import wall_clock
 from lotatlas.functions.money import amount
 from lotatlas.operators import sightings
 from lotatlas.operators.history import SIGHTING_ORDER
-from lotatlas.operators.search import filter_geolocated
+from lotatlas.operators.search import searched_areas
 from lotatlas.sources.responses import has_failed
 from lotatlas.sources.store import read_tables
 from lotatlas.sources.tables import CATALOG_FEED, DETAIL_RESPONSES, LOT_DETAILS, SEARCH_REQUESTS, Table
@@ -74,12 +74,12 @@ def stream_search_alerts(spark: SparkSession, data_dir: str, store_dir: str | No
     """Keep one alert per saved search and located lot, from the first record of the lot that met the search."""
     job = StreamJob("search_alerts", spark, data_dir, store_dir, **pacing)
     requests, details = read_tables(spark, data_dir, SEARCH_REQUESTS, LOT_DETAILS)
-    places = stage(filter_geolocated(details).select("lot_id", "seller_province", "seller_city").distinct(), "places")
+    areas = stage(searched_areas(details, requests), "areas")
     price = amount("reserve_text").alias("reserve_price")
 
     def apply(batch: DataFrame) -> None:
         told = job.store.read(SEARCH_ALERTS).select(*SEARCH_ALERTS.key, F.col("record_id").alias("told"))
-        compared = sightings.first_matches(batch, places, requests).join(told, list(SEARCH_ALERTS.key), "left")
+        compared = sightings.first_matches(batch, areas, requests).join(told, list(SEARCH_ALERTS.key), "left")
         job.store.upsert(SEARCH_ALERTS, compared.where("told IS NULL OR record_id < told"))
 
     job.run(job.read(CATALOG_FEED).select("lot_id", "title", price, *SIGHTING_ORDER), apply, SEARCH_ALERTS)
