@@ -88,7 +88,7 @@ def estimate_prices(described: DataFrame) -> DataFrame:
 
     residual = clipped(log_price - base, -_MAX_RESIDUAL, _MAX_RESIDUAL)
     cities = rows.where(is_training).groupBy("office_id", "city")
-    cities = cities.agg(exact_sum(residual).alias("total"), F.count("*").alias("n"))
+    cities = stage(cities.agg(exact_sum(residual).alias("total"), F.count("*").alias("n")), "cities")
     office_level = shrunk_mean(exact_sum(F.col("total")), F.sum("n"), 0.0, _PRICE_EVIDENCE)
     offices = cities.groupBy("office_id").agg(office_level.alias("level"))
     placed = look_up(look_up(rows, offices, ["office_id"]), cities, ["office_id", "city"])
@@ -120,7 +120,7 @@ def predict_sales(described: DataFrame) -> DataFrame:
     offices = rows.groupBy("office_id").agg(F.sum("known").alias("sold"), F.count("known").alias("finished"))
     others_sold = F.col("sold") - F.coalesce("known", F.lit(0))
     office_rate = shrunk_mean(others_sold, F.col("finished") - is_training.cast("int"), 0.5, _SALE_EVIDENCE)
-    rows = stage(look_up(rows, offices, ["office_id"]).withColumn("office_rate", office_rate), "features")
+    rows = look_up(rows, stage(offices, "offices"), ["office_id"]).withColumn("office_rate", office_rate)
 
     training = rows.where(is_training)
     price = F.when(F.col("reserve_price") > 0, F.col("reserve_price"))

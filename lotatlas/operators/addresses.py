@@ -48,7 +48,7 @@ def split_addresses(details: DataFrame) -> DataFrame:
     parsed = stage(rows.drop("asset", "normal"), "addresses")
 
     places = stage(parsed.groupBy("city_kind", *_PLACE).count(), "places")
-    rows = look_up(parsed, _misspelt(places), _PLACE)
+    rows = look_up(parsed, stage(_misspelt(places), "misspelt"), _PLACE)
     rows = look_up(rows, _usual(places, ["village", "district"], ["city_kind", "city"]), ["village", "district"])
     rows = look_up(rows, _usual(places, ["village", "city"], ["district"]), ["village", "city"])
     mended = {

@@ -131,7 +131,7 @@ def distances_from_office(points: DataFrame, max_km: float, min_points: int) ->
     """How far each point lies from the middle of its office's points, and whether that makes it `misplaced`."""
     columns = ("detail_id", "lot_id", "office_id")
     points = stage(points.where(~is_blank("office_id")).select(*columns, "latitude", "longitude"), "points")
-    centred = look_up(points, median_centres(points, "office_id"), ["office_id"], "inner")
+    centred = look_up(points, stage(median_centres(points, "office_id"), "centres"), ["office_id"], "inner")
     distance_km = geo.distance_m("latitude", "longitude", "centre_lat", "centre_lng") / 1000
     misplaced = (F.col("n") >= min_points) & (distance_km > max_km)
     return centred.select(*columns, distance_km.alias("distance_km"), misplaced.alias("misplaced"))

@@ -105,4 +105,5 @@ def selling_desks(details: DataFrame) -> DataFrame:
     keyed = contacts.select("id", "lot_id", F.coalesce("phone", "name", F.concat(F.lit("#"), "id")).alias("node"))
     rows = look_up(keyed, components, ["node"]).select("id", "lot_id", F.coalesce("component", "node").alias("desk"))
     desks = rows.groupBy("desk").agg(F.min("id").alias("desk_id"), F.count_distinct("lot_id").alias("desk_lots"))
-    return look_up(rows, desks, ["desk"], "inner").select(F.col("id").alias("detail_id"), "desk_id", "desk_lots")
+    named = look_up(rows, stage(desks, "desks"), ["desk"], "inner")
+    return named.select(F.col("id").alias("detail_id"), "desk_id", "desk_lots")

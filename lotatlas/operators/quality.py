@@ -51,7 +51,7 @@ def audit_amounts(feed: DataFrame) -> DataFrame:
         F.sum("records").alias("records"), F.count_distinct("id").alias("lots"), F.min("record_id").alias("record_id")
     )
     # The example is fetched afterwards, because only aggregates over numbers are hashed rather than sorted.
-    firsts = feed.select("record_id", "reserve_text", "deposit_text").join(audit, "record_id")
+    firsts = feed.select("record_id", "reserve_text", "deposit_text").join(stage(audit, "audit"), "record_id")
     example = F.when(F.col("field") == "reserve", F.col("reserve_text")).otherwise(F.col("deposit_text"))
     return firsts.select(*keys, "records", "lots", example.alias("example")).distinct()
 

@@ -37,8 +37,8 @@ def save(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataF
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once and cut their lineage.
 
-    Later steps prune the columns of the written table and choose joins by its true size, and a lost
-    executor costs them only its running tasks.
+    Later steps prune the columns of the written table, and a lost executor cannot undo it. Joins see its true
+    size, so a summary that turns out small is broadcast, and its large partner is never shuffled.
     """
     return save(rows, fresh_folder(rows.sparkSession, label))
 
