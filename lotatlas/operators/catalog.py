@@ -79,20 +79,21 @@ def audit_scans(pages: DataFrame) -> DataFrame:
 
 
 def planned_scans(runs: DataFrame, resolved: DataFrame, pages: DataFrame) -> DataFrame:
-    """The scans that `runs` ask for, with `stop_page` and the `fault` that voids their run, if any.
+    """The scans that `runs` ask for, with `started_at`, `stop_page` and the `fault` that voids their run, if any.
 
     A run without inputs scans all provinces at once. A province named several `times` is read that often,
     so only its last `input_position` can decide which record wins.
     """
     outcome = F.concat_ws(" among ", "outcome", or_null("candidates"))
     unresolved = F.format_string("province %d (%s): %s", "position", "input", outcome)
-    named = resolved.groupBy(_scan()).agg(
+    named = resolved.groupBy(_scan(), "run_id", "started_at").agg(
         F.max("position").alias("input_position"),
         F.count("*").alias("times"),
         F.min(F.when(F.col("province_id").isNull(), unresolved)).alias("fault"),
     )
-    unlimited = runs.where(F.size("provinces") == 0).withColumn("province_id", F.lit(None).cast("string"))
-    unlimited = unlimited.select(_scan(), F.lit(1).alias("input_position"), F.lit(1).alias("times"))
+    everywhere = {"province_id": F.lit(None).cast("string"), "input_position": F.lit(1), "times": F.lit(1)}
+    unlimited = runs.where(F.size("provinces") == 0).withColumns(everywhere)
+    unlimited = unlimited.select(_scan(), "run_id", "started_at", "input_position", "times")
     scans = named.unionByName(unlimited, allowMissingColumns=True).join(scan_stops(pages), "scan", "left")
     scans = scans.fillna({"stop_page": 1, "stop_reason": "missing"})
     where = F.coalesce("scan.province_id", F.lit("all provinces"))
@@ -100,11 +101,9 @@ def planned_scans(runs: DataFrame, resolved: DataFrame, pages: DataFrame) -> Dat
     return scans.withColumn("fault", F.coalesce("fault", F.when(F.col("stop_reason").isin(*_BROKEN_PAGES), broken)))
 
 
-def accepted_scans(scans: DataFrame, runs: DataFrame) -> DataFrame:
-    """The `planned_scans` of the runs that no fault voids, with the run's `started_at`."""
-    scans = scans.withColumn("run_id", F.col("scan.run_id"))
-    void = scans.where(F.col("fault").isNotNull()).select("run_id").distinct()
-    return scans.join(void, "run_id", "left_anti").join(runs.select("run_id", "started_at"), "run_id")
+def accepted_scans(scans: DataFrame) -> DataFrame:
+    """The `planned_scans` of the runs that no fault voids."""
+    return scans.join(scans.where(F.col("fault").isNotNull()), "run_id", "left_anti")
 
 
 def union_provinces(pages: DataFrame, scans: DataFrame) -> DataFrame:
@@ -122,7 +121,7 @@ def winning_lots(read_pages: DataFrame) -> DataFrame:
 
 def run_reports(scans: DataFrame, read_pages: DataFrame) -> DataFrame:
     """Per run, the `records` that it saved, repeats included, or the `fault` that voided it."""
-    faults = scans.select("scan.run_id", F.lit(0).alias("records"), "fault")
+    faults = scans.select("run_id", F.lit(0).alias("records"), "fault")
     counts = read_pages.select("run_id", (F.size("ids") * F.col("times")).alias("records"))
     rows = faults.unionByName(counts, allowMissingColumns=True)
     return rows.groupBy("run_id").agg(F.sum("records").alias("records"), F.min("fault").alias("fault"))

@@ -38,8 +38,8 @@ def resolve_provinces(runs: DataFrame, responses: DataFrame) -> DataFrame:
     'Ondira' is ambiguous beside 'Kepulauan Ondira'; `candidates` then lists both.
     """
     lists = province_lists(latest(responses.where(F.col("run_id").isNotNull()), ["run_id"], RECENCY))
-    listed = runs.select("run_id", F.col("provinces").alias("inputs")).join(lists, "run_id", "left")
-    inputs = listed.select("run_id", "provinces", F.posexplode("inputs").alias("index", "input"))
+    listed = runs.select("run_id", "started_at", F.col("provinces").alias("inputs")).join(lists, "run_id", "left")
+    inputs = listed.select("run_id", "started_at", "provinces", F.posexplode("inputs").alias("index", "input"))
 
     typed = trimmed("input")
     is_id = F.col("provinces").isNotNull() & typed.contains("-") & (F.octet_length(typed) > LONGEST_NAME_BYTES)
@@ -55,6 +55,7 @@ def resolve_provinces(runs: DataFrame, responses: DataFrame) -> DataFrame:
     )
     return matched.select(
         "run_id",
+        "started_at",
         (F.col("index") + 1).alias("position"),
         "input",
         outcome.alias("outcome"),

@@ -8,7 +8,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotatlas.algorithms.keyed import upsert
 from lotatlas.functions.dates import wall_clock
 from lotatlas.operators import catalog
 from lotatlas.operators.lots import has_unique_keys, last_arrivals, lot_changes, normalize_lots
@@ -46,7 +45,7 @@ def read_runs(runs: DataFrame, data_dir: str) -> tuple[DataFrame, DataFrame]:
     province_responses, responses = read_tables(runs.sparkSession, data_dir, PROVINCE_RESPONSES, CATALOG_RESPONSES)
     pages = stage(catalog.scanned_pages(responses, runs), "pages")
     scans = stage(catalog.planned_scans(runs, resolve_provinces(runs, province_responses), pages), "scans")
-    return scans, catalog.union_provinces(pages, catalog.accepted_scans(scans, runs))
+    return scans, catalog.union_provinces(pages, catalog.accepted_scans(scans))
 
 
 def merge_runs(store: Store, data_dir: str, runs: DataFrame | None = None) -> dict:
@@ -59,11 +58,8 @@ def merge_runs(store: Store, data_dir: str, runs: DataFrame | None = None) -> di
     reports = catalog.run_reports(scans, read_pages)
 
     store.start_empty(LOTS)
-    winners = catalog.winning_lots(read_pages)
-    is_consistent = has_unique_keys(upsert(store.read(LOTS), winners, LOTS.key))
-    if is_consistent:
-        store.merge(LOTS, winners)
-    else:
+    is_consistent = store.merge_if(LOTS, catalog.winning_lots(read_pages), has_unique_keys)
+    if not is_consistent:
         log.error("No catalog run was merged: %s.", KEY_CONFLICT)
         reports = reports.withColumns({"records": F.lit(0), "fault": F.coalesce("fault", F.lit(KEY_CONFLICT))})
     totals = store.replace(RUN_REPORTS, reports).selectExpr(

@@ -23,7 +23,7 @@ def list_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_province_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The province id for each name typed into a run, or why there is none: unknown, ambiguous or no list."""
     runs, responses = read_tables(spark, data_dir, CATALOG_RUNS, PROVINCE_RESPONSES)
-    return provinces.resolve_provinces(runs, responses).drop("candidates")
+    return provinces.resolve_provinces(runs, responses).drop("started_at", "candidates")
 
 
 def decode_catalog_pages(spark: SparkSession, data_dir: str) -> DataFrame:

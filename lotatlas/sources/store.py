@@ -8,8 +8,10 @@ Nothing is overwritten or deleted, and a store has one writer at a time.
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,6 +99,16 @@ class Store:
         self._compact(table)
         return written
 
+    def merge_if(self, table: Table, rows: DataFrame, is_sound: Callable[[DataFrame], bool]) -> bool:
+        """Merge `rows` only if `table`, as it then reads back, passes a check. Returns whether it did."""
+        earlier = copy.deepcopy(self._state["tables"])
+        self.upsert(table, rows)
+        if not is_sound(self.read(table)):
+            self._state["tables"] = earlier
+            return False
+        self._compact(table)
+        return True
+
     def mark(self, job: str) -> Any:
         """What `job` noted with its last commit, or None if it never committed."""
         return self._state["marks"].get(job)
