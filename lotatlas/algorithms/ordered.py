@@ -102,25 +102,27 @@ def group_total(value: ColumnOrName) -> Measure:
 class Slices:
     """Where to cut the large groups `by` along `order`, as judged by counting and sampling `rows`.
 
-    The sample and the cuts are bounded by MAX_SLICES, however many rows there are.
+    The sample and the cuts are bounded by MAX_SLICES, however many rows there are. Wide rows are worth cutting
+    sooner than the session's setting says, which `min_rows` overrides.
     """
 
-    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str], min_rows: int | None = None) -> None:
         group = F.xxhash64(F.lit(0), *by)
         self._place = F.struct(group.alias("_group"), *order)
-        sample, step = self._sample(rows)
+        sample, step = self._sample(rows, min_rows)
         places = {key: [row[1] for row in members] for key, members in groupby(sample, lambda row: row[0])}
         self.cuts = [place for members in places.values() for place in members[step::step]]
         self.is_cut = group.isin([key for key, members in places.items() if len(members) > step]) if by else F.lit(True)
         # No cut can part the copies of one row.
         self.has_hot_copies = any(one == other for one, other in zip(sample, sample[step:]))
 
-    def _sample(self, rows: DataFrame) -> tuple[list[Row], int]:
+    def _sample(self, rows: DataFrame, min_rows: int | None) -> tuple[list[Row], int]:
         """Sorted (group hash, place as JSON) of some rows, and how many of them stand for one slice."""
         settings = rows.sparkSession.conf
         total = rows.count()
         wanted = 4 * int(settings.get("spark.sql.shuffle.partitions"))
-        slices = min(wanted, MAX_SLICES, total // int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))))
+        min_rows = min_rows or int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        slices = min(wanted, MAX_SLICES, total // min_rows)
         if slices < 2:
             return [], 1
         step = min(_SAMPLES_PER_SLICE, total // slices)

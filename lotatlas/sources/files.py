@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -14,29 +15,35 @@ class Files:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsc.hadoopConfiguration()
 
-    def _locate(self, path: str):
+    def locate(self, path: str):
+        """Hadoop's file system and path objects for `path`."""
         location = self._path_class(path)
         return location.getFileSystem(self._configuration), location
 
     def absolute(self, path: str) -> str:
         """`path` in a form that means the same from any working directory."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.makeQualified(location).toString()
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at `path`."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.exists(location)
 
+    def size(self, uri: str) -> int:
+        """The bytes of a file, named in the percent-encoded form of `DataFrame.inputFiles`."""
+        system, location = self.locate(unquote(uri))
+        return system.getFileStatus(location).getLen()
+
     def last_match(self, pattern: str) -> str | None:
         """The greatest path that matches a glob, if any."""
-        system, location = self._locate(pattern)
+        system, location = self.locate(pattern)
         matches = system.globStatus(location)
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         stream = system.open(location)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -45,7 +52,7 @@ class Files:
 
     def publish_text(self, path: str, text: str) -> None:
         """Create a file that appears complete or not at all. An existing file is never replaced."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         draft = self._path_class(f"{path}.{uuid.uuid4().hex}.draft")
         stream = system.create(draft, False)
         try:

@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+import math
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotatlas.sources.files import Files
+
+# The folders staged so far in the innermost open `scratch` block of this thread.
+_open_block: ContextVar[list[str] | None] = ContextVar("open_block", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
@@ -34,22 +44,62 @@ def save(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataF
     return written.select(*rows.columns) if partition_by else written
 
 
+def _stage_in(block: list[str] | None, rows: DataFrame, label: str) -> DataFrame:
+    folder = fresh_folder(rows.sparkSession, label)
+    written = save(rows, folder)
+    if block is not None:
+        block.append(folder)
+    return written
+
+
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once and cut their lineage.
 
     Later steps prune the columns of the written table, and a lost executor cannot undo it. Joins see its true
     size, so a summary that turns out small is broadcast, and its large partner is never shuffled.
     """
-    return save(rows, fresh_folder(rows.sparkSession, label))
+    return _stage_in(_open_block.get(), rows, label)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove the tables that `stage` writes inside this block when it ends, and nothing else.
+
+    Yields a function like `stage` for results that must outlive the block.
+    """
+    outer, own = _open_block.get(), []
+    token = _open_block.set(own)
+    try:
+        yield partial(_stage_in, outer)
+    finally:
+        _open_block.reset(token)
+        for folder in own:
+            system, location = Files(spark).locate(folder)
+            system.delete(location, True)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _scan_partitions(table: DataFrame, enough: int) -> int:
+    """How many tasks can share the files of `table`. Sizes are not looked up if the files alone are `enough`."""
+    paths = table.inputFiles()
+    if len(paths) >= enough:
+        return len(paths)
+    files = Files(table.sparkSession)
+    split_bytes = table.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return sum(math.ceil(files.size(path) / split_bytes) for path in paths)
 
 
 def spread(rows: DataFrame, files_of: DataFrame | None = None) -> DataFrame:
-    """Give every core a share of costly per-row work if `rows` come from only a few files.
+    """Give every core a share of costly per-row work if the scan of `rows` has fewer partitions than cores.
 
-    Tables of many files are left alone, so raw bodies are never shuffled at scale. A stream cannot list its
-    files; `files_of` is the same table read as a batch.
+    Large tables are left alone, whether they are many files or a few that the scan splits, so raw bodies are never
+    shuffled at scale. A stream cannot list its files; `files_of` is the same table read as a batch.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     listed = rows if files_of is None else files_of
-    few_files = not listed.isStreaming and 0 < len(listed.inputFiles()) < cores
-    return rows.repartition(cores) if few_files else rows
+    is_narrow = not listed.isStreaming and 0 < _scan_partitions(listed, cores) < cores
+    return rows.repartition(cores) if is_narrow else rows
