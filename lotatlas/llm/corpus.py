@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotatlas.algorithms.keyed import shuffled
@@ -28,6 +31,13 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return spread(identified(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"))))
 
 
+def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few constant `rows` as a table that, unlike one from `createDataFrame`, starts no Python workers."""
+    names = [column.split()[0] for column in schema.split(", ")]
+    records = json.dumps([dict(zip(names, row)) for row in rows])
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(records), f"array<struct<{schema}>>")))
+
+
 def total(rows: DataFrame, value: Column) -> int:
     """The sum of `value`, which is 0 without rows."""
     return rows.agg(F.sum(value)).first()[0] or 0

@@ -5,14 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotatlas.llm import warc
+from lotatlas.llm.capture_index import capture_histories
 from lotatlas.llm.decontamination import find_leaks
 from lotatlas.llm.exact_dedup import duplicate_groups
 from lotatlas.llm.jaccard_join import similar_groups
+from lotatlas.llm.licenses import scan_licenses
+from lotatlas.llm.line_dedup import remove_repeated_lines
 from lotatlas.llm.mixing import Recipe, plan_mix
+from lotatlas.llm.pii import pseudonymise
 from lotatlas.llm.substring_dedup import remove_repeats
 from lotatlas.llm.toxicity import ToxicityModel
+from lotatlas.workspace import fresh_folder
 
 TRAINING_MIX = Recipe(weights=(3, 1, 2), volume=1.5, max_epochs=2)
+# Session setting with the key for surrogates. Spark redacts settings with "secret" in their name.
+SURROGATE_KEY_SETTING = "spark.lotatlas.surrogates.secret"
+# Serves trial runs. It is public, so anyone can confirm a guess at what such a surrogate stands for.
+_TRIAL_KEY = "not a secret"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -20,6 +30,50 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Archive the pages, by default in the shared folder, and list each as the index of those archives has it."""
+    folder = archive_dir or fresh_folder(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    return capture_histories(warc.read_captures(warc.archives_in(spark, folder))).select(
+        warc.page_id_of("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        warc.page_id_of("refers_to").alias("refers_to"),
+        "position",
+        "url_key",
+        "timestamp",
+        "capture_number",
+        "n_captures",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents quote or reword which benchmark items."""
+    return find_leaks(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def is_held_out() -> Column:
+    """Marks the quarter of the documents whose labels are kept for measuring and never learned from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learned from a data folder's labelled documents that are not held out."""
+    return ToxicityModel.fit(read_table(spark, data_dir), read_table(spark, data_dir, "labels").where(~is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic."""
+    scores = toxicity_model(spark, data_dir).score(read_table(spark, data_dir))
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "log_ratio")
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents with surrogates in place of personal data, under the key in SURROGATE_KEY_SETTING."""
+    return pseudonymise(read_table(spark, data_dir), spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_KEY))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 400-byte strings that also occur elsewhere, and a digest of the rest."""
     return remove_repeats(read_table(spark, data_dir)).select(
@@ -41,27 +95,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(read_table(spark, data_dir), TRAINING_MIX)
 
 
-def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, its group of documents linked by three quarters of their five-word shingles."""
-    return similar_groups(read_table(spark, data_dir))
-
-
-def is_held_out() -> Column:
-    """Marks the quarter of the documents whose labels are kept for measuring and never learned from."""
-    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-
-
-def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """The model learned from a data folder's labelled documents that are not held out."""
-    return ToxicityModel.fit(read_table(spark, data_dir), read_table(spark, data_dir, "labels").where(~is_held_out()))
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes."""
+    return scan_licenses(read_table(spark, data_dir))
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each document is to be toxic."""
-    scores = toxicity_model(spark, data_dir).score(read_table(spark, data_dir))
-    return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "log_ratio")
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents without the lines that repeat, or nearly repeat, an earlier line of the corpus."""
+    return remove_repeated_lines(read_table(spark, data_dir))
 
 
-def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which documents quote or reword which benchmark items."""
-    return find_leaks(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its group of documents linked by three quarters of their five-word shingles."""
+    return similar_groups(read_table(spark, data_dir))
