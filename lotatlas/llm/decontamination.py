@@ -148,7 +148,7 @@ class _Index:
     basis: np.ndarray
     points: np.ndarray
 
-    def _candidates(self, sequence: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, float]]:
+    def _candidates(self, sequence: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple]:
         """(passage, item passage, cosine) for all that are close enough."""
         for first in range(0, len(starts), _SEARCH_ROWS):
             some = slice(first, first + _SEARCH_ROWS)

@@ -18,7 +18,9 @@ _STRIP_TERMS = 256
 _SUM_GROUPS = 16
 
 
-def _grouped_sums(groups: np.ndarray, picks: np.ndarray, weights: np.ndarray, dense: np.ndarray, out: np.ndarray) -> None:
+def _add_grouped(
+    groups: np.ndarray, picks: np.ndarray, weights: np.ndarray, dense: np.ndarray, out: np.ndarray
+) -> None:
     """Add `weights * dense[picks]` to the rows `groups` of `out`. The groups ascend.
 
     Groups of about one size are padded to a rectangle, so that one batched product sums them all.
@@ -59,14 +61,14 @@ class TfIdf:
     def times(self, dense: np.ndarray) -> np.ndarray:
         """This matrix times one with a row per term."""
         product = np.zeros((self.count, dense.shape[1]), np.float32)
-        _grouped_sums(self.rows, self.terms, self.values, dense, product)
+        _add_grouped(self.rows, self.terms, self.values, dense, product)
         return product
 
     def gram_times(self, dense: np.ndarray) -> np.ndarray:
         """The transpose of this matrix, times this matrix, times one with a row per term."""
         order = np.sort(self.terms << 32 | np.arange(len(self.terms))) & 0xFFFFFFFF
         product = np.zeros_like(dense)
-        _grouped_sums(self.terms[order], self.rows[order], self.values[order], self.times(dense), product)
+        _add_grouped(self.terms[order], self.rows[order], self.values[order], self.times(dense), product)
         return product
 
     def embed(self, basis: np.ndarray) -> np.ndarray:

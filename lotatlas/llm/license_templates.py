@@ -18,11 +18,14 @@ class Template(NamedTuple):
 
 
 def _gnu(identifier: str, name: str, version: str) -> list[Template]:
-    notice = f"{name} as published by the Free Software Foundation, either version {version} of the License"
+    notice = (
+        f"you can redistribute it and/or modify it under the terms of the {name} as published by the Free Software "
+        f"Foundation, either version {version} of the License"
+    )
     return [
         Template(identifier, "copyleft", f"{name}, version {version}", "GNU name"),
         Template(identifier, "copyleft", f"{name} v{version}", "GNU short name"),
-        Template(identifier, "copyleft", f"you can redistribute it and/or modify it under the terms of the {notice}", "GNU"),
+        Template(identifier, "copyleft", notice, "GNU"),
     ]
 
 

@@ -77,7 +77,8 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
         entities = stage(mentions.groupBy("kind", "value").count(), "entities")
         entity = F.concat_ws(" ", "kind", "value").alias("entity")
         assigned = assign_surrogates(entities, key).select(entity, "surrogate")
-        joined = salted_join(mentions.select("*", entity), assigned, "entity", "doc_id", counts=entities.select(entity, "count"))
+        counts = entities.select(entity, "count")
+        joined = salted_join(mentions.select("*", entity), assigned, "entity", "doc_id", counts=counts)
         written = surrogates.in_format_of(F.col("mention"), F.col("kind"), F.col("surrogate")).alias("written")
         edits = joined.groupBy("doc_id").agg(
             F.sort_array(F.collect_list(F.struct("number", written)))["written"].alias("replacements"),
@@ -85,7 +86,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
         )
         edits = keep(edits, "replacements")
 
-    edited = attach(texts, edits, extra_bytes=32 * F.size("replacements") + F.octet_length(F.array_join("replacements", "")))
+    edited = attach(texts, edits, extra_bytes=2 * F.octet_length(F.to_json(F.struct("replacements", "kinds"))))
     between = F.split("text", mention_pattern(F.col("text")))
     woven = F.array_join(F.zip_with(between, "replacements", lambda kept, new: F.concat_ws("", kept, new)), "")
     return edited.select(

@@ -24,6 +24,7 @@ class Kind(NamedTuple):
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _KEY_PREFIX = "AKIA|gh[pousr]_|sk-|xox[abp]-"
+_HEX_KEY = r"(?=\p{XDigit}{0,31}\d)\p{XDigit}{32,}+"
 _ASSIGNED = r"""(?<=(?i:token|secret|key|password)["']?\s{0,3}[=:]\s{0,3}["']?)"""
 _CAPITALISED = r"\p{Lu}[\p{Ll}\p{M}]++"
 
@@ -37,13 +38,14 @@ STRUCTURED = (
     Kind("ipv6", r"\p{XDigit}{1,4}(?::\p{XDigit}{1,4}){7}"),
     Kind(
         "phone",
-        r"(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+(?!1[ .(-]+\d{3}\D)\d{1,3}[ .-]?(?:\(\d{1,4}\))?(?:[ .-]?\d){6,12}",
+        r"(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+        r"|\+(?!1[ .(-]+\d{3}\D)\d{1,3}[ .-]?(?:\(\d{1,4}\))?(?:[ .-]?\d){6,12}",
         layout=" .-()",
         head=r"\+(?:[17]|\d\d)",
     ),
     Kind(
         "secret",
-        rf"(?=[\w/+-]{{16}})(?:(?:{_KEY_PREFIX})[\w-]{{16,}}+|\p{{XDigit}}{{32,}}+|{_ASSIGNED}[\w/+-]++)",
+        rf"(?=[\w/+-]{{16}})(?:(?:{_KEY_PREFIX})[\w-]{{16,}}+|{_HEX_KEY}|{_ASSIGNED}[\w/+-]++)",
         head=_KEY_PREFIX.lower(),
     ),
 )

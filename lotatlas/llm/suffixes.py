@@ -58,7 +58,8 @@ def sparse_suffixes(documents: Iterable[tuple[int, bytes]], width: int, reach: i
         data = b"".join(texts)
         bounds = np.cumsum([0, *map(len, texts)])
         chosen = _minimizers(data, width, reach)
-        cuts = np.unique(np.concatenate([np.flatnonzero(chosen[1:] != chosen[:-1]) + 1, bounds, bounds[1:] - width + 1]))
+        changes = np.flatnonzero(chosen[1:] != chosen[:-1]) + 1
+        cuts = np.unique(np.concatenate([changes, bounds, bounds[1:] - width + 1]))
         owner = np.searchsorted(bounds, cuts[:-1], "right") - 1
         fits = cuts[:-1] + width <= bounds[owner + 1]
         owner, first, end = owner[fits], cuts[:-1][fits], cuts[1:][fits] + width - 1

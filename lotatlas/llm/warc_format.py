@@ -13,7 +13,9 @@ from urllib.parse import quote
 _GZIP = 31
 _READ_BYTES = 1 << 15
 _BLANK_LINE = b"\r\n\r\n"
-_URL = re.compile(r"[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?(?:www\d*\.)?([^/?#]*?)\.?(?::(\d*))?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?")
+_URL = re.compile(
+    r"[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?(?:www\d*\.)?([^/?#]*?)\.?(?::(\d*))?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?"
+)
 
 
 def payload_digest(payload: bytes) -> str:
