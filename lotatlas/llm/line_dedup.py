@@ -1,6 +1,6 @@
 """Removing repeated and nearly repeated lines from a corpus. DataFrame operations only.
 
-Each distinct line gets a SimHash of its words. Lines that are equal in a pigeonhole block of it and close in Hamming
+Each distinct line gets a SimHash of its words. Lines that are equal in pigeonhole blocks of it and close in Hamming
 distance are verified by edit distance, and of each connected group only the first occurrence stays. Hashes travel
 in place of the lines; a line's text is fetched again only if it must be verified.
 """
@@ -15,6 +15,8 @@ from lotatlas.llm.corpus import attach, texts_of
 from lotatlas.llm.salting import salted_join
 from lotatlas.workspace import scratch, stage
 
+# Fingerprints that differ in more bits have their equal blocks by chance.
+MAX_DISTANCE = 8
 _CHUNK_WORDS = 32
 
 
@@ -62,16 +64,15 @@ def _verified(pairs: DataFrame, lines: DataFrame, texts: DataFrame, min_similari
     return loaded.where(_is_similar(F.col("src_words"), F.col("dst_words"), min_similarity)).select("src", "dst")
 
 
-def _similar_groups(lines: DataFrame, texts: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
+def _similar_groups(lines: DataFrame, texts: DataFrame, masks: list[int], min_similarity: float) -> DataFrame:
     """(`node`, `component`) for the distinct `lines` that link with another."""
-    masks = F.lit(simhash.pigeonhole_masks(max_distance, lines.count()))
-    masked = lines.select("node", "fingerprint", F.explode(masks).alias("mask"))
+    masked = lines.select("node", "fingerprint", F.explode(F.lit(masks)).alias("mask"))
     keyed = masked.selectExpr("fingerprint & mask AS key", "node", "fingerprint")
     crowded = stage(keyed.groupBy("key").count().where("count > 1"), "crowded-blocks")
     postings = stage(salted_join(keyed, crowded, "key", "node", "left_semi", crowded), "block-postings")
 
     def is_close(probe: Column, held: Column) -> Column:
-        return (probe.node > held.node) & (simhash.distance(probe.fingerprint, held.fingerprint) <= max_distance)
+        return (probe.node > held.node) & (simhash.distance(probe.fingerprint, held.fingerprint) <= MAX_DISTANCE)
 
     def links(met: DataFrame) -> DataFrame:
         return _verified(met.selectExpr("probe.node AS src", "held.node AS dst"), lines, texts, min_similarity)
@@ -84,7 +85,7 @@ def _similar_groups(lines: DataFrame, texts: DataFrame, max_distance: int, min_s
     )
 
 
-def _later_occurrences(texts: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
+def _later_occurrences(texts: DataFrame, masks: list[int], min_similarity: float) -> DataFrame:
     """(`doc_id`, `line_no`) of every line that is not the first occurrence of its group."""
     occurrences = stage(line_fingerprints(texts), "line-fingerprints")
     place = F.struct("doc_id", "line_no")
@@ -92,7 +93,7 @@ def _later_occurrences(texts: DataFrame, max_distance: int, min_similarity: floa
         F.min("fingerprint").alias("fingerprint"), F.min(place).alias("first"), F.count("*").alias("count")
     )
     lines = stage(lines, "distinct-lines")
-    similar = _similar_groups(lines, texts, max_distance, min_similarity)
+    similar = _similar_groups(lines, texts, masks, min_similarity)
     linked = stage(attach(lines, similar, "inner", "node"), "linked-lines")
     groups = linked.groupBy("component").agg(F.min("first").alias("first"), F.count("*").alias("count"))
     grouped = salted_join(linked.select("node", "component"), groups, "component", "node", counts=groups)
@@ -101,18 +102,23 @@ def _later_occurrences(texts: DataFrame, max_distance: int, min_similarity: floa
     return salted_join(occurrences, keepers, "node", "doc_id", counts=lines).where(place != F.col("first"))
 
 
-def remove_repeated_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.85) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, blocks: int = 4, equal_blocks: int = 2, min_similarity: float = 0.85
+) -> DataFrame:
     """Per document: the `text` that is left, its former `n_lines`, and the `removed_lines`, numbered from 0.
 
     Lines end at line feeds and are compared in the normal form of `words_of`. Two of them link if their
-    fingerprints differ in at most `max_distance` bits and 1 - edit distance / longer length is at least
-    `min_similarity`. Of each connected group, the occurrence with the least (`doc_id`, line number) stays, so
-    repeats within a document go too. Lines without letters always stay. A null or empty text is one empty line. Odd
-    rows are treated as `lotatlas.llm` describes.
+    fingerprints have `equal_blocks` of `blocks` in common and differ in at most MAX_DISTANCE bits, and if
+    1 - edit distance / longer length is at least `min_similarity`. The equal blocks should have more bits than it
+    takes to number the distinct lines: the default's 32 suit a few billion, and 4 of 6 blocks a few trillion.
+
+    Of each connected group, the occurrence with the least (`doc_id`, line number) stays, so repeats within a
+    document go too. Lines without letters always stay. A null or empty text is one empty line. Odd rows are treated
+    as `lotatlas.llm` describes.
     """
-    texts = texts_of(docs)
+    texts, masks = texts_of(docs), simhash.pigeonhole_masks(blocks, equal_blocks)
     with scratch(docs.sparkSession) as keep:
-        later = _later_occurrences(texts, max_distance, min_similarity).groupBy("doc_id")
+        later = _later_occurrences(texts, masks, min_similarity).groupBy("doc_id")
         removed = keep(later.agg(F.sort_array(F.collect_list("line_no")).alias("removed")), "removed-lines")
     marked = attach(texts, removed, extra_bytes=4 * F.size("removed")).withColumn("lines", F.split("text", "\n"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")

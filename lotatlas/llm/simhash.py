@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations, count
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 _LANES = 0x0001000100010001
 # The count that a lane can hold with a bit to spare.
 _MAX_FEATURES = 0x3FFF
-# Keys have this many bits more than it takes to number the fingerprints, so that few of them meet by chance.
-_SPARE_BITS = 3
 
 
 def fingerprints(rows: DataFrame, features: str) -> DataFrame:
@@ -38,14 +36,14 @@ def distance(one: Column, other: Column) -> Column:
     return F.bit_count(one.bitwiseXOR(other))
 
 
-def pigeonhole_masks(max_distance: int, items: int) -> list[int]:
-    """Masks such that any two fingerprints within `max_distance` are equal under at least one.
+def pigeonhole_masks(blocks: int, equal_blocks: int) -> list[int]:
+    """A mask for each choice of `equal_blocks` among the `blocks` that a fingerprint is cut into.
 
-    The bits are cut into blocks, of which all but `max_distance` must be equal. More `items` get more blocks and
-    with them longer keys. That changes the work, never the pairs within the distance.
+    Fingerprints that differ in at most `blocks - equal_blocks` bits are certain to be equal under some mask, and
+    those that differ in a few more are likely to be.
     """
-    needed = min(items.bit_length() + _SPARE_BITS, 44)
-    blocks = next(n for n in count(max_distance + 1) if 64 * (n - max_distance) >= needed * n)
+    if not 0 < equal_blocks <= blocks <= 64:
+        raise ValueError("There must be 1 to 64 blocks, and at least one of them must be equal.")
     parts = [(1 << 64 * (block + 1) // blocks) - (1 << 64 * block // blocks) for block in range(blocks)]
-    masks = (sum(chosen) for chosen in combinations(parts, blocks - max_distance))
+    masks = (sum(chosen) for chosen in combinations(parts, equal_blocks))
     return [mask - (mask >> 63 << 64) for mask in masks]

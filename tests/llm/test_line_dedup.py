@@ -32,11 +32,11 @@ def plain_fingerprints(spark, lines):
     return {line: fingerprint(set(line.split())) for line in lines}
 
 
-@pytest.mark.parametrize("items", [0, 10**4, 10**7, 10**12])
-def test_fingerprints_within_the_distance_share_a_key(items):
-    masks, dice = simhash.pigeonhole_masks(3, items), random.Random(0)
+@pytest.mark.parametrize(("blocks", "equal_blocks"), [(4, 1), (4, 2), (6, 3), (9, 6)])
+def test_fingerprints_within_the_distance_share_a_key(blocks, equal_blocks):
+    masks, dice = simhash.pigeonhole_masks(blocks, equal_blocks), random.Random(0)
     for _ in range(2000):
-        difference = sum(1 << bit for bit in dice.sample(range(64), 3))
+        difference = sum(1 << bit for bit in dice.sample(range(64), blocks - equal_blocks))
         assert any(difference & mask == 0 for mask in masks)
 
 
@@ -62,7 +62,8 @@ def test_one_occurrence_of_each_group_stays(spark, salted):
 
     def is_linked(*places):
         one, other = map(normal.get, places)
-        is_close = (prints[one] ^ prints[other]).bit_count() <= 3
+        differing = prints[one] ^ prints[other]
+        is_close = differing.bit_count() <= 8 and sum(differing >> bit & 0xFFFF == 0 for bit in (0, 16, 32, 48)) >= 2
         return is_close and 100 * edit_distance(one, other) <= 15 * max(len(one), len(other))
 
     least = least_reachable([place for place, line in normal.items() if line], is_linked)
