@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotatlas.algorithms.keyed import shuffled
+from lotatlas.llm.salting import is_small
 from lotatlas.workspace import spread
 
-# Findings of up to this many bytes are broadcast, which spares the texts a shuffle.
+# The most that broadcast findings may take in memory. Broadcasting them spares the texts a shuffle.
 BROADCAST_BYTES = 64 << 20
 _ROW_BYTES = 48
 
@@ -44,14 +45,15 @@ def total(rows: DataFrame, value: Column) -> int:
 
 
 def attach(
-    rows: DataFrame, findings: DataFrame, how: str = "left", key: str = "doc_id", extra_bytes: Column | int = 0
+    rows: DataFrame, findings: DataFrame, how: str = "left", key: str = "doc_id", extra_bytes: Column | None = None
 ) -> DataFrame:
     """Join wide `rows` to staged `findings`, which are measured and broadcast only if they are small.
 
-    `extra_bytes` is the size of a finding's strings and arrays.
+    `extra_bytes` is the size of a finding's strings and arrays, if it has any. They may compress so well that the
+    size of the files proves nothing.
     """
-    is_small = total(findings, F.lit(_ROW_BYTES) + extra_bytes) <= BROADCAST_BYTES
-    return rows.join(F.broadcast(findings) if is_small else shuffled(findings), key, how)
+    fits = is_small(findings) and (extra_bytes is None or total(findings, _ROW_BYTES + extra_bytes) <= BROADCAST_BYTES)
+    return rows.join(F.broadcast(findings) if fits else shuffled(findings), key, how)
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -20,7 +20,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotatlas.algorithms.graphs import connected_components
 from lotatlas.llm import linking
 from lotatlas.llm.corpus import attach, texts_of, without
 from lotatlas.llm.salting import salted_join
@@ -32,6 +31,7 @@ from lotatlas.workspace import scratch, stage
 _MAX_MATCHES = 16
 # Verifying one shingle of a candidate costs about this much of shuffling and counting one posting.
 _VERIFY_COST = 0.25
+_POSTINGS = "key long, node long, size long, unshared long, is_indexed boolean, prefix long, index_prefix long"
 
 
 def choose_extension(partners: np.ndarray, shortest: int) -> int:
@@ -44,28 +44,43 @@ def choose_extension(partners: np.ndarray, shortest: int) -> int:
     return int(np.argmin(postings + candidates * len(partners) * _VERIFY_COST))
 
 
+def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows that are sorted by `node`, cut anew so that no node is parted."""
+    pending: list[pa.RecordBatch] = []
+    for batch in batches:
+        nodes = batch["node"].to_numpy()
+        if last_starts := np.searchsorted(nodes, nodes[-1]):
+            yield pa.Table.from_batches([*pending, batch[:last_starts]])
+            pending = []
+        pending.append(batch[last_starts:])
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
 def _prefix_postings(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each shared shingle of a document's prefix.
 
     A set probes with its `prefix`. It is only looked for by sets at least as large, which must overlap it more, so
     the shorter `index_prefix` is enough to be found by.
     """
-    for batch in batches:
-        holders, keys = (field.to_numpy() for field in batch["shared"].flatten().flatten())
-        sizes, counts = batch["size"].to_numpy(), batch["shared"].value_lengths().to_numpy()
-        firsts, unshared = np.cumsum(counts) - counts, sizes - counts
-        prefixes = np.zeros((len(batch), 2), np.int64)
+    for shared in _whole_sets(batches):
+        shared = shared.sort_by([(name, "ascending") for name in ("node", "count", "key")])
+        holders, keys = shared["count"].to_numpy(), shared["key"].to_numpy()
+        nodes, firsts, counts = np.unique(shared["node"].to_numpy(), return_index=True, return_counts=True)
+        sizes = shared["size"].to_numpy()[firsts]
+        unshared, prefixes = sizes - counts, np.zeros((len(nodes), 2), np.int64)
         for row, size in enumerate(sizes.tolist()):
-            partners = np.pad(holders[firsts[row] : firsts[row] + counts[row]] - 1, (unshared[row], 0))
+            partners = np.append(np.zeros(unshared[row]), holders[firsts[row] : firsts[row] + counts[row]] - 1)
             shortest = size - ceil(threshold * size) + 1, size - ceil(2 * threshold / (1 + threshold) * size) + 1
             prefixes[row] = np.add(shortest, choose_extension(partners, shortest[0]))
         row, nth = enumerate_groups(np.maximum(prefixes[:, 0] - unshared, 0))
         yield pa.record_batch(
             {
                 "key": keys[firsts[row] + nth],
-                "node": batch["node"].take(row),
+                "node": nodes[row],
                 "size": sizes[row],
-                "position": unshared[row] + nth,
+                "unshared": unshared[row],
+                "is_indexed": unshared[row] + nth < prefixes[row, 1],
                 "prefix": prefixes[row, 0],
                 "index_prefix": prefixes[row, 1],
             }
@@ -88,8 +103,9 @@ class _Join:
         class_id = F.coalesce("class_id", "doc_id").alias("class_id")
         self.members = stage(members.select("doc_id", "n_shingles", "n_shared", class_id), "members")
 
-        may_link = self._reaches(F.col("n_shared"), F.col("n_shingles")) & F.expr("n_shingles > 0 AND doc_id = class_id")
-        hopeful = attach(texts, self.members.where(may_link).select("doc_id"), "left_semi")
+        distinct = self.members.where("n_shingles > 0 AND doc_id = class_id")
+        may_link = self._reaches(F.col("n_shared"), F.col("n_shingles"))
+        hopeful = attach(texts, distinct.where(may_link).select("doc_id"), "left_semi")
         self.sets = stage(shingle_table(hopeful, shingle_words).withColumnRenamed("doc_id", "node"), "shingle-sets")
         self.postings = stage(self._postings(), "prefixes")
 
@@ -100,41 +116,32 @@ class _Join:
         tokens = self.sets.select("node", "size", F.explode("shingles").alias("key"))
         shared = stage(tokens.groupBy("key").count().where("count > 1"), "shingle-counts")
         counted = salted_join(tokens, shared, "key", "node", counts=shared)
-        rarest_first = F.sort_array(F.collect_list(F.struct("count", "key")))
-        return counted.groupBy("node", "size").agg(rarest_first.alias("shared")).mapInArrow(
-            partial(_prefix_postings, self.threshold),
-            "key bigint, node bigint, size bigint, position bigint, prefix bigint, index_prefix bigint",
-        )
+        by_set = counted.repartition("node").sortWithinPartitions("node")
+        return by_set.mapInArrow(partial(_prefix_postings, self.threshold), _POSTINGS)
 
-    def _verified(self, matches: DataFrame, held_prefix: str) -> DataFrame:
-        """The links among `matches`, which have a row (`probe`, `held`) per shingle that two prefixes share."""
-        # Any other common shingle lies beyond whichever of the two prefixes ends first.
-        unseen = F.expr(f"greatest(probe.size - probe.prefix, held.size - held.{held_prefix})")
-        pairs = matches.groupBy(
-            F.col("probe.node").alias("src"),
-            F.col("held.node").alias("dst"),
-            F.expr("probe.size + held.size").alias("sizes"),
-            unseen.alias("unseen"),
-        ).count()
-        most = F.col("count") + F.col("unseen")
-        candidates = pairs.where(self._reaches(most, F.col("sizes") - most)).select("src", "dst", "sizes")
+    def _verified(self, candidates: DataFrame) -> DataFrame:
+        """The links among `candidates` (`src`, `dst`), with their `similarity`."""
         loaded = candidates = stage(candidates, "candidates")
         for end, other in (("src", "dst"), ("dst", "src")):
             sets = self.sets.select(F.col("node").alias(end), F.col("shingles").alias(f"{end}_set"))
             loaded = salted_join(loaded, sets, end, other, counts=candidates.groupBy(end).count())
         # Exploding a single value keeps the optimiser from repeating the intersection in the filter.
         overlap = F.explode(F.array(F.size(F.array_intersect("src_set", "dst_set")).cast("bigint")))
-        common, union = F.col("common"), F.col("sizes") - F.col("common")
+        common, union = F.col("common"), F.size("src_set") + F.size("dst_set") - F.col("common")
         links = loaded.withColumn("common", overlap).where(self._reaches(common, union))
         return links.select("src", "dst", (common / union).alias("similarity"))
 
     def hub_links(self) -> DataFrame:
-        """Links to each shingle's hub: the holder with the fewest rarer shingles, so the most typical of a family."""
-        packed = self.postings.select("key", "node", F.struct("position", "node", "size", "prefix").alias("probe"))
-        hubs = packed.groupBy("key").agg(F.min("probe").alias("held"), F.count("*").alias("count"))
+        """Links to hubs. A shingle's hub is its holder with the fewest shingles of its own, so the most typical one.
+
+        A set tries two of the hubs that it meets: the most typical, and the one that it meets most often.
+        """
+        holders = self.postings.select("key", "node", "unshared")
+        hubs = holders.groupBy("key").agg(F.min(F.struct("unshared", "node")).alias("hub"), F.count("*").alias("count"))
         hubs = stage(hubs.where("count > 1"), "hubs")
-        matches = salted_join(packed, hubs, "key", "node", counts=hubs).where("probe.node <> held.node")
-        return self._verified(matches, "prefix")
+        met = salted_join(holders, hubs, "key", "node", counts=hubs).where("node <> hub.node").groupBy("node")
+        tried = met.agg(F.array(F.min("hub")["node"], F.mode("hub.node", deterministic=True)).alias("hubs"))
+        return self._verified(tried.selectExpr("node AS src", "explode(array_distinct(hubs)) AS dst"))
 
     def links_across(self, postings: DataFrame) -> DataFrame:
         """All links between sets whose `postings` differ in `component`."""
@@ -143,8 +150,16 @@ class _Join:
             comes_later = F.struct(probe["size"], probe["node"]) > F.struct(held["size"], held["node"])
             return comes_later & self._reaches(held["size"], probe["size"])
 
-        matches = linking.pairs_across(postings, F.expr("position < index_prefix"), is_larger)
-        return self._verified(matches, "index_prefix")
+        matches = linking.pairs_across(postings, F.col("is_indexed"), is_larger).selectExpr(
+            "probe.node AS src",
+            "held.node AS dst",
+            "probe.size + held.size AS sizes",
+            "greatest(probe.size - probe.prefix, held.size - held.index_prefix) AS unseen",
+        )
+        # Any common shingle that is no match lies beyond whichever of the two prefixes ends first.
+        most = F.col("count") + F.col("unseen")
+        pairs = matches.groupBy(*matches.columns).count()
+        return self._verified(pairs.where(self._reaches(most, F.col("sizes") - most)).select("src", "dst"))
 
 
 def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> tuple[DataFrame, DataFrame]:
@@ -170,12 +185,12 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
     """
     with scratch(docs.sparkSession) as keep:
         join = _Join(docs, shingle_words, threshold)
-        linked = linking.connect(join.postings, join.hub_links(), join.links_across, connected_components)
+        linked = linking.connect(join.postings, join.hub_links(), join.links_across)
         names = linked.groupBy("component").agg(F.min("node").alias("least"), F.count("*").alias("count"))
         named = salted_join(linked, names, "component", "node", counts=names).selectExpr("node AS class_id", "least")
-        placed = salted_join(join.members, named, "class_id", "doc_id", "left")
-        groups = placed.select("doc_id", "n_shingles", F.coalesce("least", "class_id").alias("component_id"), "class_id")
-        return keep(groups, "similar-groups")
+        placed = salted_join(join.members, stage(named, "group-names"), "class_id", "doc_id", "left")
+        component_id = F.coalesce("least", "class_id").alias("component_id")
+        return keep(placed.select("doc_id", "n_shingles", component_id, "class_id"), "similar-groups")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:

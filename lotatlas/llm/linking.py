@@ -8,29 +8,33 @@ are compared, all of them. Pairs that are skipped are connected already, so the
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotatlas.algorithms.keyed import look_up, shuffled
-from lotatlas.llm.salting import salted_join
+from lotatlas.algorithms.keyed import shuffled
+from lotatlas.llm.salting import is_small, salted_join
 from lotatlas.workspace import stage
 
 # A task compares at most about this many items of a key with as many others.
 TILE_ROWS = 1000
+# Following a broadcast table of parents takes no shuffle, so it is followed this far in one pass.
+_FREE_JUMPS = 4
 
 
 def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
     """`edges` between the components that `names` puts their ends in, without loops."""
-    for end in ("src", "dst"):
-        named = look_up(edges, names.withColumnRenamed("node", end), [end])
-        edges = named.withColumn(end, F.coalesce("component", end)).drop("component")
-    return edges.where("src <> dst")
+    renamed = edges
+    for end, other in (("src", "dst"), ("dst", "src")):
+        named = salted_join(renamed, names.toDF(end, "component"), end, other, "left", edges.groupBy(end).count())
+        renamed = named.select(F.coalesce("component", end).alias(end), other)
+    return renamed.where("src <> dst")
 
 
 def _composed(fine: DataFrame, coarse: DataFrame) -> DataFrame:
     """The nodes of `fine`, in the components that `coarse` merges theirs into."""
-    merged = look_up(fine, coarse.selectExpr("node AS component", "component AS merged"), ["component"])
+    merged = salted_join(fine, coarse.toDF("component", "merged"), "component", "node", "left")
     return merged.select("node", F.coalesce("merged", "component").alias("component"))
 
 
@@ -40,20 +44,22 @@ def components(edges: DataFrame) -> DataFrame:
     Each pass merges every node into its neighbour of least random rank, so a chain takes a logarithmic number of
     passes (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    passes: list[DataFrame] = []
-    while not passes or not edges.isEmpty():
-        src_rank, dst_rank = (F.xxhash64(F.lit(len(passes)), end) for end in ("src", "dst"))
+    jumps: list[DataFrame] = []
+    while not jumps or edges.count():
+        src_rank, dst_rank = (F.xxhash64(F.lit(len(jumps)), end) for end in ("src", "dst"))
         offers = edges.select(
             F.explode(F.array("src", "dst")).alias("node"),
             F.when(src_rank < dst_rank, F.col("src")).otherwise(F.col("dst")).alias("offer"),
             F.least(src_rank, dst_rank).alias("rank"),
         )
-        passes.append(stage(offers.groupBy("node").agg(F.min_by("offer", "rank").alias("component")), "parents"))
-        edges = stage(_renamed(edges, passes[-1]).distinct(), "edges")
-    names = passes.pop()
-    for parents in reversed(passes):
-        names = _composed(parents, names)
-    return names
+        parents = stage(offers.groupBy("node").agg(F.min_by("offer", "rank").alias("component")), "parents")
+        followed = [parents] * (_FREE_JUMPS if is_small(parents) else 1)
+        edges = stage(reduce(_renamed, followed, edges), "edges")
+        jumps += followed
+    names = jumps[0]
+    for parents in jumps[1:]:
+        names = _composed(names if is_small(parents) else stage(names, "components"), parents)
+    return stage(names, "components")
 
 
 def pairs_across(postings: DataFrame, is_indexed: Column, may_link: Callable[[Column, Column], Column]) -> DataFrame:
@@ -93,21 +99,16 @@ def pairs_across(postings: DataFrame, is_indexed: Column, may_link: Callable[[Co
     return met.where((met.probe.component != met.held.component) & may_link(met.probe, met.held))
 
 
-def connect(
-    postings: DataFrame,
-    hub_links: DataFrame,
-    remaining_links: Callable[[DataFrame], DataFrame],
-    find_components: Callable[[DataFrame], DataFrame] = components,
-) -> DataFrame:
+def connect(postings: DataFrame, hub_links: DataFrame, remaining_links: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(`node`, `component`) for every node that has a link.
 
     `hub_links` (`src`, `dst`) are the verified links to hubs. `remaining_links` gets the `postings` with the
     `component` that those links give them, and returns every verified link between different components.
     """
-    near = stage(find_components(stage(hub_links, "hub-links")), "hub-components")
-    placed = look_up(postings, near, ["node"]).withColumn("component", F.coalesce("component", "node"))
-    bridges = stage(_renamed(remaining_links(placed), near), "bridges")
+    near = components(stage(hub_links, "hub-links"))
+    placed = salted_join(postings, near, "node", "key", "left").withColumn("component", F.coalesce("component", "node"))
+    bridges = stage(remaining_links(placed), "bridges")
     if bridges.isEmpty():
         return near
-    far = stage(find_components(bridges), "bridged-components")
+    far = components(stage(_renamed(bridges, near), "edges"))
     return stage(_composed(near, far).unionByName(far).distinct(), "components")

@@ -11,16 +11,25 @@ from lotatlas.workspace import shuffle_partitions
 ROWS_PER_SALT = 500
 # A key that is not among this many most frequent ones holds too small a share of the rows to need a salt.
 _SALTED_KEYS = 100_000
+# A table whose files hold at most this many bytes is broadcast, and then no key is hot.
+SMALL_TABLE_BYTES = 8 << 20
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a staged table, or a selection or summary of one, may be broadcast. It takes no job to tell."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_TABLE_BYTES
 
 
 def salted_join(
     rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner", counts: DataFrame | None = None
 ) -> DataFrame:
-    """Join `rows`, in which a `key` may be hot, to a `table` with one row per key.
+    """Join `rows`, in which a `key` may be hot, to a `table` with one row per key that derives from staged ones.
 
-    The rows of a hot key are dealt out by their `spread_by` column, and its row of `table` is repeated for each
-    share. `counts` (`key`, `count`) says how many rows each key has, if the caller knows that already.
+    Unless the table `is_small`, the rows of a hot key are dealt out by their `spread_by` column, and its row of
+    `table` is repeated for each share. `counts` (`key`, `count`) gives the rows per key, if they are known already.
     """
+    if is_small(table):
+        return rows.join(F.broadcast(table), key, how)
     counts = rows.groupBy(key).count() if counts is None else counts
     salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(shuffle_partitions(rows.sparkSession)))
     hottest = counts.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"), key).limit(_SALTED_KEYS)
