@@ -2,50 +2,60 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotatlas.algorithms.keyed import first_per_key, look_up
 from lotatlas.functions.assets import first_type
-from lotatlas.models.regression import is_held_out
+from lotatlas.models.regression import exact_sum, is_held_out
 from lotatlas.operators.lots import newest_details
 from lotatlas.workspace import stage
 
-# The model is a table of labels by hashed terms, so these two bound its size.
-_MAX_LABELS = 100
-_TERM_BUCKETS = 2**15
 _SMOOTHING = 0.1
 
 
 def _terms() -> Column:
-    """The words and adjacent pairs of a title, all numbers alike. 'Rumah toko' is a shop-house, not a house."""
+    """The distinct words and adjacent pairs of a title, all numbers alike. 'Rumah toko' is no house but a shop."""
     text = F.regexp_replace(F.regexp_replace(F.lower("title"), r"[^\p{L}0-9]+", " "), "[0-9]+", "0")
     singles = F.regexp_extract_all(text, F.lit("[^ ]+"), 0)
     pairs = F.regexp_extract_all(text, F.lit("(?<![^ ])(?=([^ ]+ [^ ]+))."), 1)
-    return F.concat(singles, pairs)
+    return F.array_distinct(F.concat(singles, pairs))
+
+
+def _likeliest_labels(titles: DataFrame, training: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per distinct title, the likeliest `category` among the `labels` that were seen with any of its terms.
+
+    The model is a table of counts per label and term, so it holds any number of either. A term that a label was
+    never seen with has the same likelihood as any other such term, and needs no row.
+    """
+    term = F.explode(_terms()).alias("term")
+    counts = stage(training.select("label", term).groupBy("label", "term").count(), "terms")
+    vocabulary = counts.select("term").distinct()
+    unseen = F.log(_SMOOTHING / (F.col("uses") + _SMOOTHING * vocabulary.count()))
+    terms = titles.select("title_id", term)
+    known = look_up(terms, vocabulary, ["term"], "left_semi").groupBy("title_id").agg(F.count("*").alias("known"))
+    gains = look_up(terms, counts, ["term"], "inner").groupBy("title_id", "label")
+    gains = gains.agg(exact_sum(F.log1p(F.col("count") / _SMOOTHING)).alias("gain"))
+    scored = look_up(gains, labels, ["label"], "inner").join(known, "title_id")
+    score = F.log("lots") + F.col("known") * unseen + F.col("gain")
+    return first_per_key(scored, ["title_id"], [score.desc(), "label"], 1).selectExpr("title_id", "label AS category")
 
 
 def classify_titles(lots: DataFrame, details: DataFrame) -> DataFrame:
-    """A `category` for every lot, learned from the `label`: the first asset's type in the newest detail."""
-    labels = newest_details(details, first_type().alias("label"))
-    rows = lots.select("lot_id", is_held_out().alias("held_out"), "title").join(labels, "lot_id", "left")
-    rows = stage(rows, "titles")
-    is_training = ~F.col("held_out") & F.col("label").isNotNull()
-    commonest = rows.where(is_training).groupBy("label").count().orderBy(F.desc("count"), "label").limit(_MAX_LABELS)
-    names = [row.label for row in commonest.collect()]
-    categories = F.lit(names).cast("array<string>")
-
-    if len(names) > 1:
-        hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_TERM_BUCKETS, binary=True)
-        vectors = hasher.transform(rows.withColumn("terms", _terms()))
-        training = vectors.where(is_training).withColumn("index", F.array_position(categories, F.col("label")) - 1)
-        bayes = NaiveBayes(labelCol="index", smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="")
-        predicted = bayes.fit(training.where("index >= 0")).transform(vectors)
-    else:
-        predicted = rows.withColumn("prediction", F.lit(0))
-    category = F.get(categories, F.col("prediction").cast("int"))
-    return predicted.select("lot_id", "held_out", "label", category.alias("category"))
+    """A `category` for every lot, learned from the `label`: the first asset's type in the newest detail.
+
+    A title without a known term gets the commonest label.
+    """
+    types = newest_details(details, first_type().alias("label"))
+    rows = lots.select("lot_id", is_held_out().alias("held_out"), "title").join(types, "lot_id", "left")
+    rows = stage(rows.withColumn("title_id", F.xxhash64(F.lower("title"))), "titles")
+    training = rows.where("NOT held_out AND label IS NOT NULL")
+    labels = training.groupBy("label").agg(F.count("*").alias("lots"), F.sum(F.size(_terms())).alias("uses"))
+    labels = stage(labels, "labels")
+    likeliest = _likeliest_labels(rows.select("title_id", "title").dropDuplicates(["title_id"]), training, labels)
+    commonest = labels.agg(F.min_by("label", F.struct(-F.col("lots"), "label"))).scalar()
+    classified = look_up(rows, likeliest, ["title_id"])
+    return classified.select("lot_id", "held_out", "label", F.coalesce("category", commonest).alias("category"))
 
 
 def accuracy_per_label(classified: DataFrame) -> DataFrame:

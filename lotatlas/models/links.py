@@ -14,9 +14,9 @@ from lotatlas.functions.text import canonical, or_null, simplified
 from lotatlas.models.regression import fit_linear
 from lotatlas.workspace import stage
 
-_BLOCKING_FIELDS = ("title", "price", "deposit", "deposit_day", "closes_at")
-_COMPARED_FIELDS = (*_BLOCKING_FIELDS, "office")
-_MIN_AGREEING = 3
+_COMPARED_FIELDS = ("title", "price", "deposit", "deposit_day", "closes_at", "office")
+# One equal value, such as a round price, is a coincidence. Two may already single out a lot.
+_MIN_AGREEING = 2
 _MIN_SCORE = 0.5
 
 
@@ -55,8 +55,8 @@ def _lots_by_code(lots: DataFrame, details: DataFrame) -> DataFrame:
 
 def _blocks(rows: DataFrame, identity: str) -> DataFrame:
     """Each row's `identity` with a key for every large enough combination of the fields that it has."""
-    sizes = range(_MIN_AGREEING, len(_BLOCKING_FIELDS) + 1)
-    subsets = [subset for size in sizes for subset in combinations(_BLOCKING_FIELDS, size)]
+    sizes = range(_MIN_AGREEING, len(_COMPARED_FIELDS) + 1)
+    subsets = [subset for size in sizes for subset in combinations(_COMPARED_FIELDS, size)]
     keys = (
         f"IF({' OR '.join(f'{name} IS NULL' for name in subset)}, NULL, xxhash64({number}, {', '.join(subset)}))"
         for number, subset in enumerate(subsets)

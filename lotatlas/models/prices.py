@@ -10,27 +10,29 @@ from pyspark.sql import functions as F
 from lotatlas.algorithms.keyed import look_up
 from lotatlas.functions.assets import area_m2, asset_type, assets
 from lotatlas.functions.text import canonical, or_empty
-from lotatlas.models.regression import clipped, exact_sum, fit_linear, indicators, is_held_out, shrunk_mean
+from lotatlas.models.regression import clipped, exact_sum, fit_linear, is_held_out, shrunk_mean
 from lotatlas.operators.lots import newest_details
 from lotatlas.operators.market import SOLD, UNSOLD
 from lotatlas.workspace import stage
 
-_MAX_TYPES = 12
-_MAX_BID_METHODS = 4
-_MAX_AREA_M2 = 1e8
+# An area above 100 square kilometres is taken for a typing error, and its asset is valued like one without an area.
+MAX_PLAUSIBLE_AREA_M2 = 1e8
 # How far, on the log scale, one price may pull its place's level. Mistyped prices are off by a factor of 1000.
 _MAX_RESIDUAL = 2.0
 # How many lots a place needs before its own evidence weighs as much as its surroundings'.
 _PRICE_EVIDENCE = 1
 _SALE_EVIDENCE = 20
+_SALE_FOLDS = 10
+_SALE_GROUPS = ("office_id", "asset_type", "bid_method")
 _ROC_STEPS = 1000
 
 
-def describe_lots(lots: DataFrame, details: DataFrame) -> DataFrame:
+def describe_lots(lots: DataFrame, details: DataFrame, max_area_m2: float = MAX_PLAUSIBLE_AREA_M2) -> DataFrame:
     """One staged row per lot with the inputs of both models, taken from the lot and its newest detail."""
 
     def part(asset: Column) -> Column:
-        return F.struct(asset_type(asset).alias("kind"), clipped(area_m2(asset), high=_MAX_AREA_M2).alias("area"))
+        area = F.when(area_m2(asset) <= max_area_m2, area_m2(asset))
+        return F.struct(asset_type(asset).alias("kind"), area.alias("area"))
 
     parts = F.transform(assets("luas", "jenisObjek"), part).alias("parts")
     rows = lots.join(newest_details(details, parts, "view_count"), "lot_id", "left").select(
@@ -50,28 +52,25 @@ def describe_lots(lots: DataFrame, details: DataFrame) -> DataFrame:
     return stage(rows, "features")
 
 
-def _log_worth(training: DataFrame) -> Column:
-    """The log of what a lot's assets would cost one by one, at the rates of the lots that hold just one.
+def _log_worths(rows: DataFrame, training: DataFrame) -> DataFrame:
+    """Per lot_id, the log `worth` of its assets one by one, at the rates of the training lots that hold just one.
 
-    An asset counts with its area times its type's usual rate or, lacking an area, with its type's usual price.
+    An asset counts with its area times its type's usual rate or, lacking an area, with its type's usual price. A
+    type that was never offered alone gets the rate and price of all types together.
     """
     log_price = F.log("reserve_price")
-    usual = training.where("size(parts) = 1 AND asset_type IS NOT NULL").groupBy("asset_type")
-    usual = usual.agg(
-        F.count("*").alias("lots"),
-        F.exp(exact_sum(log_price - F.col("log_area")) / F.greatest(F.count("log_area"), F.lit(1))).alias("rate"),
-        F.exp(exact_sum(log_price) / F.count("*")).alias("price"),
-    )
-    commonest = usual.orderBy(F.desc("lots"), "asset_type").limit(_MAX_TYPES).collect()
-
-    def add(total: Column, part: Column) -> Column:
-        values = (
-            F.when(part["kind"] == kind.asset_type, F.coalesce(part["area"] * kind.rate, F.lit(kind.price)))
-            for kind in commonest
-        )
-        return total + F.coalesce(*values, F.lit(0.0))
+    rate = F.exp(exact_sum(log_price - F.col("log_area")) / F.greatest(F.count("log_area"), F.lit(1))).alias("rate")
+    price = F.exp(F.try_divide(exact_sum(log_price), F.count("*"))).alias("price")
+    singles = training.where("size(parts) = 1")
+    overall = singles.agg(rate, price).first()
+    per_type = stage(singles.groupBy(F.col("asset_type").alias("kind")).agg(rate, price), "rates")
 
-    return F.log(F.aggregate("parts", F.lit(0.0), add))
+    area = F.col("area")
+    value = F.coalesce(area * F.col("rate"), "price", area * F.lit(overall.rate), F.lit(overall.price))
+    valued = look_up(rows.select("lot_id", F.inline("parts")), per_type, ["kind"])
+    # Summed in ascending order, so that reruns agree to the last digit.
+    worth = F.aggregate(F.sort_array(F.collect_list(value)), F.lit(0.0), lambda total, part: total + part)
+    return valued.groupBy("lot_id").agg(F.log(worth).alias("worth"))
 
 
 def estimate_prices(described: DataFrame) -> DataFrame:
@@ -82,7 +81,7 @@ def estimate_prices(described: DataFrame) -> DataFrame:
     """
     is_training = ~F.col("held_out") & (F.col("reserve_price") > 0)
     rows = described.where(F.col("view_count").isNotNull())
-    rows = rows.withColumn("worth", _log_worth(rows.where(is_training)))
+    rows = stage(rows.join(_log_worths(rows, rows.where(is_training)), "lot_id", "left"), "worths")
     log_price, features = F.log("reserve_price"), [F.col("worth"), F.col("worth").isNull(), F.log(F.size("parts"))]
     base = fit_linear(rows.where(is_training), features, log_price)
 
@@ -108,31 +107,36 @@ def price_errors(estimates: DataFrame) -> DataFrame:
     )
 
 
+def _with_share_sold(rows: DataFrame, finished: DataFrame, column: str) -> DataFrame:
+    """`rows` with `<column>_sold`: the share sold among the `finished` lots of the other folds with the same value."""
+    value, fold = or_empty(column).alias("value"), F.explode(F.lit(list(range(_SALE_FOLDS)))).alias("fold")
+    own = finished.groupBy(value, F.col("fold").alias("own_fold"))
+    own = own.agg(F.sum("known").alias("sold"), F.count("*").alias("n"))
+    others = own.select("*", fold).where("fold <> own_fold").groupBy("value", "fold")
+    shares = others.agg(shrunk_mean(F.sum("sold"), F.sum("n"), 0.5, _SALE_EVIDENCE).alias(f"{column}_sold"))
+    joined = look_up(rows.select("*", value), stage(shares, "shares-sold"), ["value", "fold"])
+    return joined.drop("value").fillna(0.5, f"{column}_sold")
+
+
 def predict_sales(described: DataFrame) -> DataFrame:
     """The `probability` that each of `describe_lots` sells, by logistic regression on finished auctions.
 
-    An office enters through its share of sold lots. A training lot's own outcome is left out of that share,
-    or the model would trust it too much.
+    Office, asset type and bid method enter through their shares of sold lots, however many of each there are. A
+    lot's own fold is left out of its shares, or the model would trust them too much.
     """
     rows = described.withColumn("label", F.when(F.col("status") == SOLD, 1).when(F.col("status") == UNSOLD, 0))
     rows = rows.withColumn("known", F.when(~F.col("held_out"), F.col("label")))
-    is_training = F.col("known").isNotNull()
-    offices = rows.groupBy("office_id").agg(F.sum("known").alias("sold"), F.count("known").alias("finished"))
-    others_sold = F.col("sold") - F.coalesce("known", F.lit(0))
-    office_rate = shrunk_mean(others_sold, F.col("finished") - is_training.cast("int"), 0.5, _SALE_EVIDENCE)
-    rows = look_up(rows, stage(offices, "offices"), ["office_id"]).withColumn("office_rate", office_rate)
+    rows = rows.withColumn("fold", F.pmod(F.hash("lot_id"), F.lit(_SALE_FOLDS)))
+    finished = rows.where("known IS NOT NULL")
+    for column in _SALE_GROUPS:
+        rows = _with_share_sold(rows, finished, column)
+    rows = stage(rows, "sale-features")
 
-    training = rows.where(is_training)
     price = F.when(F.col("reserve_price") > 0, F.col("reserve_price"))
     numbers = (F.log(price), clipped(F.col("deposit") / price, 0, 1), F.log1p("view_count"), F.col("log_area"))
-    features = [
-        F.col("office_rate"),
-        *numbers,
-        *(number.isNull() for number in numbers),
-        *indicators(training, "asset_type", _MAX_TYPES),
-        *indicators(training, "bid_method", _MAX_BID_METHODS),
-    ]
-    probability = fit_linear(training, features, F.col("known"), binary=True)
+    shares = (F.col(f"{column}_sold") for column in _SALE_GROUPS)
+    features = [*shares, *numbers, *(number.isNull() for number in numbers)]
+    probability = fit_linear(rows.where("known IS NOT NULL"), features, F.col("known"), binary=True)
     return rows.select("lot_id", "held_out", "label", probability.alias("probability"))
 
 

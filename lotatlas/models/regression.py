@@ -20,12 +20,6 @@ def is_held_out() -> Column:
     return F.substring("lot_id", -1, 1).isin("0", "1", "2", "3")
 
 
-def indicators(rows: DataFrame, column: str, limit: int) -> list[Column]:
-    """A 0/1 feature for each of the `limit` commonest values of `column`. All others share the intercept."""
-    commonest = rows.dropna(subset=column).groupBy(column).count().orderBy(F.desc("count"), column).limit(limit)
-    return [F.col(column).eqNullSafe(row[0]).cast("double") for row in commonest.collect()]
-
-
 def fit_linear(
     rows: DataFrame, features: Sequence[Column], label: Column, binary: bool = False, copies: str | None = None
 ) -> Column:

@@ -4,23 +4,33 @@ from __future__ import annotations
 
 import json
 import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotatlas.workspace import fresh_folder, save
+from lotatlas.sources.files import Files
+from lotatlas.workspace import fresh_folder
 
 log = logging.getLogger("lotatlas")
-_LOGGED_ROWS = 100
+_PREVIEW_ROWS = 20
 
 
 def publish(rows: DataFrame, output_dir: str | None, name: str, partition_by: str | None = None) -> DataFrame:
-    """Write `rows` to `output_dir`, which must be new, or to a fresh folder, and return them as written."""
-    folder = str(output_dir or fresh_folder(rows.sparkSession, name))
-    written = save(rows, folder, partition_by)
+    """Write `rows` to `output_dir`, which must be new, or to a fresh folder, and return them as written.
+
+    The folder appears complete or not at all, so a job that was stopped can simply be started again.
+    """
+    spark = rows.sparkSession
+    files, folder = Files(spark), str(output_dir or fresh_folder(spark, name)).rstrip("/")
+    if files.exists(folder):
+        raise FileExistsError(f"{folder} already exists.")
+    draft = f"{folder}.draft-{uuid.uuid4().hex}"
+    rows.write.parquet(draft, partitionBy=partition_by)
+    files.publish_folder(draft, folder)
     log.info("Wrote %s to %s", name, folder)
-    return written
+    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
 def tally_table(spark: SparkSession, tallies: Sequence[dict], schema: str) -> DataFrame:
@@ -28,7 +38,9 @@ def tally_table(spark: SparkSession, tallies: Sequence[dict], schema: str) -> Da
     return spark.tvf.inline(F.from_json(F.lit(json.dumps(tallies)), f"array<struct<{schema}>>"))
 
 
-def report(title: str, figures: DataFrame) -> None:
-    """Log the rows of a summary."""
-    for row in figures.limit(_LOGGED_ROWS).collect():
+def report(title: str, figures: DataFrame) -> DataFrame:
+    """Write a summary as a table, log where it is and its first rows, and return it as written."""
+    written = publish(figures, None, title.lower().replace(" ", "_"))
+    for row in written.orderBy(*written.columns).take(_PREVIEW_ROWS):
         log.info("%s: %s", title, ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
+    return written

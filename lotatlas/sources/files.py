@@ -61,3 +61,16 @@ class Files:
             stream.close()
         if system.exists(location) or not system.rename(draft, location):
             raise FileExistsError(f"{path} was written by another job in the meantime.")
+
+    def names_in(self, folder: str) -> set[str]:
+        """The names of the entries of a folder, none if it does not exist."""
+        system, location = self.locate(folder)
+        return {entry.getPath().getName() for entry in system.listStatus(location)} if self.exists(folder) else set()
+
+    def publish_folder(self, draft: str, folder: str) -> None:
+        """Let a finished `draft` become `folder`. What was there stays beside it, as `<folder>.before-<id>`."""
+        system, location = self.locate(folder)
+        moves = [(location, self._path_class(f"{folder}.before-{uuid.uuid4().hex}"))] if self.exists(folder) else []
+        for source, target in (*moves, (self._path_class(draft), location)):
+            if not system.rename(source, target):
+                raise OSError(f"{source} could not be renamed to {target}.")

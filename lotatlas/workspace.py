@@ -37,11 +37,10 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/lotatlas-{application}/{label}-{uuid.uuid4().hex}"
 
 
-def save(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+def save(rows: DataFrame, folder: str) -> DataFrame:
     """Write `rows` as Parquet to a folder that does not exist yet, and read them back from there."""
-    rows.write.parquet(folder, partitionBy=partition_by)
-    written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
-    return written.select(*rows.columns) if partition_by else written
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _stage_in(block: list[str] | None, rows: DataFrame, label: str) -> DataFrame:

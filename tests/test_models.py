@@ -7,11 +7,13 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from lotatlas.models.categories import accuracy_per_label
 from lotatlas.models.prices import sale_quality
 from lotatlas.plans.geocoding.queries import estimate_missing_coordinates
 from lotatlas.plans.listings.queries import link_listings_to_lots
 from lotatlas.plans.market.queries import estimate_reserve_price, predict_auction_sale
 from lotatlas.plans.properties.queries import classify_lot_category
+from lotatlas.plans.results import report
 from tests import rows
 from tests.support import by_key, rows_of, stored_rows, write_tables
 
@@ -149,3 +151,40 @@ def test_with_no_or_one_training_lot(spark, tmp_path, names, price, category):
     assert rows_of(classify_lot_category(spark, folder))[0]["category"] == category
     assert rows_of(estimate_missing_coordinates(spark, folder))[0]["est_lat"] == (price and 1.0)
     assert 0 < rows_of(predict_auction_sale(spark, folder))[0]["probability"] < 1
+
+
+def kind_name(number):
+    return "".join(chr(ord("a") + int(digit)) for digit in f"{number:03}")
+
+
+def test_any_number_of_labels_is_learned(spark, tmp_path):
+    kinds = {f"{number}-{ending}": kind_name(number) for number in range(200) for ending in "0ab"}
+    lots = [rows.lot(name, title=f"Dijual {kind} murah") for name, kind in kinds.items()]
+    details = [rows.detail(name, name, [rows.asset(kind=kind)]) for name, kind in kinds.items()]
+    classified = classify_lot_category(spark, write_tables(tmp_path, lots=lots, lot_details=details))
+    assert {row["lot_id"]: row["category"] for row in rows_of(classified)} == kinds
+    assert report("Accuracy", accuracy_per_label(classified)).count() == 200
+
+
+def test_any_number_of_asset_types_is_priced(spark, tmp_path):
+    lots, details = [], []
+    for number in range(60):
+        for ending, area in zip("0abc", (70, 50, 100, 200)):
+            name, listed = f"{number}-{ending}", [rows.asset(kind=kind_name(number), luas=str(area))]
+            lots.append(rows.lot(name, reserve_price=area * 1000 * (number + 1) ** 2))
+            details.append(rows.detail(name, name, listed))
+    for row in rows_of(estimate_reserve_price(spark, write_tables(tmp_path, lots=lots, lot_details=details))):
+        assert row["estimate"] == pytest.approx(row["reserve_price"], rel=0.02)
+
+
+def test_the_office_or_just_two_fields_can_decide_a_link(spark, tmp_path):
+    offices = {"north": "Utara", "south": "Selatan"}
+    lots = [rows.lot(name, office_name=office) for name, office in offices.items()]
+    lots += [rows.lot(code, title=f"Rumah {code}", reserve_price=ord(code)) for code in "ABC"]
+    twin = {"title": "Tanah", "price": "1000", "collateral": "100"}
+    listings = [twin | {"id": name, "auction_by": office} for name, office in offices.items()]
+    for code in "ABC":
+        listings.append({"id": code, "title": f"Rumah {code}", "price": str(ord(code)), "auction_code": code})
+    details = [rows.detail(code, code, lot_code=code) for code in "AB"]
+    links = link_listings_to_lots(spark, write_tables(tmp_path, lots=lots, lot_details=details, listings=listings))
+    assert all(row["linked_lot_id"] == row["listing_id"] for row in rows_of(links))
