@@ -14,10 +14,15 @@ _STREET = r"(?:jalan|jln|jl|gang|gg)"
 _VILLAGE = r"(?:kelurahan|kel|desa|ds)"
 _DISTRICT = r"(?:kecamatan|kec)"
 _CITY = r"(?:kota|kabupaten|kab)"
-_NUMBER = r"no(?:mor)?\.? ?([0-9]+[a-z]?)\b"
-_NEXT_PART = rf"no(?:mor)?\.? ?[0-9]|\brt\.? ?[0-9]|\b(?:{_VILLAGE}|{_DISTRICT}|{_CITY})[. ]"
-# A name runs up to a comma or, where commas were left out, up to the next part. A longer run is prose.
-_NAME = rf"[. ] ?([^,]{{1,60}}?) ?(?=,|\z|{_NEXT_PART})"
+_PLACES = (_VILLAGE, _DISTRICT, _CITY)
+# Glued to the word before it, "no" counts only with its full stop, since names such as Sukarno end alike.
+_NUMBER_SIGN = r"(?:\bno(?:mor)?\.?|no\.) ?"
+_NUMBER = rf"{_NUMBER_SIGN}([0-9]+[a-z]?)\b"
+# Within a name, such a word introduces a part only if no later comma is followed by one of its kind.
+_NEXT_PART = "|".join([rf"{_NUMBER_SIGN}[0-9]|\brt\.? ?[0-9]", *(rf"\b{w}[. ](?!.*, ?{w}[. ])" for w in _PLACES)])
+# A name runs up to a comma or, where commas were left out, up to the next part.
+_NAME = rf"[. ] ?([^,]+?) ?(?=,|\z|{_NEXT_PART})"
+_OPENS_NO_NAME = rf"(?<!\b(?:{'|'.join((_STREET, *_PLACES))})[. ] ?)"
 
 
 def normal_address(address: ColumnOrName) -> Column:
@@ -28,20 +33,24 @@ def normal_address(address: ColumnOrName) -> Column:
 def address_parts(normal: ColumnOrName) -> dict[str, Column]:
     """Columns for street, house_number, rt and rw (the neighbourhood), village, district, city_kind and city.
 
-    Names are upper-cased and lose their introducing word. A part that the text does not name is null.
+    Names are upper-cased and lose their introducing word. A part that the text does not name is null. Since
+    names may hold such words (Jl. Kota Baru), the last one that follows a comma counts, and only else another.
     """
 
-    def part(pattern: str) -> Column:
-        return F.upper(or_null(F.regexp_extract(normal, pattern, 1)))
+    def part(pattern: str, group: int = 1) -> Column:
+        return F.upper(or_null(F.regexp_extract(normal, pattern, group)))
 
-    kind = F.regexp_extract(normal, rf"\b({_CITY})[. ]", 1)
+    def introduced(word: str, group: int = 2) -> Column:
+        return part(rf"\A(?:.*, ?||.*\b{_OPENS_NO_NAME})({word}){_NAME}", group)
+
+    kind = introduced(_CITY, 1)
     return {
         "street": part(rf"\b{_STREET}{_NAME}"),
         "house_number": part(_NUMBER),
         "rt": part(r"\brt\.? ?([0-9]{1,3})\b").cast("int"),
         "rw": part(r"\brw\.? ?([0-9]{1,3})\b").cast("int"),
-        "village": part(rf"\b{_VILLAGE}{_NAME}"),
-        "district": part(rf"\b{_DISTRICT}{_NAME}"),
-        "city_kind": F.when(kind == "kota", "KOTA").when(kind != "", "KABUPATEN"),
-        "city": part(rf"\b{_CITY}{_NAME}"),
+        "village": introduced(_VILLAGE),
+        "district": introduced(_DISTRICT),
+        "city_kind": F.when(kind == "KOTA", "KOTA").when(kind.isNotNull(), "KABUPATEN"),
+        "city": introduced(_CITY),
     }

@@ -15,6 +15,10 @@ from lotatlas.operators.properties import asset_rows
 from lotatlas.workspace import stage
 
 _PLACE = ["village", "district", "city"]
+# Numbers, Arabic or Roman, tell neighbouring places apart and are never taken for misspellings.
+_NUMERAL = r"[0-9]+|\b[IVXL]+\b"
+# A spelling must have this many times the votes of another to correct it.
+_CLEAR_MAJORITY = 3
 
 
 def _usual(places: DataFrame, given: list[str], wanted: list[str]) -> DataFrame:
@@ -25,7 +29,7 @@ def _usual(places: DataFrame, given: list[str], wanted: list[str]) -> DataFrame:
 
 
 def _misspelt(places: DataFrame) -> DataFrame:
-    """The `places` that are an at least equally common one with a letter missing, which is then `meant`.
+    """The `places` that are a clearly more common one with a letter missing, which is then `meant`.
 
     Every place offers its shortened spellings as keys, so no two places are ever compared.
     """
@@ -34,7 +38,10 @@ def _misspelt(places: DataFrame) -> DataFrame:
     shortened = F.expr("explode(transform(sequence(1, length(spelling)), n -> overlay(spelling, '', n, 1)))")
     offers = whole.select(shortened.alias("spelling"), F.struct("votes", *_PLACE).alias("meant"))
     paired = whole.join(shuffled(latest(offers, ["spelling"], ["meant"])), "spelling")
-    return paired.where("meant.votes >= votes").select(*_PLACE, "meant")
+    meant = F.concat_ws(",", *(f"meant.{name}" for name in _PLACE))
+    written, intended = (F.regexp_extract_all(spelling, F.lit(_NUMERAL), 0) for spelling in ("spelling", meant))
+    is_outvoted = F.col("meant.votes") >= _CLEAR_MAJORITY * F.col("votes")
+    return paired.where(is_outvoted & (written == intended)).select(*_PLACE, "meant")
 
 
 def split_addresses(details: DataFrame) -> DataFrame:

@@ -66,6 +66,8 @@ def test_the_dashboard_writes_points_and_filter_lists(spark, small_map, tmp_path
 def test_neighbours_repair_an_address(spark, tmp_path):
     addresses = {
         "whole": "Jl. Satu No. 1, Kel. Maju, Kec. Biru, Kota Asri",
+        "second": "Kel. Maju, Kec. Biru, Kota Asri",
+        "third": "Desa Maju, Kecamatan Biru, Kota Asri",
         "misspelt": "Jl. Dua No. 2, Desa Maju, Kec. Biru, ota Asri",
         "short": "Kel. Maju, Kota Asri",
         "letter lost": "Kel. Maju, Kec. Bru, Kota Asri",
@@ -77,7 +79,7 @@ def test_neighbours_repair_an_address(spark, tmp_path):
     )
     found = by_key(split_property_addresses(spark, folder), "detail_id")
     assert {name: (row["district"], row["city"], row["repaired"]) for name, row in found.items()} == {
-        "whole": ("BIRU", "ASRI", False),
+        **dict.fromkeys(["whole", "second", "third"], ("BIRU", "ASRI", False)),
         "misspelt": ("BIRU", "ASRI", True),
         "short": ("BIRU", "ASRI", True),
         "letter lost": ("BIRU", "ASRI", True),
@@ -87,14 +89,25 @@ def test_neighbours_repair_an_address(spark, tmp_path):
         (row.level, row.city, row.district, row.village): row.lots
         for row in property_place_facets(spark, folder).collect()
     } == {
-        ("city", "ASRI", None, None): 4,
-        ("district", "ASRI", "BIRU", None): 4,
-        ("village", "ASRI", "BIRU", "MAJU"): 4,
+        ("city", "ASRI", None, None): 6,
+        ("district", "ASRI", "BIRU", None): 6,
+        ("village", "ASRI", "BIRU", "MAJU"): 6,
         ("city", "LAIN", None, None): 1,
         ("village", "LAIN", None, "MAJU"): 1,
     }
 
 
-def test_nearly_all_sample_addresses_are_split_in_full(spark, sample_dir):
-    addresses = split_property_addresses(spark, sample_dir).where("length(address) > 20")
-    assert addresses.dropna(subset=["village", "district", "city"]).count() >= 0.97 * addresses.count()
+def test_neither_numerals_nor_close_votes_are_repaired(spark, tmp_path):
+    villages = ["SUKAMAJU I", *["SUKAMAJU II"] * 4, "BLOK 1", *["BLOK 12"] * 4, "SARI", "SARIA", "SARIA"]
+    listed = [rows.asset(f"Desa {village}, Kec. Biru, Kota Asri") for village in villages]
+    found = split_property_addresses(spark, write_tables(tmp_path, lot_details=[rows.detail("d", "a", listed)]))
+    assert [row.village for row in found.orderBy("position").collect()] == villages
+
+
+def test_nearly_all_sample_addresses_are_split_in_full_and_rightly(spark, sample_dir):
+    addresses = split_property_addresses(spark, sample_dir).where("length(address) > 20").collect()
+    assert sum(None not in (row.village, row.district, row.city) for row in addresses) >= 0.97 * len(addresses)
+    regular = [row for row in addresses if not row.repaired and ", Kel. " in row.address and ", Kec. " in row.address]
+    assert len(regular) >= 100
+    for row in regular:
+        assert {f"KEL. {row.village}", f"KEC. {row.district}"} <= set(" ".join(row.address.upper().split()).split(", "))
