@@ -19,9 +19,20 @@ def encode_assets(listed: ColumnOrName, has_content: ColumnOrName) -> Column:
 
 
 def assets(*keys: str, assets_json: ColumnOrName = "assets_json") -> Column:
-    """The assets as an array of structs with just `keys`, or null if the text is no JSON list."""
+    """The assets as an array of structs with just `keys`, or null if the text is no JSON list.
+
+    An element or field of the wrong shape reads as nulls. Only lists with such a one are parsed a second time.
+    """
     fields = ",".join(f"{key}:{'struct<nama:string>' if key in _TYPE_KEYS else 'string'}" for key in keys)
-    return json_value(assets_json, f"array<struct<{fields}>>", allow_mismatch=True)
+
+    def field(asset: Column, key: str) -> Column:
+        if key in _TYPE_KEYS:
+            return F.struct(F.try_variant_get(asset, f"$.{key}.nama", "string").alias("nama")).alias(key)
+        return F.try_variant_get(asset, f"$.{key}", "string").alias(key)
+
+    elements = json_value(assets_json, "array<variant>")
+    one_by_one = F.transform(elements, lambda asset: F.struct(*(field(asset, key) for key in keys)))
+    return F.coalesce(json_value(assets_json, f"array<struct<{fields}>>"), one_by_one)
 
 
 def first_address(assets_json: ColumnOrName = "assets_json") -> Column:

@@ -1,11 +1,14 @@
 """Reading a text that must be exactly one JSON value.
 
 `from_json` alone is too forgiving: it stops after the first value, and at the top level it takes an
-object for a list of one. Inside a frame, `{"values":[TEXT],"closed":true}`, neither can go unnoticed.
+object for a list of one. Inside a frame, `{"frame":{OPENS:[TEXT],CLOSES:null}}`, neither can go unnoticed. The
+frame is read as a map, so a text that breaks out of it shows in the keys, and it cannot forge keys that are random.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,31 +19,30 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "mismatch",
 }
+_OPENS, _CLOSES = secrets.token_hex(8), secrets.token_hex(8)
 
 
-def _values(text: ColumnOrName, data_type: str, allow_mismatch: bool) -> Column:
+def _values(text: ColumnOrName, data_type: str) -> Column:
     """An array holding the one value of `text`, or null."""
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    frame = F.from_json(framed, f"values array<{data_type}>, closed boolean, mismatch string", _OPTIONS)
+    framed = F.concat(F.lit(f'{{"frame":{{"{_OPENS}":['), text, F.lit(f'],"{_CLOSES}":null}}}}'))
+    frame = F.from_json(framed, f"frame map<string, array<{data_type}>>, mismatch string", _OPTIONS)
 
     def unwrap(parsed: Column) -> Column:
-        is_single = parsed["closed"] & (F.size(parsed["values"]) == 1)
-        return F.when(is_single if allow_mismatch else is_single & parsed["mismatch"].isNull(), parsed["values"])
+        is_intact = parsed["mismatch"].isNull() & (F.map_keys(parsed["frame"]) == F.lit([_OPENS, _CLOSES]))
+        values = parsed["frame"][_OPENS]
+        return F.when(is_intact & (F.size(values) == 1), values)
 
     return applied(unwrap, frame)
 
 
-def json_value(text: ColumnOrName, data_type: str, allow_mismatch: bool = False) -> Column:
-    """`text` read as `data_type`, or null if it is not one well-formed value of that shape.
-
-    With `allow_mismatch`, a field of the wrong shape reads as null instead of spoiling the whole value.
-    """
-    return F.get(_values(text, data_type, allow_mismatch), 0)
+def json_value(text: ColumnOrName, data_type: str) -> Column:
+    """`text` read as `data_type`, or null if it is not one well-formed value of that shape."""
+    return F.get(_values(text, data_type), 0)
 
 
 def is_json(text: ColumnOrName) -> Column:
     """Whether `text` is one well-formed JSON value of any shape."""
-    return _values(text, "string", allow_mismatch=False).isNotNull()
+    return _values(text, "string").isNotNull()
 
 
 def _with_lower_case_escapes(text: Column) -> Column:

@@ -122,6 +122,7 @@ def test_distances_and_projection(spark):
 
 def test_address_parts(spark):
     whole = ("MAWAR RAYA", "9A", 1, 8, "SUKA MAJU", "CIBIRU", "KOTA", "BANDARA")
+    bambu = (*(None,) * 4, "KOTA BAMBU", "PALMERAH", "KOTA", "JAKARTA BARAT")
     cases = {
         "Jl. Mawar Raya No. 9A, RT 01/RW 08, Kel. Suka Maju, Kec. Cibiru, Kota Bandara": whole,
         "JALAN MAWAR RAYANO.9a RT.1 RW.8\nDESA SUKA MAJU KECAMATAN CIBIRU KOTA BANDARA ": whole,
@@ -136,6 +137,29 @@ def test_address_parts(spark):
             "MA'RUF",
         ),
         "-": (None,) * 8,
+        "Jl. Sukarno 12": ("SUKARNO 12", *(None,) * 7),
+        "Jl. Kota Baru": ("KOTA BARU", *(None,) * 7),
+        f"Jl. {'a' * 70} No 3": ("A" * 70, "3", *(None,) * 6),
+        "Kel. Kota Bambu, Kec. Palmerah, Kota Jakarta Barat": bambu,
+        "Jl. Raya Kota Baru No. 1, Kab. Bogor": ("RAYA KOTA BARU", "1", *(None,) * 4, "KABUPATEN", "BOGOR"),
     }
     parts = evaluate(spark, lambda address: F.struct(*address_parts(normal_address(address)).values()), list(cases))
     assert [tuple(found.values()) for found in parts] == list(cases.values())
+
+
+def test_a_text_cannot_close_the_frame_that_it_is_read_in(spark):
+    escapes = ['],"x":[1', '],"closed":true} <html>junk', "]}} junk", ']},"x":{"y":[1', ']},"frame":{"y":[{}', ",{}"]
+    check(spark, is_json, {"{}" + escape: False for escape in escapes})
+
+
+def test_an_odd_element_does_not_void_its_asset_list(spark):
+    def addresses(listed):
+        return assets.assets("alamat", "jenisObjek", assets_json=listed)["alamat"]
+
+    cases = {
+        '[{"id":"a","alamat":"Jl A"},"x"]': ["Jl A", None],
+        '[[1],{"alamat":"Jl B","jenisObjek":3},null]': [None, "Jl B", None],
+        '["{\\"alamat\\":\\"quoted\\"}"]': [None],
+        '{"alamat":"no list"}': None,
+    }
+    check(spark, addresses, cases)
