@@ -10,13 +10,14 @@ from __future__ import annotations
 import heapq
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotatlas.algorithms.keyed import look_up
+from lotatlas.algorithms.keyed import latest, look_up
 from lotatlas.workspace import stage
 
 # A task works on about this many edges at a time, whatever the size of its partition.
@@ -134,6 +135,15 @@ def _doubled(shortcuts: DataFrame) -> DataFrame:
     return joined.selectExpr("src", "beyond AS dst", "steps + further AS steps").where("src <> dst")
 
 
+def _onward(shortcuts: DataFrame, edges: DataFrame, labels: DataFrame, seed: int) -> DataFrame:
+    """Per node, its shortcut if that leads to a node not yet reached, or else a random edge that does.
+
+    Links back into what is reached, such as that of every page to the home page, would end all doubling.
+    """
+    roads = look_up(shortcuts.unionByName(edges), labels.selectExpr("node AS dst"), ["dst"], "left_anti")
+    return latest(roads, ["src"], ["steps", F.xxhash64(F.lit(seed), "src", "dst")])
+
+
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """(`node`, `depth`, `origin`) for each node that directed `edges` (`src`, `dst`) reach from `origins`.
 
@@ -143,14 +153,13 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """
     edges = stage(edges.select("src", "dst", F.lit(1).cast("bigint").alias("steps")), "edges")
     labels = origins.select("node", F.lit(0).cast("bigint").alias("depth"), F.col("node").alias("origin"))
-    shortcuts = edges.groupBy("src", "steps").agg(F.min("dst").alias("dst"))
-    roads = edges
-    while True:
+    roads = shortcuts = edges
+    for seed in count():
         known = look_up(roads, labels.withColumnRenamed("node", "src"), ["src"])
         dealt = known.repartitionByRange("src", "dst").sortWithinPartitions("src", "dst")
         found = dealt.mapInArrow(_local_distances, labels.schema)
         labels = stage(nearest_label(labels.unionByName(found)), "depths")
         if _is_settled(labels, edges):
             return labels
-        shortcuts = stage(_doubled(shortcuts), "shortcuts")
+        shortcuts = stage(_doubled(_onward(shortcuts, edges, labels, seed)), "shortcuts")
         roads = roads.unionByName(shortcuts)

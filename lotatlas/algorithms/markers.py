@@ -16,9 +16,10 @@ from collections import defaultdict
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotatlas.algorithms.keyed import first_per_key, look_up, shuffled
 from lotatlas.workspace import stage
 
 _TILE_CELLS = 96
@@ -26,6 +27,8 @@ _TILE_CELLS = 96
 _MARGIN_CELLS = 12
 # Markers enter a pass at least 1 / 2**3 of a cell apart, so a tile holds at most about (120 * 8)**2.
 _ZOOMS_PER_PASS = 3
+# At the closest zoom markers can lie arbitrarily close. This many per cell enter a tile in each attempt.
+_CANDIDATES_PER_CELL = 32
 _SCHEMA = pa.schema({"zoom": pa.int32(), "marker": pa.string(), "x": pa.float64(), "y": pa.float64(), "n": pa.int64()})
 
 Marker = tuple[str, float, float, int]
@@ -46,7 +49,7 @@ def _merge_nearby(markers: list[Marker], radius: float) -> list[Marker]:
         x_sum = y_sum = total = 0
         for cell in filter(None, (free.get((column + dx, row + dy)) for dx in (-1, 0, 1) for dy in (-1, 0, 1))):
             for other, other_x, other_y, count in list(cell.values()):
-                if math.hypot(other_x - x, other_y - y) <= radius:
+                if (other_x - x) * (other_x - x) + (other_y - y) * (other_y - y) <= radius * radius:
                     x_sum, y_sum, total = x_sum + other_x * count, y_sum + other_y * count, total + count
                     del cell[other]
         merged.append((name, x_sum / total, y_sum / total, total))
@@ -73,21 +76,50 @@ def _cluster_tiles(markers: DataFrame, radii: dict[int, float]) -> DataFrame:
     return tiles.applyInArrow(cluster, "zoom int, marker string, x double, y double, n bigint")
 
 
+def _closest_groups(markers: DataFrame, zoom: int, radius: float) -> DataFrame:
+    """The groups at the closest zoom, at which a single cell may hold any number of markers.
+
+    Only the first few markers of each cell enter the tiles, which pick the gatherers among them. A join then gives
+    every marker to the first gatherer that reaches it in time. If none does, the marker might have gathered itself,
+    so such markers become candidates too and the choice is repeated. At most three per cell ever gather.
+    """
+    cell = ["column", "row"]
+    placed = markers.withColumns({"column": F.floor(F.col("x") / radius), "row": F.floor(F.col("y") / radius)})
+    placed = stage(placed.withColumn("turn", F.expr("struct(pmod(column, 2), pmod(row, 2), marker)")), "placed")
+    candidates = first_per_key(placed, cell, ["marker"], _CANDIDATES_PER_CELL).select(*placed.columns)
+    while True:
+        chosen = _cluster_tiles(candidates.selectExpr("marker", "x", "y", "1L AS n"), {zoom: radius})
+        around = candidates.join(chosen, "marker", "left_semi").select(
+            *(F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)).alias(f"next_{axis}") for axis in cell),
+            F.struct("turn", "x", "y").alias("gatherer"),
+        )
+        nearby = around.toDF(*cell, "gatherer").groupBy(*cell).agg(F.collect_list("gatherer").alias("gatherers"))
+
+        def reaches(gatherer: Column) -> Column:
+            across, along = gatherer["x"] - F.col("x"), gatherer["y"] - F.col("y")
+            return (across * across + along * along <= radius * radius) & (gatherer["turn"] <= F.col("turn"))
+
+        owner = F.array_min(F.filter("gatherers", reaches))["turn"]["marker"].alias("owner")
+        given = stage(look_up(placed, shuffled(nearby), cell).select(*placed.columns, owner), "gathered")
+        missed = given.where("owner IS NULL")
+        if missed.isEmpty():
+            break
+        added = first_per_key(missed, cell, ["marker"], _CANDIDATES_PER_CELL).select(*placed.columns)
+        candidates = stage(candidates.union(added), "candidates")
+    exact_means = (F.avg(F.col(axis).cast("decimal(20,18)")).cast("double").alias(axis) for axis in ("x", "y"))
+    groups = given.groupBy(F.col("owner").alias("marker")).agg(*exact_means, F.count("*").alias("n"))
+    return groups.select(F.lit(zoom).alias("zoom"), "*")
+
+
 def greedy_clusters(markers: DataFrame, min_zoom: int, max_zoom: int, radius: float) -> DataFrame:
     """(`zoom`, `marker`, `x`, `y`, `n`) for the groups of `markers` (`marker`, `x`, `y`) at every zoom.
 
-    `radius` is the reach at zoom 0 in the units of x and y, and halves with each zoom. Markers within the
-    same eighth of the closest reach cover each other on the screen and count as one stack from the start.
+    `radius` is the reach at zoom 0 in the units of x and y, and halves with each zoom.
     """
-    stack = radius / 2 ** (max_zoom + _ZOOMS_PER_PASS)
-    exact_mean = {axis: F.avg(F.col(axis).cast("decimal(20,18)")).cast("double").alias(axis) for axis in ("x", "y")}
-    current = markers.groupBy(F.floor(F.col("x") / stack), F.floor(F.col("y") / stack)).agg(
-        F.min("marker").alias("marker"), *exact_mean.values(), F.count("*").alias("n")
-    )
+    current = stage(_closest_groups(markers.select("marker", "x", "y"), max_zoom, radius / 2**max_zoom), "markers")
     farther = range(max_zoom - 1, min_zoom - 1, -1)
-    passes = [[max_zoom], *(farther[n : n + _ZOOMS_PER_PASS] for n in range(0, len(farther), _ZOOMS_PER_PASS))]
-    levels = []
-    for zooms in passes:
+    levels = [current]
+    for zooms in (farther[n : n + _ZOOMS_PER_PASS] for n in range(0, len(farther), _ZOOMS_PER_PASS)):
         radii = {zoom: radius / 2**zoom for zoom in zooms}
         levels.append(stage(_cluster_tiles(current.select(*_SCHEMA.names[1:]), radii), "markers"))
         current = levels[-1].where(F.col("zoom") == zooms[-1])

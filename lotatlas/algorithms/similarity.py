@@ -3,7 +3,8 @@
 Similarity is the Jaccard index of the sets of three-character substrings. MinHash bands put similar texts
 into the same buckets. Texts that share long stretches, as addresses of one village do, crowd some
 buckets; those are split by further hashes until they are small (Bawa, Condie and Ganesan, "LSH forest",
-2005), so the work stays about linear. Every proposed pair is measured exactly on its whole texts.
+2005), so the work stays about linear. A text that finds nothing there goes on to meet all of its deepest
+buckets. Every proposed pair is measured exactly on its whole texts.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotatlas.algorithms.keyed import first_per_key, look_up, shuffled
+from lotatlas.algorithms.keyed import first_per_key, latest, look_up, shuffled
 from lotatlas.workspace import stage
 
 # Texts with a similarity of 0.8 share one of these bands with probability 1 - (1 - 0.8**6)**16 > 0.99.
@@ -28,6 +29,8 @@ _BUCKET_SIZE = 64
 # One bit of each hash also goes into a sketch, which estimates a similarity to within about 0.04.
 _SKETCH_COLUMNS = tuple(f"sketch_{word}" for word in range(_BANDS * _DEPTHS[-1] // 64))
 _SKETCH_SLACK = 0.08
+# Five standard deviations of the estimate, for the texts that get no further chance.
+_WIDE_SLACK = 0.2
 _TEXTS_AT_ONCE = 1000
 
 
@@ -67,26 +70,50 @@ def _add_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _small_buckets(signed: DataFrame) -> DataFrame:
-    """The texts in buckets of about _BUCKET_SIZE known ones at most. Buckets that lack either side are left out.
+    """The texts in the buckets of each `band` and `depth`. Buckets that lack either side are left out.
 
     A crowded bucket is split in two ways: by further hashes, which keeps a text with the few that are especially
-    like it, and into even shards, which serves a text that is equally like them all.
+    like it, and into `shards` of about _BUCKET_SIZE known texts, which serves a text that is equally like them all.
     """
     bands = signed.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(_BANDS - 1))))
     steps = (F.get("steps", F.col("band") * len(_DEPTHS) + n).alias(f"step_{n}") for n in range(len(_DEPTHS)))
-    crowded = bands.select("text_id", "known", *_SKETCH_COLUMNS, F.col("band").alias("bucket"), *steps)
+    crowded = bands.select("text_id", "known", *_SKETCH_COLUMNS, "band", F.col("band").alias("bucket"), *steps)
     settled = []
     for depth in range(len(_DEPTHS)):
         entries = crowded.withColumn("bucket", F.xxhash64("bucket", f"step_{depth}")).drop(f"step_{depth}", "size")
         sizes = entries.groupBy("bucket").agg(F.count_if("known").alias("size"), F.bool_and("known").alias("idle"))
         wanted = sizes.where("size > 0 AND NOT idle").drop("idle")
         sized = stage(look_up(entries, shuffled(wanted), ["bucket"], "inner"), "buckets")
-        shard = F.pmod(F.xxhash64("bucket", "text_id"), F.ceil(F.col("size") / _BUCKET_SIZE))
-        settled.append(sized.withColumn("bucket", F.xxhash64("bucket", shard)))
+        shards = F.ceil(F.col("size") / _BUCKET_SIZE)
+        shard = F.pmod(F.xxhash64("bucket", "text_id"), shards)
+        members = sized.select("bucket", "band", "text_id", "known", "size", *_SKETCH_COLUMNS)
+        settled.append(members.withColumns({"depth": F.lit(depth), "shards": shards, "shard": shard}))
         crowded = sized.where(F.col("size") > _BUCKET_SIZE)
         if crowded.isEmpty():
             break
-    return reduce(DataFrame.union, (part.select("bucket", "text_id", "known", *_SKETCH_COLUMNS) for part in settled))
+    return reduce(DataFrame.union, settled)
+
+
+def _likely_pairs(sought: DataFrame, known: DataFrame, least_estimate: float) -> DataFrame:
+    """(`text_id`, `known_id`, `estimate`) for the entries that share a shard and whose sketches are close enough."""
+    pairs = sought.alias("a").join(known.alias("b"), ["bucket", "shard"])
+    differing = reduce(add, (F.expr(f"bit_count(a.{name} ^ b.{name})") for name in _SKETCH_COLUMNS))
+    estimate = 1 - 2 * differing / (64 * len(_SKETCH_COLUMNS))
+    likely = pairs.select("a.text_id", F.col("b.text_id").alias("known_id"), estimate.alias("estimate"))
+    return likely.where(F.col("estimate") >= least_estimate)
+
+
+def _best_matches(pairs: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
+    """Per sought text of `pairs`, the most similar known one if it reaches the threshold."""
+    own_texts = signed.where("NOT known").select("text_id", "text", "trigrams")
+    known_texts = signed.where("known").selectExpr("text_id AS known_id", "text AS known_text", "trigrams AS others")
+    candidates = pairs.select("text_id", "known_id").distinct()
+    candidates = candidates.join(shuffled(known_texts), "known_id").join(shuffled(own_texts), "text_id")
+    measured = candidates.withColumn("shared", F.size(F.array_intersect("trigrams", "others"))).selectExpr(
+        "text_id", "text", "known_text", "shared / (size(trigrams) + size(others) - shared) AS similarity"
+    )
+    best = first_per_key(measured, ["text"], [F.desc("similarity"), "known_text"], 1)
+    return best.where(F.col("similarity") >= threshold).drop("position")
 
 
 def closest_texts(sought: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
@@ -102,20 +129,13 @@ def closest_texts(sought: DataFrame, known: DataFrame, threshold: float) -> Data
     signed = stage(signed.withColumn("trigrams", F.array_distinct("trigrams")), "signed")
 
     entries = _small_buckets(signed)
-    pairs = entries.where("NOT known").alias("a").join(entries.where("known").alias("b"), "bucket")
-    differing = reduce(add, (F.expr(f"bit_count(a.{name} ^ b.{name})") for name in _SKETCH_COLUMNS))
-    estimate = 1 - 2 * differing / (64 * len(_SKETCH_COLUMNS))
-    likely = pairs.select("a.text_id", F.col("b.text_id").alias("known_id"), estimate.alias("estimate"))
-    likely = likely.where(F.col("estimate") >= threshold - _SKETCH_SLACK)
-    # A text has a bounded number of buckets of bounded size, so this window is small.
+    seeking, held = entries.where("NOT known"), entries.where("known")
+    likely = _likely_pairs(seeking, held, threshold - _SKETCH_SLACK)
+    # A text has a bounded number of shards of bounded size, so this window is small.
     likely = likely.withColumn("lead", F.max("estimate").over(Window.partitionBy("text_id")) - F.col("estimate"))
-    likely = likely.where(F.col("lead") <= _SKETCH_SLACK).select("text_id", "known_id")
+    found = stage(_best_matches(likely.where(F.col("lead") <= _SKETCH_SLACK), signed, threshold), "matches")
 
-    own_texts = signed.where("NOT known").select("text_id", "text", "trigrams")
-    known_texts = signed.where("known").selectExpr("text_id AS known_id", "text AS known_text", "trigrams AS others")
-    candidates = likely.distinct().join(shuffled(known_texts), "known_id").join(shuffled(own_texts), "text_id")
-    measured = candidates.withColumn("shared", F.size(F.array_intersect("trigrams", "others"))).selectExpr(
-        "text", "known_text", "shared / (size(trigrams) + size(others) - shared) AS similarity"
-    )
-    best = first_per_key(measured, ["text"], [F.desc("similarity"), "known_text"], 1)
-    return best.where(F.col("similarity") >= threshold).drop("position")
+    deepest = latest(seeking.join(found, "text_id", "left_anti"), ["text_id", "band"], ["depth"])
+    everywhere = shuffled(deepest.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))))
+    found_later = _best_matches(_likely_pairs(everywhere, held, threshold - _WIDE_SLACK), signed, threshold)
+    return found.union(found_later).drop("text_id")

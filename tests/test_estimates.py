@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -107,3 +108,13 @@ def test_matches_survive_the_splitting_of_crowded_buckets(spark, monkeypatch, st
     frames = (spark.createDataFrame(pa.table({"text": texts})) for texts in (sought, known))
     found = {row.text: (row.known_text, row.similarity) for row in similarity.closest_texts(*frames, 0.7).collect()}
     assert_close_to_best(found, set(sought), known)
+
+
+def test_a_match_in_another_shard_is_found(spark, monkeypatch):
+    """Buckets are never split by further hashes here, and each has about as many shards as texts."""
+    monkeypatch.setattr(similarity, "_BUCKET_SIZE", 1)
+    monkeypatch.setattr(similarity, "_min_hashes", lambda trigrams: np.zeros((len(trigrams), 384), np.uint32))
+    monkeypatch.setattr(similarity, "_DEPTHS", (24,))
+    known = ["".join(random.Random(seed).choices("abdeikmnorstu", k=40)) for seed in range(400)]
+    frames = (spark.createDataFrame(pa.table({"text": texts})) for texts in ([text[1:] for text in known[:5]], known))
+    assert {row.known_text for row in similarity.closest_texts(*frames, 0.7).collect()} == set(known[:5])

@@ -52,3 +52,11 @@ def test_shortest_paths(spark, passes):
     found = graphs.shortest_paths(as_frame(spark, edges), spark.createDataFrame(pa.table({"node": origins})))
     assert {row["node"]: (row["depth"], row["origin"]) for row in rows_of(found)} == breadth_first(edges, origins)
     assert passes.count("depths") <= 12
+
+
+def test_links_back_to_the_start_do_not_slow_a_chain(spark, passes):
+    chain = ["a start", *scrambled(300, "chain")]
+    edges = {*zip(chain, chain[1:]), *((page, chain[0]) for page in chain)}
+    found = graphs.shortest_paths(as_frame(spark, edges), spark.createDataFrame(pa.table({"node": chain[:1]})))
+    assert [row["node"] for row in rows_of(found.orderBy("depth"))] == chain
+    assert passes.count("depths") <= 12

@@ -70,11 +70,12 @@ def one_pass_over_the_whole_map(groups, radius):
     return merged
 
 
-def test_tiles_give_the_groups_of_one_pass_over_the_whole_map(spark, monkeypatch):
+@pytest.mark.parametrize("spacing", [1 / 8, 1 / 400], ids=["spread", "crowded"])
+def test_tiles_give_the_groups_of_one_pass_over_the_whole_map(spark, monkeypatch, spacing):
     monkeypatch.setattr(markers, "_TILE_CELLS", 10)
     dice = random.Random(0)
     lattice = dice.sample([(x, y) for x in range(600) for y in range(8)], 1500)
-    groups = [(f"m{x}-{y}", (x + dice.random() / 2) / 8, (y + dice.random() / 2) / 8, 1) for x, y in lattice]
+    groups = [(f"m{x}-{y}", (x + dice.random() / 2) * spacing, (y + dice.random() / 2) / 8, 1) for x, y in lattice]
     table = pa.Table.from_pylist([dict(zip(("marker", "x", "y"), group)) for group in groups])
     found = rows_of(markers.greedy_clusters(spark.createDataFrame(table), 0, 3, radius=1.6))
     expected = []
