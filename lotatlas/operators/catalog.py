@@ -13,6 +13,7 @@ from lotatlas.algorithms.keyed import latest, look_up
 from lotatlas.functions.text import or_null
 from lotatlas.operators.lots import normalize_lots
 from lotatlas.sources.responses import RECENCY, catalog_pages, page_records
+from lotatlas.workspace import spread
 
 DEFAULT_CATEGORIES = ("Ruko", "Rumah", "Tanah")
 _BROKEN_PAGES = ("missing", "failed", "invalid")
@@ -30,8 +31,12 @@ def filter_categories(responses: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def scanned_pages(responses: DataFrame, runs: DataFrame) -> DataFrame:
-    """The latest response for each page of each scan, decoded, with the `stop_reason` that it gives if any."""
-    pages = catalog_pages(latest(filter_categories(responses, runs), ["run_id", "province_id", "page"], RECENCY))
+    """The latest response for each page of each scan, decoded, with the `stop_reason` that it gives if any.
+
+    Bodies are decoded in the scan, so only the decoded columns that a caller goes on to use are ever shuffled.
+    """
+    decoded = catalog_pages(spread(responses))
+    pages = latest(filter_categories(decoded, runs), ["run_id", "province_id", "page"], RECENCY)
     stop_reason = (
         F.when(F.col("error").isNotNull(), F.col("error"))
         .when(F.col("page") >= F.coalesce("total_pages", F.lit(1)), "last_page")

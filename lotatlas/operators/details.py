@@ -39,22 +39,22 @@ def only_pending(worklist: DataFrame, details: DataFrame) -> DataFrame:
     return worklist.join(detailed, "requested_lot_id", "left_anti")
 
 
-def outdated_lots(feed: DataFrame, details: DataFrame) -> DataFrame:
-    """The lots whose highest version first showed in `feed` after their newest detail was stored.
+def outdated_lots(feed: DataFrame, lots: DataFrame, details: DataFrame) -> DataFrame:
+    """The lots whose highest version first showed, in `feed` or in `lots`, after their newest detail was stored.
 
     They are numbered by that time, `changed_at`, so that the longest outdated comes first.
     """
     versions = feed.dropna(subset="lot_version").select("lot_id", "lot_version", F.col("seen_at").alias("changed_at"))
+    versions = versions.union(lots.select("lot_id", "lot_version", "ingested_at"))
     changes = first_per_key(versions, ["lot_id"], [F.desc("lot_version"), "changed_at"], 1).drop("position")
     stored = details.groupBy("lot_id").agg(F.max("ingested_at").alias("detail_ingested_at"))
     outdated = stage(changes.join(stored, "lot_id").where("changed_at > detail_ingested_at"), "outdated")
     return ordered.scan(outdated, [], ["changed_at", "lot_id"], {"position": ordered.position()})
 
 
-def numbered_worklist(worklist: DataFrame, lots: DataFrame) -> DataFrame:
-    """A worklist drawn from `lots` as the fetcher takes it: lot_id, ingested_at and `position` from 1."""
-    measures = {"position": ordered.position()}
-    numbered = ordered.scan(worklist, [], _WORKLIST_ORDER, measures, sample_from=full_worklist(lots))
+def numbered_worklist(worklist: DataFrame) -> DataFrame:
+    """A worklist as the fetcher takes it: lot_id, ingested_at and `position` from 1."""
+    numbered = ordered.scan(stage(worklist, "worklist"), [], _WORKLIST_ORDER, {"position": ordered.position()})
     return numbered.selectExpr("requested_lot_id AS lot_id", "listed_at AS ingested_at", "position")
 
 

@@ -153,7 +153,7 @@ def trailing_prices(feed: DataFrame, window_hours: int) -> DataFrame:
     reads that sum once.
     """
     priced = feed.select("office_id", *SIGHTING_ORDER, amount("reserve_text").alias("reserve_price"))
-    priced = priced.where(~is_blank("office_id") & (F.col("reserve_price") > 0))
+    priced = stage(priced.where(~is_blank("office_id") & (F.col("reserve_price") > 0)), "prices")
     expiring = priced.withColumn("expiry", F.col("seen_at") + hours(window_hours))
     stacked = "stack(3, seen_at, 0, 0, seen_at, 1, 1, expiry, 1, -1) AS (at, phase, sign)"
     events = expiring.selectExpr("office_id", "record_id", "reserve_price", stacked)

@@ -40,10 +40,11 @@ def single_run(
     return CATALOG_RUNS.conform(spark.range(1).withColumns({**literals, "started_at": wall_clock(started_at)}))
 
 
-def read_runs(runs: DataFrame, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def read_runs(runs: DataFrame, data_dir: str, with_records: bool = False) -> tuple[DataFrame, DataFrame]:
     """The scans that `runs` ask for, and the pages that those of the valid runs read."""
     province_responses, responses = read_tables(runs.sparkSession, data_dir, PROVINCE_RESPONSES, CATALOG_RESPONSES)
-    pages = stage(catalog.scanned_pages(responses, runs), "pages")
+    pages = catalog.scanned_pages(responses, runs)
+    pages = stage(pages if with_records else pages.drop("records"), "pages")
     scans = stage(catalog.planned_scans(runs, resolve_provinces(runs, province_responses), pages), "scans")
     return scans, catalog.union_provinces(pages, catalog.accepted_scans(scans))
 
@@ -54,7 +55,8 @@ def merge_runs(store: Store, data_dir: str, runs: DataFrame | None = None) -> di
     One unresolved province or one missing, failed or invalid page voids its whole run. If the remaining
     records would give two ids the same lot_id, no run is merged.
     """
-    scans, read_pages = read_runs(read_table(store.spark, data_dir, CATALOG_RUNS) if runs is None else runs, data_dir)
+    runs = read_table(store.spark, data_dir, CATALOG_RUNS) if runs is None else runs
+    scans, read_pages = read_runs(runs, data_dir, with_records=True)
     reports = catalog.run_reports(scans, read_pages)
 
     store.start_empty(LOTS)

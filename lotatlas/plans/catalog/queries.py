@@ -28,8 +28,8 @@ def resolve_province_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_catalog_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every good catalog page as it was sent, with the response and position it came from."""
-    responses = without_copies(read_table(spark, data_dir, CATALOG_RESPONSES), "response_id")
-    records = page_records(catalog_pages(responses), "response_id", "run_id", "page")
+    pages = without_copies(catalog_pages(read_bodies(spark, data_dir, CATALOG_RESPONSES)), "response_id")
+    records = page_records(pages, "response_id", "run_id", "page")
     return records.select("response_id", "position", *records.drop("response_id", "position").columns)
 
 

@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotatlas.algorithms.keyed import look_up
 from lotatlas.operators import details
@@ -55,12 +56,16 @@ END_OF_QUARTER = DetailRun(datetime(2026, 6, 30, 23))
 
 
 def worklist_documents(store: Store, data_dir: str, run: DetailRun) -> DataFrame:
-    """The worklist of `run` with the latest response for each lot. Only those responses are decoded."""
-    worklist, responses = details.full_worklist(store.read(LOTS)), read_table(store.spark, data_dir, DETAIL_RESPONSES)
-    if not run.refresh_all:
-        # Pending lots are usually few. Once that is known from their staged size, no other body is shuffled.
-        worklist = stage(details.only_pending(worklist, store.read(LOT_DETAILS)), "worklist")
-        responses = look_up(responses, worklist, ["requested_lot_id"], "left_semi")
+    """The worklist of `run` with the latest response for each lot, decoded. A lot without one has failed."""
+    worklist = details.full_worklist(store.read(LOTS))
+    if run.refresh_all:
+        documents = detail_documents(read_bodies(store.spark, data_dir, DETAIL_RESPONSES))
+        error = F.when(F.col("response_id").isNull(), "failed").otherwise(F.col("error"))
+        return details.lookup_details(worklist, documents).withColumn("error", error)
+    # Pending lots are usually few. Once that is known from their staged size, no other body is decoded or shuffled.
+    worklist = stage(details.only_pending(worklist, store.read(LOT_DETAILS)), "worklist")
+    responses = read_table(store.spark, data_dir, DETAIL_RESPONSES)
+    responses = look_up(responses, worklist, ["requested_lot_id"], "left_semi")
     return detail_documents(details.lookup_details(worklist, responses))
 
 

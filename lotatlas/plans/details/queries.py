@@ -21,19 +21,19 @@ from lotatlas.workspace import stage
 def pending_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetcher's list of the lots that have no detail yet, numbered newest first."""
     lots, stored = read_tables(spark, data_dir, LOTS, LOT_DETAILS)
-    return details.numbered_worklist(details.only_pending(details.full_worklist(lots), stored), lots)
+    return details.numbered_worklist(details.only_pending(details.full_worklist(lots), stored))
 
 
 def refresh_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetcher's list of all lots, numbered newest first, with the time of their newest stored detail."""
     lots, stored = read_tables(spark, data_dir, LOTS, LOT_DETAILS)
     ages = stored.groupBy("lot_id").agg(F.max("ingested_at").alias("detail_ingested_at"))
-    return details.numbered_worklist(details.full_worklist(lots), lots).join(ages, "lot_id", "left")
+    return details.numbered_worklist(details.full_worklist(lots)).join(ages, "lot_id", "left")
 
 
 def outdated_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetcher's list of the lots that may have changed since their detail was stored, short of a refresh."""
-    return details.outdated_lots(*read_tables(spark, data_dir, CATALOG_FEED, LOT_DETAILS))
+    return details.outdated_lots(*read_tables(spark, data_dir, CATALOG_FEED, LOTS, LOT_DETAILS))
 
 
 def decode_detail_documents(spark: SparkSession, data_dir: str) -> DataFrame:

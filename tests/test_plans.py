@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from lotatlas import workspace
 from lotatlas.algorithms.keyed import look_up
 from lotatlas.plans.details.queries import decode_detail_documents
 from lotatlas.plans.history.queries import trending_lots
@@ -38,6 +39,20 @@ def test_first_rows_per_key_are_picked_before_the_shuffle(spark, sample_dir, nam
     assert re.search(r"WindowGroupLimit .*Partial", executed_plan(all_queries()[name](spark, sample_dir)))
 
 
+@pytest.mark.parametrize(
+    "name", ["ingest_catalog", "catalog_run_reports", "decode_catalog_pages", "detail_run_summary"]
+)
+def test_no_raw_body_is_shuffled_by_key(spark, sample_dir, as_if_large, monkeypatch, name):
+    def check(rows):
+        plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+        assert not re.search(r"Exchange\nInput.*\bbody#.*\nArguments: hashpartitioning", plan)
+        return rows
+
+    save = workspace.save
+    monkeypatch.setattr(workspace, "save", lambda rows, folder: save(check(rows), folder))
+    check(all_queries()[name](spark, sample_dir))
+
+
 def test_a_lookup_on_a_hot_key_is_split(spark):
     tiny_partitions = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
