@@ -3,12 +3,14 @@
 Every write goes to a new folder. A small JSON file in `_commits` then names the folders that make up
 each table, so readers see all tables of a run or none, and a stopped run leaves the earlier state intact.
 A table that no commit names is read from the store's seed folder or, without one, from `<table>.parquet`.
-Nothing is overwritten or deleted, and a store has one writer at a time.
+One that a commit names lies wholly inside the store. Nothing is overwritten or deleted, and a store has one
+writer at a time.
+
+Batch jobs write a table whole. Only jobs that commit many small steps, such as streams, add folders to it.
 """
 
 from __future__ import annotations
 
-import copy
 import json
 import uuid
 from collections.abc import Callable
@@ -20,13 +22,10 @@ from pyspark.sql import functions as F
 from lotatlas.algorithms.keyed import upsert
 from lotatlas.sources.files import Files
 from lotatlas.sources.tables import Table
-from lotatlas.workspace import fresh_folder, spread
+from lotatlas.workspace import fresh_folder, spread, stage
 
-# A table's folders are combined when it has this many upserts or appends, which bounds the work of its readers.
-MAX_UPSERTS = 16
-MAX_APPENDS = 256
-# A table is written whole again only once its upserts amount to this share of its rows.
-REWRITE_SHARE = 0.1
+# This many added folders of one size become one of the next, which keeps their number logarithmic.
+FOLDERS_COMBINED = 16
 
 
 class Store:
@@ -58,9 +57,15 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """`table` in its declared schema. Columns that older files lack are null."""
-        if self._state["tables"].get(table.name, {}).get("upserts"):
-            return upsert(self._base(table), self._changes(table), table.key)
-        return self._base(table)
+        entry = self._state["tables"].get(table.name)
+        if entry is None and self._seed:
+            return self._seed.read(table)
+        if entry is None:
+            return self.spark.read.schema(table.schema).parquet(table.path_in(self.folder))
+        rows = self._scan(table, entry["base"])
+        if entry["upserts"]:
+            rows = upsert(rows, self._newest(table, entry["upserts"]), table.key)
+        return rows.dropna(subset=table.removed_without) if table.removed_without else rows
 
     def start_empty(self, *tables: Table) -> None:
         """Let those of `tables` that do not exist yet read as empty."""
@@ -77,46 +82,46 @@ class Store:
         self.clear(table)
         return self._add(table, rows, "base")
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add `rows` to a table that is only ever appended to, and return them as written."""
-        entry = self._state["tables"].setdefault(table.name, {"base": [], "upserts": []})
-        if len(entry["base"]) >= MAX_APPENDS:
-            self.replace(table, self.read(table))
-        return self._add(table, rows, "base")
-
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Let `rows` take the place of all rows with their keys, writing only them. Returns them as written."""
-        entry = self._state["tables"].setdefault(table.name, {"base": None, "upserts": []})
-        if entry["base"] == []:
-            return self.replace(table, rows)
-        if len(entry["upserts"]) >= MAX_UPSERTS:
-            self._compact(table)
-        return self._add(table, rows, "upserts")
-
     def merge(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Like `upsert`, for jobs that run seldom: it also leaves `table` as cheap to read as is worthwhile."""
-        written = self.upsert(table, rows)
-        self._compact(table)
-        return written
+        """Write `table` anew, with `rows` in the place of all rows with their keys. Returns `rows` as staged."""
+        staged = stage(table.conform(rows.select(*table.columns)), "merged-rows")
+        self.replace(table, upsert(self.read(table), staged, table.key))
+        return staged
 
     def merge_if(self, table: Table, rows: DataFrame, is_sound: Callable[[DataFrame], bool]) -> bool:
         """Merge `rows` only if `table`, as it then reads back, passes a check. Returns whether it did."""
-        earlier = copy.deepcopy(self._state["tables"])
-        self.upsert(table, rows)
+        earlier = dict(self._state["tables"])
+        self.merge(table, rows)
         if not is_sound(self.read(table)):
             self._state["tables"] = earlier
             return False
-        self._compact(table)
         return True
 
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add `rows` to a table that is only ever appended to, and return them as written."""
+        self._state["tables"].setdefault(table.name, {"base": [], "upserts": []})
+        return self._add_step(table, rows, "base", self._scan)
+
+    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Like `merge`, but writes only `rows`, once the table is the store's own. Returns them as written."""
+        if table.name not in self._state["tables"]:
+            self.replace(table, self.read(table).orderBy(*table.key))
+        if not self._state["tables"][table.name]["base"]:
+            return self.replace(table, rows.sortWithinPartitions(*table.key))
+        return self._add_step(table, rows, "upserts", self._newest)
+
     def mark(self, job: str) -> Any:
         """What `job` noted with its last commit, or None if it never committed."""
         return self._state["marks"].get(job)
 
+    def note(self, job: str, mark: Any) -> None:
+        """Let the next commit, whoever makes it, carry this mark for `job` too."""
+        self._state["marks"][job] = mark
+
     def commit(self, job: str, mark: Any = True) -> None:
         """Publish everything written so far, with a JSON note by which a restarted `job` knows its progress."""
         self._state["version"] += 1
-        self._state["marks"][job] = mark
+        self.note(job, mark)
         path = f"{self.folder}/_commits/{self._state['version']:012d}.json"
         self._files.publish_text(path, json.dumps(self._state, indent=1))
 
@@ -132,26 +137,19 @@ class Store:
             return table.empty(self.spark)
         return self.spark.read.schema(table.schema).parquet(*(f"{self.folder}/{part}" for part in parts))
 
-    def _compact(self, table: Table) -> None:
-        parts = self._state["tables"][table.name]["upserts"]
-        changes = self._changes(table)
-        if parts and changes.count() >= REWRITE_SHARE * self._base(table).count():
-            self.replace(table, self.read(table))
-        elif len(parts) > 1:
-            parts.clear()
-            self._add(table, changes, "upserts")
-
-    def _base(self, table: Table) -> DataFrame:
-        parts = self._state["tables"].get(table.name, {}).get("base")
-        if parts is not None:
-            return self._scan(table, parts)
-        if self._seed:
-            return self._seed.read(table)
-        return self.spark.read.schema(table.schema).parquet(table.path_in(self.folder))
+    def _add_step(self, table: Table, rows: DataFrame, layer: str, combine: Callable[..., DataFrame]) -> DataFrame:
+        """Add a folder, sorted by key so that looking up a few keys skips most of it."""
+        entry = self._state["tables"][table.name]
+        written = self._add(table, rows.sortWithinPartitions(*table.key), layer)
+        steps = entry["steps"] = entry.get("steps", 0) + 1
+        while steps % FOLDERS_COMBINED == 0:
+            entry[layer], recent = entry[layer][:-FOLDERS_COMBINED], entry[layer][-FOLDERS_COMBINED:]
+            self._add(table, combine(table, recent).orderBy(*table.key), layer)
+            steps //= FOLDERS_COMBINED
+        return written
 
-    def _changes(self, table: Table) -> DataFrame:
-        """Per key, the rows of the last upsert that holds it."""
-        parts = self._state["tables"][table.name]["upserts"]
+    def _newest(self, table: Table, parts: list[str]) -> DataFrame:
+        """Per key, the rows of the last of `parts` that holds it."""
         if len(parts) <= 1:
             return self._scan(table, parts)
         write_number = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "-", 1)

@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table. `schema` is DDL with ', ' between columns; `key` is what an upsert replaces by."""
+    """A Parquet table. `schema` is DDL with ', ' between columns; `key` is what an upsert replaces by.
+
+    If `removed_without` names a column, upserting a row in which that is null removes the rows of its key.
+    """
 
     name: str
     key: tuple[str, ...]
     schema: str
+    removed_without: str | None = None
 
     @property
     def types(self) -> dict[str, str]:

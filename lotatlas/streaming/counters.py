@@ -21,7 +21,7 @@ from lotatlas.sources.tables import (
     LOTS,
     Table,
 )
-from lotatlas.streaming.runner import StreamJob
+from lotatlas.streaming.runner import StreamJob, with_keys_of
 
 CHARGED_HITS = Table("charged_hits", ("response_id",), "response_id bigint, usage_month string")
 LOT_STATES = Table("lot_states", ("id",), "id string, office_id string, status string, reserve_price bigint")
@@ -87,14 +87,15 @@ def stream_status_counts(spark: SparkSession, data_dir: str, store_dir: str | No
     store = job.store
     if job.is_new:
         store.start_empty(LOTS)
-        store.replace(STATUS_COUNTS, _group_totals(_contributions(store.replace(LOT_STATES, store.read(LOTS)), 1)))
+        initial = store.replace(LOT_STATES, store.read(LOTS).orderBy("id"))
+        store.replace(STATUS_COUNTS, _group_totals(_contributions(initial, 1)))
     state = F.struct("office_id", "status", amount("reserve_text").alias("reserve_price"))
     states = job.read(CATALOG_FEED).groupBy("id").agg(F.max_by(state, "record_id").alias("state"))
 
     def apply(batch: DataFrame) -> None:
         before = store.read(LOT_STATES)
         new = store.upsert(LOT_STATES, batch)
-        moves = _contributions(new, 1).union(_contributions(before.join(new, "id", "left_semi"), -1))
+        moves = _contributions(new, 1).union(_contributions(with_keys_of(before, new, "id"), -1))
         store.replace(STATUS_COUNTS, _group_totals(store.read(STATUS_COUNTS).union(moves)))
 
     job.run(states.select("id", "state.*"), apply)

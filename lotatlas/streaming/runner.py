@@ -8,12 +8,26 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotatlas.algorithms.keyed import look_up
 from lotatlas.sources.store import Store, read_table
 from lotatlas.sources.tables import Table
-from lotatlas.workspace import spread
+from lotatlas.workspace import scratch, spread
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Up to this many keys of a batch become a filter. More of them would hit most parts of a table anyway.
+_FILTER_KEYS = 2000
+
+
+def with_keys_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The `stored` rows whose `key` occurs in `batch`.
+
+    The keys of a small batch reach the Parquet scan. In a table that is sorted by them it then skips all but a few
+    row groups, so the batch's cost does not grow with the stream's history.
+    """
+    keys = batch.select(key).distinct()
+    few = [row[0] for row in keys.take(_FILTER_KEYS + 1)]
+    return stored.where(F.col(key).isin(few)) if len(few) <= _FILTER_KEYS else look_up(stored, keys, [key], "left_semi")
 
 
 @contextmanager
@@ -87,7 +101,8 @@ class StreamJob:
 
         A batch's tables are committed together with its number. If the job stops between that commit and
         Spark's own, the batch comes again and is recognised. The batch of an aggregation holds the keys that
-        changed, and `apply` must write it before using it again, because reading it updates the state.
+        changed, and `apply` must write it before using it again, because reading it updates the state. What it
+        stages is removed afterwards.
         """
         self.store.start_empty(*outputs)
         if self.is_new:
@@ -97,7 +112,8 @@ class StreamJob:
             if number <= self.store.mark(self._name):
                 batch.write.format("noop").mode("append").save()
             else:
-                apply(batch)
+                with scratch(self.store.spark):
+                    apply(batch)
                 self.store.commit(self._name, number)
 
         writer = rows.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**self._trigger)

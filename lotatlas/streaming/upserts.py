@@ -24,7 +24,7 @@ from lotatlas.sources.tables import (
     REJECTED_PAGES,
     Table,
 )
-from lotatlas.streaming.runner import StreamJob
+from lotatlas.streaming.runner import StreamJob, with_keys_of
 from lotatlas.workspace import stage
 
 BAD_DOCUMENTS = Table("bad_documents", ("response_id",), "response_id bigint, requested_lot_id string, error string")
@@ -86,9 +86,9 @@ def stream_listing_upserts(
     def apply(batch: DataFrame) -> None:
         pages = stage(listings.page_listings(detail_page_texts(batch, layout), layout), "pages")
         offers = listings.offered_values(pages)
-        earlier = store.read(LISTING_SOURCES).join(offers.select("id").distinct(), "id", "left_semi")
+        earlier = with_keys_of(store.read(LISTING_SOURCES), offers, "id")
         winners = store.upsert(LISTING_SOURCES, listings.winning_values(offers.unionByName(earlier)))
-        store.upsert(LISTINGS, listings.merge_listings(store.read(LISTINGS), winners))
+        store.upsert(LISTINGS, listings.merge_listings(with_keys_of(store.read(LISTINGS), winners, "id"), winners))
         store.upsert(REJECTED_PAGES, listings.rejected_pages(pages))
 
     job.run(job.read_bodies(CRAWL_PAGES), apply, LISTINGS, LISTING_SOURCES, REJECTED_PAGES)

@@ -11,7 +11,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotatlas.algorithms.keyed import look_up
 from lotatlas.functions.dates import wall_clock
 from lotatlas.functions.money import amount
 from lotatlas.operators import sightings
@@ -20,7 +19,7 @@ from lotatlas.operators.search import searched_areas
 from lotatlas.sources.responses import has_failed
 from lotatlas.sources.store import read_tables
 from lotatlas.sources.tables import CATALOG_FEED, DETAIL_RESPONSES, LOT_DETAILS, SEARCH_REQUESTS, Table
-from lotatlas.streaming.runner import StreamJob
+from lotatlas.streaming.runner import StreamJob, with_keys_of
 from lotatlas.workspace import stage
 
 # Each record that undercut all earlier ones of its lot. Those with an old_price are the alerts.
@@ -31,7 +30,7 @@ PRICE_LOWS = Table(
 )
 SEARCH_ALERTS = Table(
     "search_alerts",
-    ("search_id", "lot_id"),
+    ("lot_id", "search_id"),
     "search_id bigint, lot_id string, record_id bigint, seen_at timestamp_ntz, reserve_price bigint",
 )
 SIGHTINGS = Table("sightings", ("record_id",), "record_id bigint, lot_id string, seen_at timestamp_ntz, status string")
@@ -50,7 +49,7 @@ DETAIL_LAGS = Table(
 
 
 def _of_lots_in(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    return look_up(stored, batch.select("lot_id").distinct(), ["lot_id"], "left_semi")
+    return with_keys_of(stored, batch, "lot_id")
 
 
 def stream_price_cuts(spark: SparkSession, data_dir: str, store_dir: str | None = None, **pacing) -> DataFrame:
@@ -74,12 +73,13 @@ def stream_search_alerts(spark: SparkSession, data_dir: str, store_dir: str | No
     """Keep one alert per saved search and located lot, from the first record of the lot that met the search."""
     job = StreamJob("search_alerts", spark, data_dir, store_dir, **pacing)
     requests, details = read_tables(spark, data_dir, SEARCH_REQUESTS, LOT_DETAILS)
-    areas = stage(searched_areas(details, requests), "areas")
+    areas = stage(searched_areas(details, requests).orderBy("lot_id"), "areas")
     price = amount("reserve_text").alias("reserve_price")
 
     def apply(batch: DataFrame) -> None:
-        told = job.store.read(SEARCH_ALERTS).select(*SEARCH_ALERTS.key, F.col("record_id").alias("told"))
-        compared = sightings.first_matches(batch, areas, requests).join(told, list(SEARCH_ALERTS.key), "left")
+        told = _of_lots_in(job.store.read(SEARCH_ALERTS), batch).selectExpr(*SEARCH_ALERTS.key, "record_id AS told")
+        matches = sightings.first_matches(batch, _of_lots_in(areas, batch), requests)
+        compared = matches.join(told, list(SEARCH_ALERTS.key), "left")
         job.store.upsert(SEARCH_ALERTS, compared.where("told IS NULL OR record_id < told"))
 
     job.run(job.read(CATALOG_FEED).select("lot_id", "title", price, *SIGHTING_ORDER), apply, SEARCH_ALERTS)

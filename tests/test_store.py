@@ -6,10 +6,11 @@ import pytest
 
 from lotatlas import workspace
 from lotatlas.sources import store as store_module
+from lotatlas.sources.files import Files
 from lotatlas.sources.store import Store, read_table
 from lotatlas.sources.tables import GEOCODE_LEDGER, LOTS, Table
 from tests import rows
-from tests.support import write_tables
+from tests.support import land, settings, write_tables
 
 NOTES = Table("notes", ("topic",), "topic string, number bigint")
 
@@ -43,10 +44,9 @@ def test_a_second_writer_is_refused(spark, tmp_path):
     assert Store(spark, tmp_path).mark("job") == "first"
 
 
-@pytest.mark.parametrize(("max_upserts", "rewrite_share"), [(3, 0.1), (3, 10), (16, 0.1)])
-def test_an_upsert_replaces_all_rows_of_its_keys(spark, tmp_path, monkeypatch, max_upserts, rewrite_share):
-    monkeypatch.setattr(store_module, "MAX_UPSERTS", max_upserts)
-    monkeypatch.setattr(store_module, "REWRITE_SHARE", rewrite_share)
+@pytest.mark.parametrize("combined", [2, 3, 16])
+def test_an_upsert_replaces_all_rows_of_its_keys(spark, tmp_path, monkeypatch, combined):
+    monkeypatch.setattr(store_module, "FOLDERS_COMBINED", combined)
     store = Store(spark, tmp_path)
     store.replace(NOTES, notes(spark, ("kept", 0), ("a", 0), ("b", 0)))
     store.upsert(NOTES, notes(spark, ("b", 1), ("b", 2)))
@@ -55,24 +55,27 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, tmp_path, monkeypatch, m
     assert contents(store) == [("a", 9), ("b", 1), ("b", 2), ("kept", 0)]
 
 
-def test_a_small_merge_leaves_the_large_table_in_place(spark, tmp_path):
-    store = Store(spark, tmp_path)
-    everything = spark.range(100).selectExpr("string(id) AS topic", "id AS number")
-    first_files = set(store.replace(NOTES, everything).inputFiles())
-    store.merge(NOTES, notes(spark, ("0", -1)))
-    assert contents(store)[0] == ("0", -1)
-    assert first_files < set(store.read(NOTES).inputFiles())
-    store.merge(NOTES, everything.where("number >= 50"))
-    assert (contents(store)[0], len(contents(store))) == (("0", -1), 100)
-    assert first_files.isdisjoint(store.read(NOTES).inputFiles())
-
-
-def test_appends_are_combined_without_loss(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_APPENDS", 2)
-    store = Store(spark, tmp_path)
-    for number in range(4):
+@pytest.mark.parametrize(("write", "changes"), [(Store.merge, 5), (Store.merge, 20), (Store.upsert, 5)])
+def test_a_committed_table_does_not_follow_its_seed(spark, tmp_path, write, changes):
+    seed = write_tables(tmp_path / "seed", lots=[rows.lot(str(number), deposit=number) for number in range(100)])
+    store = Store(spark, tmp_path / "store", seed)
+    write(store, LOTS, store.read(LOTS).where(f"deposit < {changes}").replace("Tanah", "Ruko", "title"))
+    store.commit("job")
+    land(seed, "lots", [rows.lot("later")])
+    assert dict(read_table(spark, store.folder, LOTS).groupBy("title").count().collect()) == {
+        "Ruko": changes,
+        "Tanah": 100 - changes,
+    }
+
+
+def test_appends_are_combined_without_loss_and_leave_older_files_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_COMBINED", 3)
+    store, files = Store(spark, tmp_path), []
+    for number in range(7):
         store.append(NOTES, notes(spark, ("a", number)))
-    assert contents(store) == [("a", number) for number in range(4)]
+        files.append(set(store.read(NOTES).inputFiles()))
+    assert contents(store) == [("a", number) for number in range(7)]
+    assert files[2] < files[6] and len(files[6]) == 3
 
 
 def test_a_store_reads_through_to_its_seed_and_never_writes_there(spark, tmp_path):
@@ -90,6 +93,22 @@ def test_staged_tables_lie_in_the_shared_folder(spark):
     assert workspace.shared_folder(spark).removeprefix("file:") in path
 
 
+def test_a_scratch_block_removes_only_what_was_staged_inside_and_not_kept(spark):
+    one = spark.range(1, numPartitions=1)
+    before = workspace.stage(one, "before")
+    with workspace.scratch(spark) as keep:
+        inside = workspace.stage(one, "inside")
+        kept = keep(inside, "kept")
+    assert [Files(spark).exists(table.inputFiles()[0]) for table in (before, inside, kept)] == [True, False, True]
+
+
+def test_a_file_that_the_scan_splits_is_not_shuffled_to_spread_it(spark, sample_dir):
+    lots = read_table(spark, sample_dir, LOTS)
+    assert workspace.spread(lots) is not lots
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        assert workspace.spread(lots) is lots
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -8,12 +8,14 @@ from pyspark.errors import StreamingQueryException
 
 from lotatlas.registry import all_queries
 from lotatlas.sources.store import Store
-from lotatlas.sources.tables import REJECTED_PAGES
+from lotatlas.sources.tables import REJECTED_PAGES, Table
+from lotatlas.streaming import runner
+from lotatlas.streaming.points import stream_map_points
 from lotatlas.streaming.upserts import BAD_DOCUMENTS, stream_lot_upserts
 from lotatlas.streaming.watches import stream_lot_presence, stream_price_cuts
 from tests import plain, rows
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, assert_same_rows, land, rows_of, sql_result, stopping
+from tests.support import assert_matches_sql, assert_same_rows, land, rows_of, sql_result, stopping, write_tables
 
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
 LANDED = ("catalog_feed", "catalog_responses", "detail_responses", "geocode_responses", "crawl_pages")
@@ -89,3 +91,35 @@ def test_a_late_sighting_joins_two_spells(spark, tmp_path):
     land(data, "catalog_feed", [])
     spells = stream_lot_presence(spark, data, store, files_per_batch=1).collect()
     assert [tuple(spell) for spell in spells] == [("a", rows.at(0), rows.at(336), 3, "BATAL")]
+
+
+def test_later_answers_set_move_and_clear_points(spark, tmp_path):
+    store, streamed = str(tmp_path / "store"), ("set", "moved", "cleared")
+    data = write_tables(
+        tmp_path / "data",
+        lots=[rows.lot(name) for name in (*streamed, "stored", "renamed")],
+        lot_details=[rows.detail(f"d-{name}", name, latitude=9.0, longitude=9.0) for name in ("stored", "renamed")],
+        detail_responses=[rows.detail_response(len(name), rows.document(name, name)) for name in streamed],
+        geocode_responses=[rows.geocode_response(1, "moved", (1, 1)), rows.geocode_response(2, "cleared", (2, 2))],
+    )
+
+    def latitudes():
+        return {row.lot_id: row.lat for row in stream_map_points(spark, data, store).collect()}
+
+    assert latitudes() == {"moved": 1, "cleared": 2, "stored": 9, "renamed": 9}
+    answers = [(3, "set", (3, 3)), (4, "moved", (4, 4)), (5, "cleared")]
+    land(data, "geocode_responses", [rows.geocode_response(*answer) for answer in answers])
+    land(data, "catalog_feed", [rows.sighting(1, "renamed", lot_id="another")])
+    assert latitudes() == {"set": 3, "moved": 4, "stored": 9}
+
+
+def test_a_small_batch_reads_a_small_part_of_a_long_history(spark, tmp_path, monkeypatch):
+    store, history = Store(spark, tmp_path), Table("history", ("id",), "id bigint")
+    store.start_empty(history)
+    store.upsert(history, spark.range(500_000).selectExpr("id * 7919 % 500000 AS id"))
+    found = runner.with_keys_of(store.read(history), spark.range(7, 10), "id")
+    assert sorted(row.id for row in found.collect()) == [7, 8, 9]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 100_000
+    monkeypatch.setattr(runner, "_FILTER_KEYS", 2)
+    assert runner.with_keys_of(store.read(history), spark.range(7, 10), "id").count() == 3
