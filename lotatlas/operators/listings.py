@@ -10,7 +10,7 @@ from lotatlas.algorithms.keyed import look_up
 from lotatlas.functions.columns import evaluated_once
 from lotatlas.functions.dates import site_date, site_time
 from lotatlas.functions.money import listed_price, without_currency
-from lotatlas.functions.text import canonical, or_null, trimmed
+from lotatlas.functions.text import canonical, or_empty, or_null, trimmed
 from lotatlas.operators.lots import newest_details
 from lotatlas.sources.pages import DEFAULT_LAYOUT, SiteLayout
 from lotatlas.sources.tables import LISTINGS
@@ -68,6 +68,26 @@ def attribute_rows(texts: DataFrame, layout: SiteLayout = DEFAULT_LAYOUT) -> Dat
     return pages.select("page_id", F.inline(_attributes(layout))).where("is_pair").drop("is_pair")
 
 
+def text_rows(texts: DataFrame) -> DataFrame:
+    """The title, the price texts and the table cells of `detail_page_texts`, trimmed, as one row each."""
+
+    def entry(part: str, index: Column, cell_index: Column, text: Column) -> Column:
+        place = (index + 1).alias("position"), (cell_index + 1).alias("cell")
+        return F.struct(F.lit(part).alias("part"), *place, text.alias("text"))
+
+    def row_entries(cells: Column, index: Column) -> Column:
+        return F.transform(cells, lambda text, cell_index: entry("cell", index, cell_index, trimmed(text)))
+
+    prices = F.array_remove(F.transform("price_texts", trimmed), "")
+    entries = F.concat(
+        F.array(entry("title", F.lit(0), F.lit(0), F.col("title"))),
+        F.transform(prices, lambda text, index: entry("price", index, F.lit(0), text)),
+        F.flatten(F.transform("table_rows", row_entries)),
+    )
+    pages = texts.select("page_id", or_empty(page_title()).alias("title"), "price_texts", "table_rows").distinct()
+    return pages.select("page_id", F.inline(entries))
+
+
 def _row_fault(row: Column) -> Column:
     """The number of a row's fault in `_ROW_FAULTS` and the row's position, or null."""
     is_deadline = row["field"].isin("collateral_deadline", "auction_deadline")

@@ -42,6 +42,11 @@ def listing_rejects(spark: SparkSession, data_dir: str, layout: SiteLayout = DEF
     return listings.rejected_pages(listings.page_listings(texts, layout))
 
 
+def extract_listing_texts(spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """The title, every price text and every table cell of all detail pages, before any cleaning or rejection."""
+    return listings.text_rows(_page_texts(spark, data_dir, layout))
+
+
 def extract_listing_attributes(spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
     """The label and value tables of all detail pages as rows, with money, dates and times cleaned."""
     return listings.attribute_rows(_page_texts(spark, data_dir, layout), layout)

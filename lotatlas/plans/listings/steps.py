@@ -24,10 +24,9 @@ def key_by_url(spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_
 
 
 def extract_fields(spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """What the selectors find on every loaded detail page: its title, and how many price texts and table rows."""
-    counts = (F.size(name).alias(name) for name in ("price_texts", "table_rows"))
-    pages = _texts(spark, data_dir, layout)
-    return pages.select("page_id", "url", listings.page_title().alias("title"), *counts).distinct()
+    """What the selectors find on every loaded detail page: its title, its price texts and its rows of cells."""
+    title = listings.page_title().alias("title")
+    return _texts(spark, data_dir, layout).select("page_id", "url", title, "price_texts", "table_rows").distinct()
 
 
 def pivot_attributes(spark: SparkSession, data_dir: str, layout: SiteLayout = DEFAULT_LAYOUT) -> DataFrame:

@@ -8,7 +8,7 @@ depends only on the tags, so it is worked out once per page template and remembe
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Sequence, Set
 from functools import lru_cache
 from html import entities, unescape
 from typing import NamedTuple
@@ -18,20 +18,37 @@ _RAW_TEXT = "|".join(rf"{name}(?=[\s/>]).*?(?:</{name}(?=[\s/>])[^>]*+>?|\Z)" fo
 _MARKUP = re.compile(
     rf"(<(?:(?i:{_RAW_TEXT})|/?[A-Za-z]{_REST_OF_TAG}|!--(?:-?>|.*?(?:-->|\Z))|[/!?][^>]*+>?))", re.DOTALL | re.ASCII
 )
+# The content of these elements is text, whatever it looks like.
+_PLAIN_CONTENT = re.compile(rf"(<(textarea|title)(?=[\s/>]){_REST_OF_TAG})(.*?)(?=</\2[\s/>]|\Z)", re.I | re.S | re.A)
 _TAG_NAME = re.compile(r"<(/?[A-Za-z][^\s/>]*)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&(#\w+;?|[A-Za-z0-9]++(?:;|(?!=)))")
 _STEP = re.compile(r"([A-Za-z][\w-]*)?((?:[.#][\w-]+|\[[\w-]+\])*)")
 
-# From the HTML standard: elements without content, and the open elements that a start tag ends,
-# looking outwards no further than the given boundaries.
+# From the HTML standard: elements without content, blocks, and the elements at which a search for an open one stops.
 _EMPTY = frozenset("area base br col embed hr img input link meta param script source style track wbr".split())
-_BLOCKS = "address article aside blockquote div dl footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre"
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = _HEADINGS.union(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form "
+    "header hgroup hr li listing main menu nav ol p pre search section summary table ul".split()
+)
+_ROW_GROUPS = frozenset("caption colgroup tbody tfoot thead".split())
+_TABLE_PARTS = _ROW_GROUPS | {"table", "td", "th", "tr"}
+_SCOPE = frozenset("caption object table td template th".split())
+_STRUCTURE = _BLOCKS | _TABLE_PARTS | _SCOPE | {"button", "select"}
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+_ITEM_SCOPE = _STRUCTURE - {"address", "div", "p"}
+_TABLE_SCOPE = frozenset({"table"})
+# The open elements that a start tag ends, in turn, each time looking outwards no further than the given boundaries.
 _ENDS = {
-    **dict.fromkeys(f"{_BLOCKS} section table ul".split(), ({"p"}, {"table", "button"})),
-    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table", "tr"})),
-    **dict.fromkeys(("tbody", "thead", "tfoot", "tr"), ({"tr"}, {"table"})),
-    "li": ({"li"}, {"table", "ul", "ol"}),
+    **dict.fromkeys(("dd", "dt"), [({"dd", "dt"}, _ITEM_SCOPE)]),
+    **dict.fromkeys(("td", "th"), [({"td", "th", "caption", "colgroup"}, _TABLE_SCOPE)]),
+    **dict.fromkeys(_ROW_GROUPS, [({"tr"}, _TABLE_SCOPE), (_ROW_GROUPS, _TABLE_SCOPE)]),
+    **dict.fromkeys(("rp", "rt"), [({"rp", "rt"}, _STRUCTURE | {"ruby"})]),
+    **{name: [({name}, _SCOPE)] for name in ("a", "button", "option")},
+    "li": [({"li"}, _ITEM_SCOPE)],
+    "optgroup": [({"option"}, _SCOPE), ({"optgroup"}, _SCOPE)],
+    "tr": [({"tr", "caption", "colgroup"}, _TABLE_SCOPE)],
 }
 
 
@@ -85,35 +102,55 @@ class _Open(NamedTuple):
     enclosing_matches: list[Element]
 
 
+def _endings(name: str) -> list[tuple[Set[str], Set[str]]]:
+    """What a start or end tag closes, in the form of `_ENDS`."""
+    if not name.startswith("/"):
+        return _ENDS.get(name, []) + [({"p"}, _SCOPE | {"button"})] * (name in _BLOCKS)
+    name = name[1:]
+    if name in _TABLE_PARTS:
+        return [({name}, _TABLE_SCOPE)]
+    if name in _STRUCTURE or name in _FORMATTING:
+        return [(_HEADINGS if name in _HEADINGS else {name}, _SCOPE | {"ol", "ul"} if name == "li" else _SCOPE)]
+    return [({name}, _STRUCTURE)]
+
+
 def _end_elements(stack: list[_Open], name: str) -> None:
-    """End the element, if any, that a tag of this name closes or implies the end of, and all inside it."""
-    ended, boundaries = ({name[1:]}, {"table"}) if name.startswith("/") else _ENDS.get(name, (set(), set()))
-    depth = len(stack) - 1
-    while ended & stack[depth].open_names and stack[depth].name not in ended | boundaries:
-        depth -= 1
-    if stack[depth].name in ended:
-        del stack[depth:]
+    """End the elements that a tag of this name closes or implies the end of, and all inside them."""
+    for ended, boundaries in _endings(name):
+        depth = len(stack) - 1
+        while ended & stack[depth].open_names and not (stack[depth].name in ended or stack[depth].name in boundaries):
+            depth -= 1
+        if stack[depth].name in ended:
+            del stack[depth:]
+    if name in _HEADINGS and stack[-1].name in _HEADINGS:
+        stack.pop()
 
 
 def _match(outlines: Sequence[str], selectors: Sequence[list[frozenset[str]]]) -> list[list[Element]]:
     """The matches of each selector in document order, on a page whose tags have these outlines."""
     found: list[list[Element]] = [[] for _ in selectors]
     stack = [_Open("", frozenset(), [0] * len(selectors), [], [])]
+
+    def begin(name: str, traits: set[str], piece: int) -> None:
+        parent, met, matches = stack[-1], list(stack[-1].steps_met), []
+        for index, steps in enumerate(selectors):
+            if steps[met[index]] <= traits and met[index] < len(steps) - 1:
+                met[index] += 1
+            elif steps[met[index]] <= traits:
+                matches.append(Element(piece))
+                found[index].append(matches[-1])
+        for outer in parent.enclosing_matches:
+            outer.inside += matches
+        if name not in _EMPTY:
+            stack.append(_Open(name, parent.open_names | {name}, met, matches, parent.enclosing_matches + matches))
+
     for number, outline in enumerate(outlines):
-        name, traits, piece = outline.partition(" ")[0], set(outline.split()), 2 * number + 1
+        name, piece = outline.partition(" ")[0], 2 * number + 1
         _end_elements(stack, name)
+        if name in ("td", "th") and stack[-1].name in _ROW_GROUPS | _TABLE_SCOPE:
+            begin("tr", {"tr"}, piece)
         if name and not name.startswith("/"):
-            parent, met, matches = stack[-1], list(stack[-1].steps_met), []
-            for index, steps in enumerate(selectors):
-                if steps[met[index]] <= traits and met[index] < len(steps) - 1:
-                    met[index] += 1
-                elif steps[met[index]] <= traits:
-                    matches.append(Element(piece))
-                    found[index].append(matches[-1])
-            for outer in parent.enclosing_matches:
-                outer.inside += matches
-            if name not in _EMPTY:
-                stack.append(_Open(name, parent.open_names | {name}, met, matches, parent.enclosing_matches + matches))
+            begin(name, set(outline.split()), piece)
         for element in stack[-1].enclosing_matches:
             element.texts.append(piece + 1)
         for element in stack[-1].matches:
@@ -128,7 +165,7 @@ def finder(selectors: Sequence[list[frozenset[str]]]) -> Callable[[str], tuple]:
     matches = lru_cache(maxsize=256)(lambda outlines: _match(outlines, selectors))
 
     def find(html: str) -> tuple:
-        pieces = _MARKUP.split(html)
+        pieces = _MARKUP.split(_PLAIN_CONTENT.sub(lambda plain: plain[1] + plain[3].replace("<", "&lt;"), html))
         return pieces, *matches(tuple(map(outline, pieces[1::2])))
 
     return find

@@ -36,7 +36,7 @@ def test_single_steps_show_what_the_job_reads(spark, awkward_dir):
     pages = plain.detail_pages(awkward_dir)
     found = [
         {"page_id": page["page_id"], "url": page["url"], "title": page["listing"]["title"]}
-        | {"price_texts": len(page["prices"]), "table_rows": len(page["cells"])}
+        | {"price_texts": page["prices"], "table_rows": page["cells"]}
         for page in pages
     ]
     prices = [
@@ -45,7 +45,10 @@ def test_single_steps_show_what_the_job_reads(spark, awkward_dir):
         for position, text in enumerate(page["prices"], start=1)
     ]
     accepted = [{"page_id": page["page_id"]} | page["listing"] for page in pages if not page["fault"]]
-    assert_same_rows(rows_of(steps.extract_fields(spark, awkward_dir)), found)
+    extracted = rows_of(steps.extract_fields(spark, awkward_dir))
+    for page in extracted:
+        page["table_rows"] = [[cell.strip() for cell in row] for row in page["table_rows"]]
+    assert_same_rows(extracted, found)
     assert_same_rows(rows_of(steps.clean_currency(spark, awkward_dir)), prices)
     assert_same_rows(rows_of(steps.pivot_attributes(spark, awkward_dir)), accepted)
 
@@ -93,3 +96,17 @@ def test_another_site_needs_only_another_layout(spark, tmp_path):
     assert [
         row["target"] for row in rows_of(queries.crawl_frontier(spark, data, layout=layout))
     ] == ["https://other.example/?item=8"]
+
+
+def test_the_texts_of_a_page(spark, tmp_path):
+    html = rows.detail_html("Ruko <b>A</b>", " <del>Rp 9</del> Rp&nbsp;1 ", [[" a  b ", ""], [], ["&amp;"]])
+    pages = [*[rows.crawl_page(1, "detail", "no id", html)] * 2, rows.crawl_page(2, "detail", "blank", "")]
+    texts = queries.extract_listing_texts(spark, write_tables(tmp_path, crawl_pages=pages))
+    assert sorted(map(tuple, texts.collect())) == [
+        (1, "cell", 1, 1, "a  b"),
+        (1, "cell", 1, 2, ""),
+        (1, "cell", 3, 1, "&"),
+        (1, "price", 1, 1, "Rp\N{NO-BREAK SPACE}1"),
+        (1, "title", 1, 1, "RukoA"),
+        (2, "title", 1, 1, ""),
+    ]

@@ -29,6 +29,14 @@ def texts(selector, html, own=False):
         (".a", "<div class=a>cut off <b", ["cut off "]),
         (".a .b", "<i class='a b'>1<i class=b>2</i></i><i class=b>3</i>", ["2"]),
         ("#x a[href]", "<div id=x><a>1</a><a HREF>2</a></div><a href=y>3</a>", ["2"]),
+        ("p", "<p>a<figure>b</figure>", ["a"]),
+        ("dt", "<dl><dt>a<dd>b<dt>c</dl>", ["a", "c"]),
+        (".a", "<TEXTAREA><b class=a>1</b></textarea><b class=a>2</b>", ["2"]),
+        (".a", "<div class=a><textarea></div>1</textarea>2</div>", ["&lt;/div>12"]),
+        ("h1", "<h1>a<h2>b</h2><h1>c</h3>d", ["a", "c"]),
+        ("a", "<a>1<a>2</a>3", ["1", "2"]),
+        ("div", "<span><div>1</span>2</div>3", ["12"]),
+        ("tr", "<table><caption>a<td>b<td>c<tbody><tr><td>d</table>", ["bc", "d"]),
     ],
 )
 def test_matches(selector, html, expected):
