@@ -7,7 +7,8 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from dataclasses import is_dataclass, replace
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,7 @@ from lotatlas.plans.details.replay import replay_weekly_detail_runs
 from lotatlas.plans.listings.queries import crawl_frontier, ingest_listings
 from lotatlas.plans.results import publish
 from lotatlas.plans.search.queries import load_map_dashboard, search_lots
-from lotatlas.plans.store.ingest import export_snapshot, ingest_full, upgrade_store
+from lotatlas.plans.store.ingest import export_snapshot, ingest_full, resumed, upgrade_store
 from lotatlas.plans.store.queries import store_stats
 from lotatlas.registry import all_queries
 from lotatlas.session import build_session
@@ -45,15 +46,19 @@ def _show_stats(spark: SparkSession, options: Options) -> None:
     _show(store_stats(spark, options.store).orderBy("metric", "position"), options)
 
 
+def _run_time(options: Options) -> datetime:
+    return options.run_at or options.now
+
+
 def _chosen_runs(spark: SparkSession, options: Options) -> DataFrame | None:
     if options.run_id is None:
         return None
     categories = options.categories or DEFAULT_CATEGORIES
-    return single_run(spark, options.run_id, options.run_at, categories, options.provinces, options.max_pages)
+    return single_run(spark, options.run_id, _run_time(options), categories, options.provinces, options.max_pages)
 
 
 def _detail_run(options: Options) -> DetailRun:
-    return DetailRun(options.run_at, options.budget, options.all, not options.no_geocode)
+    return DetailRun(_run_time(options), options.budget, options.all, not options.no_geocode)
 
 
 def provinces(spark: SparkSession, options: Options) -> None:
@@ -97,9 +102,11 @@ def export(spark: SparkSession, options: Options) -> None:
 
 
 def full(spark: SparkSession, options: Options) -> None:
-    """Run catalog, detail and export as one restartable job."""
-    runs = _chosen_runs(spark, options)
-    statistics = ingest_full(spark, options.data, options.store, options.output, _detail_run(options), runs)
+    """Run catalog, detail and export as one job. Repeating the command finishes a run that was stopped."""
+    runs, detail_run = _chosen_runs(spark, options), _detail_run(options)
+    if options.run_at is None:
+        detail_run = resumed(Store(spark, options.store), detail_run)
+    statistics = ingest_full(spark, options.data, options.store, options.output, detail_run, runs)
     _show(statistics.orderBy("metric", "label"), options)
 
 
@@ -128,11 +135,24 @@ def search(spark: SparkSession, options: Options) -> None:
     """Find located lots by title keywords, price and the seller's place. Without options, find all."""
     form = Search(options.keywords, options.min_price, options.max_price, options.province, options.city)
     _deliver(search_lots(spark, options.data, form, options.limit), options)
+    print(f"{search_lots(spark, options.data, form).count()} matches")
 
 
 def run(spark: SparkSession, options: Options) -> None:
     """Run any query, report or stream by its name."""
-    _deliver(all_queries()[options.name](spark, options.data, **dict(options.set)), options)
+    query = all_queries()[options.name]
+    defaults = {name: parameter.default for name, parameter in inspect.signature(query).parameters.items()}
+    arguments = {name: _like(defaults.get(name), value) for name, value in options.set}
+    _deliver(query(spark, options.data, **arguments), options)
+
+
+def _like(default: object, value: object) -> object:
+    """A JSON value in the type of a parameter's `default`. An object changes only the fields that it names."""
+    if is_dataclass(default):
+        return replace(default, **{name: _like(getattr(default, name), part) for name, part in value.items()})
+    if isinstance(default, datetime):
+        return _utc_time(value)
+    return date.fromisoformat(value) if isinstance(default, date) else value
 
 
 def _names(text: str) -> list[str]:
@@ -162,7 +182,7 @@ _ARGUMENTS = {
     "--store": {"required": True, "help": "the store's folder; a new one starts from the tables in --data"},
     "--output": {"help": "the folder to write the result to"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to print (default: 50)"},
-    "--run-at": {"type": _utc_time, "default": "now", "help": "the run's time in UTC; repeat it to resume that run"},
+    "--run-at": {"type": _utc_time, "help": "the run's time in UTC (default: now); no time is ever run twice"},
     "--run-id": {"type": int, "help": "merge only this run, with the options below (default: all of catalog_runs)"},
     "--categories": {"type": _names, "help": f"comma-separated (default: {','.join(DEFAULT_CATEGORIES)})"},
     "--provinces": {"type": _names, "default": (), "help": "comma-separated ids or parts of names (default: all)"},
@@ -212,7 +232,7 @@ def build_parser() -> argparse.ArgumentParser:
     for handler, arguments in _COMMANDS.items():
         name = handler.__name__.replace("_", "-")
         command = commands.add_parser(name, help=_summary(handler), description=_summary(handler))
-        command.set_defaults(handler=handler)
+        command.set_defaults(handler=handler, now=_utc_time("now"))
         for argument in (*arguments.split(), "--rows"):
             command.add_argument(argument, **_ARGUMENTS[argument])
     by_name, queries = commands.choices["run"], all_queries()

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotatlas.functions.columns import ColumnOrName, as_column
+from lotatlas.functions.columns import ColumnOrName, applied, as_column
 
 # Month names on the site. The Indonesian ones count only in this case, the English ones in any.
 INDONESIAN_MONTHS = (
@@ -20,6 +20,10 @@ ZONES = "WIB|WITA|WIT|UTC|GMT"
 _DAY = r"(?U)\A([0-9]{1,2})\s+([A-Za-z]+)\s+(?!0000)([0-9]{4})"
 _DATE = _DAY + r"\z"
 _TIME = _DAY + r"\s+jam\s+([0-9]{1,2}):([0-9]{1,2})\s+(?:" + ZONES + r")\z"
+_CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
+_API_TIME = rf"\A20[0-9]{{2}}-[0-9]{{2}}-[0-9]{{2}}(?:T{_CLOCK}:[0-5][0-9](?:Z|[+-]{_CLOCK})| {_CLOCK}:[0-5][0-9])\z"
+# Western Indonesian Time, which the API means where it names no zone.
+_LOCAL_OFFSET = "+07:00"
 
 
 def _month_number(name: Column) -> Column:
@@ -55,6 +59,21 @@ def leading_date(text: ColumnOrName) -> Column:
     return F.regexp_extract(text, r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", 0).try_cast("date")
 
 
+def utc_time(text: ColumnOrName) -> Column:
+    """The UTC time of an API text of this century, or null.
+
+    The API writes '2026-04-14T10:00:00+07:00' or with 'Z', and in local time '2026-04-14 10:00:00' or '14/04/2026'.
+    """
+
+    def convert(written: Column) -> Column:
+        zone = F.substring(written, 20, 6)
+        offset = F.when(zone == "", _LOCAL_OFFSET).when(zone == "Z", "+00:00").otherwise(zone)
+        local = F.substring(written, 1, 19).try_cast("timestamp_ntz")
+        return F.when(written.rlike(_API_TIME), local - offset.cast("interval hour to minute"))
+
+    return applied(convert, F.regexp_replace(text, r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z", "$3-$2-$1 00:00:00"))
+
+
 def wall_clock(moment: datetime) -> Column:
     """`moment` as a literal timestamp without a zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

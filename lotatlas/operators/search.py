@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotatlas.algorithms import ordered
-from lotatlas.algorithms.keyed import first_per_key, look_up
+from lotatlas.algorithms.keyed import first_per_key, look_up, shuffled
 from lotatlas.functions.assets import first_address
 from lotatlas.functions.geo import EARTH_RADIUS_M, distance_m, is_located, is_mappable
 from lotatlas.functions.money import rupiah_label
 from lotatlas.functions.text import contains_any, or_null
-from lotatlas.workspace import stage
+from lotatlas.workspace import shuffle_partitions, stage
 
 POINT_COLUMNS = ("lot_id", "title", "reserve_price", "status", "address", "lat", "lng")
 # The keywords that the map offers: land, house and shop-house.
@@ -25,6 +25,7 @@ KEYWORDS = ("tanah", "rumah", "ruko")
 _CHEAPEST_FIRST = ("reserve_price", "lot_id", "detail_id")
 _AREA = ["province", "city"]
 _SPELLED_OUT_KEYWORDS = 16
+_BROADCAST_SEARCH_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -145,14 +146,26 @@ def _has_keyword(longest_list: int) -> Column:
 
 
 def match_searches(offers: DataFrame, requests: DataFrame) -> DataFrame:
-    """`offers`, once with the `search_id` of each request that their title, price, province and city meet."""
+    """`offers`, once with the `search_id` of each request that their title, price, province and city meet.
+
+    Every offer is also under the area that stands for anywhere. The requests are therefore broadcast or, if they
+    are too many for that, repeated for each of the shares into which the offers are dealt.
+    """
     keywords = F.transform(F.array_compact("keywords"), lambda keyword: F.lower(keyword))
     forms = requests.fillna("", _AREA).withColumn("keywords", F.when(F.size(keywords) > 0, keywords))
-    longest_list = requests.agg(F.max(F.array_size("keywords"))).first()[0] or 0
+    sizes = F.max(F.array_size("keywords")), F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    longest_list, total_bytes = (size or 0 for size in requests.agg(*sizes).first())
     price = F.col("reserve_price")
     in_range = price.between(F.coalesce("min_price", price), F.coalesce("max_price", price))
     is_named = F.col("keywords").isNull() | _has_keyword(longest_list)
-    pairs = offers.withColumn("lowered", F.lower("title")).join(forms, _AREA)
+    lowered = offers.withColumn("lowered", F.lower("title"))
+    if total_bytes <= _BROADCAST_SEARCH_BYTES:
+        pairs = lowered.join(F.broadcast(forms), _AREA)
+    else:
+        shares = shuffle_partitions(offers.sparkSession)
+        repeated = forms.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+        dealt = lowered.withColumn("share", F.pmod(F.hash("lot_id"), F.lit(shares)))
+        pairs = dealt.join(shuffled(repeated), [*_AREA, "share"])
     return pairs.where(in_range & is_named).select("search_id", *offers.columns)
 
 
@@ -161,6 +174,13 @@ def _searchable_points(lots: DataFrame, details: DataFrame) -> DataFrame:
     return located.join(lots.select("lot_id", "title", "reserve_price", "status"), "lot_id")
 
 
+def match_counts(requests: DataFrame, lots: DataFrame, details: DataFrame) -> DataFrame:
+    """Per saved search, the number of `points` that it finds."""
+    matches = match_searches(_in_areas(_searchable_points(lots, details)), requests)
+    counts = matches.groupBy("search_id").agg(F.count("*").alias("points"))
+    return requests.select("search_id").join(counts, "search_id", "left").fillna(0, "points")
+
+
 def top_matches(requests: DataFrame, lots: DataFrame, details: DataFrame, limit: int) -> DataFrame:
     """The `limit` cheapest points of every saved search, with the number of `matches` before that cap."""
     points = stage(_searchable_points(lots, details), "points")

@@ -8,14 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotatlas.models import prices
 from lotatlas.operators import market
+from lotatlas.operators.analysis import typed_lots
 from lotatlas.operators.search import KEYWORDS
 from lotatlas.operators.sketches import price_quantiles
-from lotatlas.plans.results import report
+from lotatlas.plans.results import publish, report
 from lotatlas.sources.store import read_table, read_tables
 from lotatlas.sources.tables import LOT_DETAILS, LOTS
 from lotatlas.workspace import stage
 
 
+def lot_analysis_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write and return one typed row per lot, with real auction times, property type, area and position."""
+    return publish(typed_lots(*read_tables(spark, data_dir, LOTS, LOT_DETAILS)), output_dir, "lot_analysis")
+
+
 def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supply, value and sales for the whole market, each seller province and each seller city."""
     return market.supply_rollup(*read_tables(spark, data_dir, LOTS, LOT_DETAILS))

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotatlas.functions.geo import is_located
 from lotatlas.functions.text import or_empty
 from lotatlas.operators.quality import row_counts
+from lotatlas.operators.search import match_counts
 from lotatlas.plans.catalog.ingest import merge_runs
 from lotatlas.plans.details.ingest import END_OF_QUARTER, DetailRun, run_details
 from lotatlas.plans.results import log, tally_table
-from lotatlas.sources.snapshot import open_snapshot, write_snapshot
-from lotatlas.sources.store import Store
-from lotatlas.sources.tables import GEOCODE_LEDGER, LOT_DETAILS, LOTS
+from lotatlas.sources.snapshot import CATALOG_LOTS, open_snapshot, write_snapshot
+from lotatlas.sources.store import Store, read_table
+from lotatlas.sources.tables import GEOCODE_LEDGER, LOT_DETAILS, LOTS, SEARCH_REQUESTS
 from lotatlas.workspace import fresh_folder
 
 STORE_TABLES = (LOTS, LOT_DETAILS, GEOCODE_LEDGER)
+# The mark that holds the time of a full run from its commit until its export is done.
+_UNEXPORTED = "full/unexported"
 
 
 def export_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -24,10 +30,8 @@ def export_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     The ledger is never exported, and details only if there are any.
     """
-    source = Store(spark, data_dir)
-    source.start_empty(LOT_DETAILS)
     folder = output_dir or fresh_folder(spark, "snapshot")
-    written = write_snapshot(source.read(LOTS), source.read(LOT_DETAILS), folder)
+    written = write_snapshot(*open_snapshot(spark, data_dir), folder)
     log.info("Exported %s to %s", " and ".join(written), folder)
     lots, details = (
         rows.agg(
@@ -42,6 +46,21 @@ def export_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None =
     return lots.union(details)
 
 
+def publish_map_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish `catalog_lots.parquet` and `lot_details.parquet` for the map, and count each saved search in them."""
+    folder = output_dir or fresh_folder(spark, "map")
+    written = write_snapshot(*open_snapshot(spark, data_dir), folder, lots_as=CATALOG_LOTS)
+    log.info("Published %s in %s", " and ".join(written), folder)
+    return match_counts(read_table(spark, data_dir, SEARCH_REQUESTS), *open_snapshot(spark, folder))
+
+
+def resumed(store: Store, run: DetailRun) -> DetailRun:
+    """`run`, or if a full run of its kind stopped between its commit and its export, that one."""
+    stopped_at = store.mark(_UNEXPORTED)
+    stopped = stopped_at and replace(run, run_at=datetime.fromisoformat(stopped_at))
+    return stopped if stopped and store.mark(f"full/{stopped.name}") else run
+
+
 def ingest_full(
     spark: SparkSession,
     data_dir: str,
@@ -60,9 +79,11 @@ def ingest_full(
     if store.mark(job) is None:
         store.start_empty(*STORE_TABLES)
         merged = merge_runs(store, data_dir, catalog_runs)
+        store.note(_UNEXPORTED, run.run_at.isoformat())
         store.commit(job, {"catalog": merged, "details": run_details(store, data_dir, run)})
     folder = output_dir or f"{store.folder}/snapshot"
     write_snapshot(store.read(LOTS), store.read(LOT_DETAILS), folder)
+    store.commit(_UNEXPORTED, None)
 
     lots, details = open_snapshot(spark, folder)
     sizes = row_counts(lots=lots, lot_details=details, located=details.where(is_located()))

@@ -8,13 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotatlas.operators import quality
+from lotatlas.operators import quality, retries
 from lotatlas.plans.results import publish, report
 from lotatlas.sources import payloads, tables
-from lotatlas.sources.responses import bad_responses, ignored_keys
+from lotatlas.sources.responses import bad_responses, catalog_pages, detail_documents, ignored_keys, province_lists
 from lotatlas.sources.snapshot import open_snapshot
 from lotatlas.sources.store import Store, read_bodies, read_tables
 from lotatlas.sources.tables import LOT_DETAILS, LOTS
+from lotatlas.workspace import stage
 
 _ARCHIVES = {
     "province": (tables.PROVINCE_RESPONSES, payloads.PROVINCE_LIST),
@@ -68,6 +69,18 @@ def unknown_payload_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return _across_archives(spark, data_dir, ignored_keys)
 
 
+def fetch_retry_queue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Judge every unanswered request by the retry rule, and write those that the fetcher should send again."""
+    log = retries.request_log(
+        province_lists(read_bodies(spark, data_dir, tables.PROVINCE_RESPONSES)),
+        catalog_pages(read_bodies(spark, data_dir, tables.CATALOG_RESPONSES)),
+        detail_documents(read_bodies(spark, data_dir, tables.DETAIL_RESPONSES)),
+    )
+    unanswered = stage(retries.unanswered_requests(log), "verdicts")
+    publish(unanswered.where("verdict = 'retry'").sortWithinPartitions("retry_at"), output_dir, "retry_queue")
+    return unanswered.select("source", *unanswered.drop("source", "categories").columns)
+
+
 def fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of hours in which a source mostly failed, whose data must be fetched again."""
     source = Store(spark, data_dir)

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotatlas.sources.files import Files
 from lotatlas.sources.store import Store
-from lotatlas.sources.tables import LOT_DETAILS, LOTS
+from lotatlas.sources.tables import LOT_DETAILS, LOTS, Table
+
+# The lots under the name by which the map page asks for them.
+CATALOG_LOTS = replace(LOTS, name="catalog_lots")
 
 
 class Snapshot(NamedTuple):
@@ -17,27 +23,28 @@ class Snapshot(NamedTuple):
     details: DataFrame
 
 
-def write_snapshot(lots: DataFrame, details: DataFrame, folder: str) -> list[str]:
-    """Publish both tables in `folder` and return the names of those written; empty details are skipped.
+def write_snapshot(lots: DataFrame, details: DataFrame, folder: str, lots_as: Table = LOTS) -> list[str]:
+    """Publish both tables as `<name>.parquet` in `folder` and return the names written; empty details are skipped.
 
-    The files go to new subfolders and become visible together, so a reader sees either the earlier export
-    or this one, and never a mix. Each file is sorted by the columns that searches filter on, which takes no shuffle
-    and lets Parquet's statistics skip most of it.
+    They are written to a draft folder that is renamed last, so a reader never sees a part or a mix of exports. An
+    earlier export is kept beside the new one, and a folder that holds anything else is refused. Each file is sorted
+    by the columns that searches filter on, which takes no shuffle and lets Parquet's statistics skip most of it.
     """
-    target = Store(lots.sparkSession, folder)
-    target.replace(LOTS, lots.sortWithinPartitions("reserve_price"))
-    written = [LOTS.name]
-    if details.isEmpty():
-        target.clear(LOT_DETAILS)
-    else:
-        target.replace(LOT_DETAILS, details.sortWithinPartitions("seller_province", "seller_city"))
-        written.append(LOT_DETAILS.name)
-    target.commit("export", written)
-    return written
+    files, folder = Files(lots.sparkSession), str(folder).rstrip("/")
+    if files.names_in(folder) - {f"{table.name}.parquet" for table in (LOTS, CATALOG_LOTS, LOT_DETAILS)}:
+        raise FileExistsError(f"{folder} holds something other than an export.")
+    tables = {lots_as: lots.sortWithinPartitions("reserve_price")}
+    if not details.isEmpty():
+        tables[LOT_DETAILS] = details.sortWithinPartitions("seller_province", "seller_city")
+    draft = f"{folder}.draft-{uuid.uuid4().hex}"
+    for table, rows in tables.items():
+        rows.write.parquet(table.path_in(draft))
+    files.publish_folder(draft, folder)
+    return [table.name for table in tables]
 
 
 def open_snapshot(spark: SparkSession, folder: str) -> Snapshot:
-    """Read the last export in `folder` with the declared schemas. Skipped details read as empty."""
+    """Read an export, a store or a data folder with the declared schemas. Skipped details read as empty."""
     source = Store(spark, folder)
     source.start_empty(LOT_DETAILS)
-    return Snapshot(source.read(LOTS), source.read(LOT_DETAILS))
+    return Snapshot(source.read(CATALOG_LOTS if source.has(CATALOG_LOTS) else LOTS), source.read(LOT_DETAILS))

@@ -13,6 +13,7 @@ import pytest
 from lotatlas.algorithms.ordered import SLICE_ROWS_SETTING
 from lotatlas.duckdb_sql import statement
 from lotatlas.sources import tables
+from lotatlas.sources.files import Files
 from lotatlas.sources.store import Store
 
 TABLES = {table.name: table for table in vars(tables).values() if isinstance(table, tables.Table)}
@@ -128,15 +129,20 @@ class Stopped(Exception):
 
 @contextmanager
 def stopping(before_commit=None, after_commit=None):
-    """Stop the job inside just before or just after its commit with that number, counted from 1."""
-    commit, numbers = Store.commit, count(1)
+    """Stop the job inside just before or just after its commit or publication with that number, counted from 1."""
+    numbers = count(1)
 
-    def interrupted(store, *arguments):
-        number = next(numbers)
-        if number != before_commit:
-            commit(store, *arguments)
-        if number in (before_commit, after_commit):
-            raise Stopped
+    def interrupt(owner, name):
+        commit = getattr(owner, name)
 
-    with patch.object(Store, "commit", interrupted):
+        def interrupted(*arguments):
+            number = next(numbers)
+            if number != before_commit:
+                commit(*arguments)
+            if number in (before_commit, after_commit):
+                raise Stopped
+
+        return patch.object(owner, name, interrupted)
+
+    with interrupt(Store, "commit"), interrupt(Files, "publish_folder"):
         yield

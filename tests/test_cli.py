@@ -4,8 +4,10 @@ import pytest
 
 from lotatlas.cli import KEY_CONFLICT_STATUS, build_parser, main
 from lotatlas.registry import all_queries
+from lotatlas.sources.store import read_tables
+from lotatlas.sources.tables import GEOCODE_LEDGER, LOT_DETAILS
 from tests import rows
-from tests.support import write_tables
+from tests.support import Stopped, stopping, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -59,6 +61,20 @@ def test_from_landed_files_to_a_search(run, data, tmp_path, commands):
     found = run(f"search --data {snapshot} --keywords TANAH --min-price 0")
     assert "Jl. Satu" in found and "elsewhere" not in found
     assert "Jl. Satu" not in run(f"search --data {snapshot} --max-price 0")
+    assert "1 matches" in run(f"search --data {snapshot} --limit 0")
+
+
+def test_repeating_a_stopped_full_run_charges_nothing_again(run, spark, data, tmp_path):
+    command = f"full --data {data} --store {tmp_path / 'store'} --run-id 7 --provinces ondi --max-pages 1 --all"
+    with stopping(after_commit=1), pytest.raises(Stopped):
+        run(command)
+    run(command)
+    ledger, details = read_tables(spark, tmp_path / "store", GEOCODE_LEDGER, LOT_DETAILS)
+    assert (ledger.first().used, details.first().latitude) == (1, 1.0)
+
+
+def test_a_setting_may_stand_for_a_form(run, sample_dir):
+    assert "rumah" not in run(f'run filter_keywords --data {sample_dir} --set form={{"keywords":["nowhere"]}}').lower()
 
 
 def test_provinces_and_the_key_check(run, data, empty_dir):

@@ -13,7 +13,7 @@ from lotatlas.plans.details.ingest import END_OF_QUARTER, ingest_details, refres
 from lotatlas.plans.details.queries import detail_worklist_outcomes
 from lotatlas.plans.details.replay import replay_weekly_detail_runs
 from lotatlas.plans.geocoding.queries import backfill_coordinates
-from lotatlas.plans.store.ingest import export_snapshot, ingest_full, upgrade_store
+from lotatlas.plans.store.ingest import export_snapshot, ingest_full, publish_map_files, upgrade_store
 from lotatlas.sources.snapshot import open_snapshot
 from lotatlas.sources.store import Store
 from lotatlas.sources.tables import GEOCODE_LEDGER, LOT_DETAILS, LOTS
@@ -192,6 +192,19 @@ def test_an_export_replaces_the_earlier_one_whole_or_not_at_all(spark, awkward_d
     assert not Store(spark, snapshot).has(GEOCODE_LEDGER)
 
 
+def test_any_reader_opens_the_map_files_by_name(spark, awkward_dir, tmp_path):
+    folder = tmp_path / "map"
+    publish_map_files(spark, awkward_dir, str(folder))
+    assert_same_rows(stored_rows(folder, "catalog_lots"), stored_rows(awkward_dir, "lots"))
+    assert_same_rows(stored_rows(folder, "lot_details"), stored_rows(awkward_dir, "lot_details"))
+    data = write_tables(tmp_path / "data", lots=[rows.lot("a")])
+    publish_map_files(spark, data, str(folder))
+    assert [path.name for path in folder.iterdir()] == ["catalog_lots.parquet"]
+    assert stored_rows(folder, "catalog_lots") == stored_rows(data, "lots")
+    with pytest.raises(FileExistsError, match="something other than an export"):
+        publish_map_files(spark, awkward_dir, data)
+
+
 def test_an_old_store_gains_columns_and_tables(spark, tmp_path):
     land(tmp_path, "lot_details", [rows.detail("new", "a", latitude=1.0, longitude=2.0)])
     pq.write_table(pa.Table.from_pylist([rows.detail("old", "b")]), tmp_path / "lot_details.parquet" / "old.parquet")
