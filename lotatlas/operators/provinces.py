@@ -37,7 +37,7 @@ def resolve_provinces(runs: DataFrame, responses: DataFrame) -> DataFrame:
     An input resolves if exactly one name contains it, ignoring case. An exact match has no priority, so
     'Ondira' is ambiguous beside 'Kepulauan Ondira'; `candidates` then lists both.
     """
-    lists = province_lists(latest(responses.where(F.col("run_id").isNotNull()), ["run_id"], RECENCY))
+    lists = latest(province_lists(responses.where(F.col("run_id").isNotNull())), ["run_id"], RECENCY)
     listed = runs.select("run_id", "started_at", F.col("provinces").alias("inputs")).join(lists, "run_id", "left")
     inputs = listed.select("run_id", "started_at", "provinces", F.posexplode("inputs").alias("index", "input"))
 
