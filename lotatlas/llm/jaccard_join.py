@@ -124,7 +124,8 @@ class _Join:
         loaded = candidates = stage(candidates, "candidates")
         for end, other in (("src", "dst"), ("dst", "src")):
             sets = self.sets.select(F.col("node").alias(end), F.col("shingles").alias(f"{end}_set"))
-            loaded = salted_join(loaded, sets, end, other, counts=candidates.groupBy(end).count())
+            needed = attach(sets, candidates.select(end), "left_semi", end)
+            loaded = salted_join(loaded, needed, end, other, counts=candidates.groupBy(end).count())
         # Exploding a single value keeps the optimiser from repeating the intersection in the filter.
         overlap = F.explode(F.array(F.size(F.array_intersect("src_set", "dst_set")).cast("bigint")))
         common, union = F.col("common"), F.size("src_set") + F.size("dst_set") - F.col("common")

@@ -11,8 +11,9 @@ from lotatlas.workspace import shuffle_partitions
 ROWS_PER_SALT = 500
 # A key that is not among this many most frequent ones holds too small a share of the rows to need a salt.
 _SALTED_KEYS = 100_000
-# A table whose files hold at most this many bytes is broadcast, and then no key is hot.
-SMALL_TABLE_BYTES = 8 << 20
+# A table whose files hold at most this many bytes is broadcast, and then no key is hot. In memory it takes
+# about ten times as much.
+SMALL_TABLE_BYTES = 4 << 20
 
 
 def is_small(table: DataFrame) -> bool:
