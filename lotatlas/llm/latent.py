@@ -16,24 +16,29 @@ _OVERSAMPLING = 16
 # Partial sums travel in strips of this many terms, and are added up in two steps with this many groups between.
 _STRIP_TERMS = 256
 _SUM_GROUPS = 16
+# So many rows of a dense matrix are gathered at once, which keeps them in the processor's cache.
+_GATHERED_ROWS = 384
 
 
-def _add_grouped(
-    groups: np.ndarray, picks: np.ndarray, weights: np.ndarray, dense: np.ndarray, out: np.ndarray
-) -> None:
-    """Add `weights * dense[picks]` to the rows `groups` of `out`. The groups ascend.
+def _grouped_sums(groups: np.ndarray, count: int, picks: np.ndarray, weights: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """The sum of `weights * of[picks]` for each of `count` groups. The entries ascend by their `groups`.
 
     Groups of about one size are padded to a rectangle, so that one batched product sums them all.
     """
-    sizes = np.bincount(groups, minlength=len(out))
+    sums, sizes = np.zeros((count, of.shape[1]), np.float32), np.bincount(groups, minlength=count)
     firsts = np.cumsum(sizes) - sizes
-    widths = np.ceil(1.25 ** np.ceil(np.log(np.maximum(sizes, 1) + 0.01) / np.log(1.25))).astype(int) * (sizes > 0)
+    # Rounded up to four significant bits.
+    unit = 1 << np.maximum(np.frexp(sizes)[1] - 4, 0)
+    widths = -(-sizes // unit) * unit
     for width in np.unique(widths[widths > 0]).tolist():
         alike, places = np.flatnonzero(widths == width), np.arange(width)
-        for some in np.array_split(alike, min(len(alike), 1 + len(alike) * width // 1024)):
-            is_entry = places < sizes[some, None]
-            entries = firsts[some, None] + places * is_entry
-            out[some] += ((weights[entries] * is_entry)[:, None] @ dense.take(picks[entries], axis=0))[:, 0]
+        is_entry = places < sizes[alike, None]
+        entries = firsts[alike, None] + places * is_entry
+        factors, picked = (weights[entries] * is_entry)[:, None], picks[entries]
+        step = max(1, _GATHERED_ROWS // width)
+        for some in (slice(at, at + step) for at in range(0, len(alike), step)):
+            sums[alike[some]] = (factors[some] @ of.take(picked[some], axis=0))[:, 0]
+    return sums
 
 
 @dataclass(frozen=True)
@@ -60,16 +65,12 @@ class TfIdf:
 
     def times(self, dense: np.ndarray) -> np.ndarray:
         """This matrix times one with a row per term."""
-        product = np.zeros((self.count, dense.shape[1]), np.float32)
-        _add_grouped(self.rows, self.terms, self.values, dense, product)
-        return product
+        return _grouped_sums(self.rows, self.count, self.terms, self.values, dense)
 
     def gram_times(self, dense: np.ndarray) -> np.ndarray:
         """The transpose of this matrix, times this matrix, times one with a row per term."""
         order = np.sort(self.terms << 32 | np.arange(len(self.terms))) & 0xFFFFFFFF
-        product = np.zeros_like(dense)
-        _add_grouped(self.terms[order], self.rows[order], self.values[order], self.times(dense), product)
-        return product
+        return _grouped_sums(self.terms[order], len(dense), self.rows[order], self.values[order], self.times(dense))
 
     def embed(self, basis: np.ndarray) -> np.ndarray:
         """The rows in the latent space `basis`, with length 1 unless they are empty."""
