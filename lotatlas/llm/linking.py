@@ -20,7 +20,7 @@ from lotatlas.workspace import stage
 # A task compares at most about this many items of a key with as many others.
 TILE_ROWS = 1000
 # Following a broadcast table of parents takes no shuffle, so it is followed this far in one pass.
-_FREE_JUMPS = 4
+_FREE_JUMPS = 2
 
 
 def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
@@ -42,11 +42,11 @@ def components(edges: DataFrame) -> DataFrame:
     """(`node`, `component`) for every end of the staged `edges` (`src`, `dst`), named after an arbitrary member.
 
     Each pass merges every node into its neighbour of least random rank, so a chain takes a logarithmic number of
-    passes (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    passes. The ranks stay the same throughout, so a hub moves to its least neighbour and then takes in all others.
     """
     jumps: list[DataFrame] = []
+    src_rank, dst_rank = F.xxhash64("src"), F.xxhash64("dst")
     while not jumps or edges.count():
-        src_rank, dst_rank = (F.xxhash64(F.lit(len(jumps)), end) for end in ("src", "dst"))
         offers = edges.select(
             F.explode(F.array("src", "dst")).alias("node"),
             F.when(src_rank < dst_rank, F.col("src")).otherwise(F.col("dst")).alias("offer"),
