@@ -31,7 +31,7 @@ from lotatlas.workspace import scratch, stage
 _MAX_MATCHES = 16
 # Verifying one shingle of a candidate costs about this much of shuffling and counting one posting.
 _VERIFY_COST = 0.25
-_POSTINGS = "key long, node long, size long, unshared long, is_indexed boolean, prefix long, index_prefix long"
+_POSTINGS = "key long, node long, size long, unshared long, position long, extension long, is_indexed boolean"
 
 
 def choose_extension(partners: np.ndarray, shortest: int) -> int:
@@ -60,29 +60,31 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _prefix_postings(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each shared shingle of a document's prefix.
 
-    A set probes with its `prefix`. It is only looked for by sets at least as large, which must overlap it more, so
-    the shorter `index_prefix` is enough to be found by.
+    A set probes with all of them. It is only looked for by sets at least as large, which must overlap it more, so a
+    shorter part `is_indexed`. That part decides on the `extension`, which therefore never leads a set with enough
+    rare shingles into the frequent ones.
     """
     for shared in _whole_sets(batches):
         shared = shared.sort_by([(name, "ascending") for name in ("node", "count", "key")])
         holders, keys = shared["count"].to_numpy(), shared["key"].to_numpy()
         nodes, firsts, counts = np.unique(shared["node"].to_numpy(), return_index=True, return_counts=True)
         sizes = shared["size"].to_numpy()[firsts]
-        unshared, prefixes = sizes - counts, np.zeros((len(nodes), 2), np.int64)
+        unshared, lengths = sizes - counts, np.zeros((len(nodes), 3), np.int64)
         for row, size in enumerate(sizes.tolist()):
             partners = np.append(np.zeros(unshared[row]), holders[firsts[row] : firsts[row] + counts[row]] - 1)
             shortest = size - ceil(threshold * size) + 1, size - ceil(2 * threshold / (1 + threshold) * size) + 1
-            prefixes[row] = np.add(shortest, choose_extension(partners, shortest[0]))
-        row, nth = enumerate_groups(np.maximum(prefixes[:, 0] - unshared, 0))
+            lengths[row] = *shortest, choose_extension(partners, shortest[1])
+        probed, indexed, extension = lengths.T
+        row, nth = enumerate_groups(np.clip(probed + extension - unshared, 0, counts))
         yield pa.record_batch(
             {
                 "key": keys[firsts[row] + nth],
                 "node": nodes[row],
                 "size": sizes[row],
                 "unshared": unshared[row],
-                "is_indexed": unshared[row] + nth < prefixes[row, 1],
-                "prefix": prefixes[row, 0],
-                "index_prefix": prefixes[row, 1],
+                "position": unshared[row] + nth,
+                "extension": extension[row],
+                "is_indexed": unshared[row] + nth < (indexed + extension)[row],
             }
         )
 
@@ -145,22 +147,26 @@ class _Join:
         return self._verified(tried.selectExpr("node AS src", "explode(array_distinct(hubs)) AS dst"))
 
     def links_across(self, postings: DataFrame) -> DataFrame:
-        """All links between sets whose `postings` differ in `component`."""
+        """All links between sets whose `postings` differ in `component`.
 
-        def is_larger(probe: Column, held: Column) -> Column:
-            comes_later = F.struct(probe["size"], probe["node"]) > F.struct(held["size"], held["node"])
-            return comes_later & self._reaches(held["size"], probe["size"])
+        Two sets that must have n shingles in common have the first k of them before the last n - k of either set.
+        A pair takes k from the lesser of its extensions, and later matches are neither produced nor counted.
+        """
 
-        matches = linking.pairs_across(postings, F.col("is_indexed"), is_larger).selectExpr(
-            "probe.node AS src",
-            "held.node AS dst",
-            "probe.size + held.size AS sizes",
-            "greatest(probe.size - probe.prefix, held.size - held.index_prefix) AS unseen",
+        def is_match(probe: Column, held: Column) -> Column:
+            comes_later = F.struct(probe["size"], probe["node"]) > F.struct(held["size"], held["node"])
+            remaining = F.least(probe["size"] - probe["position"], held["size"] - held["position"])
+            most = F.least(remaining + F.least(probe["extension"], held["extension"]), held["size"])
+            return comes_later & self._reaches(most, probe["size"] + held["size"] - most)
+
+        above, below = self.threshold.as_integer_ratio()
+        largest_partner = F.expr(f"(size - position + extension) * {above + below} DIV {above} - size")
+        held_size = F.when(F.col("is_indexed"), F.col("size"))
+        matches = linking.pairs_across(postings, is_match, held_size, largest_partner).selectExpr(
+            "probe.node AS src", "held.node AS dst", "least(probe.extension, held.extension) + 1 AS required"
         )
-        # Any common shingle that is no match lies beyond whichever of the two prefixes ends first.
-        most = F.col("count") + F.col("unseen")
         pairs = matches.groupBy(*matches.columns).count()
-        return self._verified(pairs.where(self._reaches(most, F.col("sizes") - most)).select("src", "dst"))
+        return self._verified(pairs.where("count >= required").select("src", "dst"))
 
 
 def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> tuple[DataFrame, DataFrame]:

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from lotatlas.llm import linking, simhash
 from lotatlas.llm.corpus import attach, texts_of
 from lotatlas.llm.salting import salted_join
-from lotatlas.workspace import scratch, stage
+from lotatlas.workspace import scratch, spread, stage
 
 # Fingerprints that differ in more bits have their equal blocks by chance.
 MAX_DISTANCE = 8
-_CHUNK_WORDS = 32
+_CHUNK_WORDS = 16
 
 
 def words_of(line: Column) -> Column:
@@ -50,7 +50,7 @@ def _is_similar(one: Column, other: Column, min_similarity: float) -> Column:
 
 def _verified(pairs: DataFrame, lines: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
     """Those `pairs` (`src`, `dst`) of distinct `lines` that are similar."""
-    loaded = pairs = stage(pairs.distinct(), "line-pairs")
+    pairs = stage(pairs.distinct(), "line-pairs")
     if pairs.isEmpty():
         return pairs
     wanted = attach(lines, pairs.select("src").union(pairs.select("dst")).toDF("node").distinct(), "left_semi", "node")
@@ -58,6 +58,7 @@ def _verified(pairs: DataFrame, lines: DataFrame, texts: DataFrame, min_similari
     holders = attach(texts, stage(wanted, "wanted-lines"), "inner", extra_bytes=32 * F.size("wanted"))
     picked = holders.withColumn("lines", F.split("text", "\n")).select("lines", F.inline("wanted"))
     worded = stage(picked.select("node", words_of(F.get("lines", "line_no")).alias("words")), "line-words")
+    loaded = spread(pairs)
     for end, other in (("src", "dst"), ("dst", "src")):
         words = worded.toDF(end, f"{end}_words")
         loaded = salted_join(loaded, words, end, other, counts=pairs.groupBy(end).count())
@@ -80,9 +81,7 @@ def _similar_groups(lines: DataFrame, texts: DataFrame, masks: list[int], min_si
     probes = postings.withColumn("probe", F.struct("node", "fingerprint"))
     hubs = probes.groupBy("key").agg(F.min("probe").alias("held"))
     at_hubs = salted_join(probes, hubs, "key", "node", counts=crowded).where(is_close(F.col("probe"), F.col("held")))
-    return linking.connect(
-        postings, links(at_hubs), lambda placed: links(linking.pairs_across(placed, F.lit(True), is_close))
-    )
+    return linking.connect(postings, links(at_hubs), lambda placed: links(linking.pairs_across(placed, is_close)))
 
 
 def _later_occurrences(texts: DataFrame, masks: list[int], min_similarity: float) -> DataFrame:

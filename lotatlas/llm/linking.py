@@ -62,30 +62,37 @@ def components(edges: DataFrame) -> DataFrame:
     return stage(names, "components")
 
 
-def pairs_across(postings: DataFrame, is_indexed: Column, may_link: Callable[[Column, Column], Column]) -> DataFrame:
+def pairs_across(
+    postings: DataFrame, may_link: Callable[[Column, Column], Column], demand: Column | int = 0, offer: Column | int = 0
+) -> DataFrame:
     """Structs `probe` and `held` of all two `postings` that share a `key`, differ in `component` and `may_link`.
 
-    Only postings that are `is_indexed` can be `held`. Those of a key's largest component never meet each other,
-    and the others meet in tiles of bounded size.
+    Only postings with a `demand` can be held, and only those whose `offer` reaches the least demand of their key
+    probe at all. Those of a key's largest component never meet each other, and the others meet in bounded tiles.
     """
-    fields, postings = postings.columns, postings.withColumn("_indexed", is_indexed)
-    parts = postings.groupBy("key", "component").agg(F.count("*").alias("n"), F.count_if("_indexed").alias("held"))
+    fields, postings = postings.columns, postings.withColumns({"demand": F.lit(demand), "offer": F.lit(offer)})
+    parts = postings.groupBy("key", "component").agg(
+        F.count("*").alias("n"), F.count("demand").alias("held"), F.min("demand").alias("demand")
+    )
     keys = parts.groupBy("key").agg(
-        F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("count"), F.sum("held").alias("held")
+        F.max(F.struct("n", "component")).alias("largest"),
+        F.sum("n").alias("count"),
+        F.sum("held").alias("held"),
+        F.min("demand").alias("least_demand"),
     )
     keys = stage(keys.where("largest.n < count AND held > 0"), "contested-keys")
-    keys = keys.select("key", "count", "held", F.col("largest.component").alias("largest"))
+    keys = keys.withColumn("largest", F.col("largest.component"))
     contested = stage(salted_join(postings, keys, "key", "node", counts=keys), "contested")
 
     in_largest = F.col("component") == F.col("largest")
     rows, columns = (F.ceil(F.col(count) / TILE_ROWS) for count in ("count", "held"))
-    probes = contested.select(
+    probes = contested.where("offer >= least_demand").select(
         *fields,
         F.pmod(F.xxhash64("node"), rows).alias("row"),
         F.explode(F.sequence(F.lit(0), columns - 1)).alias("column"),
         F.explode(F.array_distinct(F.array(F.lit(False), ~in_largest))).alias("meets_largest"),
     )
-    held = contested.where("_indexed").select(
+    held = contested.where("demand IS NOT NULL").select(
         *(F.col(name).alias(f"held_{name}") for name in fields),
         "key",
         F.explode(F.sequence(F.lit(0), rows - 1)).alias("row"),

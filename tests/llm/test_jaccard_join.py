@@ -94,6 +94,23 @@ def test_a_large_family_is_not_compared_pair_by_pair(spark, monkeypatch):
     assert sum(verified) < 10 * len(family)
 
 
+def test_near_misses_around_a_family_make_no_matches(spark, monkeypatch):
+    matches, pairs_across = [], linking.pairs_across
+
+    def counting(*arguments):
+        found = pairs_across(*arguments)
+        matches.append(found.count())
+        return found
+
+    monkeypatch.setattr(linking, "pairs_across", counting)
+    base = words("family", 150)
+    # With 21 of 146 shingles of its own, a text has 125 in common with any other, and a link takes 126.
+    texts = {seed: " ".join(base[:-own] + words(seed, own)) for seed, own in enumerate([1] * 100 + [21] * 100)}
+    found = per_document(jaccard_join.similar_groups(documents(spark, texts)))
+    assert [found[seed]["component_id"] for seed in texts] == [0] * 100 + list(range(100, 200))
+    assert matches[0] < len(texts)
+
+
 def test_components_of_a_long_chain(spark):
     chain = random.Random(0).sample(range(10**6), 200)
     edges = spark.createDataFrame(pa.table({"src": [*chain[:-1], -1], "dst": [*chain[1:], -2]}))
