@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lotatlas.llm import linking
 from lotatlas.llm.corpus import attach, texts_of, without
-from lotatlas.llm.salting import salted_join
+from lotatlas.llm.salting import salted_join, salted_shuffle_join
 from lotatlas.llm.shingles import shingle_census, shingle_table
 from lotatlas.llm.words import enumerate_groups
 from lotatlas.workspace import scratch, stage
@@ -117,7 +117,7 @@ class _Join:
     def _postings(self) -> DataFrame:
         tokens = self.sets.select("node", "size", F.explode("shingles").alias("key"))
         shared = stage(tokens.groupBy("key").count().where("count > 1"), "shingle-counts")
-        counted = salted_join(tokens, shared, "key", "node", counts=shared)
+        counted = salted_shuffle_join(tokens, shared, "key", "node", counts=shared)
         by_set = counted.repartition("node").sortWithinPartitions("node")
         return by_set.mapInArrow(partial(_prefix_postings, self.threshold), _POSTINGS)
 
@@ -142,7 +142,7 @@ class _Join:
         holders = self.postings.select("key", "node", "unshared")
         hubs = holders.groupBy("key").agg(F.min(F.struct("unshared", "node")).alias("hub"), F.count("*").alias("count"))
         hubs = stage(hubs.where("count > 1"), "hubs")
-        met = salted_join(holders, hubs, "key", "node", counts=hubs).where("node <> hub.node").groupBy("node")
+        met = salted_shuffle_join(holders, hubs, "key", "node", counts=hubs).where("node <> hub.node").groupBy("node")
         tried = met.agg(F.array(F.min("hub")["node"], F.mode("hub.node", deterministic=True)).alias("hubs"))
         return self._verified(tried.selectExpr("node AS src", "explode(array_distinct(hubs)) AS dst"))
 

@@ -26,11 +26,21 @@ def salted_join(
 ) -> DataFrame:
     """Join `rows`, in which a `key` may be hot, to a `table` with one row per key that derives from staged ones.
 
-    Unless the table `is_small`, the rows of a hot key are dealt out by their `spread_by` column, and its row of
-    `table` is repeated for each share. `counts` (`key`, `count`) gives the rows per key, if they are known already.
+    The table is broadcast if it `is_small`. Otherwise this is `salted_shuffle_join`.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), key, how)
+    return salted_shuffle_join(rows, table, key, spread_by, how, counts)
+
+
+def salted_shuffle_join(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
+    """`salted_join` for a table with many rows per document, which only a tiny corpus could broadcast.
+
+    The rows of a hot key are dealt out by their `spread_by` column, and its row of `table` is repeated for each
+    share. `counts` (`key`, `count`) gives the rows per key, if they are known already.
+    """
     counts = rows.groupBy(key).count() if counts is None else counts
     salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(shuffle_partitions(rows.sparkSession)))
     hottest = counts.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"), key).limit(_SALTED_KEYS)
