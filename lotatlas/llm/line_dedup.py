@@ -25,10 +25,16 @@ def words_of(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}]+"), 0)
 
 
+def word_hashes(line: Column) -> Column:
+    """The hashes of `words_of`. The pattern matches only at punctuation, which costs less than a match per word."""
+    spaced = F.regexp_replace(F.lower(line), r"[^\p{L} \p{M}] ?", " ")
+    return F.array_remove(F.transform(F.split(spaced, " "), lambda word: F.xxhash64(word)), F.xxhash64(F.lit("")))
+
+
 def line_fingerprints(texts: DataFrame) -> DataFrame:
     """(`doc_id`, `line_no`, `node`, `fingerprint`) for each line with words. `node` is a hash of its normal form."""
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    worded = lines.select("doc_id", "line_no", words_of(F.col("line")).alias("words"))
+    worded = lines.select("doc_id", "line_no", word_hashes(F.col("line")).alias("words"))
     keyed = worded.withColumns({"node": F.xxhash64("words"), "words": F.array_distinct("words")})
     return simhash.fingerprints(keyed, "words")
 

@@ -17,17 +17,17 @@ _MAX_FEATURES = 0x3FFF
 def fingerprints(rows: DataFrame, features: str) -> DataFrame:
     """Distinct `rows` with a `fingerprint` in place of their array of distinct `features`, unless that is empty.
 
-    A set too large for the counters is represented by its features of least hash, on which similar sets agree.
+    Features are 64-bit hashes. A set too large for the counters is represented by those that a second hash puts
+    first, on which similar sets agree.
     """
     by_hash = F.sort_array(F.transform(features, lambda value: F.struct(F.hash(value), value.alias("value"))))
     sketched = F.when(F.size(features) > _MAX_FEATURES, F.slice(by_hash["value"], 1, _MAX_FEATURES))
     others = rows.drop(features).columns
     # A plain column is exploded in compiled code, and an outer explosion has no filter that would compute it twice.
     bounded = rows.withColumn(features, sketched.otherwise(F.col(features)))
-    exploded = bounded.select(*others, F.explode_outer(features).alias("feature"))
+    exploded = bounded.select(*others, F.explode_outer(features).alias("bits"))
     lanes = (F.sum(F.shiftrightunsigned("bits", shift).bitwiseAND(_LANES)).alias(f"at{shift}") for shift in range(16))
-    hashed = exploded.withColumn("bits", F.xxhash64("feature")).groupBy(*others)
-    sums = hashed.agg(F.count("feature").alias("n"), *lanes).where("n > 0")
+    sums = exploded.groupBy(*others).agg(F.count("bits").alias("n"), *lanes).where("n > 0")
     # Adding this to a lane carries into its spare bit exactly if more than half of the features have the bit set.
     bias = F.expr(f"({_MAX_FEATURES} - n DIV 2) * {_LANES}L")
     votes = (F.shiftleft(F.shiftright(F.col(f"at{shift}") + bias, 14).bitwiseAND(_LANES), shift) for shift in range(16))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotatlas.llm import simhash
-from lotatlas.llm.line_dedup import remove_repeated_lines
+from lotatlas.llm.line_dedup import remove_repeated_lines, word_hashes, words_of
 from tests.llm.corpora import documents, least_reachable, per_document, prose, words
 
 
@@ -40,6 +40,14 @@ def test_fingerprints_within_the_distance_share_a_key(blocks, equal_blocks):
         assert any(difference & mask == 0 for mask in masks)
 
 
+def test_word_hashes_are_those_of_the_normal_form(spark):
+    dice = random.Random(0)
+    # The jumbled lines are made up for the test.
+    lines = ["".join(dice.choices("aBİß中𝐀\u0301   \t\r\u00a0.,7😀", k=length % 12)) for length in range(3000)]
+    plain = F.transform(words_of(F.col("line")), lambda word: F.xxhash64(word))
+    assert spark.createDataFrame(pa.table({"line": lines})).where(word_hashes(F.col("line")) == plain).count() == 3000
+
+
 def test_one_occurrence_of_each_group_stays(spark, salted):
     dice, lines = random.Random(0), []
     for family in range(4):
