@@ -1,8 +1,9 @@
 """Removing repeated and nearly repeated lines from a corpus. DataFrame operations only.
 
-Each distinct line gets a SimHash of its words. Lines that are equal in pigeonhole blocks of it and close in Hamming
-distance are verified by edit distance, and of each connected group only the first occurrence stays. Hashes travel
-in place of the lines; a line's text is fetched again only if it must be verified.
+Two distinct lines are compared if the SimHashes of their words are equal in pigeonhole blocks, or if they share a
+sampled character n-gram at about the same place. The blocks find lines with nearly the same words, and the n-grams
+those with many typos or changed words, which a SimHash cannot tell from unrelated lines. Edit distance alone decides,
+and of each connected group only the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -15,9 +16,13 @@ from lotatlas.llm.corpus import attach, texts_of
 from lotatlas.llm.salting import salted_join
 from lotatlas.workspace import scratch, spread, stage
 
-# Fingerprints that differ in more bits have their equal blocks by chance.
-MAX_DISTANCE = 8
+# About this many n-grams of each size are sampled from a line. Even of the longest, a tenth outlast scattered edits.
+_SAMPLED_GRAMS = 32
+# A line that allows more edits has a longer stretch that they spare, so its n-grams grow at these numbers of edits.
+_GRAM_STEPS = (3, 6, 10, 18, 36)
 _CHUNK_WORDS = 16
+# Up to this length, the bounded edit distance costs less than editing chunk by chunk.
+_SHORT_LINE = 1000
 
 
 def words_of(line: Column) -> Column:
@@ -39,52 +44,103 @@ def line_fingerprints(texts: DataFrame) -> DataFrame:
     return simhash.fingerprints(keyed, "words")
 
 
+def _allowed_edits(length: Column, min_similarity: float) -> Column:
+    """The greatest edit distance of two similar lines, the longer of which has this `length`."""
+    return F.floor(length * (1 - min_similarity) + 1e-9).cast("int")
+
+
 def _is_similar(one: Column, other: Column, min_similarity: float) -> Column:
-    """Whether the edit distance of two arrays of words, joined by spaces, is small enough for the longer of them."""
-    texts = [F.array_join(words, " ") for words in (one, other)]
-    allowed = F.floor(F.greatest(*map(F.length, texts)) * (1 - min_similarity) + 1e-9).cast("int")
+    """Whether the edit distance of two lines in normal form is small enough for the longer of them."""
+    length = F.greatest(F.length(one), F.length(other))
+    allowed = _allowed_edits(length, min_similarity)
 
-    def add_chunk(edits: Column, first: Column) -> Column:
-        left, right = (F.array_join(F.slice(words, first, _CHUNK_WORDS), " ") for words in (one, other))
-        return edits + F.when(left == right, 0).otherwise(F.levenshtein(left, right) + 1)
+    def chunk_edits(left: Column, right: Column) -> Column:
+        return F.when(left == right, 0).otherwise(F.levenshtein(F.ifnull(left, F.lit("")), F.ifnull(right, F.lit(""))))
 
     # Editing chunk by chunk takes linear time and can only overstate the distance, so it settles most long lines.
-    firsts = F.sequence(F.lit(1), F.greatest(F.size(one), F.size(other)), F.lit(_CHUNK_WORDS))
-    at_most = F.aggregate(firsts, F.lit(0), add_chunk)
-    return (at_most <= allowed) | (F.call_function("levenshtein", *texts, allowed) >= 0)
+    chunks = (F.regexp_extract_all(line, F.lit(f"(?:[^ ]+ ?){{1,{_CHUNK_WORDS}}}"), 0) for line in (one, other))
+    at_most = F.aggregate(F.zip_with(*chunks, chunk_edits), F.lit(0), lambda edits, more: edits + more)
+    is_settled = (length > _SHORT_LINE) & (at_most <= allowed)
+    return is_settled | (F.call_function("levenshtein", one, other, allowed) >= 0)
+
+
+def _normal_forms(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """(`node`, `line`) with the words of each of the distinct `lines`, joined by spaces."""
+    wanted = lines.groupBy("first.doc_id").agg(F.collect_list(F.struct("node", "first.line_no")).alias("wanted"))
+    holders = attach(texts, stage(wanted, "wanted-lines"), "inner", extra_bytes=32 * F.size("wanted"))
+    picked = holders.select(F.split("text", "\n").alias("lines"), "wanted").select(
+        F.inline(F.transform("wanted", lambda each: each.withField("line", F.get("lines", each.line_no))))
+    )
+    return picked.select("node", F.array_join(words_of(F.col("line")), " ").alias("line"))
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
-    """Those `pairs` (`src`, `dst`) of distinct `lines` that are similar."""
+def _gram_keys(forms: DataFrame, min_similarity: float) -> DataFrame:
+    """(`key`, `node`, `at`, `length`) for the character n-grams of least hash, on which similar lines agree.
+
+    The longer line of a pair sets the size of the n-grams, so a line also takes the sizes of its longer partners.
+    """
+
+    def step_of(length: Column) -> Column:
+        return sum((_allowed_edits(length, min_similarity) >= edits).cast("int") for edits in _GRAM_STEPS)
+
+    # Repeated words bring few new n-grams, so they do not thin out the sample.
+    distinct_length = F.length(F.array_join(F.array_distinct(F.split("line", " ")), " "))
+    # Characters of fixed width can be cut anywhere without reading the line from its start.
+    characters = F.encode(F.concat(F.lit(" "), "line", F.lit(" ")), "UTF-32")
+    measured = forms.select(
+        "node",
+        F.length("line").alias("length"),
+        characters.alias("characters"),
+        ((_SAMPLED_GRAMS / distinct_length - 0.5) * 2.0**64).alias("max_key"),
+    )
+    steps = F.sequence(step_of(F.col("length")), step_of(F.col("length") / min_similarity))
+    # An n-gram spans from half to twice the mean distance between edits.
+    size = (F.floor((0.5 + 0.3 * F.col("step")) / (1 - min_similarity)) + 1).cast("int")
+    sized = measured.withColumn("step", F.explode(steps)).withColumn("size", size)
+    last = F.greatest(F.expr("length(characters) DIV 4 - size").cast("int"), F.lit(0))
+    # A column that the explosion does not read would be computed anew for every position.
+    placed = sized.withColumn("at", F.explode(F.when(F.col("max_key").isNotNull(), F.sequence(F.lit(0), last))))
+    grams = placed.withColumn("key", F.xxhash64(F.expr("substring(characters, 4 * at + 1, 4 * size)")))
+    return grams.where("key <= max_key").select("key", "node", "at", "length")
+
+
+def _verified(pairs: DataFrame, forms: DataFrame, min_similarity: float) -> DataFrame:
+    """Those `pairs` (`src`, `dst`) whose normal `forms` are similar."""
     pairs = stage(pairs.distinct(), "line-pairs")
     if pairs.isEmpty():
         return pairs
-    wanted = attach(lines, pairs.select("src").union(pairs.select("dst")).toDF("node").distinct(), "left_semi", "node")
-    wanted = wanted.groupBy("first.doc_id").agg(F.collect_list(F.struct("node", "first.line_no")).alias("wanted"))
-    holders = attach(texts, stage(wanted, "wanted-lines"), "inner", extra_bytes=32 * F.size("wanted"))
-    picked = holders.withColumn("lines", F.split("text", "\n")).select("lines", F.inline("wanted"))
-    worded = stage(picked.select("node", words_of(F.get("lines", "line_no")).alias("words")), "line-words")
+    ends = pairs.select("src").union(pairs.select("dst")).toDF("node").distinct()
+    wanted = stage(attach(forms, ends, "left_semi", "node"), "compared-lines")
     loaded = spread(pairs)
     for end, other in (("src", "dst"), ("dst", "src")):
-        words = worded.toDF(end, f"{end}_words")
-        loaded = salted_join(loaded, words, end, other, counts=pairs.groupBy(end).count())
-    return loaded.where(_is_similar(F.col("src_words"), F.col("dst_words"), min_similarity)).select("src", "dst")
+        loaded = salted_join(loaded, wanted.toDF(end, f"{end}_line"), end, other, counts=pairs.groupBy(end).count())
+    return loaded.where(_is_similar(F.col("src_line"), F.col("dst_line"), min_similarity)).select("src", "dst")
 
 
 def _similar_groups(lines: DataFrame, texts: DataFrame, masks: list[int], min_similarity: float) -> DataFrame:
     """(`node`, `component`) for the distinct `lines` that link with another."""
+    forms = stage(_normal_forms(lines, texts), "normal-lines")
     masked = lines.select("node", "fingerprint", F.explode(F.lit(masks)).alias("mask"))
-    keyed = masked.selectExpr("fingerprint & mask AS key", "node", "fingerprint")
-    crowded = stage(keyed.groupBy("key").count().where("count > 1"), "crowded-blocks")
-    postings = stage(salted_join(keyed, crowded, "key", "node", "left_semi", crowded), "block-postings")
+    # A block has no place in its line, so all lines that share it are close.
+    keyed = masked.selectExpr("fingerprint & mask AS key", "node", "0 AS at", "0 AS length")
+    if min_similarity < 1:
+        keyed = keyed.union(_gram_keys(forms, min_similarity))
+    crowded = stage(keyed.groupBy("key").count().where("count > 1"), "crowded-keys")
+    shared = salted_join(keyed, crowded, "key", "node", "left_semi", crowded).groupBy("key", "node", "length")
+    # A line that repeats an n-gram lists it once, with the span of its places.
+    postings = stage(shared.agg(F.min("at").alias("first_at"), F.max("at").alias("last_at")), "line-postings")
 
     def is_close(probe: Column, held: Column) -> Column:
-        return (probe.node > held.node) & (simhash.distance(probe.fingerprint, held.fingerprint) <= MAX_DISTANCE)
+        """Whether the allowed edits can make up for the different lengths before and after the shared key."""
+        shift = F.greatest(probe.first_at - held.last_at, F.least(probe.last_at - held.first_at, F.lit(0)))
+        at_least = F.abs(shift) + F.abs(probe.length - held.length - shift)
+        allowed = _allowed_edits(F.greatest(probe.length, held.length), min_similarity)
+        return (probe.node > held.node) & (at_least <= allowed)
 
     def links(met: DataFrame) -> DataFrame:
-        return _verified(met.selectExpr("probe.node AS src", "held.node AS dst"), lines, texts, min_similarity)
+        return _verified(met.selectExpr("probe.node AS src", "held.node AS dst"), forms, min_similarity)
 
-    probes = postings.withColumn("probe", F.struct("node", "fingerprint"))
+    probes = postings.withColumn("probe", F.struct("node", "first_at", "last_at", "length"))
     hubs = probes.groupBy("key").agg(F.min("probe").alias("held"))
     at_hubs = salted_join(probes, hubs, "key", "node", counts=crowded).where(is_close(F.col("probe"), F.col("held")))
     return linking.connect(postings, links(at_hubs), lambda placed: links(linking.pairs_across(placed, is_close)))
@@ -112,15 +168,18 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Per document: the `text` that is left, its former `n_lines`, and the `removed_lines`, numbered from 0.
 
-    Lines end at line feeds and are compared in the normal form of `words_of`. Two of them link if their
-    fingerprints have `equal_blocks` of `blocks` in common and differ in at most MAX_DISTANCE bits, and if
-    1 - edit distance / longer length is at least `min_similarity`. The equal blocks should have more bits than it
-    takes to number the distinct lines: the default's 32 suit a few billion, and 4 of 6 blocks a few trillion.
+    Lines end at line feeds and are compared in the normal form of `words_of`. Two of them link if
+    1 - edit distance / longer length is at least `min_similarity`. They are compared if their fingerprints have
+    `equal_blocks` of `blocks` in common or if they share a sampled n-gram, so a pair can be missed, chiefly one whose
+    edits are many and evenly spread. The equal blocks should have more bits than it takes to number the distinct
+    lines: the default's 32 suit a few billion, and 4 of 6 blocks a few trillion.
 
     Of each connected group, the occurrence with the least (`doc_id`, line number) stays, so repeats within a
     document go too. Lines without letters always stay. A null or empty text is one empty line. Odd rows are treated
     as `lotatlas.llm` describes.
     """
+    if not 0 < min_similarity <= 1:
+        raise ValueError("The least similarity must be above 0 and at most 1.")
     texts, masks = texts_of(docs), simhash.pigeonhole_masks(blocks, equal_blocks)
     with scratch(docs.sparkSession) as keep:
         later = _later_occurrences(texts, masks, min_similarity).groupBy("doc_id")

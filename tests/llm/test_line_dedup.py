@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotatlas.llm import simhash
-from lotatlas.llm.line_dedup import remove_repeated_lines, word_hashes, words_of
+from lotatlas.llm.line_dedup import line_fingerprints, remove_repeated_lines, word_hashes, words_of
 from tests.llm.corpora import documents, least_reachable, per_document, prose, words
 
 
@@ -22,6 +23,58 @@ def edit_distance(one, other):
     return row[-1]
 
 
+def is_similar(one, other):
+    allowed = 15 * max(len(one), len(other)) // 100
+    return abs(len(one) - len(other)) <= allowed and edit_distance(one, other) <= allowed
+
+
+def with_typos(line, dice, count):
+    characters = list(line)
+    for at in dice.sample(range(len(line)), count):
+        letter = dice.choice(string.ascii_lowercase)
+        characters[at] = dice.choice(["", letter, letter + line[at]])
+    return " ".join("".join(characters).split())
+
+
+def with_changed_word(line, dice):
+    own, word = line.split(), prose(f"new {dice.random()}", 1)
+    at = dice.randrange(len(own))
+    own[at : at + 1] = dice.choice([[], [word], [word, own[at]]])
+    return " ".join(own)
+
+
+def with_most_changed_words(line, dice):
+    changed = line
+    while is_similar(line, further := with_changed_word(changed, dice)):
+        changed = further
+    return changed
+
+
+# The corrupted lines are made up for the test.
+CHANGES = {
+    "one typo": lambda line, dice: with_typos(line, dice, 1),
+    "one word": with_changed_word,
+    "most typos": lambda line, dice: with_typos(line, dice, 15 * len(line) // 100),
+    "most words": with_most_changed_words,
+}
+
+
+def recalls(spark, lengths, pairs):
+    """Per kind of change and number of words, the share of similar pairs whose second line is removed."""
+    dice, texts, similar = random.Random(0), {}, {}
+    for kind, change in CHANGES.items():
+        for length in lengths * pairs:
+            line = prose(f"line {len(texts)}", length)
+            changed = change(line, dice)
+            if changed != line and is_similar(line, changed):
+                similar.setdefault((kind, length), []).append(len(texts))
+            texts[len(texts)] = line if changed == line else f"{line}\n{changed}"
+    found = per_document(remove_repeated_lines(documents(spark, texts)))
+    cut = {doc_id for doc_id, row in found.items() if row["removed_lines"]}
+    assert cut <= {doc_id for doc_ids in similar.values() for doc_id in doc_ids}
+    return {case: len(cut.intersection(doc_ids)) / len(doc_ids) for case, doc_ids in similar.items()}
+
+
 def plain_fingerprints(spark, lines):
     vocabulary = spark.createDataFrame(pa.table({"word": sorted({word for line in lines for word in line.split()})}))
     hashes = dict(vocabulary.select("word", F.xxhash64("word")).collect())
@@ -48,6 +101,29 @@ def test_word_hashes_are_those_of_the_normal_form(spark):
     assert spark.createDataFrame(pa.table({"line": lines})).where(word_hashes(F.col("line")) == plain).count() == 3000
 
 
+def test_fingerprints_are_the_majority_of_the_word_hashes(spark):
+    lines = [prose(length, length) for length in range(1, 80)]
+    found = line_fingerprints(documents(spark, dict(enumerate(lines)), odd=False)).collect()
+    assert {lines[row.doc_id]: row.fingerprint % 2**64 for row in found} == plain_fingerprints(spark, lines)
+
+
+def test_recall_against_edit_distance_alone(spark):
+    found = recalls(spark, lengths=(10, 20, 30, 70), pairs=100)
+    assert len(found) == 16 and min(found.values()) >= 0.9, found
+
+
+def test_short_unspaced_and_repetitive_lines(spark):
+    # The misspelled lines are made up for the test.
+    pairs = [
+        ("contact", "conact"),
+        ("read more", "readmore"),
+        ("长江是亚洲最长的河流", "长江是亚州最长的河流"),
+        ("buy now " * 300, "buy now " * 300 + "while stocks last"),
+    ]
+    found = per_document(remove_repeated_lines(documents(spark, dict(enumerate(map("\n".join, pairs))))))
+    assert [row["removed_lines"] for row in found.values()] == [[1]] * len(pairs)
+
+
 def test_one_occurrence_of_each_group_stays(spark, salted):
     dice, lines = random.Random(0), []
     for family in range(4):
@@ -66,13 +142,9 @@ def test_one_occurrence_of_each_group_stays(spark, salted):
         for doc_id, text in texts.items()
         for number, line in enumerate((text or "").split("\n"))
     }
-    prints = plain_fingerprints(spark, set(normal.values()))
 
     def is_linked(*places):
-        one, other = map(normal.get, places)
-        differing = prints[one] ^ prints[other]
-        is_close = differing.bit_count() <= 8 and sum(differing >> bit & 0xFFFF == 0 for bit in (0, 16, 32, 48)) >= 2
-        return is_close and 100 * edit_distance(one, other) <= 15 * max(len(one), len(other))
+        return is_similar(*map(normal.get, places))
 
     least = least_reachable([place for place, line in normal.items() if line], is_linked)
     removed = {place for place, first in least.items() if place != first}
