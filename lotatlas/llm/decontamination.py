@@ -3,7 +3,8 @@
 Documents and items are cut into overlapping passages and weighted by TF-IDF. Only words of the benchmark are terms,
 since no other word can make a passage resemble an item. A randomised SVD of all passages, in which the benchmark
 weighs as much as the corpus, gives the latent space. Every passage is compared with the items there by cosine, and
-candidates are verified by their longest common subsequence with the item and by the item's answer.
+candidates are verified by their longest common subsequence with the item and by the item's answer. A long
+verbatim run is looked up directly, since it is a leak however little it adds to the cosine.
 
 The benchmark travels to the executors in blocks of bounded size. The corpus is never shuffled.
 """
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from lotatlas.algorithms import ordered
 from lotatlas.llm.corpus import texts_of, without
 from lotatlas.llm.latent import TfIdf, corpus_gram_times, right_singular_vectors
-from lotatlas.llm.words import Words, blocks, enumerate_groups
+from lotatlas.llm.words import GOLDEN, Words, blocks, enumerate_groups
 from lotatlas.workspace import scratch, stage
 
 # The words of the benchmark that are searched for at once. Their term numbers fit 16 bits.
@@ -52,7 +53,8 @@ class Search:
 
     `overlap` is the share of an item passage's IDF weight in its heaviest common subsequence with the document
     around a candidate. A document leaks the item from `min_overlap` on, or from `min_overlap_with_answer` on if the
-    answer stands there too. Items with fewer than `min_item_words` would match by chance and are not searched for.
+    answer stands there too. Quoting `min_run_words` of the item in a row is a leak at any overlap and cosine. Items
+    with fewer than `min_item_words` would match by chance and are not searched for.
     """
 
     passage_words: int = 64
@@ -62,6 +64,11 @@ class Search:
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.45
     min_item_words: int = 6
+    min_run_words: int = 13
+
+    def __post_init__(self) -> None:
+        if not 0 < self.min_run_words <= self.passage_words // 2 + 1:
+            raise ValueError("A run must have from 1 to passage_words // 2 + 1 words, so that some passage holds it.")
 
 
 def _passages(counts: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,6 +89,43 @@ def common_weight(item: np.ndarray, text: np.ndarray, weights: np.ndarray) -> fl
     return best[-1]
 
 
+def _run_hashes(sequence: np.ndarray, words: int) -> np.ndarray:
+    """A hash of every run of so many `words` in a sequence of terms."""
+    hashes = np.zeros(max(len(sequence) - words + 1, 0), np.uint64)
+    for offset in range(words):
+        hashes += sequence[offset : offset + len(hashes)]
+        hashes *= GOLDEN
+    return hashes
+
+
+@dataclass(frozen=True)
+class _Runs:
+    """Every run of so many `words` in a block of item passages, with the passages that hold it."""
+
+    words: int
+    hashes: pa.Array
+    holders: dict[bytes, set[int]]
+
+    @classmethod
+    def of(cls, items: list[np.ndarray], words: int) -> _Runs:
+        holders: dict[bytes, set[int]] = {}
+        for item, terms in enumerate(items):
+            for at in range(len(terms) - words + 1):
+                holders.setdefault(terms[at : at + words].tobytes(), set()).add(item)
+        return cls(words, pa.array(np.unique(np.concatenate([_run_hashes(terms, words) for terms in items]))), holders)
+
+    def quotes(self, sequence: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> set[tuple[int, int]]:
+        """(passage, item passage) for every run in a text, with the last passage that holds it."""
+        hits = np.flatnonzero(pc.is_in(_run_hashes(sequence, self.words), self.hashes))
+        passages = np.searchsorted(starts, hits, "right") - 1
+        in_one_text = hits + self.words <= ends[passages]
+        return {
+            (passage, item)
+            for at, passage in zip(hits[in_one_text].tolist(), passages[in_one_text].tolist())
+            for item in self.holders.get(sequence[at : at + self.words].tobytes(), ())
+        }
+
+
 def _item_passages(search: Search, batches: Batches) -> Batches:
     for block in blocks(batches):
         words, answers = (Words.of_letters(block[name], split_ideographs=True) for name in ("text", "answer"))
@@ -147,30 +191,37 @@ class _Index:
     retrieval_idf: np.ndarray
     basis: np.ndarray
     points: np.ndarray
+    runs: _Runs
 
     def _candidates(self, sequence: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple]:
-        """(passage, item passage, cosine) for all that are close enough."""
+        """(passage, item passage, cosine, whether they share a run) for all that do or are close enough."""
+        quotes = np.array(list(self.runs.quotes(sequence, starts, ends)), np.int64).reshape(-1, 2)
         for first in range(0, len(starts), _SEARCH_ROWS):
             some = slice(first, first + _SEARCH_ROWS)
             low, high = starts[first], ends[some][-1]
             passages = TfIdf.of(sequence[low:high], starts[some] - low, ends[some] - low, self.retrieval_idf)
             cosines = passages.embed(self.basis) @ self.points.T
-            passage, item = np.divmod(np.flatnonzero(cosines >= self.search.min_cosine), len(self.items))
-            yield from zip((passage + first).tolist(), item.tolist(), cosines[passage, item].tolist())
-
-    def _verify(self, item: int, nearby: np.ndarray) -> tuple[float, bool] | None:
-        """The overlap and whether the answer is `nearby`, if they make a leak."""
+            own = quotes[(first <= quotes[:, 0]) & (quotes[:, 0] < first + _SEARCH_ROWS)]
+            quoted = (own[:, 0] - first) * len(self.items) + own[:, 1]
+            cells = np.union1d(np.flatnonzero(cosines >= self.search.min_cosine), quoted)
+            passage, item = np.divmod(cells, len(self.items))
+            columns = passage + first, item, cosines[passage, item], np.isin(cells, quoted)
+            yield from zip(*(column.tolist() for column in columns))
+
+    def _verify(self, item: int, nearby: np.ndarray, is_quoted: bool) -> tuple[float, bool] | None:
+        """The overlap and whether the answer is `nearby`, if they make a leak or the item `is_quoted`."""
         terms, answer, search = self.items[item], self.answers[item], self.search
         weights = self.idf[terms]
         is_nearby = np.zeros(len(self.idf), bool)
         is_nearby[nearby] = True
-        if weights @ is_nearby[terms] < min(search.min_overlap, search.min_overlap_with_answer) * weights.sum():
+        least_weight = min(search.min_overlap, search.min_overlap_with_answer) * weights.sum()
+        if not is_quoted and weights @ is_nearby[terms] < least_weight:
             return None
         overlap = min(common_weight(terms, nearby, self.idf) / weights.sum(), 1.0)
         openings = np.flatnonzero(nearby == answer[0])
         has_answer = any(np.array_equal(nearby[at : at + len(answer)], answer) for at in openings)
         needed = search.min_overlap_with_answer if has_answer else search.min_overlap
-        return (overlap, has_answer) if overlap >= needed else None
+        return (overlap, has_answer) if is_quoted or overlap >= needed else None
 
     def matches(self, batches: Batches) -> Batches:
         """The verified candidates among encoded texts."""
@@ -178,10 +229,10 @@ class _Index:
             text, starts, ends = _passages(counts, self.search.passage_words)
             bounds = np.append(0, np.cumsum(counts))
             found = []
-            for passage, item, cosine in self._candidates(sequence, starts, ends):
+            for passage, item, cosine, is_quoted in self._candidates(sequence, starts, ends):
                 doc, margin = text[passage], len(self.items[item]) // 2 + len(self.answers[item])
                 low, high = max(starts[passage] - margin, bounds[doc]), min(ends[passage] + margin, bounds[doc + 1])
-                if verdict := self._verify(item, sequence[low:high]):
+                if verdict := self._verify(item, sequence[low:high], is_quoted):
                     first_word = starts[passage] - bounds[doc]
                     found.append((doc_ids[doc], self.item_ids[item], verdict[0], cosine, verdict[1], first_word))
             if found:
@@ -216,7 +267,8 @@ def _search_block(texts: DataFrame, block: pa.Table, search: Search) -> DataFram
 
     basis = right_singular_vectors(gram_times, items.gram_times, len(idf), search.rank, search.passes)
     item_ids, texts_and_answers = block["item_id"].to_pylist(), (parts[: len(block)], parts[len(block) :])
-    index = _Index(search, item_ids, *texts_and_answers, idf, retrieval_idf, basis, items.embed(basis))
+    runs = _Runs.of(parts[: len(block)], search.min_run_words)
+    index = _Index(search, item_ids, *texts_and_answers, idf, retrieval_idf, basis, items.embed(basis), runs)
     return encoded.mapInArrow(index.matches, _MATCHES)
 
 
@@ -225,7 +277,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
 
     `benchmark` has an integer `item_id`, a `text` and optionally an `answer`. Case and punctuation are ignored.
     Items without an id or with too few words are skipped, and repeated items count once. One passage of a long item
-    is enough. Odd documents are treated as `lotatlas.llm` describes.
+    is enough, and so is one long verbatim run. Odd documents are treated as `lotatlas.llm` describes.
     """
     spark = docs.sparkSession
     texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))

@@ -73,6 +73,18 @@ def test_recall_against_verifying_everything(spark):
     assert len(retrieved) >= 0.97 * len(exhaustive) >= 52
 
 
+@pytest.mark.parametrize("search", [Search(), Search(min_cosine=2)])
+def test_a_long_verbatim_run_is_a_leak_at_any_share_and_cosine(spark, search):
+    short, long = words("short", 59), words("long", 200)
+    leaking = {(at, 2): around(at, long[at : at + 13], before=at) for at in range(len(long) - 12)}
+    leaking |= {(300, 1): around(300, short[:30]), (301, 2): around(301, long[80:115]), (302, 1): " ".join(short[5:18])}
+    clean = {400: around(400, long[50:62]), 401: around(401, [*long[50:57], "other", *long[57:64]])}
+    clean |= {number: " ".join([*long[57:64], "other", *long[50:57]]) for number in range(410, 430)}
+    docs = documents(spark, clean | {doc_id: text for (doc_id, _), text in leaking.items()})
+    benchmark = benchmark_of(spark, [(1, " ".join(short)), (2, " ".join(long))])
+    assert pairs_of(find_leaks(docs, benchmark, search)) == leaking.keys()
+
+
 def test_answers_long_items_and_odd_rows_in_several_blocks(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_WORDS", 400)
     question, answer, story, popular = words("q", 20), ["forty", "two"], words("story", 300), words("popular", 25)
