@@ -26,7 +26,7 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _KEY_PREFIX = "AKIA|gh[pousr]_|sk-|xox[abp]-"
 _HEX_KEY = r"(?=\p{XDigit}{0,31}\d)\p{XDigit}{32,}+"
 _ASSIGNED = r"""(?<=(?i:token|secret|key|password)["']?\s{0,3}[=:]\s{0,3}["']?)"""
-_CAPITALISED = r"\p{Lu}[\p{Ll}\p{M}]++"
+_CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?+[\p{Ll}\p{M}]++(?:\p{Lu}[\p{Ll}\p{M}]++)*+"
 
 # In order of precedence.
 STRUCTURED = (
@@ -84,11 +84,14 @@ _OPENS, _CLOSES = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 
 
 def _name_words(text: Column) -> Column:
-    """The distinct words of the names in a text: capitalised words after a title or a known given name."""
+    """The distinct words of the names in a text: all capitalised words in a row after a title or a given name."""
     given = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
-    opener = rf"(?:{'|'.join(TITLES)})\.?|{given}"
-    pattern = rf"(?={_CAPITALISED}\.? \p{{Lu}}){_OPENS}(?:{opener})(?: (?:{given}))? {_CAPITALISED}(?:-{_CAPITALISED})?"
-    names = F.array_join(F.regexp_extract_all(text, F.lit(pattern + _CLOSES), 0), " ")
+    title = rf"(?:{'|'.join(TITLES)})"
+    # A full stop ends a name unless it belongs to a title or an initial. Possessive repeats take no stack.
+    part = rf" (?:{title}\.|(?:\p{{Lu}}\.)++)|[ -]{_CAPITALISED}{_CLOSES}"
+    opener = rf"{title}\.?|(?:{given})(?:-{_CAPITALISED})*+"
+    pattern = rf"(?={_CAPITALISED}\.?[ -]\p{{Lu}}){_OPENS}(?:{opener})(?= )(?:{part})++"
+    names = F.array_join(F.regexp_extract_all(text, F.lit(pattern), 0), " ")
     return F.array_except(F.regexp_extract_all(names, F.lit(_CAPITALISED), 0), F.lit(TITLES))
 
 
