@@ -10,6 +10,7 @@ from lotatlas.llm.capture_index import capture_histories
 from lotatlas.llm.decontamination import find_leaks
 from lotatlas.llm.exact_dedup import duplicate_groups
 from lotatlas.llm.jaccard_join import similar_groups
+from lotatlas.llm.language_id import LanguageModel
 from lotatlas.llm.licenses import scan_licenses
 from lotatlas.llm.line_dedup import remove_repeated_lines
 from lotatlas.llm.mixing import Recipe, plan_mix
@@ -108,3 +109,10 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its group of documents linked by three quarters of their five-word shingles."""
     return similar_groups(read_table(spark, data_dir))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from two thirds of them. The others are `held_out` for measuring."""
+    docs, held_out = read_table(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    identified = LanguageModel.fit(docs.where(~held_out)).identify(docs)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "margin")
