@@ -32,10 +32,14 @@ def without_copies(rows: DataFrame, key: str) -> DataFrame:
     return latest(rows, [key], [key])
 
 
+def unreplaced(current: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of `current` whose key is not in `incoming`."""
+    return current.join(incoming.select(*key).distinct(), list(key), "left_anti").select(*current.columns)
+
+
 def upsert(current: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """`current` with the rows of every key in `incoming` replaced by those of `incoming`."""
-    kept = current.join(incoming.select(*key).distinct(), list(key), "left_anti")
-    return kept.select(*current.columns).unionByName(incoming)
+    return unreplaced(current, incoming, key).unionByName(incoming)
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

@@ -22,11 +22,20 @@ from lotatlas.plans.details.replay import replay_weekly_detail_runs
 from lotatlas.plans.listings.queries import crawl_frontier, ingest_listings
 from lotatlas.plans.results import publish
 from lotatlas.plans.search.queries import load_map_dashboard, search_lots
-from lotatlas.plans.store.ingest import export_snapshot, ingest_full, resumed, upgrade_store
+from lotatlas.plans.store.ingest import (
+    bucket_store,
+    export_snapshot,
+    ingest_full,
+    publish_map_changes,
+    resumed,
+    upgrade_store,
+)
 from lotatlas.plans.store.queries import store_stats
 from lotatlas.registry import all_queries
 from lotatlas.session import build_session
 from lotatlas.sources.pages import SiteLayout
+from lotatlas.sources.publication import Publication
+from lotatlas.sources.snapshot import ExportLayout
 from lotatlas.sources.store import Store
 
 Options = argparse.Namespace
@@ -98,14 +107,33 @@ def replay(spark: SparkSession, options: Options) -> None:
 
 def export(spark: SparkSession, options: Options) -> None:
     """Publish the lots and details of a store as the snapshot that the map opens."""
-    _show(export_snapshot(spark, options.store, options.output), options)
+    _show(export_snapshot(spark, options.store, options.output, ExportLayout(options.buckets)), options)
+
+
+def recover(spark: SparkSession, options: Options) -> None:
+    """Finish the replacement of an export that was stopped, without writing it again."""
+    edition = Publication(spark, options.data).recover()
+    print(f"{options.data} holds the edition {edition.name}" if edition else f"{options.data} has no editions")
+
+
+def republish(spark: SparkSession, options: Options) -> None:
+    """Refresh the store, replace the map's files and list the points that change. Repeating it finishes a stopped run."""
+    detail_run = DetailRun(_run_time(options), options.budget, refresh_all=True)
+    if options.run_at is None:
+        detail_run = resumed(Store(spark, options.store), detail_run, "map")
+    _show(publish_map_changes(spark, options.data, options.store, options.output, detail_run), options)
+
+
+def bucket(spark: SparkSession, options: Options) -> None:
+    """Lay out the lots and details of a store by lot_id, so that joining them takes no shuffle."""
+    _show(bucket_store(spark, options.data, options.store, options.buckets), options)
 
 
 def full(spark: SparkSession, options: Options) -> None:
     """Run catalog, detail and export as one job. Repeating the command finishes a run that was stopped."""
     runs, detail_run = _chosen_runs(spark, options), _detail_run(options)
     if options.run_at is None:
-        detail_run = resumed(Store(spark, options.store), detail_run)
+        detail_run = resumed(Store(spark, options.store), detail_run, "full")
     statistics = ingest_full(spark, options.data, options.store, options.output, detail_run, runs)
     _show(statistics.orderBy("metric", "label"), options)
 
@@ -193,6 +221,7 @@ _ARGUMENTS = {
     "--first-run": {"type": _utc_time, "required": True, "help": "the time of the first run in UTC"},
     "--weeks": {"type": int, "default": 13, "help": "how many runs to replay (default: 13)"},
     "--layout": {"type": _layout, "default": "{}", "help": "JSON with the domain, selectors, labels or URL pattern"},
+    "--buckets": {"type": int, "help": "how many buckets of lot_id to write (default: by size)"},
     "--keywords": {"nargs": "*", "default": (), "help": "the title must contain one of these"},
     "--min-price": {"type": int, "help": "in rupiah, inclusive"},
     "--max-price": {"type": int, "help": "in rupiah, inclusive"},
@@ -209,7 +238,10 @@ _COMMANDS: dict[Callable[[SparkSession, Options], int | None], str] = {
     check_keys: "--data",
     detail: f"--data --store --run-at {_DETAIL}",
     replay: "--data --store --first-run --weeks --budget",
-    export: "--store --output",
+    export: "--store --output --buckets",
+    recover: "--data",
+    republish: "--data --store --output --run-at --budget",
+    bucket: "--data --store --buckets",
     full: f"--data --store --output --run-at {_CATALOG} {_DETAIL}",
     upgrade: "--store",
     listings: "--data --store --layout",

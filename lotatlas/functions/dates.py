@@ -24,6 +24,8 @@ _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _API_TIME = rf"\A20[0-9]{{2}}-[0-9]{{2}}-[0-9]{{2}}(?:T{_CLOCK}:[0-5][0-9](?:Z|[+-]{_CLOCK})| {_CLOCK}:[0-5][0-9])\z"
 # Western Indonesian Time, which the API means where it names no zone.
 _LOCAL_OFFSET = "+07:00"
+_EPOCH = datetime(1970, 1, 1)
+MICROS_PER_HOUR = 3_600_000_000
 
 
 def _month_number(name: Column) -> Column:
@@ -89,9 +91,19 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (as_column(end) - as_column(start)).cast("decimal(18,6)")
 
 
+def to_micros(moment: ColumnOrName) -> Column:
+    """A timestamp without a zone as the microseconds since 1970, whatever the session's zone."""
+    return (seconds_between(wall_clock(_EPOCH), moment) * 1_000_000).cast("bigint")
+
+
+def from_micros(micros: ColumnOrName) -> Column:
+    """The inverse of `to_micros`."""
+    return wall_clock(_EPOCH) + F.lit(timedelta(microseconds=1)) * as_column(micros)
+
+
 def newest_first(moment: ColumnOrName) -> Column:
     """A number that rises as `moment` falls, for orders that must be ascending."""
-    return seconds_between(moment, wall_clock(datetime(1970, 1, 1)))
+    return seconds_between(moment, wall_clock(_EPOCH))
 
 
 def month_of(moment: ColumnOrName) -> Column:

@@ -114,14 +114,19 @@ def saved_details(outcomes: DataFrame, run_at: datetime) -> DataFrame:
     return LOT_DETAILS.conform(winners.withColumn("ingested_at", wall_clock(run_at)))
 
 
-def run_summary(outcomes: DataFrame) -> DataFrame:
-    """One row with the size of the `worklist` and how many of its lots were `saved`, `failed` and `geocoded`."""
-    return outcomes.agg(
+def run_tallies() -> list[Column]:
+    """Aggregates of outcomes: the size of the `worklist`, and how many lots were `saved`, `failed` and `geocoded`."""
+    return [
         F.count("*").alias("worklist"),
         F.count_if(_is_saved()).alias("saved"),
         F.count_if(~_is_saved()).alias("failed"),
         F.count_if(is_located()).alias("geocoded"),
-    )
+    ]
+
+
+def run_summary(outcomes: DataFrame) -> DataFrame:
+    """One row with the `run_tallies`. A job that writes the outcomes observes them on the way instead."""
+    return outcomes.agg(*run_tallies())
 
 
 def store_effects(saved: DataFrame, details: DataFrame) -> DataFrame:

@@ -128,18 +128,22 @@ def rejected_pages(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("reason").isNotNull()).select("page_id", "url", "reason", "row_position").distinct()
 
 
-def offered_values(pages: DataFrame) -> DataFrame:
-    """Per accepted page, the listing's id and each value that the page has as a struct of page_id and `value`."""
-    offers = (
+def offers() -> list[Column]:
+    """Each value that a row of `page_listings` has, as a struct of page_id and `value`."""
+    return [
         F.when(F.col(name).isNotNull(), F.struct("page_id", F.col(name).alias("value"))).alias(name)
         for name in _MERGED_COLUMNS
-    )
-    return pages.where(F.col("reason").isNull()).select("id", *offers)
+    ]
+
+
+def offered_values(pages: DataFrame) -> DataFrame:
+    """Per accepted page, the listing's id and the page's `offers`."""
+    return pages.where(F.col("reason").isNull()).select("id", *offers())
 
 
-def winning_values(offers: DataFrame) -> DataFrame:
-    """Per id and column, the offer of the last page. The result can be offered again beside later pages."""
-    return offers.groupBy("id").agg(*(F.max(name).alias(name) for name in _MERGED_COLUMNS))
+def winning_values(offered: DataFrame, *further_keys: str) -> DataFrame:
+    """Per id and column, the offer of the last page."""
+    return offered.groupBy("id", *further_keys).agg(*(F.max(name).alias(name) for name in _MERGED_COLUMNS))
 
 
 def merge_listings(stored: DataFrame, winners: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotatlas.algorithms import ordered
-from lotatlas.algorithms.keyed import key_conflicts, latest
+from lotatlas.algorithms.keyed import key_conflicts, latest, upsert
 from lotatlas.functions.columns import ColumnOrName
 from lotatlas.functions.money import amount
 from lotatlas.functions.text import or_empty
@@ -65,10 +65,24 @@ def lot_id_conflicts(stored: DataFrame, merged: DataFrame) -> DataFrame:
     return conflicts.join(holders, "lot_id", "left")
 
 
-def has_unique_keys(lots: DataFrame) -> bool:
-    """Whether no id and no lot_id occurs twice. A table that fails this must not be published."""
-    keys = lots.selectExpr("stack(2, 'id', id, 'lot_id', lot_id) AS (name, value)")
-    return keys.groupBy("name", "value").count().where("count > 1").isEmpty()
+def key_violations(stored: DataFrame, incoming: DataFrame, stored_is_sound: bool = False) -> DataFrame:
+    """The values of id and lot_id that several rows would hold if `incoming` were merged into `stored`.
+
+    Each has its `key` column, its `value`, its number of `holders`, how many of those are `incoming`, and the least
+    `stored_id` and `incoming_id` among them. Only the keys are read, and nothing needs to be written first. If the
+    stored keys are known to be unique, a violation must involve an incoming row, and only those lot_ids are counted.
+    """
+    new, old = incoming.selectExpr("id", "lot_id", "true AS is_new"), stored.selectExpr("id", "lot_id", "false AS is_new")
+    if stored_is_sound:
+        old = old.join(new.select("lot_id"), "lot_id", "left_semi")
+    keys = upsert(old, new, LOTS.key).selectExpr("id", "is_new", "stack(2, 'id', id, 'lot_id', lot_id) AS (key, value)")
+    counted = keys.groupBy("key", "value").agg(
+        F.count("*").alias("holders"),
+        F.count_if("is_new").alias("incoming"),
+        F.min(F.when(~F.col("is_new"), F.col("id"))).alias("stored_id"),
+        F.min(F.when(F.col("is_new"), F.col("id"))).alias("incoming_id"),
+    )
+    return counted.where("holders > 1")
 
 
 def stale_records(lots: DataFrame, feed: DataFrame) -> DataFrame:

@@ -63,10 +63,10 @@ def filter_seller_location(details: DataFrame, province: str | None, city: str |
     return details.where(F.col("seller_city") == city) if city else details
 
 
-def map_points(lots: DataFrame, details: DataFrame) -> DataFrame:
+def map_points(lots: DataFrame, details: DataFrame, *of_lot: str) -> DataFrame:
     """One point, with its `detail_id`, per located detail of a lot. A lot with two details gives two points.
 
-    The address shown is the first asset's or, if there is none, the lot's location.
+    The address shown is the first asset's or, if there is none, the lot's location. Further columns `of_lot` follow.
     """
     located = filter_geolocated(details).select(
         "lot_id",
@@ -76,7 +76,28 @@ def map_points(lots: DataFrame, details: DataFrame) -> DataFrame:
         F.col("longitude").alias("lng"),
     )
     joined = located.join(lots, "lot_id").withColumn("address", F.coalesce("address", "location_name"))
-    return joined.select("detail_id", *POINT_COLUMNS)
+    return joined.select("detail_id", *POINT_COLUMNS, *of_lot)
+
+
+def point_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The points that were 'added', 'removed' or 'changed' between two sets of `map_points` with their lot's id.
+
+    A row has the later values, or the earlier ones if the point is gone, and names the `changed_columns`.
+    """
+    old, new = (
+        points.select("id", "detail_id", F.struct(*POINT_COLUMNS).alias(name))
+        for points, name in ((earlier, "old"), (later, "new"))
+    )
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    differing = (F.when(~F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")), name) for name in POINT_COLUMNS)
+    compared = old.join(new, ["id", "detail_id"], "full").select(
+        "id",
+        "detail_id",
+        change.alias("change"),
+        F.when(change == "changed", F.concat_ws(",", *differing)).otherwise("").alias("changed_columns"),
+        *(F.coalesce("new", "old")[name].alias(name) for name in POINT_COLUMNS),
+    )
+    return compared.where("change <> 'changed' OR changed_columns <> ''")
 
 
 def search_points(lots: DataFrame, details: DataFrame, search: Search) -> DataFrame:

@@ -2,74 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotatlas.algorithms import ordered
-from lotatlas.algorithms.keyed import first_per_key, look_up
 from lotatlas.functions.dates import hours, seconds_between
-from lotatlas.operators.history import SIGHTING_ORDER
 from lotatlas.operators.search import match_searches
 
 
-def new_lows(prices: DataFrame) -> DataFrame:
-    """The sightings whose `new_price` is below `old_price`, their lot's lowest before them, or that have none."""
-    measures = {"old_price": ordered.min_before("new_price")}
-    scanned = ordered.scan(prices, ["lot_id"], SIGHTING_ORDER, measures, distinct=True)
-    lows = scanned.where("old_price IS NULL OR new_price < old_price")
-    return lows.withColumn("cut_share", F.expr("(old_price - new_price) / old_price"))
+def search_matches(records: DataFrame, areas: DataFrame, requests: DataFrame) -> DataFrame:
+    """`records`, once for each saved search that they meet, given the lots' `searched_areas`."""
+    matches = match_searches(records.join(areas, "lot_id"), requests)
+    return matches.select("search_id", "lot_id", "record_id", "seen_at", "reserve_price")
 
 
-def first_matches(records: DataFrame, areas: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per saved search and lot, the first of `records` to meet the search, given the lots' `searched_areas`."""
-    # Most sightings repeat the title and price of an earlier one, and could only meet the same searches.
-    offers = first_per_key(records, ["lot_id", "title", "reserve_price"], ["record_id"], 1)
-    matches = match_searches(look_up(offers, areas, ["lot_id"], "inner"), requests)
-    alerts = matches.select("search_id", "lot_id", "record_id", "seen_at", "reserve_price")
-    return first_per_key(alerts, ["search_id", "lot_id"], ["record_id"], 1).drop("position")
+def first_answers(events: DataFrame, patience_hours: int) -> DataFrame:
+    """Each sighting with the first fetch of its lot at or within `patience_hours` after it.
 
-
-def _joined_spells(spells: DataFrame, part: str) -> DataFrame:
-    return (
-        spells.groupBy("lot_id", part)
-        .agg(
-            F.min("first_seen").alias("first_seen"),
-            F.sum("sightings").alias("sightings"),
-            F.max(F.struct("last_seen", "last_record", "last_status")).alias("last"),
-        )
-        .select("lot_id", "first_seen", "sightings", "last.*")
-    )
-
-
-def extend_spells(spells: DataFrame, records: DataFrame, gap_hours: int) -> DataFrame:
-    """`spells` with new `records` worked in. Sightings at most `gap_hours` apart belong to one spell.
-
-    Those within one fixed stretch of that length always do, and are combined first. A lot's window then holds
-    a few rows per stretch, however often the lot is seen.
-    """
-    single = records.select(
-        "lot_id",
-        F.window("seen_at", f"{gap_hours} hours")["start"].alias("stretch"),
-        F.col("seen_at").alias("first_seen"),
-        F.col("seen_at").alias("last_seen"),
-        F.lit(1).alias("sightings"),
-        F.col("status").alias("last_status"),
-        F.col("record_id").alias("last_record"),
-    )
-    pieces = _joined_spells(single, "stretch").unionByName(spells)
-    in_time = Window.partitionBy("lot_id").orderBy("first_seen", "last_record")
-    reached = F.max("last_seen").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    marked = pieces.withColumn("is_new", F.col("first_seen") > reached + hours(gap_hours))
-    return _joined_spells(marked.withColumn("spell", F.count_if("is_new").over(in_time)), "spell")
-
-
-def first_answers(records: DataFrame, fetches: DataFrame, patience_hours: int) -> DataFrame:
-    """Each of `records` with the first of its lot's `fetches` at or within `patience_hours` after it.
-
-    A join on the time range would pair every sighting of a busy lot with every fetch. In one time order per lot,
-    each record only has to look at the next fetch.
+    `events` have a lot_id, a time `at`, and either a sighting's record_id or a fetch's response_id. A join on the time
+    range would pair every sighting of a busy lot with every fetch. In one time order per lot, each sighting only has
+    to look at the next fetch.
     """
-    events = records.unionByName(fetches, allowMissingColumns=True)
     fetch = ordered.following(F.when(F.col("response_id").isNotNull(), F.struct("at", "response_id")))
     # A record's null response_id puts it before a fetch of the same instant.
     paired = ordered.scan(events, ["lot_id"], ["at", "response_id", "record_id"], {"fetch": fetch}, distinct=True)

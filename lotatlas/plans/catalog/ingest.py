@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotatlas.functions.dates import wall_clock
 from lotatlas.operators import catalog
-from lotatlas.operators.lots import has_unique_keys, last_arrivals, lot_changes, normalize_lots
+from lotatlas.operators.lots import key_violations, last_arrivals, lot_changes, normalize_lots
 from lotatlas.operators.provinces import resolve_provinces
 from lotatlas.plans.results import log
 from lotatlas.sources.store import Store, read_table, read_tables
@@ -23,6 +23,11 @@ LOT_CHANGES = Table(
     ("id",),
     "id string, change string, changed_columns string, old_price bigint, new_price bigint, records bigint",
 )
+KEY_VIOLATIONS = Table(
+    "key_violations",
+    ("key", "value"),
+    "key string, value string, holders bigint, incoming bigint, stored_id string, incoming_id string",
+)
 KEY_CONFLICT = "two ids would share a lot_id"
 
 
@@ -49,6 +54,22 @@ def read_runs(runs: DataFrame, data_dir: str, with_records: bool = False) -> tup
     return scans, catalog.union_provinces(pages, catalog.accepted_scans(scans))
 
 
+def merge_if_unique(store: Store, incoming: DataFrame) -> bool:
+    """Merge `incoming` into `lots`, uncommitted, unless an id or a lot_id would repeat. Returns whether it did.
+
+    The check comes before the rewrite and leaves its findings in `key_violations`. The store remembers that the table
+    passed, so that the next check can confine itself to its own incoming keys.
+    """
+    store.start_empty(LOTS)
+    incoming, found = stage(LOTS.conform(incoming), "incoming-lots"), Observation()
+    violations = key_violations(store.read(LOTS), incoming, store.is_sound(LOTS))
+    store.replace(KEY_VIOLATIONS, violations.observe(found, F.count("*").alias("violations")))
+    if found.get["violations"]:
+        return False
+    store.merge_staged(LOTS, incoming, is_sound=True)
+    return True
+
+
 def merge_runs(store: Store, data_dir: str, runs: DataFrame | None = None) -> dict:
     """Write the lots of all valid `runs` and a report per run into `store`, uncommitted. Returns the totals.
 
@@ -59,15 +80,14 @@ def merge_runs(store: Store, data_dir: str, runs: DataFrame | None = None) -> di
     scans, read_pages = read_runs(runs, data_dir, with_records=True)
     reports = catalog.run_reports(scans, read_pages)
 
-    store.start_empty(LOTS)
-    is_consistent = store.merge_if(LOTS, catalog.winning_lots(read_pages), has_unique_keys)
+    is_consistent = merge_if_unique(store, catalog.winning_lots(read_pages))
     if not is_consistent:
-        log.error("No catalog run was merged: %s.", KEY_CONFLICT)
+        log.error("No catalog run was merged: %s. The table %s names them.", KEY_CONFLICT, KEY_VIOLATIONS.name)
         reports = reports.withColumns({"records": F.lit(0), "fault": F.coalesce("fault", F.lit(KEY_CONFLICT))})
-    totals = store.replace(RUN_REPORTS, reports).selectExpr(
-        "count(*) AS runs", "count(fault) AS void_runs", "coalesce(sum(records), 0) AS records"
-    )
-    summary = {**totals.first().asDict(), "merged": is_consistent}
+    totals = Observation()
+    tallies = map(F.expr, ("count(*) AS runs", "count(fault) AS void_runs", "coalesce(sum(records), 0) AS records"))
+    store.replace(RUN_REPORTS, reports.observe(totals, *tallies))
+    summary = {**totals.get, "merged": is_consistent}
     log.info("Catalog: %s. The table %s has a row per run.", summary, RUN_REPORTS.name)
     return summary
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotatlas.algorithms.keyed import upsert, without_copies
 from lotatlas.operators import catalog, provinces
-from lotatlas.operators.lots import last_arrivals, lot_id_conflicts, stale_records
+from lotatlas.operators.lots import key_violations, last_arrivals, lot_id_conflicts, stale_records
 from lotatlas.operators.quality import audit_amounts
 from lotatlas.plans.catalog.ingest import read_runs
 from lotatlas.sources.responses import catalog_pages, page_records
-from lotatlas.sources.store import read_bodies, read_table, read_tables
+from lotatlas.sources.store import Store, read_bodies, read_table, read_tables
 from lotatlas.sources.tables import CATALOG_FEED, CATALOG_RESPONSES, CATALOG_RUNS, LOTS, PROVINCE_RESPONSES
 from lotatlas.workspace import stage
 
@@ -51,6 +51,16 @@ def lot_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return lot_id_conflicts(lots, stage(merged, "keys"))
 
 
+def feed_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The check that guards a merge, tried on the feed: each key that would repeat, and how many holders are new.
+
+    Unlike `lot_key_conflicts` it gathers no lists, and on a store that has passed before it counts only incoming keys.
+    """
+    store = Store(spark, data_dir)
+    incoming = stage(last_arrivals(store.read(CATALOG_FEED)).select("id", "lot_id"), "keys")
+    return key_violations(store.read(LOTS), incoming, store.is_sound(LOTS))
+
+
 def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed records that would overwrite a newer version of their lot, because merges trust arrival order."""
     return stale_records(*read_tables(spark, data_dir, LOTS, CATALOG_FEED))

@@ -1,7 +1,8 @@
 -- uses: detail_turns
 -- Per mode of detail_turns, lot_details as that run leaves it.
 SELECT * EXCLUDE (position) FROM (
-    SELECT mode, 0 AS position, lot_details.* FROM lot_details, unnest(['all', 'pending', 'merged']) AS modes(mode)
+    SELECT mode, 0 AS position, lot_details.*
+    FROM lot_details, unnest(['all', 'pending', 'merged', 'refreshed']) AS modes(mode)
     UNION ALL BY NAME
     SELECT mode, position, id, lot_id, lot_code, view_count, COLUMNS('^(seller|organizer)_'), assets_json,
         CASE WHEN geocoded THEN latitude END AS latitude, CASE WHEN geocoded THEN longitude END AS longitude,

@@ -9,9 +9,10 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lotatlas.algorithms.bloom import maybe_wanted
 from lotatlas.algorithms.keyed import look_up
 from lotatlas.operators import details
 from lotatlas.operators.geocoding import MONTHLY_BUDGET, latest_answers, raised_ledger, usage
@@ -21,6 +22,9 @@ from lotatlas.sources.store import Store, read_bodies, read_table
 from lotatlas.sources.tables import DETAIL_RESPONSES, GEOCODE_LEDGER, GEOCODE_RESPONSES, LOT_DETAILS, LOTS
 from lotatlas.workspace import stage
 
+# Spark broadcasts a worklist of up to about this many lots, which then needs no filter in front of its join.
+_FEW_LOTS = 100_000
+
 
 @dataclass(frozen=True)
 class DetailRun:
@@ -62,31 +66,42 @@ def worklist_documents(store: Store, data_dir: str, run: DetailRun) -> DataFrame
         documents = detail_documents(read_bodies(store.spark, data_dir, DETAIL_RESPONSES))
         error = F.when(F.col("response_id").isNull(), "failed").otherwise(F.col("error"))
         return details.lookup_details(worklist, documents).withColumn("error", error)
-    # Pending lots are usually few. Once that is known from their staged size, no other body is decoded or shuffled.
-    worklist = stage(details.only_pending(worklist, store.read(LOT_DETAILS)), "worklist")
-    responses = read_table(store.spark, data_dir, DETAIL_RESPONSES)
+    # Pending lots are usually few. No other body is decoded, and even if they are many, hardly another is shuffled.
+    pending = Observation()
+    worklist = details.only_pending(worklist, store.read(LOT_DETAILS)).observe(pending, F.count("*").alias("lots"))
+    worklist, responses = stage(worklist, "worklist"), read_table(store.spark, data_dir, DETAIL_RESPONSES)
+    if pending.get["lots"] > _FEW_LOTS:
+        responses = maybe_wanted(responses, worklist, "requested_lot_id", pending.get["lots"])
     responses = look_up(responses, worklist, ["requested_lot_id"], "left_semi")
     return detail_documents(details.lookup_details(worklist, responses))
 
 
 def attempt_worklist(store: Store, data_dir: str, run: DetailRun) -> DataFrame:
-    """The `worklist_documents` in stored form, with the coordinates that they would get without a budget."""
-    if run.geocode and Store(store.spark, data_dir).has(GEOCODE_RESPONSES):
-        answers = read_bodies(store.spark, data_dir, GEOCODE_RESPONSES)
-    else:
+    """The `worklist_documents` in stored form, with the coordinates that they would get without a budget.
+
+    Unless the run takes all lots, a Bloom filter of their addresses picks the geocoder's answers that are decoded.
+    """
+    documents = details.flatten_details(worklist_documents(store, data_dir, run))
+    if not (run.geocode and Store(store.spark, data_dir).has(GEOCODE_RESPONSES)):
         log.warning("Without geocoder answers, no document gets coordinates.")
         answers = GEOCODE_RESPONSES.empty(store.spark)
-    documents = details.flatten_details(worklist_documents(store, data_dir, run))
+    elif run.refresh_all:
+        answers = read_bodies(store.spark, data_dir, GEOCODE_RESPONSES)
+    else:
+        wanted, archive = Observation(), read_table(store.spark, data_dir, GEOCODE_RESPONSES)
+        documents = stage(documents.observe(wanted, F.approx_count_distinct("address").alias("keys")), "documents")
+        answers = maybe_wanted(archive, documents, "address", wanted.get["keys"])
     return details.enrich_coordinates(documents, latest_answers(geocode_answers(answers)))
 
 
 def charge_budget(store: Store, attempts: DataFrame, run: DetailRun, used: int) -> tuple[DataFrame, dict]:
     """Pay for as many hits of `attempts` as the budget allows after `used`, and write the raised ledger.
 
-    Returns the rows of `lot_details` to save and the run's tallies.
+    Returns the rows of `lot_details` to save and the run's tallies, which are counted while the attempts are staged.
     """
-    outcomes = stage(attempts, "attempts")
-    tallies = details.run_summary(outcomes).first().asDict()
+    counted = Observation()
+    outcomes = stage(attempts.observe(counted, *details.run_tallies()), "attempts")
+    tallies = dict(counted.get)
     remaining = run.remaining(used)
     if remaining is not None and tallies["geocoded"] > remaining:
         outcomes, tallies["geocoded"] = details.apply_budget(outcomes, remaining), remaining

@@ -2,7 +2,8 @@
 
 The runs cannot be computed side by side, because each one's worklist and budget depend on what the earlier
 ones saved. Everything else is done once beforehand: decoding, finding what each week could see, and setting
-aside the lots and details that no run can affect. A week then touches only the remaining few.
+aside the lots and details that no run can affect. A week then works on the remaining few, and writes the tables as
+its run would have left them.
 """
 
 from __future__ import annotations
@@ -85,7 +86,7 @@ def _replay(store: Store, data_dir: str, runs: list[DetailRun]) -> None:
         saved, tallies = charge_budget(store, _attempts(prospects, in_play, number), run, used[run.month])
         used[run.month] = tallies["used_after"]
         if tallies["saved"]:
-            new_keys = store.upsert(LOT_DETAILS, saved).select("id", "lot_id", F.lit(True).alias("is_new"))
+            new_keys = store.merge(LOT_DETAILS, saved).select("id", "lot_id", F.lit(True).alias("is_new"))
             keys = latest(in_play.unionByName(new_keys, allowMissingColumns=True), ["id"], ["is_new"])
             in_play = stage(keys.drop("is_new"), "keys")
             size = untouched + in_play.count()

@@ -28,7 +28,7 @@ def publish(rows: DataFrame, output_dir: str | None, name: str, partition_by: st
         raise FileExistsError(f"{folder} already exists.")
     draft = f"{folder}.draft-{uuid.uuid4().hex}"
     rows.write.parquet(draft, partitionBy=partition_by)
-    files.publish_folder(draft, folder)
+    files.rename(draft, folder)
     log.info("Wrote %s to %s", name, folder)
     return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from lotatlas.operators import search
 from lotatlas.operators.search import Search
 from lotatlas.plans.results import log, publish
-from lotatlas.sources.snapshot import open_snapshot
+from lotatlas.sources.snapshot import ExportLayout, open_snapshot, write_snapshot
 from lotatlas.sources.store import read_table, read_tables
 from lotatlas.sources.tables import LOT_DETAILS, LOTS, SEARCH_REQUESTS
+from lotatlas.workspace import fresh_folder
 
 LINK_PREFIX = "https://auctions.example/lot/detail/"
 # The latitude and longitude on which the map opens.
@@ -26,6 +28,19 @@ def search_lots(
     return (points if limit is None else search.cheapest_points(points, limit)).select(*search.POINT_COLUMNS)
 
 
+def search_exported_lots(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    form: Search = FEATURED_SEARCH,
+    layout: ExportLayout = ExportLayout(),
+) -> DataFrame:
+    """Export the tables in a `layout` and answer a search from there, as the map would: bucket by bucket."""
+    folder = output_dir or fresh_folder(spark, "snapshot")
+    write_snapshot(*open_snapshot(spark, data_dir), folder, layout=layout)
+    return search_lots(spark, folder, form)
+
+
 def search_lots_nearby(
     spark: SparkSession, data_dir: str, centre: tuple[float, float] = MAP_CENTRE, radius_m: float = 25_000.0
 ) -> DataFrame:
@@ -38,9 +53,10 @@ def load_map_dashboard(spark: SparkSession, data_dir: str, output_dir: str | Non
     snapshot = open_snapshot(spark, data_dir)
     filters = search.seller_facets(snapshot.details).sortWithinPartitions("facet", "position")
     publish(filters, output_dir and f"{output_dir}/filters", "filters")
-    points = search.map_points(*snapshot).select(*search.POINT_COLUMNS)
+    tally = Observation()
+    points = search.map_points(*snapshot).select(*search.POINT_COLUMNS).observe(tally, F.count("*").alias("points"))
     points = publish(points, output_dir and f"{output_dir}/points", "points")
-    log.info("The map has %d points.", points.count())
+    log.info("The map has %d points.", tally.get["points"])
     return points
 
 

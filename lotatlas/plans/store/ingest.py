@@ -1,42 +1,53 @@
-"""The jobs that handle the store as a whole: the full run, the export and the upgrade."""
+"""The jobs that handle the store as a whole: the full run, exports, the layout and the upgrade."""
 
 from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotatlas.functions.geo import is_located
 from lotatlas.functions.text import or_empty
+from lotatlas.operators.details import full_worklist, only_pending
 from lotatlas.operators.quality import row_counts
-from lotatlas.operators.search import match_counts
+from lotatlas.operators.search import map_points, match_counts, point_changes
 from lotatlas.plans.catalog.ingest import merge_runs
 from lotatlas.plans.details.ingest import END_OF_QUARTER, DetailRun, run_details
 from lotatlas.plans.results import log, tally_table
-from lotatlas.sources.snapshot import CATALOG_LOTS, open_snapshot, write_snapshot
+from lotatlas.sources.buckets import bucket_count
+from lotatlas.sources.publication import Publication
+from lotatlas.sources.snapshot import ExportLayout, open_snapshot, write_snapshot
 from lotatlas.sources.store import Store, read_table
-from lotatlas.sources.tables import GEOCODE_LEDGER, LOT_DETAILS, LOTS, SEARCH_REQUESTS
+from lotatlas.sources.tables import CATALOG_LOTS, GEOCODE_LEDGER, LOT_DETAILS, LOTS, SEARCH_REQUESTS, Table
 from lotatlas.workspace import fresh_folder
 
 STORE_TABLES = (LOTS, LOT_DETAILS, GEOCODE_LEDGER)
-# The mark that holds the time of a full run from its commit until its export is done.
-_UNEXPORTED = "full/unexported"
-
-
-def export_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+POINT_CHANGES = Table(
+    "point_changes",
+    ("id", "detail_id"),
+    "id string, detail_id string, change string, changed_columns string, lot_id string, title string, "
+    "reserve_price bigint, status string, address string, lat double, lng double",
+)
+# The mark that holds the time of a run from its commit until its export is done.
+_UNEXPORTED = "unexported"
+
+
+def export_snapshot(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, layout: ExportLayout = ExportLayout()
+) -> DataFrame:
     """Publish lots and details as the snapshot that the map opens, and describe it as it reads back.
 
     The ledger is never exported, and details only if there are any.
     """
     folder = output_dir or fresh_folder(spark, "snapshot")
-    written = write_snapshot(*open_snapshot(spark, data_dir), folder)
+    written = write_snapshot(*open_snapshot(spark, data_dir), folder, LOTS, layout).tables
     log.info("Exported %s to %s", " and ".join(written), folder)
     lots, details = (
         rows.agg(
             F.lit(table.name).alias("table_name"),
-            F.lit(table.name in written).alias("written"),
+            F.lit(table.file_name in written).alias("written"),
             F.count("*").alias("row_count"),
             F.count_distinct("lot_id").alias("lot_ids"),
             F.max("ingested_at").alias("newest"),
@@ -46,19 +57,80 @@ def export_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None =
     return lots.union(details)
 
 
-def publish_map_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def publish_map_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, layout: ExportLayout = ExportLayout()
+) -> DataFrame:
     """Publish `catalog_lots.parquet` and `lot_details.parquet` for the map, and count each saved search in them."""
     folder = output_dir or fresh_folder(spark, "map")
-    written = write_snapshot(*open_snapshot(spark, data_dir), folder, lots_as=CATALOG_LOTS)
+    written = write_snapshot(*open_snapshot(spark, data_dir), folder, CATALOG_LOTS, layout).tables
     log.info("Published %s in %s", " and ".join(written), folder)
     return match_counts(read_table(spark, data_dir, SEARCH_REQUESTS), *open_snapshot(spark, folder))
 
 
-def resumed(store: Store, run: DetailRun) -> DetailRun:
-    """`run`, or if a full run of its kind stopped between its commit and its export, that one."""
-    stopped_at = store.mark(_UNEXPORTED)
+def publish_map_changes(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    output_dir: str | None = None,
+    run: DetailRun = END_OF_QUARTER,
+    layout: ExportLayout = ExportLayout(),
+) -> DataFrame:
+    """Refresh the whole store, replace the map's publication, and return the points that this adds, removes or changes.
+
+    If nothing is published yet, the store is first published as it is. The commit of the refresh notes which edition
+    the map had then. A restart therefore charges nothing again, completes the replacement and compares with that same
+    edition. The changes are the store's table `point_changes`.
+    """
+    store, run = Store.for_job(spark, data_dir, store_dir), replace(run, refresh_all=True)
+    publication, job = Publication(spark, output_dir or f"{store.folder}/map"), f"map/{run.name}"
+
+    def publish() -> str:
+        return write_snapshot(store.read(LOTS), store.read(LOT_DETAILS), publication.folder, CATALOG_LOTS, layout).name
+
+    if store.mark(job) is None:
+        store.start_empty(*STORE_TABLES)
+        live = publication.recover()
+        progress = {"earlier": live.name if live else publish(), "catalog": merge_runs(store, data_dir)}
+        store.note(f"map/{_UNEXPORTED}", run.run_at.isoformat())
+        store.commit(job, progress | {"details": run_details(store, data_dir, run)})
+    progress = store.mark(job)
+    if "later" not in progress:
+        names, tally = (progress["earlier"], publish()), Observation()
+        snapshots = (open_snapshot(spark, publication.named(name).place) for name in names)
+        changes = point_changes(*(map_points(*snapshot, "id") for snapshot in snapshots))
+        kinds = (F.count_if(F.col("change") == kind).alias(kind) for kind in ("added", "removed", "changed"))
+        store.replace(POINT_CHANGES, changes.observe(tally, *kinds))
+        store.note(f"map/{_UNEXPORTED}", None)
+        store.commit(job, progress | {"later": names[1], "points": tally.get})
+        log.info("Published %s with these changes of points: %s", publication.folder, tally.get)
+    return store.read(POINT_CHANGES)
+
+
+def bucket_store(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Lay out a store's lots and details in the same buckets of lot_id, which later jobs keep, and count its rows.
+
+    From then on, the map's points and the pending lots are found without shuffling either table. The counts of those
+    two are returned beside the sizes of the tables. Run it again when the store has grown severalfold.
+    """
+    store = Store.for_job(spark, data_dir, store_dir)
+    store.start_empty(LOTS, LOT_DETAILS)
+    buckets = buckets or bucket_count(store.read(LOTS), store.read(LOT_DETAILS))
+    store.use_buckets(buckets)
+    lots = store.replace(LOTS, store.read(LOTS), is_sound=store.is_sound(LOTS))
+    details = store.replace(LOT_DETAILS, store.read(LOT_DETAILS))
+    store.commit("buckets", buckets)
+    log.info("%s has %d buckets.", store.folder, buckets)
+    points, pending = map_points(lots, details), only_pending(full_worklist(lots), details)
+    return row_counts(lots=lots, lot_details=details, points=points, pending=pending).drop("position")
+
+
+def resumed(store: Store, run: DetailRun, job: str) -> DetailRun:
+    """`run`, or if the 'full' or 'map' `job` stopped between the commit and the export of such a run, that one."""
+    stopped_at = store.mark(f"{job}/{_UNEXPORTED}")
     stopped = stopped_at and replace(run, run_at=datetime.fromisoformat(stopped_at))
-    return stopped if stopped and store.mark(f"full/{stopped.name}") else run
+    return stopped if stopped and store.mark(f"{job}/{stopped.name}") else run
 
 
 def ingest_full(
@@ -79,11 +151,11 @@ def ingest_full(
     if store.mark(job) is None:
         store.start_empty(*STORE_TABLES)
         merged = merge_runs(store, data_dir, catalog_runs)
-        store.note(_UNEXPORTED, run.run_at.isoformat())
+        store.note(f"full/{_UNEXPORTED}", run.run_at.isoformat())
         store.commit(job, {"catalog": merged, "details": run_details(store, data_dir, run)})
     folder = output_dir or f"{store.folder}/snapshot"
     write_snapshot(store.read(LOTS), store.read(LOT_DETAILS), folder)
-    store.commit(_UNEXPORTED, None)
+    store.commit(f"full/{_UNEXPORTED}", None)
 
     lots, details = open_snapshot(spark, folder)
     sizes = row_counts(lots=lots, lot_details=details, located=details.where(is_located()))

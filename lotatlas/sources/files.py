@@ -35,6 +35,16 @@ class Files:
         system, location = self.locate(unquote(uri))
         return system.getFileStatus(location).getLen()
 
+    def bytes_in(self, folder: str) -> int:
+        """The size of all files in a folder."""
+        system, location = self.locate(folder)
+        return system.getContentSummary(location).getLength()
+
+    def count_matches(self, pattern: str) -> int:
+        """How many paths match a glob."""
+        system, location = self.locate(pattern)
+        return len(system.globStatus(location) or ())
+
     def last_match(self, pattern: str) -> str | None:
         """The greatest path that matches a glob, if any."""
         system, location = self.locate(pattern)
@@ -67,10 +77,18 @@ class Files:
         system, location = self.locate(folder)
         return {entry.getPath().getName() for entry in system.listStatus(location)} if self.exists(folder) else set()
 
-    def publish_folder(self, draft: str, folder: str) -> None:
-        """Let a finished `draft` become `folder`. What was there stays beside it, as `<folder>.before-<id>`."""
-        system, location = self.locate(folder)
-        moves = [(location, self._path_class(f"{folder}.before-{uuid.uuid4().hex}"))] if self.exists(folder) else []
-        for source, target in (*moves, (self._path_class(draft), location)):
-            if not system.rename(source, target):
-                raise OSError(f"{source} could not be renamed to {target}.")
+    def rename(self, source: str, target: str) -> None:
+        """Give a file or folder an unused path. An object store does so by copying and deleting file by file."""
+        system, location = self.locate(target)
+        system.mkdirs(system.makeQualified(location).getParent())
+        if system.exists(location) or not system.rename(self._path_class(source), location):
+            raise OSError(f"{source} could not be renamed to {target}.")
+
+    def move(self, source: str, target: str) -> None:
+        """Like `rename`, but goes on where a stopped one left off. Files that `target` has already stay behind."""
+        system, location = self.locate(target)
+        if not system.exists(location):
+            self.rename(source, target)
+        elif system.getFileStatus(location).isDirectory():
+            for name in self.names_in(source):
+                self.move(f"{source}/{name}", f"{target}/{name}")

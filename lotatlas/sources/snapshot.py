@@ -1,19 +1,19 @@
-"""The published copy of lots and details that the map opens."""
+"""The published copy of lots and details that the map opens, laid out for its searches."""
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import replace
+import math
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotatlas.sources.buckets import bucket_count, write_table
 from lotatlas.sources.files import Files
+from lotatlas.sources.publication import Edition, Publication
 from lotatlas.sources.store import Store
-from lotatlas.sources.tables import LOT_DETAILS, LOTS, Table
-
-# The lots under the name by which the map page asks for them.
-CATALOG_LOTS = replace(LOTS, name="catalog_lots")
+from lotatlas.sources.tables import CATALOG_LOTS, EXPORTED_NAMES, LOT_DETAILS, LOTS, Table
+from lotatlas.workspace import stored_bytes
 
 
 class Snapshot(NamedTuple):
@@ -23,28 +23,41 @@ class Snapshot(NamedTuple):
     details: DataFrame
 
 
-def write_snapshot(lots: DataFrame, details: DataFrame, folder: str, lots_as: Table = LOTS) -> list[str]:
-    """Publish both tables as `<name>.parquet` in `folder` and return the names written; empty details are skipped.
+@dataclass(frozen=True)
+class ExportLayout:
+    """How many `buckets` an export has, by default according to its size, and about how large its files are."""
+
+    buckets: int | None = None
+    file_bytes: int = 128 << 20
+
 
-    They are written to a draft folder that is renamed last, so a reader never sees a part or a mix of exports. An
-    earlier export is kept beside the new one, and a folder that holds anything else is refused. Each file is sorted
-    by the columns that searches filter on, which takes no shuffle and lets Parquet's statistics skip most of it.
+def write_snapshot(
+    lots: DataFrame, details: DataFrame, folder: str, lots_as: Table = LOTS, layout: ExportLayout = ExportLayout()
+) -> Edition:
+    """Publish both tables as `<name>.parquet` in `folder`, in place of an earlier export. Empty details are skipped.
+
+    Both are bucketed by lot_id, so that a search joins them without a shuffle. The files of a bucket cover separate
+    ranges of what searches filter on, the price and the seller's place, so that Parquet's statistics skip most of
+    them. A folder that holds anything but an export is refused.
     """
-    files, folder = Files(lots.sparkSession), str(folder).rstrip("/")
-    if files.names_in(folder) - {f"{table.name}.parquet" for table in (LOTS, CATALOG_LOTS, LOT_DETAILS)}:
+    publication = Publication(lots.sparkSession, folder)
+    if Files(lots.sparkSession).names_in(publication.folder) - EXPORTED_NAMES:
         raise FileExistsError(f"{folder} holds something other than an export.")
-    tables = {lots_as: lots.sortWithinPartitions("reserve_price")}
+    tables = [(lots_as, lots, ["reserve_price"])]
     if not details.isEmpty():
-        tables[LOT_DETAILS] = details.sortWithinPartitions("seller_province", "seller_city")
-    draft = f"{folder}.draft-{uuid.uuid4().hex}"
-    for table, rows in tables.items():
-        rows.write.parquet(table.path_in(draft))
-    files.publish_folder(draft, folder)
-    return [table.name for table in tables]
+        tables.append((LOT_DETAILS, details, ["seller_province", "seller_city"]))
+    home, buckets, written = publication.new_home(), layout.buckets or bucket_count(lots, details), {}
+    for table, rows, order in tables:
+        files = math.ceil(stored_bytes(rows) / layout.file_bytes)
+        written[table.file_name] = write_table([rows], table, table.path_in(home), buckets, order, files)
+    return publication.install(publication.seal(home, written))
 
 
 def open_snapshot(spark: SparkSession, folder: str) -> Snapshot:
-    """Read an export, a store or a data folder with the declared schemas. Skipped details read as empty."""
+    """Read an export, a store or a data folder with the declared schemas. Skipped details read as empty.
+
+    While an export is being replaced, or after that was stopped, this gives the old or the new one, whole.
+    """
     source = Store(spark, folder)
     source.start_empty(LOT_DETAILS)
     return Snapshot(source.read(CATALOG_LOTS if source.has(CATALOG_LOTS) else LOTS), source.read(LOT_DETAILS))

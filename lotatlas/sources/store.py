@@ -1,32 +1,27 @@
 """Tables that change together: a convention on top of plain Parquet folders.
 
-Every write goes to a new folder. A small JSON file in `_commits` then names the folders that make up
-each table, so readers see all tables of a run or none, and a stopped run leaves the earlier state intact.
-A table that no commit names is read from the store's seed folder or, without one, from `<table>.parquet`.
-One that a commit names lies wholly inside the store. Nothing is overwritten or deleted, and a store has one
-writer at a time.
-
-Batch jobs write a table whole. Only jobs that commit many small steps, such as streams, add folders to it.
+A table is always written whole, to a new folder. A small JSON file in `_commits` then names the folder of each
+table, so readers see all tables of a run or none, and a stopped run leaves the earlier state intact. A table that no
+commit names is read from the store's seed folder or, without one, from `<table>.parquet`. Nothing is overwritten or
+deleted, and a store has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lotatlas.algorithms.keyed import upsert
+from lotatlas.algorithms.keyed import unreplaced
+from lotatlas.sources.buckets import open_table, write_table
 from lotatlas.sources.files import Files
-from lotatlas.sources.tables import Table
+from lotatlas.sources.publication import Edition, Publication
+from lotatlas.sources.tables import EXPORTED_NAMES, Table
 from lotatlas.workspace import fresh_folder, spread, stage
 
-# This many added folders of one size become one of the next, which keeps their number logarithmic.
-FOLDERS_COMBINED = 16
-
 
 class Store:
     """The last commit in `folder`, together with what this object has written since."""
@@ -38,10 +33,12 @@ class Store:
         last_commit = self._files.last_match(f"{self.folder}/_commits/*.json")
         if last_commit:
             self._state = json.loads(self._files.read_text(last_commit))
+            if "buckets" not in self._state:
+                raise ValueError(f"Release 0.1 wrote {self.folder}. Use it to save the tables as <table>.parquet.")
         else:
             seed = self._files.absolute(str(seed or self.folder))
             seed = None if seed == self._files.absolute(self.folder) else seed
-            self._state = {"version": 0, "writes": 0, "seed": seed, "tables": {}, "marks": {}}
+            self._state = {"version": 0, "seed": seed, "buckets": None, "tables": {}, "marks": {}}
         self._seed = Store(spark, self._state["seed"]) if self._state["seed"] else None
 
     @classmethod
@@ -53,19 +50,20 @@ class Store:
         """Whether the store or its seed holds `table`."""
         if table.name in self._state["tables"]:
             return True
-        return self._seed.has(table) if self._seed else self._files.exists(table.path_in(self.folder))
+        return self._seed.has(table) if self._seed else self._files.exists(self._by_name(table)[0])
 
     def read(self, table: Table) -> DataFrame:
         """`table` in its declared schema. Columns that older files lack are null."""
         entry = self._state["tables"].get(table.name)
-        if entry is None and self._seed:
-            return self._seed.read(table)
         if entry is None:
-            return self.spark.read.schema(table.schema).parquet(table.path_in(self.folder))
-        rows = self._scan(table, entry["base"])
-        if entry["upserts"]:
-            rows = upsert(rows, self._newest(table, entry["upserts"]), table.key)
-        return rows.dropna(subset=table.removed_without) if table.removed_without else rows
+            return self._seed.read(table) if self._seed else open_table(self.spark, table, *self._by_name(table))
+        if not entry:
+            return table.empty(self.spark)
+        return open_table(self.spark, table, self.path_of(table), entry["buckets"])
+
+    def path_of(self, table: Table) -> str:
+        """The Parquet folder of a table that was written to this store."""
+        return f"{self.folder}/{self._state['tables'][table.name]['folder']}"
 
     def start_empty(self, *tables: Table) -> None:
         """Let those of `tables` that do not exist yet read as empty."""
@@ -75,40 +73,33 @@ class Store:
 
     def clear(self, table: Table) -> None:
         """Let `table` read as empty. Its files stay where they are."""
-        self._state["tables"][table.name] = {"base": [], "upserts": []}
+        self._state["tables"][table.name] = {}
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Write `rows` as the whole of `table`, and return them as written."""
-        self.clear(table)
-        return self._add(table, rows, "base")
+    def use_buckets(self, buckets: int) -> None:
+        """From now on, write the tables that have a `bucket_by` column in so many buckets."""
+        self._state["buckets"] = buckets
+
+    def replace(self, table: Table, *parts: DataFrame, is_sound: bool = False) -> DataFrame:
+        """Write `parts` as the whole of `table`, and return it as written. The caller may vouch that it `is_sound`."""
+        folder = f"{table.name}/{self._state['version'] + 1}-{uuid.uuid4().hex}"
+        conformed = [table.conform(rows.select(*table.columns)) for rows in parts]
+        buckets = write_table(conformed, table, f"{self.folder}/{folder}", self._state["buckets"])
+        self._state["tables"][table.name] = {"folder": folder, "buckets": buckets, "is_sound": is_sound}
+        return self.read(table)
+
+    def merge_staged(self, table: Table, rows: DataFrame, is_sound: bool = False) -> None:
+        """Write `table` anew, with `rows` in the place of all rows with their keys. They are read twice."""
+        self.replace(table, unreplaced(self.read(table), rows, table.key), rows, is_sound=is_sound)
 
     def merge(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Write `table` anew, with `rows` in the place of all rows with their keys. Returns `rows` as staged."""
+        """`merge_staged` for `rows` that are costly to compute. Returns them as staged."""
         staged = stage(table.conform(rows.select(*table.columns)), "merged-rows")
-        self.replace(table, upsert(self.read(table), staged, table.key))
+        self.merge_staged(table, staged)
         return staged
 
-    def merge_if(self, table: Table, rows: DataFrame, is_sound: Callable[[DataFrame], bool]) -> bool:
-        """Merge `rows` only if `table`, as it then reads back, passes a check. Returns whether it did."""
-        earlier = dict(self._state["tables"])
-        self.merge(table, rows)
-        if not is_sound(self.read(table)):
-            self._state["tables"] = earlier
-            return False
-        return True
-
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add `rows` to a table that is only ever appended to, and return them as written."""
-        self._state["tables"].setdefault(table.name, {"base": [], "upserts": []})
-        return self._add_step(table, rows, "base", self._scan)
-
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Like `merge`, but writes only `rows`, once the table is the store's own. Returns them as written."""
-        if table.name not in self._state["tables"]:
-            self.replace(table, self.read(table).orderBy(*table.key))
-        if not self._state["tables"][table.name]["base"]:
-            return self.replace(table, rows.sortWithinPartitions(*table.key))
-        return self._add_step(table, rows, "upserts", self._newest)
+    def is_sound(self, table: Table) -> bool:
+        """Whether the job that wrote `table` last had checked its constraints."""
+        return self._state["tables"].get(table.name, {}).get("is_sound", False)
 
     def mark(self, job: str) -> Any:
         """What `job` noted with its last commit, or None if it never committed."""
@@ -125,37 +116,17 @@ class Store:
         path = f"{self.folder}/_commits/{self._state['version']:012d}.json"
         self._files.publish_text(path, json.dumps(self._state, indent=1))
 
-    def _add(self, table: Table, rows: DataFrame, layer: str) -> DataFrame:
-        self._state["writes"] += 1
-        part = f"{table.name}/{self._state['writes']}-{uuid.uuid4().hex}"
-        table.conform(rows.select(*table.columns)).write.parquet(f"{self.folder}/{part}")
-        self._state["tables"][table.name][layer].append(part)
-        return self._scan(table, [part])
-
-    def _scan(self, table: Table, parts: list[str]) -> DataFrame:
-        if not parts:
-            return table.empty(self.spark)
-        return self.spark.read.schema(table.schema).parquet(*(f"{self.folder}/{part}" for part in parts))
-
-    def _add_step(self, table: Table, rows: DataFrame, layer: str, combine: Callable[..., DataFrame]) -> DataFrame:
-        """Add a folder, sorted by key so that looking up a few keys skips most of it."""
-        entry = self._state["tables"][table.name]
-        written = self._add(table, rows.sortWithinPartitions(*table.key), layer)
-        steps = entry["steps"] = entry.get("steps", 0) + 1
-        while steps % FOLDERS_COMBINED == 0:
-            entry[layer], recent = entry[layer][:-FOLDERS_COMBINED], entry[layer][-FOLDERS_COMBINED:]
-            self._add(table, combine(table, recent).orderBy(*table.key), layer)
-            steps //= FOLDERS_COMBINED
-        return written
-
-    def _newest(self, table: Table, parts: list[str]) -> DataFrame:
-        """Per key, the rows of the last of `parts` that holds it."""
-        if len(parts) <= 1:
-            return self._scan(table, parts)
-        write_number = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "-", 1)
-        rows = self._scan(table, parts).withColumn("_part", write_number.cast("bigint"))
-        newest = rows.groupBy(*table.key).agg(F.max("_part").alias("_part"))
-        return rows.join(newest, [*table.key, "_part"], "left_semi").select(*table.columns)
+    @cached_property
+    def _edition(self) -> Edition | None:
+        """If the folder is an export, the whole edition that stands for it."""
+        may_be_export = self._files.names_in(self.folder) <= EXPORTED_NAMES
+        return Publication(self.spark, self.folder).current() if may_be_export else None
+
+    def _by_name(self, table: Table) -> tuple[str, int | None]:
+        """The path and the buckets of a table that no commit names."""
+        if table.file_name not in EXPORTED_NAMES or not self._edition:
+            return table.path_in(self.folder), None
+        return table.path_in(self._edition.place), self._edition.tables.get(table.file_name, {}).get("buckets")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:

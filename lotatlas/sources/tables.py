@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 class Table:
     """A Parquet table. `schema` is DDL with ', ' between columns; `key` is what an upsert replaces by.
 
-    If `removed_without` names a column, upserting a row in which that is null removes the rows of its key.
+    `bucket_by` is the column that it is mostly joined on, by which exports and bucketed stores lay it out.
     """
 
     name: str
     key: tuple[str, ...]
     schema: str
-    removed_without: str | None = None
+    bucket_by: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -30,9 +30,14 @@ class Table:
         """The column names in table order."""
         return list(self.types)
 
+    @property
+    def file_name(self) -> str:
+        """The name of this table's file or folder."""
+        return f"{self.name}.parquet"
+
     def path_in(self, folder: str) -> str:
         """Where a plain data folder keeps this table, as one file or a folder of files."""
-        return f"{folder}/{self.name}.parquet"
+        return f"{folder}/{self.file_name}"
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """`rows` with exactly this table's columns and types. Columns that they lack are null."""
@@ -100,6 +105,7 @@ LOTS = Table(
     "id string, lot_id string, title string, reserve_price bigint, deposit bigint, deposit_deadline string, "
     "location_name string, office_id string, office_name string, starts_at string, ends_at string, status string, "
     "bid_method string, lot_version bigint, ingested_at timestamp_ntz",
+    bucket_by="lot_id",
 )
 LOT_DETAILS = Table(
     "lot_details",
@@ -108,6 +114,7 @@ LOT_DETAILS = Table(
     "seller_phone string, seller_address string, seller_city string, seller_province string, "
     "organizer_office string, organizer_bank string, organizer_phone string, organizer_address string, "
     "assets_json string, latitude double, longitude double, ingested_at timestamp_ntz",
+    bucket_by="lot_id",
 )
 GEOCODE_LEDGER = Table("geocode_ledger", ("usage_month",), "usage_month string, used bigint")
 LISTINGS = Table(
@@ -118,3 +125,7 @@ LISTINGS = Table(
     "auction_date string",
 )
 REJECTED_PAGES = Table("rejected_pages", ("page_id",), "page_id bigint, url string, reason string, row_position int")
+
+# The lots under the name by which the map page asks for them.
+CATALOG_LOTS = replace(LOTS, name="catalog_lots")
+EXPORTED_NAMES = {table.file_name for table in (LOTS, CATALOG_LOTS, LOT_DETAILS)}

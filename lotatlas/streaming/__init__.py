@@ -1,9 +1,13 @@
 """Jobs that keep tables current while files land.
 
+Whatever a job must remember is Spark's keyed `state`, so a batch costs as much as its own rows and never reads what
+earlier ones wrote. It writes the rows of the keys that changed to a numbered Parquet folder, and readers pick each
+key's latest (`outputs`).
+
 Rows may come twice, and days late, and none may be dropped, so no job sets a watermark. Each processes the
 files that are there and returns its table. Started again on the same `store_dir`, it goes on with the files
 that it has not finished. Neither batch borders nor restarts change a result. `pacing` stands for the options
-`files_per_batch` and `every` of `runner.StreamJob`.
+`files_per_batch`, `every` and `batches_per_merge` of `runner.StreamJob`.
 
 The `.sql` files state each final table as a batch query for DuckDB, and the tests compare the two.
 """

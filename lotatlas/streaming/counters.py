@@ -1,8 +1,10 @@
-"""Streams that keep sums current. Adding is not safe to repeat, so each row is let through exactly once."""
+"""Streams that keep sums current. Adding is not safe to repeat, so Spark's state lets each row through once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotatlas.functions.dates import month_of
@@ -21,20 +23,19 @@ from lotatlas.sources.tables import (
     LOTS,
     Table,
 )
-from lotatlas.streaming.runner import StreamJob, with_keys_of
+from lotatlas.streaming.outputs import all_rows, last_batch, latest_rows
+from lotatlas.streaming.runner import StreamJob
+from lotatlas.streaming.state import member_changes
 
-CHARGED_HITS = Table("charged_hits", ("response_id",), "response_id bigint, usage_month string")
-LOT_STATES = Table("lot_states", ("id",), "id string, office_id string, status string, reserve_price bigint")
+GEOCODE_CHARGES = Table("geocode_charges", GEOCODE_LEDGER.key, GEOCODE_LEDGER.schema)
+INITIAL_STATES = Table("initial_states", ("id",), "id string, office_id string, status string, reserve_price bigint")
 STATUS_COUNTS = Table(
     "status_counts",
     ("office_id", "status"),
     "office_id string, status string, lots bigint, total_reserve decimal(38,0)",
 )
-COUNTED_FETCHES = Table(
-    "counted_fetches",
-    ("source", "fetch_id"),
-    "source string, fetch_id bigint, fetched_at timestamp_ntz, http_status int",
-)
+# By how much each batch changed the counts.
+STATUS_MOVES = Table("status_moves", STATUS_COUNTS.key, STATUS_COUNTS.schema)
 FETCH_HEALTH = Table(
     "fetch_health",
     ("source", "window_start"),
@@ -48,58 +49,53 @@ def stream_geocode_ledger(
 ) -> DataFrame:
     """Charge each landing geocoder hit to its month once, and return per month what was added, used and is left."""
     job = StreamJob("ledger", spark, data_dir, store_dir, **pacing)
-    store = job.store
+    job.store.start_empty(GEOCODE_LEDGER)
+    hits = geocode_answers(job.read_bodies(GEOCODE_RESPONSES)).where(is_located())
+    new_hits = hits.select("response_id", month_of("fetched_at").alias("usage_month")).dropDuplicates(["response_id"])
 
     def apply(batch: DataFrame) -> None:
-        hits = geocode_answers(batch).where(is_located()).withColumn("usage_month", month_of("fetched_at"))
-        charges = job.first_deliveries(hits, CHARGED_HITS, numbered=batch).selectExpr("usage_month", "1 AS used")
-        store.replace(GEOCODE_LEDGER, raised_ledger(store.read(GEOCODE_LEDGER), charges))
-
-    job.run(job.read_bodies(GEOCODE_RESPONSES), apply, GEOCODE_LEDGER)
-    store.start_empty(CHARGED_HITS)
-    added = store.read(CHARGED_HITS).groupBy("usage_month").agg(F.count("*").alias("added"))
-    months = store.read(GEOCODE_LEDGER).join(added, "usage_month", "left").fillna(0, "added")
+        charges = job.write(GEOCODE_CHARGES, batch.groupBy("usage_month").agg(F.count("*").alias("used")))
+        job.store.replace(GEOCODE_LEDGER, raised_ledger(job.store.read(GEOCODE_LEDGER), charges))
+
+    job.run(new_hits, "append", apply)
+    added = all_rows(job.store, GEOCODE_CHARGES).groupBy("usage_month").agg(F.sum("used").alias("added"))
+    months = job.store.read(GEOCODE_LEDGER).join(added, "usage_month", "left").fillna(0, "added")
     remaining = F.greatest(budget - F.col("used"), F.lit(0))
     return months.select("usage_month", "added", "used", remaining.alias("remaining"))
 
 
-def _contributions(states: DataFrame, sign: int) -> DataFrame:
-    """What lots in these states add to, or with a sign of -1 take from, the counts of their groups."""
-    return states.select(
-        or_empty("office_id").alias("office_id"),
-        or_empty("status").alias("status"),
-        F.lit(sign).alias("lots"),
-        (market_value("reserve_price") * sign).alias("total_reserve"),
-    )
+def _lot_states(lots: DataFrame, version: Column) -> DataFrame:
+    state = F.struct(or_empty("office_id").alias("office_id"), or_empty("status").alias("status"), "reserve_price")
+    member = {"member": F.col("id"), "version": version, "value": state, "is_shared": F.lit(False)}
+    return lots.withColumns(member).select(*member)
 
 
-def _group_totals(contributions: DataFrame) -> DataFrame:
-    totals = F.sum("lots").alias("lots"), F.sum("total_reserve").alias("total_reserve")
-    return contributions.groupBy(*STATUS_COUNTS.key).agg(*totals).where("lots > 0")
+def _group_totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*STATUS_COUNTS.key).agg(*(F.sum(name).alias(name) for name in ("lots", "total_reserve")))
 
 
 def stream_status_counts(spark: SparkSession, data_dir: str, store_dir: str | None = None, **pacing) -> DataFrame:
     """Keep the number and value of lots per office and status current, starting from the stored lots.
 
-    A batch takes each lot that it touches out of its old group and adds it to its new one.
+    The state knows each lot's group, so a batch takes a lot that changed out of its old group and adds it to its new.
     """
     job = StreamJob("status_counts", spark, data_dir, store_dir, **pacing)
-    store = job.store
-    if job.is_new:
-        store.start_empty(LOTS)
-        initial = store.replace(LOT_STATES, store.read(LOTS).orderBy("id"))
-        store.replace(STATUS_COUNTS, _group_totals(_contributions(initial, 1)))
-    state = F.struct("office_id", "status", amount("reserve_text").alias("reserve_price"))
-    states = job.read(CATALOG_FEED).groupBy("id").agg(F.max_by(state, "record_id").alias("state"))
+    job.store.start_empty(LOTS)
+    if last_batch(job.store, STATUS_MOVES) < 0:
+        job.store.clear(STATUS_COUNTS)
+    (stored,) = job.open({INITIAL_STATES: job.store.read(LOTS)})
+    sighted = job.read(CATALOG_FEED).withColumn("reserve_price", amount("reserve_text"))
+    states = _lot_states(stored, F.array()).union(_lot_states(sighted, F.array("record_id")))
+    signed = member_changes(states, ["member"]).selectExpr("stack(2, 1, value, -1, previous) AS (lots, state)")
+    value = market_value("state.reserve_price") * F.col("lots")
+    moves = signed.dropna(subset="state").select("state.office_id", "state.status", "lots", value.alias("total_reserve"))
 
     def apply(batch: DataFrame) -> None:
-        before = store.read(LOT_STATES)
-        new = store.upsert(LOT_STATES, batch)
-        moves = _contributions(new, 1).union(_contributions(with_keys_of(before, new, "id"), -1))
-        store.replace(STATUS_COUNTS, _group_totals(store.read(STATUS_COUNTS).union(moves)))
+        counts = _group_totals(job.store.read(STATUS_COUNTS).union(job.write(STATUS_MOVES, _group_totals(batch))))
+        job.store.replace(STATUS_COUNTS, counts.where("lots > 0"))
 
-    job.run(states.select("id", "state.*"), apply)
-    return store.read(STATUS_COUNTS)
+    job.run(moves, "append", apply)
+    return job.store.read(STATUS_COUNTS)
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, store_dir: str | None = None, **pacing) -> DataFrame:
@@ -108,23 +104,15 @@ def stream_fetch_health(spark: SparkSession, data_dir: str, store_dir: str | Non
     fetches = fetch_log(
         catalog=job.read(CATALOG_RESPONSES), detail=job.read(DETAIL_RESPONSES), geocode=job.read(GEOCODE_RESPONSES)
     )
-    tallies = {
-        "responses": F.count("*"),
-        "failed": F.count_if(has_failed()),
-        "throttled": F.count_if(F.col("http_status") == _TOO_MANY_REQUESTS),
-    }
-
-    def apply(batch: DataFrame) -> None:
-        added = (
-            job.first_deliveries(batch, COUNTED_FETCHES)
-            .groupBy("source", F.window("fetched_at", "1 hour", "15 minutes"))
-            .agg(*(tally.alias(name) for name, tally in tallies.items()))
-            .selectExpr("source", "window.start AS window_start", *tallies)
+    windows = (
+        fetches.dropDuplicates(["source", "fetch_id"])
+        .groupBy("source", F.window("fetched_at", "1 hour", "15 minutes"))
+        .agg(
+            F.count("*").alias("responses"),
+            F.count_if(has_failed()).alias("failed"),
+            F.count_if(F.col("http_status") == _TOO_MANY_REQUESTS).alias("throttled"),
         )
-        earlier = job.store.read(FETCH_HEALTH).join(added, list(FETCH_HEALTH.key), "left_semi").drop("failure_rate")
-        windows = added.unionByName(earlier).groupBy(*FETCH_HEALTH.key)
-        totals = windows.agg(*(F.sum(name).alias(name) for name in tallies))
-        job.store.upsert(FETCH_HEALTH, totals.withColumn("failure_rate", F.expr("failed / responses")))
-
-    job.run(fetches, apply, FETCH_HEALTH)
-    return job.store.read(FETCH_HEALTH)
+        .selectExpr("*", "window.start AS window_start", "failed / responses AS failure_rate")
+    )
+    job.run(windows, "update", partial(job.write, FETCH_HEALTH))
+    return latest_rows(job.store, FETCH_HEALTH)

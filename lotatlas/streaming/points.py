@@ -1,12 +1,20 @@
-"""The map's points, kept current from three streams that land at their own pace."""
+"""The map's points, kept current from three streams that land at their own pace.
+
+Three steps of keyed state hand on only what changed. By id, the first knows the winning version of every lot and
+detail, and so where the one before it must be taken out. By address, the second gives details their coordinates. By
+lot_id, the third pairs them with their lots.
+"""
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotatlas.algorithms.keyed import look_up
 from lotatlas.functions.assets import first_address
+from lotatlas.functions.columns import ColumnOrName, as_column
+from lotatlas.functions.dates import to_micros
 from lotatlas.functions.geo import is_located
 from lotatlas.functions.text import is_blank
 from lotatlas.operators.details import flatten_details
@@ -14,84 +22,127 @@ from lotatlas.operators.lots import normalize_lots
 from lotatlas.sources.responses import detail_documents, geocode_answers
 from lotatlas.sources.store import Store
 from lotatlas.sources.tables import CATALOG_FEED, DETAIL_RESPONSES, GEOCODE_RESPONSES, LOT_DETAILS, LOTS, Table
-from lotatlas.streaming.runner import StreamJob, with_keys_of
-from lotatlas.workspace import stage
+from lotatlas.streaming.outputs import latest_rows
+from lotatlas.streaming.runner import StreamJob
+from lotatlas.streaming.state import member_changes
 
-POINT_LOTS = Table(
-    "point_lots",
+INITIAL_LOTS = Table(
+    "initial_lots",
     ("id",),
     "id string, lot_id string, title string, reserve_price bigint, status string, location_name string",
 )
-# A streamed document has the `address` that locates it. A stored detail has coordinates of its own instead.
-POINT_DETAILS = Table(
-    "point_details",
-    ("id",),
-    "id string, lot_id string, first_address string, address string, latitude double, longitude double",
+INITIAL_DETAILS = Table(
+    "initial_details", ("id",), "id string, lot_id string, first_address string, latitude double, longitude double"
 )
-POINT_PLACES = Table("point_places", ("address",), "address string, lat double, lng double")
-LIVE_POINTS = Table(
-    "live_points",
+# Every detail beside each of its lots. It is a point if it has a lot and both coordinates.
+PAIRED_DETAILS = Table(
+    "paired_details",
     ("detail_id",),
     "id string, detail_id string, lot_id string, title string, reserve_price bigint, status string, address string, "
     "lat double, lng double",
-    removed_without="id",
 )
+# The details of one address, which may be a bare city name, are dealt over this many keys.
+ADDRESS_SHARDS = 4096
+
+# What lots, details and places have between them. A streamed document has an `address` in place of coordinates.
+_VALUE_TYPES = {**INITIAL_LOTS.types, **INITIAL_DETAILS.types, "address": "string"}
+
 
+def _value(*present: str) -> Column:
+    fields = ((F.col(name) if name in present else F.lit(None).cast(kind), name) for name, kind in _VALUE_TYPES.items())
+    return F.struct(*(field.alias(name) for field, name in fields if name != "id"))
 
-def _offers(rows: DataFrame, table: Table, time: Column, number: str) -> DataFrame:
-    """`rows` as offers for a row of `table`. Per `key`, the offer with the greatest `turn` wins."""
-    return rows.select(
-        F.lit(table.name).alias("table"),
-        F.col(table.key[0]).alias("key"),
-        F.struct(time.alias("time"), F.col(number).alias("number")).alias("turn"),
-        F.struct(*table.columns).alias(table.name),
+
+def _message(key: Column, member: ColumnOrName, version: ColumnOrName, value: Column | None, shared: bool) -> Column:
+    """A row for `member_changes`. Without a `value` it removes the member, and under a null `key` it is not sent."""
+    return F.struct(
+        key.alias("key"),
+        as_column(member).alias("member"),
+        as_column(version).cast("array<bigint>").alias("version"),
+        (F.when(F.lit(False), _value()) if value is None else value).alias("value"),
+        F.lit(shared).alias("is_shared"),
     )
 
 
-def _winning_offers(job: StreamJob) -> DataFrame:
-    """A stream of the lots, details and places that change. One aggregation holds the state of all three."""
-    no_time, no_coordinate = F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("double")
-    lots = normalize_lots(job.read(CATALOG_FEED), "seen_at", "record_id")
+def _send(rows: DataFrame, *messages: Column) -> DataFrame:
+    return rows.select(F.inline(F.array(*messages))).where("key IS NOT NULL")
+
+
+def _key(kind: str, *parts: ColumnOrName) -> Column:
+    """A key of this `kind`, or null if one of its `parts` is."""
+    return reduce(lambda key, part: F.concat(key, F.lit(" "), part), parts, F.lit(kind))
+
+
+def _is(kind: str) -> Column:
+    return F.col("key").startswith(f"{kind} ")
+
+
+def _shard(detail_id: str) -> Column:
+    return F.pmod(F.xxhash64(detail_id), F.lit(ADDRESS_SHARDS)).cast("string")
+
+
+def _versions(job: StreamJob) -> DataFrame:
+    """Every stored and landed version of a lot, a detail or a place.
+
+    A document also asks for its address's place on behalf of its shard, so that a place is sent only to shards that
+    hold a detail.
+    """
+    job.store.start_empty(LOTS, LOT_DETAILS)
+    details = job.store.read(LOT_DETAILS).withColumn("first_address", first_address())
+    stored_lots, stored_details = job.open({INITIAL_LOTS: job.store.read(LOTS), INITIAL_DETAILS: details})
+    records = normalize_lots(job.read(CATALOG_FEED), "seen_at", "record_id")
     documents = detail_documents(job.read_bodies(DETAIL_RESPONSES)).where("error IS NULL")
     documents = flatten_details(documents.withColumn("first_address", F.get("assets", 0)["alamat"]))
-    documents = documents.withColumns({"latitude": no_coordinate, "longitude": no_coordinate})
-    answers = geocode_answers(job.read_bodies(GEOCODE_RESPONSES)).where(~is_blank("address"))
-    places = answers.withColumnsRenamed({"latitude": "lat", "longitude": "lng"})
-
-    offers = _offers(lots, POINT_LOTS, no_time, "record_id")
-    for rows, table in ((documents, POINT_DETAILS), (places, POINT_PLACES)):
-        offers = offers.unionByName(_offers(rows, table, F.col("fetched_at"), "response_id"), allowMissingColumns=True)
-    offered = F.struct(POINT_LOTS.name, POINT_DETAILS.name, POINT_PLACES.name)
-    return offers.groupBy("table", "key").agg(F.max_by(offered, "turn").alias("winner")).select("table", "winner.*")
-
-
-def _points_of(details: DataFrame, lots: DataFrame, places: DataFrame) -> DataFrame:
-    """The rows of `LIVE_POINTS` for `details`. One that is off the map gets a row without an id, which removes it."""
-    placed = look_up(details, places, ["address"]).select(
-        F.col("id").alias("detail_id"),
-        "lot_id",
-        "first_address",
-        F.coalesce("lat", "latitude").alias("lat"),
-        F.coalesce("lng", "longitude").alias("lng"),
+    documents = documents.withColumn("address", F.when(~is_blank("address"), F.col("address")))
+    answers = geocode_answers(job.read_bodies(GEOCODE_RESPONSES))
+
+    oldest, recency = F.array(), F.array(to_micros("fetched_at"), "response_id")
+    lot, detail, address = _key("lot", "id"), _key("detail", "id"), _key("address", "address")
+    sources = (
+        _send(stored_lots, _message(lot, "id", oldest, _value(*INITIAL_LOTS.columns), shared=False)),
+        _send(records, _message(lot, "id", F.array("record_id"), _value(*INITIAL_LOTS.columns), shared=False)),
+        _send(stored_details, _message(detail, "id", oldest, _value(*INITIAL_DETAILS.columns), shared=False)),
+        _send(
+            documents,
+            _message(detail, "id", recency, _value("lot_id", "first_address", "address"), shared=False),
+            _message(address, _shard("id"), oldest, _value("address"), shared=False),
+        ),
+        _send(answers, _message(address, F.lit("place"), recency, _value("latitude", "longitude"), shared=True)),
+    )
+    return reduce(DataFrame.union, sources)
+
+
+def _by_address(changes: DataFrame) -> DataFrame:
+    """Moves changed details from their former address to their new one, and brings places to their shards."""
+    now, before = (_key("address", _shard("member"), f"{value}.address") for value in ("value", "previous"))
+    asking, place = _key("address", "member", "value.address"), F.get("shared", 0)
+    return _send(
+        changes,
+        _message(F.when(_is("detail"), now), "member", "version", F.col("value"), shared=False),
+        _message(F.when(_is("detail"), before), "member", "version", None, shared=False),
+        _message(F.when(place.isNotNull(), asking), place["member"], place["version"], place["value"], shared=True),
     )
-    paired = look_up(placed, lots, ["lot_id"]).withColumn("address", F.coalesce("first_address", "location_name"))
-    return paired.withColumn("id", F.when(is_located("lat", "lng"), F.col("id")))
 
 
-def _apply(store: Store, batch: DataFrame) -> None:
-    """Store what changed, and draw anew the points of every detail that is new or whose lot or place changed."""
-    batch, earlier_lots = stage(batch, "changes"), store.read(POINT_LOTS)
-    lots, details, places = (
-        store.upsert(table, batch.where(F.col("table") == table.name).select(f"{table.name}.*"))
-        for table in (POINT_LOTS, POINT_DETAILS, POINT_PLACES)
+def _by_lot_id(changes: DataFrame, placed: DataFrame) -> DataFrame:
+    """Moves changed lots and details from their former lot_id to their new one, those with an address once `placed`."""
+    now, before = _key("lot_id", "value.lot_id"), _key("lot_id", "previous.lot_id")
+    is_ready, place = _is("detail") & F.col("value.address").isNull(), F.get("shared", 0)
+    direct = _send(
+        changes,
+        _message(F.when(_is("lot"), now), "member", "version", F.col("value"), shared=True),
+        _message(F.when(_is("lot"), before), "member", "version", None, shared=True),
+        _message(F.when(is_ready, now), "member", "version", F.col("value"), shared=False),
+        _message(F.when(_is("detail"), before), "member", "version", None, shared=False),
     )
-    stored = store.read(POINT_DETAILS)
-    of_lots = with_keys_of(stored, lots.unionByName(with_keys_of(earlier_lots, lots, "id")), "lot_id")
-    touched = details.unionByName(of_lots).unionByName(with_keys_of(stored, places, "address"))
-    touched = stage(touched.distinct(), "touched-details")
-    their_lots = with_keys_of(store.read(POINT_LOTS), touched, "lot_id")
-    their_places = with_keys_of(store.read(POINT_PLACES), touched, "address")
-    store.upsert(LIVE_POINTS, _points_of(touched, their_lots, their_places))
+    located = F.col("value").withField("latitude", place.value.latitude).withField("longitude", place.value.longitude)
+    version = F.concat("version", F.coalesce(place["version"], F.array()))
+    return direct.union(_send(placed, _message(now, "member", version, located, shared=False)))
+
+
+def live_points(store: Store) -> DataFrame:
+    """The map's points as of the stream's last complete batch."""
+    return latest_rows(store, PAIRED_DETAILS).where(F.col("id").isNotNull() & is_located("lat", "lng"))
 
 
 def stream_map_points(spark: SparkSession, data_dir: str, store_dir: str | None = None, **pacing) -> DataFrame:
@@ -101,12 +152,14 @@ def stream_map_points(spark: SparkSession, data_dir: str, store_dir: str | None
     of the streamed documents with that address, whichever of them came first. Bad responses are skipped.
     """
     job = StreamJob("map_points", spark, data_dir, store_dir, **pacing)
-    store = job.store
-    if job.is_new:
-        store.start_empty(LOTS, LOT_DETAILS, POINT_PLACES)
-        details = POINT_DETAILS.conform(store.read(LOT_DETAILS).withColumn("first_address", first_address()))
-        details = store.replace(POINT_DETAILS, details.orderBy("lot_id"))
-        lots = store.replace(POINT_LOTS, store.read(LOTS).orderBy("lot_id"))
-        store.replace(LIVE_POINTS, _points_of(details, lots, store.read(POINT_PLACES)).dropna(subset="id"))
-    job.run(_winning_offers(job), lambda batch: _apply(store, batch))
-    return store.read(LIVE_POINTS)
+    changes = job.relay("winners", member_changes(_versions(job), ["key"]))
+    moves = job.relay("places", _by_lot_id(changes, member_changes(_by_address(changes), ["key"])))
+    paired = member_changes(moves, ["key"]).withColumn("lot", F.explode_outer("shared"))
+    rows = paired.selectExpr(
+        *("lot.member AS id", "member AS detail_id", "value.lot_id"),
+        *("lot.value.title", "lot.value.reserve_price", "lot.value.status"),
+        "coalesce(value.first_address, lot.value.location_name) AS address",
+        *("value.latitude AS lat", "value.longitude AS lng"),
+    )
+    job.run(rows, "append", partial(job.write, PAIRED_DETAILS))
+    return live_points(job.store)

@@ -2,55 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from lotatlas.algorithms.keyed import look_up
 from lotatlas.sources.store import Store, read_table
 from lotatlas.sources.tables import Table
-from lotatlas.workspace import scratch, spread
-
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from lotatlas.streaming.outputs import write_batch
+from lotatlas.workspace import scratch, session_defaults, spread
+
+# The state has a row per key, which would outgrow the executors' heaps. A batch uploads only what it changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 # Up to this many keys of a batch become a filter. More of them would hit most parts of a table anyway.
 _FILTER_KEYS = 2000
 
 
-def with_keys_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The `stored` rows whose `key` occurs in `batch`.
+def with_keys_of(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a static `table` whose `key` occurs in a staged `batch`.
 
-    The keys of a small batch reach the Parquet scan. In a table that is sorted by them it then skips all but a few
-    row groups, so the batch's cost does not grow with the stream's history.
+    The keys of a small batch reach the Parquet scan, which then skips most of a table that is sorted by them.
     """
-    keys = batch.select(key).distinct()
+    keys = batch.select(key).dropna().distinct()
     few = [row[0] for row in keys.take(_FILTER_KEYS + 1)]
-    return stored.where(F.col(key).isin(few)) if len(few) <= _FILTER_KEYS else look_up(stored, keys, [key], "left_semi")
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let a query that starts inside keep its state in RocksDB, unless the session has made its own choice.
-
-    The state has a row per key, which would outgrow the executors' heaps.
-    """
-    is_chosen = spark.conf.get(_STATE_PROVIDER, None) is not None
-    if not is_chosen:
-        spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
-    try:
-        yield
-    finally:
-        if not is_chosen:
-            spark.conf.unset(_STATE_PROVIDER)
+    return table.where(F.col(key).isin(few)) if len(few) <= _FILTER_KEYS else look_up(table, keys, [key], "left_semi")
 
 
 class StreamJob:
     """One named stream from the landed tables in `data_dir` into a store.
 
-    Two options set its pacing. `files_per_batch` limits how many files of each table a batch takes. With `every`,
-    such as '1 minute', the job keeps looking for new files; otherwise it ends with those that are there.
+    Three options set its pacing. `files_per_batch` limits how many files of each table a batch takes. With `every`,
+    such as '1 minute', the job keeps looking for new files; otherwise it ends with those that are there. A job that
+    maintains a stored table rewrites it when it ends or, with `batches_per_merge`, only after so many batches.
     """
 
     def __init__(
@@ -61,65 +52,89 @@ class StreamJob:
         store_dir: str | None,
         files_per_batch: int | None = None,
         every: str | None = None,
+        batches_per_merge: int | None = None,
     ) -> None:
         self.store = Store.for_job(spark, data_dir, store_dir)
         self._name = f"streams/{name}"
         self._data_dir = data_dir
         self._limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        self._trigger = {"processingTime": every} if every else {"availableNow": True}
-
-    @property
-    def is_new(self) -> bool:
-        """Whether this job has committed nothing to the store yet."""
-        return self.store.mark(self._name) is None
+        self._every = every
+        self._batches_per_merge = batches_per_merge
+        self._queries: list[StreamingQuery] = []
 
     def read(self, table: Table) -> DataFrame:
-        """A landed table as a stream in its declared schema. A file is picked up however old its timestamp."""
-        reader = self.store.spark.readStream.schema(table.schema).options(maxFileAge="36500d", **self._limits)
+        """A landed table as a stream in its declared schema."""
         # As a glob, the path may name a folder of files or a single file.
-        return reader.parquet(f"{self._data_dir}/{{{table.name}}}.parquet")
+        return self._stream_of(f"{self._data_dir}/{{{table.name}}}.parquet", table.schema, **self._limits)
 
     def read_bodies(self, table: Table) -> DataFrame:
         """Like `read`, for a table whose rows are costly to parse."""
         return spread(self.read(table), files_of=read_table(self.store.spark, self._data_dir, table))
 
-    def first_deliveries(self, batch: DataFrame, seen: Table, numbered: DataFrame | None = None) -> DataFrame:
-        """The rows of `batch` whose key no earlier batch had, each once. They are appended to the table `seen`.
+    def open(self, initial: Mapping[Table, DataFrame]) -> list[DataFrame]:
+        """Streams that bring the `initial` rows into the first batch. They are copied when the job first starts."""
+        if self.store.mark(self._name) is None:
+            for table, rows in initial.items():
+                self.store.replace(table, rows)
+            self.store.commit(self._name, -1)
+        return [self._stream_of(self.store.path_of(table), table.schema) for table in initial]
+
+    def relay(self, step: str, rows: DataFrame) -> DataFrame:
+        """Let a query of its own write `rows`, and stream them on from there, for the next step with custom state.
 
-        The last key column is an arrival number, so only the files of `seen` that overlap the batch's range of
-        numbers are read, however long the stream has run. A costly batch can name a cheap source of that range.
+        Spark allows one such step per query. Its file sink hands on every batch once, whole and in order.
         """
-        rows = batch.select(*seen.columns).distinct()
-        if self.store.has(seen):
-            number = F.col(seen.key[-1])
-            low, high = (batch if numbered is None else numbered).agg(F.min(number), F.max(number)).first()
-            rows = rows.join(self.store.read(seen).where(number.between(low, high)), list(seen.key), "left_anti")
-        return self.store.append(seen, rows)
+        folder = f"{self.store.folder}/_{self._name}-{step}"
+        query = self._start(rows.writeStream.format("parquet").option("path", f"{folder}/rows"), f"{folder}/progress")
+        if not self._every:
+            query.awaitTermination()
+            self._queries.remove(query)
+        return self._stream_of(f"{folder}/rows", rows.schema)
 
-    def run(self, rows: DataFrame, apply: Callable[[DataFrame], object], *outputs: Table) -> None:
-        """Let `apply` write each batch of `rows` to the store. `outputs` start empty if they are absent.
+    def write(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Write `rows` as what the current batch has for `table`, and return them as written."""
+        return write_batch(self.store, table, self.store.mark(self._name) + 1, rows)
+
+    def run(
+        self, rows: DataFrame, mode: str, apply: Callable[[DataFrame], object], merge: Callable[[], bool] | None = None
+    ) -> None:
+        """Let `apply` write each batch of `rows`, and `merge` bring stored tables up to date as the pacing says.
 
         A batch's tables are committed together with its number. If the job stops between that commit and
-        Spark's own, the batch comes again and is recognised. The batch of an aggregation holds the keys that
-        changed, and `apply` must write it before using it again, because reading it updates the state. What it
-        stages is removed afterwards.
+        Spark's own, the batch comes again and is recognised. Reading a batch updates the state, so `apply` must
+        write or stage it before using it again. What it stages is removed afterwards. `merge` returns whether it
+        had anything to do.
         """
-        self.store.start_empty(*outputs)
-        if self.is_new:
-            self.store.commit(self._name, -1)
+        self.open({})
 
         def on_batch(batch: DataFrame, number: int) -> None:
             if number <= self.store.mark(self._name):
                 batch.write.format("noop").mode("append").save()
-            else:
-                with scratch(self.store.spark):
-                    apply(batch)
-                self.store.commit(self._name, number)
-
-        writer = rows.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**self._trigger)
-        with _state_on_disk(self.store.spark):
-            query = writer.start(checkpointLocation=f"{self.store.folder}/_{self._name}")
+                return
+            with scratch(self.store.spark):
+                apply(batch)
+            if merge and self._batches_per_merge and (number + 1) % self._batches_per_merge == 0:
+                merge()
+            self.store.commit(self._name, number)
+
         try:
-            query.awaitTermination()
+            self._start(rows.writeStream.outputMode(mode).foreachBatch(on_batch), f"{self.store.folder}/_{self._name}")
+            while not any(query.awaitTermination(timeout=1) for query in self._queries):
+                continue
         finally:
-            query.stop()
+            for query in self._queries:
+                query.stop()
+        # A query that was stopped from outside may have left a batch half done.
+        self.store = Store(self.store.spark, self.store.folder)
+        if merge and not self._batches_per_merge and merge():
+            self.store.commit(f"{self._name}/merge")
+
+    def _stream_of(self, path: str, schema: StructType | str, **options: int) -> DataFrame:
+        """Parquet files as a stream that picks a file up however old its timestamp."""
+        return self.store.spark.readStream.schema(schema).options(maxFileAge="36500d", **options).parquet(path)
+
+    def _start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+        trigger = {"processingTime": self._every} if self._every else {"availableNow": True}
+        with session_defaults(self.store.spark, _STATE_ON_DISK):
+            self._queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+        return self._queries[-1]

@@ -1,10 +1,18 @@
-"""Streams that keep the store's own tables current. A batch writes only the rows of the keys it touches."""
+"""Streams that keep the store's own tables current.
+
+Spark's state knows the winning row of every key, and a batch writes only the keys whose winner changed.
+`current_rows` shows a table as of the last complete batch. The jobs that read the store see the batches
+once they are merged, which rewrites the table as any batch job does.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lotatlas.algorithms.keyed import upsert
 from lotatlas.operators import listings
 from lotatlas.operators.details import enrich_coordinates, flatten_details
 from lotatlas.operators.geocoding import latest_answers
@@ -12,7 +20,7 @@ from lotatlas.operators.lots import normalize_lots
 from lotatlas.plans.results import log
 from lotatlas.sources.pages import DEFAULT_LAYOUT, SiteLayout, detail_page_texts
 from lotatlas.sources.responses import RECENCY, detail_documents, geocode_answers
-from lotatlas.sources.store import read_bodies
+from lotatlas.sources.store import Store, read_bodies
 from lotatlas.sources.tables import (
     CATALOG_FEED,
     CRAWL_PAGES,
@@ -24,7 +32,9 @@ from lotatlas.sources.tables import (
     REJECTED_PAGES,
     Table,
 )
+from lotatlas.streaming.outputs import last_batch, latest_rows
 from lotatlas.streaming.runner import StreamJob, with_keys_of
+from lotatlas.streaming.state import new_winners
 from lotatlas.workspace import stage
 
 BAD_DOCUMENTS = Table("bad_documents", ("response_id",), "response_id bigint, requested_lot_id string, error string")
@@ -39,14 +49,48 @@ LISTING_SOURCES = Table(
 )
 
 
+def _output_of(table: Table) -> Table:
+    return LISTING_SOURCES if table == LISTINGS else table
+
+
+def _first_unmerged(store: Store, output: Table) -> int:
+    return store.mark(f"unmerged/{output.name}") or 0
+
+
+def _is_behind(store: Store, output: Table) -> bool:
+    return _first_unmerged(store, output) <= last_batch(store, output)
+
+
+def _unmerged_rows(store: Store, table: Table) -> DataFrame:
+    """The rows that the batches since the last merge put into `table`. A listing keeps what no page has offered."""
+    output = _output_of(table)
+    rows = latest_rows(store, output, _first_unmerged(store, output))
+    return listings.merge_listings(store.read(LISTINGS), rows) if table == LISTINGS else rows
+
+
+def current_rows(store: Store, table: Table) -> DataFrame:
+    """A stored table, such as `LOTS` or `LISTINGS`, as of its stream's last complete batch."""
+    store.start_empty(table)
+    stored = store.read(table)
+    return upsert(stored, _unmerged_rows(store, table), table.key) if _is_behind(store, _output_of(table)) else stored
+
+
+def _merge(job: StreamJob, *tables: Table) -> bool:
+    """Rewrite those of the stored `tables` that have new batches, and return whether there were any."""
+    behind = [table for table in tables if _is_behind(job.store, _output_of(table))]
+    job.store.start_empty(*behind)
+    for table in behind:
+        job.store.merge_staged(table, _unmerged_rows(job.store, table))
+        job.store.note(f"unmerged/{_output_of(table).name}", last_batch(job.store, _output_of(table)) + 1)
+    return bool(behind)
+
+
 def stream_lot_upserts(spark: SparkSession, data_dir: str, store_dir: str | None = None, **pacing) -> DataFrame:
     """Keep `lots` current from the catalog feed. Per id the greatest record_id wins, whichever batch has it."""
     job = StreamJob("lots", spark, data_dir, store_dir, **pacing)
-    record = F.struct(*(name for name in CATALOG_FEED.columns if name != "id"))
-    winners = job.read(CATALOG_FEED).groupBy("id").agg(F.max_by(record, "record_id").alias("record"))
-    changed = normalize_lots(winners.select("id", "record.*"), ingested_at="seen_at")
-    job.run(changed, lambda batch: job.store.upsert(LOTS, batch), LOTS)
-    return job.store.read(LOTS)
+    changed = normalize_lots(new_winners(job.read(CATALOG_FEED), ["id"], ["record_id"]), ingested_at="seen_at")
+    job.run(changed, "update", partial(job.write, LOTS), partial(_merge, job, LOTS))
+    return current_rows(job.store, LOTS)
 
 
 def stream_detail_upserts(spark: SparkSession, data_dir: str, store_dir: str | None = None, **pacing) -> DataFrame:
@@ -56,21 +100,22 @@ def stream_detail_upserts(spark: SparkSession, data_dir: str, store_dir: str | N
     responses are listed in `bad_documents`.
     """
     job = StreamJob("details", spark, data_dir, store_dir, **pacing)
-    geocodes = stage(latest_answers(geocode_answers(read_bodies(spark, data_dir, GEOCODE_RESPONSES))), "geocodes")
+    geocodes = latest_answers(geocode_answers(read_bodies(spark, data_dir, GEOCODE_RESPONSES)))
+    geocodes = stage(geocodes.select("address", "latitude", "longitude").orderBy("address"), "geocodes")
     documents = flatten_details(detail_documents(job.read_bodies(DETAIL_RESPONSES)))
-    # A bad response has no document id, and stays a group of its own.
-    identity = documents.groupBy("id", F.when(F.col("id").isNull(), F.col("response_id")))
-    winners = identity.agg(F.max_by(F.struct(*documents.columns), F.struct(*RECENCY)).alias("row")).select("row.*")
+    # A bad response has no document id, and stays a key of its own.
+    winners = new_winners(documents, ["id", F.when(F.col("id").isNull(), F.col("response_id"))], RECENCY)
 
     def apply(batch: DataFrame) -> None:
-        batch = stage(batch, "documents")
-        located = enrich_coordinates(batch.where(F.col("error").isNull()), geocodes)
-        job.store.upsert(LOT_DETAILS, located.withColumnRenamed("fetched_at", "ingested_at"))
-        bad = job.store.upsert(BAD_DOCUMENTS, batch.where(F.col("error").isNotNull()))
-        log.info("Skipped %d bad detail responses.", bad.count())
+        tally = Observation()
+        batch = stage(batch.observe(tally, F.count("error").alias("bad")), "documents")
+        located = enrich_coordinates(batch.where("error IS NULL"), with_keys_of(geocodes, batch, "address"))
+        job.write(LOT_DETAILS, located.withColumnRenamed("fetched_at", "ingested_at"))
+        job.write(BAD_DOCUMENTS, batch.where("error IS NOT NULL"))
+        log.info("Skipped %d bad detail responses.", tally.get["bad"])
 
-    job.run(winners, apply, LOT_DETAILS, BAD_DOCUMENTS)
-    return job.store.read(LOT_DETAILS)
+    job.run(winners, "update", apply, partial(_merge, job, LOT_DETAILS, BAD_DOCUMENTS))
+    return current_rows(job.store, LOT_DETAILS)
 
 
 def stream_listing_upserts(
@@ -81,15 +126,16 @@ def stream_listing_upserts(
     The page behind every value is remembered, so a late page fills the gaps of a newer one and overwrites nothing.
     """
     job = StreamJob("listings", spark, data_dir, store_dir, **pacing)
-    store = job.store
+    pages = listings.page_listings(detail_page_texts(job.read_bodies(CRAWL_PAGES), layout), layout)
+    # A rejected page belongs to no listing, and stays a key of its own.
+    rejection = F.when(F.col("reason").isNotNull(), F.struct(*REJECTED_PAGES.columns)).alias("rejection")
+    offers = pages.dropDuplicates(["page_id"]).select(rejection, "id", *listings.offers())
 
     def apply(batch: DataFrame) -> None:
-        pages = stage(listings.page_listings(detail_page_texts(batch, layout), layout), "pages")
-        offers = listings.offered_values(pages)
-        earlier = with_keys_of(store.read(LISTING_SOURCES), offers, "id")
-        winners = store.upsert(LISTING_SOURCES, listings.winning_values(offers.unionByName(earlier)))
-        store.upsert(LISTINGS, listings.merge_listings(with_keys_of(store.read(LISTINGS), winners, "id"), winners))
-        store.upsert(REJECTED_PAGES, listings.rejected_pages(pages))
-
-    job.run(job.read_bodies(CRAWL_PAGES), apply, LISTINGS, LISTING_SOURCES, REJECTED_PAGES)
-    return store.read(LISTINGS)
+        batch = stage(batch, "winners")
+        job.write(LISTING_SOURCES, batch.where("rejection IS NULL"))
+        job.write(REJECTED_PAGES, batch.where("rejection IS NOT NULL").select("rejection.*"))
+
+    winners = listings.winning_values(offers, "rejection")
+    job.run(winners, "update", apply, partial(_merge, job, LISTING_SOURCES, REJECTED_PAGES))
+    return current_rows(job.store, LISTINGS)

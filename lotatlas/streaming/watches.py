@@ -1,17 +1,20 @@
 """Streams that watch single lots: price cuts, saved searches, time on show, and the wait for a detail.
 
-A late row can change what was already written for its lot. A batch therefore reads back the rows of the lots
-that it touches, recomputes those and replaces them.
+A late row can change what was already written for its lot. The state holds just enough of each lot to tell, and the
+batch then writes that lot's rows again.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+import math
+from collections.abc import Iterable
+from functools import partial
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotatlas.functions.dates import wall_clock
+from lotatlas.functions.dates import MICROS_PER_HOUR, from_micros, to_micros
 from lotatlas.functions.money import amount
 from lotatlas.operators import sightings
 from lotatlas.operators.history import SIGHTING_ORDER
@@ -19,7 +22,9 @@ from lotatlas.operators.search import searched_areas
 from lotatlas.sources.responses import has_failed
 from lotatlas.sources.store import read_tables
 from lotatlas.sources.tables import CATALOG_FEED, DETAIL_RESPONSES, LOT_DETAILS, SEARCH_REQUESTS, Table
-from lotatlas.streaming.runner import StreamJob, with_keys_of
+from lotatlas.streaming.outputs import latest_rows
+from lotatlas.streaming.runner import StreamJob
+from lotatlas.streaming.state import Rows, fold_by_key, new_winners
 from lotatlas.workspace import stage
 
 # Each record that undercut all earlier ones of its lot. Those with an old_price are the alerts.
@@ -33,23 +38,27 @@ SEARCH_ALERTS = Table(
     ("lot_id", "search_id"),
     "search_id bigint, lot_id string, record_id bigint, seen_at timestamp_ntz, reserve_price bigint",
 )
-SIGHTINGS = Table("sightings", ("record_id",), "record_id bigint, lot_id string, seen_at timestamp_ntz, status string")
 LOT_SPELLS = Table(
     "lot_spells",
     ("lot_id",),
-    "lot_id string, first_seen timestamp_ntz, last_seen timestamp_ntz, sightings bigint, last_status string, "
-    "last_record bigint",
+    "lot_id string, first_seen timestamp_ntz, last_seen timestamp_ntz, sightings bigint, last_status string",
 )
-DETAIL_FETCHES = Table("detail_fetches", ("response_id",), "response_id bigint, lot_id string, at timestamp_ntz")
 DETAIL_LAGS = Table(
-    "detail_lags",
-    ("record_id",),
-    "record_id bigint, lot_id string, at timestamp_ntz, response_id bigint, lag_seconds bigint",
+    "detail_lags", ("record_id",), "record_id bigint, lot_id string, response_id bigint, lag_seconds bigint"
 )
 
 
-def _of_lots_in(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    return with_keys_of(stored, batch, "lot_id")
+def _lows(prices: Rows) -> Rows:
+    lows = []
+    for sighting in sorted(prices, key=itemgetter(*SIGHTING_ORDER)):
+        if not lows or sighting["new_price"] < lows[-1]["new_price"]:
+            lows.append(sighting)
+    return lows
+
+
+def _with_old_prices(_: Rows, lows: Rows) -> tuple[Rows, Iterable[dict]]:
+    old_prices = [None, *(low["new_price"] for low in lows)]
+    return lows, (low | {"old_price": old_price} for low, old_price in zip(lows, old_prices))
 
 
 def stream_price_cuts(spark: SparkSession, data_dir: str, store_dir: str | None = None, **pacing) -> DataFrame:
@@ -59,72 +68,99 @@ def stream_price_cuts(spark: SparkSession, data_dir: str, store_dir: str | None
     late record may correct or withdraw some of them.
     """
     job = StreamJob("price_cuts", spark, data_dir, store_dir, **pacing)
-    prices = job.read(CATALOG_FEED).select("lot_id", *SIGHTING_ORDER, amount("reserve_text").alias("new_price"))
-
-    def apply(batch: DataFrame) -> None:
-        earlier = _of_lots_in(job.store.read(PRICE_LOWS), batch).select(*batch.columns)
-        job.store.upsert(PRICE_LOWS, sightings.new_lows(batch.union(earlier)))
-
-    job.run(prices.where("new_price > 0"), apply, PRICE_LOWS)
-    return job.store.read(PRICE_LOWS).where(F.col("old_price").isNotNull())
+    time, price = to_micros("seen_at").alias("seen_at"), amount("reserve_text").alias("new_price")
+    prices = job.read(CATALOG_FEED).select("lot_id", "record_id", time, price).where("new_price > 0")
+    reported = "lot_id string, record_id bigint, seen_at bigint, new_price bigint, old_price bigint"
+    lows = fold_by_key(prices, ["lot_id"], _lows, _with_old_prices, reported).withColumns(
+        {"seen_at": from_micros("seen_at"), "cut_share": F.expr("(old_price - new_price) / old_price")}
+    )
+    job.run(lows, "append", partial(job.write, PRICE_LOWS))
+    return latest_rows(job.store, PRICE_LOWS).where(F.col("old_price").isNotNull())
 
 
 def stream_search_alerts(spark: SparkSession, data_dir: str, store_dir: str | None = None, **pacing) -> DataFrame:
-    """Keep one alert per saved search and located lot, from the first record of the lot that met the search."""
+    """Keep one alert per saved search and located lot, from the first record of the lot that met the search.
+
+    An alert is written again only if an earlier record turns up.
+    """
     job = StreamJob("search_alerts", spark, data_dir, store_dir, **pacing)
     requests, details = read_tables(spark, data_dir, SEARCH_REQUESTS, LOT_DETAILS)
-    areas = stage(searched_areas(details, requests).orderBy("lot_id"), "areas")
     price = amount("reserve_text").alias("reserve_price")
+    records = job.read(CATALOG_FEED).select("lot_id", "title", price, *SIGHTING_ORDER)
+    matches = sightings.search_matches(records, stage(searched_areas(details, requests), "areas"), requests)
+    alerts = new_winners(matches, SEARCH_ALERTS.key, [F.bitwise_not("record_id")])
+    job.run(alerts, "update", partial(job.write, SEARCH_ALERTS))
+    return latest_rows(job.store, SEARCH_ALERTS)
 
-    def apply(batch: DataFrame) -> None:
-        told = _of_lots_in(job.store.read(SEARCH_ALERTS), batch).selectExpr(*SEARCH_ALERTS.key, "record_id AS told")
-        matches = sightings.first_matches(batch, _of_lots_in(areas, batch), requests)
-        compared = matches.join(told, list(SEARCH_ALERTS.key), "left")
-        job.store.upsert(SEARCH_ALERTS, compared.where("told IS NULL OR record_id < told"))
 
-    job.run(job.read(CATALOG_FEED).select("lot_id", "title", price, *SIGHTING_ORDER), apply, SEARCH_ALERTS)
-    return job.store.read(SEARCH_ALERTS)
+def _joined_spells(gap: int, pieces: Rows) -> Rows:
+    spells = []
+    for piece in sorted(pieces, key=itemgetter("first_seen")):
+        if spells and piece["first_seen"] <= spells[-1]["last_seen"] + gap:
+            joined = {"first_seen": spells[-1]["first_seen"], "sightings": spells[-1]["sightings"] + piece["sightings"]}
+            piece = max(spells.pop(), piece, key=itemgetter("last_seen", "last_record")) | joined
+        spells.append(piece)
+    return spells
 
 
 def stream_lot_presence(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, gap_hours: int = 168, **pacing
 ) -> DataFrame:
-    """Keep the spells during which each lot is on show. A longer gap than `gap_hours` means it was withdrawn."""
-    job = StreamJob("lot_presence", spark, data_dir, store_dir, **pacing)
-
-    def apply(batch: DataFrame) -> None:
-        records = job.first_deliveries(batch, SIGHTINGS)
-        spells = _of_lots_in(job.store.read(LOT_SPELLS), records)
-        job.store.upsert(LOT_SPELLS, sightings.extend_spells(spells, records, gap_hours))
+    """Keep the spells during which each lot is on show. A longer gap than `gap_hours` means it was withdrawn.
 
-    job.run(job.read(CATALOG_FEED).select(*SIGHTINGS.columns), apply, LOT_SPELLS)
-    return job.store.read(LOT_SPELLS).drop("last_record")
+    Spark's session windows report a session only after a watermark has closed it, and here a late record may join any
+    two. The state is therefore each lot's list of spells.
+    """
+    job = StreamJob("lot_presence", spark, data_dir, store_dir, **pacing)
+    pieces = job.read(CATALOG_FEED).select(
+        "lot_id",
+        *(to_micros("seen_at").alias(name) for name in ("first_seen", "last_seen")),
+        F.lit(1).cast("bigint").alias("sightings"),
+        F.col("status").alias("last_status"),
+        F.col("record_id").alias("last_record"),
+    )
+    fold = partial(_joined_spells, gap_hours * MICROS_PER_HOUR)
+    spells = fold_by_key(pieces.dropDuplicates(["last_record"]), ["lot_id"], fold, lambda _, new: (new, new), pieces.schema)
+    dated = spells.withColumns({name: from_micros(name) for name in ("first_seen", "last_seen")})
+    job.run(dated, "append", partial(job.write, LOT_SPELLS))
+    return latest_rows(job.store, LOT_SPELLS)
 
 
 def stream_detail_lag(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, patience_hours: int = 48, **pacing
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    patience_hours: int = 48,
+    slot_hours: float = 12,
+    **pacing,
 ) -> DataFrame:
     """Keep for every catalog sighting how soon after it the lot's detail was fetched, from both streams.
 
-    Spark's own stream-stream join needs a watermark to report the sightings that stay unanswered. Here each
-    side of a batch is joined to the stored rows of the other that lie near it in time.
+    Spark's stream-stream join would pair all sightings and fetches of a busy lot, and needs a watermark to report those
+    that stay unanswered. Here the state is cut into slots of `slot_hours` per lot. A slot holds its own sightings and
+    fetches and the first fetch after it, and a batch answers anew the sightings of the slots that it touches. Shorter
+    slots split a busy lot further, at the price of offering each fetch to more of them.
     """
     job = StreamJob("detail_lag", spark, data_dir, store_dir, **pacing)
-    store, patience = job.store, timedelta(hours=patience_hours)
     sighted = job.read(CATALOG_FEED).selectExpr("record_id", "lot_id", "seen_at AS at")
     answered = job.read(DETAIL_RESPONSES).where(~has_failed())
     fetched = answered.selectExpr("response_id", "requested_lot_id AS lot_id", "fetched_at AS at")
 
+    slot_micros = math.ceil(slot_hours * MICROS_PER_HOUR)
+    own_slot = to_micros("at") - F.pmod(to_micros("at"), F.lit(slot_micros))
+    reach = F.when(F.col("response_id").isNull(), 0).otherwise(math.ceil(patience_hours / slot_hours) * slot_micros)
+    slots = F.sequence(own_slot - reach, own_slot, F.lit(slot_micros).cast("bigint"))
+    offered = sighted.unionByName(fetched, allowMissingColumns=True).withColumn("slot", F.explode(slots))
+    event, is_own = F.struct("at", "response_id", "record_id"), F.col("slot") == own_slot
+    touched = offered.groupBy("lot_id", "slot").agg(
+        F.collect_set(F.when(is_own, event)).alias("events"),
+        F.min(F.when(~is_own, event)).alias("next_fetch"),
+        F.count("record_id").alias("sightings"),
+    )
+    events = touched.where("sightings > 0").selectExpr("lot_id", "inline(array_append(events, next_fetch))")
+
     def apply(batch: DataFrame) -> None:
-        earliest, latest = batch.agg(F.min("at"), F.max("at")).first()
-        if earliest is None:
-            return
-        is_near = F.col("at").between(wall_clock(earliest - patience), wall_clock(latest + patience))
-        new_fetches = store.append(DETAIL_FETCHES, batch.dropna(subset="response_id"))
-        reopened = _of_lots_in(store.read(DETAIL_LAGS).where(is_near), new_fetches).select(*sighted.columns)
-        records = batch.dropna(subset="record_id").select(*sighted.columns).union(reopened)
-        fetches = _of_lots_in(store.read(DETAIL_FETCHES).where(is_near), batch)
-        store.upsert(DETAIL_LAGS, sightings.first_answers(records, fetches, patience_hours))
-
-    job.run(sighted.unionByName(fetched, allowMissingColumns=True), apply, DETAIL_LAGS)
-    return store.read(DETAIL_LAGS).drop("at")
+        job.write(DETAIL_LAGS, sightings.first_answers(stage(batch.dropna(subset="at"), "events"), patience_hours))
+
+    job.run(events, "update", apply)
+    return latest_rows(job.store, DETAIL_LAGS)

@@ -6,7 +6,7 @@ import math
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -77,6 +77,25 @@ def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFram
             system.delete(location, True)
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply inside this block those `settings` on which the session has not made its own choice."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files that `rows` are read from. It takes no job to tell."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(scans.apply(number).stats().sizeInBytes() for number in range(scans.size()))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -13,10 +13,11 @@ import pytest
 from lotatlas.algorithms.ordered import SLICE_ROWS_SETTING
 from lotatlas.duckdb_sql import statement
 from lotatlas.sources import tables
-from lotatlas.sources.files import Files
+from lotatlas.sources.publication import Publication
 from lotatlas.sources.store import Store
 
 TABLES = {table.name: table for table in vars(tables).values() if isinstance(table, tables.Table)}
+del TABLES[tables.CATALOG_LOTS.name]
 # Makes small tables take the paths of large ones: cut groups, shuffled joins and several partitions.
 AS_IF_LARGE = {
     SLICE_ROWS_SETTING: "3",
@@ -138,11 +139,12 @@ def stopping(before_commit=None, after_commit=None):
         def interrupted(*arguments):
             number = next(numbers)
             if number != before_commit:
-                commit(*arguments)
+                result = commit(*arguments)
             if number in (before_commit, after_commit):
                 raise Stopped
+            return result
 
         return patch.object(owner, name, interrupted)
 
-    with interrupt(Store, "commit"), interrupt(Files, "publish_folder"):
+    with interrupt(Store, "commit"), interrupt(Publication, "install"):
         yield

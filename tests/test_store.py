@@ -1,14 +1,14 @@
-"""Commits, upserts and the shared folder."""
+"""Commits, merges and the shared folder."""
 
 from types import SimpleNamespace
 
 import pytest
 
 from lotatlas import workspace
-from lotatlas.sources import store as store_module
 from lotatlas.sources.files import Files
 from lotatlas.sources.store import Store, read_table
 from lotatlas.sources.tables import GEOCODE_LEDGER, LOTS, Table
+from lotatlas.streaming import outputs
 from tests import rows
 from tests.support import land, settings, write_tables
 
@@ -44,22 +44,34 @@ def test_a_second_writer_is_refused(spark, tmp_path):
     assert Store(spark, tmp_path).mark("job") == "first"
 
 
-@pytest.mark.parametrize("combined", [2, 3, 16])
-def test_an_upsert_replaces_all_rows_of_its_keys(spark, tmp_path, monkeypatch, combined):
-    monkeypatch.setattr(store_module, "FOLDERS_COMBINED", combined)
+def test_a_merge_replaces_all_rows_of_its_keys_and_leaves_one_plain_folder(spark, tmp_path):
     store = Store(spark, tmp_path)
     store.replace(NOTES, notes(spark, ("kept", 0), ("a", 0), ("b", 0)))
-    store.upsert(NOTES, notes(spark, ("b", 1), ("b", 2)))
-    for number in range(10):
-        store.upsert(NOTES, notes(spark, ("a", number)))
-    assert contents(store) == [("a", 9), ("b", 1), ("b", 2), ("kept", 0)]
+    store.merge(NOTES, notes(spark, ("b", 1), ("b", 2)))
+    for number in range(3):
+        store.merge(NOTES, notes(spark, ("a", number)))
+    assert contents(store) == [("a", 2), ("b", 1), ("b", 2), ("kept", 0)]
+    assert sorted(map(tuple, spark.read.parquet(store.path_of(NOTES)).collect())) == contents(store)
 
 
-@pytest.mark.parametrize(("write", "changes"), [(Store.merge, 5), (Store.merge, 20), (Store.upsert, 5)])
-def test_a_committed_table_does_not_follow_its_seed(spark, tmp_path, write, changes):
+def test_the_latest_batch_of_a_key_replaces_all_its_rows_once_it_is_committed(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    batches = [[("kept", 0), ("a", 0), ("b", 0)], [("b", 1), ("b", 2)], *([("a", number)] for number in range(10))]
+    for number, batch in enumerate(batches):
+        outputs.write_batch(store, NOTES, number, notes(spark, *batch))
+    store.commit("stream")
+    outputs.write_batch(store, NOTES, len(batches), notes(spark, ("a", -1)))
+    restarted = Store(spark, tmp_path)
+    assert sorted(outputs.latest_rows(restarted, NOTES).collect()) == [("a", 9), ("b", 1), ("b", 2), ("kept", 0)]
+    outputs.write_batch(restarted, NOTES, len(batches), notes(spark, ("a", 10)))
+    assert sorted(outputs.all_rows(restarted, NOTES, since=11).collect()) == [("a", 9, 11), ("a", 10, 12)]
+
+
+@pytest.mark.parametrize("changes", [5, 20])
+def test_a_committed_table_does_not_follow_its_seed(spark, tmp_path, changes):
     seed = write_tables(tmp_path / "seed", lots=[rows.lot(str(number), deposit=number) for number in range(100)])
     store = Store(spark, tmp_path / "store", seed)
-    write(store, LOTS, store.read(LOTS).where(f"deposit < {changes}").replace("Tanah", "Ruko", "title"))
+    store.merge(LOTS, store.read(LOTS).where(f"deposit < {changes}").replace("Tanah", "Ruko", "title"))
     store.commit("job")
     land(seed, "lots", [rows.lot("later")])
     assert dict(read_table(spark, store.folder, LOTS).groupBy("title").count().collect()) == {
@@ -68,16 +80,6 @@ def test_a_committed_table_does_not_follow_its_seed(spark, tmp_path, write, chan
     }
 
 
-def test_appends_are_combined_without_loss_and_leave_older_files_alone(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "FOLDERS_COMBINED", 3)
-    store, files = Store(spark, tmp_path), []
-    for number in range(7):
-        store.append(NOTES, notes(spark, ("a", number)))
-        files.append(set(store.read(NOTES).inputFiles()))
-    assert contents(store) == [("a", number) for number in range(7)]
-    assert files[2] < files[6] and len(files[6]) == 3
-
-
 def test_a_store_reads_through_to_its_seed_and_never_writes_there(spark, tmp_path):
     seed = write_tables(tmp_path / "seed", lots=[rows.lot("a")])
     files = sorted((tmp_path / "seed").rglob("*"))

@@ -2,17 +2,28 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from lotatlas.registry import all_queries
 from lotatlas.sources.store import Store
-from lotatlas.sources.tables import REJECTED_PAGES, Table
-from lotatlas.streaming import runner
-from lotatlas.streaming.points import stream_map_points
-from lotatlas.streaming.upserts import BAD_DOCUMENTS, stream_lot_upserts
-from lotatlas.streaming.watches import stream_lot_presence, stream_price_cuts
+from lotatlas.sources.tables import LOTS, REJECTED_PAGES
+from lotatlas.streaming import points, runner
+from lotatlas.streaming.outputs import all_rows, last_batch
+from lotatlas.streaming.points import PAIRED_DETAILS, live_points, stream_map_points
+from lotatlas.streaming.upserts import BAD_DOCUMENTS, current_rows, stream_lot_upserts
+from lotatlas.streaming.watches import (
+    DETAIL_LAGS,
+    SEARCH_ALERTS,
+    stream_detail_lag,
+    stream_lot_presence,
+    stream_price_cuts,
+    stream_search_alerts,
+)
+from lotatlas.workspace import stage
 from tests import plain, rows
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, assert_same_rows, land, rows_of, sql_result, stopping, write_tables
@@ -21,6 +32,24 @@ STREAMS = {name: query for name, query in all_queries().items() if name.startswi
 LANDED = ("catalog_feed", "catalog_responses", "detail_responses", "geocode_responses", "crawl_pages")
 
 
+@contextmanager
+def unreadable(*folders):
+    """Blank the Parquet files in `folders`, so that whatever reads one fails, and restore those that stay there."""
+    contents = {path: path.read_bytes() for folder in folders for path in Path(folder).rglob("part-*.parquet")}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        if path.exists():
+            path.write_bytes(content)
+
+
+def newest_batch(spark, store_dir, table):
+    store = Store(spark, store_dir)
+    return all_rows(store, table, since=last_batch(store, table)).collect()
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_batches_stops_and_late_files_change_nothing(spark, tmp_path, name):
     data, store, tables = str(tmp_path / "data"), str(tmp_path / "store"), awkward_tables(seed=2)
@@ -33,19 +62,22 @@ def test_batches_stops_and_late_files_change_nothing(spark, tmp_path, name):
         for table, content in streamed.items():
             land(data, table, content[part::3])
 
-    deliver(0)
-    deliver(1)
     # The first commit opens the job. Batch 0 then comes twice after being applied, and batch 1 is lost once.
-    for stop in ({"after_commit": 2}, {"before_commit": 1}):
+    for part, stop in enumerate(({"after_commit": 2}, {"before_commit": 1})):
+        deliver(part)
         with stopping(**stop), pytest.raises(StreamingQueryException, match="Stopped"):
             STREAMS[name](spark, data, store, files_per_batch=1)
     deliver(2)
-    result = STREAMS[name](spark, data, store, files_per_batch=1)
+    with unreadable(f"{store}/batches"):
+        result = STREAMS[name](spark, data, store, files_per_batch=1, batches_per_merge=100)
 
     assert len(list(tmp_path.glob("store/_commits/*.json"))) == 4
+    if name.endswith("_upserts"):
+        assert_same_rows(rows_of(STREAMS[name](spark, data, store)), rows_of(result))
     if name == "stream_listing_upserts":
         assert_same_rows(rows_of(result), plain.merged_listings(data))
         assert_same_rows(rows_of(Store(spark, store).read(REJECTED_PAGES)), plain.rejects(data))
+        assert all_rows(Store(spark, store), REJECTED_PAGES).count() == len(plain.rejects(data))
     else:
         assert_matches_sql(result, data, name)
     if name == "stream_detail_upserts":
@@ -71,6 +103,55 @@ def test_a_continuous_stream_picks_up_new_files(spark, tmp_path):
     assert sorted(row.lot_id for row in running.result().collect()) == ["a", "b"]
 
 
+def test_a_continuous_chain_of_steps_draws_points_and_stops_as_one(spark, tmp_path):
+    store, document = str(tmp_path / "store"), rows.detail_response(1, rows.document("a", "Jl. Satu"))
+    data = write_tables(tmp_path / "data", lots=[rows.lot("a")], detail_responses=[document])
+
+    def await_batch(number):
+        deadline = time.monotonic() + 120
+        while last_batch(Store(spark, store), PAIRED_DETAILS) < number and not running.done():
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_map_points, spark, data, store, every="100 milliseconds")
+        try:
+            await_batch(0)
+            assert live_points(Store(spark, store)).isEmpty()
+            land(data, "geocode_responses", [rows.geocode_response(1, "Jl. Satu", (1, 2))])
+            await_batch(1)
+        finally:
+            for query in spark.streams.active[:1]:
+                query.stop()
+    assert [(row.lot_id, row.lat) for row in running.result().collect()] == [("a", 1)]
+    assert not spark.streams.active
+
+
+def test_only_new_winners_are_written_and_merges_follow_the_pacing(spark, tmp_path):
+    data, store = write_tables(tmp_path / "data", lots=[rows.lot("old")]), str(tmp_path / "store")
+
+    def titles_after(*records):
+        land(data, "catalog_feed", list(records))
+        stream_lot_upserts(spark, data, store, batches_per_merge=2)
+        tables = current_rows(Store(spark, store), LOTS), Store(spark, store).read(LOTS)
+        return ["".join(row.title[0] for row in table.orderBy("id").collect()) for table in tables]
+
+    first = rows.sighting(5, "a", title="A")
+    assert titles_after(first) == ["AT", "T"]
+    assert titles_after(first, rows.sighting(4, "a", title="late"), rows.sighting(6, "b", title="B")) == ["ABT", "ABT"]
+    assert [row.title for row in newest_batch(spark, store, LOTS)] == ["B"]
+    assert titles_after(rows.sighting(7, "old", title="O")) == ["ABO", "ABT"]
+
+
+def test_a_search_is_told_once_unless_an_earlier_record_turns_up(spark, tmp_path):
+    store, detail = str(tmp_path / "store"), rows.detail("d", "a", latitude=1.0, longitude=2.0)
+    data = write_tables(tmp_path / "data", lot_details=[detail], search_requests=[{"search_id": 1}])
+    for record_id in (5, 6, 5, 4):
+        land(data, "catalog_feed", [rows.sighting(record_id, "a")])
+        stream_search_alerts(spark, data, store)
+    assert sorted(all_rows(Store(spark, store), SEARCH_ALERTS).select("batch", "record_id").collect()) == [(0, 5), (3, 4)]
+
+
 def test_a_late_low_withdraws_an_alert(spark, tmp_path):
     data, store = str(tmp_path / "data"), str(tmp_path / "store")
     land(
@@ -113,13 +194,44 @@ def test_later_answers_set_move_and_clear_points(spark, tmp_path):
     assert latitudes() == {"set": 3, "moved": 4, "stored": 9}
 
 
-def test_a_small_batch_reads_a_small_part_of_a_long_history(spark, tmp_path, monkeypatch):
-    store, history = Store(spark, tmp_path), Table("history", ("id",), "id bigint")
-    store.start_empty(history)
-    store.upsert(history, spark.range(500_000).selectExpr("id * 7919 % 500000 AS id"))
-    found = runner.with_keys_of(store.read(history), spark.range(7, 10), "id")
+def test_a_small_batch_after_twenty_others_reads_and_writes_only_its_own_lot(spark, tmp_path):
+    data, store = str(tmp_path / "data"), str(tmp_path / "store")
+    land(data, "detail_responses", [])
+    for day in range(20):
+        land(data, "catalog_feed", [rows.sighting(100 * day + lot, str(lot), 24 * day) for lot in range(50)])
+    stream_detail_lag(spark, data, store, files_per_batch=1)
+    with unreadable(data, f"{store}/batches"):
+        land(data, "detail_responses", [rows.response(1, None, 24 * 5, requested_lot_id="7")])
+        stream_detail_lag(spark, data, store)
+    written = sorted((row.batch, row.record_id, row.lag_seconds) for row in newest_batch(spark, store, DETAIL_LAGS))
+    assert written == [(20, 307, 48 * 3600), (20, 407, 24 * 3600), (20, 507, 0)]
+
+
+def test_a_busy_address_is_split_and_an_answer_redraws_only_its_own_points(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(points, "ADDRESS_SHARDS", 16)
+    store, addresses = str(tmp_path / "store"), {str(lot): "Kota" if lot % 3 else f"Jl. {lot}" for lot in range(300)}
+    data = write_tables(
+        tmp_path / "data",
+        lots=[rows.lot(name) for name in addresses],
+        detail_responses=[rows.detail_response(int(name), rows.document(name, at)) for name, at in addresses.items()],
+        geocode_responses=[rows.geocode_response(1, "Kota", (1, 1))],
+    )
+    assert stream_map_points(spark, data, store).count() == 200
+    state = spark.read.format("statestore").load(f"{store}/_streams/map_points-places/progress")
+    assert state.where("key.key LIKE '%Kota%'").count() == 16
+    with unreadable(data, store):
+        land(data, "geocode_responses", [rows.geocode_response(2, "Jl. 6", (2, 2))])
+        land(data, "catalog_feed", [rows.sighting(1, "7", title="Ruko")])
+        drawn = stream_map_points(spark, data, store)
+    written = sorted((row.lot_id, row.title, row.lat) for row in newest_batch(spark, store, PAIRED_DETAILS))
+    assert (written, drawn.count()) == ([("6", "Tanah", 2), ("7", "Ruko", 1)], 201)
+
+
+def test_a_small_batch_reads_a_small_part_of_a_static_table(spark, monkeypatch):
+    table = stage(spark.range(500_000).selectExpr("id * 7919 % 500000 AS id").orderBy("id"), "sorted")
+    found = runner.with_keys_of(table, spark.range(7, 10), "id")
     assert sorted(row.id for row in found.collect()) == [7, 8, 9]
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() < 100_000
     monkeypatch.setattr(runner, "_FILTER_KEYS", 2)
-    assert runner.with_keys_of(store.read(history), spark.range(7, 10), "id").count() == 3
+    assert runner.with_keys_of(table, spark.range(7, 10), "id").count() == 3
