@@ -137,5 +137,5 @@ def stream_listing_upserts(
         job.write(REJECTED_PAGES, batch.where("rejection IS NOT NULL").select("rejection.*"))
 
     winners = listings.winning_values(offers, "rejection")
-    job.run(winners, "update", apply, partial(_merge, job, LISTING_SOURCES, REJECTED_PAGES))
+    job.run(winners, "update", apply, partial(_merge, job, LISTINGS, REJECTED_PAGES))
     return current_rows(job.store, LISTINGS)
