@@ -1,4 +1,6 @@
-"""Removing repeated and nearly repeated lines from a corpus. DataFrame operations only.
+"""Removing nearly repeated lines from a small corpus full of typos, such as scans. DataFrame operations only.
+
+Its work grows with the square of the corpus, and it ignores digits. `fuzzy_lines` is for everything else.
 
 Two distinct lines are compared if the SimHashes of their words are equal in pigeonhole blocks, or if they share a
 sampled character n-gram at about the same place. The blocks find lines with nearly the same words, and the n-grams
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lotatlas.llm import linking, simhash
 from lotatlas.llm.corpus import attach, texts_of
+from lotatlas.llm.fuzzy_lines import later_occurrences, without_lines
 from lotatlas.llm.salting import salted_join
 from lotatlas.workspace import scratch, spread, stage
 
@@ -147,20 +150,14 @@ def _similar_groups(lines: DataFrame, texts: DataFrame, masks: list[int], min_si
 
 
 def _later_occurrences(texts: DataFrame, masks: list[int], min_similarity: float) -> DataFrame:
-    """(`doc_id`, `line_no`) of every line that is not the first occurrence of its group."""
+    """Per `doc_id`, the `removed` lines, which are not the first occurrence of their group."""
     occurrences = stage(line_fingerprints(texts), "line-fingerprints")
     place = F.struct("doc_id", "line_no")
     lines = occurrences.groupBy("node").agg(
         F.min("fingerprint").alias("fingerprint"), F.min(place).alias("first"), F.count("*").alias("count")
     )
     lines = stage(lines, "distinct-lines")
-    similar = _similar_groups(lines, texts, masks, min_similarity)
-    linked = stage(attach(lines, similar, "inner", "node"), "linked-lines")
-    groups = linked.groupBy("component").agg(F.min("first").alias("first"), F.count("*").alias("count"))
-    grouped = salted_join(linked.select("node", "component"), groups, "component", "node", counts=groups)
-    firsts = grouped.select("node", "first").union(lines.where("count > 1").select("node", "first"))
-    keepers = stage(firsts.groupBy("node").agg(F.min("first").alias("first")), "kept-lines")
-    return salted_join(occurrences, keepers, "node", "doc_id", counts=lines).where(place != F.col("first"))
+    return later_occurrences(occurrences, lines, _similar_groups(lines, texts, masks, min_similarity))
 
 
 def remove_repeated_lines(
@@ -182,14 +179,5 @@ def remove_repeated_lines(
         raise ValueError("The least similarity must be above 0 and at most 1.")
     texts, masks = texts_of(docs), simhash.pigeonhole_masks(blocks, equal_blocks)
     with scratch(docs.sparkSession) as keep:
-        later = _later_occurrences(texts, masks, min_similarity).groupBy("doc_id")
-        removed = keep(later.agg(F.sort_array(F.collect_list("line_no")).alias("removed")), "removed-lines")
-    marked = attach(texts, removed, extra_bytes=4 * F.size("removed")).withColumn("lines", F.split("text", "\n"))
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
-    rest = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
-    return marked.select(
-        "doc_id",
-        F.coalesce(rest, "text").alias("text"),
-        F.size("lines").alias("n_lines"),
-        F.coalesce("removed", F.array().cast("array<int>")).alias("removed_lines"),
-    )
+        removed = keep(_later_occurrences(texts, masks, min_similarity), "removed-lines")
+    return without_lines(texts, removed)

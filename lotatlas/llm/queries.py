@@ -9,10 +9,10 @@ from lotatlas.llm import warc
 from lotatlas.llm.capture_index import capture_histories
 from lotatlas.llm.decontamination import find_leaks
 from lotatlas.llm.exact_dedup import duplicate_groups
+from lotatlas.llm.fuzzy_lines import remove_similar_lines
 from lotatlas.llm.jaccard_join import similar_groups
 from lotatlas.llm.language_id import LanguageModel
 from lotatlas.llm.licenses import scan_licenses
-from lotatlas.llm.line_dedup import remove_repeated_lines
 from lotatlas.llm.mixing import Recipe, plan_mix
 from lotatlas.llm.pii import pseudonymise
 from lotatlas.llm.substring_dedup import remove_repeats
@@ -103,7 +103,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents without the lines that repeat, or nearly repeat, an earlier line of the corpus."""
-    return remove_repeated_lines(read_table(spark, data_dir))
+    return remove_similar_lines(read_table(spark, data_dir))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,11 +34,6 @@ def fingerprints(rows: DataFrame, features: str) -> DataFrame:
     return sums.select(*others, reduce(Column.bitwiseOR, votes).alias("fingerprint"))
 
 
-def distance(one: Column, other: Column) -> Column:
-    """The Hamming distance of two fingerprints."""
-    return F.bit_count(one.bitwiseXOR(other))
-
-
 def pigeonhole_masks(blocks: int, equal_blocks: int) -> list[int]:
     """A mask for each choice of `equal_blocks` among the `blocks` that a fingerprint is cut into.
 
