@@ -1,6 +1,7 @@
 """The suffix array against counting every window."""
 
 from collections import Counter
+from hashlib import sha256
 from itertools import groupby
 
 import numpy as np
@@ -10,8 +11,10 @@ from hypothesis import strategies as st
 
 from lotatlas.llm import substring_dedup
 from lotatlas.llm.multikey import rank_rows
+from lotatlas.llm.queries import repeated_passages
 from lotatlas.llm.suffixes import repeated_ranges, sparse_suffixes
 from tests.llm.corpora import documents, per_document, prose
+from tests.support import stored_rows
 
 
 def covered_bytes(texts, width):
@@ -79,3 +82,11 @@ def test_hot_passages_are_compared_across_buckets(spark, monkeypatch, held, max_
     texts = dict(enumerate([*texts, *[prose("copy", 12)] * 100]))
     assert per_document(substring_dedup.remove_repeats(documents(spark, texts), 60)) == expected_rows(texts, 60)
     assert len(passes) == 2
+
+
+def test_the_query_delivers_the_cleaned_text_beside_its_digest(spark, sample_dir):
+    expected = expected_rows({row["doc_id"]: row["text"] for row in stored_rows(sample_dir, "documents")}, 400)
+    for doc_id, row in per_document(repeated_passages(spark, sample_dir)).items():
+        kept, spans = expected[doc_id]["kept"], expected[doc_id]["spans"]
+        assert (row["text"], row["spans"]) == (kept.decode(errors="replace"), spans)
+        assert (row["kept_sha256"], row["n_spans"]) == (sha256(kept).hexdigest(), len(spans))
