@@ -15,14 +15,16 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
+from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotatlas.llm.corpus import attach, texts_of, total
+from lotatlas.llm.salting import salted_join
 from lotatlas.llm.suffixes import Suffix, densify, repeated_ranges, sparse_suffixes
 from lotatlas.llm.words import blocks
 from lotatlas.workspace import scratch, shuffle_partitions, stage
@@ -33,6 +35,7 @@ HELD_SUFFIXES = 48_000
 # Beyond this many ranges, each is divided into buckets by the hash of the lead. This bounds the sample.
 MAX_RANGES = 8192
 _SAMPLES_PER_RANGE = 16
+_BUCKETS_PER_TASK = 4
 
 Batches = Iterator[pa.RecordBatch]
 # A range of repeated bytes, or with `offset` and `text` a suffix that must still meet those of other buckets.
@@ -64,10 +67,12 @@ class _SortPass:
         size = self.width - self.reach + 1
         return [text[offset : offset + size] for _, _, offset, text in suffixes]
 
-    def draw(self, batches: Batches) -> Batches:
-        """The lead of every suffix, with a lot to sample it by."""
+    def draw(self, share: float, batches: Batches) -> Batches:
+        """The leads of about this `share` of the suffixes, each with a random lot."""
+        dice = np.random.default_rng(TaskContext.get().partitionId())
         for chunk in _chunks(self.read(batches)):
-            yield pa.record_batch({"lot": [hash(suffix[:2]) for suffix in chunk], "lead": self._leads(chunk)})
+            if drawn := list(compress(chunk, dice.random(len(chunk)) < share)):
+                yield pa.record_batch({"lot": dice.random(len(drawn)), "lead": self._leads(drawn)})
 
     def deal(self, splitters: np.ndarray, shards: int, batches: Batches) -> Batches:
         """Compressed parcels of suffixes, one per bucket. The buckets of a spread lead have negative numbers."""
@@ -104,8 +109,9 @@ def _run(sort: _SortPass, rows: DataFrame, expected_suffixes: int) -> DataFrame:
     """Sample the splitters, deal the suffixes of `rows` into buckets, and stage the findings of all buckets."""
     buckets = max(math.ceil(expected_suffixes / BUCKET_SUFFIXES), shuffle_partitions(rows.sparkSession))
     samples = min(buckets, MAX_RANGES) * _SAMPLES_PER_RANGE
-    some_rows = rows.sample(min(1.0, samples / max(rows.count(), 1)), seed=0)
-    drawn = some_rows.mapInArrow(sort.draw, "lot bigint, lead binary").orderBy(F.xxhash64("lot")).limit(samples)
+    row_share = min(1.0, samples / max(rows.count(), 1))
+    draw = partial(sort.draw, 2 * samples / max(row_share * expected_suffixes, 1))
+    drawn = rows.sample(row_share, seed=0).mapInArrow(draw, "lot double, lead binary").orderBy("lot").limit(samples)
     leads = sorted(bytes(row.lead) for row in drawn.collect())
     splitters = np.array(leads[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE], f"S{sort.width - sort.reach + 1}")
 
@@ -114,7 +120,9 @@ def _run(sort: _SortPass, rows: DataFrame, expected_suffixes: int) -> DataFrame:
 
     deal = partial(sort.deal, splitters, math.ceil(buckets / (len(splitters) + 1)))
     parcels = rows.mapInArrow(deal, "bucket bigint, size bigint, parcel binary")
-    return stage(parcels.groupBy("bucket").applyInArrow(sort_bucket, _FINDINGS), "suffix-findings")
+    tasks = max(buckets // _BUCKETS_PER_TASK, shuffle_partitions(rows.sparkSession))
+    in_buckets = parcels.repartition(tasks, "bucket").groupBy("bucket")
+    return stage(in_buckets.applyInArrow(sort_bucket, _FINDINGS), "suffix-findings")
 
 
 def _rows(batches: Batches) -> Iterator[tuple]:
@@ -135,8 +143,8 @@ def _repeated_ranges(encoded: DataFrame, width: int) -> DataFrame:
     if count := unsettled.count():
         findings = _run(_SortPass(_rows, width, middle_reach, 1), unsettled, count)
         windows = findings.where("text IS NOT NULL")
-        # Each chunk passes a window on once, so these groups are no larger than the number of chunks.
-        repeated = windows.join(windows.groupBy("text").count().where("count > 1"), "text", "left_semi")
+        shared = stage(windows.groupBy("text").count().where("count > 1"), "shared-windows")
+        repeated = salted_join(windows, shared, "text", "doc_id", "left_semi", shared)
         settled = findings.where("text IS NULL").unionByName(repeated.withColumn("end", F.col("start") + width))
         ranges = ranges.unionByName(settled.select(*ranges.columns))
     return ranges
