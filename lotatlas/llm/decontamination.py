@@ -6,14 +6,16 @@ weighs as much as the corpus, gives the latent space. Every passage is compared
 candidates are verified by their longest common subsequence with the item and by the item's answer. A long
 verbatim run is looked up directly, since it is a leak however little it adds to the cosine.
 
-The benchmark travels to the executors in blocks of bounded size. The corpus is never shuffled.
+The corpus is tokenised once and never shuffled. There is one latent space for the whole benchmark, whose items travel
+to the executors in blocks of bounded size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import lru_cache, partial, reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +29,18 @@ from lotatlas.llm.latent import TfIdf, corpus_gram_times, right_singular_vectors
 from lotatlas.llm.words import GOLDEN, Words, blocks, enumerate_groups
 from lotatlas.workspace import scratch, stage
 
-# The words of the benchmark that are searched for at once. Their term numbers fit 16 bits.
-BLOCK_WORDS = 50_000
+# The words of the benchmark's passages that one pass searches for, in an index of at most about 200 MB.
+BLOCK_WORDS = 2_000_000
+# A term is known by so many bits of its word's hash, and the latent space has at most so many columns for terms.
+_TERM_BITS = 24
+_LATENT_TERMS = 1 << 15
 # Terms in more than this share of the passages do not help retrieval. Verification still counts them.
 _COMMON_SHARE = 0.1
 # So many passages must hold a term before it can count as common, lest a tiny corpus have no terms left.
 _COMMON_PASSAGES = 100
 # An item without a stated answer is taken to end with it, in this many words.
 _ANSWER_WORDS = 4
+# So many passages are compared with so many items at once.
 _SEARCH_ROWS = 2048
 
 Batches = Iterator[pa.RecordBatch]
@@ -53,8 +59,9 @@ class Search:
 
     `overlap` is the share of an item passage's IDF weight in its heaviest common subsequence with the document
     around a candidate. A document leaks the item from `min_overlap` on, or from `min_overlap_with_answer` on if the
-    answer stands there too. Quoting `min_run_words` of the item in a row is a leak at any overlap and cosine. Items
-    with fewer than `min_item_words` would match by chance and are not searched for.
+    answer stands there too. Quoting `min_run_words` of the item in a row is a leak at any overlap and cosine. An
+    item with fewer than `min_item_words` must be quoted whole, and its words must be too rare to meet by chance: their
+    IDF weight must be more than twice the logarithm of the number of passages, which takes three words at least.
     """
 
     passage_words: int = 64
@@ -100,42 +107,43 @@ def _run_hashes(sequence: np.ndarray, words: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Runs:
-    """Every run of so many `words` in a block of item passages, with the passages that hold it."""
+    """The ascending `hashes` of every run of so many `words` in some item passages, and the passage of each."""
 
     words: int
-    hashes: pa.Array
-    holders: dict[bytes, set[int]]
+    hashes: np.ndarray
+    holders: np.ndarray
 
     @classmethod
-    def of(cls, items: list[np.ndarray], words: int) -> _Runs:
-        holders: dict[bytes, set[int]] = {}
-        for item, terms in enumerate(items):
-            for at in range(len(terms) - words + 1):
-                holders.setdefault(terms[at : at + words].tobytes(), set()).add(item)
-        return cls(words, pa.array(np.unique(np.concatenate([_run_hashes(terms, words) for terms in items]))), holders)
-
-    def quotes(self, sequence: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> set[tuple[int, int]]:
-        """(passage, item passage) for every run in a text, with the last passage that holds it."""
-        hits = np.flatnonzero(pc.is_in(_run_hashes(sequence, self.words), self.hashes))
+    def of(cls, sequence: np.ndarray, starts: np.ndarray, ends: np.ndarray, chosen: np.ndarray, words: int) -> _Runs:
+        holders, nth = enumerate_groups(np.maximum(ends - starts - words + 1, 0) * chosen)
+        hashes = _run_hashes(sequence, words)[starts[holders] + nth]
+        order = np.argsort(hashes)
+        return cls(words, hashes[order], holders[order])
+
+    def quotes(self, sequence: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A row (passage, item passage) for every run in a text, with the last passage that holds it."""
+        hashes = _run_hashes(sequence, self.words)
+        firsts = np.searchsorted(self.hashes, hashes)
+        hits = np.flatnonzero(self.hashes.take(firsts, mode="clip") == hashes)
         passages = np.searchsorted(starts, hits, "right") - 1
-        in_one_text = hits + self.words <= ends[passages]
-        return {
-            (passage, item)
-            for at, passage in zip(hits[in_one_text].tolist(), passages[in_one_text].tolist())
-            for item in self.holders.get(sequence[at : at + self.words].tobytes(), ())
-        }
+        holder_counts = np.searchsorted(self.hashes, hashes[hits], "right") - firsts[hits]
+        hit, nth = enumerate_groups(holder_counts * (hits + self.words <= ends[passages]))
+        return np.column_stack([passages[hit], self.holders[firsts[hits][hit] + nth]])
+
+
+def _term_keys(words: Words) -> np.ndarray:
+    return (words.hashes >> np.uint64(64 - _TERM_BITS)).astype(np.int32)
 
 
 def _item_passages(search: Search, batches: Batches) -> Batches:
     for block in blocks(batches):
         words, answers = (Words.of_letters(block[name], split_ideographs=True) for name in ("text", "answer"))
-        stated, text_ends = np.split(answers.hashes, np.cumsum(answers.counts)), np.cumsum(words.counts)
-        rows = []
+        keys, text_ends = _term_keys(words), np.cumsum(words.counts)
+        stated, rows = np.split(_term_keys(answers), np.cumsum(answers.counts)), []
         for item, start, end in zip(*_passages(words.counts, search.passage_words)):
-            if words.counts[item] >= search.min_item_words:
-                closing = words.hashes[text_ends[item] - min(_ANSWER_WORDS, words.counts[item]) : text_ends[item]]
-                answer = stated[item] if len(stated[item]) else closing
-                rows.append((block["item_id"][item].as_py(), words.hashes[start:end].tobytes(), answer.tobytes()))
+            closing = keys[text_ends[item] - min(_ANSWER_WORDS, words.counts[item]) : text_ends[item]]
+            answer = stated[item] if len(stated[item]) else closing
+            rows.append((block["item_id"][item].as_py(), keys[start:end], answer))
         if rows:
             yield pa.record_batch(list(map(list, zip(*rows))), ["item_id", "words", "answer"])
 
@@ -144,12 +152,12 @@ def _encode(vocabulary: pa.Array, batches: Batches) -> Batches:
     """Each text as a sequence of term numbers, in which 0 is any word outside the `vocabulary`."""
     for block in blocks(batches):
         words = Words.of_letters(block["text"], split_ideographs=True)
-        sequences = np.split(_term_numbers(words.hashes, vocabulary), np.cumsum(words.counts)[:-1])
+        sequences = np.split(_term_numbers(_term_keys(words), vocabulary), np.cumsum(words.counts)[:-1])
         yield pa.record_batch({"doc_id": block["doc_id"], "terms": [terms.tobytes() for terms in sequences]})
 
 
-def _term_numbers(hashes: np.ndarray, vocabulary: pa.Array) -> np.ndarray:
-    return (pc.index_in(hashes, vocabulary).fill_null(-1).to_numpy() + 1).astype(np.min_scalar_type(len(vocabulary)))
+def _term_numbers(keys: np.ndarray, vocabulary: pa.Array) -> np.ndarray:
+    return (pc.index_in(keys, vocabulary).fill_null(-1).to_numpy() + 1).astype(np.min_scalar_type(len(vocabulary)))
 
 
 def _sequences(batches: Batches, terms: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -180,44 +188,93 @@ def _passage_frequencies(encoded: DataFrame, terms: int, words: int) -> np.ndarr
 
 
 @dataclass(frozen=True)
-class _Index:
-    """A block of item passages, placed in the latent space `basis`."""
+class _Items:
+    """A block of item passages: their terms lie in `sequence` between `bounds`, and after them their answers."""
+
+    item_ids: np.ndarray
+    sequence: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, block: pa.Table, vocabulary: pa.Array) -> _Items:
+        lists = pa.chunked_array([*block["words"].chunks, *block["answer"].chunks])
+        bounds = np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy()))
+        return cls(block["item_id"].to_numpy(), _term_numbers(pc.list_flatten(lists).to_numpy(), vocabulary), bounds)
+
+    @property
+    def spans(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where the passages start and end."""
+        return self.bounds[: len(self.item_ids)], self.bounds[1 : len(self.item_ids) + 1]
+
+    def terms(self, item: int) -> np.ndarray:
+        return self.sequence[self.bounds[item] : self.bounds[item + 1]]
+
+    def answer(self, item: int) -> np.ndarray:
+        return self.terms(len(self.item_ids) + item)
+
+
+@dataclass(frozen=True)
+class _Space:
+    """The weights of the terms for verifying and for retrieving, the latent `basis`, and the weight of chance."""
 
-    search: Search
-    item_ids: list[int]
-    items: list[np.ndarray]
-    answers: list[np.ndarray]
     idf: np.ndarray
     retrieval_idf: np.ndarray
     basis: np.ndarray
+    chance_weight: float
+
+    def embed(self, sequence: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return TfIdf.of(sequence, starts, ends, self.retrieval_idf).folded(len(self.basis)).embed(self.basis)
+
+
+@dataclass(frozen=True)
+class _Index:
+    """A block of `items`, the `points` of those that may be `reworded`, and the `runs` that count as quotes."""
+
+    search: Search
+    space: _Space
+    items: _Items
+    reworded: np.ndarray
     points: np.ndarray
-    runs: _Runs
+    runs: list[_Runs]
+
+    @classmethod
+    def of(cls, search: Search, space: _Space, items: _Items) -> _Index:
+        starts, ends = items.spans
+        is_short = ends - starts < search.min_item_words
+        weights = np.diff(np.append(0, np.cumsum(space.idf[items.sequence]))[[0, *ends]])
+        quoted_words = np.where(is_short, (ends - starts) * (weights > space.chance_weight), search.min_run_words)
+        lengths = np.unique(quoted_words[(0 < quoted_words) & (quoted_words <= ends - starts)]).tolist()
+        runs = [_Runs.of(items.sequence, starts, ends, quoted_words == words, words) for words in lengths]
+        points = space.embed(items.sequence, starts[~is_short], ends[~is_short])
+        return cls(search, space, items, np.flatnonzero(~is_short), points.astype(np.float16), runs)
 
     def _candidates(self, sequence: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple]:
         """(passage, item passage, cosine, whether they share a run) for all that do or are close enough."""
-        quotes = np.array(list(self.runs.quotes(sequence, starts, ends)), np.int64).reshape(-1, 2)
+        for runs in self.runs:
+            passages, items = np.unique(runs.quotes(sequence, starts, ends), axis=0).T
+            own = self.space.embed(sequence, starts[passages], ends[passages])
+            theirs = self.space.embed(self.items.sequence, *(edges[items] for edges in self.items.spans))
+            yield from zip(passages.tolist(), items.tolist(), (own * theirs).sum(axis=1).tolist(), repeat(True))
         for first in range(0, len(starts), _SEARCH_ROWS):
             some = slice(first, first + _SEARCH_ROWS)
             low, high = starts[first], ends[some][-1]
-            passages = TfIdf.of(sequence[low:high], starts[some] - low, ends[some] - low, self.retrieval_idf)
-            cosines = passages.embed(self.basis) @ self.points.T
-            own = quotes[(first <= quotes[:, 0]) & (quotes[:, 0] < first + _SEARCH_ROWS)]
-            quoted = (own[:, 0] - first) * len(self.items) + own[:, 1]
-            cells = np.union1d(np.flatnonzero(cosines >= self.search.min_cosine), quoted)
-            passage, item = np.divmod(cells, len(self.items))
-            columns = passage + first, item, cosines[passage, item], np.isin(cells, quoted)
-            yield from zip(*(column.tolist() for column in columns))
+            points = self.space.embed(sequence[low:high], starts[some] - low, ends[some] - low)
+            for first_item in range(0, len(self.points), _SEARCH_ROWS):
+                cosines = points @ self.points[first_item : first_item + _SEARCH_ROWS].astype(np.float32).T
+                passage, item = np.nonzero(cosines >= self.search.min_cosine)
+                columns = passage + first, self.reworded[item + first_item], cosines[passage, item]
+                yield from zip(*(column.tolist() for column in columns), repeat(False))
 
     def _verify(self, item: int, nearby: np.ndarray, is_quoted: bool) -> tuple[float, bool] | None:
         """The overlap and whether the answer is `nearby`, if they make a leak or the item `is_quoted`."""
-        terms, answer, search = self.items[item], self.answers[item], self.search
-        weights = self.idf[terms]
-        is_nearby = np.zeros(len(self.idf), bool)
+        terms, answer, search = self.items.terms(item), self.items.answer(item), self.search
+        weights = self.space.idf[terms]
+        is_nearby = np.zeros(len(self.space.idf), bool)
         is_nearby[nearby] = True
         least_weight = min(search.min_overlap, search.min_overlap_with_answer) * weights.sum()
         if not is_quoted and weights @ is_nearby[terms] < least_weight:
             return None
-        overlap = min(common_weight(terms, nearby, self.idf) / weights.sum(), 1.0)
+        overlap = min(common_weight(terms, nearby, self.space.idf) / weights.sum(), 1.0)
         openings = np.flatnonzero(nearby == answer[0])
         has_answer = any(np.array_equal(nearby[at : at + len(answer)], answer) for at in openings)
         needed = search.min_overlap_with_answer if has_answer else search.min_overlap
@@ -225,58 +282,73 @@ class _Index:
 
     def matches(self, batches: Batches) -> Batches:
         """The verified candidates among encoded texts."""
-        for doc_ids, counts, sequence in _sequences(batches, len(self.idf)):
+        for doc_ids, counts, sequence in _sequences(batches, len(self.space.idf)):
             text, starts, ends = _passages(counts, self.search.passage_words)
             bounds = np.append(0, np.cumsum(counts))
             found = []
             for passage, item, cosine, is_quoted in self._candidates(sequence, starts, ends):
-                doc, margin = text[passage], len(self.items[item]) // 2 + len(self.answers[item])
+                doc, margin = text[passage], len(self.items.terms(item)) // 2 + len(self.items.answer(item))
                 low, high = max(starts[passage] - margin, bounds[doc]), min(ends[passage] + margin, bounds[doc + 1])
                 if verdict := self._verify(item, sequence[low:high], is_quoted):
                     first_word = starts[passage] - bounds[doc]
-                    found.append((doc_ids[doc], self.item_ids[item], verdict[0], cosine, verdict[1], first_word))
+                    found.append((doc_ids[doc], self.items.item_ids[item], verdict[0], cosine, verdict[1], first_word))
             if found:
                 yield pa.record_batch(list(map(list, zip(*found))), _MATCHES_ARROW)
 
 
-def _search_block(texts: DataFrame, block: pa.Table, search: Search) -> DataFrame:
-    """The matches of one block of item passages in all `texts`."""
-    hashed = [np.frombuffer(value, np.uint64) for name in ("words", "answer") for value in block[name].to_pylist()]
-    vocabulary = pa.array(np.unique(np.concatenate(hashed)))
-    sequence, bounds = _term_numbers(np.concatenate(hashed), vocabulary), np.cumsum([0, *map(len, hashed)])
-    parts = np.split(sequence, bounds[1:-1])
-    starts, ends = bounds[: len(block)], bounds[1 : len(block) + 1]
-    encoded = stage(texts.mapInArrow(partial(_encode, vocabulary), "doc_id bigint, terms binary"), "term-sequences")
-
-    frequencies = _passage_frequencies(encoded, len(vocabulary) + 1, search.passage_words)
+def _fit_space(encoded: DataFrame, item_blocks: Callable[[], Iterator[_Items]], terms: int, search: Search) -> _Space:
+    """Weigh the terms by the `encoded` corpus, and find the latent space of its passages and those of all items."""
+    frequencies = _passage_frequencies(encoded, terms, search.passage_words)
     idf = np.log((frequencies[0] + 2) / (frequencies + 1))
-    is_term = frequencies <= max(_COMMON_SHARE * frequencies[0], _COMMON_PASSAGES)
+    is_rare = frequencies <= max(_COMMON_SHARE * frequencies[0], _COMMON_PASSAGES)
+    is_term, item_count = is_rare.copy(), 0
     # An item that fills much of the corpus makes its own words common, so each keeps at least its rarer half.
-    for terms in parts[: len(block)]:
-        if 4 * is_term[terms].sum() < len(terms):
-            is_term[terms[frequencies[terms] <= np.median(frequencies[terms])]] = True
+    for items in item_blocks():
+        item_count += len(items.item_ids)
+        for own in map(items.terms, range(len(items.item_ids))):
+            if 4 * is_rare[own].sum() < len(own):
+                is_term[own[frequencies[own] <= np.median(frequencies[own])]] = True
     is_term[0] = False
-    retrieval_idf = idf * is_term
+    retrieval_idf, columns = idf * is_term, min(terms, _LATENT_TERMS)
+
+    def passages_of(batches: Batches) -> Iterator[TfIdf]:
+        return (rows.folded(columns) for rows in _weighted_passages(search.passage_words, retrieval_idf, batches))
 
-    items = TfIdf.of(sequence, starts, ends, retrieval_idf)
-    passages_of = partial(_weighted_passages, search.passage_words, retrieval_idf)
+    def items_gram_times(dense: np.ndarray) -> np.ndarray:
+        weighted = (TfIdf.of(items.sequence, *items.spans, retrieval_idf).folded(columns) for items in item_blocks())
+        return sum(rows.gram_times(dense) for rows in weighted)
 
     def gram_times(dense: np.ndarray) -> np.ndarray:
-        corpus_weight = np.float32(items.count / max(frequencies[0], 1))
-        return items.gram_times(dense) + corpus_weight * corpus_gram_times(encoded, passages_of, dense)
+        corpus_weight = np.float32(item_count / max(frequencies[0], 1))
+        return items_gram_times(dense) + corpus_weight * corpus_gram_times(encoded, passages_of, dense)
+
+    basis = right_singular_vectors(gram_times, items_gram_times, columns, search.rank, search.passes)
+    return _Space(idf, retrieval_idf, basis, chance_weight=2 * np.log(frequencies[0] + 2))
+
 
-    basis = right_singular_vectors(gram_times, items.gram_times, len(idf), search.rank, search.passes)
-    item_ids, texts_and_answers = block["item_id"].to_pylist(), (parts[: len(block)], parts[len(block) :])
-    runs = _Runs.of(parts[: len(block)], search.min_run_words)
-    index = _Index(search, item_ids, *texts_and_answers, idf, retrieval_idf, basis, items.embed(basis), runs)
-    return encoded.mapInArrow(index.matches, _MATCHES)
+def _matches(texts: DataFrame, passages: DataFrame, search: Search) -> Iterator[DataFrame]:
+    """The staged matches in all `texts`, for each block of the item `passages`."""
+    numbers = [row.block for row in passages.select("block").distinct().orderBy("block").collect()]
+    if not numbers:
+        return
+    keys = passages.select(F.explode(F.concat("words", "answer")).alias("key")).distinct().toArrow()
+    vocabulary = keys["key"].combine_chunks().sort()
+
+    @lru_cache(maxsize=1)
+    def block(number: int) -> _Items:
+        return _Items.of(passages.where(F.col("block") == number).toArrow().sort_by("earlier"), vocabulary)
+
+    encoded = stage(texts.mapInArrow(partial(_encode, vocabulary), "doc_id bigint, terms binary"), "term-sequences")
+    space = _fit_space(encoded, partial(map, block, numbers), len(vocabulary) + 1, search)
+    for items in map(block, numbers):
+        yield stage(encoded.mapInArrow(_Index.of(search, space, items).matches, _MATCHES), "matches")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """A row per document and item that it leaks, with `overlap`, `cosine`, `has_answer` and the passage's `first_word`.
 
     `benchmark` has an integer `item_id`, a `text` and optionally an `answer`. Case and punctuation are ignored.
-    Items without an id or with too few words are skipped, and repeated items count once. One passage of a long item
+    Items without an id or without words are skipped, and repeated items count once. One passage of a long item
     is enough, and so is one long verbatim run. Odd documents are treated as `lotatlas.llm` describes.
     """
     spark = docs.sparkSession
@@ -285,17 +357,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     text, answer = (F.make_valid_utf8(F.coalesce(part.cast("string"), F.lit(""))) for part in (F.col("text"), answer))
     items = benchmark.select(F.col("item_id").cast("bigint"), text.alias("text"), answer.alias("answer"))
     with scratch(spark) as keep:
-        cut = partial(_item_passages, search)
-        passages = items.where("item_id IS NOT NULL").mapInArrow(cut, "item_id bigint, words binary, answer binary")
-        earlier = {"earlier": ordered.sum_before(F.expr("(length(words) + length(answer)) DIV 8"))}
+        cut, listed = partial(_item_passages, search), "item_id bigint, words array<int>, answer array<int>"
+        passages = items.where("item_id IS NOT NULL").mapInArrow(cut, listed)
+        earlier = {"earlier": ordered.sum_before(F.size("words") + F.size("answer"))}
         passages = ordered.scan(stage(passages.distinct(), "item-passages"), [], passages.columns, earlier)
         passages = stage(passages.withColumn("block", F.floor(F.col("earlier") / BLOCK_WORDS)), "item-blocks")
 
-        found = [spark.createDataFrame(_MATCHES_ARROW.empty_table())]
-        for (number,) in passages.select("block").distinct().collect():
-            block = passages.where(F.col("block") == number).toArrow().sort_by("earlier")
-            with scratch(spark) as keep_matches:
-                found.append(keep_matches(_search_block(texts, block, search), "matches"))
+        found = [spark.createDataFrame(_MATCHES_ARROW.empty_table()), *_matches(texts, passages, search)]
         best = F.max(F.struct("overlap", "cosine", "has_answer", "first_word")).alias("best")
         leaks = reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(best)
         return keep(leaks.select("doc_id", "item_id", "best.*"), "leaks")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +63,10 @@ class TfIdf:
         norms = np.sqrt(np.bincount(rows, values * values, len(starts)))
         return cls(len(starts), rows, terms, (values / norms[rows]).astype(np.float32))
 
+    def folded(self, columns: int) -> TfIdf:
+        """This matrix with at most so many `columns`. Terms beyond them share a column with another."""
+        return replace(self, terms=self.terms % columns)
+
     def times(self, dense: np.ndarray) -> np.ndarray:
         """This matrix times one with a row per term."""
         return _grouped_sums(self.rows, self.count, self.terms, self.values, dense)

@@ -1,7 +1,10 @@
 """Latent retrieval against a dense SVD and against verifying every document with every item."""
 
+import math
 import random
+from collections import Counter
 from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -104,3 +107,40 @@ def test_answers_long_items_and_odd_rows_in_several_blocks(spark, monkeypatch):
     docs = documents(spark, clean | {doc_id: text for (doc_id, _), text in leaking.items()})
     assert pairs_of(find_leaks(docs, benchmark_of(spark, items))) == leaking.keys()
     assert len(per_document(drop_contaminated(docs, benchmark_of(spark, [])))) == len(clean) + len(leaking)
+
+
+def test_a_short_item_counts_when_quoted_whole_unless_its_words_are_common(spark):
+    rare, common = words("rare", 5), [word for word, _ in Counter(natural("all", 5000)).most_common(4)]
+    planted = [rare, rare[:4], [*rare[:2], "other", *rare[2:]], common]
+    docs = documents(spark, {number: around(number, planted[number] if number < 4 else []) for number in range(40)})
+    assert pairs_of(find_leaks(docs, benchmark_of(spark, [(1, " ".join(rare)), (2, " ".join(common))]))) == {(0, 1)}
+    assert find_leaks(documents(spark, {}), benchmark_of(spark, [(1, " ".join(rare))])).isEmpty()
+
+
+def test_leaks_are_those_of_a_plain_comparison_in_blocks_of_any_size(spark, monkeypatch):
+    items = [natural(f"item {number}", 12) for number in range(40)]
+    texts = {seed: [*natural(seed, 20), *reworded(items[seed % 40], seed)[seed // 40 :]] for seed in range(200)}
+    frequencies = Counter(word for text in texts.values() for word in set(text))
+
+    def weight(word):
+        return math.log((len(texts) + 2) / (frequencies[word] + 1))
+
+    def leaks(item, text):
+        best = [0] * (len(text) + 1)
+        for word in item:
+            gains = (max(best[at + 1], best[at] + weight(word) * (word == other)) for at, other in enumerate(text))
+            best = list(accumulate(gains, max, initial=0))
+        has_answer = f" {' '.join(item[-4:])} " in f" {' '.join(text)} "
+        return best[-1] >= (0.45 if has_answer else 0.6) * sum(map(weight, item))
+
+    expected = {(doc_id, at) for doc_id, text in texts.items() for at, item in enumerate(items) if leaks(item, text)}
+    docs = documents(spark, {doc_id: " ".join(text) for doc_id, text in texts.items()})
+    benchmark = benchmark_of(spark, enumerate(map(" ".join, items)))
+    found = pairs_of(find_leaks(docs, benchmark))
+    assert found <= expected and len(found) >= 0.97 * len(expected) > 100
+
+    staged, stage = [], decontamination.stage
+    monkeypatch.setattr(decontamination, "stage", lambda rows, label: staged.append(label) or stage(rows, label))
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 200)
+    assert pairs_of(find_leaks(docs, benchmark)) == found
+    assert (staged.count("term-sequences"), staged.count("matches")) == (1, 4)
