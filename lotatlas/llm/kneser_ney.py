@@ -128,14 +128,29 @@ def class_distributions(grams: DataFrame, contexts: DataFrame) -> tuple[np.ndarr
     return keys, distribution(ordinary), distribution(toxic)
 
 
-def mean_log_ratios(texts: pa.Array, contexts: np.ndarray, log_ratios: np.ndarray) -> np.ndarray:
-    """Per text, the sum of `log_ratios` (by context and byte) over its n-grams, divided by its number of words."""
+def sparse_log_ratios(grams: DataFrame, contexts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams after a bounded set of `contexts`, each with the log of its toxic over its ordinary probability.
+
+    All bytes that a context was never seen with have the same ratio, since both classes back off to the same counts.
+    It stands under the byte 0, which no word holds.
+    """
+    keys, ordinary, toxic = class_distributions(grams, contexts)
+    ratios = np.log(toxic / ordinary)
+    is_listed = np.abs(ratios - ratios[:, :1]) > 1e-9
+    is_listed[:, 0] = True
+    context, byte = np.nonzero(is_listed)
+    return (keys[context] << 8 | byte).view(np.uint64), ratios[is_listed].astype(np.float32)
+
+
+def mean_log_ratios(texts: pa.Array, listed: np.ndarray, log_ratios: np.ndarray) -> np.ndarray:
+    """Per text, the sum of the sorted `sparse_log_ratios` over its n-grams, divided by its number of words."""
     words = Words.of_letters(texts)
     examples, numbers = words.vocabulary()
     grams, word = spell(words, examples)
-    context = (grams >> np.uint64(8)).view(np.int64)
-    row = np.searchsorted(contexts, context)
-    differs = np.append(contexts, -1)[row] == context
-    of_word = np.bincount(word[differs], log_ratios[row[differs], grams[differs].astype(np.uint8)], len(examples))
+    unseen = np.searchsorted(listed, grams & ~LOW_BYTES[1])
+    differs = listed.take(unseen, mode="clip") == grams & ~LOW_BYTES[1]
+    own = np.searchsorted(listed, grams[differs])
+    row = np.where(listed.take(own, mode="clip") == grams[differs], own, unseen[differs])
+    of_word = np.bincount(word[differs], log_ratios[row], len(examples))
     of_text = np.bincount(np.repeat(np.arange(len(texts)), words.counts), of_word[numbers], len(texts))
     return of_text / np.maximum(words.counts, 1)

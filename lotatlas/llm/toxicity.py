@@ -2,8 +2,8 @@
 
 A text's evidence is its log-likelihood per word under the toxic model minus that under the ordinary one (see
 `kneser_ney`). A logistic curve, fitted on the labelled texts, turns the evidence into a probability. The counts
-cover all labelled texts and stay a table. Only contexts in which the models differ are sent to the executors, a
-bounded number per pass, because the others cancel out.
+cover all labelled texts and stay a table. Only contexts in which the models differ are sent to the executors, as
+a sparse table of bounded size, because the others cancel out.
 """
 
 from __future__ import annotations
@@ -24,8 +24,11 @@ from lotatlas.llm.words import blocks
 from lotatlas.workspace import stage
 
 THRESHOLD = 0.3
-# 16 MB of log ratios. More contexts take more passes over the texts and give the same scores.
-CONTEXTS_PER_PASS = 16_384
+# A pass over the texts carries about 100 MB of log ratios at most. More passes give the same scores.
+CONTEXTS_PER_PASS = 4_000_000
+_GRAMS_PER_PASS = 8_000_000
+# The distributions of so many contexts are worked out at once, from the counts alone.
+_CONTEXTS_PER_STEP = 16_384
 # Evidence is linear up to about this size and logarithmic beyond, so that extreme texts cannot bend the curve.
 _EVIDENCE_SCALE = 0.05
 
@@ -38,9 +41,9 @@ def _readable(docs: DataFrame) -> DataFrame:
     return texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
 
 
-def _weigh(contexts: np.ndarray, log_ratios: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _weigh(grams: np.ndarray, log_ratios: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, max_bytes=kneser_ney.BLOCK_BYTES):
-        evidence = kneser_ney.mean_log_ratios(block["text"], contexts, log_ratios)
+        evidence = kneser_ney.mean_log_ratios(block["text"], grams, log_ratios)
         yield block.drop_columns("text").append_column("log_ratio", pa.array(evidence))
 
 
@@ -94,17 +97,26 @@ class ToxicityModel:
         slope, intercept = _fit_curve(*np.array(histogram, float).T)
         return replace(model, slope=slope, intercept=intercept)
 
+    def _tables(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The sorted n-grams and log ratios for each pass."""
+        contexts, held = self.contexts.count(), []
+        steps = math.ceil(contexts / min(_CONTEXTS_PER_STEP, CONTEXTS_PER_PASS))
+        for number in range(steps):
+            share = self.contexts.where(F.pmod(F.xxhash64("context"), F.lit(steps)) == number)
+            held.append(kneser_ney.sparse_log_ratios(self.grams, share))
+            size = sum(len(grams) for grams, _ in held)
+            is_full = size >= _GRAMS_PER_PASS or len(held) * contexts >= steps * CONTEXTS_PER_PASS
+            if size and (is_full or number == steps - 1):
+                grams, log_ratios = map(np.concatenate, zip(*held))
+                order, held = np.argsort(grams), []
+                yield grams[order], log_ratios[order]
+
     def _evidence(self, texts: DataFrame) -> DataFrame:
         """The rows of `texts` with `log_ratio` in place of `text`."""
         others = texts.drop("text")
         neutral = others.withColumn("log_ratio", F.lit(0.0))
-        passes, parts = math.ceil(self.contexts.count() / CONTEXTS_PER_PASS), []
-        for number in range(passes):
-            share = self.contexts.where(F.pmod(F.xxhash64("context"), F.lit(passes)) == number)
-            contexts, ordinary, toxic = kneser_ney.class_distributions(self.grams, share)
-            weigh = partial(_weigh, contexts, np.log(toxic / ordinary).astype(np.float32))
-            parts.append(texts.mapInArrow(weigh, neutral.schema))
-        if passes < 2:
+        parts = [texts.mapInArrow(partial(_weigh, *table), neutral.schema) for table in self._tables()]
+        if len(parts) < 2:
             return parts[0] if parts else neutral
         return reduce(DataFrame.union, parts).groupBy(*others.columns).agg(F.sum("log_ratio").alias("log_ratio"))
 

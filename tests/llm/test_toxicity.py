@@ -1,6 +1,8 @@
 """The class-conditional models: proper distributions, held-out accuracy, and odd input."""
 
+import math
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,7 @@ from lotatlas.llm import kneser_ney, toxicity
 from lotatlas.llm.queries import read_table, toxicity_scores
 from lotatlas.llm.toxicity import ToxicityModel, drop_toxic
 from tests.llm.corpora import documents, natural, per_document
+from tests.support import executed_plan
 
 
 def text_with(seed, insults):
@@ -61,6 +64,60 @@ def test_without_labels_of_both_classes(spark, labels, score):
     assert [row.score for row in scores.collect()] == pytest.approx([score] * 2)
 
 
+def plain_log_ratio(examples):
+    """A function that gives a text's evidence, from dictionaries of the n-grams of (text, is_toxic) `examples`."""
+
+    def grams_of(word):
+        padded = f"{' ' * 7}{word} ".encode()
+        return [(padded[at : at + 7], padded[at + 7]) for at in range(len(padded) - 7)]
+
+    counts, preceding = defaultdict(lambda: (Counter(), Counter())), defaultdict(lambda: defaultdict(set))
+    for text, is_toxic in examples:
+        for context, byte in (gram for word in set(text.split()) for gram in grams_of(word)):
+            counts[context][is_toxic][byte] += 1
+            for cut in range(1, 8):
+                preceding[context[cut:]][byte].add(context[cut - 1])
+    totals = [sum(both[side].total() for both in counts.values()) for side in (0, 1)]
+
+    def is_telling(both, byte):
+        pooled = both[0][byte] + both[1][byte]
+        shares = [2 * totals[side] / (2 * totals[side] + totals[1 - side]) for side in (0, 1)]
+        return any(own[byte] - 0.5 > pooled * p + 4 * math.sqrt(pooled * p * (1 - p)) for own, p in zip(both, shares))
+
+    def discounted(own, byte, backoff):
+        return (max(own[byte] - 0.75, 0) + 0.75 * len(own) * backoff) / own.total() if own else backoff
+
+    def probability(side, context, byte):
+        shared, both = 1 / 256, counts[context]
+        for cut in range(7, 0, -1):
+            continuations = Counter({key: len(seen) for key, seen in preceding[context[cut:]].items()})
+            shared = discounted(continuations, byte, shared)
+        own = Counter({key: n for key, n in both[side].items() if is_telling(both, key)})
+        pooled = Counter({key: n for key, n in (both[0] + both[1]).items() if not is_telling(both, key)})
+        share = own.total() / max(both[side].total(), 1)
+        return share * discounted(own, byte, shared) + (1 - share) * discounted(pooled, byte, shared)
+
+    def evidence(text):
+        grams = [gram for word in text.split() for gram in grams_of(word)]
+        return sum(math.log(probability(1, *gram) / probability(0, *gram)) for gram in grams) / len(text.split())
+
+    return evidence
+
+
+def test_the_evidence_is_that_of_models_made_of_dictionaries(spark, monkeypatch):
+    insults = [["wyxhead", f"quöx{'abc'[seed % 3]}"] * (seed % 4 == 0) for seed in range(200)]
+    examples = [(text_with(seed, own), bool(own)) for seed, own in enumerate(insults)]
+    labels = labels_of(spark, [(doc_id, int(is_toxic)) for doc_id, (_, is_toxic) in enumerate(examples)])
+    fitted = ToxicityModel.fit(documents(spark, {doc_id: text for doc_id, (text, _) in enumerate(examples)}), labels)
+    texts = dict(enumerate(text_with(f"new {own}", own) for own in ([], ["wyxhead"], ["wyxq", "quöxz", "wy", "q7"])))
+    monkeypatch.setattr(toxicity, "_CONTEXTS_PER_STEP", fitted.contexts.count() // 2)
+    scores, evidence = fitted.score(documents(spark, texts)), plain_log_ratio(examples)
+    found = {doc_id: row["log_ratio"] for doc_id, row in per_document(scores).items()}
+    assert found == pytest.approx({doc_id: evidence(text) for doc_id, text in texts.items()}, abs=1e-6)
+    assert executed_plan(scores).count("MapInArrow") == 1
+    assert fitted.score(documents(spark, {})).isEmpty()
+
+
 def test_held_out_accuracy(spark, large_dir):
     judged = toxicity_scores(spark, large_dir).where("held_out").join(read_table(spark, large_dir, "labels"), "doc_id")
     toxic, predicted, score = np.array(judged.select("toxic", "predicted", "score").collect()).T
