@@ -2,7 +2,8 @@
 
 Every distinct entity of the corpus gets one surrogate, so mentions that referred to the same thing still do, within
 and across documents. A surrogate that equals a real entity or another surrogate is drawn again, so different things
-stay different. Known given names are instead permuted within their script and gender.
+stay different. Known given names are instead permuted within their script and gender. Other names are drawn from pools
+of real ones, a given name by the gender of the titles that stand before it.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lotatlas.llm import surrogates
 from lotatlas.llm.corpus import attach, literal_table, texts_of
-from lotatlas.llm.pii_entities import GIVEN_NAMES, kind_of, mention_pattern, trait
+from lotatlas.llm.pii_entities import GIVEN_NAMES, given_names_after_titles, kind_of, mention_pattern, trait
 from lotatlas.llm.salting import salted_join
 from lotatlas.workspace import scratch, stage
 
@@ -28,6 +29,15 @@ def find_mentions(texts: DataFrame) -> DataFrame:
     return found.withColumn("kind", kind_of(F.col("mention"))).withColumn("value", value)
 
 
+def _genders(texts: DataFrame, mentions: DataFrame) -> DataFrame:
+    """(`kind`, `value`, `role`) for the given names after titles, with the gender that most of those show."""
+    named = stage(mentions.where("kind = 'name'").select("doc_id").distinct(), "documents-with-names")
+    found = (part for role in ("female", "male") for part in (F.lit(role), given_names_after_titles("text", role)))
+    listed = attach(texts, named, "left_semi").select(F.explode(F.create_map(*found)).alias("role", "names"))
+    votes = listed.select("role", F.explode("names").alias("name")).groupBy(F.lower("name").alias("value"))
+    return votes.agg(F.lit("name").alias("kind"), F.mode("role", deterministic=True).alias("role"))
+
+
 def _given_name_cycles(spark: SparkSession, key: str) -> DataFrame:
     """Each known given name with the next one of its list, in an order that depends on the key."""
     rows = [(name.lower(), *group) for group, names in GIVEN_NAMES.items() for name in names.split()]
@@ -38,24 +48,25 @@ def _given_name_cycles(spark: SparkSession, key: str) -> DataFrame:
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """(`kind`, `value`, `surrogate`) for all the staged `entities` and the known given names.
+    """(`kind`, `value`, `surrogate`) for all the staged `entities` (`kind`, `value`, `role`) and the known given names.
 
     No two surrogates of a kind are equal. Of entities that draw the same one, the least `value` gets it.
     """
-    entities = entities.select("kind", "value")
     settled = [_given_name_cycles(entities.sparkSession, key)]
     pending = entities.join(F.broadcast(settled[0]), ["kind", "value"], "left_anti")
     for attempt in count():
         seed = surrogates.keyed_digest(key, F.concat_ws(" ", "kind", F.lit(str(attempt)), "value"))
-        surrogate = surrogates.propose(F.col("kind"), F.col("value"), F.col("seed"), attempt)
-        drawn = pending.withColumn("seed", seed).select("kind", "value", surrogate.alias("surrogate"))
+        drawing = F.col("value"), F.col("seed"), attempt
+        pooled = surrogates.pooled_name(F.col("role"), *drawing)
+        surrogate = F.coalesce(pooled, surrogates.propose(F.col("kind"), *drawing))
+        drawn = pending.withColumn("seed", seed).select("kind", "value", "role", surrogate.alias("surrogate"))
         # What is taken joins the contest without a value, which sorts first and so beats every proposal.
-        taken = reduce(DataFrame.union, [table.drop("value") for table in settled] + [entities])
+        taken = reduce(DataFrame.union, [table.drop("value") for table in settled] + [entities.select("kind", "value")])
         contest = drawn.unionByName(taken, allowMissingColumns=True)
         rank = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy("value"))
         judged = stage(contest.withColumn("has_won", rank == 1).where("value IS NOT NULL"), "surrogates")
-        settled.append(judged.where("has_won").drop("has_won"))
-        pending = judged.where("NOT has_won").select("kind", "value")
+        settled.append(judged.where("has_won").drop("has_won", "role"))
+        pending = judged.where("NOT has_won").select("kind", "value", "role")
         if pending.isEmpty():
             return reduce(DataFrame.union, settled)
 
@@ -63,10 +74,10 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """Per document: its `text` with surrogates, the number `n_replaced` of mentions, and their distinct `kinds`.
 
-    The kinds are those of `pii_entities`. A surrogate has its mention's script, case, punctuation and length, and
-    grows only if nearly every value of that format is taken. Reruns with the same `key` and corpus agree. The key
-    shows in query plans, so event logs must be as private as the key. A text without mentions, including a null or
-    empty one, has 0 replaced. Odd rows are treated as `lotatlas.llm` describes.
+    The kinds are those of `pii_entities`. A surrogate has its mention's script, case and punctuation. Unless it is a
+    given name it also has its length, and grows only if nearly every value of that format is taken. Reruns with the
+    same `key` and corpus agree. The key shows in query plans, so event logs must be as private as the key. A text
+    without mentions, including a null or empty one, has 0 replaced. Odd rows are treated as `lotatlas.llm` describes.
     """
     if not key:
         raise ValueError("A secret key is needed.")
@@ -74,7 +85,9 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     # The tables that hold real values are removed when this block ends.
     with scratch(docs.sparkSession) as keep:
         mentions = stage(find_mentions(texts), "mentions")
-        entities = stage(mentions.groupBy("kind", "value").count(), "entities")
+        entities = mentions.groupBy("kind", "value").count().join(_genders(texts, mentions), ["kind", "value"], "left")
+        role = F.coalesce("role", F.when(F.col("kind") == "name", "family"))
+        entities = stage(entities.withColumn("role", role), "entities")
         entity = F.concat_ws(" ", "kind", "value").alias("entity")
         assigned = assign_surrogates(entities, key).select(entity, "surrogate")
         counts = entities.select(entity, "count")

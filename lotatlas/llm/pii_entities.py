@@ -24,21 +24,31 @@ class Kind(NamedTuple):
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _KEY_PREFIX = "AKIA|gh[pousr]_|sk-|xox[abp]-"
-_HEX_KEY = r"(?=\p{XDigit}{0,31}\d)\p{XDigit}{32,}+"
+# Forty digits are the name of a commit, and a checksum is announced as one.
+_HEX_KEY = (
+    r"(?=\p{XDigit}{32})(?=\p{XDigit}{0,31}\d)(?!\p{XDigit}{40}\b)"
+    r"(?<!(?i:commit|checksum|digest|md5|sha|sha-?\d{1,3})[ :=]{1,3})\p{XDigit}++"
+)
+_HEXTET = r"\p{XDigit}{1,4}"
+_HEXTETS = rf"{_HEXTET}(?::{_HEXTET}){{0,5}}"
+_SHORTENED_IPV6 = rf"(?=[23fF]\p{{XDigit}}{{3}}:[\p{{XDigit}}:]*?\d){_HEXTETS}::{_HEXTETS}"
+# Thai, kana, Han and Hangul, in which a word may touch a number or an address.
+_UNSPACED = r"\u0E00-\u0E7F\u3040-\u9FFF\uAC00-\uD7AF"
+_IN_WORD = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]"
 _ASSIGNED = r"""(?<=(?i:token|secret|key|password)["']?\s{0,3}[=:]\s{0,3}["']?)"""
 _CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?+[\p{Ll}\p{M}]++(?:\p{Lu}[\p{Ll}\p{M}]++)*+"
 
 # In order of precedence.
 STRUCTURED = (
-    Kind("email", r"(?<![._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++){1,8}", tail=r"\.[^.]+"),
+    Kind("email", rf"(?<![._%+-])[{_IN_WORD}._%+-]++@[{_IN_WORD}-]++(?:\.[{_IN_WORD}-]++){{1,8}}", tail=r"\.[^.]+"),
     Kind("iban", r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?", layout=" ", head="[a-z]{2}"),
-    Kind("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", layout=" -", head=r"\d"),
+    Kind("card", r"\d{16}|[3-6]\d{12,18}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", layout=" -", head=r"\d"),
     Kind("national_id", r"\d{3}-\d{2}-\d{4}"),
     Kind("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
-    Kind("ipv6", r"\p{XDigit}{1,4}(?::\p{XDigit}{1,4}){7}"),
+    Kind("ipv6", rf"{_HEXTET}(?::{_HEXTET}){{7}}|{_SHORTENED_IPV6}"),
     Kind(
         "phone",
-        r"(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+        r"(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}|0[1-9]\d{1,2}[ -]\d{3,4}[ -]\d{4}"
         r"|\+(?!1[ .(-]+\d{3}\D)\d{1,3}[ .-]?(?:\(\d{1,4}\))?(?:[ .-]?\d){6,12}",
         layout=" .-()",
         head=r"\+(?:[17]|\d\d)",
@@ -50,10 +60,22 @@ STRUCTURED = (
     ),
 )
 # The tails are endings of family names that show gender.
-NAME = Kind("name", _CAPITALISED, tail="(?<=..)(?:ов|ова|ев|ева|ин|ина|ский|ская|ος|ης|ου|ski|ska|ová|son|dóttir)")
+NAME = Kind(
+    "name",
+    rf"{_CAPITALISED}|\p{{Lu}}{{2,15}}+",
+    tail="(?<=..)(?:ов|ова|ев|ева|ин|ина|ский|ская|ος|ης|ου|ski|ska|ová|son|dóttir)",
+)
 KINDS = (*STRUCTURED, NAME)
 
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra Bapak Ibu".split()
+# Forms of address, by the gender that they show.
+TITLES = {
+    "female": "Mrs Ms Miss Frau Madame Mme Señora Sra Ibu".split(),
+    "male": "Mr Herr Monsieur Señor Sr Bapak".split(),
+    None: "Dr Prof".split(),
+}
+# Words that headlines capitalise, and that are no part of a name there.
+_ARTICLES = "The|An|His|Her|Their|Its"
+_FUNCTION_WORDS = f"{_ARTICLES}|And|Or|But|Of|In|On|At|For|With|From|By|Is|Was|Has|Says|Said"
 
 # Common given names by script and gender. A name is replaced by another of its own list.
 GIVEN_NAMES = {
@@ -67,6 +89,24 @@ GIVEN_NAMES = {
     ("Greek", "male"): "Βασίλειος Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Χρήστος",
 }
 
+# Further common names, from which the names that are not listed above get their surrogates.
+NAME_POOLS = {
+    ("Latin", "female"): "Ada Agnes Alma Amalia Amira Astrid Ayu Beatriz Bianca Carla Celia Clara Dalia Diana Dora "
+    "Edith Elsa Erika Eva Fiona Flora Frida Gloria Greta Helga Ida Inés Irene Iris Karin Leila Lena Lidia Lina Luisa "
+    "Marta Mira Nadia Nina Nora Paula Petra Ratna Rita Rosa Selma Silvia Sonia Tania Vera",
+    ("Latin", "male"): "Adam Albert Aldo Anton Arif Arthur Boris Bruno Carl Cyril Dario Diego Edgar Emil Erik Felix "
+    "Frank Gilbert Gustav Henri Hugo Igor Jonas Jorge Karim Kurt Lars Leon Lucas Marco Mario Martin Milan Nils Omar "
+    "Oscar Otto Pablo Rafael Ramón Rudi Samuel Simon Sven Tariq Tobias Victor Walter Yusuf Zeno",
+    ("Latin", "family"): "Cox Fox Gil Ito Kim Roy Bell Cruz Diaz Hall Koch Lang Ruiz Ward Wolf Adams Baker Blanc "
+    "Braun Clark Costa Evans Gomez Klein Novak Rossi Silva Becker Carter Dubois Garcia Keller Moreau Morgan Romero "
+    "Turner Wijaya Bennett Collins Fischer Lambert Navarro Neumann Santoso Campbell Fontaine Hartmann Mitchell "
+    "Rousseau Fernandez Schneider",
+    ("Cyrillic", "female"): "Алла Вера Галина Дарья Зоя Ксения Лариса Людмила Марина Нина Полина Тамара",
+    ("Cyrillic", "male"): "Антон Борис Вадим Виктор Глеб Денис Егор Игорь Максим Олег Роман Юрий",
+    ("Greek", "female"): "Αγγελική Αθηνά Ειρήνη Ζωή Ιωάννα Χριστίνα",
+    ("Greek", "male"): "Ανδρέας Αντώνιος Μιχαήλ Παύλος Πέτρος Στέφανος",
+}
+
 # A character is replaced by one from the alphabet of the first class that it is in.
 ALPHABETS = (
     (r"\p{N}", "0123456789"),
@@ -80,19 +120,32 @@ ALPHABETS = (
     (r"\p{L}", "bcdfghjklmnprstvwz"),
 )
 
-_OPENS, _CLOSES = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+_OPENS, _CLOSES = f"(?<!{_IN_WORD})", f"(?!{_IN_WORD})"
+_EVERY_TITLE = [title for titles in TITLES.values() for title in titles]
+_TITLE = f"(?:{'|'.join(_EVERY_TITLE)})"
 
 
 def _name_words(text: Column) -> Column:
-    """The distinct words of the names in a text: all capitalised words in a row after a title or a given name."""
+    """The distinct words of the names in a text: the capitalised words in a row after a title or a given name.
+
+    A headline's function words end the name, and so does the verb before its article.
+    """
     given = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
-    title = rf"(?:{'|'.join(TITLES)})"
     # A full stop ends a name unless it belongs to a title or an initial. Possessive repeats take no stack.
-    part = rf" (?:{title}\.|(?:\p{{Lu}}\.)++)|[ -]{_CAPITALISED}{_CLOSES}"
-    opener = rf"{title}\.?|(?:{given})(?:-{_CAPITALISED})*+"
-    pattern = rf"(?={_CAPITALISED}\.?[ -]\p{{Lu}}){_OPENS}(?:{opener})(?= )(?:{part})++"
-    names = F.array_join(F.regexp_extract_all(text, F.lit(pattern), 0), " ")
-    return F.array_except(F.regexp_extract_all(names, F.lit(_CAPITALISED), 0), F.lit(TITLES))
+    abbreviations = rf"(?: {_TITLE}\.| (?:\p{{Lu}}\.)++)*+"
+    word = rf"{abbreviations}[ -](?!(?:{_FUNCTION_WORDS}) ){_CAPITALISED}{_CLOSES}"
+    in_capitals = rf"(?:{abbreviations}[ -](?!(?i:{_FUNCTION_WORDS}) )\p{{Lu}}{{2,15}}+{_CLOSES}){{1,2}}"
+    words = rf"{word}(?:{word}(?! (?:{_ARTICLES}) ))*+"
+    after_title = rf"{_TITLE}\.?(?= )(?:{words}|{in_capitals})"
+    names = rf"{after_title}|(?:{given})(?:-{_CAPITALISED})*+(?= )(?:{words}|(?= \p{{Lu}}\.))"
+    found = F.regexp_extract_all(text, F.lit(rf"(?={_CAPITALISED}\.?[ -]\p{{Lu}}){_OPENS}(?:{names})"), 0)
+    return F.array_except(F.regexp_extract_all(F.array_join(found, " "), F.lit(NAME.pattern), 0), F.lit(_EVERY_TITLE))
+
+
+def given_names_after_titles(text: str, gender: str) -> Column:
+    """The words that a title of this `gender` shows to be given names, because a family name follows them."""
+    title = rf"{_OPENS}(?:{'|'.join(TITLES[gender])})\.?(?: {_TITLE}\.)*+"
+    return F.regexp_extract_all(text, F.lit(rf"(?=\p{{Lu}}){title} ({NAME.pattern})(?= \p{{Lu}})"), 1)
 
 
 def mention_pattern(text: Column) -> Column:

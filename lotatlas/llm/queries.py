@@ -17,6 +17,7 @@ from lotatlas.llm.mixing import Recipe, plan_mix
 from lotatlas.llm.pii import pseudonymise
 from lotatlas.llm.substring_dedup import remove_repeats
 from lotatlas.llm.toxicity import ToxicityModel
+from lotatlas.plans.results import log
 from lotatlas.workspace import fresh_folder
 
 TRAINING_MIX = Recipe(weights=(3, 1, 2), volume=1.5, max_epochs=2)
@@ -72,7 +73,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents with surrogates in place of personal data, under the key in SURROGATE_KEY_SETTING."""
-    return pseudonymise(read_table(spark, data_dir), spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_KEY))
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    if not key:
+        log.warning("%s is not set. Surrogates under the public trial key protect nobody.", SURROGATE_KEY_SETTING)
+    return pseudonymise(read_table(spark, data_dir), key or _TRIAL_KEY)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotatlas.llm.pii_entities import ALPHABETS, trait
+from lotatlas.llm.pii_entities import ALPHABETS, NAME, NAME_POOLS, trait
 
 # After this many collisions a format counts as used up, and each further attempt is one character longer.
 ATTEMPTS_IN_FORMAT = 8
@@ -78,6 +78,24 @@ def _address(value: Column, seed: Column, keep_widths: bool) -> Column:
     return F.array_join(F.transform(F.split(value, r"\."), octet), ".")
 
 
+def pooled_name(role: Column, value: Column, seed: Column, attempt: int) -> Column:
+    """A real name of the same script for a name in the `role` 'female', 'male' or 'family', or null if none fits.
+
+    A given name that keeps colliding becomes a compound of ever more names of its pool, so it never loses its gender.
+    A family name keeps its length. It is left to `propose` if it has a gendered ending or has collided twice.
+    """
+
+    def drawn(script: str, pool_role: str, names: str) -> Column:
+        pool, fits = F.lit(names.lower().split()), (role == pool_role) & value.rlike(rf"^\p{{Is{script}}}")
+        if pool_role == "family":
+            pool = F.filter(pool, lambda name: F.length(name) == F.length(value))
+            fits &= F.lit(attempt < 2) & ~value.rlike(f"(?:{NAME.tail})$") & (F.size(pool) > 0)
+        parts = (F.get(pool, _draw(seed, F.lit(place), F.size(pool))) for place in range(1 + attempt // 2))
+        return F.when(fits, F.concat(*parts))
+
+    return F.coalesce(*(drawn(*group, names) for group, names in NAME_POOLS.items()))
+
+
 def propose(kind: Column, value: Column, seed: Column, attempt: int) -> Column:
     """A surrogate for an entity's `value`, drawn from `seed`. Cards and IBANs get valid check digits."""
     extra = max(0, attempt + 1 - ATTEMPTS_IN_FORMAT)
@@ -109,7 +127,7 @@ def in_format_of(mention: Column, kind: Column, surrogate: Column) -> Column:
         return F.concat(end.written, surrogate.substr(end.used + 1, F.length(surrogate)))
 
     return (
-        F.when(kind == "name", F.initcap(surrogate))
+        F.when(kind == "name", F.when(mention == F.upper(mention), F.upper(surrogate)).otherwise(F.initcap(surrogate)))
         .when(trait(kind, "layout") != "", F.aggregate(_characters(mention), state(F.lit(""), F.lit(0)), pour, finish))
         .otherwise(F.array_join(F.zip_with(_characters(mention), _characters(surrogate), recase), ""))
     )
