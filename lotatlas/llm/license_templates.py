@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from itertools import product
 from typing import NamedTuple
 
 # From the least to the most restrictive.
-CATEGORIES = ("public_domain", "permissive", "copyleft", "non_commercial", "proprietary")
+CATEGORIES = ("public_domain", "permissive", "copyleft", "no_derivatives", "non_commercial", "proprietary")
 
 
 class Template(NamedTuple):
@@ -17,36 +18,56 @@ class Template(NamedTuple):
     family: str | None = None
 
 
-def _gnu(identifier: str, name: str, version: str) -> list[Template]:
+def _named(identifier: str, category: str, version: str | None, *names: str) -> list[Template]:
+    """The SPDX tag of a license, and each of its `names` with the usual ways to write its `version`."""
+    endings = [f" {version}", f", Version {version}", f" v{version}", f", v. {version}"] if version else [""]
+    texts = [f"SPDX-License-Identifier: {identifier}", *(name + ending for name in names for ending in endings)]
+    return [Template(identifier, category, text) for text in texts]
+
+
+def _gnu(code: str, name: str, version: str) -> list[Template]:
+    identifier = f"{code}-{float(version)}"
     notice = (
         f"you can redistribute it and/or modify it under the terms of the {name} as published by the Free Software "
         f"Foundation, either version {version} of the License"
     )
+    short = (f"{opening} {code}v{version}" for opening in ("licensed under", "released under", "under the", "the GNU"))
     return [
-        Template(identifier, "copyleft", f"{name}, version {version}", "GNU name"),
-        Template(identifier, "copyleft", f"{name} v{version}", "GNU short name"),
+        *_named(identifier, "copyleft", version, name, f"GNU {code}"),
+        *(Template(identifier, "copyleft", text) for text in short),
         Template(identifier, "copyleft", notice, "GNU"),
     ]
 
 
-def _creative_commons(code: str, name: str, category: str) -> list[Template]:
-    return [
-        Template(f"CC-{code}-{version}", category, text, "Creative Commons")
-        for version in ("3.0", "4.0")
-        for text in (f"CC {code} {version}", f"Creative Commons {name} {version}")
-    ]
+def _creative_commons(code: str, category: str, *names: str) -> list[Template]:
+    spellings = (f"CC {code}", f"creativecommons.org/licenses/{code}", *(f"Creative Commons {name}" for name in names))
+    versioned = product(("2.0", "2.5", "3.0", "4.0"), spellings)
+    return [Template(f"CC-{code}-{version}", category, f"{text} {version}") for version, text in versioned]
 
 
-_BSD_CONDITIONS = (
+def _without_derivatives(code: str, category: str, name: str) -> list[Template]:
+    return _creative_commons(code, category, f"{name}-NoDerivatives", f"{name}-NoDerivs")
+
+
+# The standard wording of the BSD licenses.
+_BSD_2_CLAUSES = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
     "the following conditions are met: Redistributions of source code must retain the above copyright notice, this "
-    "list of conditions and the following disclaimer."
+    "list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above "
+    "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+    "materials provided with the distribution."
+)
+_BSD_THIRD_CLAUSE = (
+    "nor the names of its contributors may be used to endorse or promote products derived from this software without "
+    "specific prior written permission."
 )
 
+# The names, identifiers and standard notices of common licenses, by category.
 TEMPLATES = (
-    Template("CC0-1.0", "public_domain", "CC0 1.0 Universal"),
+    *_named("CC0-1.0", "public_domain", None, "CC0 1.0", "creativecommons.org/publicdomain/zero/1.0"),
+    *_named("Unlicense", "public_domain", None, "under the Unlicense"),
     Template("Unlicense", "public_domain", "This is free and unencumbered software released into the public domain."),
-    Template("MIT", "permissive", "the MIT License"),
+    *_named("MIT", "permissive", None, "the MIT License", "the MIT Licence", "licensed under MIT"),
     Template(
         "MIT",
         "permissive",
@@ -55,27 +76,62 @@ TEMPLATES = (
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
         "the Software",
     ),
+    *_named("ISC", "permissive", None, "the ISC License"),
     Template(
         "ISC",
         "permissive",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
-    Template("BSD", "permissive", _BSD_CONDITIONS),
-    Template("Apache-2.0", "permissive", "Apache License, Version 2.0"),
+    *_named("BSD-2-Clause", "permissive", None, "BSD 2-Clause", "2-Clause BSD", "Simplified BSD License"),
+    *_named("BSD-3-Clause", "permissive", None, "BSD 3-Clause", "3-Clause BSD", "New BSD License"),
+    Template("BSD-2-Clause", "permissive", _BSD_2_CLAUSES, "BSD"),
+    Template("BSD-3-Clause", "permissive", f"{_BSD_2_CLAUSES} {_BSD_THIRD_CLAUSE}", "BSD"),
+    *_named("Apache-2.0", "permissive", "2.0", "Apache License", "Apache Software License"),
+    Template("Apache-2.0", "permissive", "Apache 2.0 License"),
     Template("Apache-2.0", "permissive", "apache.org/licenses/LICENSE-2.0"),
-    Template("BSL-1.0", "permissive", "Boost Software License, Version 1.0"),
-    *_creative_commons("BY", "Attribution", "permissive"),
-    Template("MPL-2.0", "copyleft", "Mozilla Public License, v. 2.0"),
-    Template("EPL-2.0", "copyleft", "Eclipse Public License 2.0"),
-    *_gnu("GPL-2.0", "GNU General Public License", "2"),
-    *_gnu("GPL-3.0", "GNU General Public License", "3"),
-    *_gnu("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
-    *_gnu("LGPL-3.0", "GNU Lesser General Public License", "3"),
-    *_gnu("AGPL-3.0", "GNU Affero General Public License", "3"),
-    *_creative_commons("BY-SA", "Attribution-ShareAlike", "copyleft"),
-    *_creative_commons("BY-NC", "Attribution-NonCommercial", "non_commercial"),
-    *_creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "non_commercial"),
-    *_creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "non_commercial"),
+    Template(
+        "Apache-2.0",
+        "permissive",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is "
+        'distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.',
+    ),
+    *_named("BSL-1.0", "permissive", "1.0", "Boost Software License"),
+    Template(
+        "BSL-1.0",
+        "permissive",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+        'and accompanying documentation covered by this license (the "Software") to use, reproduce, display, '
+        "distribute, execute, and transmit the Software",
+    ),
+    *_named("Zlib", "permissive", None, "the zlib License"),
+    Template(
+        "Zlib",
+        "permissive",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and "
+        "to alter it and redistribute it freely, subject to the following restrictions",
+    ),
+    *_named("Artistic-2.0", "permissive", "2.0", "Artistic License"),
+    *_creative_commons("BY", "permissive", "Attribution"),
+    *_named("MPL-1.1", "copyleft", "1.1", "Mozilla Public License"),
+    *_named("MPL-2.0", "copyleft", "2.0", "Mozilla Public License"),
+    Template("MPL-2.0", "copyleft", "If a copy of the MPL was not distributed with this file, You can obtain one at"),
+    *_named("EPL-1.0", "copyleft", "1.0", "Eclipse Public License"),
+    *_named("EPL-2.0", "copyleft", "2.0", "Eclipse Public License"),
+    *_named("EUPL-1.2", "copyleft", "1.2", "European Union Public Licence"),
+    *_named("GFDL-1.3", "copyleft", "1.3", "GNU Free Documentation License"),
+    *_named("ODbL-1.0", "copyleft", None, "Open Database License"),
+    *_gnu("GPL", "GNU General Public License", "2"),
+    *_gnu("GPL", "GNU General Public License", "3"),
+    *_gnu("LGPL", "GNU Lesser General Public License", "2.1"),
+    *_gnu("LGPL", "GNU Lesser General Public License", "3"),
+    *_gnu("AGPL", "GNU Affero General Public License", "3"),
+    *_creative_commons("BY-SA", "copyleft", "Attribution-ShareAlike"),
+    *_without_derivatives("BY-ND", "no_derivatives", "Attribution"),
+    *_creative_commons("BY-NC", "non_commercial", "Attribution-NonCommercial"),
+    *_creative_commons("BY-NC-SA", "non_commercial", "Attribution-NonCommercial-ShareAlike"),
+    *_without_derivatives("BY-NC-ND", "non_commercial", "Attribution-NonCommercial"),
     Template("All-Rights-Reserved", "proprietary", "All rights reserved."),
 )
+# Names of only two words, which are less than a shingle. In a text they are read as if an article stood before them.
+BARE_NAMES = r"\b(?:mit|isc|zlib) licen[sc]e\b"

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotatlas.llm.corpus import attach, literal_table, texts_of
-from lotatlas.llm.license_templates import CATEGORIES, TEMPLATES, Template
+from lotatlas.llm.license_templates import BARE_NAMES, CATEGORIES, TEMPLATES, Template
 from lotatlas.workspace import stage
 
 SHINGLE_WORDS = 3
@@ -25,6 +25,8 @@ WINDOW_WORDS = 8
 STRIDE_WORDS = 4
 _PIECE_WORDS = WINDOW_WORDS - STRIDE_WORDS + 1
 _MAX_HASHES = 64
+# A template of at most so many words is a name, in which every word matters.
+_NAME_WORDS = 12
 
 
 @dataclass(frozen=True)
@@ -63,10 +65,16 @@ class Banding:
         return banded.select(*windows.drop(*shingles).columns, F.xxhash64("band", *minima).alias("key"))
 
 
-def _words(text: str) -> Column:
+def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+def _document_words(text: str) -> Column:
+    lowered = F.lower(text)
+    with_articles = F.regexp_replace(lowered, BARE_NAMES, "the $0")
+    return _words(F.when(lowered.contains(" licen"), with_articles).otherwise(F.col(text)))
+
+
 def _shingles(first: Column, last: Column) -> Column:
     """The distinct shingles of the column `words` that start from `first` to `last`, counted from 0."""
     starts = F.sequence(F.greatest(first, F.lit(0)), F.least(last, F.size("words") - SHINGLE_WORDS))
@@ -107,14 +115,15 @@ def license_matches(
     # The templates are a parameter and do not grow with the corpus.
     index = banding.keys(_windows(table, "template", _PIECE_WORDS, 1)).join(table, "template")
     index = F.broadcast(index.select("key", "template", "length").distinct())
-    windows = _windows(texts.select("doc_id", _words("text").alias("words")), "doc_id", WINDOW_WORDS, STRIDE_WORDS)
+    worded = texts.select("doc_id", _document_words("text").alias("words"))
+    windows = _windows(worded, "doc_id", WINDOW_WORDS, STRIDE_WORDS)
     hits = banding.keys(windows).join(index, "key")
 
     # Hits within a template's length of each other are verified once.
     places = hits.groupBy("doc_id", "template", F.expr("start DIV length")).agg(F.min("start").alias("near_word"))
     places = places.groupBy("doc_id").agg(F.collect_list(F.struct("template", "near_word")).alias("places"))
     candidates = attach(texts, stage(places, "license-places"), "inner", extra_bytes=32 * F.size("places"))
-    candidates = candidates.withColumn("words", _words("text")).select("doc_id", "words", F.inline("places"))
+    candidates = candidates.withColumn("words", _document_words("text")).select("doc_id", "words", F.inline("places"))
     wanted = F.broadcast(table.withColumn("wanted", _shingles(F.lit(0), F.col("length"))).drop("words"))
     nearby = _shingles(F.expr("near_word - length"), F.expr(f"near_word + 2 * length + {WINDOW_WORDS}"))
     containment = F.size(F.array_intersect("wanted", nearby)) / F.size("wanted")
@@ -122,10 +131,14 @@ def license_matches(
 
     best_place = F.min_by("near_word", F.struct(-F.col("containment"), "near_word")).alias("near_word")
     family = F.coalesce("family", F.col("template").cast("string")).alias("family")
-    matches = measured.groupBy("doc_id", family, "template", "license", "category")
+    matches = measured.groupBy("doc_id", family, "template", "license", "category", "length")
     matches = matches.agg(F.max("containment").alias("containment"), best_place)
-    rivalled = matches.withColumn("best", F.max("containment").over(Window.partitionBy("doc_id", "family")))
-    accepted = rivalled.where((F.col("containment") == F.col("best")) & (F.col("best") >= min_containment))
+    needed = F.when(F.col("length") <= _NAME_WORDS, 1).otherwise(min_containment)
+    matches = matches.where(F.col("containment") >= needed)
+    # Words that are there count for a template and words that are not against it, so the longer of two whole ones wins.
+    support = (2 * F.col("containment") - 1) * F.col("length")
+    rivalled = matches.withColumn("is_best", support == F.max(support).over(Window.partitionBy("doc_id", "family")))
+    accepted = rivalled.where("is_best")
     return accepted.select("doc_id", "license", "category", "containment", "near_word")
 
 
@@ -138,7 +151,8 @@ def scan_licenses(
     """Per document: its `licenses`, their most restrictive `category`, and the `matches` behind them.
 
     A template matches if one stretch of the text holds `min_containment` of its three-word shingles, ignoring case
-    and punctuation. Each quoted run of five words, or a whole shorter template, retrieves it with at least
+    and punctuation; a name or an identifier must be there whole. Of a family only the best match counts, and in a tie
+    all the best do. Each quoted run of five words, or a whole shorter template, retrieves it with at least
     `collision_probability`. Without a match, as for null and empty texts, the arrays are empty and the category is
     null. Odd rows are treated as `lotatlas.llm` describes.
     """

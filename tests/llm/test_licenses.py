@@ -1,10 +1,14 @@
 """License scans on quoted, altered and scattered notices."""
 
+import re
+
 import pytest
 
 from lotatlas.llm.license_templates import TEMPLATES, Template
 from lotatlas.llm.licenses import Banding, scan_licenses
+from lotatlas.llm.queries import document_licenses
 from tests.llm.corpora import documents, per_document, prose
+from tests.support import stored_rows
 
 MIT_GRANT = max((template.text for template in TEMPLATES if template.license == "MIT"), key=len).split()
 
@@ -45,6 +49,45 @@ def test_containment_decides(spark):
     assert (found[1]["category"], found[2]["category"]) == ("proprietary", None)
 
 
+def test_common_headings_identifiers_and_rival_wordings(spark):
+    bsd = next(template.text for template in TEMPLATES if template.family == "BSD")
+    numbered = bsd.replace("met: ", "met: 1. ").replace("disclaimer. ", "disclaimer. 2. ")
+    third = (
+        "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission."
+    )
+    expected = {
+        "# MIT License\n\nCopyright": ["MIT"],
+        "Please submit license plates.": [],
+        "Apache License 2.0": ["Apache-2.0"],
+        "Mozilla Public License Version 2.0": ["MPL-2.0"],
+        "BSD 3-Clause License": ["BSD-3-Clause"],
+        "Licensed under GPLv3": ["GPL-3.0"],
+        "CC BY-ND 4.0, photo CC BY-SA 2.0": ["CC-BY-ND-4.0", "CC-BY-SA-2.0"],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "# SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"],
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */": ["GPL-2.0"],
+        "GNU Lesser General Public License, version 9": [],
+        numbered: ["BSD-2-Clause"],
+        f"{numbered} {third}": ["BSD-3-Clause"],
+        " ".join(each.text for each in TEMPLATES if each.family and each.license[0] == "G"): ["GPL-2.0", "GPL-3.0"],
+    }
+    found = per_document(scan_licenses(documents(spark, dict(enumerate(expected)))))
+    assert {text: found[doc_id]["licenses"] for doc_id, text in enumerate(expected)} == expected
+
+
+def test_recall_against_containment_of_every_template_in_every_document(spark, sample_dir):
+    def shingles(text):
+        words = re.findall(r"[^\W_]+", text.lower())
+        return set(zip(words, words[1:], words[2:]))
+
+    wanted = [(template.license, shingles(template.text)) for template in TEMPLATES]
+    held = {row["doc_id"]: shingles(row["text"]) for row in stored_rows(sample_dir, "documents")}
+    expected = {(doc_id, name) for doc_id in held for name, own in wanted if len(own & held[doc_id]) > 0.8 * len(own)}
+    found = per_document(document_licenses(spark, sample_dir))
+    assert {(doc_id, name) for doc_id, row in found.items() for name in row["licenses"]} == expected != set()
+
+
 def test_a_template_needs_a_whole_shingle(spark):
     with pytest.raises(ValueError, match="at least 3 words"):
         scan_licenses(documents(spark, {}), [Template("MIT", "permissive", "MIT License")])
