@@ -54,8 +54,8 @@ def masks_sparing(changed_blocks: int) -> list[int]:
 
 def _rotated(word: Column, blocks: Column) -> Column:
     """`word` with every block's byte moved up by so many `blocks`, around the ring."""
-    moved = (F.call_function(shift, word, 8 * by) for shift, by in (("shiftleft", blocks), ("shiftright", BLOCKS - blocks)))
-    return reduce(Column.bitwiseOR, moved).bitwiseAND(0xFF * _EVERY_BYTE)
+    wrapped = F.call_function("shiftright", word, 8 * (BLOCKS - blocks))
+    return F.call_function("shiftleft", word, 8 * blocks).bitwiseOR(wrapped).bitwiseAND(0xFF * _EVERY_BYTE)
 
 
 def run_weighing(first: Column, least: int) -> Column:

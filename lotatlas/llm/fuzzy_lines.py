@@ -48,9 +48,9 @@ class LineSearch:
     They link if 1 - edit distance / longer length of their normal forms is at least `min_similarity`. With
     `fold_digits`, digits count as punctuation, which merges the likes of page counters but also the rows of tables.
 
-    A fingerprint covers at most `span` distinct words. A word weighs one, plus one per three bytes up to twelve, and a key
-    holds words of at least `key_weight`. Lowering either finds lines with more changes and lets more unrelated ones
-    meet. Lines whose fingerprints differ in more than `max_distance` of their 224 bits are not compared.
+    A fingerprint covers at most `span` distinct words. A word weighs one, plus one per three bytes up to twelve, and
+    a key holds words of at least `key_weight`. Lowering either finds lines with more changes and lets more unrelated
+    ones meet. Lines whose fingerprints differ in more than `max_distance` of their 224 bits are not compared.
     """
 
     min_similarity: float = 0.85
@@ -75,6 +75,11 @@ class LineSearch:
         return F.array_remove(F.split(spaced, " "), "")
 
 
+def _numbered(characters: Column) -> Column:
+    """Sorted `characters`, the equal ones told apart by a number, so that a typo changes two features at most."""
+    return F.transform(characters, lambda each, at: F.concat_ws("", each, at - F.array_position(characters, each)))
+
+
 def line_fingerprints(texts: DataFrame, search: LineSearch) -> DataFrame:
     """The fingerprints of each line with words: `doc_id`, `line_no`, `length`, their number `part` and the bits.
 
@@ -86,11 +91,7 @@ def line_fingerprints(texts: DataFrame, search: LineSearch) -> DataFrame:
     measured = worded.withColumns({"node": F.xxhash64("line"), "length": F.length("line")})
     unspaced = F.array_remove(F.split("line", f" |{_AFTER_IDEOGRAPH}"), "")
     words = F.array_distinct(F.when(F.octet_length("line") > 2 * F.col("length"), unspaced).otherwise(F.col("words")))
-    # Equal characters are told apart by their number, so that a typo changes two features at most.
-    characters = applied(
-        lambda own: F.transform(own, lambda each, at: F.concat(each, (at - F.array_position(own, each)).cast("string"))),
-        F.sort_array(F.split("line", "")),
-    )
+    characters = applied(_numbered, F.sort_array(F.split("line", "")))
 
     def level(share: float) -> Column:
         return F.greatest(F.ceil(F.log2(F.size("words") / share / search.span)), F.lit(0)).cast("int")
@@ -163,7 +164,8 @@ def _aligned_edits(words: Column) -> Column:
             starts, ends = F.array_prepend(cuts, 1), F.array_append(cuts, F.size(own) + 1)
             return F.zip_with(starts, ends, lambda start, end: F.slice(own, start, end - start))
 
-        return applied(between, F.sort_array(F.transform(anchors, lambda word: F.array_position(own, word).cast("int"))))
+        places = F.transform(anchors, lambda word: F.array_position(own, word).cast("int"))
+        return applied(between, F.sort_array(places))
 
     def summed(values: Column) -> Column:
         return F.aggregate(values, F.lit(0), lambda total, more: total + more)

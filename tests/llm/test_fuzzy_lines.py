@@ -113,7 +113,8 @@ def test_one_occurrence_of_each_group_stays(spark, salted):
             base = list(base if seed % 3 else words(family, 70))
             base[dice.randrange(len(base))] = prose(f"{family} {seed}", 1)
             lines.append(" ".join(base))
-    lines += [*["Page 1 of 9", "PAGE  2 of 9!", "", "--- 42 ---", "* * *"] * 9, *(prose(-seed, 8) for seed in range(9, 30))]
+    lines += ["Page 1 of 9", "PAGE  2 of 9!", "", "--- 42 ---", "* * *"] * 9
+    lines += [prose(seed, 8) for seed in range(9, 30)]
     dice.shuffle(lines)
     texts = {doc_id: "\n".join(lines[doc_id::30]) for doc_id in range(30)} | {30: None, 31: "", 32: "\n\n"}
     forms = normal_forms(texts)

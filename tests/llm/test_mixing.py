@@ -1,9 +1,11 @@
 """Source targets worked out by hand, and the properties of systematic sampling."""
 
+import math
 import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotatlas.llm.mixing import Recipe, mix_sources, plan_mix
 from tests.llm.corpora import documents, per_document
@@ -49,3 +51,22 @@ def test_sampling_is_even_close_and_repeatable(spark, as_if_large):
     assert Counter((row.doc_id, row.copy) for row in mixed.collect()) == Counter(
         (doc_id, copy + 1) for doc_id, row in plan.items() for copy in range(row["copies"])
     )
+
+
+def test_copies_are_those_of_a_plain_loop_even_for_a_very_long_text(spark, as_if_large):
+    dice = random.Random(2)
+    sizes = {name: [dice.randint(0, 50) for _ in range(80)] for name in "ab"} | {"c": [60_000, 1, 1]}
+    texts, sources = corpus(sizes)
+    weights = {"a": 3, "b": 1, "c": 70}
+    recipe = Recipe(weights, volume=1, max_epochs=2)
+    docs = documents(spark, texts, sources).withColumn("copy", F.lit("extra"))
+    seeded = (F.xxhash64(name, F.lit(recipe.seed)) for name in ("doc_id", "source"))
+    lots = {doc_id: (lot, offset % 2**32 / 2**32) for doc_id, lot, offset in docs.select("doc_id", *seeded).collect()}
+    size_of, expected = [size for own in sizes.values() for size in own], []
+    for source, own in sizes.items():
+        rate = sum(size_of) * weights[source] / sum(weights.values()) / sum(own)
+        members = [doc_id for doc_id in texts if sources[doc_id] == source and size_of[doc_id]]
+        for turn, doc_id in enumerate(sorted(members, key=lambda doc_id: (size_of[doc_id], lots[doc_id]))):
+            start = lots[doc_id][1] + turn * rate
+            expected += [(doc_id, copy + 1) for copy in range(math.floor(start + rate) - math.floor(start))]
+    assert sorted(mix_sources(docs, recipe).select("doc_id", "copy").collect()) == sorted(expected)

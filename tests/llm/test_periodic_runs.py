@@ -77,7 +77,8 @@ def test_repeats_within_repeats(sequences):
 
 def test_sequences_with_many_runs_and_broken_progressions():
     dice = random.Random(0)
-    broken = ["".join(unit * dice.randint(1, 25) + unit[: dice.randrange(4)] for _ in range(6)) for unit in ("ab", "aab")]
+    units = ("ab", "aab")
+    broken = ["".join(unit * dice.randint(1, 25) + unit[: dice.randrange(4)] for _ in range(6)) for unit in units]
     thue_morse = [str(place.bit_count() % 2) for place in range(300)]
     assert_runs_are_found([fibonacci_word(400), thue_morse, "ab" * 40 + "a" + "ab" * 70, "a" * 99, "a" * 64, *broken])
 

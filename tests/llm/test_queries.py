@@ -11,7 +11,7 @@ import pytest
 import corpus_pipeline
 from lotatlas import workspace
 from lotatlas.llm import queries, statements
-from tests.llm.corpora import natural, prose
+from tests.llm.corpora import CLASHING, documents, natural, per_document, prose
 from tests.support import assert_same_rows, rows_of
 
 WITHOUT_PYTHON = (
@@ -47,6 +47,7 @@ def test_against_sql(spark, sample_dir, query, statement):
 def test_empty_tables_give_empty_results(spark, sample_dir, tmp_path):
     folder = data_folder(tmp_path, sample_dir, benchmark=[{"item_id": 1, "text": prose("item", 20)}])
     others = (queries.archived_pages, queries.repeated_passages, corpus_pipeline.run)
+    others += (queries.exact_duplicates, queries.near_duplicates, queries.document_languages)
     with ThreadPoolExecutor() as pool:
         assert not any(pool.map(lambda query: query(spark, folder).collect(), (*WITHOUT_PYTHON, *others)))
 
@@ -84,3 +85,27 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir, tmp_path):
     # Source a would get 3/4 of 18,000 words, stops at twice its 6,000, and leaves b exactly its own size.
     expected = [(doc_id, copy) for doc_id in clean for copy in range(1, 3 - doc_id % 2)]
     assert sorted((row.doc_id, row.copy) for row in mixed.collect()) == expected
+
+
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [("toxicity", {7}), ("exact_dedup", {2, 5}), ("near_dedup", {5}), ("decontamination", {6}), ("mixing", {1, 2, 3})],
+)
+def test_each_stage_takes_nulls_long_texts_repeats_and_clashing_columns(spark, sample_dir, tmp_path, name, dropped):
+    # The insult is invented.
+    item, long, rude = prose("item", 30), " ".join(natural("long", 60_000)), "wyxhead " * 3
+    taught = {number: rude * (number % 3 == 0) + " ".join(natural(number, 60)) for number in range(180)}
+    folder = data_folder(
+        tmp_path,
+        sample_dir,
+        documents=[{"doc_id": doc_id, "text": text} for doc_id, text in taught.items()],
+        labels=[{"doc_id": doc_id, "toxic": int(doc_id % 3 == 0)} for doc_id in taught],
+        benchmark=[{"item_id": 1, "text": item}],
+    )
+    texts = {4: long, 1: None, 2: "", 3: " ", 5: long, 6: item, 7: taught[0]}
+    docs = documents(spark, texts)
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    kept = kept.where("copy = 1").drop("copy") if name == "mixing" else kept
+    extra = {"lang": None, "source": None, **dict.fromkeys(CLASHING, "extra")}
+    assert per_document(kept) == {doc_id: {"text": texts[doc_id], **extra} for doc_id in texts.keys() - dropped}
+    assert kept.columns == docs.columns

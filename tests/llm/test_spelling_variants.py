@@ -19,7 +19,8 @@ def is_near(one, other):
     if len(one) == len(other):
         return sum(left != right for left, right in zip(one, other)) == 1
     shorter, longer = sorted((one, other), key=len)
-    return len(longer) == len(shorter) + 1 and any(longer[:at] + longer[at + 1 :] == shorter for at in range(len(longer)))
+    shortened = (longer[:at] + longer[at + 1 :] for at in range(len(longer)))
+    return len(longer) == len(shorter) + 1 and shorter in shortened
 
 
 def plain_groups(counts, min_ratio=10):
@@ -88,7 +89,8 @@ def test_forms_lead_to_their_root_and_odd_texts_do_no_harm(spark):
     texts |= {10: None, 11: "", 12: "short short NECESSARY9necessary onlyonce", 13: "Éclairer éclairer " * 2}
     texts |= {14: f"{long} " * 20 + f"{long[:7001]}{long[7002:]} " * 2, 15: "almosten " * 19 + "almostem " * 2}
     found = by_key(group_variants(word_occurrences(documents(spark, texts))), "word")
-    assert [(found[word]["form"], found[word]["root"]) for word in chain] == [(f, chain[0]) for f in (None, *chain[:-1])]
+    assert [found[word]["form"] for word in chain] == [None, *chain[:-1]]
+    assert {found[word]["root"] for word in chain} == {chain[0]}
     assert (found["necessary"]["n"], found[long[:7001] + long[7002:]]["form"]) == (20_002, long)
     assert [(found[word]["n_near"], found[word]["form"]) for word in ("Éclairer", "almostem")] == [(1, None)] * 2
     assert len(found) == 11
