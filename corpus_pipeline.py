@@ -1,7 +1,10 @@
 """From raw documents to a training mix: filter toxicity, deduplicate, decontaminate, and mix the sources.
 
 Every stage takes the documents that the stage before it kept. `sf_dir` is the data folder with the tables
-`documents`, `labels` and `benchmark`. Odd rows are treated as `lotatlas.llm` describes.
+`documents`, `labels` and `benchmark`.
+
+All stages read texts of any length whole and pass every column through, whatever its name and nulls included. Rows
+without a `doc_id` go, rows that share one count once, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -18,27 +21,33 @@ from lotatlas.workspace import scratch
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from the data folder's labels rejects."""
+    """Drop the documents that a model learned from the data folder's labels rejects.
+
+    A null or empty text has no evidence either way, and gets the score of a text without any telling word.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def dedup_exact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of the documents whose texts differ only in white space."""
+    """Keep the first of the documents whose texts differ only in white space. Null and empty texts are equal."""
     return drop_exact_duplicates(docs)
 
 
 def dedup_near(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates. Texts without words all stay."""
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote or reword an item of the benchmark."""
+    """Drop the documents that quote or reword an item of the benchmark. Texts without words all stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Emit each document as often as the training mix takes it, numbered in `copy`."""
+    """Emit each document as often as the training mix takes it, numbered in `copy`, which replaces a column so named.
+
+    Texts without words are never taken, and a null source is a source of its own.
+    """
     return mix_sources(docs, TRAINING_MIX)
 
 

@@ -117,7 +117,7 @@ def recover(spark: SparkSession, options: Options) -> None:
 
 
 def republish(spark: SparkSession, options: Options) -> None:
-    """Refresh the store, replace the map's files and list the points that change. Repeating it finishes a stopped run."""
+    """Refresh the store, replace the map's files and list the points that change. Repeat it to finish after a stop."""
     detail_run = DetailRun(_run_time(options), options.budget, refresh_all=True)
     if options.run_at is None:
         detail_run = resumed(Store(spark, options.store), detail_run, "map")

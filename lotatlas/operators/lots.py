@@ -72,7 +72,8 @@ def key_violations(stored: DataFrame, incoming: DataFrame, stored_is_sound: bool
     `stored_id` and `incoming_id` among them. Only the keys are read, and nothing needs to be written first. If the
     stored keys are known to be unique, a violation must involve an incoming row, and only those lot_ids are counted.
     """
-    new, old = incoming.selectExpr("id", "lot_id", "true AS is_new"), stored.selectExpr("id", "lot_id", "false AS is_new")
+    new = incoming.selectExpr("id", "lot_id", "true AS is_new")
+    old = stored.selectExpr("id", "lot_id", "false AS is_new")
     if stored_is_sound:
         old = old.join(new.select("lot_id"), "lot_id", "left_semi")
     keys = upsert(old, new, LOTS.key).selectExpr("id", "is_new", "stack(2, 'id', id, 'lot_id', lot_id) AS (key, value)")

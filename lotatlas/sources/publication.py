@@ -121,4 +121,4 @@ class Publication:
 
     def _is_whole(self, edition: Edition) -> bool:
         found = ((self._measure(f"{edition.place}/{table}"), listed) for table, listed in edition.tables.items())
-        return all(actual["files"] == listed["files"] and actual["bytes"] >= listed["bytes"] for actual, listed in found)
+        return all(now["files"] == listed["files"] and now["bytes"] >= listed["bytes"] for now, listed in found)

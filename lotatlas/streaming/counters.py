@@ -87,8 +87,8 @@ def stream_status_counts(spark: SparkSession, data_dir: str, store_dir: str | No
     sighted = job.read(CATALOG_FEED).withColumn("reserve_price", amount("reserve_text"))
     states = _lot_states(stored, F.array()).union(_lot_states(sighted, F.array("record_id")))
     signed = member_changes(states, ["member"]).selectExpr("stack(2, 1, value, -1, previous) AS (lots, state)")
-    value = market_value("state.reserve_price") * F.col("lots")
-    moves = signed.dropna(subset="state").select("state.office_id", "state.status", "lots", value.alias("total_reserve"))
+    value = (market_value("state.reserve_price") * F.col("lots")).alias("total_reserve")
+    moves = signed.dropna(subset="state").select("state.office_id", "state.status", "lots", value)
 
     def apply(batch: DataFrame) -> None:
         counts = _group_totals(job.store.read(STATUS_COUNTS).union(job.write(STATUS_MOVES, _group_totals(batch))))

@@ -83,7 +83,8 @@ def _affected_members(before: Rows, after: Rows) -> tuple[Rows, Iterable[dict]]:
     earlier = {row["member"]: row for row in before if not row["is_shared"]}
     affects_all = shared != shared_before
     affected = (row for row in present if not row["is_shared"] and (affects_all or row != earlier.get(row["member"])))
-    return present, (row | {"previous": earlier.get(row["member"], {}).get("value"), "shared": shared} for row in affected)
+    previous = {member: row["value"] for member, row in earlier.items()}
+    return present, (row | {"previous": previous.get(row["member"]), "shared": shared} for row in affected)
 
 
 def member_changes(rows: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -120,7 +120,8 @@ def stream_lot_presence(
         F.col("record_id").alias("last_record"),
     )
     fold = partial(_joined_spells, gap_hours * MICROS_PER_HOUR)
-    spells = fold_by_key(pieces.dropDuplicates(["last_record"]), ["lot_id"], fold, lambda _, new: (new, new), pieces.schema)
+    unseen = pieces.dropDuplicates(["last_record"])
+    spells = fold_by_key(unseen, ["lot_id"], fold, lambda _, new: (new, new), pieces.schema)
     dated = spells.withColumns({name: from_micros(name) for name in ("first_seen", "last_seen")})
     job.run(dated, "append", partial(job.write, LOT_SPELLS))
     return latest_rows(job.store, LOT_SPELLS)

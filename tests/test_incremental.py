@@ -42,7 +42,7 @@ def test_a_small_worklist_decodes_few_answers(spark, tmp_path, monkeypatch):
         tmp_path,
         lots=[rows.lot(name) for name in "123"],
         detail_responses=[rows.detail_response(int(name), rows.document(name, f"Jl. {name}")) for name in "123"],
-        geocode_responses=[rows.geocode_response(number, f"Jl. {number % 2500}", (number, 0)) for number in range(5000)],
+        geocode_responses=[rows.geocode_response(call, f"Jl. {call % 2500}", (call, 0)) for call in range(5000)],
     )
     decoded, decode = [], details_ingest.geocode_answers
     monkeypatch.setattr(details_ingest, "geocode_answers", lambda found: decoded.append(found.count()) or decode(found))
@@ -71,7 +71,7 @@ def test_checking_only_incoming_keys_finds_every_violation(spark):
     incoming = {f"c{dice.randrange(2, 260)}": f"l{dice.randrange(2, 260)}" for _ in range(120)}
     incoming |= {"c0": "l1", "c1": "l0"}
     expected = {lot_id: holders for lot_id, holders in Counter((stored | incoming).values()).items() if holders > 1}
-    tables = [spark.createDataFrame(pa.table({"id": [*keys], "lot_id": [*keys.values()]})) for keys in (stored, incoming)]
+    tables = [spark.createDataFrame(pa.table({"id": [*own], "lot_id": [*own.values()]})) for own in (stored, incoming)]
     for is_sound in (False, True):
         assert dict(key_violations(*tables, is_sound).select("value", "holders").collect()) == expected
     assert len(expected) > 20 and "l0" not in expected
@@ -80,7 +80,12 @@ def test_checking_only_incoming_keys_finds_every_violation(spark):
 def test_a_store_that_passed_is_checked_by_its_incoming_keys_before_any_rewrite(spark, tmp_path, monkeypatch):
     data, folder = write_tables(tmp_path / "data", lots=[rows.lot("a"), rows.lot("b")]), tmp_path / "store"
     shortcuts = []
-    monkeypatch.setattr(catalog_ingest, "key_violations", lambda *all: shortcuts.append(all[2]) or key_violations(*all))
+
+    def noting(stored, incoming, stored_is_sound):
+        shortcuts.append(stored_is_sound)
+        return key_violations(stored, incoming, stored_is_sound)
+
+    monkeypatch.setattr(catalog_ingest, "key_violations", noting)
     ingest_catalog(spark, data, folder)
     land(data, "catalog_runs", [rows.catalog_run(1)])
     land(data, "catalog_responses", [rows.catalog_page(1, 1, 1, [rows.record("a", id="rival"), rows.record("c")])])

@@ -43,7 +43,8 @@ def test_the_search_of_an_export_has_no_exchange(spark, large_dir, many_files, a
 
 def test_a_province_or_a_price_range_skips_most_of_an_export(spark, many_files):
     lots, details = open_snapshot(spark, many_files)
-    province = details.where("seller_province <> ''").groupBy("seller_province").count().orderBy("count").take(20)[-1][0]
+    sellers = details.where("seller_province <> ''").groupBy("seller_province").count()
+    province = sellers.orderBy("count").take(20)[-1].seller_province
     assert min(len(lots.inputFiles()), len(details.inputFiles())) >= 32
     assert 0 < scanned_rows(filter_seller_location(details, province, None)) < 0.2 * details.count()
     assert 0 < scanned_rows(filter_price(lots, 500_000_000, 520_000_000)) < 0.25 * lots.count()

@@ -149,7 +149,8 @@ def test_a_search_is_told_once_unless_an_earlier_record_turns_up(spark, tmp_path
     for record_id in (5, 6, 5, 4):
         land(data, "catalog_feed", [rows.sighting(record_id, "a")])
         stream_search_alerts(spark, data, store)
-    assert sorted(all_rows(Store(spark, store), SEARCH_ALERTS).select("batch", "record_id").collect()) == [(0, 5), (3, 4)]
+    told = all_rows(Store(spark, store), SEARCH_ALERTS).select("batch", "record_id")
+    assert sorted(told.collect()) == [(0, 5), (3, 4)]
 
 
 def test_a_late_low_withdraws_an_alert(spark, tmp_path):
