@@ -105,3 +105,14 @@ def test_a_scope_needs_its_run(capsys):
     with pytest.raises(SystemExit):
         main("catalog --data a --store b --provinces ondira".split())
     assert "--run-id" in capsys.readouterr().err
+
+
+def test_repeating_a_stopped_republication_of_a_bucketed_store_charges_once(run, data, tmp_path):
+    both = f"--data {data} --store {tmp_path}/store"
+    run(f"catalog {both} --run-id 7 --provinces ondi --max-pages 1")
+    run(f"bucket {both} --buckets 2")
+    with stopping(after_commit=2), pytest.raises(Stopped):
+        run(f"republish {both} --output {tmp_path}/map")
+    assert "added" in run(f"republish {both} --output {tmp_path}/map")
+    assert "1 matches" in run(f"search --data {tmp_path}/map")
+    assert len(list(tmp_path.glob("store/geocode_ledger/*"))) == 1

@@ -1,6 +1,8 @@
 """Reports on a few rows, with results worked out by hand."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+
+import pytest
 
 from lotatlas.registry import all_queries
 from tests import rows
@@ -39,6 +41,47 @@ def test_only_the_last_stale_record_survives(spark, tmp_path):
     assert found == [(0, 3, False), (2, 5, True)]
 
 
+def test_a_state_that_returns_opens_a_new_period_and_a_late_record_takes_its_place(spark, tmp_path):
+    prices = [(1, 0, "100"), (2, 1, "100"), (3, 3, "100"), (4, 2, "90")]
+    feed = [rows.sighting(number, "a", hours, reserve_text=text) for number, hours, text in prices]
+    found = result(spark, tmp_path, "lot_history", "period reserve_price valid_to sightings", catalog_feed=feed * 2)
+    assert found == [(1, 100, rows.at(2), 2), (2, 90, rows.at(3), 1), (3, 100, None, 1)]
+
+
+def test_a_status_lasts_from_its_first_sighting_whatever_its_spelling(spark, tmp_path):
+    seen = [("a", 0, "tayang "), ("a", 4, "TAYANG"), ("a", 6, ""), ("a", 10, "BATAL"), ("b", 0, "TAYANG")]
+    seen += [("b", 5, "Batal"), ("b", 6, "TAYANG")]
+    feed = [rows.sighting(number, name, hours, status=status) for number, (name, hours, status) in enumerate(seen)]
+    found = result(spark, tmp_path, "status_transitions", "from_status transitions median_hours", catalog_feed=feed)
+    assert found == [("BATAL", 1, 1), ("TAYANG", 2, 7.5)]
+
+
+def test_a_record_of_monday_midnight_counts_from_the_next_week(spark, tmp_path):
+    tables = {"lots": [rows.lot("a")], "catalog_feed": [rows.sighting(1, "a", 120, reserve_text="7")]}
+    tables["catalog_feed"].append(rows.sighting(2, "b", 119, reserve_text="-5"))
+    found = result(spark, tmp_path, "weekly_catalog_stock", "as_of lots total_reserve", **tables)
+    assert found == [(date(2026, 4, 6) + timedelta(weeks=week), 2, 7 if week else 1000) for week in range(13)]
+
+
+def test_a_price_is_an_outlier_only_among_five_or_more(spark, tmp_path):
+    prices = {"large": [1, 2, 4, 8, 4096, 0], "small": [1, 1, 2, 4096]}
+    lots = [
+        rows.lot(f"{office}{number}", office_id=office, reserve_price=price)
+        for office, own in prices.items()
+        for number, price in enumerate(own)
+    ]
+    found = result(spark, tmp_path, "price_outliers", "lot_id score outlier", lots=lots)
+    assert [score for _, score, _ in found[:5]] == pytest.approx([0.6745 * steps for steps in (-2, -1, 0, 1, 10)])
+    assert [lot_id for lot_id, _, is_outlier in found if is_outlier] == ["large4"]
+    assert [score for _, score, _ in found[5:]] == [None] * 4
+
+
+def test_an_open_lot_has_vanished_after_exactly_three_weeks(spark, tmp_path):
+    seen = [("gone", 0, " tayang"), ("recent", 1, "TAYANG"), ("sold", 0, "TERJUAL"), ("newest", 21 * 24, "TAYANG")]
+    feed = [rows.sighting(number, name, hours, status=status) for number, (name, hours, status) in enumerate(seen)]
+    assert result(spark, tmp_path, "vanished_lots", "lot_id days_unseen", catalog_feed=feed) == [("gone", 21)]
+
+
 def test_the_retry_rule(spark, tmp_path):
     histories = {"again": [500, 404, None, 429], "tired": [503] * 5, "gone": [500, 404], "garbled": [200]}
     outcomes = [(name, status) for name, statuses in histories.items() for status in statuses]
