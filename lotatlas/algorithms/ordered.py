@@ -164,14 +164,16 @@ def scan(
     measures: Mapping[str, Measure],
     distinct: bool = False,
     sample_from: DataFrame | None = None,
+    min_slice_rows: int | None = None,
 ) -> DataFrame:
     """`rows` with a column for each of `measures`, taken within the groups `by` in ascending `order`.
 
     Without `by`, the whole table is one group. `order` must tell the rows of a group apart; with `distinct`, rows
     that it does not are taken for copies and kept once, at no extra shuffle. `rows` are read more than once and
     should be cheap or staged, unless the cuts can come from a cheaper superset of them, `sample_from`.
+    `min_slice_rows` takes the place of the session's setting.
     """
-    slices = Slices(rows if sample_from is None else sample_from, by, order)
+    slices = Slices(rows if sample_from is None else sample_from, by, order, min_slice_rows)
     if distinct and slices.has_hot_copies:
         rows, distinct = rows.distinct(), False
     sliced = slices.number(rows)
