@@ -20,6 +20,8 @@ from lotatlas.workspace import spread, stage
 
 # Expected copies are summed as decimals, so that the sums do not depend on how the rows are partitioned.
 _COPIES = "decimal(20, 14)"
+# There are only a few sources, so even small ones are cut until every task has a share of the prefix sums.
+_SLICE_DOCUMENTS = 10
 
 
 @dataclass(frozen=True)
@@ -85,9 +87,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0)
     expected = salted_join(sizes.withColumn("origin", origin), targets, "origin", "doc_id", counts=targets)
     expected = expected.withColumns({"expected": rate.cast(_COPIES), "lot": F.xxhash64("doc_id", F.lit(recipe.seed))})
-    lined_up = ordered.scan(
-        stage(expected, "expected"), ["source"], ["size", "lot", "doc_id"], {"before": ordered.sum_before("expected")}
-    )
+    order, sums = ["size", "lot", "doc_id"], {"before": ordered.sum_before("expected")}
+    lined_up = ordered.scan(stage(expected, "expected"), ["source"], order, sums, min_slice_rows=_SLICE_DOCUMENTS)
     offset = (F.pmod(F.xxhash64("source", F.lit(recipe.seed)), F.lit(1 << 32)) / (1 << 32)).cast(_COPIES)
     start = F.col("before") + offset
     copies = (F.floor(start + F.col("expected")) - F.floor(start)).cast("int")
