@@ -1,4 +1,4 @@
-"""SimHash fingerprints (Charikar, 2002) that an edit changes in few pigeonhole blocks. DataFrame operations only.
+"""SimHash fingerprints (Charikar, 2002) that an edit changes in few pigeonhole blocks. The work within one task.
 
 A bit of a SimHash is the majority of the features' hash bits. If every feature votes on every bit, one changed word
 in twenty flips a tenth of them, all over the fingerprint, and hardly a block stays equal. Here the projection is
@@ -8,78 +8,90 @@ features then differ in at most k blocks, and the others are equal.
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+
+from lotatlas.llm.words import GOLDEN, mix
 
 BLOCKS = 7
-# A fingerprint is four 64-bit words, in each of which block b has byte b. So has `weights`, of the block's features.
-WORDS = ("bits0", "bits1", "bits2", "bits3")
-_EVERY_BYTE = sum(1 << 8 * block for block in range(BLOCKS))
+# Per block, the majorities of its features and their total weight.
+FINGERPRINT = np.dtype([("bits", "<u4", BLOCKS), ("weights", "u1", BLOCKS)])
+# A feature is the low bits of its hash, of which the lowest make way for its weight. Its set's number stands above.
+FEATURE_BITS = 48
+MAX_WEIGHT = 7
+_RING = (np.arange(BLOCKS)[:, None] + np.arange(BLOCKS)) % BLOCKS
 
 
-def fingerprints(features: DataFrame, by: list[str]) -> DataFrame:
-    """Per group of distinct `features` (64-bit `hash`, small `weight`): the `WORDS` and the `weights` of its blocks.
+class FeatureSets:
+    """Up to 65,536 sets, given by the `owners`, 64-bit `hashes` and `weights` of their features. Repeats count once.
 
-    One sum counts a bit position for all blocks at once, a byte for each. Groups should have a few hundred features at
-    most, so that no byte overflows.
+    A block takes a range of hashes, so running sums over the sorted features give the votes of any cut into blocks.
     """
-    placed = features.withColumn("unit", F.expr(f"shiftleft(1L, 8 * int((shiftright(hash, 32) & 1023) % {BLOCKS}))"))
-    counts = {
-        (word, bit): F.sum(F.expr(f"-(shiftright(hash, {8 * number + bit}) & 1) & unit"))
-        for number, word in enumerate(WORDS)
-        for bit in range(8)
-    }
-    sums = placed.groupBy(*by).agg(
-        F.sum("unit").alias("voters"),
-        F.sum(F.col("unit") * F.col("weight")).alias("weights"),
-        *(count.alias(f"{word}_{bit}") for (word, bit), count in counts.items()),
-    )
-    # Adding this to a count carries into the top bit of its byte exactly if more than half of the voters agree.
-    bias = F.expr(f"{0x7F * _EVERY_BYTE}L - (shiftright(voters, 1) & {0x7F * _EVERY_BYTE}L)")
-
-    def majorities(word: str) -> Column:
-        carries = ((F.col(f"{word}_{bit}") + bias).bitwiseAND(0x80 * _EVERY_BYTE) for bit in range(8))
-        return reduce(Column.bitwiseOR, (F.shiftright(carry, 7 - bit) for bit, carry in enumerate(carries))).alias(word)
-
-    return sums.select(*by, "weights", *map(majorities, WORDS))
-
-
-def masks_sparing(changed_blocks: int) -> list[int]:
-    """Every choice of blocks that leaves out so many. Fingerprints that differ in no more agree under one of them."""
-    return [sum(0xFF << 8 * block for block in kept) for kept in combinations(range(BLOCKS), BLOCKS - changed_blocks)]
-
-
-def _rotated(word: Column, blocks: Column) -> Column:
-    """`word` with every block's byte moved up by so many `blocks`, around the ring."""
-    wrapped = F.call_function("shiftright", word, 8 * (BLOCKS - blocks))
-    return F.call_function("shiftleft", word, 8 * blocks).bitwiseOR(wrapped).bitwiseAND(0xFF * _EVERY_BYTE)
-
-
-def run_weighing(first: Column, least: int) -> Column:
-    """How many blocks in a row, from the `first` on and around the ring, it takes to hold the `least` weight."""
-    ring = _rotated(F.col("weights"), BLOCKS - first)
-    enough = (F.when(ring.bitwiseAND((1 << 8 * size) - 1) % 255 >= least, size) for size in range(1, BLOCKS))
-    return F.coalesce(*enough, F.lit(BLOCKS))
-
-
-def mask_of_run(first: Column, size: Column) -> Column:
-    """The mask of `size` blocks in a row."""
-    return _rotated(F.call_function("shiftleft", F.lit(1).cast("bigint"), 8 * size) - 1, first)
-
-
-def weight_under(mask: Column) -> Column:
-    """The weight of the features in the blocks of a `mask`, if that is below 255."""
-    return F.col("weights").bitwiseAND(mask) % 255
-
-
-def key_under(mask: Column, *further: str) -> Column:
-    """A key that fingerprints share if they are equal in the blocks of a `mask` and in `further` columns."""
-    return F.xxhash64(*further, mask, *(F.col(word).bitwiseAND(mask) for word in ("weights", *WORDS)))
-
 
-def distance(one: Column, other: Column) -> Column:
-    """The Hamming distance of two structs with the `WORDS`."""
-    return sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in WORDS)
+    def __init__(self, owners: np.ndarray, hashes: np.ndarray, weights: np.ndarray, count: int) -> None:
+        feature_mask = np.uint64((1 << FEATURE_BITS) - 1 - MAX_WEIGHT)
+        entries = owners.astype(np.uint64) << np.uint64(FEATURE_BITS) | hashes & feature_mask | weights.astype(np.uint8)
+        entries.sort()
+        self._entries = np.concatenate([entries[:1], entries[1:][entries[1:] != entries[:-1]]])
+        self.sizes = np.bincount((self._entries >> np.uint64(FEATURE_BITS)).view(np.int64), minlength=count)
+        padded = np.append(np.uint64(0), self._entries)
+        ballots = ((padded & feature_mask) * GOLDEN >> np.uint64(32)).astype("<u4")
+        # One addition counts eight bits at once, a byte for each. Carries cancel in the difference of two sums.
+        self._votes = np.unpackbits(ballots.view(np.uint8)).view(np.uint64).reshape(-1, 4).cumsum(axis=0)
+        self._weights = (padded & np.uint64(MAX_WEIGHT)).cumsum()
+
+    def fingerprints(self, owners: np.ndarray, parts: np.ndarray, part_counts: np.ndarray) -> np.ndarray:
+        """The FINGERPRINT of each of the `parts` of `owners`, whose features are dealt over so many `part_counts`.
+
+        A part should have a few hundred features at most, so that a block's counts fit their bytes.
+        """
+        shares = (parts[:, None] * BLOCKS + np.arange(BLOCKS + 1)) / (part_counts[:, None] * BLOCKS)
+        starts = owners.astype(np.uint64)[:, None] << np.uint64(FEATURE_BITS)
+        edges = np.searchsorted(self._entries, starts + (shares * (1 << FEATURE_BITS)).astype(np.uint64))
+        ayes = np.diff(self._votes.take(edges, axis=0), axis=1).view(np.uint8)
+        prints = np.empty(len(owners), FINGERPRINT)
+        halves = (np.diff(edges) // 2).astype(np.uint8)[..., None]
+        prints["bits"] = np.packbits(ayes > halves).view("<u4").reshape(-1, BLOCKS)
+        prints["weights"] = np.diff(self._weights[edges]).clip(max=255)
+        return prints
+
+
+def to_arrow(prints: np.ndarray) -> pa.Array:
+    """Fingerprints as a binary column."""
+    fixed = pa.binary(FINGERPRINT.itemsize)
+    return pa.Array.from_buffers(fixed, len(prints), [None, pa.py_buffer(prints.tobytes())]).cast(pa.binary())
+
+
+def from_arrow(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The inverse of `to_arrow`."""
+    return np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), FINGERPRINT)
+
+
+def block_hashes(prints: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """A hash per block. Their sum over some blocks is a key for the fingerprints of one kind that are equal there."""
+    places = (kinds[:, None].astype(np.uint64) * np.uint64(BLOCKS) + np.arange(1, BLOCKS + 1, dtype=np.uint64)) * GOLDEN
+    return mix((prints["weights"].astype(np.uint64) << np.uint64(32) | prints["bits"]) + places)
+
+
+def choices_sparing(changed_blocks: int) -> np.ndarray:
+    """Flags for every choice of blocks that leaves out so many. Fingerprints that differ in no more agree in one."""
+    spared = combinations(range(BLOCKS), changed_blocks)
+    return np.array([[block not in left_out for block in range(BLOCKS)] for left_out in spared])
+
+
+def runs_weighing(prints: np.ndarray, hashes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The key and the size of the shortest run that holds the `least` weight, from each block on around the ring."""
+    keys, sizes, held = np.zeros_like(hashes), np.zeros(hashes.shape, np.uint8), np.zeros(hashes.shape, np.int16)
+    for following in _RING:
+        is_light = held < least
+        keys += hashes[:, following] * is_light
+        sizes += is_light
+        held += prints["weights"][:, following]
+    return keys, sizes
+
+
+def distance(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The Hamming distances between fingerprints."""
+    return np.bitwise_count(one["bits"] ^ other["bits"]).sum(axis=-1)

@@ -1,4 +1,4 @@
-"""Removing repeated and nearly repeated lines from a corpus of any size. DataFrame operations only.
+"""Removing repeated and nearly repeated lines from a corpus of any size.
 
 Every line gets `block_simhash` fingerprints of all its words. Lines that are equal in some pigeonhole blocks, close in
 Hamming distance and of like length are compared by edit distance, and of each connected group the first occurrence
@@ -12,230 +12,180 @@ few words is also fingerprinted by its characters.
 from __future__ import annotations
 
 import math
-import string
-from dataclasses import dataclass
+from collections.abc import Iterator
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_digest
 
 from lotatlas.algorithms.bloom import maybe_wanted
-from lotatlas.functions.columns import applied
 from lotatlas.llm import block_simhash, linking
-from lotatlas.llm.corpus import attach, texts_of
-from lotatlas.llm.salting import salted_join
-from lotatlas.workspace import scratch, spread, stage
-
-# Up to these lengths, a line's characters are features too, and one changed feature is sure to be found.
-_SPELLED_LINE = 32
-_SHORT_LINE = 80
-# The number of the fingerprint of a line's characters. Those of its words have positive numbers.
-_SPELLING = 0
-# Two lines are aligned at no more than about this many shared words of at least this length.
-_ANCHORS = 1024
-_ANCHOR_LENGTH = 6
-# Stretches without such a word are compared in chunks of about this many words.
-_CHUNK_WORDS = 64
-# An alignment by words seldom overstates the edit distance by more than this factor.
-_NARROW_MISS = 1.1
-# Scripts that are written without spaces, in which every character is a word.
-_AFTER_IDEOGRAPH = r"(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}])"
-
-
-@dataclass(frozen=True)
-class LineSearch:
-    """What makes two lines repeats, and how hard to look for them.
-
-    They link if 1 - edit distance / longer length of their normal forms is at least `min_similarity`. With
-    `fold_digits`, digits count as punctuation, which merges the likes of page counters but also the rows of tables.
-
-    A fingerprint covers at most `span` distinct words. A word weighs one, plus one per three bytes up to twelve, and
-    a key holds words of at least `key_weight`. Lowering either finds lines with more changes and lets more unrelated
-    ones meet. Lines whose fingerprints differ in more than `max_distance` of their 224 bits are not compared.
-    """
-
-    min_similarity: float = 0.85
-    fold_digits: bool = False
-    span: int = 64
-    key_weight: int = 10
-    max_distance: int = 80
-
-    def __post_init__(self) -> None:
-        if not 0 < self.min_similarity <= 1 or not 0 < self.span <= 128:
-            raise ValueError("The least similarity must lie in (0, 1], and the span from 1 to 128.")
-
-    def allowed_edits(self, length: Column) -> Column:
-        """The greatest edit distance of two similar lines, the longer of which has this `length`."""
-        return F.floor(length * (1 - self.min_similarity) + 1e-9).cast("int")
-
-    def words_of(self, line: Column) -> Column:
-        """The runs of letters and digits in lower case. Joined by spaces, they are a line's normal form."""
-        in_word = r"\p{L}\p{M}" if self.fold_digits else r"\p{L}\p{M}\p{N}"
-        # The cheap look ahead spares most characters the test of their Unicode class.
-        spaced = F.regexp_replace(F.lower(line), f"(?=[^{string.ascii_lowercase} ])[^{in_word}] ?", " ")
-        return F.array_remove(F.split(spaced, " "), "")
-
-
-def _numbered(characters: Column) -> Column:
-    """Sorted `characters`, the equal ones told apart by a number, so that a typo changes two features at most."""
-    return F.transform(characters, lambda each, at: F.concat_ws("", each, at - F.array_position(characters, each)))
+from lotatlas.llm.corpus import attach, texts_of, total
+from lotatlas.llm.key_matches import shared_keys
+from lotatlas.llm.line_search import LineSearch
+from lotatlas.llm.salting import salted_join, salted_shuffle_join
+from lotatlas.llm.words import blocks, enumerate_groups
+from lotatlas.workspace import scratch, shuffle_partitions, stage
+
+# The text that a task works on at once, and what a line takes beside its text.
+_BUNDLE_BYTES = 8 << 20
+_ROW_BYTES = 256
+# A task forms about so many of its tiles' pairs at a time.
+SLAB_PAIRS = 1 << 16
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def _fingerprint(search: LineSearch, batches: Batches) -> Batches:
+    for docs in blocks(batches, max_bytes=_BUNDLE_BYTES):
+        split = pc.split_pattern(docs["text"], "\n")
+        owners, numbers = enumerate_groups(split.value_lengths().to_numpy())
+        columns = {"doc_id": docs["doc_id"].take(owners), "line_no": numbers.astype(np.int32), "text": split.flatten()}
+        for lines in blocks([pa.record_batch(columns)]):
+            encoded = search.normal_forms(lines["text"])
+            nodes = np.frombuffer(b"".join(map(xxh3_64_digest, encoded)), np.int64)
+            forms = pa.array(encoded, pa.large_binary()).view(pa.large_string())
+            lengths = pc.utf8_length(forms).to_numpy()
+            rows, parts, prints = search.fingerprints(forms, lengths)
+            is_lead = np.zeros(len(rows), bool)
+            is_lead[np.unique(rows, return_index=True)[1]] = True
+            yield pa.record_batch(
+                {
+                    "doc_id": lines["doc_id"].take(rows),
+                    "line_no": lines["line_no"].take(rows),
+                    "node": nodes[rows],
+                    "length": lengths[rows],
+                    "part": parts,
+                    "is_lead": is_lead,
+                    "print": block_simhash.to_arrow(prints),
+                }
+            )
 
 
 def line_fingerprints(texts: DataFrame, search: LineSearch) -> DataFrame:
-    """The fingerprints of each line with words: `doc_id`, `line_no`, `length`, their number `part` and the bits.
+    """The fingerprints of each line with words: `doc_id`, `line_no`, `length`, their number `part` and the `print`.
 
-    `node` is a hash of the line's normal form. A line that is cut into n parts numbers them from n, and is cut once
-    more if a longer line that it may link with has more parts.
+    `node` is a hash of the line's normal form, and one row of every line `is_lead`.
     """
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    worded = lines.withColumn("words", search.words_of(F.col("line"))).withColumn("line", F.array_join("words", " "))
-    measured = worded.withColumns({"node": F.xxhash64("line"), "length": F.length("line")})
-    unspaced = F.array_remove(F.split("line", f" |{_AFTER_IDEOGRAPH}"), "")
-    words = F.array_distinct(F.when(F.octet_length("line") > 2 * F.col("length"), unspaced).otherwise(F.col("words")))
-    characters = applied(_numbered, F.sort_array(F.split("line", "")))
-
-    def level(share: float) -> Column:
-        return F.greatest(F.ceil(F.log2(F.size("words") / share / search.span)), F.lit(0)).cast("int")
-
-    lowest = F.when(F.col("length") <= _SPELLED_LINE, -1).otherwise(level(1))
-    levels = F.when(F.col("length") > 0, F.sequence(lowest, level(search.min_similarity)))
-    # An outer explosion has no filter below it, which would compute its array twice.
-    leveled = measured.withColumn("words", words).withColumn("level", F.explode_outer(levels))
-    listed = leveled.withColumn("features", F.when(F.col("level") < 0, characters).otherwise(F.col("words")))
-    place = ["doc_id", "line_no", "node", "length"]
-    features = listed.select(*place, "level", F.explode_outer("features").alias("feature")).dropna(subset="feature")
-    part = F.expr("shiftleft(1, level) + int(shiftrightunsigned(hash, 42) % shiftleft(1, level))")
-    weight = F.expr("1 + least(octet_length(feature), 12) DIV 3")
-    voters = features.withColumn("hash", F.xxhash64("feature")).withColumns(
-        {
-            "part": F.when(F.col("level") < 0, _SPELLING).otherwise(part),
-            "weight": F.when(F.col("level") < 0, 2).otherwise(weight),
-        }
-    )
-    return block_simhash.fingerprints(voters, [*place, "part"])
-
+    schema = "doc_id bigint, line_no int, node bigint, length bigint, part bigint, is_lead boolean, print binary"
+    readable = texts.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    return readable.mapInArrow(partial(_fingerprint, search), schema)
 
-def _keys(prints: DataFrame, search: LineSearch) -> DataFrame:
-    """Each of the `prints` under its pigeonhole keys.
 
-    A short line takes every choice of blocks that spares two, which is as many as a replaced word or character can
-    change. A longer one takes each block, with as many of the next as it needs to be telling.
-    """
-    length, first, mask = F.col("length"), F.col("first_block"), F.col("mask")
-    short = prints.where(length <= _SHORT_LINE).withColumn("mask", F.explode(F.lit(block_simhash.masks_sparing(2))))
-    short = short.where(block_simhash.weight_under(mask) >= math.ceil(0.6 * search.key_weight))
-    longer = (
-        prints.where(length > _SHORT_LINE * search.min_similarity)
-        .withColumn("first_block", F.explode(F.lit(list(range(block_simhash.BLOCKS)))))
-        .withColumn("run", F.explode(F.array(block_simhash.run_weighing(first, search.key_weight))))
-        .where((F.col("run") < block_simhash.BLOCKS) | (first == 0))
-        .select(*prints.columns, block_simhash.mask_of_run(first, F.col("run")).alias("mask"))
-    )
-    key = block_simhash.key_under(mask, "part").alias("key")
-    return short.union(longer).select(key, "node", "length", *block_simhash.WORDS)
+def _keys(search: LineSearch, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The pigeonhole keys of a block's distinct fingerprints, each of which is named after its node and part."""
+    parts, lengths = block["part"].to_numpy(), block["length"].to_numpy()
+    items, firsts = np.unique(block["node"].to_numpy() ^ parts, return_index=True)
+    keys, rows = search.keys(block_simhash.from_arrow(block["print"]).take(firsts), parts[firsts], lengths[firsts])
+    return keys, items[rows]
 
 
-def _normal_forms(lines: DataFrame, texts: DataFrame, search: LineSearch) -> DataFrame:
-    """(`node`, `line`) with the normal forms of `lines`, read from their `first` occurrences."""
-    wanted = stage(lines.groupBy("first.doc_id").agg(F.collect_set("first.line_no").alias("wanted")), "wanted-lines")
-    holders = attach(texts, wanted, "inner", extra_bytes=4 * F.size("wanted")).withColumn("text", F.split("text", "\n"))
-    picked = holders.select(F.explode(F.transform("wanted", lambda number: F.get("text", number))).alias("line"))
-    forms = picked.select(F.array_join(search.words_of(F.col("line")), " ").alias("line"))
-    return forms.select(F.xxhash64("line").alias("node"), "line")
+def _read_lines(met: DataFrame, texts: DataFrame) -> DataFrame:
+    """(`node`, `line`) for the nodes of `met`, read from their `first` occurrences."""
+    places = F.collect_set(F.struct("first.line_no", "node")).alias("wanted")
+    wanted = stage(met.groupBy("first.doc_id").agg(places), "wanted-lines")
+    holders = attach(texts, wanted, "inner", extra_bytes=32 * F.size("wanted"))
+    picked = holders.select(F.split(F.make_valid_utf8("text"), "\n").alias("lines"), "wanted")
+    return picked.select("lines", F.inline("wanted")).select("node", F.get("lines", "line_no").alias("line"))
 
 
-def _aligned_edits(words: Column) -> Column:
-    """An upper bound on the edit distance of a pair of arrays of words, found in about linear time.
+def _both_ends(pairs: pa.RecordBatch, name: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """A column of the `src` ends followed by that of the `dst` ends, and the rows of either in it."""
+    return pa.concat_arrays([pairs[f"src_{name}"], pairs[f"dst_{name}"]]), *np.arange(2 * len(pairs)).reshape(2, -1)
 
-    Both are cut before the longer words that each has exactly once, and the pieces are compared one by one.
-    """
 
-    def single_words(own: Column) -> Column:
-        def is_single(word: Column, at: Column) -> Column:
-            return ~word.eqNullSafe(F.get(own, at - 1)) & ~word.eqNullSafe(F.get(own, at + 1))
+def _close_pairs(search: LineSearch, batches: Batches) -> Batches:
+    for pairs in filter(len, batches):
+        (prints, *ends), lengths = _both_ends(pairs, "print"), _both_ends(pairs, "length")[0].to_numpy()
+        yield pairs.select(["src", "dst"]).filter(search.are_close(block_simhash.from_arrow(prints), lengths, *ends))
 
-        return F.filter(own, is_single)
 
-    longer = (F.filter(words[side], lambda word: F.octet_length(word) >= _ANCHOR_LENGTH) for side in (0, 1))
-    shared = F.array_intersect(*(applied(single_words, F.sort_array(own)) for own in longer))
-    thinned = F.filter(shared, lambda _, at: at % (F.floor(F.size(words[0]) / _ANCHORS) + 1) == 0)
+def _similar_pairs(search: LineSearch, batches: Batches) -> Batches:
+    for pairs in blocks(batches, "src_line", _BUNDLE_BYTES):
+        lines, *ends = _both_ends(pairs, "line")
+        yield pairs.select(["src", "dst"]).filter(search.are_similar(search.normal_forms(lines), *ends))
 
-    def pieces(own: Column, anchors: Column) -> Column:
-        def between(cuts: Column) -> Column:
-            starts, ends = F.array_prepend(cuts, 1), F.array_append(cuts, F.size(own) + 1)
-            return F.zip_with(starts, ends, lambda start, end: F.slice(own, start, end - start))
 
-        places = F.transform(anchors, lambda word: F.array_position(own, word).cast("int"))
-        return applied(between, F.sort_array(places))
-
-    def summed(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0), lambda total, more: total + more)
-
-    def edits(left: Column, right: Column) -> Column:
-        chunks = F.floor(F.least(F.size(left), F.size(right)) / _CHUNK_WORDS) + 1
-
-        def chunk(piece: Column, number: Column) -> Column:
-            start, end = (F.floor(edge * F.size(piece) / chunks).cast("int") for edge in (number - 1, number))
-            # Every word brings its space along, so that the chunks add up to the lines even if one is empty.
-            return F.array_join(F.array_append(F.slice(piece, start + 1, end - start), ""), " ")
-
-        each = F.transform(F.sequence(F.lit(1), chunks), lambda nth: F.levenshtein(chunk(left, nth), chunk(right, nth)))
-        return F.when(left == right, 0).otherwise(summed(each))
-
-    return summed(applied(lambda at: F.zip_with(pieces(words[0], at), pieces(words[1], at), edits), thinned))
-
-
-def _is_similar(one: Column, other: Column, search: LineSearch) -> Column:
-    """Whether two normal forms are within the allowed edits. No pair passes that is not.
-
-    Spark's edit distance takes time in the product of the lengths, whatever its bound. Longer lines are therefore
-    aligned by their words first, and compared in full only if that misses the bound narrowly.
-    """
-    length = F.greatest(F.length(one), F.length(other))
-    allowed = search.allowed_edits(length)
-    is_within = F.call_function("levenshtein", one, other, allowed) >= 0
-    aligned = applied(_aligned_edits, F.array(F.split(one, " "), F.split(other, " ")))
-    is_aligned = applied(lambda edits: (edits <= allowed) | (edits <= _NARROW_MISS * allowed) & is_within, aligned)
-    return F.when(length <= _SHORT_LINE, is_within).otherwise(is_aligned)
+def _hub_links(postings: DataFrame, met: DataFrame, lines: DataFrame, search: LineSearch) -> DataFrame:
+    """The links (`src`, `dst`) from lines to the hubs of their keys. Only pairs that are close get their texts."""
+    pairs = postings.where("item <> hub").select("item", "hub").distinct()
+    src, dst = (
+        met.selectExpr(f"item AS {key}", f"node AS {end}", f"length AS {end}_length", f"print AS {end}_print")
+        for key, end in (("item", "src"), ("hub", "dst"))
+    )
+    followers = postings.groupBy("hub").count()
+    printed = salted_join(attach(pairs, src, "inner", "item"), dst, "hub", "src", counts=followers)
+    close = stage(printed.mapInArrow(partial(_close_pairs, search), "src bigint, dst bigint").distinct(), "line-pairs")
+    loaded = attach(close, lines.toDF("src", "src_line"), "inner", "src", extra_bytes=F.octet_length("src_line"))
+    hub_lines = lines.toDF("dst", "dst_line")
+    loaded = salted_shuffle_join(loaded, hub_lines, "dst", "src", counts=close.groupBy("dst").count())
+    return loaded.mapInArrow(partial(_similar_pairs, search), "src bigint, dst bigint")
+
+
+def _bridge(search: LineSearch, bundle: pa.Table) -> pa.Table:
+    """Enough links to connect all components that have similar lines in a tile. Connected ones are not compared."""
+    bundle = bundle.sort_by("tile")
+    tiles, nodes, lengths = (bundle[name].to_numpy() for name in ("tile", "node", "length"))
+    probes, held = np.flatnonzero(bundle["probes"]), np.flatnonzero(pc.invert(bundle["probes"]))
+    in_largest, groups = bundle["in_largest"].to_numpy(), np.unique(bundle["component"], return_inverse=True)[1]
+    prints, forms = block_simhash.from_arrow(bundle["print"]), search.normal_forms(bundle["line"])
+    starts, ends = (np.searchsorted(tiles[held], tiles[probes], side) for side in ("left", "right"))
+    merged, links = np.arange(groups.max() + 1), []
+    for slab in np.split(np.arange(len(probes)), np.flatnonzero(np.diff(np.cumsum(ends - starts) // SLAB_PAIRS)) + 1):
+        probing, nth = enumerate_groups(ends[slab] - starts[slab])
+        one, other = pairs = np.stack([probes[slab][probing], held[starts[slab][probing] + nth]])
+        is_open = (merged[groups[one]] != merged[groups[other]]) & (in_largest[other] | (nodes[one] > nodes[other]))
+        pairs = pairs[:, is_open]
+        pairs = pairs[:, search.are_close(prints, lengths, *pairs)]
+        for pair in pairs.T[search.are_similar(forms, *pairs)]:
+            kept, joined = merged[groups[pair]]
+            if kept != joined:
+                merged[merged == joined] = kept
+                links.append(nodes[pair])
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["src", "dst"])
+
+
+def _bridges(lines: DataFrame, search: LineSearch, placed: DataFrame) -> DataFrame:
+    """The links between the components of `placed` postings. Lines meet inside bundles of tiles, and no pair leaves."""
+    contested, tiled = linking.tiles_across(placed)
+    bundles = math.ceil(total(tiled(contested), F.col("length") + _ROW_BYTES) / _BUNDLE_BYTES)
+    bundle = F.pmod("tile", F.lit(max(bundles, shuffle_partitions(placed.sparkSession))))
+    loaded = attach(contested, lines, "inner", "node", extra_bytes=F.octet_length("line"))
+    bundled = tiled(loaded).withColumn("bundle", bundle).groupBy("bundle")
+    return bundled.applyInArrow(lambda tiles: _bridge(search, tiles), "src bigint, dst bigint")
 
 
 def _similar_groups(prints: DataFrame, texts: DataFrame, search: LineSearch) -> DataFrame:
-    """(`node`, `component`) for the distinct lines that link with another."""
-    keyed = _keys(prints, search)
-    crowded = stage(keyed.groupBy("key").count().where("count > 1"), "crowded-keys")
-    likely = maybe_wanted(keyed, crowded, "key", crowded.count())
-    postings = stage(salted_join(likely, crowded, "key", "node", "left_semi", crowded), "line-postings")
-    met_lines = attach(prints, stage(postings.select("node").distinct(), "met-lines"), "left_semi", "node")
-    forms = stage(_normal_forms(met_lines, texts, search), "normal-lines")
-
-    def is_close(probe: Column, held: Column) -> Column:
-        is_alike = F.abs(probe.length - held.length) <= search.allowed_edits(F.greatest(probe.length, held.length))
-        return (probe.node > held.node) & is_alike & (block_simhash.distance(probe, held) <= search.max_distance)
-
-    def links(met: DataFrame) -> DataFrame:
-        pairs = stage(met.selectExpr("probe.node AS src", "held.node AS dst").distinct(), "line-pairs")
-        loaded = spread(pairs)
-        for end, other in (("src", "dst"), ("dst", "src")):
-            loaded = salted_join(loaded, forms.toDF(end, f"{end}_line"), end, other, counts=pairs.groupBy(end).count())
-        return loaded.where(_is_similar(F.col("src_line"), F.col("dst_line"), search)).select("src", "dst")
-
-    probes = postings.withColumn("probe", F.struct("node", "length", *block_simhash.WORDS))
-    hubs = probes.groupBy("key").agg(F.min("probe").alias("held"))
-    at_hubs = salted_join(probes, hubs, "key", "node", counts=crowded).where(is_close(F.col("probe"), F.col("held")))
-    return linking.connect(postings, links(at_hubs), lambda placed: links(linking.pairs_across(placed, is_close)))
-
-
-def later_occurrences(occurrences: DataFrame, lines: DataFrame, similar: DataFrame) -> DataFrame:
+    """(`node`, `component`, `first` occurrence) for the distinct lines that link with another."""
+    keyed = shared_keys(prints.select("node", "part", "length", "print"), partial(_keys, search), block_simhash.BLOCKS)
+    postings = stage(keyed, "line-postings")
+    likely = maybe_wanted(prints.withColumn("item", F.expr("node ^ part")), postings, "item", postings.count())
+    occurrence = F.struct(F.struct("doc_id", "line_no").alias("first"), "node", "length", "print")
+    distinct = likely.groupBy("item").agg(F.min(occurrence).alias("occurrence")).select("item", "occurrence.*")
+    met = stage(attach(distinct, postings.select("item").distinct(), "left_semi", "item"), "met-fingerprints")
+    lines = stage(_read_lines(met, texts), "met-lines")
+
+    crowded = stage(postings.where("NOT is_pair").select("key", "item").distinct(), "crowded-postings")
+    printed = attach(crowded, met.drop("first"), "inner", "item").drop("item")
+    groups = linking.connect(printed, _hub_links(postings, met, lines, search), partial(_bridges, lines, search))
+    return attach(met.select("node", "first").distinct(), groups, "inner", "node")
+
+
+def later_occurrences(occurrences: DataFrame, linked: DataFrame) -> DataFrame:
     """Per `doc_id`, the numbers of the lines that are `removed` because their group has an earlier occurrence.
 
-    `occurrences` have a `doc_id`, `line_no` and `node`, `lines` each node's `first` occurrence and `count`, and
-    `similar` the `component` of the nodes that link with another. All are staged.
+    `occurrences` have a `doc_id`, `line_no` and `node`, and `linked` the `component` and the `first` occurrence of the
+    nodes that link with another. Both are staged.
     """
-    linked = stage(attach(lines.select("node", "first"), similar, "inner", "node"), "linked-lines")
+    first = F.min(F.struct("doc_id", "line_no")).alias("first")
+    repeated = occurrences.groupBy("node").agg(first, F.count("*").alias("count")).where("count > 1")
     groups = linked.groupBy("component").agg(F.min("first").alias("first"), F.count("*").alias("count"))
     grouped = salted_join(linked.select("node", "component"), groups, "component", "node", counts=groups)
-    firsts = grouped.select("node", "first").unionByName(
-        lines.where("count > 1").select("node", "first", "count"), allowMissingColumns=True
-    )
+    firsts = grouped.select("node", "first").unionByName(repeated, allowMissingColumns=True)
     keepers = firsts.groupBy("node").agg(F.min("first").alias("first"), F.max("count").alias("count"))
     keepers = stage(keepers, "kept-lines")
     placed = salted_join(occurrences, keepers, "node", "doc_id", counts=keepers)
@@ -261,20 +211,15 @@ def remove_similar_lines(docs: DataFrame, search: LineSearch = LineSearch()) ->
 
     Lines end at line feeds and link as `search` says. Of each connected group, the occurrence with the least
     (`doc_id`, line number) stays, so repeats within a document go too. Equal normal forms are always found and no link
-    is false, but a similar pair is missed if its changes touch every block, as typos in most of its words do, or if
-    moved words mislead its alignment.
+    is false, but a similar pair is missed if its changes touch every block, as typos in most of its words do.
 
     Lines without words always stay. A null or empty text is one empty line. Odd rows are treated as `lotatlas.llm`
     describes.
     """
     texts = texts_of(docs)
     with scratch(docs.sparkSession) as keep:
-        occurrences = stage(line_fingerprints(texts, search), "line-fingerprints")
-        prints = occurrences.groupBy("node", "part").agg(
-            *(F.min(name).alias(name) for name in ("length", "weights", *block_simhash.WORDS)),
-            F.min(F.struct("doc_id", "line_no")).alias("first"),
-            F.count("*").alias("count"),
-        )
-        prints = stage(prints, "distinct-fingerprints")
-        removed = keep(later_occurrences(occurrences, prints, _similar_groups(prints, texts, search)), "removed-lines")
+        prints = stage(line_fingerprints(texts, search), "line-fingerprints")
+        linked = stage(_similar_groups(prints, texts, search), "linked-lines")
+        occurrences = prints.where("is_lead").select("doc_id", "line_no", "node")
+        removed = keep(later_occurrences(occurrences, linked), "removed-lines")
     return without_lines(texts, removed)

@@ -106,6 +106,34 @@ def pairs_across(
     return met.where((met.probe.component != met.held.component) & may_link(met.probe, met.held))
 
 
+def tiles_across(postings: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """For comparing items inside tasks: the staged `postings` of keys with several components, and how to tile them.
+
+    The tiling repeats a row for each `tile` that it stands in, where it either `probes` or is held. Every posting
+    outside its key's largest component probes one tile with each other posting of that key; those `in_largest` are only
+    held. Columns that are joined to the postings before the tiling pass through it.
+    """
+    parts = postings.groupBy("key", "component").agg(F.count("*").alias("n"))
+    keys = parts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("count"))
+    keys = stage(keys.where("largest.n < count"), "contested-keys")
+    contested = stage(salted_join(postings, keys, "key", "node", counts=keys), "contested")
+
+    def tiled(loaded: DataFrame) -> DataFrame:
+        rows, columns = (F.ceil(F.expr(count) / TILE_ROWS) for count in ("count - largest.n", "count"))
+        probes, across = F.col("probes"), F.col("across")
+        row = F.when(probes, F.pmod(F.xxhash64("node"), rows)).otherwise(across)
+        column = F.when(probes, across).otherwise(F.pmod(F.xxhash64("node"), columns))
+        return (
+            loaded.withColumn("in_largest", F.col("component") == F.col("largest.component"))
+            .withColumn("probes", F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("in_largest")))))
+            .withColumn("across", F.explode(F.sequence(F.lit(0), F.when(probes, columns).otherwise(rows) - 1)))
+            .withColumn("tile", F.xxhash64("key", row, column))
+            .drop("key", "largest", "count", "across")
+        )
+
+    return contested, tiled
+
+
 def connect(postings: DataFrame, hub_links: DataFrame, remaining_links: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(`node`, `component`) for every node that has a link.
 

@@ -2,19 +2,22 @@
 
 import random
 import re
+import unicodedata
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
-from lotatlas.llm import block_simhash, fuzzy_lines
-from lotatlas.llm.fuzzy_lines import LineSearch, line_fingerprints, remove_similar_lines
+from lotatlas.llm import block_simhash, fuzzy_lines, key_matches
+from lotatlas.llm.edit_distance import are_within
+from lotatlas.llm.fuzzy_lines import line_fingerprints, remove_similar_lines
+from lotatlas.llm.line_search import LineSearch
 from lotatlas.llm.queries import deduplicated_lines
+from lotatlas.llm.words import GOLDEN, Words, mix
 from tests.llm.corpora import documents, least_reachable, natural, per_document, prose, words
 from tests.llm.test_line_dedup import with_changed_word, with_typos
-from tests.support import rows_of, stored_rows
+from tests.support import rows_of, settings, stored_rows
 
 
 def edit_distance(one, other):
@@ -48,26 +51,69 @@ def removed_places(result):
 
 def test_every_bit_is_the_majority_of_the_words_of_its_block(spark):
     lines = [prose(length, length) for length in range(8, 50)]
-    vocabulary = spark.createDataFrame(pa.table({"word": sorted({word for line in lines for word in line.split()})}))
-    hashes = dict(vocabulary.select("word", F.xxhash64("word")).collect())
     found = rows_of(line_fingerprints(documents(spark, dict(enumerate(lines)), odd=False), LineSearch()))
     assert len(found) == len(lines)
     for row in found:
-        for block in range(block_simhash.BLOCKS):
-            own = (hashes[word] for word in set(lines[row["doc_id"]].split()))
-            voters = [value for value in own if (value >> 32 & 1023) % block_simhash.BLOCKS == block]
-            bits = [row[word] >> 8 * block + bit & 1 for word in block_simhash.WORDS for bit in range(8)]
-            assert bits == [2 * sum(value >> bit & 1 for value in voters) > len(voters) for bit in range(32)]
+        hashes = Words.between_spaces(pa.array(set(lines[row["doc_id"]].split()))).hashes.tolist()
+        features = [value % (1 << block_simhash.FEATURE_BITS) & ~block_simhash.MAX_WEIGHT for value in hashes]
+        for block, bits in enumerate(np.frombuffer(row["print"], block_simhash.FINGERPRINT)["bits"][0].tolist()):
+            own = (value for value in features if value * block_simhash.BLOCKS >> block_simhash.FEATURE_BITS == block)
+            voters = [value * int(GOLDEN) >> 32 for value in own]
+            majorities = [2 * sum(value >> bit & 1 for value in voters) > len(voters) for bit in range(32)]
+            assert [bits >> bit & 1 for bit in range(32)] == majorities
 
 
-def test_verification_accepts_no_false_pair_and_nearly_all_true_ones(spark):
+@pytest.mark.parametrize("in_word", ["LMN", "LM"])
+def test_normal_forms_equal_those_made_character_by_character(in_word):
+    dice = random.Random(0)
+    alphabet = "aZ7 \t\r\0_-éÉßẞ\u212a\u0301\u00a0—。长Ж٣😀𐐀"
+    lines = ["".join(dice.choices(alphabet, k=dice.randrange(12))) for _ in range(3000)]
+    spaced = ("".join(each if unicodedata.category(each)[0] in in_word else " " for each in line) for line in lines)
+    expected = [" ".join(line.lower().split()).encode() for line in spaced]
+    assert LineSearch(fold_digits="N" not in in_word).normal_forms(pa.array(lines)) == expected
+
+
+def test_verification_accepts_exactly_the_similar_pairs():
     dice = random.Random(0)
     lines = [" ".join(natural(number, dice.randint(3, 60))) for number in range(2000)]
     pairs = [(line, with_changed_word(with_typos(line, dice, dice.randint(0, len(line) // 5)), dice)) for line in lines]
-    table = spark.createDataFrame(pa.table(dict(zip(("one", "other"), map(list, zip(*pairs))))))
-    verdicts = table.withColumn("verdict", fuzzy_lines._is_similar(table.one, table.other, LineSearch())).collect()
-    outcomes = Counter((is_similar(row.one, row.other), row.verdict) for row in verdicts)
-    assert outcomes[False, True] == 0 < outcomes[False, False] and outcomes[True, False] <= 0.05 * outcomes[True, True]
+    forms = [line.encode() for pair in pairs for line in pair]
+    verdicts = LineSearch().are_similar(forms, *np.arange(len(forms)).reshape(-1, 2).T)
+    outcomes = Counter((is_similar(*pair), verdict) for pair, verdict in zip(pairs, verdicts.tolist()))
+    assert outcomes.keys() == {(False, False), (True, True)}
+
+
+@pytest.mark.parametrize("alphabet", ["ab", "abcdé 长😀"])
+def test_the_edit_bound_is_sharp(alphabet):
+    dice, pairs = random.Random(0), []
+    for _ in range(1500):
+        one, filler = ("".join(dice.choices(alphabet, k=dice.randrange(most))) for most in (150, 12))
+        start, end = sorted(dice.choices(range(len(one) + 1), k=2))
+        others = filler, filler + one[:end], one[start:] + filler, one[:start] + filler + one[end:], one[::-1]
+        pairs.append((one, dice.choice(others)))
+    distances = np.array([edit_distance(*pair) for pair in pairs])
+    assert are_within(pairs, distances).all() and not are_within(pairs, distances - 1).any()
+    for pair, distance in zip(pairs[:300], distances[:, None]):
+        assert are_within([pair], distance)[0] and not are_within([pair], distance - 1)[0]
+
+
+def test_shared_keys_are_found_within_and_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(key_matches, "BLOCK_BATCHES", 1)
+    dice, hashes = random.Random(0), mix(np.arange(1, 900, dtype=np.uint64)).view(np.int64).tolist()
+    entries = [(dice.choice(hashes) if item % 3 else hashes[0], item) for item in range(-600, 600)]
+    table = pa.table(list(map(list, zip(*entries, *dice.sample(entries, 300)))), ["key", "item"])
+
+    def distinct(block):
+        return tuple(column.to_numpy() for column in block.group_by(["key", "item"]).aggregate([]).columns)
+
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "200"}):
+        found = key_matches.shared_keys(spark.createDataFrame(table), distinct, 1).collect()
+    holders = Counter(key for key, _ in entries)
+    assert {(row.key, row.item) for row in found} == {(key, item) for key, item in entries if holders[key] > 1}
+    hubs = {(row.key, row.item): row.hub for row in sorted(found, reverse=True)}
+    least = dict(sorted(entries, reverse=True))
+    assert all(hubs[row.key, row.hub] == least[row.key] for row in found)
+    assert {holders[row.key] for row in found if row.is_pair} == {2}
 
 
 def test_recall_on_the_sample_documents_against_comparing_all_lines(spark, sample_dir):
@@ -104,7 +150,8 @@ def test_one_typo_or_one_changed_word_is_found_at_every_length(spark):
     assert found <= set().union(*similar.values()) and min(recalls.values()) >= 0.9, recalls
 
 
-def test_one_occurrence_of_each_group_stays(spark, salted):
+def test_one_occurrence_of_each_group_stays(spark, salted, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "SLAB_PAIRS", 5)
     dice, lines = random.Random(0), []
     for family in range(4):
         base = words(family, 70)
