@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from lotatlas.functions.dates import month_of
 from lotatlas.functions.geo import is_located
-from lotatlas.functions.money import amount, market_value
+from lotatlas.functions.money import market_value
 from lotatlas.functions.text import or_empty
 from lotatlas.operators.geocoding import MONTHLY_BUDGET, raised_ledger
+from lotatlas.operators.lots import normalize_lots
 from lotatlas.operators.quality import fetch_log
 from lotatlas.sources.responses import geocode_answers, has_failed
+from lotatlas.sources.store import Store
 from lotatlas.sources.tables import (
     CATALOG_FEED,
     CATALOG_RESPONSES,
@@ -23,7 +25,7 @@ from lotatlas.sources.tables import (
     LOTS,
     Table,
 )
-from lotatlas.streaming.outputs import all_rows, last_batch, latest_rows
+from lotatlas.streaming.outputs import all_rows, latest_rows
 from lotatlas.streaming.runner import StreamJob
 from lotatlas.streaming.state import member_changes
 
@@ -34,8 +36,8 @@ STATUS_COUNTS = Table(
     ("office_id", "status"),
     "office_id string, status string, lots bigint, total_reserve decimal(38,0)",
 )
-# By how much each batch changed the counts.
-STATUS_MOVES = Table("status_moves", STATUS_COUNTS.key, STATUS_COUNTS.schema)
+INITIAL_KEYS = Table("initial_keys", ("id",), "id string, lot_id string")
+LOT_ID_HOLDERS = Table("lot_id_holders", ("lot_id",), "lot_id string, holders bigint, sighted bigint")
 FETCH_HEALTH = Table(
     "fetch_health",
     ("source", "window_start"),
@@ -64,38 +66,63 @@ def stream_geocode_ledger(
     return months.select("usage_month", "added", "used", remaining.alias("remaining"))
 
 
-def _lot_states(lots: DataFrame, version: Column) -> DataFrame:
-    state = F.struct(or_empty("office_id").alias("office_id"), or_empty("status").alias("status"), "reserve_price")
-    member = {"member": F.col("id"), "version": version, "value": state, "is_shared": F.lit(False)}
-    return lots.withColumns(member).select(*member)
+def _lot_moves(job: StreamJob, initial: Table, **state: Column) -> DataFrame:
+    """The `state` of each lot for which a batch changes it: the former with a `sign` of -1, and the new with 1.
 
+    It is computed from the `initial` columns of the stored lots and of the feed's records, and from their `record_id`,
+    which is null for a stored lot. A streaming sum over these rows is a sum over the lots as they now are.
+    """
+    job.store.start_empty(LOTS)
+    (stored,) = job.open({initial: job.store.read(LOTS)})
+    sighted = normalize_lots(job.read(CATALOG_FEED), "seen_at", "record_id").select(*initial.columns, "record_id")
+    versions = stored.unionByName(sighted, allowMissingColumns=True).select(
+        F.col("id").alias("member"),
+        F.array_compact(F.array("record_id")).alias("version"),
+        F.struct(*(column.alias(name) for name, column in state.items())).alias("value"),
+        F.lit(False).alias("is_shared"),
+    )
+    changed = member_changes(versions, ["member"]).where("NOT value <=> previous")
+    signed = changed.selectExpr("stack(2, 1, value, -1, previous) AS (sign, state)")
+    return signed.dropna(subset="state").select("sign", "state.*")
 
-def _group_totals(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*STATUS_COUNTS.key).agg(*(F.sum(name).alias(name) for name in ("lots", "total_reserve")))
+
+def live_status_counts(store: Store) -> DataFrame:
+    """The lots per office and status as of the stream's last complete batch."""
+    return latest_rows(store, STATUS_COUNTS).where("lots > 0")
 
 
 def stream_status_counts(spark: SparkSession, data_dir: str, store_dir: str | None = None, **pacing) -> DataFrame:
     """Keep the number and value of lots per office and status current, starting from the stored lots.
 
-    The state knows each lot's group, so a batch takes a lot that changed out of its old group and adds it to its new.
+    One state knows each lot's group, and a second the totals of each group. A batch moves the lots that changed, and
+    writes only the groups that they left or entered, an emptied one with 0 lots.
     """
     job = StreamJob("status_counts", spark, data_dir, store_dir, **pacing)
-    job.store.start_empty(LOTS)
-    if last_batch(job.store, STATUS_MOVES) < 0:
-        job.store.clear(STATUS_COUNTS)
-    (stored,) = job.open({INITIAL_STATES: job.store.read(LOTS)})
-    sighted = job.read(CATALOG_FEED).withColumn("reserve_price", amount("reserve_text"))
-    states = _lot_states(stored, F.array()).union(_lot_states(sighted, F.array("record_id")))
-    signed = member_changes(states, ["member"]).selectExpr("stack(2, 1, value, -1, previous) AS (lots, state)")
-    value = (market_value("state.reserve_price") * F.col("lots")).alias("total_reserve")
-    moves = signed.dropna(subset="state").select("state.office_id", "state.status", "lots", value)
+    group = {name: or_empty(name) for name in STATUS_COUNTS.key}
+    moves = _lot_moves(job, INITIAL_STATES, **group, reserve_price=F.col("reserve_price"))
+    value = market_value("reserve_price") * F.col("sign")
+    totals = moves.groupBy(*group).agg(F.sum("sign").alias("lots"), F.sum(value).alias("total_reserve"))
+    job.run(totals, "update", partial(job.write, STATUS_COUNTS))
+    return live_status_counts(job.store)
+
+
+def live_key_conflicts(store: Store) -> DataFrame:
+    """The lot_ids that several ids hold as of the stream's last complete batch."""
+    return latest_rows(store, LOT_ID_HOLDERS).where("holders > 1")
 
-    def apply(batch: DataFrame) -> None:
-        counts = _group_totals(job.store.read(STATUS_COUNTS).union(job.write(STATUS_MOVES, _group_totals(batch))))
-        job.store.replace(STATUS_COUNTS, counts.where("lots > 0"))
 
-    job.run(moves, "append", apply)
-    return job.store.read(STATUS_COUNTS)
+def stream_key_conflicts(spark: SparkSession, data_dir: str, store_dir: str | None = None, **pacing) -> DataFrame:
+    """Keep the list of lot_ids that several ids hold while the feed lands, starting from the stored lots.
+
+    Each has its number of `holders`, and how many of those were `sighted` in the feed. A conflict is withdrawn as soon
+    as all but one have moved to another lot_id, so two lots that swap theirs leave none. A batch checks only the keys
+    that it brings, and a lot_id takes two counters however many hold it.
+    """
+    job = StreamJob("key_conflicts", spark, data_dir, store_dir, **pacing)
+    moves = _lot_moves(job, INITIAL_KEYS, lot_id=F.col("lot_id"), sighted=F.col("record_id").isNotNull().cast("int"))
+    totals = moves.groupBy("lot_id").agg(F.sum("sign").alias("holders"), F.expr("sum(sign * sighted) AS sighted"))
+    job.run(totals, "update", partial(job.write, LOT_ID_HOLDERS))
+    return live_key_conflicts(job.store)
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, store_dir: str | None = None, **pacing) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,10 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Spark refuses an aggregation after custom state lest a watermark drop the rows between them. No job sets one.
+_CHAINED_STATE = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
+# A query copies the session's settings as it starts, so jobs that share a session start one at a time.
+_STARTING = Lock()
 # Up to this many keys of a batch become a filter. More of them would hit most parts of a table anyway.
 _FILTER_KEYS = 2000
 
@@ -135,6 +140,6 @@ class StreamJob:
 
     def _start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         trigger = {"processingTime": self._every} if self._every else {"availableNow": True}
-        with session_defaults(self.store.spark, _STATE_ON_DISK):
+        with _STARTING, session_defaults(self.store.spark, _STATE_ON_DISK | _CHAINED_STATE):
             self._queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
         return self._queries[-1]

@@ -12,6 +12,7 @@ from lotatlas.registry import all_queries
 from lotatlas.sources.store import Store
 from lotatlas.sources.tables import LOTS, REJECTED_PAGES
 from lotatlas.streaming import points, runner
+from lotatlas.streaming.counters import LOT_ID_HOLDERS, STATUS_COUNTS, stream_key_conflicts, stream_status_counts
 from lotatlas.streaming.outputs import all_rows, last_batch
 from lotatlas.streaming.points import PAIRED_DETAILS, live_points, stream_map_points
 from lotatlas.streaming.upserts import BAD_DOCUMENTS, current_rows, stream_lot_upserts
@@ -153,6 +154,30 @@ def test_a_search_is_told_once_unless_an_earlier_record_turns_up(spark, tmp_path
     assert sorted(told.collect()) == [(0, 5), (3, 4)]
 
 
+def test_a_lot_that_changes_rewrites_only_its_two_groups_and_reads_no_table(spark, tmp_path):
+    lots = [rows.lot(name, office_id=name, status="TAYANG", reserve_price=5) for name in "abc"]
+    data, store = write_tables(tmp_path / "data", lots=lots), str(tmp_path / "store")
+    stream_status_counts(spark, data, store)
+    sold = rows.sighting(1, "a", office_id="a", status="TERJUAL", reserve_text="7")
+    unchanged = rows.sighting(2, "b", office_id="b", status="TAYANG", reserve_text="5")
+    with unreadable(data, store):
+        land(data, "catalog_feed", [sold, unchanged])
+        counts = stream_status_counts(spark, data, store)
+    assert sorted(counts.collect()) == [("a", "TERJUAL", 1, 7), ("b", "TAYANG", 1, 5), ("c", "TAYANG", 1, 5)]
+    assert sorted(newest_batch(spark, store, STATUS_COUNTS)) == [("a", "TAYANG", 0, 0, 1), ("a", "TERJUAL", 1, 7, 1)]
+
+
+def test_a_key_conflict_is_withdrawn_when_the_swap_completes(spark, tmp_path):
+    data, store = write_tables(tmp_path / "data", lots=list(map(rows.lot, "abc"))), str(tmp_path / "store")
+    land(data, "catalog_feed", [rows.sighting(2, "a", lot_id="b")])
+    assert stream_key_conflicts(spark, data, store).collect() == [("b", 2, 1)]
+    with unreadable(data, store):
+        land(data, "catalog_feed", [rows.sighting(3, "b", lot_id="a"), rows.sighting(1, "a", lot_id="c")])
+        conflicts = stream_key_conflicts(spark, data, store)
+    assert conflicts.isEmpty()
+    assert sorted(newest_batch(spark, store, LOT_ID_HOLDERS)) == [("a", 1, 1, 1), ("b", 1, 1, 1)]
+
+
 def test_a_late_low_withdraws_an_alert(spark, tmp_path):
     data, store = str(tmp_path / "data"), str(tmp_path / "store")
     land(
