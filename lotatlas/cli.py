@@ -22,6 +22,7 @@ from lotatlas.plans.details.replay import replay_weekly_detail_runs
 from lotatlas.plans.listings.queries import crawl_frontier, ingest_listings
 from lotatlas.plans.results import publish
 from lotatlas.plans.search.queries import load_map_dashboard, search_lots
+from lotatlas.plans.store.editions import list_editions, restore_edition
 from lotatlas.plans.store.ingest import (
     bucket_store,
     export_snapshot,
@@ -116,6 +117,16 @@ def recover(spark: SparkSession, options: Options) -> None:
     print(f"{options.data} holds the edition {edition.name}" if edition else f"{options.data} has no editions")
 
 
+def editions(spark: SparkSession, options: Options) -> None:
+    """List the editions of an export that are kept, newest first."""
+    _show(list_editions(spark, options.data).orderBy("edition", ascending=False), options)
+
+
+def restore(spark: SparkSession, options: Options) -> None:
+    """Publish an earlier edition of an export again and list the points that change. Repeat it after a stop."""
+    _deliver(restore_edition(spark, options.data, options.edition, ExportLayout(options.buckets)), options)
+
+
 def republish(spark: SparkSession, options: Options) -> None:
     """Refresh the store, replace the map's files and list the points that change. Repeat it to finish after a stop."""
     detail_run = DetailRun(_run_time(options), options.budget, refresh_all=True)
@@ -222,6 +233,7 @@ _ARGUMENTS = {
     "--weeks": {"type": int, "default": 13, "help": "how many runs to replay (default: 13)"},
     "--layout": {"type": _layout, "default": "{}", "help": "JSON with the domain, selectors, labels or URL pattern"},
     "--buckets": {"type": int, "help": "how many buckets of lot_id to write (default: by size)"},
+    "--edition": {"required": True, "help": "the name of an edition, as the command `editions` lists it"},
     "--keywords": {"nargs": "*", "default": (), "help": "the title must contain one of these"},
     "--min-price": {"type": int, "help": "in rupiah, inclusive"},
     "--max-price": {"type": int, "help": "in rupiah, inclusive"},
@@ -240,6 +252,8 @@ _COMMANDS: dict[Callable[[SparkSession, Options], int | None], str] = {
     replay: "--data --store --first-run --weeks --budget",
     export: "--store --output --buckets",
     recover: "--data",
+    editions: "--data",
+    restore: "--data --edition --buckets --output",
     republish: "--data --store --output --run-at --budget",
     bucket: "--data --store --buckets",
     full: f"--data --store --output --run-at {_CATALOG} {_DETAIL}",

@@ -12,7 +12,7 @@ import json
 import logging
 import uuid
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from itertools import islice
 
 from pyspark.sql import SparkSession
@@ -33,6 +33,7 @@ class Edition:
     name: str
     tables: dict[str, dict]
     place: str
+    notes: dict[str, str] = field(default_factory=dict)
 
 
 class Publication:
@@ -49,10 +50,10 @@ class Publication:
         names = [*self._home_names(), live.name if live else "0"]
         return f"{self._homes}/{int(max(names).split('-')[0]) + 1:09d}-{uuid.uuid4().hex}"
 
-    def seal(self, home: str, buckets: Mapping[str, int | None]) -> Edition:
-        """Declare the table folders in a `new_home` complete. `buckets` has an entry for each."""
+    def seal(self, home: str, buckets: Mapping[str, int | None], **notes: str) -> Edition:
+        """Declare the table folders in a `new_home` complete, with any `notes`. `buckets` has an entry for each."""
         tables = {table: {**self._measure(f"{home}/{table}"), "buckets": count} for table, count in buckets.items()}
-        inventory = {"name": home.rsplit("/", 1)[1], "tables": tables}
+        inventory = {"name": home.rsplit("/", 1)[1], "tables": tables, "notes": notes}
         self._files.publish_text(f"{home}/{next(iter(tables))}/{_INVENTORY}", json.dumps(inventory, indent=1))
         return Edition(**inventory, place=home)
 
@@ -75,6 +76,10 @@ class Publication:
             raise IncompleteExport(f"Neither {self.folder} nor {self._homes} holds a whole export.")
         return None
 
+    def history(self) -> list[tuple[Edition, bool]]:
+        """Every edition that is kept, the published one first, and whether it is whole."""
+        return [(edition, self._is_whole(edition)) for edition in self._editions()]
+
     def named(self, name: str) -> Edition:
         """The edition of that name, whether it is published or was replaced."""
         for edition in map(self._edition_at, (self.folder, f"{self._homes}/{name}")):

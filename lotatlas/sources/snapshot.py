@@ -32,13 +32,18 @@ class ExportLayout:
 
 
 def write_snapshot(
-    lots: DataFrame, details: DataFrame, folder: str, lots_as: Table = LOTS, layout: ExportLayout = ExportLayout()
+    lots: DataFrame,
+    details: DataFrame,
+    folder: str,
+    lots_as: Table = LOTS,
+    layout: ExportLayout = ExportLayout(),
+    **notes: str,
 ) -> Edition:
     """Publish both tables as `<name>.parquet` in `folder`, in place of an earlier export. Empty details are skipped.
 
     Both are bucketed by lot_id, so that a search joins them without a shuffle. The files of a bucket cover separate
     ranges of what searches filter on, the price and the seller's place, so that Parquet's statistics skip most of
-    them. A folder that holds anything but an export is refused.
+    them. A folder that holds anything but an export is refused. The edition carries the `notes`.
     """
     publication = Publication(lots.sparkSession, folder)
     if Files(lots.sparkSession).names_in(publication.folder) - EXPORTED_NAMES:
@@ -50,7 +55,7 @@ def write_snapshot(
     for table, rows, order in tables:
         files = math.ceil(stored_bytes(rows) / layout.file_bytes)
         written[table.file_name] = write_table([rows], table, table.path_in(home), buckets, order, files)
-    return publication.install(publication.seal(home, written))
+    return publication.install(publication.seal(home, written, **notes))
 
 
 def open_snapshot(spark: SparkSession, folder: str) -> Snapshot:

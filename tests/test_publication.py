@@ -8,12 +8,13 @@ from unittest.mock import patch
 import pytest
 
 from lotatlas.cli import main
+from lotatlas.plans.store.editions import list_editions, restore_edition
 from lotatlas.plans.store.ingest import export_snapshot, publish_map_changes
 from lotatlas.sources.files import Files
 from lotatlas.sources.publication import IncompleteExport, Publication
-from lotatlas.sources.snapshot import open_snapshot
+from lotatlas.sources.snapshot import open_snapshot, write_snapshot
 from lotatlas.sources.store import Store, read_table
-from lotatlas.sources.tables import GEOCODE_LEDGER, LOT_DETAILS
+from lotatlas.sources.tables import CATALOG_LOTS, GEOCODE_LEDGER, LOT_DETAILS
 from tests import rows
 from tests.support import Stopped, stopping, stored_rows, write_tables
 
@@ -161,3 +162,31 @@ def test_a_stopped_refresh_completes_with_the_same_changes_and_charges_once(spar
         ]
     assert Store(spark, store).read(GEOCODE_LEDGER).collect() == [("2026-06", 3)]
     assert len(stored_rows(folder, "catalog_lots")) == 4
+
+
+def test_a_stopped_restore_completes_once_and_recovery_keeps_it(spark, tmp_path, capsys):
+    folder, names = str(tmp_path / "map"), []
+    assert list_editions(spark, folder).isEmpty()
+    for latitudes in ({"same": 1.0, "moved": 2.0, "lost": 3.0}, {"same": 1.0, "moved": 8.0, "new": 9.0}):
+        details = [rows.detail(name, name, latitude=lat, longitude=0.0) for name, lat in latitudes.items()]
+        data = write_tables(tmp_path / f"data-{len(names)}", lots=list(map(rows.lot, latitudes)), lot_details=details)
+        names.append(write_snapshot(*open_snapshot(spark, data), folder, CATALOG_LOTS).name)
+    with pytest.raises(IncompleteExport):
+        restore_edition(spark, folder, "unknown")
+    assert restore_edition(spark, folder, names[1]).isEmpty()
+
+    with stopping_at_rename(2), pytest.raises(Stopped):
+        restore_edition(spark, folder, names[0])
+    assert counts(spark, folder) == [3, 3]
+    changes = restore_edition(spark, folder, names[0]).select("lot_id", "change", "lat")
+    assert sorted(changes.collect()) == [("lost", "added", 3), ("moved", "changed", 2), ("new", "removed", 9)]
+    main(["restore", "--data", folder, "--edition", names[0]])
+    assert "removed" in capsys.readouterr().out
+    main(["recover", "--data", folder])
+    assert sorted(row["lot_id"] for row in stored_rows(folder, "catalog_lots")) == ["lost", "moved", "same"]
+
+    next(tmp_path.glob(f"map.editions/{names[1]}/lot_details.parquet/part-*")).unlink()
+    listed = list_editions(spark, folder).orderBy("edition").select("is_published", "is_whole", "restores")
+    assert listed.collect() == [(False, True, None), (False, False, None), (True, True, names[0])]
+    main(["editions", "--data", folder])
+    assert names[1] in capsys.readouterr().out
