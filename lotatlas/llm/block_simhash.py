@@ -83,13 +83,14 @@ def choices_sparing(changed_blocks: int) -> np.ndarray:
 
 def runs_weighing(prints: np.ndarray, hashes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
     """The key and the size of the shortest run that holds the `least` weight, from each block on around the ring."""
-    keys, sizes, held = np.zeros_like(hashes), np.zeros(hashes.shape, np.uint8), np.zeros(hashes.shape, np.int16)
-    for following in _RING:
-        is_light = held < least
-        keys += hashes[:, following] * is_light
-        sizes += is_light
-        held += prints["weights"][:, following]
-    return keys, sizes
+    hashes, weights = hashes.T.copy(), prints["weights"].T.copy()
+    keys, sizes, held = np.zeros_like(hashes), np.zeros_like(weights), np.zeros(hashes.shape, np.int16)
+    for (first, _), block in np.ndenumerate(_RING):
+        is_light = held[first] < least
+        keys[first] += hashes[block] * is_light
+        sizes[first] += is_light
+        held[first] += weights[block]
+    return keys.T, sizes.T
 
 
 def distance(one: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -6,9 +6,10 @@ vectors (Hyyrö, 2003), many pairs side by side in one long integer.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 # Texts are aligned at shared pieces of this length, which are looked for at first within this reach.
 _ANCHOR = 8
@@ -55,33 +56,44 @@ def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.int32)
 
 
+def _matches(pairs: Sequence[Sequence[str]], margins: np.ndarray, steps: int, width: int) -> Iterator[np.ndarray]:
+    """Per character of the shorter texts, the packed bits of its matches in each pair's band. A stride at a time."""
+    across, down = (np.full((len(pairs), length), _PADDING, np.int32) for length in (steps, steps + width - 1))
+    for lane, ((shorter, longer), margin) in enumerate(zip(pairs, margins.tolist())):
+        across[lane, : len(shorter)] = _codes(shorter)
+        down[lane, :margin], down[lane, margin : margin + len(longer)] = _NOTHING, _codes(longer)
+    # Numbered densely, the characters of most scripts take one byte, and are compared that much faster.
+    is_used = np.zeros(max(across.max(), down.max()) - _PADDING + 1, bool)
+    is_used[across] = is_used[down] = True
+    numbers = is_used.cumsum().astype(np.min_scalar_type(is_used.sum()))
+    windows, characters = sliding_window_view(numbers[down], width, axis=1).swapaxes(0, 1), numbers[across].T[..., None]
+    for start in range(0, steps, _STRIDE):
+        equal = np.equal(windows[start : start + _STRIDE], characters[start : start + _STRIDE], order="C")
+        yield np.packbits(equal.reshape(len(equal), -1), axis=1, bitorder="little")
+
+
 def _within_band(pairs: Sequence[tuple[str, str]], allowed: np.ndarray) -> np.ndarray:
     """`are_within` for pairs whose lengths differ by no more than is `allowed`.
 
-    Each pair has a lane of bits, one per diagonal of its table of distances, and a last that stops carries. The
-    diagonal that ends in the answer is bit `most` of every lane, so that one addition counts the edits of all pairs.
+    Each pair has a lane of bits, one per diagonal of its table of distances, and a last that stops carries. One
+    addition counts the edits of all pairs, each at the bit of the diagonal that ends in its answer.
     """
     pairs = [sorted(pair, key=len) for pair in pairs]
     surplus = np.array([len(longer) - len(shorter) for shorter, longer in pairs])
-    steps, most = max(len(shorter) for shorter, _ in pairs), int(allowed.max())
-    bits = np.tile(np.arange(max(most + most // 2, steps.bit_length()) + 2), (len(pairs), 1))
-    width = bits.shape[1]
-    across, down = (np.full((len(pairs), length), _PADDING, np.int32) for length in (steps, steps + width))
-    for lane, (shorter, longer) in enumerate(pairs):
-        first = most - surplus[lane]
-        across[lane, : len(shorter)] = _codes(shorter)
-        down[lane, :first], down[lane, first : first + len(longer)] = _NOTHING, _codes(longer)
-
-    band, diagonal, falls = _packed(bits < width - 1), _packed(bits == most), _packed(bits < most - surplus[:, None])
-    rises, counts, edits, lane_mask = band ^ falls, 0, surplus, (1 << width) - 1
-    for start in range(0, steps, _STRIDE):
-        for step in range(start, min(start + _STRIDE, steps)):
-            equal = _packed(down[:, step : step + width] == across[:, step, None])
+    steps, most = max(1, *(len(shorter) for shorter, _ in pairs)), int(allowed.max())
+    width, margins = max(most, most // 2 + steps.bit_length()) + 2, (most - surplus) // 2
+    bits = np.tile(np.arange(width), (len(pairs), 1))
+    is_final = bits == (margins + surplus)[:, None]
+    band, diagonal, falls = _packed(bits < width - 1), _packed(is_final), _packed(bits < margins[:, None])
+    rises, counts, count_mask = band ^ falls, 0, (1 << steps.bit_length()) - 1
+    for stride in _matches(pairs, margins, steps, width):
+        for row in stride:
+            equal = int.from_bytes(row, "little")
             free = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
             grows, shrinks, below = falls | band ^ (free | rises), free & rises, free >> 1 & band
             rises, falls = shrinks | band ^ (below | grows), below & grows
             counts += diagonal ^ free & diagonal
-        edits = surplus + [counts >> lane * width + most & lane_mask for lane in range(len(pairs))]
+        edits = surplus + [counts >> bit & count_mask for bit in np.flatnonzero(is_final).tolist()]
         if (edits > allowed).all():
             break
     return edits <= allowed

@@ -110,14 +110,14 @@ def _similar_pairs(search: LineSearch, batches: Batches) -> Batches:
         yield pairs.select(["src", "dst"]).filter(search.are_similar(search.normal_forms(lines), *ends))
 
 
-def _hub_links(postings: DataFrame, met: DataFrame, lines: DataFrame, search: LineSearch) -> DataFrame:
-    """The links (`src`, `dst`) from lines to the hubs of their keys. Only pairs that are close get their texts."""
-    pairs = postings.where("item <> hub").select("item", "hub").distinct()
+def _hub_links(hubs: DataFrame, met: DataFrame, lines: DataFrame, search: LineSearch) -> DataFrame:
+    """The links (`src`, `dst`) from lines to the `hubs` of their keys. Only pairs that are close get their texts."""
+    pairs = hubs.where("item <> hub")
     src, dst = (
         met.selectExpr(f"item AS {key}", f"node AS {end}", f"length AS {end}_length", f"print AS {end}_print")
         for key, end in (("item", "src"), ("hub", "dst"))
     )
-    followers = postings.groupBy("hub").count()
+    followers = pairs.groupBy("hub").count()
     printed = salted_join(attach(pairs, src, "inner", "item"), dst, "hub", "src", counts=followers)
     close = stage(printed.mapInArrow(partial(_close_pairs, search), "src bigint, dst bigint").distinct(), "line-pairs")
     loaded = attach(close, lines.toDF("src", "src_line"), "inner", "src", extra_bytes=F.octet_length("src_line"))
@@ -135,17 +135,27 @@ def _bridge(search: LineSearch, bundle: pa.Table) -> pa.Table:
     prints, forms = block_simhash.from_arrow(bundle["print"]), search.normal_forms(bundle["line"])
     starts, ends = (np.searchsorted(tiles[held], tiles[probes], side) for side in ("left", "right"))
     merged, links = np.arange(groups.max() + 1), []
-    for slab in np.split(np.arange(len(probes)), np.flatnonzero(np.diff(np.cumsum(ends - starts) // SLAB_PAIRS)) + 1):
-        probing, nth = enumerate_groups(ends[slab] - starts[slab])
-        one, other = pairs = np.stack([probes[slab][probing], held[starts[slab][probing] + nth]])
-        is_open = (merged[groups[one]] != merged[groups[other]]) & (in_largest[other] | (nodes[one] > nodes[other]))
-        pairs = pairs[:, is_open]
-        pairs = pairs[:, search.are_close(prints, lengths, *pairs)]
+
+    def unconnected(pairs: np.ndarray) -> np.ndarray:
+        return pairs[:, np.not_equal(*merged[groups[pairs]])]
+
+    def link(pairs: np.ndarray) -> None:
         for pair in pairs.T[search.are_similar(forms, *pairs)]:
             kept, joined = merged[groups[pair]]
             if kept != joined:
                 merged[merged == joined] = kept
                 links.append(nodes[pair])
+
+    for slab in np.split(np.arange(len(probes)), np.flatnonzero(np.diff(np.cumsum(ends - starts) // SLAB_PAIRS)) + 1):
+        probing, nth = enumerate_groups(ends[slab] - starts[slab])
+        one, other = pairs = np.stack([probes[slab][probing], held[starts[slab][probing] + nth]])
+        pairs = unconnected(pairs[:, in_largest[other] | (nodes[one] > nodes[other])])
+        pairs = pairs[:, search.are_close(prints, lengths, *pairs)]
+        pairs = pairs[:, np.argsort(block_simhash.distance(*prints.take(pairs)))]
+        # The nearest pair of two components is the likeliest link, and spares all their others if it holds.
+        nearest = np.unique(groups[pairs[0]] * len(merged) + groups[pairs[1]], return_index=True)[1]
+        link(pairs[:, nearest])
+        link(unconnected(np.delete(pairs, nearest, axis=1)))
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["src", "dst"])
 
 
@@ -163,15 +173,16 @@ def _similar_groups(prints: DataFrame, texts: DataFrame, search: LineSearch) ->
     """(`node`, `component`, `first` occurrence) for the distinct lines that link with another."""
     keyed = shared_keys(prints.select("node", "part", "length", "print"), partial(_keys, search), block_simhash.BLOCKS)
     postings = stage(keyed, "line-postings")
-    likely = maybe_wanted(prints.withColumn("item", F.expr("node ^ part")), postings, "item", postings.count())
+    hubs = stage(postings.select("item", "hub").distinct(), "line-hubs")
+    likely = maybe_wanted(prints.withColumn("item", F.expr("node ^ part")), hubs, "item", hubs.count())
     occurrence = F.struct(F.struct("doc_id", "line_no").alias("first"), "node", "length", "print")
     distinct = likely.groupBy("item").agg(F.min(occurrence).alias("occurrence")).select("item", "occurrence.*")
-    met = stage(attach(distinct, postings.select("item").distinct(), "left_semi", "item"), "met-fingerprints")
+    met = stage(attach(distinct, hubs.select("item"), "left_semi", "item"), "met-fingerprints")
     lines = stage(_read_lines(met, texts), "met-lines")
 
     crowded = stage(postings.where("NOT is_pair").select("key", "item").distinct(), "crowded-postings")
     printed = attach(crowded, met.drop("first"), "inner", "item").drop("item")
-    groups = linking.connect(printed, _hub_links(postings, met, lines, search), partial(_bridges, lines, search))
+    groups = linking.connect(printed, _hub_links(hubs, met, lines, search), partial(_bridges, lines, search))
     return attach(met.select("node", "first").distinct(), groups, "inner", "node")
 
 

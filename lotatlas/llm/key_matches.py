@@ -60,8 +60,9 @@ def _deal(entries: Entries, ranges: int, batches: Iterator[pa.RecordBatch]) -> I
 
 def _match(dealt: pa.Table) -> pa.Table:
     heads = np.frombuffer(b"".join(dealt["heads"].to_pylist()), _HEAD)
-    order = np.argsort(heads["key"].copy())
-    sizes = _runs(heads["key"][order])[1]
+    # Half of a key's bits suffice to put aside nearly all that stand alone, and leave room for the number of its row.
+    ranked = np.sort(heads["key"] << 32 | np.arange(len(heads)))
+    order, sizes = ranked & 0xFFFFFFFF, _runs(ranked >> 32)[1]
     heads = heads[order[np.repeat(sizes > 1, sizes) | (heads["more"][order] > 0)]]
     heads = heads[np.lexsort((heads["item"], heads["key"]))]
     keys, items = heads["key"], heads["item"]

@@ -157,7 +157,8 @@ def _later_occurrences(texts: DataFrame, masks: list[int], min_similarity: float
         F.min("fingerprint").alias("fingerprint"), F.min(place).alias("first"), F.count("*").alias("count")
     )
     lines = stage(lines, "distinct-lines")
-    linked = attach(lines.select("node", "first"), _similar_groups(lines, texts, masks, min_similarity), "inner", "node")
+    similar = _similar_groups(lines, texts, masks, min_similarity)
+    linked = attach(lines.select("node", "first"), similar, "inner", "node")
     return later_occurrences(occurrences, stage(linked, "linked-lines"))
 
 

@@ -189,3 +189,9 @@ def test_figures_and_short_unspaced_and_very_long_lines(spark, fold_digits):
     docs = documents(spark, dict(enumerate(map("\n".join, figures + repeats))))
     found = removed_places(per_document(remove_similar_lines(docs, LineSearch(fold_digits=fold_digits))))
     assert found == {(doc_id, 1) for doc_id in range(0 if fold_digits else len(figures), len(figures + repeats))}
+
+
+def test_texts_without_any_word_keep_their_lines(spark):
+    texts = {1: None, 2: "", 3: "* * *\n* * *", 4: "\n—\n"}
+    found = per_document(remove_similar_lines(documents(spark, texts)))
+    assert {doc_id: row["text"] for doc_id, row in found.items()} == texts | {1: ""}
