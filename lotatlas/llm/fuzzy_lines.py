@@ -6,7 +6,7 @@ stays. The blocks of a key always hold several words, so unrelated lines seldom
 are read a second time.
 
 A long line deals its words over several fingerprints, in proportion to the edits that it may have. A line of only a
-few words is also fingerprinted by its characters.
+few words has a second fingerprint of them, and one of its characters.
 """
 
 from __future__ import annotations

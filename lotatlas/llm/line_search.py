@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import unicodedata
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +16,11 @@ from lotatlas.llm.block_simhash import BLOCKS, FeatureSets
 from lotatlas.llm.edit_distance import are_within
 from lotatlas.llm.words import GOLDEN, Words, enumerate_groups, mix
 
-# Up to these lengths, a line's characters are features too, and one changed feature is sure to be found.
+# Up to these lengths, a line's characters are features too, and its keys spare every two blocks.
 _SPELLED_LINE = 32
 _SHORT_LINE = 80
-# The number of the fingerprint of a line's characters. Those of its words have positive numbers.
-_SPELLING = 0
+# The numbers of the fingerprints of a line's characters, of its words dealt anew, and of its words in one part.
+_SPELLING, _REDEALT, _WHOLE = range(3)
 _CHARACTER_WEIGHT = 2
 # A replaced word or character leaves one block and enters another.
 _SPARED_BLOCKS = 2
@@ -46,14 +47,15 @@ class _Folding(dict):
         return self.setdefault(code, folded + "\0" * free if free >= 0 else character)
 
 
-def _word_sets(forms: pa.Array, lengths: np.ndarray) -> FeatureSets:
+def _word_sets(forms: pa.Array, lengths: np.ndarray, redealt: bool = False) -> FeatureSets:
     is_unspaced = pc.binary_length(forms).to_numpy() > 2 * lengths
     if is_unspaced.any():
         spaced = pc.replace_substring_regex(forms.filter(is_unspaced), _IDEOGRAPH, r"\1 ")
         forms = pc.replace_with_mask(forms, is_unspaced, spaced)
     words = Words.between_spaces(forms)
     owners = np.repeat(np.arange(len(forms), dtype=np.uint16), words.counts)
-    return FeatureSets(owners, words.hashes, 1 + words.lengths.clip(max=12).astype(np.uint8) // 3, len(forms))
+    weights = 1 + words.lengths.clip(max=12).astype(np.uint8) // 3
+    return FeatureSets(owners, mix(words.hashes) if redealt else words.hashes, weights, len(forms))
 
 
 def _character_sets(forms: pa.Array, lengths: np.ndarray) -> FeatureSets:
@@ -108,8 +110,9 @@ class LineSearch:
     def fingerprints(self, forms: pa.Array, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The fingerprints of a block of normal forms: the row of each, its number as a part, and the print itself.
 
-        A line that is cut into n parts numbers them from n, and is cut once more if a longer line that it may link with
-        has more parts. An empty form has none.
+        A line's words are cut into parts, and once more if a longer line that it may link with has more parts. If
+        they are hardly more than the blocks, the two that an edit changes may hold nearly all of them, so they are also
+        dealt a second, independent time. An empty form has no fingerprint.
         """
         words = _word_sets(forms, lengths)
         fewest, most = (
@@ -119,12 +122,15 @@ class LineSearch:
         rows, further = enumerate_groups((most - fewest + 1) * (lengths > 0))
         counts = 1 << fewest[rows] + further
         cuts, parts = enumerate_groups(counts)
-        spelled = np.flatnonzero((lengths > 0) & (lengths <= _SPELLED_LINE))
-        characters, whole = _character_sets(forms.take(spelled), lengths[spelled]), np.ones(len(spelled), np.int64)
-        of_words = words.fingerprints(rows[cuts], parts, counts[cuts])
-        of_characters = characters.fingerprints(np.arange(len(spelled)), whole - 1, whole)
-        numbers = np.concatenate([counts[cuts] + parts, whole * _SPELLING])
-        return np.concatenate([rows[cuts], spelled]), numbers, np.concatenate([of_words, of_characters])
+        found = [(rows[cuts], _WHOLE + counts[cuts] - 1 + parts, words.fingerprints(rows[cuts], parts, counts[cuts]))]
+        for number, sets_of, is_wanted in (
+            (_SPELLING, _character_sets, lengths <= _SPELLED_LINE),
+            (_REDEALT, partial(_word_sets, redealt=True), words.sizes <= BLOCKS + 1),
+        ):
+            rows = np.flatnonzero(is_wanted & (lengths > 0))
+            sets, whole = sets_of(forms.take(rows), lengths[rows]), np.ones_like(rows)
+            found.append((rows, whole * number, sets.fingerprints(np.arange(len(rows)), whole - 1, whole)))
+        return tuple(map(np.concatenate, zip(*found)))
 
     def keys(self, prints: np.ndarray, parts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pigeonhole keys of fingerprints, and the row that each belongs to.

@@ -52,9 +52,10 @@ def removed_places(result):
 def test_every_bit_is_the_majority_of_the_words_of_its_block(spark):
     lines = [prose(length, length) for length in range(8, 50)]
     found = rows_of(line_fingerprints(documents(spark, dict(enumerate(lines)), odd=False), LineSearch()))
-    assert len(found) == len(lines)
+    assert sorted(row["doc_id"] for row in found) == [0, *range(len(lines))]
     for row in found:
-        hashes = Words.between_spaces(pa.array(set(lines[row["doc_id"]].split()))).hashes.tolist()
+        hashes = Words.between_spaces(pa.array(set(lines[row["doc_id"]].split()))).hashes
+        hashes = (hashes if row["is_lead"] else mix(hashes)).tolist()
         features = [value % (1 << block_simhash.FEATURE_BITS) & ~block_simhash.MAX_WEIGHT for value in hashes]
         for block, bits in enumerate(np.frombuffer(row["print"], block_simhash.FINGERPRINT)["bits"][0].tolist()):
             own = (value for value in features if value * block_simhash.BLOCKS >> block_simhash.FEATURE_BITS == block)
@@ -195,3 +196,4 @@ def test_texts_without_any_word_keep_their_lines(spark):
     texts = {1: None, 2: "", 3: "* * *\n* * *", 4: "\n—\n"}
     found = per_document(remove_similar_lines(documents(spark, texts)))
     assert {doc_id: row["text"] for doc_id, row in found.items()} == texts | {1: ""}
+    assert remove_similar_lines(documents(spark, {})).isEmpty()

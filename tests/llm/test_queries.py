@@ -18,7 +18,6 @@ WITHOUT_PYTHON = (
     queries.pseudonymised_documents,
     queries.source_mix,
     queries.document_licenses,
-    queries.deduplicated_lines,
 )
 
 
@@ -48,6 +47,7 @@ def test_empty_tables_give_empty_results(spark, sample_dir, tmp_path):
     folder = data_folder(tmp_path, sample_dir, benchmark=[{"item_id": 1, "text": prose("item", 20)}])
     others = (queries.archived_pages, queries.repeated_passages, corpus_pipeline.run)
     others += (queries.exact_duplicates, queries.near_duplicates, queries.document_languages)
+    others += (queries.deduplicated_lines,)
     with ThreadPoolExecutor() as pool:
         assert not any(pool.map(lambda query: query(spark, folder).collect(), (*WITHOUT_PYTHON, *others)))
 
