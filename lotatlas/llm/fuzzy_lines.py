@@ -32,7 +32,7 @@ from lotatlas.llm.words import blocks, enumerate_groups
 from lotatlas.workspace import scratch, shuffle_partitions, stage
 
 # The text that a task works on at once, and what a line takes beside its text.
-_BUNDLE_BYTES = 8 << 20
+_BUNDLE_BYTES = 4 << 20
 _ROW_BYTES = 256
 # A task forms about so many of its tiles' pairs at a time.
 SLAB_PAIRS = 1 << 16

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from lotatlas.workspace import shuffle_partitions
 
 # So many Arrow batches make a block, and about so many keys fill a range.
-BLOCK_BATCHES = 16
-_RANGE_KEYS = 1 << 20
+BLOCK_BATCHES = 4
+_RANGE_KEYS = 1 << 18
 # A key with its least holder in a block, and how many more it has there: none, one or several.
 _HEAD = np.dtype([("key", "i8"), ("item", "i8"), ("more", "u1")])
 _POSTING = np.dtype([("key", "i8"), ("item", "i8"), ("hub", "i8"), ("is_pair", "?")])
