@@ -23,15 +23,10 @@ MAX_BLOCKS = 1 << 19
 _MAX_OVERLOAD = 4
 
 
-def maybe_wanted(rows: DataFrame, wanted: DataFrame, key: str, wanted_keys: int) -> DataFrame:
-    """All `rows` whose `key` occurs in `wanted`, and by chance a few others. An exact join must follow.
-
-    `wanted_keys` is about how many different keys are wanted. It sizes the filter, and no row is lost if it is wrong.
-    If they are far too many for the largest filter, all rows pass.
-    """
+def _sift(rows: DataFrame, wanted: DataFrame, key: str, wanted_keys: int, passing: bool) -> DataFrame:
     blocks = max(math.ceil(wanted_keys / _KEYS_PER_BLOCK), 1)
     if blocks > _MAX_OVERLOAD * MAX_BLOCKS:
-        return rows
+        return rows if passing else rows.limit(0)
     block = F.pmod(F.xxhash64(key), F.lit(min(blocks, MAX_BLOCKS)))
     bits = {
         f"_word{word}": F.expr(f"shiftleft(1L, int(shiftright(xxhash64(`{key}`, 1), {6 * word}) & 63))")
@@ -39,4 +34,19 @@ def maybe_wanted(rows: DataFrame, wanted: DataFrame, key: str, wanted_keys: int)
     }
     bloom = wanted.groupBy(block.alias("_block")).agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items()))
     are_set = (F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items())
-    return rows.join(F.broadcast(bloom), reduce(and_, are_set, block == F.col("_block")), "left_semi")
+    passes = reduce(and_, are_set, block == F.col("_block"))
+    return rows.join(F.broadcast(bloom), passes, "left_semi" if passing else "left_anti")
+
+
+def maybe_wanted(rows: DataFrame, wanted: DataFrame, key: str, wanted_keys: int) -> DataFrame:
+    """All `rows` whose `key` occurs in `wanted`, and by chance a few others. An exact join must follow.
+
+    `wanted_keys` is about how many different keys are wanted. It sizes the filter, and no row is lost if it is wrong.
+    If they are far too many for the largest filter, all rows pass.
+    """
+    return _sift(rows, wanted, key, wanted_keys, passing=True)
+
+
+def surely_unwanted(rows: DataFrame, wanted: DataFrame, key: str, wanted_keys: int) -> DataFrame:
+    """The `rows` that `maybe_wanted` leaves out. All rows of one key are on the same side."""
+    return _sift(rows, wanted, key, wanted_keys, passing=False)

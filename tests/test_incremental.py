@@ -37,6 +37,14 @@ def test_a_bloom_filter_is_bounded_and_shuffles_none_of_the_rows(spark, as_if_la
     assert bloom.maybe_wanted(every, wanted.limit(0), "id", 0).isEmpty()
 
 
+@pytest.mark.parametrize("estimate", [100, 0, 10**9])
+def test_the_two_sides_of_a_bloom_filter_hold_every_row_once(spark, estimate):
+    arguments = spark.range(3000), spark.range(100), "id", estimate
+    sides = bloom.maybe_wanted(*arguments), bloom.surely_unwanted(*arguments)
+    maybe, others = ([row.id for row in side.collect()] for side in sides)
+    assert sorted(maybe + others) == list(range(3000)) and set(range(100)) <= set(maybe)
+
+
 def test_a_small_worklist_decodes_few_answers(spark, tmp_path, monkeypatch):
     data = write_tables(
         tmp_path,
