@@ -5,6 +5,9 @@ into the same buckets. Texts that share long stretches, as addresses of one vill
 buckets; those are split by further hashes until they are small (Bawa, Condie and Ganesan, "LSH forest",
 2005), so the work stays about linear. A text that finds nothing there goes on to meet all of its deepest
 buckets. Every proposed pair is measured exactly on its whole texts.
+
+On request, a prefix filter (Xiao, Wang, Lin and Yu, 2008) then finds whatever the buckets missed. The matches in hand
+keep its prefixes short, since only a text that is at least as similar can replace one.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ _SKETCH_SLACK = 0.08
 # Five standard deviations of the estimate, for the texts that get no further chance.
 _WIDE_SLACK = 0.2
 _TEXTS_AT_ONCE = 1000
+# Keeps a pair that lies exactly on a bound from being lost to rounding.
+_ROUNDING = 1e-9
 
 
 def _trigrams(texts: list[str]) -> pa.ListArray:
@@ -116,12 +121,42 @@ def _best_matches(pairs: DataFrame, signed: DataFrame, threshold: float) -> Data
     return best.where(F.col("similarity") >= threshold).drop("position")
 
 
-def closest_texts(sought: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
+def _prefixes(signed: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
+    """The rarest trigrams of each text with their `place`: so many that texts as similar as its `bound` share one."""
+    uses = signed.select("text_id", "known", F.explode("trigrams").alias("trigram"))
+    counted = look_up(uses, stage(uses.groupBy("trigram").count(), "trigram-counts"), ["trigram"])
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"]
+    ranked = counted.groupBy("text_id", "known").agg(rarest_first.alias("ranked"), F.count("*").alias("size"))
+    bound = F.coalesce(F.when(~F.col("known"), F.col("similarity")), F.lit(threshold)) - _ROUNDING
+    bounded = ranked.join(found.select("text_id", "similarity"), "text_id", "left").withColumn("bound", bound)
+    prefix = F.expr("slice(ranked, 1, int(size - ceil(bound * size) + 1))")
+    return bounded.select("text_id", "known", "size", "bound", F.posexplode(prefix).alias("place", "trigram"))
+
+
+def _possible_pairs(prefixes: DataFrame) -> DataFrame:
+    """(`text_id`, `known_id`) for all texts that have enough trigrams left after a shared one to reach the bound.
+
+    The known texts of a common trigram are dealt into shards, each of which meets the sought ones in a task of its own.
+    """
+    sizes = prefixes.where("known").groupBy("trigram").agg(F.ceil(F.count("*") / _BUCKET_SIZE).alias("shards"))
+    sized = look_up(prefixes, stage(sizes, "trigram-shards"), ["trigram"], "inner")
+    held = sized.where("known").withColumn("shard", F.pmod("text_id", "shards"))
+    seeking = sized.where("NOT known").withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    pairs = shuffled(seeking).alias("a").join(held.alias("b"), ["trigram", "shard"])
+    pairs = pairs.withColumn("most_shared", F.expr("least(a.size - a.place, b.size - b.place)"))
+    possible = pairs.where("most_shared >= a.bound * (a.size + b.size - most_shared)")
+    return possible.selectExpr("a.text_id", "b.text_id AS known_id")
+
+
+def closest_texts(sought: DataFrame, known: DataFrame, threshold: float, exact: bool = False) -> DataFrame:
     """(`text`, `known_text`, `similarity`) for the `sought` texts with a `known` one at least that similar.
 
     Both inputs have a column `text`. The search is probabilistic but repeatable: it can miss a match, mostly
-    one near the threshold, and never reports a wrong similarity.
+    one near the threshold, and never reports a wrong similarity. An `exact` search misses none and gives the most
+    similar text, the least of equally good ones. Its work can grow with the product of the two inputs' sizes.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1.")
     sides = sought.select("text", F.lit(False).alias("known")).union(known.select("text", F.lit(True)))
     texts = sides.where(F.length("text") >= 3).distinct().withColumn("text_id", F.xxhash64("text"))
     added = ", ".join(["trigrams array<bigint>", "steps array<int>", *(f"{name} bigint" for name in _SKETCH_COLUMNS)])
@@ -134,6 +169,9 @@ def closest_texts(sought: DataFrame, known: DataFrame, threshold: float) -> Data
     # A text has a bounded number of shards of bounded size, so this window is small.
     likely = likely.withColumn("lead", F.max("estimate").over(Window.partitionBy("text_id")) - F.col("estimate"))
     found = stage(_best_matches(likely.where(F.col("lead") <= _SKETCH_SLACK), signed, threshold), "matches")
+    if exact:
+        possible = _possible_pairs(stage(_prefixes(signed, found, threshold), "prefixes"))
+        return _best_matches(possible, signed, threshold).drop("text_id")
 
     deepest = latest(seeking.join(found, "text_id", "left_anti"), ["text_id", "band"], ["depth"])
     everywhere = shuffled(deepest.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))))

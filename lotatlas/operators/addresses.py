@@ -79,7 +79,7 @@ def place_counts(addresses: DataFrame) -> DataFrame:
     return places.agg(F.count_distinct("lot_id").alias("lots"))
 
 
-def similar_addresses(details: DataFrame, threshold: float) -> DataFrame:
+def similar_addresses(details: DataFrame, threshold: float, exact: bool = False) -> DataFrame:
     """For addresses that are nowhere on the map, a nearly identical one that is, with its coordinates."""
     place = F.when(is_located(), F.struct("latitude", "longitude")).alias("place")
     rows = details.select(first_address().alias("address"), is_located().alias("known"), place, "ingested_at", "id")
@@ -89,5 +89,5 @@ def similar_addresses(details: DataFrame, threshold: float) -> DataFrame:
     known = addresses.where("known")
     spellings = latest(known, ["text"], ["ingested_at", "id"])
     spellings = spellings.selectExpr("text AS known_text", "address AS known_address", "place")
-    matches = look_up(closest_texts(sought, known, threshold), spellings, ["known_text"], "inner")
+    matches = look_up(closest_texts(sought, known, threshold, exact), spellings, ["known_text"], "inner")
     return look_up(sought, matches, ["text"], "inner").select("address", "known_address", "similarity", "place.*")

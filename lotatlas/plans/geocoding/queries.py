@@ -51,9 +51,14 @@ def geocode_drift(spark: SparkSession, data_dir: str, min_distance_m: float = 10
     return geocoding.position_jumps(_answers(spark, data_dir), min_distance_m)
 
 
-def match_similar_addresses(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
-    """Proposed coordinates for unlocated addresses, from a nearly identical address that is on the map."""
-    return similar_addresses(read_table(spark, data_dir, LOT_DETAILS), threshold)
+def match_similar_addresses(
+    spark: SparkSession, data_dir: str, threshold: float = 0.7, exact: bool = False
+) -> DataFrame:
+    """Proposed coordinates for unlocated addresses, from a nearly identical address that is on the map.
+
+    An `exact` search always finds the most similar one, at a cost that grows faster than the store.
+    """
+    return similar_addresses(read_table(spark, data_dir, LOT_DETAILS), threshold, exact)
 
 
 def estimate_missing_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:

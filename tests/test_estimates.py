@@ -118,3 +118,27 @@ def test_a_match_in_another_shard_is_found(spark, monkeypatch):
     known = ["".join(random.Random(seed).choices("abdeikmnorstu", k=40)) for seed in range(400)]
     frames = (spark.createDataFrame(pa.table({"text": texts})) for texts in ([text[1:] for text in known[:5]], known))
     assert {row.known_text for row in similarity.closest_texts(*frames, 0.7).collect()} == set(known[:5])
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.75])
+def test_an_exact_search_equals_comparing_all_pairs(spark, as_if_large, monkeypatch, threshold):
+    """Texts of few letters tie often, lie exactly on the threshold and share their trigrams with many."""
+    monkeypatch.setattr(similarity, "_BUCKET_SIZE", 8)
+    dice = random.Random(0)
+    texts = ["".join(dice.choices("abcd", k=dice.randint(1, 14))) for _ in range(900)]
+    sought, known = [*texts[:400], "uvwxy"], [*texts[380:], "uvwxyz"]
+    expected = {}
+    for text in sought:
+        value, other = min((-jaccard(trigrams(text), trigrams(other)), other) for other in known)
+        if -value >= threshold:
+            expected[text] = (other, -value)
+    frames = (spark.createDataFrame(pa.table({"text": [*side, None]})) for side in (sought, known))
+    found = similarity.closest_texts(*frames, threshold, exact=True).collect()
+    assert {row.text: (row.known_text, row.similarity) for row in found} == expected
+    assert len(found) == len(expected) and expected["uvwxy"] == ("uvwxyz", 0.75)
+
+
+def test_the_usual_search_finds_nearly_all_that_the_exact_one_does(spark, large_dir):
+    usual, exact = (by_key(match_similar_addresses(spark, large_dir, exact=each), "address") for each in (False, True))
+    assert all(row["similarity"] <= exact[address]["similarity"] for address, row in usual.items())
+    assert len(usual) >= 0.9 * len(exact) > 0
