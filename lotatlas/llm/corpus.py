@@ -4,32 +4,58 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from weakref import WeakSet
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotatlas.algorithms.bloom import maybe_wanted, surely_unwanted
 from lotatlas.algorithms.keyed import shuffled
+from lotatlas.functions.columns import ColumnOrName
 from lotatlas.llm.salting import is_small
 from lotatlas.workspace import spread
 
 # The most that broadcast findings may take in memory. Broadcasting them spares the texts a shuffle.
 BROADCAST_BYTES = 64 << 20
 _ROW_BYTES = 48
+# The tables of documents that `identified` has returned, whose ids need no second look.
+_with_unique_ids: WeakSet[DataFrame] = WeakSet()
+
+
+def _greatest_per_key(rows: DataFrame, key: str, content: str) -> DataFrame:
+    repeated = rows.select(key).groupBy(key).count().where("count > 1")
+    if repeated.isEmpty():
+        return rows
+    sifting = rows.select(key, content, F.struct("*").alias("row")), repeated, key, repeated.count()
+    greatest = F.max_by("row", F.struct(content, F.to_json("row"))).alias("row")
+    resolved = maybe_wanted(*sifting).groupBy(key).agg(greatest)
+    return surely_unwanted(*sifting).select("row.*").union(resolved.select("row.*"))
 
 
 def identified(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
-    """One row per non-null `key`: that with the greatest `content`. Only the keys are shuffled if none repeats."""
-    rows = rows.where(F.col(key).isNotNull())
-    if rows.select(key).groupBy(key).count().where("count > 1").isEmpty():
+    """One row per non-null `key`: that with the greatest `content`.
+
+    All keys are shuffled, but of the whole rows only those that pass a Bloom filter of the repeated keys. Documents
+    that come from here are not examined again, so a function that uses them twice should identify them first.
+    """
+    if key == "doc_id" and rows in _with_unique_ids:
         return rows
-    packed = rows.select(key, content, F.struct("*").alias("row"))
-    return packed.groupBy(key).agg(F.max_by("row", F.struct(content, F.to_json("row"))).alias("row")).select("row.*")
+    unique = _greatest_per_key(rows.where(F.col(key).isNotNull()), key, content)
+    if key == "doc_id":
+        _with_unique_ids.add(unique)
+    return unique
+
+
+def columns_of(docs: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """Some `columns` of every document, `doc_id` and `text` among them, in enough partitions for all cores."""
+    chosen = docs.select(*columns)
+    return spread(chosen if docs in _with_unique_ids else identified(chosen))
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """(`doc_id`, `text`) of every document, neither of them null."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return spread(identified(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"))))
+    return columns_of(docs, F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"))
 
 
 def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

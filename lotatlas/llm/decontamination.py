@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotatlas.algorithms import ordered
-from lotatlas.llm.corpus import texts_of, without
+from lotatlas.llm.corpus import identified, texts_of, without
 from lotatlas.llm.latent import TfIdf, corpus_gram_times, right_singular_vectors
 from lotatlas.llm.words import GOLDEN, Words, blocks, enumerate_groups
 from lotatlas.workspace import scratch, stage
@@ -371,4 +371,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """The documents in which `find_leaks` finds nothing."""
+    docs = identified(docs)
     return without(docs, find_leaks(docs, benchmark, search))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotatlas.algorithms.ordered import Slices
-from lotatlas.llm.corpus import texts_of, without
+from lotatlas.llm.corpus import identified, texts_of, without
 from lotatlas.workspace import stage
 
 # Runs of ASCII white space other than a single space, which needs no replacing.
@@ -75,4 +75,5 @@ def duplicate_groups(docs: DataFrame, min_range_rows: int = 100) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The documents that `duplicate_groups` keeps."""
+    docs = identified(docs)
     return without(docs, duplicate_groups(docs).where("NOT kept"))

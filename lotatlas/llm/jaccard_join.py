@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotatlas.llm import linking
-from lotatlas.llm.corpus import attach, texts_of, without
+from lotatlas.llm.corpus import attach, identified, texts_of, without
 from lotatlas.llm.salting import salted_join, salted_shuffle_join
 from lotatlas.llm.shingles import shingle_census, shingle_table
 from lotatlas.llm.words import enumerate_groups
@@ -202,4 +202,5 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
     """The document with the smallest `doc_id` of each of the `similar_groups`."""
+    docs = identified(docs)
     return without(docs, similar_groups(docs, shingle_words, threshold).where("doc_id <> component_id"))

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotatlas.algorithms import ordered
-from lotatlas.llm.corpus import attach, identified
+from lotatlas.llm.corpus import attach, columns_of, identified
 from lotatlas.llm.salting import salted_join
-from lotatlas.workspace import spread, stage
+from lotatlas.workspace import stage
 
 # Expected copies are summed as decimals, so that the sums do not depend on how the rows are partitioned.
 _COPIES = "decimal(20, 14)"
@@ -78,7 +78,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     by a seeded hash, so reruns agree. Odd rows are treated as `lotatlas.llm` describes.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("bigint")
-    rows = spread(identified(docs.select("doc_id", F.col("source").cast("string").alias("source"), "text")))
+    rows = columns_of(docs, "doc_id", F.col("source").cast("string").alias("source"), "text")
     sizes = stage(rows.select("doc_id", "source", size.alias("size")), "sizes")
     # Structs compare equal where their fields are null, which lets the null source find its target.
     origin = F.struct("source")
@@ -98,6 +98,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The rows of `docs`, each as often as `plan_mix` says. `copy` counts from 1 and replaces a column so named."""
+    docs = identified(docs)
     chosen = stage(plan_mix(docs, recipe).where("copies > 0").select("doc_id", "copies"), "mix")
-    packed = identified(docs).drop("copy").select("doc_id", F.struct("*").alias("row"))
+    packed = docs.drop("copy").select("doc_id", F.struct("*").alias("row"))
     return attach(packed, chosen, "inner").select("row.*", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotatlas.llm import kneser_ney
-from lotatlas.llm.corpus import attach, texts_of, without
+from lotatlas.llm.corpus import attach, identified, texts_of, without
 from lotatlas.llm.words import blocks
 from lotatlas.workspace import stage
 
@@ -132,4 +132,5 @@ class ToxicityModel:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score below `threshold`."""
+    docs = identified(docs)
     return without(docs, stage(model.score(docs, threshold).where("predicted = 1"), "toxic"))
