@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from lotatlas.llm import surrogates
 from lotatlas.llm.corpus import attach, literal_table, texts_of
+from lotatlas.llm.crowded_formats import deal_free_values
 from lotatlas.llm.pii_entities import GIVEN_NAMES, given_names_after_titles, kind_of, mention_pattern, trait
 from lotatlas.llm.salting import salted_join
+from lotatlas.llm.surrogates import ATTEMPTS_IN_FORMAT
 from lotatlas.workspace import scratch, stage
 
 
@@ -47,26 +49,48 @@ def _given_name_cycles(spark: SparkSession, key: str) -> DataFrame:
     return names.select(F.lit("name").alias("kind"), "value", following.alias("surrogate"))
 
 
+def _drawn(entities: DataFrame, key: str, attempt: int) -> DataFrame:
+    """The `entities`, each with the `surrogate` that it draws at this attempt."""
+    seed = surrogates.keyed_digest(key, F.concat_ws(" ", "kind", F.lit(str(attempt)), "value"))
+    drawing = F.col("value"), F.col("seed"), attempt
+    surrogate = F.coalesce(surrogates.pooled_name(F.col("role"), *drawing), surrogates.propose(F.col("kind"), *drawing))
+    return entities.withColumn("seed", seed).select("kind", "value", "role", surrogate.alias("surrogate"))
+
+
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """(`kind`, `value`, `surrogate`) for all the staged `entities` (`kind`, `value`, `role`) and the known given names.
 
-    No two surrogates of a kind are equal. Of entities that draw the same one, the least `value` gets it.
+    No two surrogates of a kind are equal. Of entities that draw the same one, the least `value` gets it. Those whose
+    draws keep colliding are dealt the free values of their format, and leave it only if it has none left.
     """
     settled = [_given_name_cycles(entities.sparkSession, key)]
-    pending = entities.join(F.broadcast(settled[0]), ["kind", "value"], "left_anti")
-    for attempt in count():
-        seed = surrogates.keyed_digest(key, F.concat_ws(" ", "kind", F.lit(str(attempt)), "value"))
-        drawing = F.col("value"), F.col("seed"), attempt
-        pooled = surrogates.pooled_name(F.col("role"), *drawing)
-        surrogate = F.coalesce(pooled, surrogates.propose(F.col("kind"), *drawing))
-        drawn = pending.withColumn("seed", seed).select("kind", "value", "role", surrogate.alias("surrogate"))
+
+    def taken() -> DataFrame:
+        return reduce(DataFrame.union, [table.drop("value") for table in settled] + [entities.select("kind", "value")])
+
+    def settle(proposals: DataFrame) -> DataFrame:
+        """Accept the `proposals` that collide with nothing, and return the entities of the others."""
         # What is taken joins the contest without a value, which sorts first and so beats every proposal.
-        taken = reduce(DataFrame.union, [table.drop("value") for table in settled] + [entities.select("kind", "value")])
-        contest = drawn.unionByName(taken, allowMissingColumns=True)
+        contest = proposals.unionByName(taken(), allowMissingColumns=True)
         rank = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy("value"))
         judged = stage(contest.withColumn("has_won", rank == 1).where("value IS NOT NULL"), "surrogates")
         settled.append(judged.where("has_won").drop("has_won", "role"))
-        pending = judged.where("NOT has_won").select("kind", "value", "role")
+        return judged.where("NOT has_won").select("kind", "value", "role")
+
+    def use_up_formats(waiting: DataFrame) -> DataFrame:
+        """Settle the `waiting` entities for which their formats have room, and return the others."""
+        has_pool = surrogates.pooled_name(F.col("role"), F.col("value"), F.lit(""), ATTEMPTS_IN_FORMAT).isNotNull()
+        while True:
+            outbid = settle(deal_free_values(waiting.where(~has_pool), taken(), key))
+            waiting = waiting.join(settled[-1], ["kind", "value"], "left_anti")
+            if outbid.isEmpty():
+                return waiting
+
+    pending = entities.join(F.broadcast(settled[0]), ["kind", "value"], "left_anti")
+    for attempt in count():
+        if attempt == ATTEMPTS_IN_FORMAT:
+            pending = use_up_formats(pending)
+        pending = settle(_drawn(pending, key, attempt))
         if pending.isEmpty():
             return reduce(DataFrame.union, settled)
 
@@ -75,9 +99,9 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """Per document: its `text` with surrogates, the number `n_replaced` of mentions, and their distinct `kinds`.
 
     The kinds are those of `pii_entities`. A surrogate has its mention's script, case and punctuation. Unless it is a
-    given name it also has its length, and grows only if nearly every value of that format is taken. Reruns with the
-    same `key` and corpus agree. The key shows in query plans, so event logs must be as private as the key. A text
-    without mentions, including a null or empty one, has 0 replaced. Odd rows are treated as `lotatlas.llm` describes.
+    given name it also has its length, and grows only if every value of that format is taken. Reruns with the same
+    `key` and corpus agree. The key shows in query plans, so event logs must be as private as the key. A text without
+    mentions, including a null or empty one, has 0 replaced. Odd rows are treated as `lotatlas.llm` describes.
     """
     if not key:
         raise ValueError("A secret key is needed.")

@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 
 from lotatlas.llm.pii_entities import ALPHABETS, NAME, NAME_POOLS, trait
 
-# After this many collisions a format counts as used up, and each further attempt is one character longer.
+# So many draws stay within an entity's format. Each further one is a character longer, for formats that are used up.
 ATTEMPTS_IN_FORMAT = 8
+# By the number of its digits, the least value of an octet and how many there are. The first entries allow any.
+_LEAST_OCTETS = [0, 0, 10, 100]
+_OCTET_COUNTS = [256, 10, 90, 156]
+_HEX_ALPHABETS = (("[a-f]", "abcdef"), *ALPHABETS)
+# More values than any corpus can take. A format is counted only so far, lest its size overflow.
+_INEXHAUSTIBLE = 1 << 50
 
 
 def keyed_digest(key: str, message: Column) -> Column:
@@ -29,23 +35,34 @@ def _draw(seed: Column, place: Column, choices: Column) -> Column:
     return F.pmod(F.xxhash64(seed, place), choices).cast("int")
 
 
-def _redrawn(kind: Column, value: Column, seed: Column, extra: int) -> Column:
-    """`value` with each letter and digit outside its head and tail replaced by one of the same class."""
+def _head_body_tail(kind: Column, value: Column) -> tuple[Column, Column, Column]:
     head = F.regexp_substr(value, F.concat(F.lit("^(?:"), trait(kind, "head"), F.lit(")")))
     tail = F.regexp_substr(value, F.concat(F.lit("(?:"), trait(kind, "tail"), F.lit(")$")))
     head, tail = F.coalesce(head, F.lit("")), F.coalesce(tail, F.lit(""))
-    body = value.substr(F.length(head) + 1, F.length(value) - F.length(head) - F.length(tail))
+    return head, value.substr(F.length(head) + 1, F.length(value) - F.length(head) - F.length(tail)), tail
+
+
+def _is_hex(kind: Column, value: Column) -> Column:
+    return kind.isin("secret", "ipv6") & value.rlike("^[0-9a-f:]+$")
+
+
+def _alphabet(character: Column, alphabets: tuple[tuple[str, str], ...]) -> Column:
+    return F.coalesce(*(F.when(character.rlike(of), letters) for of, letters in alphabets), character)
+
+
+def _redrawn(kind: Column, value: Column, seed: Column, extra: int) -> Column:
+    """`value` with each letter and digit outside its head and tail replaced by one of the same class."""
+    head, body, tail = _head_body_tail(kind, value)
     filler = F.coalesce(F.regexp_substr(body, F.lit(r"[\p{L}\p{N}]")), F.lit("0"))
-    is_hex = kind.isin("secret", "ipv6") & value.rlike("^[0-9a-f:]+$")
 
     def redraw_all(alphabets: tuple[tuple[str, str], ...]) -> Column:
         def redraw(character: Column, place: Column) -> Column:
-            alphabet = F.coalesce(*(F.when(character.rlike(of), letters) for of, letters in alphabets), character)
+            alphabet = _alphabet(character, alphabets)
             return alphabet.substr(_draw(seed, place, F.length(alphabet)) + 1, F.lit(1))
 
         return F.array_join(F.transform(_characters(F.concat(body, F.repeat(filler, extra))), redraw), "")
 
-    redrawn = F.when(is_hex, redraw_all((("[a-f]", "abcdef"), *ALPHABETS))).otherwise(redraw_all(ALPHABETS))
+    redrawn = F.when(_is_hex(kind, value), redraw_all(_HEX_ALPHABETS)).otherwise(redraw_all(ALPHABETS))
     return F.concat(head, redrawn, tail)
 
 
@@ -69,10 +86,15 @@ def _with_iban_digits(iban: Column) -> Column:
     return F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), account)
 
 
+def _with_check_digits(kind: Column, value: Column) -> Column:
+    checked = F.when(kind == "card", _with_luhn_digit(value)).when(kind == "iban", _with_iban_digits(value))
+    return checked.otherwise(value)
+
+
 def _address(value: Column, seed: Column, keep_widths: bool) -> Column:
     def octet(original: Column, place: Column) -> Column:
         width = F.length(original) if keep_widths else F.lit(0)
-        least, choices = F.get(F.lit([0, 0, 10, 100]), width), F.get(F.lit([256, 10, 90, 156]), width)
+        least, choices = F.get(F.lit(_LEAST_OCTETS), width), F.get(F.lit(_OCTET_COUNTS), width)
         return (least + _draw(seed, place, choices)).cast("string")
 
     return F.array_join(F.transform(F.split(value, r"\."), octet), ".")
@@ -97,15 +119,53 @@ def pooled_name(role: Column, value: Column, seed: Column, attempt: int) -> Colu
 
 
 def propose(kind: Column, value: Column, seed: Column, attempt: int) -> Column:
-    """A surrogate for an entity's `value`, drawn from `seed`. Cards and IBANs get valid check digits."""
+    """A surrogate for an entity's `value`, drawn from `seed`. Cards and IBANs get valid check digits.
+
+    An IPv4 address whose format is used up tries octets of other widths before it grows.
+    """
     extra = max(0, attempt + 1 - ATTEMPTS_IN_FORMAT)
-    redrawn = _redrawn(kind, value, seed, extra)
-    return (
-        F.when(kind == "card", _with_luhn_digit(redrawn))
-        .when(kind == "iban", _with_iban_digits(redrawn))
-        .when((kind == "ipv4") & F.lit(not extra), _address(value, seed, 2 * attempt < ATTEMPTS_IN_FORMAT))
-        .otherwise(redrawn)
-    )
+    address = F.when((kind == "ipv4") & F.lit(extra <= ATTEMPTS_IN_FORMAT), _address(value, seed, not extra))
+    return address.otherwise(_with_check_digits(kind, _redrawn(kind, value, seed, extra)))
+
+
+def format_of(kind: Column, value: Column) -> Column:
+    """The format of an entity: per place of its surrogate, the texts that may stand there. Check digits are 0."""
+    head, body, tail = _head_body_tail(kind, value)
+    head = F.when(kind == "iban", F.concat(head, F.lit("00"))).otherwise(head)
+    tail = F.when(kind == "card", "0").otherwise(tail)
+    check_digits = F.when(kind == "iban", "^..").when(kind == "card", ".$").otherwise("^")
+    free = _characters(F.regexp_replace(body, check_digits, F.lit("")))
+
+    def letters(alphabets: tuple[tuple[str, str], ...]) -> Column:
+        return F.transform(free, lambda character: _characters(_alphabet(character, alphabets)))
+
+    def octets(original: Column, place: Column) -> Column:
+        least, choices = (F.get(F.lit(table), F.length(original)) for table in (_LEAST_OCTETS, _OCTET_COUNTS))
+        dot = F.when(place > 0, ".").otherwise("")
+        return F.transform(F.sequence(least, least + choices - 1), lambda octet: F.concat(dot, octet.cast("string")))
+
+    inner = F.when(_is_hex(kind, value), letters(_HEX_ALPHABETS)).otherwise(letters(ALPHABETS))
+    places = F.concat(F.array(F.array(head)), inner, F.array(F.array(tail)))
+    return F.when(kind == "ipv4", F.transform(F.split(value, r"\."), octets)).otherwise(places)
+
+
+def format_size(places: Column) -> Column:
+    """How many values a `format_of` has."""
+    one = F.lit(1).cast("bigint")
+    return F.aggregate(places, one, lambda size, choices: F.least(size * F.size(choices), F.lit(_INEXHAUSTIBLE)))
+
+
+def nth_value(kind: Column, places: Column, number: Column) -> Column:
+    """The value of a `format_of` with that `number`, which counts from 0 and stays below the `format_size`."""
+
+    def state(written: Column, rest: Column) -> Column:
+        return F.struct(written.alias("written"), rest.cast("bigint").alias("rest"))
+
+    def append(so_far: Column, choices: Column) -> Column:
+        chosen = F.get(choices, (so_far.rest % F.size(choices)).cast("int"))
+        return state(F.concat(so_far.written, chosen), F.floor(so_far.rest / F.size(choices)))
+
+    return F.aggregate(places, state(F.lit(""), number), append, lambda end: _with_check_digits(kind, end.written))
 
 
 def in_format_of(mention: Column, kind: Column, surrogate: Column) -> Column:
