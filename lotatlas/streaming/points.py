@@ -24,7 +24,7 @@ from lotatlas.sources.store import Store
 from lotatlas.sources.tables import CATALOG_FEED, DETAIL_RESPONSES, GEOCODE_RESPONSES, LOT_DETAILS, LOTS, Table
 from lotatlas.streaming.outputs import latest_rows
 from lotatlas.streaming.runner import StreamJob
-from lotatlas.streaming.state import member_changes
+from lotatlas.streaming.state import member_changes, members_beside_shared
 
 INITIAL_LOTS = Table(
     "initial_lots",
@@ -127,7 +127,7 @@ def _by_address(changes: DataFrame) -> DataFrame:
 def _by_lot_id(changes: DataFrame, placed: DataFrame) -> DataFrame:
     """Moves changed lots and details from their former lot_id to their new one, those with an address once `placed`."""
     now, before = _key("lot_id", "value.lot_id"), _key("lot_id", "previous.lot_id")
-    is_ready, place = _is("detail") & F.col("value.address").isNull(), F.get("shared", 0)
+    is_ready, place = _is("detail") & F.col("value.address").isNull(), F.col("shared")
     direct = _send(
         changes,
         _message(F.when(_is("lot"), now), "member", "version", F.col("value"), shared=True),
@@ -153,7 +153,7 @@ def stream_map_points(spark: SparkSession, data_dir: str, store_dir: str | None
     """
     job = StreamJob("map_points", spark, data_dir, store_dir, **pacing)
     changes = job.relay("winners", member_changes(_versions(job), ["key"]))
-    moves = job.relay("places", _by_lot_id(changes, member_changes(_by_address(changes), ["key"])))
+    moves = job.relay("places", _by_lot_id(changes, members_beside_shared(_by_address(changes), ["key"])), "update")
     paired = member_changes(moves, ["key"]).withColumn("lot", F.explode_outer("shared"))
     rows = paired.selectExpr(
         *("lot.member AS id", "member AS detail_id", "value.lot_id"),

@@ -12,7 +12,7 @@ from functools import partial
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, StructField, StructType
@@ -24,6 +24,8 @@ Rows = list[dict]
 Fold = Callable[[Rows], Rows]
 # From a key's rows before a batch and their fold with the batch, gives the rows to remember and the rows to report.
 Step = Callable[[Rows, Rows], tuple[Rows, Iterable[dict]]]
+# The most state rows that `fold_by_key` keeps. A checkpoint can only go on with the number that it began with.
+KEY_GROUPS = 1 << 15
 
 
 def new_winners(rows: DataFrame, by: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -38,37 +40,58 @@ def new_winners(rows: DataFrame, by: Sequence[ColumnOrName], order: Sequence[Col
     return winners.where(F.col("_winner._batch_time") == now).select("_winner.*").drop("_batch_time")
 
 
+def _by_key(keys: list[str], rows: list[str]) -> dict[str, list[str]]:
+    groups = defaultdict(list)
+    for key, row in zip(keys, rows):
+        groups[key].append(row)
+    return groups
+
+
+def _decoded(rows: list[str]) -> Rows:
+    return json.loads(f"[{','.join(rows)}]")
+
+
 def _fold_in_task(fold: Fold, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        groups = defaultdict(list)
-        for key, row in zip(batch["key"].to_pylist(), batch["row"].to_pylist()):
-            groups[key].append(json.loads(row))
-        folded = [json.dumps(fold(rows)) for rows in groups.values()]
-        yield pa.record_batch({"key": pa.array(groups, pa.string()), "rows": pa.array(folded, pa.string())})
+        keys, folded = [], []
+        for key, rows in _by_key(batch["key"].to_pylist(), batch["row"].to_pylist()).items():
+            fewer = rows if len(rows) == 1 else [json.dumps(row) for row in fold(_decoded(rows))]
+            keys += [key] * len(fewer)
+            folded += fewer
+        yield pa.record_batch({"key": pa.array(keys, pa.string()), "row": pa.array(folded, pa.string())})
 
 
 def fold_by_key(rows: DataFrame, by: Sequence[str], fold: Fold, step: Step, reported: StructType | str) -> DataFrame:
     """Remember a `fold` of each key's rows, and stream what `step` reports of its changes. For the append mode.
 
-    Both see rows as dicts of JSON values, which is also how the state holds them.
+    Both see rows as dicts of JSON values, which is also how the state holds them. Handing a state row to Python costs
+    far more than folding a key, so the keys are dealt over `KEY_GROUPS` rows. A batch folds only those it brings.
     """
 
     def update(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        after = before = json.loads(state.get[0]) if state.exists else []
+        held, before, after = json.loads(state.get[0]) if state.exists else {}, {}, {}
         for part in parts:
-            after = fold([*after, *(row for folded in part["rows"] for row in json.loads(folded))])
-        if after != before:
-            remembered, changes = step(before, after)
+            for key, brought in _by_key(part["key"].tolist(), part["row"].tolist()).items():
+                if key not in before:
+                    after[key] = before[key] = json.loads(held[key]) if key in held else []
+                after[key] = fold([*after[key], *_decoded(brought)])
+        changed, changes = [key for key in after if after[key] != before[key]], []
+        for key in changed:
+            remembered, own = step(before[key], after[key])
+            changes += map(json.dumps, own)
             if remembered:
-                state.update((json.dumps(remembered),))
+                held[key] = json.dumps(remembered)
             else:
-                state.remove()
-            yield pd.DataFrame({"row": [json.dumps(row) for row in changes]}, dtype=object)
+                held.pop(key, None)
+        if changed:
+            state.update((json.dumps(held),))
+            yield pd.DataFrame({"row": changes}, dtype=object)
 
     key, row = (F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}) for columns in (by, rows.columns))
     encoded = rows.select(key.alias("key"), row.alias("row"))
-    grouped = encoded.mapInArrow(partial(_fold_in_task, fold), "key string, rows string").groupBy("key")
-    changes = grouped.applyInPandasWithState(update, "row string", "rows string", "append", GroupStateTimeout.NoTimeout)
+    folded = encoded.mapInArrow(partial(_fold_in_task, fold), "key string, row string")
+    grouped = folded.withColumn("group", F.pmod(F.xxhash64("key"), F.lit(KEY_GROUPS))).groupBy("group")
+    changes = grouped.applyInPandasWithState(update, "row string", "keys string", "append", GroupStateTimeout.NoTimeout)
     return changes.select(F.inline(F.array(F.from_json("row", reported))))
 
 
@@ -97,3 +120,25 @@ def member_changes(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     extra = StructField("previous", rows.schema["value"].dataType), StructField("shared", ArrayType(rows.schema))
     return fold_by_key(rows, by, _latest_members, _affected_members, StructType([*rows.schema, *extra]))
+
+
+def members_beside_shared(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Like `member_changes` for keys with at most one `shared` member, and without `previous`. For the update mode.
+
+    This is an aggregation, which runs no Python. It remembers every row of the members that are not shared, so send
+    those only when they change.
+    """
+    now = F.unix_micros(F.current_timestamp())
+    stamped = rows.withColumns({"is_present": F.col("value").isNotNull(), "age": -now})
+    entry = F.struct("member", "version", "is_present", "age", "value")
+    grouped = stamped.groupBy(*by).agg(
+        F.max(F.when(F.col("is_shared"), entry)).alias("shared"),
+        F.sort_array(F.collect_list(F.when(~F.col("is_shared"), entry))).alias("entries"),
+    )
+
+    def is_affected(own: Column, index: Column) -> Column:
+        is_latest = ~own["member"].eqNullSafe(F.get("entries", index + 1)["member"])
+        return is_latest & own["is_present"] & ((own["age"] == -now) | (F.col("shared.age") == -now))
+
+    shared = F.when(F.col("shared.is_present"), F.col("shared").dropFields("is_present", "age")).alias("shared")
+    return grouped.select(*by, F.inline(F.filter("entries", is_affected)), shared).drop("is_present", "age")

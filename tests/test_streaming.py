@@ -12,6 +12,7 @@ from lotatlas.registry import all_queries
 from lotatlas.sources.store import Store
 from lotatlas.sources.tables import LOTS, REJECTED_PAGES
 from lotatlas.streaming import points, runner
+from lotatlas.streaming import state as keyed_state
 from lotatlas.streaming.counters import LOT_ID_HOLDERS, STATUS_COUNTS, stream_key_conflicts, stream_status_counts
 from lotatlas.streaming.outputs import all_rows, last_batch
 from lotatlas.streaming.points import PAIRED_DETAILS, live_points, stream_map_points
@@ -253,6 +254,30 @@ def test_a_busy_address_is_split_and_an_answer_redraws_only_its_own_points(spark
     assert (written, drawn.count()) == ([("6", "Tanah", 2), ("7", "Ruko", 1)], 201)
 
 
+def test_keys_share_the_state_rows_that_python_sees_and_still_change_one_by_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_state, "KEY_GROUPS", 4, raising=False)
+    store, names = str(tmp_path / "store"), list(map(str, range(100)))
+    data = write_tables(
+        tmp_path / "data",
+        lots=list(map(rows.lot, names)),
+        detail_responses=[rows.detail_response(int(name), rows.document(name, f"Jl. {name}")) for name in names],
+        geocode_responses=[rows.geocode_response(int(name), f"Jl. {name}", (int(name), 1)) for name in names],
+    )
+
+    def redrawn():
+        assert_matches_sql(stream_map_points(spark, data, store), data, "stream_map_points")
+        return sorted((row.lot_id, row.lat) for row in newest_batch(spark, store, PAIRED_DETAILS))
+
+    assert len(redrawn()) == 100
+    for checkpoint in ("map_points-winners/progress", "map_points"):
+        assert spark.read.format("statestore").load(f"{store}/_streams/{checkpoint}").count() == 4
+    land(data, "detail_responses", [rows.detail_response(100, rows.document("7", "Jl. 8"))])
+    assert redrawn() == [("7", 8)]
+    answers = [(100, "Jl. 7", (-7, 1)), (101, "Jl. 9", (-9, 1)), (8, "Jl. 8", (8, 1))]
+    land(data, "geocode_responses", [rows.geocode_response(*answer) for answer in answers])
+    assert redrawn() == [("9", -9)]
+
+
 def test_a_small_batch_reads_a_small_part_of_a_static_table(spark, monkeypatch):
     table = stage(spark.range(500_000).selectExpr("id * 7919 % 500000 AS id").orderBy("id"), "sorted")
     found = runner.with_keys_of(table, spark.range(7, 10), "id")
