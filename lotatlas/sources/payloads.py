@@ -182,7 +182,11 @@ def decode(rows: DataFrame, body: Column, shape: dict, paths: Mapping[str, str])
     A path reads like 'data.content.barangs'; with a trailing '?' it tells whether there is a value. Only the
     columns that a query goes on to use are ever converted.
     """
-    parsed = rows.withColumn("parsed", evaluated_once(json_value(body, _parsed_type(shape))))
+    # Spark scales a table's estimated size by the width of its rows at a projection, but not at a generator. If the wide
+    # parsed value came straight out of one, dropping it would make any archive seem small enough to broadcast.
+    # The outer explode is like `evaluated_once`; from a plain one, Spark would infer a filter that parses again.
+    listed = rows.withColumn("parsed", F.array(json_value(body, _parsed_type(shape))))
+    parsed = listed.withColumn("parsed", F.explode_outer("parsed"))
     fault = F.when(F.col("parsed").isNull(), _UNPARSED).otherwise(F.expr(_fault("parsed", shape, False, "$")))
     values = {name: _selected("parsed", shape, path.split(".")) for name, path in paths.items()}
     columns = (f"IF(fault IS NULL, {value}, NULL) AS `{name}`" for name, value in values.items())
