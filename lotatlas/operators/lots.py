@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotatlas.algorithms import ordered
-from lotatlas.algorithms.keyed import key_conflicts, latest, upsert
+from lotatlas.algorithms.keyed import key_conflicts, keys_of, latest, upsert
 from lotatlas.functions.columns import ColumnOrName
 from lotatlas.functions.money import amount
 from lotatlas.functions.text import or_empty
@@ -75,7 +75,7 @@ def key_violations(stored: DataFrame, incoming: DataFrame, stored_is_sound: bool
     new = incoming.selectExpr("id", "lot_id", "true AS is_new")
     old = stored.selectExpr("id", "lot_id", "false AS is_new")
     if stored_is_sound:
-        old = old.join(new.select("lot_id"), "lot_id", "left_semi")
+        old = old.join(keys_of(new, ["lot_id"]), "lot_id", "left_semi")
     keys = upsert(old, new, LOTS.key).selectExpr("id", "is_new", "stack(2, 'id', id, 'lot_id', lot_id) AS (key, value)")
     counted = keys.groupBy("key", "value").agg(
         F.count("*").alias("holders"),

@@ -2,10 +2,13 @@
 
 import pytest
 
+from lotatlas.algorithms.keyed import unreplaced
+from lotatlas.operators.lots import key_violations
 from lotatlas.plans.details.ingest import refresh_all_details
+from lotatlas.plans.store.ingest import publish_map_changes
 from lotatlas.sources.responses import catalog_pages, detail_documents, geocode_answers
 from lotatlas.sources.store import read_table
-from lotatlas.sources.tables import CATALOG_RESPONSES, DETAIL_RESPONSES, GEOCODE_RESPONSES
+from lotatlas.sources.tables import CATALOG_RESPONSES, DETAIL_RESPONSES, GEOCODE_RESPONSES, LOTS
 from lotatlas.workspace import stage, stored_bytes
 from tests import rows
 from tests.support import settings, write_tables
@@ -42,6 +45,20 @@ def test_a_full_refresh_plans_no_broadcast_of_an_archive(spark, archives, staged
     assert "Broadcast" not in staged_plans["attempts"]
 
 
+def test_replacing_a_publication_plans_no_broadcast_of_an_archive(spark, archives, staged_plans):
+    assert publish_map_changes(spark, archives).where("change = 'added'").count() == 1000
+    assert "Broadcast" not in staged_plans["attempts"]
+
+
+@pytest.mark.parametrize("fits", [True, False])
+def test_a_merge_broadcasts_its_keys_only_if_their_files_fit(spark, archives, fits):
+    stored, incoming = (read_table(spark, archives, LOTS) for _ in range(2))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(stored_bytes(incoming) // (1 if fits else 2))}):
+        for frame in (unreplaced(stored, incoming, LOTS.key), key_violations(stored, incoming, stored_is_sound=True)):
+            assert ("Broadcast" in frame._jdf.queryExecution().executedPlan().toString()) == fits
+            assert frame.isEmpty()
+
+
 @pytest.mark.parametrize(
     ("table", "decoded", "column"),
     [
