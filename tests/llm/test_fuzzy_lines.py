@@ -8,16 +8,18 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from lotatlas.llm import block_simhash, fuzzy_lines, key_matches
+from lotatlas.llm import block_simhash, key_matches
 from lotatlas.llm.edit_distance import are_within
 from lotatlas.llm.fuzzy_lines import line_fingerprints, remove_similar_lines
 from lotatlas.llm.line_search import LineSearch
 from lotatlas.llm.queries import deduplicated_lines
-from lotatlas.llm.words import GOLDEN, Words, mix
+from lotatlas.llm.words import mix
 from tests.llm.corpora import documents, least_reachable, natural, per_document, prose, words
 from tests.llm.test_line_dedup import with_changed_word, with_typos
-from tests.support import rows_of, settings, stored_rows
+from tests.support import rows_of, stored_rows
 
 
 def edit_distance(one, other):
@@ -49,43 +51,62 @@ def removed_places(result):
     return {(doc_id, number) for doc_id, row in result.items() for number in row["removed_lines"]}
 
 
+def evaluated(spark, function, *columns):
+    """The value of `function` for each row of some lists."""
+    names = [f"column{number}" for number in range(len(columns))]
+    rows = spark.createDataFrame(pa.table([np.arange(len(columns[0])), *map(list, columns)], ["row", *names]))
+    return [value for _, value in sorted(rows.repartition(3).select("row", function(*map(F.col, names))).collect())]
+
+
+def feature(data, weight):
+    return xxh64_intdigest(data, 42) % (1 << block_simhash.FEATURE_BITS) & ~block_simhash.MAX_WEIGHT | weight
+
+
 def test_every_bit_is_the_majority_of_the_words_of_its_block(spark):
     lines = [prose(length, length) for length in range(8, 50)]
     found = rows_of(line_fingerprints(documents(spark, dict(enumerate(lines)), odd=False), LineSearch()))
     assert sorted(row["doc_id"] for row in found) == [0, *range(len(lines))]
+    ballots = [9 + 6 * lane + shift for lane in range(8) for shift in range(4)]
     for row in found:
-        hashes = Words.between_spaces(pa.array(set(lines[row["doc_id"]].split()))).hashes
-        hashes = (hashes if row["is_lead"] else mix(hashes)).tolist()
-        features = [value % (1 << block_simhash.FEATURE_BITS) & ~block_simhash.MAX_WEIGHT for value in hashes]
-        for block, bits in enumerate(np.frombuffer(row["print"], block_simhash.FINGERPRINT)["bits"][0].tolist()):
-            own = (value for value in features if value * block_simhash.BLOCKS >> block_simhash.FEATURE_BITS == block)
-            voters = [value * int(GOLDEN) >> 32 for value in own]
-            majorities = [2 * sum(value >> bit & 1 for value in voters) > len(voters) for bit in range(32)]
-            assert [bits >> bit & 1 for bit in range(32)] == majorities
+        features = [feature(word.encode(), 1 + len(word) // 3) for word in set(lines[row["doc_id"]].split())]
+        if not row["is_lead"]:
+            features = [feature(value.to_bytes(8, "little"), value & block_simhash.MAX_WEIGHT) for value in features]
+        assert len(row["print"]) == block_simhash.BLOCKS
+        for block, bits in enumerate(row["print"]):
+            own = [value for value in features if value * block_simhash.BLOCKS >> block_simhash.FEATURE_BITS == block]
+            majorities = [bit for bit in ballots if 2 * sum(value >> bit & 1 for value in own) > len(own)]
+            weight = sum(value & block_simhash.MAX_WEIGHT for value in own)
+            assert bits == sum(32 << bit for bit in majorities) + weight
 
 
 @pytest.mark.parametrize("in_word", ["LMN", "LM"])
-def test_normal_forms_equal_those_made_character_by_character(in_word):
+def test_normal_forms_equal_those_made_character_by_character(spark, in_word):
     dice = random.Random(0)
     alphabet = "aZ7 \t\r\0_-éÉßẞ\u212a\u0301\u00a0—。长Ж٣😀𐐀"
     lines = ["".join(dice.choices(alphabet, k=dice.randrange(12))) for _ in range(3000)]
     spaced = ("".join(each if unicodedata.category(each)[0] in in_word else " " for each in line) for line in lines)
-    expected = [" ".join(line.lower().split()).encode() for line in spaced]
-    assert LineSearch(fold_digits="N" not in in_word).normal_forms(pa.array(lines)) == expected
+    expected = [" ".join(line.lower().split()) for line in spaced]
+    assert evaluated(spark, LineSearch(fold_digits="N" not in in_word).normal_forms, lines) == expected
+
+
+def test_normal_forms_fold_each_letter_alone_and_part_words_at_broken_bytes(spark):
+    # The broken bytes are made up for the test.
+    lines = ["İZMİR ΟΔΟΣ".encode(), b"One\xfftwo\xe9 three\xc3", ("aж" * 100_000).encode()]
+    found = evaluated(spark, lambda line: LineSearch().normal_forms(line.cast("string")), lines)
+    assert found == ["izmir οδοσ", "one two three", "aж" * 100_000]
 
 
-def test_verification_accepts_exactly_the_similar_pairs():
+def test_verification_accepts_exactly_the_similar_pairs(spark):
     dice = random.Random(0)
     lines = [" ".join(natural(number, dice.randint(3, 60))) for number in range(2000)]
     pairs = [(line, with_changed_word(with_typos(line, dice, dice.randint(0, len(line) // 5)), dice)) for line in lines]
-    forms = [line.encode() for pair in pairs for line in pair]
-    verdicts = LineSearch().are_similar(forms, *np.arange(len(forms)).reshape(-1, 2).T)
-    outcomes = Counter((is_similar(*pair), verdict) for pair, verdict in zip(pairs, verdicts.tolist()))
+    verdicts = evaluated(spark, LineSearch().are_similar, *zip(*pairs))
+    outcomes = Counter((is_similar(*pair), verdict) for pair, verdict in zip(pairs, verdicts))
     assert outcomes.keys() == {(False, False), (True, True)}
 
 
 @pytest.mark.parametrize("alphabet", ["ab", "abcdé 长😀"])
-def test_the_edit_bound_is_sharp(alphabet):
+def test_the_edit_bound_is_sharp(spark, alphabet):
     dice, pairs = random.Random(0), []
     for _ in range(1500):
         one, filler = ("".join(dice.choices(alphabet, k=dice.randrange(most))) for most in (150, 12))
@@ -93,22 +114,29 @@ def test_the_edit_bound_is_sharp(alphabet):
         others = filler, filler + one[:end], one[start:] + filler, one[:start] + filler + one[end:], one[::-1]
         pairs.append((one, dice.choice(others)))
     distances = np.array([edit_distance(*pair) for pair in pairs])
-    assert are_within(pairs, distances).all() and not are_within(pairs, distances - 1).any()
-    for pair, distance in zip(pairs[:300], distances[:, None]):
-        assert are_within([pair], distance)[0] and not are_within([pair], distance - 1)[0]
+    assert evaluated(spark, are_within, *zip(*pairs), distances) == [True] * len(pairs)
+    assert evaluated(spark, are_within, *zip(*pairs), distances - 1) == [False] * len(pairs)
 
 
-def test_shared_keys_are_found_within_and_across_blocks(spark, monkeypatch):
-    monkeypatch.setattr(key_matches, "BLOCK_BATCHES", 1)
+@pytest.mark.parametrize("alphabet", ["ab", "abcdéè 长镜😀😁"])
+def test_aligning_long_texts_keeps_the_edit_bound_sharp(spark, alphabet):
+    dice, pairs = random.Random(0), []
+    for _ in range(600):
+        one = other = "".join(dice.choices(alphabet, k=dice.randrange(100, 700)))
+        for _ in range(dice.randrange(6)):
+            at, filler = dice.randrange(len(other) + 1), "".join(dice.choices(alphabet, k=dice.choice([0, 1, 5, 60])))
+            other = other[:at] + filler + other[at + dice.choice([0, 1, 5, 60]) :]
+        pairs.append((one, other))
+    distances = np.array([edit_distance(*pair) for pair in pairs])
+    assert evaluated(spark, are_within, *zip(*pairs), distances) == [True] * len(pairs)
+    assert evaluated(spark, are_within, *zip(*pairs), distances - 1) == [False] * len(pairs)
+
+
+def test_shared_keys_are_found_within_and_across_blocks(spark):
     dice, hashes = random.Random(0), mix(np.arange(1, 900, dtype=np.uint64)).view(np.int64).tolist()
     entries = [(dice.choice(hashes) if item % 3 else hashes[0], item) for item in range(-600, 600)]
     table = pa.table(list(map(list, zip(*entries, *dice.sample(entries, 300)))), ["key", "item"])
-
-    def distinct(block):
-        return tuple(column.to_numpy() for column in block.group_by(["key", "item"]).aggregate([]).columns)
-
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "200"}):
-        found = key_matches.shared_keys(spark.createDataFrame(table), distinct, 1).collect()
+    found = key_matches.shared_keys(spark.createDataFrame(table).repartition(8)).collect()
     holders = Counter(key for key, _ in entries)
     assert {(row.key, row.item) for row in found} == {(key, item) for key, item in entries if holders[key] > 1}
     hubs = {(row.key, row.item): row.hub for row in sorted(found, reverse=True)}
@@ -151,8 +179,7 @@ def test_one_typo_or_one_changed_word_is_found_at_every_length(spark):
     assert found <= set().union(*similar.values()) and min(recalls.values()) >= 0.9, recalls
 
 
-def test_one_occurrence_of_each_group_stays(spark, salted, monkeypatch):
-    monkeypatch.setattr(fuzzy_lines, "SLAB_PAIRS", 5)
+def test_one_occurrence_of_each_group_stays(spark, salted):
     dice, lines = random.Random(0), []
     for family in range(4):
         base = words(family, 70)
