@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from lotatlas.llm import block_simhash, key_matches
+from lotatlas import workspace
+from lotatlas.llm import block_simhash, fuzzy_lines, key_matches
 from lotatlas.llm.edit_distance import are_within
 from lotatlas.llm.fuzzy_lines import line_fingerprints, remove_similar_lines
 from lotatlas.llm.line_search import LineSearch
@@ -203,6 +204,50 @@ def test_one_occurrence_of_each_group_stays(spark, salted):
         assert (found[doc_id]["text"], found[doc_id]["n_lines"]) == ("\n".join(staying), len(own))
 
 
+def test_lines_that_only_share_a_passage_are_not_listed_in_pairs(spark, monkeypatch):
+    sizes, save = [], workspace.save
+
+    def counting(rows, folder):
+        saved = save(rows, folder)
+        if {"src", "dst"} <= set(saved.columns):
+            sizes.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(workspace, "save", counting)
+    dice, lines = random.Random(0), [f"{prose(number, 20)} {prose('passage', 50)}" for number in range(300)]
+    texts = dict(enumerate([*lines, *(with_typos(line, dice, 1) for line in lines[:20])]))
+    found = removed_places(per_document(remove_similar_lines(documents(spark, texts))))
+    assert found == {(doc_id, 0) for doc_id in range(len(lines), len(texts))}
+    assert max(sizes) <= 8 * len(texts)
+
+
+def test_each_close_and_similar_pair_links_once_wherever_it_meets(spark, salted):
+    near, far = [0] * block_simhash.BLOCKS, [-1] * block_simhash.BLOCKS
+    # The words of a family's lines, and the first of their nine fingerprints that is close.
+    families = [(30, 0), (30, 3), (30, 7), (30, 9), (2000, 0)]
+    lines, postings, expected = [], [], []
+    for family, (count, first_close) in enumerate(families):
+        line = prose(family, count)
+        for member, text in enumerate([line, f"{line} more", line[::-1]]):
+            node = 3 * family + member
+            lines.append({"node": node, "line": text})
+            for key in range(18):
+                part = key // 2
+                place = {"key": 100 * family - key, "node": node, "component": node, "part": part, "length": len(text)}
+                postings.append(place | {"print": far if member == 1 and part < first_close else near})
+        expected += [(3 * family + 1, 3 * family)] * (first_close < 9)
+    lines, postings = (spark.createDataFrame(pa.Table.from_pylist(rows)) for rows in (lines, postings))
+    assert sorted(map(tuple, fuzzy_lines._bridges(lines, LineSearch(), postings).collect())) == expected
+
+
+def test_edits_count_code_points_between_shared_beginnings_and_ends(spark):
+    cores = [("", ""), ("", "a"), ("é长ж", "è镜"), ("😀", "😁"), ("😀", "x"), ("\ufffd", "?"), ("ab" * 150, "ba" * 150)]
+    pairs = [tuple(f"{rim}{core}{rim}" for core in pair) for pair in cores for rim in ("", "a", "aé长" * 200)]
+    distances = np.array([edit_distance(*pair) for pair in pairs])
+    assert evaluated(spark, are_within, *zip(*pairs), distances) == [True] * len(pairs)
+    assert evaluated(spark, are_within, *zip(*pairs), distances - 1) == [False] * len(pairs)
+
+
 @pytest.mark.parametrize("fold_digits", [False, True])
 def test_figures_and_short_unspaced_and_very_long_lines(spark, fold_digits):
     long = words("long", 40_000)
