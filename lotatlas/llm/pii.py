Skip plain words and texts when searching for personal data

Symptom: op4 (pseudonymised_documents) took 388 CPU seconds a GB, nearly all of them in the JVM.
Evidence: On 0.51 GB the scan for mentions took 170 JVM CPU seconds of about 196. It tested a costly word boundary at every character and eight patterns at every word.
Fix: Cheap tests now rule out plain words, and texts with neither a name nor a character that a mention needs, before the unchanged patterns run. The same mentions are found.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 948 -> 357 s, shuffle 1.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 60 -> 14 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 6998 -> 1329 s, shuffle 6.95 -> 6.95 GB, spill 0.00 -> 0.00 GB, read 12.18 -> 12.18 GB, longest task 138 -> 24 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 0.6 GB of input CPU 415 -> 229 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 19 -> 5 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from lotatlas.llm import surrogates
 from lotatlas.llm.corpus import attach, literal_table, texts_of
 from lotatlas.llm.crowded_formats import deal_free_values
-from lotatlas.llm.pii_entities import GIVEN_NAMES, given_names_after_titles, kind_of, mention_pattern, trait
+from lotatlas.llm.pii_entities import (
+    GIVEN_NAMES,
+    given_names_after_titles,
+    kind_of,
+    may_have_mentions,
+    mention_pattern,
+    trait,
+)
 from lotatlas.llm.salting import salted_join
 from lotatlas.llm.surrogates import ATTEMPTS_IN_FORMAT
 from lotatlas.workspace import scratch, stage
@@ -25,7 +32,8 @@ from lotatlas.workspace import scratch, stage
 
 def find_mentions(texts: DataFrame) -> DataFrame:
     """Each `mention` in `texts_of`, with its `doc_id` and `number` there, its `kind`, and its entity's `value`."""
-    listed = F.regexp_extract_all("text", mention_pattern(F.col("text")), 0)
+    text = F.col("text")
+    listed = F.when(may_have_mentions(text), F.regexp_extract_all(text, mention_pattern(text), 0))
     found = texts.select("doc_id", F.posexplode(listed).alias("number", "mention"))
     value = F.call_function("translate", F.lower("mention"), trait(F.col("kind"), "layout"), F.lit(""))
     return found.withColumn("kind", kind_of(F.col("mention"))).withColumn("value", value)

@@ -59,6 +59,8 @@ STRUCTURED = (
         head=_KEY_PREFIX.lower(),
     ),
 )
+# A text with a mention of any kind above has one of these characters, or else this key prefix.
+_SIGNS, _SIGN_PREFIX = r"[@:=\d_-]", "AKIA"
 # The tails are endings of family names that show gender.
 NAME = Kind(
     "name",
@@ -121,6 +123,9 @@ ALPHABETS = (
 )
 
 _OPENS, _CLOSES = f"(?<!{_IN_WORD})", f"(?!{_IN_WORD})"
+# No mention starts after a lower-case letter, or with a short plain word that a space or a comma ends. That is far
+# cheaper to see than that `_OPENS` and every kind fail there.
+_MAY_START = r"(?<!\p{Ll})(?!(?!\p{Lu})\p{L}{0,15}+\.?[\s,])"
 _EVERY_TITLE = [title for titles in TITLES.values() for title in titles]
 _TITLE = f"(?:{'|'.join(_EVERY_TITLE)})"
 
@@ -151,7 +156,13 @@ def given_names_after_titles(text: str, gender: str) -> Column:
 def mention_pattern(text: Column) -> Column:
     """The pattern of all mentions in a text. A word of a name is a mention wherever it stands in that text."""
     structured = "|".join(kind.pattern for kind in STRUCTURED)
-    return F.concat(F.concat_ws("|", F.lit(f"{_OPENS}(?:{structured}"), _name_words(text)), F.lit(f"){_CLOSES}"))
+    opening = F.lit(f"{_MAY_START}{_OPENS}(?:{structured}")
+    return F.concat(F.concat_ws("|", opening, _name_words(text)), F.lit(f"){_CLOSES}"))
+
+
+def may_have_mentions(text: Column) -> Column:
+    """A cheap test that every text with a match of its `mention_pattern` passes."""
+    return text.rlike(_SIGNS) | text.contains(_SIGN_PREFIX) | (F.size(_name_words(text)) > 0)
 
 
 def kind_of(mention: Column) -> Column:
