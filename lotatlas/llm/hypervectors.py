@@ -10,6 +10,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,10 @@ _SPACE = ord(" ")
 # Trigrams are counted in stretches of so many letters, and their vectors are unpacked in slabs of so many.
 _STRETCH = 1 << 20
 _SLAB = 256
+# A product works on every text for every trigram. That pays for trigrams which at least this share of the texts have.
+_COMMON_SHARE = 0.1
+# So many bits add up within a byte.
+_RUN = 255
 
 
 def _symbols(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -92,12 +97,35 @@ def letter_vectors(codes: np.ndarray, dimensions: int) -> np.ndarray:
 
 
 def bind(grams: np.ndarray, dimensions: int) -> np.ndarray:
-    """The vector of each trigram, as bits in which 1 stands for -1. Multiplying is then an exclusive or."""
+    """The vector of each trigram, as bits, 8 to a column, in which 1 stands for -1. Multiplying is an exclusive or."""
     bound = np.zeros((len(grams), dimensions // 64), np.uint64)
     for rotations in range(3):
         letters, uses = np.unique(grams >> rotations * _CODE_BITS & (1 << _CODE_BITS) - 1, return_inverse=True)
         bound ^= np.roll(letter_vectors(letters, dimensions), rotations, axis=1)[uses]
-    return np.unpackbits(bound.view(np.uint8), axis=1)
+    return bound.view(np.uint8)
+
+
+def _add_common(sums: np.ndarray, trigrams: Trigrams, weights: np.ndarray, entries: np.ndarray) -> None:
+    """Add the weighted bits of these `entries` to the `sums` of their texts, by a product per slab of trigrams."""
+    columns, numbers = np.unique(trigrams.columns[entries], return_inverse=True)
+    slabs, places = np.divmod(numbers, _SLAB)
+    for slab, own in enumerate(np.split(np.argsort(slabs, kind="stable"), np.cumsum(np.bincount(slabs)))[:-1]):
+        bound = bind(trigrams.grams[columns[slab * _SLAB : (slab + 1) * _SLAB]], sums.shape[1])
+        factors = np.zeros((len(sums), len(bound)), sums.dtype)
+        factors[trigrams.rows[entries[own]], places[own]] = weights[entries[own]]
+        sums += factors @ np.unpackbits(bound, axis=1).astype(sums.dtype)
+
+
+def _add_rare(sums: np.ndarray, trigrams: Trigrams, weights: np.ndarray, entries: np.ndarray) -> None:
+    """Like `_add_common`, by counting the bits of each run of trigrams that have the same weight in the same text."""
+    entries = entries[np.lexsort((weights[entries], trigrams.rows[entries]))]
+    for first in range(0, len(entries), 4 * _SLAB):
+        own = entries[first : first + 4 * _SLAB]
+        bound = bind(trigrams.grams[trigrams.columns[own]], sums.shape[1])
+        rows, factors = trigrams.rows[own], weights[own].astype(sums.dtype)
+        changes = np.flatnonzero((rows[1:] != rows[:-1]) | (factors[1:] != factors[:-1])) + 1
+        for start, end in pairwise(sorted({*changes.tolist(), *range(0, len(own), _RUN), len(own)})):
+            sums[rows[start]] += factors[start] * np.unpackbits(bound[start:end], axis=1).sum(axis=0, dtype=np.uint8)
 
 
 def bundle(trigrams: Trigrams, texts: int, dimensions: int) -> np.ndarray:
@@ -109,16 +137,10 @@ def bundle(trigrams: Trigrams, texts: int, dimensions: int) -> np.ndarray:
     weights = np.rint(4 * np.sqrt(trigrams.counts))
     totals = np.bincount(trigrams.rows, weights, texts)
     exact_type = np.float32 if totals.max() < 1 << 23 else np.float64
-    # Rare trigrams share their slabs, which then concern only a few texts each.
-    by_spread = np.argsort(np.bincount(trigrams.columns), kind="stable")
-    slabs, places = np.divmod(np.argsort(by_spread)[trigrams.columns], _SLAB)
+    is_common = (np.bincount(trigrams.columns) >= _COMMON_SHARE * texts)[trigrams.columns]
     negative = np.zeros((texts, dimensions), exact_type)
-    for slab, entries in enumerate(np.split(np.argsort(slabs, kind="stable"), np.cumsum(np.bincount(slabs)))[:-1]):
-        concerned, rows = np.unique(trigrams.rows[entries], return_inverse=True)
-        vectors = bind(trigrams.grams[by_spread[slab * _SLAB : (slab + 1) * _SLAB]], dimensions)
-        factors = np.zeros((len(concerned), len(vectors)), exact_type)
-        factors[rows, places[entries]] = weights[entries]
-        negative[concerned] += factors @ vectors.astype(exact_type)
+    _add_common(negative, trigrams, weights, np.flatnonzero(is_common))
+    _add_rare(negative, trigrams, weights, np.flatnonzero(~is_common))
     return totals[:, None] - 2 * negative
 
 

@@ -67,6 +67,24 @@ def test_stretches_and_slabs_change_nothing(monkeypatch):
     np.testing.assert_array_equal(bundle(Trigrams.of(texts), len(texts), DIMENSIONS), expected)
 
 
+@pytest.mark.parametrize("share", [0, 0.1, 2])
+def test_common_and_rare_trigrams_add_up_alike(monkeypatch, share):
+    monkeypatch.setattr(hypervectors, "_COMMON_SHARE", share)
+    # Made up for the test: a text with more trigrams of one weight than a byte can count.
+    varied = "".join(map(chr, range(0x4E00, 0x4E00 + 1500)))
+    texts = [*SAMPLES.values(), varied, "", "12", "ab " * 900, *["the dog"] * 12]
+    expected = [plain_vector(plain_trigrams(text)) for text in texts]
+    np.testing.assert_array_equal(bundle(Trigrams.of(texts), len(texts), DIMENSIONS), expected)
+
+
+def test_only_common_trigrams_enter_the_products(monkeypatch):
+    multiplied = set()
+    monkeypatch.setattr(hypervectors, "_add_common", lambda _, found, __, own: multiplied.update(found.columns[own]))
+    texts = [f"dog {chr(0x4E00 + number)}" for number in range(50)]
+    bundle(Trigrams.of(texts), len(texts), DIMENSIONS)
+    assert len(multiplied) == len(plain_trigrams("dog"))
+
+
 def test_the_order_of_letters_matters():
     forwards, backwards = unit_rows(bundle(Trigrams.of(["abcdef", "fedcba"]), 2, 4096))
     assert abs(forwards @ backwards) < 0.06
