@@ -94,8 +94,10 @@ def stream_search_alerts(spark: SparkSession, data_dir: str, store_dir: str | No
 
 
 def _joined_spells(gap: int, pieces: Rows) -> Rows:
+    """The spells of a lot, from earlier spells and from single sightings, which need no `first_seen` and no count."""
     spells = []
-    for piece in sorted(pieces, key=itemgetter("first_seen")):
+    completed = ({"first_seen": piece["last_seen"], "sightings": 1} | piece for piece in pieces)
+    for piece in sorted(completed, key=itemgetter("first_seen")):
         if spells and piece["first_seen"] <= spells[-1]["last_seen"] + gap:
             joined = {"first_seen": spells[-1]["first_seen"], "sightings": spells[-1]["sightings"] + piece["sightings"]}
             piece = max(spells.pop(), piece, key=itemgetter("last_seen", "last_record")) | joined
@@ -109,19 +111,20 @@ def stream_lot_presence(
     """Keep the spells during which each lot is on show. A longer gap than `gap_hours` means it was withdrawn.
 
     Spark's session windows report a session only after a watermark has closed it, and here a late record may join any
-    two. The state is therefore each lot's list of spells.
+    two. The state is therefore each lot's list of spells. Copies are dropped by record and not by lot, so that the ids
+    of a busy lot never meet in one task.
     """
     job = StreamJob("lot_presence", spark, data_dir, store_dir, **pacing)
     pieces = job.read(CATALOG_FEED).select(
         "lot_id",
-        *(to_micros("seen_at").alias(name) for name in ("first_seen", "last_seen")),
-        F.lit(1).cast("bigint").alias("sightings"),
+        to_micros("seen_at").alias("last_seen"),
         F.col("status").alias("last_status"),
         F.col("record_id").alias("last_record"),
     )
     fold = partial(_joined_spells, gap_hours * MICROS_PER_HOUR)
     unseen = pieces.dropDuplicates(["last_record"])
-    spells = fold_by_key(unseen, ["lot_id"], fold, lambda _, new: (new, new), pieces.schema)
+    reported = "lot_id string, first_seen bigint, last_seen bigint, sightings bigint, last_status string"
+    spells = fold_by_key(unseen, ["lot_id"], fold, lambda _, new: (new, new), reported)
     dated = spells.withColumns({name: from_micros(name) for name in ("first_seen", "last_seen")})
     job.run(dated, "append", partial(job.write, LOT_SPELLS))
     return latest_rows(job.store, LOT_SPELLS)

@@ -1,6 +1,7 @@
 """However rows are cut into batches, and wherever a stream is stopped, it ends with the batch result."""
 
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -201,6 +202,26 @@ def test_a_late_sighting_joins_two_spells(spark, tmp_path):
     assert [tuple(spell) for spell in spells] == [("a", rows.at(0), rows.at(336), 3, "BATAL")]
 
 
+def test_sightings_are_shuffled_without_derived_columns_and_odd_ones_still_count(spark, tmp_path, monkeypatch):
+    shuffled = []
+
+    def noting_columns(sightings, *arguments):
+        shuffled.extend(sightings.columns)
+        return keyed_state.fold_by_key(sightings, *arguments)
+
+    monkeypatch.setattr("lotatlas.streaming.watches.fold_by_key", noting_columns)
+    data, copied = str(tmp_path / "data"), rows.sighting(1, "a", 0)
+    unnamed = [rows.sighting(number, "b", number, status="BATAL") | {"lot_id": None} for number in (3, 4)]
+    undated = rows.sighting(5, "c", 0, status=None) | {"seen_at": None}
+    land(data, "catalog_feed", [copied, copied, rows.sighting(2, "a", 0, status=None), *unnamed, undated])
+    assert Counter(map(tuple, stream_lot_presence(spark, data, str(tmp_path / "store")).collect())) == {
+        ("a", rows.at(0), rows.at(0), 2, None): 1,
+        (None, rows.at(3), rows.at(4), 2, "BATAL"): 1,
+        ("c", None, None, 1, None): 1,
+    }
+    assert shuffled == ["lot_id", "last_seen", "last_status", "last_record"]
+
+
 def test_later_answers_set_move_and_clear_points(spark, tmp_path):
     store, streamed = str(tmp_path / "store"), ("set", "moved", "cleared")
     data = write_tables(
